@@ -9,11 +9,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.jobs.progress import changed_parts
 from strata.plans import bronze
 from strata.session import persisted, run_concurrently
 from strata.sources.merges import insert_missing
-from strata.sources.raw_zone import RawZone
-from strata.sources.tables import BRONZE, OPEN_RECORDS, UNREADABLE_FILES, UNREADABLE_OPEN_FILES, Table
+from strata.sources.raw_zone import RawZone, is_json_object
+from strata.sources.tables import BRONZE, BRONZE_PROGRESS, OPEN_RECORDS, UNREADABLE_FILES, UNREADABLE_OPEN_FILES, Table
 from strata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,8 +35,20 @@ class LoadReport:
 def ingest(
     warehouse: Warehouse, zone: RawZone, domain: str, batch_id: str = MANUAL_BATCH, run_time: datetime | None = None
 ) -> LoadReport:
-    """Load a domain's JSON files with its declared schema. A missing or empty folder writes nothing."""
-    return load_objects(warehouse, domain, zone.read(domain), batch_id, run_time)
+    """Load a domain's JSON files with its declared schema. A missing or empty folder writes nothing.
+
+    Only the snapshot folders whose listing has changed since the last load are read.
+    """
+    stamps = (
+        zone.listing(domain)
+        .where(is_json_object(domain))
+        .groupBy(F.col("folder").alias("part"))
+        .agg(F.bit_xor(F.xxhash64("object_key", "last_modified", "n_bytes")).alias("stamp"))
+    )
+    with changed_parts(warehouse, BRONZE_PROGRESS[domain], stamps) as folders:
+        if not folders:
+            return LoadReport(n_stored=warehouse.count(BRONZE[domain]))
+        return load_objects(warehouse, domain, zone.read(domain, folders), batch_id, run_time)
 
 
 def ingest_open(
@@ -65,6 +78,7 @@ def merge_delivered(warehouse: Warehouse, domain: str, raw: DataFrame) -> int:
 
 def _load(warehouse: Warehouse, table: Table, unreadable_table: Table, rows: DataFrame) -> LoadReport:
     is_record = F.col("record_hash").isNotNull()
+    n_before = warehouse.count(table)
     with persisted(rows):
         n_candidates, n_unreadable = rows.agg(F.count_if(is_record), F.count_if(~is_record)).first()
         unreadable = rows.where(~is_record).select("source_file", "source_domain", "batch_id", "loaded_at")
@@ -75,6 +89,6 @@ def _load(warehouse: Warehouse, table: Table, unreadable_table: Table, rows: Dat
                 lambda: insert_missing(warehouse, unreadable_table, unreadable) if n_unreadable else 0,
             ],
         )
-    report = LoadReport(n_candidates, n_inserted, n_unreadable, warehouse.count(table))
+    report = LoadReport(n_candidates, n_inserted, n_unreadable, n_before + n_inserted)
     log.info("%s: %s", table, report)
     return report

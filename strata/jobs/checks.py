@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,42 +11,48 @@ from strata.operators.joins import union_all
 from strata.sources import tables
 from strata.sources.warehouse import Warehouse
 
+PREVIEW_ROWS = 24
+
 
 class CheckFailed(RuntimeError):
     """Some tables are missing or empty."""
 
 
-def table_status(warehouse: Warehouse) -> DataFrame:
-    """Whether each of the 13 tables is missing, empty or ok right now, and whether that is an error."""
+class TableStatus(NamedTuple):
+    """Whether a table is 'missing', 'empty' or 'ok', its row count if it has one, and whether that is an error."""
+
+    layer: str
+    table_name: str
+    status: str
+    n_rows: int | None
+    is_error: bool
+
+
+def table_statuses(warehouse: Warehouse) -> list[TableStatus]:
+    """Inspect all 13 tables. One job counts those that exist, and reads no column to do so."""
     present = [table for table in tables.MEDALLION if warehouse.exists(table)]
     counts = dict.fromkeys(map(str, present), 0)
     if present:
         named = union_all(warehouse.read(table).select(F.lit(str(table)).alias("table")) for table in present)
         counts.update(named.groupBy("table").count().collect())
-    sizes = [
-        F.struct(
-            F.lit(table.layer).alias("layer"),
-            F.lit(table.name).alias("table_name"),
-            F.lit(counts.get(str(table))).cast("bigint").alias("n_rows"),
-        )
-        for table in tables.MEDALLION
-    ]
-    n_rows = F.col("n_rows")
-    status = F.when(n_rows.isNull(), "missing").when(n_rows == 0, "empty").otherwise("ok")
-    is_error = n_rows.isNull() | ((n_rows == 0) & (F.col("layer") != "bronze"))
-    listed = warehouse.spark.range(1, numPartitions=1).select(F.inline(F.array(*sizes)))
-    return listed.select("layer", "table_name", status.alias("status"), "n_rows", is_error.alias("is_error"))
+    statuses = []
+    for table in tables.MEDALLION:
+        n_rows = counts.get(str(table))
+        status = {None: "missing", 0: "empty"}.get(n_rows, "ok")
+        is_error = status == "missing" or (status == "empty" and table.layer != "bronze")
+        statuses.append(TableStatus(table.layer, table.name, status, n_rows, is_error))
+    return statuses
 
 
 def require_healthy(warehouse: Warehouse) -> dict[str, int]:
     """Return the row count of every table, or fail with all errors at once."""
-    statuses = {f"{row.layer}.{row.table_name}": row for row in table_status(warehouse).collect()}
-    errors = [f"{name} is {row.status}" for name, row in statuses.items() if row.is_error]
+    statuses = {f"{found.layer}.{found.table_name}": found for found in table_statuses(warehouse)}
+    errors = [f"{name} is {found.status}" for name, found in statuses.items() if found.is_error]
     if errors:
         raise CheckFailed("; ".join(errors))
-    return {name: row.n_rows for name, row in statuses.items()}
+    return {name: found.n_rows for name, found in statuses.items()}
 
 
-def sales_preview(warehouse: Warehouse, n_rows: int = 24) -> DataFrame:
+def sales_preview(warehouse: Warehouse) -> DataFrame:
     """The first rows of the category sales, to be looked over after a load."""
-    return warehouse.read(tables.CATEGORY_SALES).orderBy("snapshot_month", "category").limit(n_rows)
+    return warehouse.read(tables.CATEGORY_SALES).orderBy("snapshot_month", "category").limit(PREVIEW_ROWS)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from datetime import timezone
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,16 +34,20 @@ def require_complete(listing: DataFrame, domains: Sequence[str] = DOMAINS) -> No
         raise IncompleteRawZone(f"no JSON files for: {', '.join(missing)}")
 
 
-def scan_new_objects(warehouse: Warehouse, listing: DataFrame) -> bool:
-    """Record the polls that find files past the stored mark, and tell whether a load is due.
+def scan_new_objects(warehouse: Warehouse, listing: DataFrame, load: Callable[[], object] | None = None) -> bool:
+    """Tell whether the listing has JSON files past the stored mark. If so, `load` them and move the mark.
 
-    The mark is the newest one in the log of polls, so log and mark cannot disagree after a crash.
+    The mark is the newest one in the log of polls. It is written after the load, so a failed load is due again.
     """
-    mark = None
+    mark = landing.FIRST_MARK
     if warehouse.exists(RAW_ZONE_POLLS):
-        mark = warehouse.read(RAW_ZONE_POLLS).agg(F.max("new_mark")).first()[0]
-    polls = landing.triggering_polls(listing, mark.astimezone(timezone.utc) if mark else landing.FIRST_MARK)
-    return warehouse.append(RAW_ZONE_POLLS, polls) > 0
+        mark += timedelta(microseconds=warehouse.read(RAW_ZONE_POLLS).agg(F.max(F.unix_micros("new_mark"))).first()[0] or 0)
+    polls, n_polls = materialized(landing.triggering_polls(listing, mark))
+    if n_polls and load:
+        load()
+    if n_polls or not warehouse.exists(RAW_ZONE_POLLS):
+        warehouse.append(RAW_ZONE_POLLS, polls)
+    return n_polls > 0
 
 
 def land_responses(warehouse: Warehouse, zone: RawZone, responses: DataFrame) -> DataFrame:

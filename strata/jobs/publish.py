@@ -19,8 +19,13 @@ _VIOLATIONS = {
     tables.USERS: quality.is_bad_user,
     tables.CART_ITEMS: quality.is_bad_item,
 }
-# Silver's own bookkeeping describes its tables and must travel with them.
-_BOOKKEEPING = (tables.CART_VERSIONS, *tables.SILVER_PROGRESS.values())
+# What the loads have recorded about their tables must travel with them.
+_BOOKKEEPING = (
+    tables.CART_VERSIONS,
+    *tables.UNREADABLE_FILES.values(),
+    *tables.BRONZE_PROGRESS.values(),
+    *tables.SILVER_PROGRESS.values(),
+)
 
 
 @dataclass(frozen=True)

@@ -6,12 +6,13 @@ late correction replaces what is stored, and a stale one changes nothing.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.jobs.progress import changed_parts
 from strata.operators.joins import lookup
 from strata.plans import quality, silver
 from strata.session import persisted, run_concurrently
@@ -19,28 +20,22 @@ from strata.sources import tables
 from strata.sources.merges import insert_missing, partitions_of, replace_groups, upsert
 from strata.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 DOMAIN_TABLES = {"products": (tables.PRODUCTS,), "users": (tables.USERS,), "carts": (tables.CART_ITEMS, tables.CARTS)}
 
 
 def catch_up(warehouse: Warehouse, domain: str) -> dict[str, int]:
     """Upsert the Bronze snapshots that have grown since the last call; return the Silver tables' row counts.
 
-    Bronze is append-only, so a snapshot's row count tells whether it changed. The counts are stored
-    last: after a failure the same snapshots are simply due again.
+    Bronze is append-only, so a snapshot's row count tells whether it has changed.
     """
-    source, progress = tables.BRONZE[domain], tables.SILVER_PROGRESS[domain]
-    sizes = warehouse.read(source).groupBy("snapshot_date").agg(F.count("*").alias("n_rows")).toArrow()
-    is_started = all(map(warehouse.exists, (progress, *DOMAIN_TABLES[domain])))
-    done = warehouse.read(progress).toArrow().to_pylist() if is_started else []
-    due = [size["snapshot_date"] for size in sizes.to_pylist() if size not in done]
-    if due or not is_started:
-        upsert_records(warehouse, domain, warehouse.read(source, due))
-        warehouse.replace(progress, warehouse.spark.createDataFrame(sizes).coalesce(1))
-    counts = {str(table): warehouse.count(table) for table in DOMAIN_TABLES[domain]}
-    log.info("%d snapshots of %s were due; stored rows: %s", len(due), domain, counts)
-    return counts
+    source, targets = tables.BRONZE[domain], DOMAIN_TABLES[domain]
+    sizes = warehouse.read(source).groupBy(F.col("snapshot_date").alias("part")).agg(F.count("*").alias("stamp"))
+    with changed_parts(warehouse, tables.SILVER_PROGRESS[domain], sizes) as snapshots:
+        if not all(map(warehouse.exists, targets)):
+            upsert_records(warehouse, domain, warehouse.read(source))
+        elif snapshots:
+            upsert_records(warehouse, domain, warehouse.read(source, snapshots))
+    return {str(table): warehouse.count(table) for table in targets}
 
 
 def upsert_records(warehouse: Warehouse, domain: str, records: DataFrame) -> None:
@@ -65,24 +60,22 @@ def _upsert_carts(warehouse: Warehouse, offered: DataFrame, version: list[str])
     """A winning version replaces its whole cart.
 
     An emptied cart leaves no line that could remember its version, so versions have a table of their own.
-    It is written first, and the offered carts that it then names are applied, which a rerun does again.
+    It is brought up to date first, and the offered carts that it then names are applied, which a rerun
+    does again. In the very first load every offered cart wins, so nothing has to wait for it.
     """
     identity = [*tables.CART_VERSIONS.key, *version]
-    is_first_load = not warehouse.exists(tables.CART_VERSIONS)
     with persisted(offered):
-        upsert(warehouse, tables.CART_VERSIONS, offered.select(*identity), version)
-        winners = offered
-        if not is_first_load:
-            current = warehouse.read(tables.CART_VERSIONS, partitions_of(tables.CART_VERSIONS, offered))
-            winners = lookup(offered, current, identity, "left_semi")
+        touched = partitions_of(tables.CART_VERSIONS, offered)
+        record_versions = partial(upsert, warehouse, tables.CART_VERSIONS, offered.select(*identity), version, touched)
+        if warehouse.exists(tables.CART_VERSIONS):
+            record_versions()
+            winners, steps = lookup(offered, warehouse.read(tables.CART_VERSIONS, touched), identity, "left_semi"), []
+        else:
+            winners, steps = offered, [record_versions]
         items, replaced = silver.cart_items(winners), winners.select(*tables.CARTS.key)
-        run_concurrently(
-            warehouse.spark,
-            [
-                lambda: replace_groups(warehouse, tables.CART_ITEMS, _stamped(items), replaced),
-                lambda: replace_groups(warehouse, tables.CARTS, _stamped(silver.carts(items)), replaced),
-            ],
-        )
+        for table, rows in ((tables.CART_ITEMS, items), (tables.CARTS, silver.carts(items))):
+            steps.append(partial(replace_groups, warehouse, table, _stamped(rows), replaced, touched))
+        run_concurrently(warehouse.spark, steps)
 
 
 def _stamped(rows: DataFrame) -> DataFrame:

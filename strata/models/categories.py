@@ -42,20 +42,20 @@ def predict(products: DataFrame) -> DataFrame:
     is_word = F.col("word") != _ANY_PRODUCT
     evidence = (
         lookup(words, learned, ["word"], "inner")
-        .groupBy("product_id", "category", "candidate")
+        .groupBy("product_id", "candidate")
         .agg(
             # Summed in whole millionths, so that row order cannot tip a close call.
             (F.sum(F.when(is_word, F.col("n_own") * F.floor(F.log1p(n_other) * 1e6)).otherwise(0)) / 1e6).alias("word_score"),
             F.max(F.when(~is_word, n_other)).alias("n_examples"),
         )
     )
-    lengths = current.select("product_id", F.size(words_of(F.col("text"))).alias("length"))
+    lengths = current.select("product_id", "category", F.size(words_of(F.col("text"))).alias("length"))
     volumes = learned.groupBy("candidate").agg(F.sum(F.when(is_word, F.col("n_all")).otherwise(0)).alias("volume"))
     other_volume = F.col("volume") - F.when(is_own, F.col("length")).otherwise(0)
     score = F.log("n_examples") + F.col("word_score") - F.col("length") * F.log(other_volume + vocabulary)
     best = F.max(F.when(F.col("n_examples") > 0, F.struct(score.alias("score"), "candidate")))
     return (
-        lookup(lookup(evidence, lengths, ["product_id"]), volumes, ["candidate"])
+        lookup(lengths.join(evidence, "product_id", "left"), volumes, ["candidate"])
         .groupBy("product_id", "category")
         .agg(best["candidate"].alias("predicted_category"))
     )

@@ -25,21 +25,24 @@ def fit(customers: DataFrame, n_segments: int = 5, max_starts: int = 5, good_eno
     of the variance unexplained, or else the best of `max_starts` is kept.
     """
     logs = [F.log1p(name) for name in MEASURES]
-    n_customers, means, spreads = customers.agg(
+    n_customers, n_points, means, spreads = customers.agg(
         F.count("*"),
+        F.count_distinct(*MEASURES),
         F.array(*[F.zeroifnull(F.avg(log)) for log in logs]),
         F.array(*[F.when(F.max(log) > F.min(log), F.stddev_pop(log)).otherwise(0.0) for log in logs]),
     ).first()
     point = _scaled(means, spreads)
     points = customers.select(array_to_vector(F.array(*point)).alias("features"))
     variance = n_customers * sum(spread > 0 for spread in spreads)
+    k = min(n_segments, n_points)
 
     centres, least_cost = [[0.0] * len(MEASURES)], variance
     for seed in range(max_starts):
         if least_cost <= good_enough * variance:
             break
-        model = KMeans(k=n_segments, seed=seed, maxIter=50, tol=0.01).fit(points)
-        if model.summary.trainingCost < least_cost:
+        # MLlib fails if its seeding finds fewer than k points; each seeding step finds at least one more.
+        model = KMeans(k=k, seed=seed, initSteps=k, maxIter=50, tol=0.01).fit(points)
+        if model.summary.trainingCost < least_cost and all(model.summary.clusterSizes):
             centres, least_cost = [centre.tolist() for centre in model.clusterCenters()], model.summary.trainingCost
 
     sized = customers.groupBy(_nearest(point, centres).alias("cluster")).agg(F.avg("revenue").alias("mean_revenue"))

@@ -1 +1 @@
-"""What each layer and report holds, as functions from DataFrames to DataFrames. No table is written here."""
+"""What each layer and report holds, as functions from DataFrames to DataFrames. No warehouse table is written."""

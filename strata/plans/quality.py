@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import utc_day
 from strata.operators.joins import lookup, union_all
 from strata.plans.silver import ENTRY_RULES, RECORD_RULES, refusal, satisfies, version_columns
+from strata.session import small_frame
 from strata.sources.schemas import stored_record_type
 
 _SNAPSHOT = ["source_domain", "snapshot_date"]
@@ -109,11 +110,8 @@ def snapshot_coverage(raw: Mapping[str, DataFrame], schedule: Sequence[date]) ->
             F.max("delay").alias("max_delay_days"),
         )
     )
-    scheduled = (
-        delivered.sparkSession.range(1)
-        .select(F.explode(F.lit(list(raw))).alias("source_domain"), F.lit(True).alias("is_scheduled"))
-        .withColumn("snapshot_date", F.explode(F.lit(list(schedule))))
-    )
+    expected = [(domain, day, True) for domain in raw for day in schedule]
+    scheduled = small_frame(delivered.sparkSession, expected, "source_domain string, snapshot_date date, is_scheduled boolean")
     status = (
         F.when(F.col("is_scheduled").isNull(), "unscheduled")
         .when(F.col("n_entities").isNull(), "missing")

@@ -11,6 +11,7 @@ from strata.operators.joins import lookup
 from strata.operators.periods import beside_previous_period
 from strata.operators.ranking import leaders_per, top_k_per
 from strata.plans.gold import sales_measures
+from strata.session import materialized
 
 _MONTH_AND_CATEGORY = ["snapshot_month", "category"]
 # 2**14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
@@ -66,7 +67,7 @@ def cube(fact: DataFrame) -> DataFrame:
 
 def top_products_per_category(lines: DataFrame, k: int = 5) -> DataFrame:
     """The best-earning products of each month and category, with their share of its revenue."""
-    sales = _product_sales(lines)
+    sales, _ = materialized(_product_sales(lines))
     totals = sales.groupBy(*_MONTH_AND_CATEGORY).agg(F.sum("cents").alias("all_cents"))
     best = top_k_per(sales, _MONTH_AND_CATEGORY, [F.desc("cents"), "product_id"], k)
     return lookup(best, totals, _MONTH_AND_CATEGORY).select(
@@ -84,7 +85,8 @@ def price_volume_bridge(lines: DataFrame) -> DataFrame:
 
     Volume is the change in units at the old mean price. Price takes the rest, so the effects add up to the cent.
     """
-    compared = beside_previous_period(_product_sales(lines), "snapshot_month", ["category", "product_id"], ["units", "cents"])
+    sales, _ = materialized(_product_sales(lines))
+    compared = beside_previous_period(sales, "snapshot_month", ["category", "product_id"], ["units", "cents"])
     added_units = (F.col("new.units") - F.col("old.units")).cast("decimal(17,0)")
     volume = money.divide_rounded(added_units * F.col("old.cents"), F.col("old.units"))
     effects = {

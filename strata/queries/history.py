@@ -12,7 +12,7 @@ from strata.jobs.publish import audit_and_publish
 from strata.operators.joins import union_all
 from strata.plans import history
 from strata.queries.common import FEBRUARY, MARCH, RUN_TIME, layers_of, midnight
-from strata.session import run_concurrently
+from strata.session import run_concurrently, small_frame
 from strata.sources.dataset import read_raw
 from strata.sources.tables import FACT, PRODUCTS
 from strata.sources.warehouse import Warehouse
@@ -34,7 +34,8 @@ def branch_audit_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         n_before = main.count(PRODUCTS)
         audit = audit_and_publish(branch)[PRODUCTS]
         attempts.append((attempt, name, audit.n_rows, audit.n_violations, audit.passed, n_before, main.count(PRODUCTS)))
-    return spark.createDataFrame(
+    return small_frame(
+        spark,
         attempts,
         "attempt int, branch string, n_branch_rows bigint, n_violations bigint, is_published boolean, "
         "n_main_before bigint, n_main_after bigint",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.jobs import checks, gold
 from strata.plans import quality
 from strata.queries.common import SCHEDULE, layers_of, silver_warehouse
+from strata.session import small_frame
 from strata.sources import tables
 from strata.sources.dataset import read_raw
 
@@ -15,9 +16,11 @@ from strata.sources.dataset import read_raw
 def smoke_check_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that all 13 tables exist and hold rows, once before Gold is built and once after."""
     warehouse = silver_warehouse(read_raw(spark, data_dir), with_bronze=True)
-    before = checks.table_status(warehouse).select(F.lit("before_gold").alias("stage"), "*")
+    found = [("before_gold", *status) for status in checks.table_statuses(warehouse)]
     gold.rebuild(warehouse)
-    return before.unionByName(checks.table_status(warehouse).withColumn("stage", F.lit("after_gold")))
+    found += [("after_gold", *status) for status in checks.table_statuses(warehouse)]
+    columns = "stage string, layer string, table_name string, status string, n_rows bigint, is_error boolean"
+    return small_frame(spark, found, columns)
 
 
 def silver_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:

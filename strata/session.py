@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 T = TypeVar("T")
 
@@ -26,22 +29,31 @@ DEFAULT_SETTINGS = {
     # Unlike the legacy INT96 encoding, this one has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# Settings that only take effect when a session is created.
+_STARTUP_SETTINGS = {
+    # A load generates several hundred classes, and meets the same ones again in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(app_name: str = "strata", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and shuffle width are left to the cluster or to `settings`."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
     return with_defaults(builder.getOrCreate())
 
 
 def with_defaults(spark: SparkSession) -> SparkSession:
     """Apply those of `DEFAULT_SETTINGS` that the session has not set itself.
 
-    A local session also gets one shuffle partition per core: streams keep a state store for each.
+    A local session also gets one shuffle partition per core, since streams keep a state store for each,
+    and lists folders directly, which on one machine is far quicker than launching jobs for it.
     """
     defaults = dict(DEFAULT_SETTINGS)
     if _is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "10000"
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -87,6 +99,13 @@ def materialized(rows: DataFrame) -> tuple[DataFrame, int]:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), n_rows
 
 
+def small_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A few literal rows, such as a schedule. They become part of the plan, so no Python worker is started."""
+    schema = DataType.fromDDL(columns)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` while several actions read them. Rows that the caller has cached stay cached."""

@@ -6,7 +6,7 @@ the incoming rows fall in. Incoming rows must be unique on the table's key, and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +18,8 @@ from strata.sources.tables import Table
 from strata.sources.warehouse import Warehouse
 
 
-def partitions_of(table: Table, rows: DataFrame) -> list | None:
-    """The days, months or buckets that the rows fall in; None if the table is not partitioned."""
-    if table.partition_by is None:
-        return None
+def partitions_of(table: Table, rows: DataFrame) -> list:
+    """The days, months or buckets of a partitioned table that the rows fall in."""
     return [value for (value,) in rows.select(table.partition_by).distinct().collect()]
 
 
@@ -30,39 +28,36 @@ def insert_missing(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
     if not warehouse.exists(table):
         return warehouse.replace(table, rows)
     with persisted(rows):
-        stored_keys = warehouse.read(table, partitions_of(table, rows)).select(*table.key)
-        return warehouse.append(table, lookup(rows, stored_keys, table.key, "left_anti"))
+        stored = warehouse.read(table, partitions_of(table, rows) if table.partition_by else None)
+        return warehouse.append(table, lookup(rows, stored.select(*table.key), table.key, "left_anti"))
 
 
-def upsert(warehouse: Warehouse, table: Table, rows: DataFrame, version: Sequence[str]) -> None:
-    """Insert new keys, and replace a stored row only by one that is greater in the `version` columns."""
+def upsert(
+    warehouse: Warehouse, table: Table, rows: DataFrame, version: Sequence[str], partitions: Collection | None = None
+) -> None:
+    """Insert new keys into a partitioned table, and replace a row only by one greater in the `version` columns.
+
+    A caller that knows the `partitions_of` the rows can pass them and save a pass.
+    """
     if not warehouse.exists(table):
         warehouse.replace(table, rows)
-        return
-    with persisted(rows):
-        touched = partitions_of(table, rows)
-        if touched == []:
-            return
-        both = union_all([warehouse.read(table, touched).withColumn("_is_stored", F.lit(True)), rows])
-        _rewrite(warehouse, table, latest_per(both, table.key, [*version, "_is_stored"]).drop("_is_stored"), touched)
+    elif partitions is None:
+        with persisted(rows):
+            upsert(warehouse, table, rows, version, partitions_of(table, rows))
+    elif partitions:
+        both = union_all([warehouse.read(table, partitions).withColumn("_is_stored", F.lit(True)), rows])
+        warehouse.overwrite_partitions(table, latest_per(both, table.key, [*version, "_is_stored"]).drop("_is_stored"))
 
 
-def replace_groups(warehouse: Warehouse, table: Table, rows: DataFrame, groups: DataFrame) -> None:
+def replace_groups(
+    warehouse: Warehouse, table: Table, rows: DataFrame, groups: DataFrame, partitions: Collection
+) -> None:
     """Put `rows` in place of all stored rows of the `groups`, so that members a group has lost disappear.
 
-    `groups` holds the identifying columns of each group, the table's partition column among them.
+    `groups` holds the identifying columns of each group, and `partitions` covers all of them.
     """
     if not warehouse.exists(table):
         warehouse.replace(table, rows)
-        return
-    touched = partitions_of(table, groups)
-    if touched != []:
-        others = lookup(warehouse.read(table, touched), groups, groups.columns, "left_anti")
-        _rewrite(warehouse, table, union_all([others, rows]), touched)
-
-
-def _rewrite(warehouse: Warehouse, table: Table, rows: DataFrame, partitions: list | None) -> None:
-    if partitions is None:
-        warehouse.replace(table, rows)
-    else:
-        warehouse.overwrite_partitions(table, rows, partitions)
+    elif partitions:
+        others = lookup(warehouse.read(table, partitions), groups, groups.columns, "left_anti")
+        warehouse.overwrite_partitions(table, union_all([others, rows]), partitions)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote, urlparse
 
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from strata.sources import files
 from strata.sources.schemas import SOURCE_SYSTEM
@@ -29,6 +30,9 @@ _UNSAFE_IN_PATH = r"[^ -~]|[%:*?\[\]{}\\]|(?<![^/])[._/]|/\Z"
 _JSON_FILES = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 # Depth of the snapshot folders, each of which is listed by a task.
 _SNAPSHOT_DEPTH = 3
+_LISTING = pa.schema(
+    {"object_key": "string", "last_modified": pa.timestamp("us", "UTC"), "n_bytes": "int64", "folder": "string"}
+)
 
 
 def key_prefix(domain: str | None = None) -> str:
@@ -83,7 +87,7 @@ class RawZone:
         return written.agg(F.sum("n_files")).first()[0] or 0
 
     def listing(self, domain: str | None = None) -> DataFrame:
-        """The `object_key`, `last_modified` and `n_bytes` of every file of one domain, or of all. Opens none."""
+        """Every file of one domain, or of all: `object_key`, `last_modified`, `n_bytes` and snapshot `folder`."""
         file_system, root = self._arrow_location()
         prefix = key_prefix(domain)
         folders = [f"{root}/{prefix.rstrip('/')}"]
@@ -94,26 +98,31 @@ class RawZone:
             folders = [entry.path for entries in children for entry in entries if not entry.is_file]
         selectors += [(folder, True) for folder in folders]
 
+        def describe(entry: arrow_fs.FileInfo) -> dict:
+            path = entry.path[len(root) + 1 :]
+            folder = "/".join(path.split("/")[:_SNAPSHOT_DEPTH])
+            return {"object_key": unquote(path), "last_modified": entry.mtime, "n_bytes": entry.size, "folder": folder}
+
         def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for folder, recursive in (selectors[index] for batch in batches for index in batch["id"].to_pylist()):
                 selector = arrow_fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
-                found = [entry for entry in file_system.get_file_info(selector) if entry.is_file]
-                yield pa.record_batch(
-                    {
-                        "object_key": pa.array([unquote(entry.path[len(root) + 1 :]) for entry in found], pa.string()),
-                        "last_modified": pa.array([entry.mtime for entry in found], pa.timestamp("us", "UTC")),
-                        "n_bytes": pa.array([entry.size for entry in found], pa.int64()),
-                    }
-                )
-
-        columns = "object_key string, last_modified timestamp, n_bytes bigint"
-        return self.spark.range(len(selectors)).mapInArrow(list_files, columns)
-
-    def read(self, domain: str | None = None) -> DataFrame:
-        """The `object_key` and `body` of every JSON file of one domain, or of all. A missing folder has none."""
-        if not files.exists(self.spark, self._folder(domain)):
+                found = file_system.get_file_info(selector)
+                yield pa.RecordBatch.from_pylist([describe(entry) for entry in found if entry.is_file], _LISTING)
+
+        return self.spark.range(len(selectors)).mapInArrow(list_files, from_arrow_schema(_LISTING))
+
+    def read(self, domain: str | None = None, folders: Sequence[str] | None = None) -> DataFrame:
+        """The `object_key` and `body` of the JSON files of one domain, or of all. A missing folder has none.
+
+        `folders` narrows the read to some of the snapshot folders that `listing` names.
+        """
+        if folders is None:
+            paths = [self._folder(domain)] if files.exists(self.spark, self._folder(domain)) else []
+        else:
+            paths = [f"{self.root}/{folder}" for folder in folders]
+        if not paths:
             return self.spark.createDataFrame([], "object_key string, body string")
-        bodies = self._keyed(self.spark.read.format("text").load(self._folder(domain), **_JSON_FILES))
+        bodies = self._keyed(self.spark.read.format("text").load(paths, **_JSON_FILES))
         return bodies.unionByName(self.empty_objects(domain))
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:

@@ -56,7 +56,8 @@ REQUEST_EVENTS = Table("live", "request_events", ("request_id", "response_id"),
 # Bookkeeping. Domains are loaded side by side, so what they record is kept in one table each.
 UNREADABLE_FILES = {domain: Table("ops", f"unreadable_{domain}", ("source_file",)) for domain in DOMAINS}
 UNREADABLE_OPEN_FILES = Table("ops", "unreadable_open_records", ("source_file",))
-SILVER_PROGRESS = {domain: Table("ops", f"silver_progress_{domain}", ("snapshot_date",)) for domain in DOMAINS}
+BRONZE_PROGRESS = {domain: Table("ops", f"bronze_progress_{domain}", ("part",)) for domain in DOMAINS}
+SILVER_PROGRESS = {domain: Table("ops", f"silver_progress_{domain}", ("part",)) for domain in DOMAINS}
 CART_VERSIONS = Table("ops", "cart_versions", CARTS.key, "snapshot_date")
 QUARANTINE = Table("ops", "quarantine", ("source_domain", "snapshot_date", "record_key", "entry_no"), "snapshot_date")
 RAW_ZONE_POLLS = Table("ops", "raw_zone_polls", ("poll_at",))
@@ -67,6 +68,6 @@ RESPONSE_RETRIES = Table("ops", "response_retries", ("response_id",), "received_
 ALL = (
     *MEDALLION, OPEN_RECORDS, BUYER_SKETCHES, SEGMENT_MODEL,
     LIVE_DIM_USERS, RESPONSE_RATES, SERVICE_BOARD, PASSED_RESPONSES, REFUSED_RESPONSES, REQUEST_EVENTS,
-    *UNREADABLE_FILES.values(), UNREADABLE_OPEN_FILES, *SILVER_PROGRESS.values(), CART_VERSIONS, QUARANTINE,
-    RAW_ZONE_POLLS, LANDED_RESPONSES, RESPONSE_ERRORS, RESPONSE_RETRIES,
+    *UNREADABLE_FILES.values(), UNREADABLE_OPEN_FILES, *BRONZE_PROGRESS.values(), *SILVER_PROGRESS.values(),
+    CART_VERSIONS, QUARANTINE, RAW_ZONE_POLLS, LANDED_RESPONSES, RESPONSE_ERRORS, RESPONSE_RETRIES,
 )

@@ -8,7 +8,6 @@ from datetime import datetime
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from strata.queries.cross_check import sql_for
 from strata.sources.schemas import SOURCE_TABLES
@@ -33,10 +32,6 @@ def expected(data_dir: str, name: str) -> pa.Table:
         return connection.sql(sql_for(name)).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
-    assert_same_table(result.toArrow(), expected(data_dir, name))
-
-
 def assert_same_table(actual: pa.Table, wanted: pa.Table) -> None:
     """Same columns, types and rows, in any row order."""
     assert actual.column_names == wanted.column_names
