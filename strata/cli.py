@@ -6,221 +6,111 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
-
-from strata.jobs import backfill, bronze, checks, gold, landing, medallion, publish, silver, views
-from strata.plans.reports import raw_preview
-from strata.queries.registry import all_queries
+from strata import commands
+from strata.jobs.backfill import DEFAULT_WEEKS
+from strata.jobs.bronze import MANUAL_BATCH
+from strata.jobs.checks import CheckFailed
+from strata.jobs.landing import IncompleteRawZone
+from strata.queries.registry import all_queries, warehouse_reports
 from strata.session import build_session
 from strata.sources import tables
-from strata.sources.dataset import read_raw, read_table
-from strata.sources.raw_zone import RawZone
-from strata.sources.schemas import DOMAINS, SOURCE_TABLES
-from strata.sources.warehouse import MAIN, MissingTable, Warehouse
-from strata.streaming import layers, traffic
-
-# Each stream's starter, and the source tables that it reads as folders of arriving Parquet files.
-_STREAMS = {
-    "cart-items": (layers.start_cart_items, ["carts_raw"]),
-    "category-sales": (layers.start_category_sales, ["carts_raw"]),
-    "dim-users": (layers.start_dim_users, ["users_raw"]),
-    "payload-dedupe": (traffic.start_payload_dedupe, ["api_responses"]),
-    "response-rates": (traffic.start_response_rates, ["api_responses"]),
-    "request-matching": (traffic.start_request_matching, ["ingest_requests", "api_responses"]),
-    "service-board": (traffic.start_service_board, ["metric_samples"]),
-}
-_TABLES = {str(table): table for table in tables.ALL}
+from strata.sources.schemas import DOMAINS
+from strata.sources.warehouse import MAIN, MissingTable
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     options = _parser().parse_args(argv)
+    if options.name == "list":
+        print(query_catalog())
+        return 0
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("strata").setLevel(logging.INFO)
     try:
         return options.command(build_session(f"strata {options.name}"), options) or 0
-    except (landing.IncompleteRawZone, checks.CheckFailed, MissingTable) as failure:
+    except (IncompleteRawZone, CheckFailed, MissingTable) as failure:
         print(f"error: {failure}", file=sys.stderr)
         return 1
 
 
+def query_catalog() -> str:
+    """One line per ready-made query. A star marks the reports that also run on a warehouse."""
+    reports = warehouse_reports()
+    return "\n".join(
+        f"{'*' if name in reports else ' '} {name:30} {inspect.getdoc(query)}" for name, query in all_queries().items()
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="strata", description=__doc__)
-    commands = parser.add_subparsers(dest="name", required=True, metavar="command")
+    subparsers = parser.add_subparsers(dest="name", required=True, metavar="command")
 
-    stored, raw, batch, data, shown, paced = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    stored, raw, batch, data, table, shown, paced = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     stored.add_argument("--warehouse", required=True, help="root folder of the warehouse")
-    stored.add_argument("--branch", default=MAIN)
+    stored.add_argument("--branch", default=MAIN, help="branch to read and write")
     stored.add_argument("--prefix", default="", help="start of the warehouse's namespace names")
     raw.add_argument("--raw", required=True, help="root folder of the raw zone")
-    batch.add_argument("--batch-id", default=bronze.MANUAL_BATCH, help="stored with every new Bronze row")
+    batch.add_argument("--batch-id", default=MANUAL_BATCH, help="stored with every new Bronze row")
     data.add_argument("--data-dir", required=True, help="folder of the source tables, as <table>.parquet")
-    shown.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
+    table.add_argument("table", choices=tables.BY_NAME, metavar="LAYER.TABLE")
+    shown.add_argument("--output", help="write the result to this new folder instead of showing its start")
+    shown.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"], help="of the output")
     paced.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running; by default, catch up and stop")
 
     def add(name: str, command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         summary = inspect.getdoc(command)
-        subparser = commands.add_parser(name, parents=list(parents), help=summary, description=summary)
+        subparser = subparsers.add_parser(name, parents=list(parents), help=summary, description=summary)
         subparser.set_defaults(command=command)
         return subparser
 
-    add("land", _land, stored, raw, data)
-    add("gate", _gate, raw).add_argument("--domains", nargs="+", default=DOMAINS)
-    add("scan", _scan, stored, raw, batch)
-    add("run", _run, stored, raw, batch)
-    add("bronze", _bronze, stored, raw, batch).add_argument("--domain", required=True, choices=DOMAINS)
-    add("bronze-open", _bronze_open, stored, raw, batch).add_argument("--domain", help="by default, all that are found")
-    add("silver", _silver, stored).add_argument("--domain", required=True, choices=DOMAINS)
-    add("quarantine", _quarantine, stored)
-    add("gold", _gold, stored)
-    add("check", _check, stored)
-    add("publish", _publish, stored)
-    weekly = add("backfill", _backfill, stored, raw, data)
-    weekly.add_argument("--weeks", type=int, default=backfill.DEFAULT_WEEKS)
-    weekly.add_argument("--end-date", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
-    weekly.add_argument("--cart-total", type=int, help="carts in the last week; by default, all current ones")
-    add("history", _history, stored).add_argument("table", choices=_TABLES, metavar="LAYER.TABLE")
-    add("preview", _preview, stored)
-    add("sql", _sql, stored, shown).add_argument("statement")
-    add("query", _query, data, shown).add_argument("query", choices=all_queries(), metavar="NAME")
-    add("stream-bronze", _stream_bronze, stored, raw, paced).add_argument("--max-files", type=int, help="per batch")
-    add("stream", _stream, stored, data, paced).add_argument("stream", choices=_STREAMS)
+    add("land", commands.land, stored, raw, data)
+    add("unpack", commands.unpack, raw, data)
+    add("gate", commands.gate, raw).add_argument("--domains", nargs="+", default=DOMAINS)
+    add("scan", commands.scan, stored, raw, batch)
+    add("run", commands.run, stored, raw, batch)
+    add("bronze", commands.load_bronze, stored, raw, batch).add_argument("--domain", required=True, choices=DOMAINS)
+    add("bronze-open", commands.load_open_bronze, stored, raw, batch).add_argument("--domain", help="by default, all")
+    add("silver", commands.load_silver, stored).add_argument("--domain", required=True, choices=DOMAINS)
+    add("quarantine", commands.quarantine, stored)
+    gold = add("gold", commands.build_gold, stored)
+    gold.add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM", help="refresh only these months' sales")
+    add("check", commands.check, stored)
+    add("publish", commands.publish_branch, stored)
+    backfill = add("backfill", commands.run_backfill, stored, raw, data)
+    backfill.add_argument("--weeks", type=int, default=DEFAULT_WEEKS)
+    backfill.add_argument("--end-date", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
+    backfill.add_argument("--cart-total", type=int, help="carts in the last week; by default, all current ones")
+
+    add("history", commands.history, stored, table)
+    read = add("read", commands.read, stored, table, shown)
+    read.add_argument("--version", type=int, help="a number from `history`")
+    read.add_argument("--as-of", type=_instant, metavar="TIME", help="ISO 8601, in UTC unless it has an offset")
+    add_column = add("add-column", commands.add_column, stored, table)
+    add_column.add_argument("column")
+    add_column.add_argument("type", help="a Spark SQL type, such as double")
+    add("preview", commands.preview, stored)
+    add("sql", commands.sql, stored, shown).add_argument("statement")
+    add("report", commands.report, stored, shown).add_argument("query", choices=warehouse_reports(), metavar="NAME")
+    add("query", commands.query, data, shown).add_argument("query", choices=all_queries(), metavar="NAME")
+    subparsers.add_parser("list", help="List the names for `query`; a star marks those that `report` takes too.")
+
+    stream_bronze = add("stream-bronze", commands.stream_bronze, stored, raw, paced)
+    stream_bronze.add_argument("--max-files", type=int, help="per batch")
+    add("stream", commands.stream, stored, data, paced).add_argument("stream", choices=commands.STREAMS)
     return parser
 
 
-def _land(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Check API responses, store new payloads in the raw zone and set failures aside."""
-    responses = read_table(spark, options.data_dir, "api_responses")
-    outcomes = landing.land_responses(_warehouse(spark, options), RawZone(spark, options.raw), responses)
-    _report(dict(outcomes.groupBy("outcome").count().collect()))
-
-
-def _gate(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fail unless the raw zone has JSON files for every domain."""
-    landing.require_complete(RawZone(spark, options.raw).listing(), options.domains)
-
-
-def _scan(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run the whole load if the raw zone has files newer than the stored mark."""
-    listing = RawZone(spark, options.raw).listing()
-    if not landing.scan_new_objects(_warehouse(spark, options), listing, lambda: _run(spark, options)):
-        print("no new files")
-
-
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the raw zone through Bronze, Silver and Gold, and check the result."""
-    _report(medallion.run(RawZone(spark, options.raw), _warehouse(spark, options), options.batch_id))
-
-
-def _bronze(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load one domain's JSON files into Bronze."""
-    zone = RawZone(spark, options.raw)
-    _report(vars(bronze.ingest(_warehouse(spark, options), zone, options.domain, options.batch_id)))
-
-
-def _bronze_open(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load JSON files into Bronze without a schema, keeping every field."""
-    zone = RawZone(spark, options.raw)
-    _report(vars(bronze.ingest_open(_warehouse(spark, options), zone, options.domain, options.batch_id)))
-
-
-def _silver(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Bring one domain's Silver tables up to date with Bronze."""
-    _report(silver.catch_up(_warehouse(spark, options), options.domain))
-
-
-def _quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Keep the Bronze records and cart entries that Silver refuses, with the reason."""
-    warehouse = _warehouse(spark, options)
-    raw = {domain: warehouse.read(table) for domain, table in tables.BRONZE.items()}
-    _report({"n_new": silver.quarantine(warehouse, raw)})
-
-
-def _gold(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rebuild Gold from Silver and publish its views."""
-    warehouse = _warehouse(spark, options)
-    _report(gold.rebuild(warehouse))
-    views.register_all(warehouse)
-
-
-def _check(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fail unless all 13 tables exist and those of Silver and Gold hold rows."""
-    warehouse = _warehouse(spark, options)
-    if warehouse.exists(tables.CATEGORY_SALES):
-        checks.sales_preview(warehouse).show(checks.PREVIEW_ROWS, truncate=False)
-    _report(checks.require_healthy(warehouse))
-
-
-def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Audit a work branch, and give main its tables if they pass."""
-    audits = publish.audit_and_publish(_warehouse(spark, options))
-    _report(audits)
-    return 0 if audits and all(audit.passed for audit in audits.values()) else 1
-
-
-def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Land weekly snapshots made from the current state, and load them."""
-    raw, zone, warehouse = read_raw(spark, options.data_dir), RawZone(spark, options.raw), _warehouse(spark, options)
-    _report(backfill.run(raw, zone, warehouse, options.end_date, options.weeks, options.cart_total))
-
-
-def _history(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List a table's versions."""
-    versions = _warehouse(spark, options).history(_TABLES[options.table])
-    _report({version.version_no: f"{version.n_rows} rows at {version.committed_at}" for version in versions})
-
-
-def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Show 20 rows of each Bronze table, nested columns kept whole."""
-    for table in tables.BRONZE.values():
-        print(table)
-        raw_preview(_warehouse(spark, options).read(table)).show(truncate=False)
-
-
-def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run SQL over the warehouse's tables and views."""
-    _deliver(views.run_sql(_warehouse(spark, options), options.statement), options.output)
-
-
-def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a ready-made query over the source tables."""
-    _deliver(all_queries()[options.query](spark, options.data_dir), options.output)
-
-
-def _stream_bronze(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load raw files into Bronze as they arrive."""
-    warehouse, zone = _warehouse(spark, options), RawZone(spark, options.raw)
-    stream = layers.start_bronze(warehouse, zone, interval=options.every, max_files_per_batch=options.max_files)
-    stream.awaitTermination()
-
-
-def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Keep a table current from Parquet files arriving in the source tables' folders."""
-    start, sources = _STREAMS[options.stream]
-    arriving = [
-        spark.readStream.schema(SOURCE_TABLES[name]).parquet(f"{options.data_dir}/{name}.parquet") for name in sources
-    ]
-    start(_warehouse(spark, options), *arriving, interval=options.every).awaitTermination()
-
-
-def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.branch, options.prefix)
-
-
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
-def _report(figures: Mapping) -> None:
-    for name, value in figures.items():
-        print(f"{name}: {value}")
+def _month(text: str) -> str:
+    return date.fromisoformat(f"{text}-01").strftime("%Y-%m")
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=False)
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from collections.abc import Collection
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
 
 def micros(span: timedelta) -> int:
     """A span in whole microseconds."""
@@ -18,6 +21,12 @@ def month_of(day: Column | str) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
+def in_months(day: str, months: Collection[str]) -> Column:
+    """Whether a date falls in one of some yyyy-MM months. Stated as ranges, so that a scan can skip row groups."""
+    starts = [f"DATE '{date.fromisoformat(f'{month}-01')}'" for month in months]
+    return F.expr(" OR ".join(f"{day} BETWEEN {start} AND last_day({start})" for start in starts) or "false")
+
+
 def utc_day(instant: Column | str) -> Column:
     """The UTC date on which an instant falls."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))

@@ -1,4 +1,4 @@
-"""Exact money arithmetic.
+"""Exact money arithmetic. Arguments are column names or SQL expressions.
 
 Amounts travel as doubles, but are never added or rounded as doubles: binary error would make totals
 depend on row order and send 2.675 down to 2.67. A double stands for the decimal number it prints as,
@@ -15,24 +15,14 @@ _AMOUNT_TYPE = "decimal(24,9)"
 _QUANTITY_TYPE = "decimal(13,0)"
 
 
-def exact(amount: Column) -> Column:
+def exact(amount: str) -> Column:
     """The decimal number that a double stands for."""
-    return amount.cast(_AMOUNT_TYPE)
+    return F.expr(_exact(amount))
 
 
-def exact_product(quantity: Column, price: Column) -> Column:
-    """Quantity times price as an unrounded decimal."""
-    return quantity.cast(_QUANTITY_TYPE) * exact(price)
-
-
-def rounded(decimal: Column) -> Column:
-    """A decimal rounded to the cent, as a double."""
-    return F.round(decimal, 2).cast("double")
-
-
-def to_cents(amount: Column) -> Column:
+def to_cents(amount: str) -> Column:
     """The whole cents in an amount that is already rounded."""
-    return F.rint(amount * 100).cast("bigint")
+    return F.expr(_cents(amount))
 
 
 def from_cents(cents: Column) -> Column:
@@ -40,44 +30,65 @@ def from_cents(cents: Column) -> Column:
     return cents / 100
 
 
-def divide_rounded(numerator: Column, denominator: Column) -> Column:
+def divide_rounded(numerator: str, denominator: str) -> Column:
     """The whole number nearest to a ratio of integers or decimals, halves away from zero; null over zero."""
-    halves = F.call_function("div", numerator * 2, F.nullifzero(denominator))
-    return halves - F.call_function("div", halves, F.lit(2))
+    return F.expr(_nearest(numerator, denominator))
 
 
-def line_amount(quantity: Column, price: Column) -> Column:
+def line_amount(quantity: str, price: str) -> Column:
     """Quantity times price, rounded.
 
     This runs once per fact row, so ordinary prices take a 64-bit path and only the rest pay for decimals.
     """
-    millionths = F.rint(price * 1e6)
-    is_ordinary = (millionths / 1e6 == price) & (F.abs(millionths * quantity) < 1e15)
-    cents = divide_rounded((millionths * quantity).cast("bigint"), F.lit(10_000))
-    return F.when(is_ordinary, from_cents(cents)).otherwise(rounded(exact_product(quantity, price)))
+    millionths = f"rint(({price}) * 1e6)"
+    amount = f"{millionths} * ({quantity})"
+    is_ordinary = f"{millionths} / 1e6 = ({price}) AND abs({amount}) < 1e15"
+    ordinary = f"{_nearest(f'bigint({amount})', '10000')} / 100"
+    return F.expr(f"if({is_ordinary}, {ordinary}, double(round({_exact_product(quantity, price)}, 2)))")
 
 
 def total(amount: str) -> Column:
-    """Aggregate: the exact sum of a column of rounded amounts; null if all are null."""
-    return from_cents(F.sum(to_cents(F.col(amount))))
+    """Aggregate: the exact sum of rounded amounts; null if all are null."""
+    return F.expr(f"sum({_cents(amount)}) / 100")
+
+
+def total_of_products(quantity: str, price: str) -> Column:
+    """Aggregate: the sum of quantity times price, rounded once at the end."""
+    return F.expr(f"double(round(sum({_exact_product(quantity, price)}), 2))")
 
 
 def mean(value: str) -> Column:
-    """Aggregate: the rounded mean of a column's non-null values."""
-    return from_cents(divide_rounded(F.sum(exact(F.col(value))) * 100, F.count(value)))
+    """Aggregate: the rounded mean of the values that are neither null nor infinite nor NaN."""
+    return F.expr(f"{_nearest(f'sum({_exact(value)}) * 100', f'count({_exact(value)})')} / 100")
 
 
-def per(amount: Column, count: Column) -> Column:
+def per(amount: str, count: str) -> Column:
     """A rounded amount divided by a count, rounded; null if the count is 0."""
-    return from_cents(divide_rounded(to_cents(amount), count))
+    return F.expr(f"{_nearest(_cents(amount), count)} / 100")
 
 
-def difference(amount: Column, base: Column) -> Column:
+def difference(amount: str, base: str) -> Column:
     """One rounded amount minus another, exact to the cent."""
-    return from_cents(to_cents(amount) - to_cents(base))
+    return F.expr(f"({_cents(amount)} - {_cents(base)}) / 100")
 
 
-def percent_change(amount: Column, base: Column) -> Column:
+def percent_change(amount: str, base: str) -> Column:
     """The change from one rounded amount to another in percent, to two places; null if the base is 0."""
-    base_cents = to_cents(base)
-    return divide_rounded((to_cents(amount) - base_cents) * 10_000, base_cents) / 100
+    return F.expr(f"{_nearest(f'({_cents(amount)} - {_cents(base)}) * 10000', _cents(base))} / 100")
+
+
+def _exact(amount: str) -> str:
+    return f"cast({amount} AS {_AMOUNT_TYPE})"
+
+
+def _exact_product(quantity: str, price: str) -> str:
+    return f"cast({quantity} AS {_QUANTITY_TYPE}) * {_exact(price)}"
+
+
+def _cents(amount: str) -> str:
+    return f"bigint(rint(({amount}) * 100))"
+
+
+def _nearest(numerator: str, denominator: str) -> str:
+    halves = f"(({numerator}) * 2 DIV nullifzero({denominator}))"
+    return f"({halves} - {halves} DIV 2)"

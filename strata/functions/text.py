@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DECIMAL_PATTERN = r" *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,2})? *"
+
 
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether the pattern covers all of the text. Anchoring with `$` would let a final line break through."""
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def decimal_or_null(text: str) -> Column:
+    """The number that a text column spells in decimal. A plain cast would also accept 'NaN', 'inf' and '1d'."""
+    return F.when(matches_whole(F.col(text), _DECIMAL_PATTERN), F.col(text).try_cast("double"))
+
+
 def blank_as_null(text: Column | str) -> Column:
     """The text without surrounding spaces; null if nothing is left."""
     return F.nullif(F.trim(text), F.lit(""))

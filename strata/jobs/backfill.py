@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from strata.functions.dates import weekly_dates
 from strata.jobs import medallion
 from strata.plans import backfill
-from strata.session import materialized, run_concurrently
+from strata.scratch import materialized_count, scratch_scope
+from strata.session import run_concurrently
 from strata.sources.raw_zone import RawZone
 from strata.sources.warehouse import Warehouse
 
@@ -32,7 +33,7 @@ def run(
     """
 
     def land(domain: str) -> dict[date, int]:
-        state, n_records = materialized(backfill.current_state(raw[domain], domain))
+        state, n_records = materialized_count(backfill.current_state(raw[domain], domain))
         if domain == "carts":
             limits = backfill.cart_limits(end, weeks, n_records if cart_total is None else cart_total)
         else:
@@ -40,6 +41,7 @@ def run(
         zone.put(backfill.weekly_objects(state, domain, limits))
         return limits
 
-    limits = dict(zip(raw, run_concurrently(warehouse.spark, [partial(land, domain) for domain in raw])))
+    with scratch_scope(warehouse.spark):
+        limits = dict(zip(raw, run_concurrently(warehouse.spark, [partial(land, domain) for domain in raw])))
     medallion.run(zone, warehouse, batch_id=f"backfill-{end}")
     return limits["carts"]

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from strata.jobs.progress import changed_parts
 from strata.plans import bronze
-from strata.session import persisted, run_concurrently
+from strata.scratch import persisted
+from strata.session import run_concurrently
+from strata.sources import tables
 from strata.sources.merges import insert_missing
-from strata.sources.raw_zone import RawZone, is_json_object
-from strata.sources.tables import BRONZE, BRONZE_PROGRESS, OPEN_RECORDS, UNREADABLE_FILES, UNREADABLE_OPEN_FILES, Table
-from strata.sources.warehouse import Warehouse
+from strata.sources.raw_zone import RawZone, empty_objects, is_json_object
+from strata.sources.tables import Table
+from strata.sources.warehouse import Warehouse, partitions_of
 
 log = logging.getLogger(__name__)
 
@@ -33,22 +35,26 @@ class LoadReport:
 
 
 def ingest(
-    warehouse: Warehouse, zone: RawZone, domain: str, batch_id: str = MANUAL_BATCH, run_time: datetime | None = None
+    warehouse: Warehouse,
+    zone: RawZone,
+    domain: str,
+    batch_id: str = MANUAL_BATCH,
+    run_time: datetime | None = None,
+    listing: DataFrame | None = None,
 ) -> LoadReport:
     """Load a domain's JSON files with its declared schema. A missing or empty folder writes nothing.
 
-    Only the snapshot folders whose listing has changed since the last load are read.
+    Only the snapshot folders whose listing has changed since the last load are read. A caller that has
+    the zone's `listing` already can pass it in.
     """
-    stamps = (
-        zone.listing(domain)
-        .where(is_json_object(domain))
-        .groupBy(F.col("folder").alias("part"))
-        .agg(F.bit_xor(F.xxhash64("object_key", "last_modified", "n_bytes")).alias("stamp"))
-    )
-    with changed_parts(warehouse, BRONZE_PROGRESS[domain], stamps) as folders:
-        if not folders:
-            return LoadReport(n_stored=warehouse.count(BRONZE[domain]))
-        return load_objects(warehouse, domain, zone.read(domain, folders), batch_id, run_time)
+    with persisted(zone.listing(domain) if listing is None else listing) as listed:
+        json_files = listed.where(is_json_object(domain))
+        stamps = json_files.groupBy("folder").agg(F.expr("bit_xor(xxhash64(object_key, last_modified, n_bytes))"))
+        with changed_parts(warehouse, f"bronze_{domain}", dict(stamps.collect())) as folders:
+            if not folders:
+                return LoadReport(n_stored=warehouse.count(tables.BRONZE[domain]))
+            objects = zone.read_folders(folders).unionByName(empty_objects(json_files))
+            return load_objects(warehouse, domain, objects, batch_id, run_time)
 
 
 def ingest_open(
@@ -60,7 +66,7 @@ def ingest_open(
 ) -> LoadReport:
     """Load the JSON files of any domain, or of all, without a schema, keeping every field."""
     rows = bronze.open_records(zone.read(domain), batch_id, run_time or datetime.now(timezone.utc))
-    return _load(warehouse, OPEN_RECORDS, UNREADABLE_OPEN_FILES, rows)
+    return _load(warehouse, tables.OPEN_RECORDS, tables.UNREADABLE_OPEN_FILES, rows)
 
 
 def load_objects(
@@ -68,24 +74,28 @@ def load_objects(
 ) -> LoadReport:
     """Insert the unseen records of a domain's objects, and set the keys of unreadable ones aside."""
     rows = bronze.declared_records(objects, domain, batch_id, run_time or datetime.now(timezone.utc))
-    return _load(warehouse, BRONZE[domain], UNREADABLE_FILES[domain], rows)
+    return _load(warehouse, tables.BRONZE[domain], tables.UNREADABLE_FILES[domain], rows)
 
 
 def merge_delivered(warehouse: Warehouse, domain: str, raw: DataFrame) -> int:
     """Insert the unseen records of an already parsed table, and return their number."""
-    return insert_missing(warehouse, BRONZE[domain], bronze.distinct_deliveries(raw, domain))
+    table = tables.BRONZE[domain]
+    snapshots = partitions_of(table, raw) if warehouse.exists(table) else None
+    return insert_missing(warehouse, table, bronze.distinct_deliveries(raw, domain), snapshots)
 
 
 def _load(warehouse: Warehouse, table: Table, unreadable_table: Table, rows: DataFrame) -> LoadReport:
+    """The parsed rows are cached, so that counting them and writing both tables parses each file once."""
     is_record = F.col("record_hash").isNotNull()
     n_before = warehouse.count(table)
     with persisted(rows):
-        n_candidates, n_unreadable = rows.agg(F.count_if(is_record), F.count_if(~is_record)).first()
+        figures = rows.agg(F.count_if(is_record), F.count_if(~is_record), F.collect_set("snapshot_date"))
+        [(n_candidates, n_unreadable, snapshots)] = figures.collect()
         unreadable = rows.where(~is_record).select("source_file", "source_domain", "batch_id", "loaded_at")
         n_inserted, _ = run_concurrently(
             warehouse.spark,
             [
-                lambda: insert_missing(warehouse, table, rows.where(is_record)) if n_candidates else 0,
+                lambda: insert_missing(warehouse, table, rows.where(is_record), snapshots) if n_candidates else 0,
                 lambda: insert_missing(warehouse, unreadable_table, unreadable) if n_unreadable else 0,
             ],
         )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import money
-from strata.functions.dates import month_of
+from strata.functions.dates import in_months, month_of
 from strata.operators.joins import union_all
 from strata.plans import gold
 from strata.session import run_concurrently
@@ -17,50 +17,74 @@ from strata.sources import tables
 from strata.sources.tables import Table
 from strata.sources.warehouse import Warehouse
 
+_SALES = {tables.CATEGORY_SALES: gold.sales_by_category_month, tables.REGION_SALES: gold.sales_by_region_month}
 _REVENUE_COLUMNS = {tables.FACT: "line_revenue", tables.CATEGORY_SALES: "revenue", tables.REGION_SALES: "revenue"}
 
 
 def rebuild(warehouse: Warehouse) -> dict[str, int]:
-    """Replace all six Gold tables and return their row counts. Each keeps its old rows until its new ones are complete."""
-    read = warehouse.read
-    products = read(tables.PRODUCTS)
-    counts = _replace_together(
-        warehouse,
-        {
-            tables.DIM_PRODUCTS: gold.dim_products(products),
-            tables.DIM_USERS: gold.dim_users(read(tables.USERS)),
-            tables.PRICE_HISTORY: gold.product_price_history(products),
-        },
-    )
-    lines = gold.priced_lines(read(tables.CART_ITEMS), products, read(tables.DIM_PRODUCTS))
-    counts |= _replace_together(warehouse, {tables.FACT: gold.fact_cart_items(lines, read(tables.DIM_USERS))})
-    fact = read(tables.FACT)
-    return counts | _replace_together(
-        warehouse,
-        {
-            tables.CATEGORY_SALES: gold.sales_by_category_month(fact),
-            tables.REGION_SALES: gold.sales_by_region_month(fact),
-        },
+    """Replace all six Gold tables and return their row counts.
+
+    Each keeps its old rows until its new ones are complete. The whole fact is rebuilt because it shows
+    every customer's current place, and falls back to every product's current state, through all history.
+    """
+    products = warehouse.read(tables.PRODUCTS)
+    counts = {}
+
+    def build(table: Table, rows: DataFrame) -> None:
+        counts[table] = warehouse.replace(table, rows)
+
+    def build_sales() -> None:
+        build(tables.DIM_USERS, gold.dim_users(warehouse.read(tables.USERS)))
+        build(tables.FACT, _fact_of(warehouse, warehouse.read(tables.CART_ITEMS)))
+        fact = warehouse.read(tables.FACT)
+        run_concurrently(warehouse.spark, [partial(build, table, sales(fact)) for table, sales in _SALES.items()])
+
+    run_concurrently(
+        warehouse.spark,
+        [
+            build_sales,
+            lambda: build(tables.DIM_PRODUCTS, gold.dim_products(products)),
+            lambda: build(tables.PRICE_HISTORY, gold.product_price_history(products)),
+        ],
     )
+    return {str(table): counts[table] for table in tables.GOLD}
 
 
-def months_of(records: DataFrame) -> list[str]:
-    """The months that the records' snapshots fall in."""
-    return [month for (month,) in records.select(month_of("snapshot_date")).distinct().collect()]
+def refresh_months(warehouse: Warehouse, months: Collection[str]) -> dict[str, int]:
+    """Bring some months of the fact and both sales tables up to date, and return the rows written to each.
+
+    This is enough after new or late carts. Changed products or users reach all months, and call for a `rebuild`.
+    """
+    if not all(map(warehouse.exists, tables.GOLD)):
+        return rebuild(warehouse)
+    new_fact = _fact_of(warehouse, items_of_months(warehouse, months))
+    counts = {str(tables.FACT): warehouse.overwrite_partitions(tables.FACT, new_fact, months)}
+    fact = warehouse.read(tables.FACT, months)
+    for table, sales in _SALES.items():
+        counts[str(table)] = warehouse.overwrite_partitions(table, sales(fact), months)
+    return counts
 
 
-def refresh_category_months(
-    warehouse: Warehouse, months: Collection[str], items: DataFrame, products: DataFrame, product_dimension: DataFrame
-) -> None:
+def refresh_category_months(warehouse: Warehouse, months: Collection[str], items: DataFrame, prices: DataFrame) -> None:
     """Recompute some months of the category sales from all their lines; other months' files stay untouched.
 
     Distinct counts cannot be patched, so a month is the smallest unit that can be brought up to date exactly.
     """
-    is_due = month_of("snapshot_date").isin(list(months))
-    lines = gold.priced_lines(items.where(is_due), products.where(is_due), product_dimension)
+    lines = gold.priced_lines(items.where(in_months("snapshot_date", months)), prices)
     warehouse.overwrite_partitions(tables.CATEGORY_SALES, gold.sales_by_category_month(lines), months)
 
 
+def months_of(records: DataFrame) -> list[str]:
+    """The months that the records' snapshots fall in."""
+    return [month for (month,) in records.select(month_of("snapshot_date")).distinct().collect()]
+
+
+def items_of_months(warehouse: Warehouse, months: Collection[str]) -> DataFrame:
+    """The stored Silver lines of some months."""
+    snapshots = warehouse.partition_folders(tables.CART_ITEMS)
+    return warehouse.read(tables.CART_ITEMS, [day for day in snapshots if day.rpartition("-")[0] in months])
+
+
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Rows, months and revenue of each stored Gold table. The three revenues must agree."""
     return union_all(
@@ -74,6 +98,6 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _replace_together(warehouse: Warehouse, contents: dict[Table, DataFrame]) -> dict[str, int]:
-    steps = [partial(warehouse.replace, table, rows) for table, rows in contents.items()]
-    return dict(zip(map(str, contents), run_concurrently(warehouse.spark, steps)))
+def _fact_of(warehouse: Warehouse, items: DataFrame) -> DataFrame:
+    prices = gold.price_list(warehouse.read(tables.PRODUCTS))
+    return gold.fact_cart_items(items, prices, warehouse.read(tables.DIM_USERS))

@@ -9,11 +9,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.dates import micros, month_of, utc_day
+from strata.functions.dates import EPOCH, month_of, utc_day
 from strata.operators.joins import lookup, union_all
 from strata.operators.ranking import latest_per
 from strata.plans import ingestion, landing
-from strata.session import materialized, run_concurrently
+from strata.scratch import materialized, materialized_count, materialized_with, scratch_scope
+from strata.session import run_concurrently
 from strata.sources.merges import insert_missing
 from strata.sources.raw_zone import RawZone
 from strata.sources.schemas import DOMAINS
@@ -39,14 +40,16 @@ def scan_new_objects(warehouse: Warehouse, listing: DataFrame, load: Callable[[]
 
     The mark is the newest one in the log of polls. It is written after the load, so a failed load is due again.
     """
-    mark = landing.FIRST_MARK
+    mark = EPOCH
     if warehouse.exists(RAW_ZONE_POLLS):
-        mark += timedelta(microseconds=warehouse.read(RAW_ZONE_POLLS).agg(F.max(F.unix_micros("new_mark"))).first()[0] or 0)
-    polls, n_polls = materialized(landing.triggering_polls(listing, mark))
-    if n_polls and load:
-        load()
-    if n_polls or not warehouse.exists(RAW_ZONE_POLLS):
-        warehouse.append(RAW_ZONE_POLLS, polls)
+        (newest,) = warehouse.read(RAW_ZONE_POLLS).agg(F.max(F.unix_micros("new_mark"))).first()
+        mark += timedelta(microseconds=newest or 0)
+    with scratch_scope(warehouse.spark):
+        polls, n_polls = materialized_count(landing.triggering_polls(listing, mark))
+        if n_polls and load:
+            load()
+        if n_polls or not warehouse.exists(RAW_ZONE_POLLS):
+            warehouse.append(RAW_ZONE_POLLS, polls)
     return n_polls > 0
 
 
@@ -56,11 +59,11 @@ def land_responses(warehouse: Warehouse, zone: RawZone, responses: DataFrame) ->
     refused = ingestion.refused_responses(responses)
     is_retry = F.col("outcome") == "retry"
     retries = refused.where(is_retry).withColumn("due_at", F.col("received_at") + F.lit(ingestion.RETRY_DELAY))
-    checked, _ = materialized(ingestion.checked_responses(responses))
+    checked, remembered = check_against_ledger(warehouse, LANDED_RESPONSES, responses)
     run_concurrently(
         warehouse.spark,
         [
-            lambda: _land(warehouse, zone, responses, checked),
+            lambda: _land(warehouse, zone, responses, checked, remembered),
             lambda: insert_missing(warehouse, RESPONSE_ERRORS, refused.where(~is_retry)),
             lambda: insert_missing(warehouse, RESPONSE_RETRIES, retries),
         ],
@@ -73,22 +76,27 @@ def with_received_month(responses: DataFrame) -> DataFrame:
     return responses.withColumn("received_month", month_of(utc_day("received_at")))
 
 
-def remembered_landings(warehouse: Warehouse, ledger: Table, checked: DataFrame) -> DataFrame | None:
-    """The stored landings that can still suppress one of these responses. Older ones are forgotten: never read again."""
-    if not warehouse.exists(ledger):
-        return None
-    earliest = checked.agg(F.min(F.unix_micros("received_at"))).first()[0]
-    if earliest is None:
-        return None
-    horizon = F.timestamp_micros(F.lit(earliest - micros(ingestion.DUPLICATE_MEMORY)))
-    is_recent = (F.col("received_month") >= month_of(utc_day(horizon))) & (F.col("received_at") > horizon)
-    return warehouse.read(ledger).where(is_recent)
+def check_against_ledger(
+    warehouse: Warehouse, ledger: Table, responses: DataFrame
+) -> tuple[DataFrame, DataFrame | None]:
+    """The checked responses, and the landings in the ledger that can still suppress one of them.
 
-
-def _land(warehouse: Warehouse, zone: RawZone, responses: DataFrame, checked: DataFrame) -> None:
+    Landings more than 30 days before the earliest response are forgotten: their months are not even listed.
+    """
+    earliest = F.min(F.unix_micros("received_at"))
+    checked, observed = materialized_with(ingestion.checked_responses(responses), earliest=earliest)
+    if observed["earliest"] is None or not warehouse.exists(ledger):
+        return checked, None
+    horizon = EPOCH + timedelta(microseconds=observed["earliest"]) - ingestion.DUPLICATE_MEMORY
+    months = [month for month in warehouse.partition_folders(ledger) if month >= f"{horizon:%Y-%m}"]
+    return checked, warehouse.read(ledger, months).where(F.col("received_at") > horizon)
+
+
+def _land(
+    warehouse: Warehouse, zone: RawZone, responses: DataFrame, checked: DataFrame, remembered: DataFrame | None
+) -> None:
     """Files come first and the ledger second, so a run that dies in between writes the same files again."""
-    remembered = remembered_landings(warehouse, LANDED_RESPONSES, checked)
-    fresh, _ = materialized(ingestion.fresh_payloads(checked, remembered))
+    fresh = materialized(ingestion.fresh_payloads(checked, remembered))
     claims = [fresh.withColumn("is_fresh", F.lit(True))] + ([] if remembered is None else [remembered])
     owners = latest_per(union_all(claims), ["object_key"], ["received_at", "response_id"]).where("is_fresh")
     bodies = lookup(responses, owners.select("response_id", "object_key"), ["response_id"], "inner")

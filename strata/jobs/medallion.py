@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 from functools import partial
 
 from strata.jobs import bronze, checks, gold, landing, silver
+from strata.scratch import persisted
 from strata.session import run_concurrently
 from strata.sources.raw_zone import RawZone
 from strata.sources.schemas import DOMAINS
@@ -38,20 +39,21 @@ def run(
     and `RunStopped` is raised, which lets a run end cleanly ahead of a maintenance window.
     """
     run_time = run_time or datetime.now(timezone.utc)
-    layers = [
-        {f"bronze.{domain}": partial(bronze.ingest, warehouse, zone, domain, batch_id, run_time) for domain in DOMAINS},
-        {f"silver.{domain}": partial(silver.catch_up, warehouse, domain) for domain in DOMAINS},
-        {"gold": partial(gold.rebuild, warehouse)},
-    ]
 
     def attempt(name: str, step: Callable[[], object]) -> None:
         if should_stop(name):
             raise RunStopped(f"batch {batch_id} stopped before {name}")
         step()
 
-    landing.require_complete(zone.listing())
-    for steps in layers:
-        run_concurrently(warehouse.spark, [partial(attempt, name, step) for name, step in steps.items()])
+    def for_each_domain(layer: str, load: Callable[[str], object]) -> None:
+        steps = [partial(attempt, f"{layer}.{domain}", partial(load, domain)) for domain in DOMAINS]
+        run_concurrently(warehouse.spark, steps)
+
+    with persisted(zone.listing()) as listing:
+        landing.require_complete(listing)
+        for_each_domain("bronze", lambda domain: bronze.ingest(warehouse, zone, domain, batch_id, run_time, listing))
+    for_each_domain("silver", partial(silver.catch_up, warehouse))
+    attempt("gold", partial(gold.rebuild, warehouse))
     counts = checks.require_healthy(warehouse)
     log.info("batch %s is loaded: %s", batch_id, counts)
     return counts

@@ -2,25 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
-
-from strata.sources.tables import Table
+from strata.sources import files
 from strata.sources.warehouse import Warehouse
 
+_FOLDER = "progress"
+
 
 @contextmanager
-def changed_parts(warehouse: Warehouse, progress: Table, stamps: DataFrame) -> Iterator[list]:
+def changed_parts(warehouse: Warehouse, job: str, stamps: Mapping[str, int]) -> Iterator[list[str]]:
     """Yield the parts whose stamp differs from the recorded one, and record all stamps if the block succeeds.
 
-    `stamps` has one row per snapshot of the input: a `part`, and a `stamp` that changes with its content.
+    A part is one snapshot of the job's input, and its stamp is a number that changes with its content.
     No clock is involved, so late and replaced data is noticed too. After a failure the same parts are due again.
     """
-    current = stamps.select("part", "stamp").toArrow()
-    recorded = dict(warehouse.read(progress).collect()) if warehouse.exists(progress) else {}
-    due = [row["part"] for row in current.to_pylist() if recorded.get(row["part"]) != row["stamp"]]
+    journal = _journal(warehouse, job)
+    recorded = journal.last() or _journal(warehouse.main, job).last() or {}
+    due = [part for part, stamp in stamps.items() if recorded.get(part) != stamp]
     yield due
     if due:
-        warehouse.replace(progress, warehouse.spark.createDataFrame(current).coalesce(1))
+        journal.add(len(journal) + 1, dict(stamps))
+
+
+def hand_over_to_main(branch: Warehouse) -> None:
+    """Let main's jobs go on from where those of a published branch have got to."""
+    for job in files.list_names(branch.spark, branch.folder(_FOLDER)):
+        if stamps := _journal(branch, job).last():
+            journal = _journal(branch.main, job)
+            journal.add(len(journal) + 1, stamps)
+
+
+def _journal(warehouse: Warehouse, job: str) -> files.Journal:
+    return files.Journal(warehouse.spark, warehouse.folder(_FOLDER, job))

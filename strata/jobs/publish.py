@@ -1,4 +1,8 @@
-"""Write, audit, publish: a load goes to a work branch, and reaches main only if it passes there."""
+"""Write, audit, publish: a load goes to a work branch, and reaches main only if it passes there.
+
+Publishing gives main the branch's version of everything the branch has written. Use a new branch for
+each load, and let no other load write to main in the meantime.
+"""
 
 from __future__ import annotations
 
@@ -7,25 +11,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import functions as F
 
+from strata.jobs.progress import hand_over_to_main
 from strata.plans import quality
 from strata.sources import tables
 from strata.sources.tables import Table
-from strata.sources.warehouse import MAIN, Warehouse
+from strata.sources.warehouse import MAIN, MissingTable, Warehouse
 
 log = logging.getLogger(__name__)
 
 _VIOLATIONS = {
-    tables.PRODUCTS: quality.is_bad_product,
-    tables.USERS: quality.is_bad_user,
-    tables.CART_ITEMS: quality.is_bad_item,
+    tables.PRODUCTS: quality.BAD_PRODUCT,
+    tables.USERS: quality.BAD_USER,
+    tables.CART_ITEMS: quality.BAD_ITEM,
 }
-# What the loads have recorded about their tables must travel with them.
-_BOOKKEEPING = (
-    tables.CART_VERSIONS,
-    *tables.UNREADABLE_FILES.values(),
-    *tables.BRONZE_PROGRESS.values(),
-    *tables.SILVER_PROGRESS.values(),
-)
 
 
 @dataclass(frozen=True)
@@ -42,24 +40,40 @@ class Audit:
 
 def audit(branch: Warehouse, table: Table) -> Audit:
     """Count a stored table's rows and those that break its quality rules, in one scan."""
-    is_violation = _VIOLATIONS[table]() if table in _VIOLATIONS else F.lit(False)
+    is_violation = F.expr(_VIOLATIONS.get(table, "false"))
     return Audit(*branch.read(table).agg(F.count("*"), F.count_if(is_violation)).first())
 
 
 def audit_and_publish(branch: Warehouse) -> dict[Table, Audit]:
-    """Audit the tables that a work branch has written, and give main their content if all of them pass.
+    """Audit the medallion tables that a work branch has written, and publish the branch if all of them pass.
 
-    Each table of main changes over whole or not at all; an interrupted publication is completed by
-    repeating it. The branch is kept either way, so a refused load can be inspected.
+    A rebuilt table changes over whole or not at all, and a merged one by the partitions that changed; an
+    interrupted publication is completed by repeating it. Tables that streams keep current belong to their
+    checkpoints and stay behind. The branch is kept either way, so a refused load can be inspected.
     """
     if branch.branch == MAIN:
         raise ValueError("only a work branch can be published")
-    audits = {table: audit(branch, table) for table in tables.MEDALLION if branch.has_written(table)}
-    refused = {str(table): found for table, found in audits.items() if not found.passed}
-    if refused:
+    written = [table for table in tables.ALL if table not in tables.LIVE and branch.has_written(table)]
+    if not written:
+        raise MissingTable(f"branch {branch.branch} has written no table")
+    audits = {table: audit(branch, table) for table in written if table in tables.MEDALLION}
+    if refused := {str(table): found for table, found in audits.items() if not found.passed}:
         log.warning("branch %s is not published: %s", branch.branch, refused)
         return audits
-    main = branch.on_branch(MAIN)
-    for table in (*audits, *filter(branch.has_written, _BOOKKEEPING)):
-        main.replace(table, branch.read(table))
+    for table in written:
+        publish_table(branch, table)
+    hand_over_to_main(branch)
     return audits
+
+
+def publish_table(branch: Warehouse, table: Table) -> None:
+    """Give main what a work branch has written to one table, without any audit."""
+    main, version = branch.main, branch.version(table)
+    if version.own_partitions is None:
+        main.replace(table, branch.read(table))
+        return
+    on_main = main.version(table).schema.names
+    for column in version.schema:
+        if column.name not in on_main:
+            main.add_column(table, column.name, column.dataType)
+    main.overwrite_partitions(table, branch.read(table, version.own_partitions), version.own_partitions)

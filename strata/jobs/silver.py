@@ -6,49 +6,62 @@ late correction replaces what is stored, and a stale one changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.jobs.progress import changed_parts
-from strata.operators.joins import lookup
 from strata.plans import quality, silver
-from strata.session import persisted, run_concurrently
-from strata.sources import tables
-from strata.sources.merges import insert_missing, partitions_of, replace_groups, upsert
-from strata.sources.warehouse import Warehouse
+from strata.session import run_concurrently
+from strata.sources import files, tables
+from strata.sources.merges import insert_missing, upsert
+from strata.sources.warehouse import Warehouse, partitions_of
 
 DOMAIN_TABLES = {"products": (tables.PRODUCTS,), "users": (tables.USERS,), "carts": (tables.CART_ITEMS, tables.CARTS)}
+# The table that holds each domain's winning versions, and what makes its rows from raw records.
+_VERSIONS = {
+    "products": (tables.PRODUCTS, silver.products),
+    "users": (tables.USERS, silver.users),
+    "carts": (tables.CART_VERSIONS, silver.cart_versions),
+}
 
 
-def catch_up(warehouse: Warehouse, domain: str) -> dict[str, int]:
-    """Upsert the Bronze snapshots that have grown since the last call; return the Silver tables' row counts.
+def catch_up(warehouse: Warehouse, domain: str) -> None:
+    """Upsert the Bronze snapshots that have grown since the last call.
 
-    Bronze is append-only, so a snapshot's row count tells whether it has changed.
+    Bronze is append-only, so the size of a snapshot's folder tells whether it has changed.
     """
-    source, targets = tables.BRONZE[domain], DOMAIN_TABLES[domain]
-    sizes = warehouse.read(source).groupBy(F.col("snapshot_date").alias("part")).agg(F.count("*").alias("stamp"))
-    with changed_parts(warehouse, tables.SILVER_PROGRESS[domain], sizes) as snapshots:
-        if not all(map(warehouse.exists, targets)):
+    source = tables.BRONZE[domain]
+    folders = warehouse.partition_folders(source)
+    sizes = {snapshot: files.total_bytes(warehouse.spark, folder) for snapshot, folder in folders.items()}
+    with changed_parts(warehouse, f"silver_{domain}", sizes) as snapshots:
+        if not _is_built(warehouse, domain):
             upsert_records(warehouse, domain, warehouse.read(source))
         elif snapshots:
-            upsert_records(warehouse, domain, warehouse.read(source, snapshots))
-    return {str(table): warehouse.count(table) for table in targets}
+            upsert_records(warehouse, domain, warehouse.read(source, snapshots), snapshots)
 
 
-def upsert_records(warehouse: Warehouse, domain: str, records: DataFrame) -> None:
-    """Clean any of a domain's raw records and merge them into its Silver tables."""
-    version = silver.version_columns(records)
-    if domain == "products":
-        upsert(warehouse, tables.PRODUCTS, _stamped(silver.products(records)), version)
-    elif domain == "users":
-        upsert(warehouse, tables.USERS, _stamped(silver.users(records)), version)
-    elif domain == "carts":
-        _upsert_carts(warehouse, silver.cart_versions(records), version)
-    else:
-        raise ValueError(f"unknown domain {domain!r}")
+def upsert_records(warehouse: Warehouse, domain: str, records: DataFrame, snapshots: Collection | None = None) -> None:
+    """Clean any of a domain's raw records and merge them into its Silver tables.
+
+    Only the `snapshots` that the records fall in are rewritten. A caller that knows them can save a pass.
+    """
+    table, clean = _VERSIONS[domain]
+    if not _is_built(warehouse, domain):
+        snapshots = None
+    elif snapshots is None:
+        snapshots = partitions_of(table, silver.valid_records(records, domain))
+    rows = clean(records).withColumn("processed_at", F.current_timestamp())
+    upsert(warehouse, table, rows, silver.version_columns(records), snapshots)
+    if domain == "carts":
+        _unnest_carts(warehouse, snapshots)
+
+
+def row_counts(warehouse: Warehouse, domain: str) -> dict[str, int]:
+    """The stored row count of each of a domain's Silver tables."""
+    return {str(table): warehouse.count(table) for table in DOMAIN_TABLES[domain]}
 
 
 def quarantine(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> int:
@@ -56,27 +69,20 @@ def quarantine(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> int:
     return insert_missing(warehouse, tables.QUARANTINE, quality.refused_rows(raw))
 
 
-def _upsert_carts(warehouse: Warehouse, offered: DataFrame, version: list[str]) -> None:
-    """A winning version replaces its whole cart.
+def _is_built(warehouse: Warehouse, domain: str) -> bool:
+    return all(map(warehouse.exists, DOMAIN_TABLES[domain]))
+
+
+def _unnest_carts(warehouse: Warehouse, snapshots: Collection | None) -> None:
+    """Write the lines and headers of some snapshots, or of all, anew from the stored cart versions.
 
-    An emptied cart leaves no line that could remember its version, so versions have a table of their own.
-    It is brought up to date first, and the offered carts that it then names are applied, which a rerun
-    does again. In the very first load every offered cart wins, so nothing has to wait for it.
+    So a winning version replaces its whole cart, without a shuffle, and a load that died halfway is
+    repaired by repeating it.
     """
-    identity = [*tables.CART_VERSIONS.key, *version]
-    with persisted(offered):
-        touched = partitions_of(tables.CART_VERSIONS, offered)
-        record_versions = partial(upsert, warehouse, tables.CART_VERSIONS, offered.select(*identity), version, touched)
-        if warehouse.exists(tables.CART_VERSIONS):
-            record_versions()
-            winners, steps = lookup(offered, warehouse.read(tables.CART_VERSIONS, touched), identity, "left_semi"), []
-        else:
-            winners, steps = offered, [record_versions]
-        items, replaced = silver.cart_items(winners), winners.select(*tables.CARTS.key)
-        for table, rows in ((tables.CART_ITEMS, items), (tables.CARTS, silver.carts(items))):
-            steps.append(partial(replace_groups, warehouse, table, _stamped(rows), replaced, touched))
-        run_concurrently(warehouse.spark, steps)
-
-
-def _stamped(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("processed_at", F.current_timestamp())
+    versions = warehouse.read(tables.CART_VERSIONS, snapshots)
+    contents = {
+        tables.CART_ITEMS: silver.cart_items(versions, ["processed_at"]),
+        tables.CARTS: silver.carts(versions, ["processed_at"]),
+    }
+    steps = [partial(warehouse.overwrite_partitions, table, rows, snapshots or ()) for table, rows in contents.items()]
+    run_concurrently(warehouse.spark, steps)

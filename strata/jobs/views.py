@@ -30,7 +30,7 @@ VIEW_QUERIES = {
         ) USING (user_id)
     """,
 }
-_BY_NAME = {str(table): table for table in (*tables.ALL, *VIEW_QUERIES)}
+_BY_NAME = tables.BY_NAME | {str(view): view for view in VIEW_QUERIES}
 
 
 def publish_view(warehouse: Warehouse, view: Table) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strata.functions.text import words_of
 from strata.operators.joins import lookup
 from strata.operators.ranking import latest_per
-from strata.session import materialized
+from strata.scratch import materialized
 
 # Every product holds this word once. Its counts are the category sizes, and it brings each category
 # into play for products without a known word.
@@ -22,15 +22,14 @@ _ANY_PRODUCT = ""
 def predict(products: DataFrame) -> DataFrame:
     """Each product's newest `category` beside the `predicted_category`, which is null only if no other product has one."""
     text = F.concat_ws(" ", "title", "description")
-    current, _ = materialized(
-        latest_per(products, ["product_id"], ["snapshot_date"]).select("product_id", "category", text.alias("text"))
-    )
+    newest = latest_per(products, ["product_id"], ["snapshot_date"])
+    current = materialized(newest.select("product_id", "category", words_of(text).alias("words")))
     words = (
-        current.select("product_id", "category", F.explode(F.array_append(words_of(F.col("text")), _ANY_PRODUCT)).alias("word"))
+        current.withColumn("word", F.explode(F.array_append("words", _ANY_PRODUCT)))
         .groupBy("product_id", "category", "word")
         .agg(F.count("*").alias("n_own"))
     )
-    learned, _ = materialized(
+    learned = materialized(
         words.groupBy("word", F.nullif("category", F.lit("")).alias("candidate")).agg(F.sum("n_own").alias("n_all"))
     )
     # The vocabulary covers labelled and unlabelled text alike, so it says nothing about any label.
@@ -40,16 +39,14 @@ def predict(products: DataFrame) -> DataFrame:
     is_own = F.col("candidate").eqNullSafe(F.col("category"))
     n_other = F.col("n_all") - F.when(is_own, F.col("n_own")).otherwise(0)
     is_word = F.col("word") != _ANY_PRODUCT
+    # Summed in whole millionths, so that row order cannot tip a close call.
+    millionths = F.when(is_word, F.col("n_own") * F.floor(F.log1p(n_other) * 1e6)).otherwise(0)
     evidence = (
         lookup(words, learned, ["word"], "inner")
         .groupBy("product_id", "candidate")
-        .agg(
-            # Summed in whole millionths, so that row order cannot tip a close call.
-            (F.sum(F.when(is_word, F.col("n_own") * F.floor(F.log1p(n_other) * 1e6)).otherwise(0)) / 1e6).alias("word_score"),
-            F.max(F.when(~is_word, n_other)).alias("n_examples"),
-        )
+        .agg((F.sum(millionths) / 1e6).alias("word_score"), F.max(F.when(~is_word, n_other)).alias("n_examples"))
     )
-    lengths = current.select("product_id", "category", F.size(words_of(F.col("text"))).alias("length"))
+    lengths = current.select("product_id", "category", F.size("words").alias("length"))
     volumes = learned.groupBy("candidate").agg(F.sum(F.when(is_word, F.col("n_all")).otherwise(0)).alias("volume"))
     other_volume = F.col("volume") - F.when(is_own, F.col("length")).otherwise(0)
     score = F.log("n_examples") + F.col("word_score") - F.col("length") * F.log(other_volume + vocabulary)

@@ -60,7 +60,7 @@ def price_elasticity(items: DataFrame, products: DataFrame) -> DataFrame:
     itself keeps cheap and dear products from posing as a price effect.
     """
     prices = products.where(F.col("price") > 0).select("product_id", "snapshot_date", "category", "price")
-    lines = lookup(leaders_per(items, ["cart_id"], F.asc("snapshot_date")), prices, ["product_id", "snapshot_date"], "inner")
+    lines = lookup(leaders_per(items, ["cart_id"], "snapshot_date"), prices, ["product_id", "snapshot_date"], "inner")
     log_price, log_quantity = F.log("price"), F.log("quantity")
     varies = F.max("price") > F.min("price")
     return (

@@ -15,7 +15,7 @@ from strata.operators import itemsets
 from strata.operators.joins import lookup, union_all
 from strata.operators.ranking import top_k_per
 from strata.operators.running import rank_by_count
-from strata.session import materialized
+from strata.scratch import materialized
 
 # An association is learned only with this many carts behind it, and only if it adds this much probability.
 MIN_CARTS = 3
@@ -28,11 +28,12 @@ class Recommender:
     """What was learned from some Silver cart lines."""
 
     def __init__(self, items: DataFrame) -> None:
-        self._purchases, _ = materialized(items.select("cart_id", "user_id", "product_id").distinct())
-        self._owned = self._purchases.select("user_id", "product_id").distinct()
-        self._n_users, self._n_carts = self._purchases.agg(F.count_distinct("user_id"), F.count_distinct("cart_id")).first()
-        buyers, _ = materialized(self._owned.groupBy("product_id").agg(F.count("*").alias("n_buyers")))
-        self._popular, _ = materialized(rank_by_count(buyers, "place", "n_buyers", "product_id"))
+        self._purchases = materialized(items.select("cart_id", "user_id", "product_id").distinct())
+        self._owned = materialized(self._purchases.select("user_id", "product_id").distinct())
+        totals = self._purchases.agg(F.count_distinct("user_id"), F.count_distinct("cart_id"))
+        self._n_users, self._n_carts = totals.first()
+        buyers = materialized(self._owned.groupBy("product_id").agg(F.count("*").alias("n_buyers")))
+        self._popular = materialized(rank_by_count(buyers, "place", "n_buyers", "product_id"))
 
     def recommend(self, k: int = 5) -> DataFrame:
         """Each customer's `k` best-scoring new products, or all that remain."""
@@ -45,8 +46,8 @@ class Recommender:
         )
         sizes = self._owned.groupBy("user_id").agg(F.count("*").alias("n_products"))
         score = F.col("n_buyers") / self._n_users + PULL_WEIGHT * F.col("pull_ppb") / 1e9 / F.col("n_products")
-        scored = lookup(lookup(candidates, self._popular, ["product_id"]), sizes, ["user_id"]).withColumn("score", score)
-        best = top_k_per(scored, ["user_id"], [F.desc("score"), "product_id"], k)
+        described = lookup(lookup(candidates, self._popular, ["product_id"]), sizes, ["user_id"])
+        best = top_k_per(described.withColumn("score", score), ["user_id"], ["score DESC", "product_id"], k)
         return best.select("user_id", "row_rank", "product_id", "score")
 
     def most_popular(self, k: int = 5) -> DataFrame:
@@ -67,10 +68,10 @@ class Recommender:
 
     def _pulls(self) -> DataFrame:
         """Pulls from `source` to `product_id` in parts per billion, so that their sums do not depend on order."""
-        members = self._purchases.select(F.col("cart_id").alias("basket"), F.col("product_id").alias("item")).distinct()
+        members = self._purchases.selectExpr("cart_id AS basket", "product_id AS item").distinct()
         singles = itemsets.item_counts(members, MIN_CARTS)
-        both_ways = F.array(*[F.struct(F.col(one).alias("source"), F.col(other).alias("product_id")) for one, other in ("ab", "ba")])
-        pairs = itemsets.pair_counts(members, MIN_CARTS).select(F.inline(both_ways), "n_baskets")
+        both_ways = "stack(2, a, b, b, a) AS (source, product_id)"
+        pairs = itemsets.pair_counts(members, MIN_CARTS).selectExpr(both_ways, "n_baskets")
         pairs = lookup(pairs, singles.toDF("source", "n_source"), ["source"])
         pairs = lookup(pairs, singles.toDF("product_id", "n_target"), ["product_id"])
         pull = F.col("n_baskets") / F.col("n_source") - F.col("n_target") / self._n_carts
@@ -79,7 +80,7 @@ class Recommender:
 
 def count_hits(later_items: DataFrame, **offers: DataFrame) -> dict[str, int]:
     """For each named set of offers, how many of its products the customer went on to put in a cart."""
-    offered = union_all(rows.select("user_id", "product_id", F.lit(name).alias("name")) for name, rows in offers.items())
+    offered = union_all(rows.withColumn("name", F.lit(name)) for name, rows in offers.items())
     bought = later_items.select("user_id", "product_id").distinct()
     hits = offered.join(bought, ["user_id", "product_id"]).groupBy("name").count()
     return dict.fromkeys(offers, 0) | dict(hits.collect())

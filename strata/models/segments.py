@@ -69,6 +69,5 @@ def _scaled(means: Sequence[float], spreads: Sequence[float]) -> list[Column]:
 
 
 def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
-    distances = [sum((axis - at) ** 2 for axis, at in zip(point, centre)) for centre in centres]
-    ranked = [F.struct(distance.alias("distance"), F.lit(index).alias("index")) for index, distance in enumerate(distances)]
-    return F.array_min(F.array(*ranked))["index"]
+    distances = F.array(*[sum((axis - at) ** 2 for axis, at in zip(point, centre)) for centre in centres])
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -9,7 +9,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.joins import lookup
-from strata.session import materialized, persisted
+from strata.scratch import materialized_count, materialized_with, persisted
+
+# The sums and extremes over all nodes that steer one step of conjugate gradients.
+_STEP_FIGURES = {
+    "energy": "sum(residual * residual / strength)",
+    "curvature": "sum(direction * change)",
+    "overlap": "sum(residual * change / strength)",
+    "change_energy": "sum(change * change / strength)",
+    "worst": "max(abs(residual))",
+    "worst_per_strength": "max(abs(residual) / strength)",
+    "lowest_level": "min(level)",
+}
 
 
 def connected_components(members: DataFrame) -> DataFrame:
@@ -21,17 +32,18 @@ def connected_components(members: DataFrame) -> DataFrame:
     (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     hubs = members.groupBy("group").agg(F.min("node").alias("hub")).where(F.count("*") > 1)
-    edges, n_edges = materialized(_edges(lookup(members, hubs, ["group"], "inner"), "node", "hub"))
+    edges, n_edges = materialized_count(_edges(lookup(members, hubs, ["group"], "inner"), "node", "hub"))
     merges = []
     while n_edges or not merges:
         merged = _merge_targets(edges, seed=len(merges))
         merges.append(merged)
         ends = lookup(lookup(edges, merged.toDF("a", "new_a"), ["a"]), merged.toDF("b", "new_b"), ["b"])
-        edges, n_edges = materialized(_edges(ends, "new_a", "new_b"))
+        edges, n_edges = materialized_count(_edges(ends, "new_a", "new_b"))
 
     roots = merges.pop()
     for merged in reversed(merges):
-        roots = lookup(merged, roots.toDF("into", "root"), ["into"]).select("node", F.coalesce("root", "into").alias("into"))
+        followed = lookup(merged, roots.toDF("into", "root"), ["into"])
+        roots = followed.select("node", F.coalesce("root", "into").alias("into"))
     components = roots.groupBy("into").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(roots, components, ["into"]).drop("into")
 
@@ -39,16 +51,28 @@ def connected_components(members: DataFrame) -> DataFrame:
 def neighbour_counts(members: DataFrame) -> DataFrame:
     """For each integer `node`, `n_neighbours`: how many other nodes share a group with it.
 
-    Groups are packed into 64-bit words of a bitmap, and a node ORs together the words of its groups.
+    A node's largest group counts by its size alone, so one huge group costs no more than its members.
+    Its other groups are packed into the 64-bit words of a bitmap, ORed together, and masked by the largest.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("node").bitwiseAND(63).cast("int"))
-    words = members.groupBy("group", F.shiftright("node", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
-    return (
-        lookup(members, words, ["group"], "inner")
-        .groupBy("node", "word")
-        .agg(F.bit_or("bits").alias("bits"))
+    by_size = Window.partitionBy("group")
+    sized = members.withColumn("size", F.count("*").over(by_size))
+    largest = sized.groupBy("node").agg(F.max(F.struct("size", "group")).alias("largest")).select("node", "largest.*")
+    words = members.groupBy("group", F.shiftright("node", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(node & 63))) AS bits")
+    )
+    others = lookup(members, largest.selectExpr("node", "group AS base"), ["node"]).where("group != base")
+    reached = (
+        lookup(others, words, ["group"], "inner")
+        .groupBy("node", F.col("base").alias("group"), "word")
+        .agg(F.bit_or("bits").alias("reached"))
+    )
+    beyond_largest = (
+        lookup(reached, words, ["group", "word"])
         .groupBy("node")
-        .agg((F.sum(F.bit_count("bits")) - 1).alias("n_neighbours"))
+        .agg(F.expr("sum(bit_count(reached & ~zeroifnull(bits))) AS n_beyond"))
+    )
+    return largest.join(beyond_largest, "node", "left").selectExpr(
+        "node", "size - 1 + zeroifnull(n_beyond) AS n_neighbours"
     )
 
 
@@ -58,44 +82,57 @@ def page_rank(members: DataFrame, damping: float = 0.85, tolerance: float = 5e-4
     Every score is within the relative `tolerance` of the exact one. With W the link weights and S their
     sums per node, the level `y = score / S` solves (S - damping * W) y = (1 - damping) / N. That system
     is symmetric, so conjugate gradients need far fewer passes over the members than power iteration.
+    A node may be in any share of the groups; a group must fit a task, as one read from a single record does.
     """
-    in_group = Window.partitionBy("group")
-    linked = members.withColumn("n_others", F.count("*").over(in_group) - 1).where(F.col("n_others") > 0)
-    with persisted(linked):
-        nodes, n_nodes = materialized(linked.groupBy("node").agg(F.sum("n_others").alias("strength")))
-        if n_nodes == 0:
+    n_others = F.count("*").over(Window.partitionBy("group")) - 1
+    with persisted(members.withColumn("n_others", n_others).where("n_others > 0")) as linked:
+        strengths = linked.groupBy("node").agg(F.sum("n_others").alias("strength"))
+        nodes, totals = materialized_with(strengths, n_nodes=F.count("*"), strength=F.sum("strength"))
+        if not totals["n_nodes"]:
             return nodes.select("node", F.lit(0.0).alias("score"))
-        strength, level, residual, direction = map(F.col, ("strength", "level", "residual", "direction"))
-        teleport = (1 - damping) / n_nodes
-        even_level = 1 / nodes.agg(F.sum(strength)).first()[0]
+
+        teleport, even_level = (1 - damping) / totals["n_nodes"], 1 / totals["strength"]
+        residual = teleport - F.col("strength") * ((1 - damping) * even_level)
         state = nodes.withColumns(
-            {"level": F.lit(even_level), "residual": teleport - strength * (1 - damping) * even_level, "direction": F.lit(0.0)}
+            {"level": F.lit(even_level), "residual": residual, "direction": residual / F.col("strength")}
         )
-        previous_energy = 1.0
+        aggregates = {name: F.expr(aggregate) for name, aggregate in _STEP_FIGURES.items()}
         while True:
-            energy, worst, worst_per_strength, lowest_level = state.agg(
-                F.sum(residual * residual / strength), F.max(F.abs(residual)), F.max(F.abs(residual) / strength), F.min(level)
-            ).first()
+            state, figures = materialized_with(_with_change(state, linked, damping), **aggregates)
             # Either inequality bounds the relative error of every single score.
-            if worst <= tolerance * teleport or worst_per_strength <= tolerance * (1 - damping) * lowest_level:
-                return state.select("node", (level * strength).alias("score"))
-            state = state.withColumn("direction", residual / strength + direction * (energy / previous_energy))
-            change = strength * direction - damping * F.col("received")
-            state, _ = materialized(state.join(_sum_over_links(linked, state, "direction"), "node"))
-            step = energy / state.agg(F.sum(direction * change)).first()[0]
-            state = state.withColumns({"level": level + step * direction, "residual": residual - step * change}).drop("received")
-            previous_energy = energy
-
-
-def _sum_over_links(members: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
-    """What each node has `received` from its groups: their total of `value`, less its own."""
-    from_others = F.sum(value).over(Window.partitionBy("group")) - F.col(value)
-    return (
-        lookup(members, nodes.select("node", value), ["node"])
+            if (
+                figures["worst"] <= tolerance * teleport
+                or figures["worst_per_strength"] <= tolerance * (1 - damping) * figures["lowest_level"]
+            ):
+                return state.selectExpr("node", "level * strength AS score")
+            state = _advanced(state, figures)
+
+
+def _with_change(state: DataFrame, members: DataFrame, damping: float) -> DataFrame:
+    """Add `change`, the system's matrix times `direction`. From each group a node gets the total less its own part."""
+    from_others = F.sum("direction").over(Window.partitionBy("group")) - F.col("direction")
+    received = (
+        lookup(members, state.select("node", "direction"), ["node"])
         .select("node", from_others.alias("received"))
         .groupBy("node")
         .agg(F.sum("received").alias("received"))
     )
+    change = F.expr("strength * direction") - damping * F.col("received")
+    return state.join(received, "node").withColumn("change", change).drop("received")
+
+
+def _advanced(state: DataFrame, figures: dict[str, float]) -> DataFrame:
+    """Move the levels along `direction` as far as is best, and turn to the next conjugate direction."""
+    step = figures["energy"] / figures["curvature"]
+    energy = figures["energy"] - 2 * step * figures["overlap"] + step**2 * figures["change_energy"]
+    residual = F.col("residual") - step * F.col("change")
+    return state.withColumns(
+        {
+            "level": F.col("level") + step * F.col("direction"),
+            "residual": residual,
+            "direction": residual / F.col("strength") + (energy / figures["energy"]) * F.col("direction"),
+        }
+    )
 
 
 def _edges(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -107,5 +144,6 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("node"))
 
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(priority("a"), priority("b")).alias("best"))
+    best = F.least(priority("a"), priority("b")).alias("best")
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), best)
     return ends.groupBy("node").agg(F.min("best")["node"].alias("into"))

@@ -1,19 +1,23 @@
 """Exact counts of items that occur together, from unique rows of `basket` and `item`.
 
 An item in fewer than `min_count` baskets cannot be in a result, and is removed before anything is
-combined. Equal baskets are then combined once, with a weight.
+combined. Equal baskets are then combined once, with a weight. An item may be in any share of the
+baskets; a basket must fit a row, as one read from a single record does.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.joins import lookup, union_all
-from strata.session import materialized
+from strata.operators.ranking import top_k_per
+from strata.scratch import materialized, materialized_count, materialized_with
 
-# One row never yields more than the square of this many pairs, however wide its basket.
+# One row never yields more than the square of this many candidate pairs, however wide its basket.
 TILE_WIDTH = 64
+# Baskets with more items than this are looked into for known candidates instead of proposing their own.
+BULK_WIDTH = 512
 
 
 def item_counts(members: DataFrame, min_count: int) -> DataFrame:
@@ -21,26 +25,27 @@ def item_counts(members: DataFrame, min_count: int) -> DataFrame:
     return members.groupBy("item").agg(F.count("*").alias("n_baskets")).where(F.col("n_baskets") >= min_count)
 
 
-def pair_counts(members: DataFrame, min_count: int) -> DataFrame:
+def pair_counts(members: DataFrame, min_count: int, bulk_width: int = BULK_WIDTH) -> DataFrame:
     """The items `a` < `b` that share at least `min_count` baskets, with `n_baskets`.
 
-    Wide baskets are cut into tiles that a shuffle deals out among tasks. Pairs exist only inside a task,
-    on their way from a tile into its partial counts.
+    A bulk basket would propose a number of pairs quadratic in its width, so a prefix filter applies
+    (Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins in data cleaning", 2006):
+    each item is held back from its `min_count - 1` widest bulk baskets. A pair that shares `min_count`
+    baskets is still proposed by the narrowest of them, and is then looked up in those it was held back from.
     """
-    baskets = _frequent_baskets(members, min_count)
-    starts = F.sequence(F.lit(1), F.size("items"), F.lit(TILE_WIDTH))
-    tiles = (
-        baskets.withColumn("row", F.explode(starts))
-        .withColumn("column", F.explode(F.sequence(F.col("row"), F.size("items"), F.lit(TILE_WIDTH))))
-        .groupBy(F.slice("items", "row", TILE_WIDTH).alias("lower"), F.slice("items", "column", TILE_WIDTH).alias("upper"))
-        .agg(F.count("*").alias("weight"))
-    )
+    baskets, observed = materialized_with(_frequent_baskets(members, min_count), widest=F.max(F.size("items")))
+    if (observed["widest"] or 0) <= bulk_width:
+        return _proposed_pairs(baskets).where(F.col("n_baskets") >= min_count)
+
+    is_bulk = F.size("items") > bulk_width
+    bulk = baskets.where(is_bulk).selectExpr("basket", "size(items) AS width", "explode(items) AS item")
+    held_back = materialized(top_k_per(bulk, ["item"], ["width DESC", "basket"], min_count - 1))
+    remaining = _as_baskets(bulk.join(held_back, ["basket", "item"], "left_anti"))
+    proposed = materialized(_proposed_pairs(baskets.where(~is_bulk).unionByName(remaining)))
     return (
-        tiles.withColumn("a", F.explode("lower"))
-        .withColumn("b", F.explode("upper"))
-        .where(F.col("a") < F.col("b"))
+        proposed.unionByName(_missed_baskets(proposed, held_back, bulk).selectExpr("a", "b", "1L AS n_baskets"))
         .groupBy("a", "b")
-        .agg(F.sum("weight").alias("n_baskets"))
+        .agg(F.sum("n_baskets").alias("n_baskets"))
         .where(F.col("n_baskets") >= min_count)
     )
 
@@ -53,41 +58,76 @@ def frequent_itemsets(members: DataFrame, min_count: int) -> DataFrame:
     per item of a basket, so that a single bulk order can overflow an executor's stack.
     """
     baskets = _frequent_baskets(members, min_count).groupBy("items").agg(F.count("*").alias("weight"))
-    growing = _branches(baskets.select(F.slice("items", 1, 0).alias("itemset"), F.col("items").alias("rest"), "weight"))
+    narrowed = materialized(baskets.selectExpr("slice(items, 1, 0) AS itemset", "items AS rest", "weight"))
     found = []
     while True:
-        extensions, n_extensions = materialized(
-            growing.select("itemset", F.explode("rest").alias("item"), "weight")
+        growing = _branches(narrowed)
+        extensions, n_extensions = materialized_count(
+            growing.selectExpr("itemset", "explode(rest) AS item", "weight")
             .groupBy("itemset", "item")
             .agg(F.sum("weight").alias("n_baskets"))
             .where(F.col("n_baskets") >= min_count)
         )
-        found.append(extensions.select(_extended().alias("itemset"), "n_baskets"))
+        found.append(extensions.selectExpr("array_append(itemset, item) AS itemset", "n_baskets"))
         # A larger frequent set would have all its len(found) + 2 subsets among these.
         if n_extensions < len(found) + 2:
             return union_all(found)
-        viable = extensions.groupBy("itemset").agg(F.collect_list("item").alias("viable")).where(F.size("viable") > 1)
-        narrowed, _ = materialized(
+        viable = extensions.groupBy("itemset").agg(F.collect_list("item").alias("viable")).where("size(viable) > 1")
+        narrowed = materialized(
             lookup(growing, viable, ["itemset"], "inner")
-            .withColumn("rest", F.array_sort(F.array_intersect("viable", "rest")))
-            .where(F.size("rest") > 1)
+            .withColumn("rest", F.sort_array(F.array_intersect("viable", "rest")))
+            .where("size(rest) > 1")
             .groupBy("itemset", "rest")
             .agg(F.sum("weight").alias("weight"))
         )
-        growing = _branches(narrowed)
 
 
 def _frequent_baskets(members: DataFrame, min_count: int) -> DataFrame:
-    """The sorted frequent `items` of each basket that has two or more. A basket came from one record, so it fits a row."""
-    kept = lookup(members, item_counts(members, min_count), ["item"], "left_semi")
-    return kept.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items")).where(F.size("items") > 1)
+    return _as_baskets(lookup(members, item_counts(members, min_count), ["item"], "left_semi"))
 
 
-def _branches(growing: DataFrame) -> DataFrame:
-    """Move each item of `rest` but the last into the set in turn, keeping the items after it."""
-    picked = growing.select("*", F.posexplode(F.slice("rest", 1, F.size("rest") - 1)).alias("at", "item"))
-    return picked.select(_extended().alias("itemset"), F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), "weight")
+def _as_baskets(members: DataFrame) -> DataFrame:
+    """The sorted `items` of each basket that has two or more."""
+    return members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items")).where("size(items) > 1")
+
+
+def _proposed_pairs(baskets: DataFrame) -> DataFrame:
+    """How many of these baskets hold each pair.
+
+    Wide baskets are cut into tiles that a shuffle deals out among tasks. Pairs exist only inside a task,
+    on their way from a tile into its partial counts.
+    """
+    tiles = (
+        baskets.selectExpr("items", f"explode(sequence(1, size(items), {TILE_WIDTH})) AS low")
+        .selectExpr("*", f"explode(sequence(low, size(items), {TILE_WIDTH})) AS high")
+        .selectExpr(f"slice(items, low, {TILE_WIDTH}) AS lower", f"slice(items, high, {TILE_WIDTH}) AS upper")
+        .groupBy("lower", "upper")
+        .agg(F.count("*").alias("weight"))
+    )
+    return (
+        tiles.selectExpr("explode(lower) AS a", "upper", "weight")
+        .selectExpr("a", "explode(upper) AS b", "weight")
+        .where("a < b")
+        .groupBy("a", "b")
+        .agg(F.sum("weight").alias("n_baskets"))
+    )
+
+
+def _missed_baskets(pairs: DataFrame, held_back: DataFrame, bulk: DataFrame) -> DataFrame:
+    """For each pair, the `bulk` baskets that hold both items but did not count, because one was `held_back`."""
+    # An item is held back from fewer than `min_count` baskets, which bounds these lists.
+    lists = held_back.groupBy("item").agg(F.collect_list("basket"))
+    for side in ("a", "b"):
+        pairs = lookup(pairs, lists.toDF(side, f"without_{side}"), [side], "inner")
+    missed = pairs.selectExpr("a", "b", "explode(array_union(without_a, without_b)) AS basket")
+    for side in ("a", "b"):
+        missed = lookup(missed, bulk.selectExpr("basket", f"item AS {side}"), ["basket", side], "left_semi")
+    return missed
 
 
-def _extended() -> Column:
-    return F.concat("itemset", F.array("item"))
+def _branches(growing: DataFrame) -> DataFrame:
+    """Move each item of `rest` but the last into the set in turn, keeping the items after it."""
+    picked = growing.selectExpr("*", "posexplode(slice(rest, 1, size(rest) - 1)) AS (at, item)")
+    return picked.selectExpr(
+        "array_append(itemset, item) AS itemset", "slice(rest, at + 2, size(rest)) AS rest", "weight"
+    )

@@ -22,7 +22,7 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     by another expression than plain ones, so here both sides always get a shuffle that can be split.
     """
     renamed = {key: f"_other_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other_key)) for key, other_key in renamed.items()]
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{other_key}`" for key, other_key in renamed.items()))
     return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 

@@ -18,12 +18,11 @@ def beside_previous_period(rows: DataFrame, period: str, keys: Sequence[str], va
     calendar = rows.agg(F.sort_array(F.collect_set(period))).scalar()
     placed = rows.select(*keys, period, F.struct(*values).alias("_values"), calendar.alias("_calendar"))
     position = F.array_position("_calendar", F.col(period)).cast("int")
-    sides = F.array(
-        F.struct(F.col(period), F.lit(True).alias("_is_new"), (position == 1).alias("is_first")),
-        F.struct(F.get("_calendar", position).alias(period), F.lit(False).alias("_is_new"), F.lit(False).alias("is_first")),
-    )
+    next_period = F.get("_calendar", position).alias(period)
+    as_new = F.struct(F.col(period), F.lit(True).alias("_is_new"), (position == 1).alias("is_first"))
+    as_old = F.struct(next_period, F.lit(False).alias("_is_new"), F.lit(False).alias("is_first"))
     return (
-        placed.select(*keys, "_values", F.inline(sides))
+        placed.select(*keys, "_values", F.inline(F.array(as_new, as_old)))
         .where(F.col(period).isNotNull())
         .groupBy(*keys, period, "is_first")
         .agg(

@@ -1,39 +1,42 @@
-"""Keeping the leading rows of a table or of each group.
+"""Keeping the leading rows of a table or of each group. Orders are SQL sort keys, such as "revenue DESC".
 
-A `row_number` with a small upper limit is planned as a window group limit: every input partition
-discards its own losers before the shuffle, so a hot key sends at most `k` rows per partition.
+A rank with a small upper limit is planned as a window group limit: every input partition discards its
+own losers before the shuffle, so a hot key sends at most `k` rows per partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
-def top_k_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_k_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
     """The first `k` rows of each key in the given order, numbered from 1 in `row_rank`."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("row_rank", rank).where(F.col("row_rank") <= k)
+    return rows.selectExpr("*", f"row_number() OVER {_window(keys, order)} AS row_rank").where(f"row_rank <= {k:d}")
 
 
-def earliest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that is least in the `order` columns."""
-    return top_k_per(rows, keys, order, 1).drop("row_rank")
+def top_k(rows: DataFrame, order: Sequence[str], k: int) -> DataFrame:
+    """The first `k` rows in the given order, numbered from 1 in `row_rank`. Each task passes on only its own `k`."""
+    leaders = rows.sparkSession.sql(f"SELECT * FROM {{rows}} ORDER BY {', '.join(order)} LIMIT {k:d}", rows=rows)
+    return leaders.selectExpr("*", f"row_number() OVER {_window([], order)} AS row_rank")
 
 
-def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that is greatest in the `order` columns."""
-    return top_k_per(rows, keys, [F.desc(name) for name in order], 1).drop("row_rank")
+def earliest_per(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The row of each key that is least in the given columns."""
+    return top_k_per(rows, keys, columns, 1).drop("row_rank")
 
 
-def leaders_per(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+def latest_per(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The row of each key that is greatest in the given columns."""
+    return top_k_per(rows, keys, [f"{name} DESC" for name in columns], 1).drop("row_rank")
+
+
+def leaders_per(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """All rows of each key that tie for first place in the given order."""
-    rank = F.rank().over(Window.partitionBy(*keys).orderBy(order))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    return rows.selectExpr("*", f"rank() OVER {_window(keys, [order])} AS _rank").where("_rank = 1").drop("_rank")
 
 
-def top_k(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first `k` rows in the given order, numbered from 1 in `row_rank`. Only those rows reach the window."""
-    return rows.orderBy(*order).limit(k).withColumn("row_rank", F.row_number().over(Window.orderBy(*order)))
+def _window(keys: Sequence[str], order: Sequence[str]) -> str:
+    partitioning = f"PARTITION BY {', '.join(keys)} " if keys else ""
+    return f"({partitioning}ORDER BY {', '.join(order)})"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,7 +53,25 @@ def rank_by_count(rows: DataFrame, name: str, count: str, unique_id: str) -> Dat
     return lookup(tied, offsets, [count]).select(*rows.columns, rank.alias(name))
 
 
+def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+    """Per key, `n_values` and the nearest-rank percentiles of a non-null integer column, under the given names.
+
+    Spark's `percentile` gathers all values of a key in one task. Here they are counted per distinct
+    value, and the counts summed in blocks.
+    """
+    levels = rows.groupBy(*keys, value).agg(F.count("*").alias("_n_equal"))
+    sizes = levels.groupBy(*keys).agg(F.sum("_n_equal").alias("n_values"))
+    ranked = lookup(running_before(levels, "_n_below", F.sum, F.col("_n_equal"), F.col(value), keys), sizes, keys)
+    return ranked.groupBy(*keys, "n_values").agg(
+        *[
+            F.max(F.when(F.zeroifnull("_n_below") * 100 < F.col("n_values") * percent, F.col(value))).alias(name)
+            for name, percent in percents.items()
+        ]
+    )
+
+
 def _scan(staged: DataFrame, keys: list[str], combine: Callable[[str], Column], block_bits: Sequence[int]) -> DataFrame:
+    """Add `_before`, the running aggregate of `_value` along `_position`."""
     if not block_bits:
         earlier = Window.partitionBy(*keys).orderBy("_position").rangeBetween(Window.unboundedPreceding, -1)
         return staged.withColumn("_before", combine("_value").over(earlier))

@@ -2,7 +2,7 @@
 
 Which events open a span depends on all earlier choices, so neither a window nor a session can tell.
 Both operators here are exact and never walk a key's events in one task. They differ in how the number
-of passes grows: linearly in the spans per key, with shrinking input, or logarithmically.
+of passes grows: linearly in the spans per key, or logarithmically. Each pass has less input than the last.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import micros
 from strata.operators.joins import lookup, union_all
 from strata.operators.running import TIME_BLOCKS, running_before
-from strata.session import materialized
+from strata.scratch import materialized_count, materialized_with
 
 
 def first_per_span(events: DataFrame, keys: Sequence[str], time: str, event_id: str, span: timedelta) -> DataFrame:
@@ -25,73 +25,80 @@ def first_per_span(events: DataFrame, keys: Sequence[str], time: str, event_id:
     Each pass takes the earliest event of every key and discards the events it covers. That suits
     long spans, of which a key has few.
     """
-    pending = events.select(*keys, F.unix_micros(time).alias("_at"), event_id)
+    pending = events.selectExpr(*keys, f"unix_micros({time}) AS _at", event_id)
     openers = []
-    while True:
+    n_pending = None
+    while n_pending != 0:
         firsts = pending.groupBy(*keys).agg(
-            F.min(F.struct("_at", event_id)).alias("_first"), F.max("_at").alias("_last")
+            F.expr(f"min(struct(_at, {event_id})) AS _first"), F.expr("max(_at) AS _last")
         )
         openers.append(firsts.select(f"_first.{event_id}"))
-        closes = (F.col("_first._at") + micros(span)).alias("_closes")
-        unfinished = firsts.where(F.col("_last") >= closes).select(*keys, closes)
-        uncovered = lookup(pending, unfinished, keys, "inner").where(F.col("_at") >= F.col("_closes"))
-        pending, n_pending = materialized(uncovered.drop("_closes"))
-        if n_pending == 0:
-            return union_all(openers)
+        closes = f"_first._at + {micros(span)}"
+        unfinished = firsts.where(f"_last >= {closes}").selectExpr(*keys, f"{closes} AS _closes")
+        uncovered = lookup(pending, unfinished, keys, "inner").where("_at >= _closes")
+        pending, n_pending = materialized_count(uncovered.drop("_closes"))
+    return union_all(openers)
 
 
 def span_starts(events: DataFrame, time: str, span: timedelta, name: str) -> DataFrame:
-    """For each distinct `time`, the instant `name` at which its span was opened.
-
-    An instant with no other in the span before it surely opens a span, and every opener is followed by
-    the first instant past its span. Those links are followed by pointer doubling, so a busy year of
-    20-second spans takes 21 passes.
-    """
+    """Add `name`: the instant at which the span that holds the event was opened."""
     width = micros(span)
-    instants = events.select(F.unix_micros(time).alias("at")).distinct()
-    links, _ = materialized(_link_instants(instants, width))
-    while not links.where(F.col("opens") & F.col("next").isNotNull()).isEmpty():
-        links, _ = materialized(_double_links(links))
-
-    # Openers are at least a span apart, so an instant has at most two candidates: in its slot and the one before.
-    slot = F.call_function("div", F.col("at") - F.pmod("at", F.lit(width)), F.lit(width))
-    openers = links.where("opens").select(F.col("at").alias("start"), F.explode(F.array(slot, slot + 1)).alias("slot"))
+    openers = _openers(events.select(F.unix_micros(time).alias("at")).distinct(), width)
+
+    def slot(at: str) -> str:
+        return f"({at} - pmod({at}, {width})) DIV {width}"
+
+    # Openers are at least a span apart, so an event has at most two candidates: in its slot and the one before.
+    candidates = openers.selectExpr("at AS _start", f"explode(array({slot('at')}, {slot('at')} + 1)) AS _slot")
     return (
-        lookup(links.select("at", slot.alias("slot")), openers, ["slot"], "inner")
-        .where((F.col("at") - F.col("start")).between(0, width - 1))
-        .select(F.timestamp_micros("at").alias(time), F.timestamp_micros("start").alias(name))
+        lookup(events.selectExpr("*", f"{slot(f'unix_micros({time})')} AS _slot"), candidates, ["_slot"], "inner")
+        .where(f"unix_micros({time}) - _start BETWEEN 0 AND {width - 1}")
+        .selectExpr(*events.columns, f"timestamp_micros(_start) AS {name}")
     )
 
 
+def _openers(instants: DataFrame, width: int) -> DataFrame:
+    """Those of the distinct instants `at` that open a span.
+
+    An instant with no other in the span before it surely opens one, and every opener is followed by the
+    first instant past its span. Those links are followed by pointer doubling: each pass finds as many
+    new openers of a burst as are known already, so a busy year of 20-second spans takes 21 passes.
+    """
+    leads_on = F.col("opens") & F.col("next").isNotNull()
+    links, observed = materialized_with(_link_instants(instants, width), n_leads=F.count_if(leads_on))
+    openers = [links.where("opens").select("at")]
+    while observed["n_leads"]:
+        openers.append(links.where(leads_on).selectExpr("next AS at"))
+        links, observed = materialized_with(_double_links(links), n_leads=F.count_if(leads_on))
+    return union_all(openers)
+
+
 def _link_instants(instants: DataFrame, width: int) -> DataFrame:
     """Per instant `at`: whether a quiet span precedes it (`opens`), and the opener it would lead to (`next`)."""
-    offsets = {"self": 0, "behind": 1 - width, "ahead": width}
-    probes = instants.select(
-        "at", F.explode(F.map_from_arrays(F.lit(list(offsets)), F.lit(list(offsets.values())))).alias("probe", "offset")
-    )
+    shifts = f"map('self', 0, 'behind', {1 - width}, 'ahead', {width})"
+    probes = instants.selectExpr("at", f"explode({shifts}) AS (probe, shift)")
     is_instant = F.col("probe") == "self"
     # A probe stands one microsecond early, so that looking strictly ahead finds an instant on its very time.
-    position = F.col("at") + F.col("offset") - (~is_instant).cast("int")
+    position = F.col("at") + F.col("shift") - (~is_instant).cast("int")
     found = running_before(
         probes, "found", F.min, F.when(is_instant, F.col("at")), F.bitwise_not(position), block_bits=TIME_BLOCKS
     )
     links = found.groupBy("at").agg(
-        F.bool_or((F.col("probe") == "behind") & (F.col("found") == F.col("at"))).alias("opens"),
-        F.max(F.when(F.col("probe") == "ahead", F.col("found"))).alias("next"),
+        F.expr("bool_or(probe = 'behind' AND found = at) AS opens"),
+        F.expr("max(found) FILTER (WHERE probe = 'ahead') AS next"),
     )
     # A link to a known opener leads nowhere new. Without those links, passes depend only on the longest burst.
-    undecided = links.where(~F.col("opens")).select(F.col("at").alias("next"), F.col("at").alias("target"))
-    return lookup(links, undecided, ["next"]).select("at", "opens", F.col("target").alias("next"))
+    undecided = links.where("NOT opens").selectExpr("at AS next", "at AS target")
+    return lookup(links, undecided, ["next"]).selectExpr("at", "opens", "target AS next")
 
 
 def _double_links(links: DataFrame) -> DataFrame:
-    """Mark what the known openers link to, and make every link jump twice as far."""
-    linked = links.where(F.col("next").isNotNull())
-    onward = linked.select(F.col("at").alias("next"), F.col("next").alias("target"))
-    doubled = lookup(linked, onward, ["next"]).select("at", "opens", F.col("target").alias("next"))
-    reached = linked.where("opens").select(F.col("next").alias("at"), "opens")
-    return (
-        union_all([links.where(F.col("next").isNull()), doubled, reached])
-        .groupBy("at")
-        .agg(F.bool_or("opens").alias("opens"), F.max("next").alias("next"))
-    )
+    """Mark what the known openers link to, and make every link jump twice as far.
+
+    An instant that nothing links to cannot be one of the openers still unknown, and is dropped.
+    """
+    linked = links.where("next IS NOT NULL")
+    targets = linked.groupBy(F.col("next").alias("at")).agg(F.bool_or("opens").alias("reached"))
+    candidates = linked.join(targets, "at", "left").where("opens OR reached IS NOT NULL")
+    onward = linked.selectExpr("at AS next", "next AS target")
+    return lookup(candidates, onward, ["next"]).selectExpr("at", "opens OR reached AS opens", "target AS next")

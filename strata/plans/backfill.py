@@ -29,7 +29,8 @@ def current_state(raw: DataFrame, domain: str) -> DataFrame:
     """The `id` and API-shaped `record` of each entity's winning version in the newest snapshot."""
     newest = raw.where(F.col("snapshot_date") == raw.agg(F.max("snapshot_date")).scalar())
     record = F.struct(*stored_record_type(domain).names).cast(api_record_type(domain))
-    return latest_per(newest.where(F.col("id").isNotNull()), ["id"], version_columns(raw)).select("id", record.alias("record"))
+    winners = latest_per(newest.where(F.col("id").isNotNull()), ["id"], version_columns(raw))
+    return winners.select("id", record.alias("record"))
 
 
 def cart_limits(end: date, weeks: int, cart_total: int) -> dict[date, int]:
@@ -50,14 +51,9 @@ def weekly_objects(state: DataFrame, domain: str, limits: Mapping[date, int]) ->
     )
     room = F.least(F.col("cart_limit") - F.col("page") * PAGE_SIZE, F.lit(PAGE_SIZE))
     midnight = F.timestamp_seconds(F.unix_date("snapshot_date").cast("bigint") * 86_400)
-    return (
-        pages.select("*", _weeks(limits))
-        .where(room > 0)
-        .select(
-            object_key(F.lit(domain), F.col("snapshot_date").cast("string"), midnight, F.col("page")).alias("object_key"),
-            F.to_json(F.slice("records", 1, room.cast("int"))).alias("body"),
-        )
-    )
+    key = object_key(F.lit(domain), F.col("snapshot_date").cast("string"), midnight, F.col("page"))
+    body = F.to_json(F.slice("records", 1, room.cast("int")))
+    return pages.select("*", _weeks(limits)).where(room > 0).select(key.alias("object_key"), body.alias("body"))
 
 
 def weekly_totals(

@@ -5,34 +5,33 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators import graph, itemsets
 from strata.operators.joins import lookup
 from strata.operators.ranking import leaders_per
-from strata.session import materialized
+from strata.scratch import materialized_with
 
 
 def product_pairs(items: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Pairs of products that share at least `min_baskets` baskets, with confidence (of b given a) and lift."""
-    members = _basket_members(items)
+    members, n_baskets = _basket_members(items)
     singles = itemsets.item_counts(members, min_baskets)
     pairs = itemsets.pair_counts(members, min_baskets).toDF("product_a", "product_b", "n_both")
-    for side in "ab":
+    for side in ("a", "b"):
         pairs = lookup(pairs, singles.toDF(f"product_{side}", f"n_{side}"), [f"product_{side}"])
     return pairs.withColumns(
         {
             "confidence": F.col("n_both") / F.col("n_a"),
-            "lift": F.col("n_both") * float(_count_baskets(members)) / (F.col("n_a").cast("double") * F.col("n_b")),
+            "lift": F.col("n_both") * float(n_baskets) / (F.col("n_a").cast("double") * F.col("n_b")),
         }
     )
 
 
 def frequent_sets(items: DataFrame, min_baskets: int = 5, min_share: Fraction = Fraction(1, 1000)) -> DataFrame:
     """All sets of two or more products held by at least `min_baskets` baskets and `min_share` of all."""
-    members = _basket_members(items)
-    n_baskets = _count_baskets(members)
+    members, n_baskets = _basket_members(items)
     return itemsets.frequent_itemsets(members, max(min_baskets, math.ceil(min_share * n_baskets))).select(
         F.array_join(F.col("itemset").cast("array<string>"), ",").alias("product_ids"),
         F.size("itemset").alias("set_size"),
@@ -43,15 +42,15 @@ def frequent_sets(items: DataFrame, min_baskets: int = 5, min_share: Fraction =
 
 def copurchase_rank(items: DataFrame) -> DataFrame:
     """Each product's number of neighbours and PageRank in the network of products that share baskets."""
-    members = _basket_members(items).toDF("group", "node")
+    members = _basket_members(items)[0].toDF("group", "node")
     ranked = graph.neighbour_counts(members).join(graph.page_rank(members), "node")
     return ranked.withColumnRenamed("node", "product_id")
 
 
-def _basket_members(items: DataFrame) -> DataFrame:
-    final = leaders_per(items, ["cart_id"], F.desc("snapshot_date"))
-    return materialized(final.select(F.col("cart_id").alias("basket"), F.col("product_id").alias("item")))[0]
-
-
-def _count_baskets(members: DataFrame) -> int:
-    return members.select("basket").distinct().count()
+def _basket_members(items: DataFrame) -> tuple[DataFrame, int]:
+    """The rows of `basket` and `item`, stored because every algorithm reads them often, and the number of baskets."""
+    is_first = F.col("product_id") == F.min("product_id").over(Window.partitionBy("cart_id"))
+    final = leaders_per(items, ["cart_id"], "snapshot_date DESC").withColumn("is_first", is_first)
+    members = final.selectExpr("cart_id AS basket", "product_id AS item", "is_first")
+    members, observed = materialized_with(members, n_baskets=F.count_if("is_first"))
+    return members.drop("is_first"), observed["n_baskets"]

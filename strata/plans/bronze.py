@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,6 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from strata.functions.dates import utc_day
 from strata.functions.records import fingerprint, is_object, with_checked_numbers, with_open_numbers
 from strata.operators.ranking import earliest_per
 from strata.sources.schemas import SOURCE_SYSTEM, api_record_type, stored_record_type
@@ -26,32 +25,46 @@ from strata.sources.schemas import SOURCE_SYSTEM, api_record_type, stored_record
 _END_OF_FILE = "end of file"
 
 
-def json_records(objects: DataFrame, run_time: datetime) -> DataFrame:
-    """Split raw-zone objects into one row per record, held as the variant `record`, with its file's lineage.
+def parsed_files(objects: DataFrame) -> DataFrame:
+    """Add what each raw-zone object's key says, and its `records` as an array of variants.
 
-    A readable body is a JSON array of objects, or one object. Any other body gives a single row with a
-    null record. Where a key names no valid snapshot date or ingestion time, `run_time` stands in.
+    A readable body is a JSON array of objects, or one object; for any other, `records` is null. So are
+    `snapshot_date` and `ingestion_ts` where the key names no valid one.
     """
     # The parser stops after the first value. A marker behind the body exposes anything that trails it.
-    document = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_OF_FILE}"]')))
-    values = F.when(
-        F.try_variant_get("document", "$[1]", "string") == _END_OF_FILE,
-        F.coalesce(
-            F.try_variant_get("document", "$[0]", "array<variant>"),
-            F.array(F.try_variant_get("document", "$[0]", "variant")),
-        ),
+    documents = objects.selectExpr("*", f"""try_parse_json(concat('[', body, ',"{_END_OF_FILE}"]')) AS document""")
+    values = F.expr(
+        f"""
+        CASE WHEN try_variant_get(document, '$[1]', 'string') = '{_END_OF_FILE}' THEN coalesce(
+            try_variant_get(document, '$[0]', 'array<variant>'), array(try_variant_get(document, '$[0]'))
+        ) END
+        """
+    )
+    day = F.regexp_extract("object_key", r"snapshot_date=(\d{4}-\d{2}-\d{2})", 1)
+    millis = F.regexp_extract("object_key", r"ingestion_ts=(\d{1,15})(?!\d)", 1)
+    return documents.withColumn("parsed", values).select(
+        *objects.columns,
+        F.expr("split_part(object_key, '/', 2) AS source_domain"),
+        day.try_cast("date").alias("snapshot_date"),
+        F.timestamp_millis(millis.try_cast("bigint")).alias("ingestion_ts"),
+        F.when(F.forall("parsed", is_object), F.col("parsed")).alias("records"),
     )
-    day = F.regexp_extract("object_key", r"snapshot_date=(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
-    millis = F.regexp_extract("object_key", r"ingestion_ts=(\d{1,15})(?!\d)", 1).try_cast("bigint")
-    files = objects.select("object_key", document.alias("document")).select(
+
+
+def json_records(objects: DataFrame, run_time: datetime) -> DataFrame:
+    """Split raw-zone objects into one row per record, held as the variant `record`, with its file's lineage.
+
+    An unreadable file gives a single row with a null record. Where a key names no valid snapshot date
+    or ingestion time, `run_time` stands in.
+    """
+    files = parsed_files(objects).select(
         F.col("object_key").alias("source_file"),
-        F.split_part("object_key", F.lit("/"), F.lit(2)).alias("source_domain"),
-        F.coalesce(day, utc_day(F.lit(run_time))).alias("snapshot_date"),
-        F.coalesce(F.timestamp_millis(millis), F.lit(run_time)).alias("ingestion_ts"),
-        values.alias("values"),
+        "source_domain",
+        F.coalesce("snapshot_date", F.lit(run_time.astimezone(timezone.utc).date())).alias("snapshot_date"),
+        F.coalesce("ingestion_ts", F.lit(run_time)).alias("ingestion_ts"),
+        "records",
     )
-    records = F.when(F.forall("values", is_object), F.col("values")).otherwise(F.array(F.lit(None).cast("variant")))
-    return files.withColumn("record", F.explode(records)).drop("values")
+    return files.selectExpr("* EXCEPT (records)", "explode(coalesce(records, array(NULL::variant))) AS record")
 
 
 def with_source_fields(records: DataFrame, declared: StructType) -> DataFrame:

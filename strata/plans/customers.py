@@ -10,19 +10,18 @@ from strata.functions.dates import month_of
 from strata.functions.text import digits_of
 from strata.operators.graph import connected_components
 from strata.operators.joins import lookup
-from strata.operators.ranking import earliest_per, leaders_per
+from strata.operators.ranking import earliest_per, latest_per
 from strata.operators.running import running_before
-from strata.session import materialized
+from strata.scratch import materialized, materialized_with
 
 MIN_PHONE_DIGITS = 7
 
 
 def activity(lines: DataFrame) -> DataFrame:
     """Per customer: days since their last snapshot with a cart, carts and revenue. Carts count as they last stood."""
-    customers, _ = materialized(
-        leaders_per(lines, ["cart_id"], F.desc("snapshot_date"))
-        .groupBy("cart_id", "user_id", "snapshot_date")
-        .agg(money.total("line_revenue").alias("value"))
+    carts = lines.groupBy("cart_id", "snapshot_date", "user_id").agg(money.total("line_revenue").alias("value"))
+    customers = (
+        latest_per(carts, ["cart_id"], ["snapshot_date"])
         .groupBy("user_id")
         .agg(
             F.max("snapshot_date").alias("last_seen"),
@@ -30,8 +29,9 @@ def activity(lines: DataFrame) -> DataFrame:
             F.zeroifnull(money.total("value")).alias("revenue"),
         )
     )
-    newest = customers.agg(F.max("last_seen")).scalar()
-    return customers.select("user_id", F.datediff(newest, "last_seen").alias("recency_days"), "n_carts", "revenue")
+    customers, observed = materialized_with(customers, newest=F.max(F.unix_date("last_seen")))
+    recency = F.lit(observed["newest"]) - F.unix_date("last_seen")
+    return customers.select("user_id", recency.alias("recency_days"), "n_carts", "revenue")
 
 
 def rfm_scores(customers: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def rfm_scores(customers: DataFrame) -> DataFrame:
     merits = {
         "r_score": -F.col("recency_days").cast("bigint"),
         "f_score": F.col("n_carts"),
-        "m_score": money.to_cents(F.col("revenue")),
+        "m_score": money.to_cents("revenue"),
     }
     measured = customers.withColumns(merits).unpivot(customers.columns, list(merits), "measure", "merit")
     levels = measured.groupBy("measure", "merit").agg(F.count("*").alias("n_equal"))
@@ -77,7 +77,7 @@ def identity_clusters(user_dimension: DataFrame) -> DataFrame:
     Short and all-zero numbers are fillers and link nothing. A cluster is named after its smallest user id.
     """
     digits = digits_of("phone")
-    contacts, _ = materialized(
+    contacts = materialized(
         user_dimension.select(
             F.col("user_id").alias("node"),
             F.when(F.col("email_is_valid"), F.col("email")).alias("email"),

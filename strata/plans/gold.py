@@ -15,21 +15,41 @@ from strata.operators.joins import lookup
 from strata.operators.ranking import latest_per
 
 USER_ATTRIBUTES = (
-    "full_name", "email", "email_is_valid", "city", "zipcode", "us_region", "latitude", "longitude", "phone",
+    "full_name",
+    "email",
+    "email_is_valid",
+    "city",
+    "zipcode",
+    "us_region",
+    "latitude",
+    "longitude",
+    "phone",
 )
-_PRODUCT_ATTRIBUTES = ("title", "category", "price", "price_band", "rating_rate", "rating_count", "image_url")
-# The product attributes that the fact carries, and their names there.
-_FACT_PRODUCT_COLUMNS = {"title": "product_title", "category": "category", "price": "unit_price"}
 FACT_COLUMNS = (
-    "cart_id", "product_id", "snapshot_date", "snapshot_month", "cart_date", "cart_month_native", "user_id",
-    "us_region", "city", "product_title", "category", "quantity", "unit_price", "line_revenue",
+    "cart_id",
+    "product_id",
+    "snapshot_date",
+    "snapshot_month",
+    "cart_date",
+    "cart_month_native",
+    "user_id",
+    "us_region",
+    "city",
+    "product_title",
+    "category",
+    "quantity",
+    "unit_price",
+    "line_revenue",
 )
+_PRODUCT_ATTRIBUTES = ("title", "category", "price", "price_band", "rating_rate", "rating_count", "image_url")
+# The product attributes that the fact carries, and their names there.
+_SOLD_AS = {"title": "product_title", "category": "category", "price": "unit_price"}
 
 
 def dim_products(products: DataFrame) -> DataFrame:
     """Each product's newest state, when it was seen, and its mean price and rating over all snapshots."""
     return products.groupBy("product_id").agg(
-        *[F.max_by(name, "snapshot_date").alias(name) for name in _PRODUCT_ATTRIBUTES],
+        *[F.expr(f"max_by({name}, snapshot_date) AS {name}") for name in _PRODUCT_ATTRIBUTES],
         F.min("snapshot_date").alias("first_seen_date"),
         F.max("snapshot_date").alias("last_seen_date"),
         money.mean("price").alias("avg_price_6m"),
@@ -39,57 +59,70 @@ def dim_products(products: DataFrame) -> DataFrame:
 
 def dim_users(users: DataFrame) -> DataFrame:
     """Each user's newest state. Its nulls are not filled from older snapshots."""
-    return latest_per(users, ["user_id"], ["snapshot_date"]).select("user_id", *USER_ATTRIBUTES)
+    return latest_per(users, ["user_id"], ["snapshot_date"]).selectExpr("user_id", *USER_ATTRIBUTES)
 
 
-def priced_lines(items: DataFrame, products: DataFrame, product_dimension: DataFrame) -> DataFrame:
-    """The fact without the customer's place: all that reports by product or category need.
+def price_list(products: DataFrame) -> DataFrame:
+    """One row per product: its current title, category and price, and for each a map of the snapshots that differ.
 
-    Title, category and price are those of the line's snapshot. Each falls back to the product's
-    current value where that snapshot has none.
+    With this the lines need one join, and so one shuffle, instead of one to the snapshot and a second to
+    the current state. It is also many times smaller than the snapshots, since values seldom change.
+    Silver has one row per product and day, so the calendar bounds every map.
     """
-    then = products.select(
-        "product_id", "snapshot_date", *[F.col(name).alias(f"_then_{name}") for name in _FACT_PRODUCT_COLUMNS]
+    collected, thinned = [], []
+    for name in _SOLD_AS:
+        collected.append(f"max_by({name}, snapshot_date) AS current_{name}")
+        collected.append(f"map_from_entries(collect_list(struct(snapshot_date, {name}))) AS past_{name}")
+        differs = f"value IS NOT NULL AND value IS DISTINCT FROM current_{name}"
+        thinned += [f"current_{name}", f"map_filter(past_{name}, (day, value) -> {differs}) AS past_{name}"]
+    return products.groupBy("product_id").agg(*map(F.expr, collected)).selectExpr("product_id", *thinned)
+
+
+def priced_lines(items: DataFrame, prices: DataFrame) -> DataFrame:
+    """Cart lines with their months, their product from the `price_list`, and their revenue.
+
+    Title, category and price are those of the line's snapshot. Each falls back to the product's current
+    value where that snapshot has none. Reports by product or category need no more of the fact than this.
+    """
+    sold_as = [f"coalesce(past_{name}[snapshot_date], current_{name}) AS {alias}" for name, alias in _SOLD_AS.items()]
+    return (
+        lookup(items, prices, ["product_id"])
+        .selectExpr(*items.columns, *sold_as)
+        .withColumns(
+            {
+                "snapshot_month": month_of("snapshot_date"),
+                "cart_month_native": month_of("cart_date"),
+                "line_revenue": money.line_amount("quantity", "unit_price"),
+            }
+        )
     )
-    now = product_dimension.select("product_id", *[F.col(name).alias(f"_now_{name}") for name in _FACT_PRODUCT_COLUMNS])
-    joined = lookup(lookup(items, then, ["product_id", "snapshot_date"]), now, ["product_id"])
-    return joined.select(
-        "cart_id",
-        "product_id",
-        "snapshot_date",
-        month_of("snapshot_date").alias("snapshot_month"),
-        "cart_date",
-        month_of("cart_date").alias("cart_month_native"),
-        "user_id",
-        "quantity",
-        *[F.coalesce(f"_then_{name}", f"_now_{name}").alias(alias) for name, alias in _FACT_PRODUCT_COLUMNS.items()],
-    ).withColumn("line_revenue", money.line_amount(F.col("quantity"), F.col("unit_price")))
-
-
-def fact_cart_items(lines: DataFrame, user_dimension: DataFrame) -> DataFrame:
-    """`priced_lines` with the customer's current region and city, which are null for unknown users."""
-    return lookup(lines, user_dimension.select("user_id", "us_region", "city"), ["user_id"]).select(*FACT_COLUMNS)
+
+
+def fact_cart_items(items: DataFrame, prices: DataFrame, user_dimension: DataFrame) -> DataFrame:
+    """`priced_lines` with the customer's current region and city, which are null for unknown users.
+
+    Users are joined first, so that the wider product columns ride through one shuffle less.
+    """
+    placed = lookup(items, user_dimension.selectExpr("user_id", "us_region", "city"), ["user_id"])
+    return priced_lines(placed, prices).selectExpr(*FACT_COLUMNS)
 
 
 def sales_measures() -> list[Column]:
     """Aggregates over fact lines: distinct carts and customers, units and revenue."""
     return [
-        F.count_distinct("cart_id").alias("n_carts"),
-        F.count_distinct("user_id").alias("n_customers"),
-        F.sum("quantity").alias("units_sold"),
+        F.expr("count(DISTINCT cart_id) AS n_carts"),
+        F.expr("count(DISTINCT user_id) AS n_customers"),
+        F.expr("sum(quantity) AS units_sold"),
         money.total("line_revenue").alias("revenue"),
     ]
 
 
 def sales_by_category_month(lines: DataFrame) -> DataFrame:
     """Sales per category and month. A null category and an empty one are groups of their own."""
-    sales = lines.groupBy("category", "snapshot_month").agg(*sales_measures(), F.count("line_revenue").alias("_priced"))
-    return sales.withColumns(
-        {
-            "avg_line_revenue": money.per(F.col("revenue"), F.col("_priced")),
-            "revenue_per_cart": money.per(F.col("revenue"), F.col("n_carts")),
-        }
-    ).drop("_priced")
+    n_priced = F.count("line_revenue").alias("n_priced")
+    sales = lines.groupBy("category", "snapshot_month").agg(*sales_measures(), n_priced)
+    means = {"avg_line_revenue": money.per("revenue", "n_priced"), "revenue_per_cart": money.per("revenue", "n_carts")}
+    return sales.withColumns(means).drop("n_priced")
 
 
 def sales_by_region_month(fact: DataFrame) -> DataFrame:
@@ -107,6 +140,5 @@ def product_price_history(products: DataFrame) -> DataFrame:
         F.max("rating_count").alias("rating_count"),
     )
     previous = F.lag("avg_price").over(Window.partitionBy("product_id").orderBy("snapshot_month"))
-    return monthly.withColumn("prev_avg_price", previous).withColumn(
-        "price_change_pct", money.percent_change(F.col("avg_price"), F.col("prev_avg_price"))
-    )
+    compared = monthly.withColumn("prev_avg_price", previous)
+    return compared.withColumn("price_change_pct", money.percent_change("avg_price", "prev_avg_price"))

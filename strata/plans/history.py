@@ -77,7 +77,8 @@ def catalog_changes(products: DataFrame) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     values = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in _TRACKED for side in ("old", "new")]
-    return compared.where(~old.eqNullSafe(new)).select("snapshot_date", "product_id", change.alias("change_type"), *values)
+    differing = compared.where(~old.eqNullSafe(new))
+    return differing.select("snapshot_date", "product_id", change.alias("change_type"), *values)
 
 
 def point_in_time_fact(items: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def point_in_time_fact(items: DataFrame, products: DataFrame, users: DataFrame)
     prices = products.select("product_id", "snapshot_date", F.col("price").alias("unit_price"))
     regions = users.select("user_id", "snapshot_date", "us_region")
     known = lookup_as_of(lines, "snapshot_date", {"price_date": prices, "user_date": regions})
-    return known.withColumn("line_revenue", money.line_amount(F.col("quantity"), F.col("unit_price")))
+    return known.withColumn("line_revenue", money.line_amount("quantity", "unit_price"))
 
 
 def fact_differences(main: DataFrame, branch: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.dates import micros, millis_between, utc_day
+from strata.functions.dates import micros, millis_between, month_of, utc_day
 from strata.functions.text import blank_as_null, matches_whole
 from strata.operators.joins import lookup
 from strata.operators.ranking import earliest_per
+from strata.operators.running import exact_percentiles
 from strata.operators.spans import first_per_span, span_starts
 from strata.sources.raw_zone import object_key
 from strata.sources.schemas import DOMAINS
@@ -37,9 +38,10 @@ def api_calls(requests: DataFrame) -> DataFrame:
         F.posexplode(F.split(F.coalesce(blank_as_null("domains"), F.lit(",".join(DOMAINS))), ",")).alias("at", "piece"),
     ).withColumn("source_domain", F.regexp_extract("piece", r"\S+", 0))
     domain = F.col("source_domain")
+    newest_carts = F.format_string("/carts?limit=%s&sort=desc", "cart_limit")
     path = (
         F.when(domain.isin("products", "users"), F.concat(F.lit("/"), domain))
-        .when((domain == "carts") & (F.col("cart_limit") > 0), F.format_string("/carts?limit=%s&sort=desc", "cart_limit"))
+        .when((domain == "carts") & (F.col("cart_limit") > 0), newest_carts)
         .otherwise("/carts")
     )
     return pieces.where(domain != "").select(
@@ -124,9 +126,22 @@ def fulfilment(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def latency_percentiles(responses: DataFrame) -> DataFrame:
+    """Per month and domain, the exact median and tail of the milliseconds from request to successful response."""
+    successes = responses.where(F.col("status_code") == 200).select(
+        "response_id",
+        month_of(utc_day("received_at")).alias("received_month"),
+        "source_domain",
+        millis_between("requested_at", "received_at").alias("latency"),
+    )
+    percents = {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99, "max_ms": 100}
+    found = exact_percentiles(successes.distinct(), ["received_month", "source_domain"], "latency", percents)
+    return found.withColumnRenamed("n_values", "n_responses")
+
+
 def notification_bins(landed: DataFrame, requests: DataFrame, max_age: timedelta = BIN_AGE) -> DataFrame:
     """Landed responses in bins that close `max_age` after their first member, so one notice covers a burst."""
-    binned = lookup(landed, span_starts(landed, "received_at", max_age, "opened_at"), ["received_at"])
+    binned = span_starts(landed, "received_at", max_age, "opened_at")
     return (
         lookup(binned, requests.select("request_id", "notify_run"), ["request_id"])
         .groupBy("opened_at")

@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.dates import next_tick
+from strata.functions.dates import EPOCH, next_tick
 from strata.functions.records import json_type
 from strata.operators.joins import union_all
-from strata.plans.bronze import json_records
-from strata.session import materialized
+from strata.plans.bronze import json_records, parsed_files
+from strata.scratch import materialized_with
 from strata.sources.raw_zone import is_json_object
 from strata.sources.schemas import DOMAINS
 
 POLL_INTERVAL = timedelta(minutes=15)
-FIRST_MARK = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def completeness(listing: DataFrame, domains: Sequence[str] = DOMAINS) -> DataFrame:
@@ -35,7 +34,7 @@ def completeness(listing: DataFrame, domains: Sequence[str] = DOMAINS) -> DataFr
     )
 
 
-def triggering_polls(listing: DataFrame, mark: datetime = FIRST_MARK, interval: timedelta = POLL_INTERVAL) -> DataFrame:
+def triggering_polls(listing: DataFrame, mark: datetime = EPOCH, interval: timedelta = POLL_INTERVAL) -> DataFrame:
     """The polls that find JSON files newer than the high-water mark, and where each moves the mark.
 
     A file is new to the first poll at or after its time, so polls are groups; the window sees one row each.
@@ -49,22 +48,42 @@ def triggering_polls(listing: DataFrame, mark: datetime = FIRST_MARK, interval:
     return polls.select("poll_at", previous.alias("previous_mark"), "new_mark", "n_new")
 
 
+def inventory(objects: DataFrame) -> DataFrame:
+    """Per domain folder and snapshot, the JSON files, their bytes and records, and how many are unreadable or repeats.
+
+    `snapshot_date` is null for keys that name no valid day. Bodies are reduced to a few numbers at the scan.
+    """
+    return (
+        parsed_files(objects.where(is_json_object()))
+        .selectExpr("source_domain", "snapshot_date", "body", "array_size(records) AS n_records")
+        .groupBy("source_domain", "snapshot_date")
+        .agg(
+            F.count("*").alias("n_files"),
+            F.sum(F.octet_length("body")).alias("n_bytes"),
+            F.zeroifnull(F.sum("n_records")).alias("n_records"),
+            F.count_if(F.col("n_records").isNull()).alias("n_unreadable"),
+            (F.count("*") - F.count_distinct(F.sha2("body", 256))).alias("n_repeats"),
+        )
+    )
+
+
 def schema_drift(objects: DataFrame, run_time: datetime, domains: Sequence[str] = DOMAINS) -> DataFrame:
     """Every field path and JSON type in the records, how often it occurs, and between which snapshots.
 
-    Records are unnested one depth at a time. Only objects and arrays go on to the next depth, and
-    only counts are shuffled.
+    Records are unnested one depth at a time, and each depth is parsed once. Only objects and arrays keep
+    their value for the next depth, and only counts are shuffled.
     """
     records = json_records(objects.where(reduce(or_, map(is_json_object, domains))), run_time)
-    containers = records.select(
-        "source_domain", "snapshot_date", F.lit(None).cast("string").alias("field_path"), F.col("record").alias("value")
-    )
+    containers = records.selectExpr("source_domain", "snapshot_date", "string(NULL) AS field_path", "record AS value")
+    if_container = F.when(F.col("json_type").isin("object", "array"), F.col("value"))
     depths = []
-    n_containers = None
-    while n_containers != 0:
-        members = _members(containers)
+    while True:
+        members = _members(containers).withColumn("value", if_container)
+        members, observed = materialized_with(members, n_containers=F.count("value"))
         depths.append(members.drop("value"))
-        containers, n_containers = materialized(members.where(F.col("json_type").isin("object", "array")))
+        if not observed["n_containers"]:
+            break
+        containers = members.where(F.col("value").isNotNull())
     return (
         union_all(depths)
         .groupBy("source_domain", "field_path", "json_type")
@@ -87,6 +106,4 @@ def _members(containers: DataFrame) -> DataFrame:
     path = F.when(F.col("key").isNull(), F.concat("field_path", F.lit("[]"))).otherwise(
         F.concat_ws(".", "field_path", "key")
     )
-    return members.select(
-        "source_domain", "snapshot_date", path.alias("field_path"), "value", json_type(F.col("value")).alias("json_type")
-    )
+    return members.withColumns({"field_path": path, "json_type": json_type(F.col("value"))}).drop("key")

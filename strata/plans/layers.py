@@ -1,4 +1,7 @@
-"""Silver and Gold as lazy DataFrames over raw records, for reports that need no stored warehouse."""
+"""The tables of all three layers as lazy DataFrames: worked out from raw records, or read from a warehouse.
+
+Reports are written against these, so the same report runs on either.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.plans import gold, silver
+from strata.sources import tables
+from strata.sources.warehouse import Warehouse
 
 
 class Layers:
@@ -26,6 +31,11 @@ class Layers:
         """The layers as they would have been built from what was loaded before `cutoff`."""
         return Layers({domain: records.where(F.col("loaded_at") < cutoff) for domain, records in self.raw.items()})
 
+    @property
+    def entities(self) -> dict[str, DataFrame]:
+        """Each domain's Silver table with one row per entity and snapshot."""
+        return {"products": self.products, "users": self.users, "carts": self.carts}
+
     @cached_property
     def products(self) -> DataFrame:
         return silver.products(self.raw["products"])
@@ -34,13 +44,17 @@ class Layers:
     def users(self) -> DataFrame:
         return silver.users(self.raw["users"])
 
+    @cached_property
+    def cart_versions(self) -> DataFrame:
+        return silver.cart_versions(self.raw["carts"])
+
     @cached_property
     def cart_items(self) -> DataFrame:
-        return silver.cart_items(silver.cart_versions(self.raw["carts"]))
+        return silver.cart_items(self.cart_versions)
 
     @cached_property
     def carts(self) -> DataFrame:
-        return silver.carts(self.cart_items)
+        return silver.carts(self.cart_versions)
 
     @cached_property
     def dim_products(self) -> DataFrame:
@@ -48,15 +62,19 @@ class Layers:
 
     @cached_property
     def dim_users(self) -> DataFrame:
-        return gold.dim_users(silver.current_users(self.raw["users"]))
+        return silver.current_users(self.raw["users"]).selectExpr("user_id", *gold.USER_ATTRIBUTES)
+
+    @cached_property
+    def price_list(self) -> DataFrame:
+        return gold.price_list(self.products)
 
     @cached_property
     def priced_lines(self) -> DataFrame:
-        return gold.priced_lines(self.cart_items, self.products, self.dim_products)
+        return gold.priced_lines(self.cart_items, self.price_list)
 
     @cached_property
     def fact(self) -> DataFrame:
-        return gold.fact_cart_items(self.priced_lines, self.dim_users)
+        return gold.fact_cart_items(self.cart_items, self.price_list, self.dim_users)
 
     @cached_property
     def category_sales(self) -> DataFrame:
@@ -69,3 +87,31 @@ class Layers:
     @cached_property
     def price_history(self) -> DataFrame:
         return gold.product_price_history(self.products)
+
+
+def _stored(table: tables.Table) -> cached_property:
+    return cached_property(lambda layers: layers.warehouse.read(table))
+
+
+class StoredLayers(Layers):
+    """The tables that a load has stored. A report on monthly sales then reads a few rows instead of every cart."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.warehouse = warehouse
+
+    @cached_property
+    def raw(self) -> Mapping[str, DataFrame]:
+        return {domain: self.warehouse.read(table) for domain, table in tables.BRONZE.items()}
+
+    products = _stored(tables.PRODUCTS)
+    users = _stored(tables.USERS)
+    cart_versions = _stored(tables.CART_VERSIONS)
+    cart_items = _stored(tables.CART_ITEMS)
+    carts = _stored(tables.CARTS)
+    dim_products = _stored(tables.DIM_PRODUCTS)
+    dim_users = _stored(tables.DIM_USERS)
+    priced_lines = _stored(tables.FACT)
+    fact = _stored(tables.FACT)
+    category_sales = _stored(tables.CATEGORY_SALES)
+    region_sales = _stored(tables.REGION_SALES)
+    price_history = _stored(tables.PRICE_HISTORY)

@@ -37,17 +37,19 @@ def counter_rates(samples: DataFrame) -> DataFrame:
             "step_from": F.lag("sampled_at").over(in_time),
         }
     )
-    seen = steps.withColumn("minute", F.explode(F.sequence(first, last))).where(_block_of(F.col("minute")) == F.col("block"))
+    seen = steps.withColumn("minute", F.explode(F.sequence(first, last)))
     step_is_inside = F.col("minute") <= _minutes_that_see("step_from")[1]
     return (
-        seen.groupBy(*SERIES, "block", "minute")
+        seen.where(_block_of(F.col("minute")) == F.col("block"))
+        .groupBy(*SERIES, "block", "minute")
         .agg(
             F.count("*").alias("n_samples"),
             F.sum(F.when(step_is_inside, F.col("step"))).alias("increase"),
             seconds_between(F.min("sampled_at"), F.max("sampled_at")).alias("seconds"),
         )
         .where(F.col("n_samples") >= 2)
-        .select(*SERIES, _evaluated_at(), "n_samples", "increase", F.try_divide("increase", "seconds").alias("per_second"))
+        .withColumn("per_second", F.try_divide("increase", "seconds"))
+        .select(*SERIES, _evaluated_at(), "n_samples", "increase", "per_second")
     )
 
 
@@ -67,11 +69,10 @@ def gauge_series(samples: DataFrame) -> DataFrame:
 
 def outages(samples: DataFrame) -> DataFrame:
     """Each target's unbroken runs of down samples. The samples of a run share their next up sample."""
-    states = _heartbeats(samples).select(*TARGET, "sampled_at", (F.col("reading") == 1).alias("is_up")).distinct()
     up_at = F.when(F.col("is_up"), F.col("sampled_at"))
     backwards = F.bitwise_not(F.unix_micros("sampled_at"))
     return (
-        running_before(states, "recovered_at", F.min, up_at, backwards, TARGET, TIME_BLOCKS)
+        running_before(_states(samples), "recovered_at", F.min, up_at, backwards, TARGET, TIME_BLOCKS)
         .where(~F.col("is_up"))
         .groupBy(*TARGET, "recovered_at")
         .agg(F.min("sampled_at").alias("started_at"), F.count("*").alias("n_samples"))
@@ -80,6 +81,18 @@ def outages(samples: DataFrame) -> DataFrame:
     )
 
 
+def availability(samples: DataFrame, objective: float = 0.99) -> DataFrame:
+    """Per target and UTC hour, the share of its samples that were up, and whether that meets the `objective`."""
+    hour_start = F.timestamp_seconds(F.floor(F.unix_seconds("sampled_at") / 3600) * 3600).alias("hour_start")
+    return (
+        _states(samples)
+        .groupBy(*TARGET, hour_start)
+        .agg(F.count("*").alias("n_samples"), F.count_if("is_up").alias("n_up"))
+        .withColumn("availability", F.col("n_up") / F.col("n_samples"))
+        .withColumn("meets_objective", F.col("availability") >= objective)
+    )
+
+
 def last_heartbeats(samples: DataFrame) -> DataFrame:
     """When each target last reported and was last up. Maxima ignore copies and order, so this also streams."""
     return (
@@ -108,6 +121,10 @@ def _heartbeats(samples: DataFrame) -> DataFrame:
     return samples.where((F.col("metric") == "up") & (F.col("label_set") == "") & F.col("reading").isNotNull())
 
 
+def _states(samples: DataFrame) -> DataFrame:
+    return _heartbeats(samples).select(*TARGET, "sampled_at", (F.col("reading") == 1).alias("is_up")).distinct()
+
+
 def _finite(samples: DataFrame) -> DataFrame:
     return samples.where(F.abs("reading") < float("inf"))
 

@@ -5,18 +5,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from strata.functions.dates import utc_day
 from strata.operators.joins import lookup, union_all
-from strata.plans.silver import ENTRY_RULES, RECORD_RULES, refusal, satisfies, version_columns
+from strata.plans.silver import ENTRY_RULES, RECORD_RULES, all_of, refusal, valid_records, version_columns
 from strata.session import small_frame
 from strata.sources.schemas import stored_record_type
 
+# What must never be true of a row in Silver.
+BAD_PRODUCT = "product_id IS NULL OR price < 0"
+BAD_ITEM = "product_id IS NULL OR quantity <= 0"
+BAD_USER = "user_id IS NULL"
+
 _SNAPSHOT = ["source_domain", "snapshot_date"]
 
 
@@ -43,27 +49,12 @@ def id_census(raw: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def is_bad_product() -> Column:
-    """Whether a product row has no id or a negative price."""
-    return F.col("product_id").isNull() | (F.col("price") < 0)
-
-
-def is_bad_item() -> Column:
-    """Whether a cart line has no product or a quantity of 0 or less."""
-    return F.col("product_id").isNull() | (F.col("quantity") <= 0)
-
-
-def is_bad_user() -> Column:
-    """Whether a user row has no id."""
-    return F.col("user_id").isNull()
-
-
 def rule_violations(stage: str, products: DataFrame, items: DataFrame, users: DataFrame) -> DataFrame:
     """One row that counts the bad products, cart lines and users. For Silver all three must be 0."""
     flags = [
-        products.select(is_bad_product().alias("bad_products")),
-        items.select(is_bad_item().alias("bad_items")),
-        users.select(is_bad_user().alias("bad_users")),
+        products.selectExpr(f"{BAD_PRODUCT} AS bad_products"),
+        items.selectExpr(f"{BAD_ITEM} AS bad_items"),
+        users.selectExpr(f"{BAD_USER} AS bad_users"),
     ]
     flagged = union_all(flags)
     return flagged.agg(F.lit(stage).alias("stage"), *[F.count_if(name).alias(name) for name in flagged.columns])
@@ -91,11 +82,40 @@ def refused_rows(raw: Mapping[str, DataFrame]) -> DataFrame:
         fields = F.struct(*stored_record_type(domain).names)
         refused.append(_refused(records.withColumn("entry_no", F.lit(0)), RECORD_RULES[domain], lineage, fields))
         if domain == "carts":
-            entries = records.where(satisfies(RECORD_RULES[domain])).select("*", F.posexplode("products").alias("at", "entry"))
-            refused.append(_refused(entries.withColumn("entry_no", F.col("at") + 1), ENTRY_RULES, lineage, F.col("entry")))
+            entries = valid_records(records, domain).select("*", F.posexplode("products").alias("at", "entry"))
+            numbered = entries.withColumn("entry_no", F.col("at") + 1)
+            refused.append(_refused(numbered, ENTRY_RULES, lineage, F.col("entry")))
     return union_all(refused).distinct()
 
 
+def field_profile(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Per domain, snapshot and source field, the rows in which it is null, blank, or padded with spaces.
+
+    Nested fields go by their dotted path, and an empty list is blank. All fields are counted in one pass.
+    """
+    profiles = {}
+    for domain, records in raw.items():
+        counts = [_field_counts(path, data_type) for path, data_type in _leaves(stored_record_type(domain))]
+        profiles[domain] = records.groupBy("snapshot_date").agg(F.array(*counts).alias("fields"))
+    return stacked(profiles, "snapshot_date", F.inline("fields"))
+
+
+def volume_alerts(silver: Mapping[str, DataFrame], n_before: int = 4, tolerance: float = 0.25) -> DataFrame:
+    """Each snapshot's number of entities beside the median of the `n_before` earlier ones, and whether it is far off.
+
+    `silver` maps each domain to its entity table. Unlike a mean, the median is not thrown off by one bad week.
+    """
+    earlier = Window.partitionBy("source_domain").orderBy("snapshot_date").rowsBetween(-n_before, -1)
+    median = F.expr("(get(recent, int(size(recent) DIV 2)) + get(recent, int((size(recent) - 1) DIV 2))) / 2")
+    is_far_off = F.abs(F.col("n_entities") - F.col("n_expected")) > tolerance * F.col("n_expected")
+    return (
+        volumetry(silver)
+        .withColumn("recent", F.sort_array(F.collect_list("n_rows").over(earlier)))
+        .select(*_SNAPSHOT, F.col("n_rows").alias("n_entities"), median.alias("n_expected"))
+        .withColumn("is_alert", is_far_off.eqNullSafe(True))
+    )
+
+
 def snapshot_coverage(raw: Mapping[str, DataFrame], schedule: Sequence[date]) -> DataFrame:
     """Each domain's snapshots beside the schedule: present, missing or unscheduled, and how late they came."""
     delay = F.datediff(utc_day("ingestion_ts"), "snapshot_date").alias("delay")
@@ -111,7 +131,9 @@ def snapshot_coverage(raw: Mapping[str, DataFrame], schedule: Sequence[date]) ->
         )
     )
     expected = [(domain, day, True) for domain in raw for day in schedule]
-    scheduled = small_frame(delivered.sparkSession, expected, "source_domain string, snapshot_date date, is_scheduled boolean")
+    scheduled = small_frame(
+        delivered.sparkSession, expected, "source_domain string, snapshot_date date, is_scheduled boolean"
+    )
     status = (
         F.when(F.col("is_scheduled").isNull(), "unscheduled")
         .when(F.col("n_entities").isNull(), "missing")
@@ -132,14 +154,14 @@ def reconciliation(raw: Mapping[str, DataFrame], silver: Mapping[str, DataFrame]
 
     Losses are counted from the raw rows and survivors from Silver, so the two must add up to `n_raw`.
     """
-    has_lines = F.expr(f"exists(products, entry -> {' AND '.join(ENTRY_RULES.values())})")
+    has_lines = F.expr(f"exists(products, entry -> {all_of(ENTRY_RULES)})")
     flagged = union_all(
         records.select(
             F.lit(domain).alias("source_domain"),
             "snapshot_date",
             "id",
             F.struct(*version_columns(records)).alias("version"),
-            satisfies(RECORD_RULES[domain]).eqNullSafe(True).alias("is_valid"),
+            F.expr(all_of(RECORD_RULES[domain])).eqNullSafe(True).alias("is_valid"),
             (~has_lines.eqNullSafe(True) if domain == "carts" else F.lit(False)).alias("is_empty"),
         )
         for domain, records in raw.items()
@@ -188,6 +210,26 @@ def _gaps(items: DataFrame, known: DataFrame, entity: str) -> DataFrame:
     )
 
 
+def _leaves(record: StructType, prefix: str = "") -> Iterator[tuple[str, DataType]]:
+    for field in record:
+        if isinstance(field.dataType, StructType):
+            yield from _leaves(field.dataType, f"{prefix}{field.name}.")
+        else:
+            yield prefix + field.name, field.dataType
+
+
+def _field_counts(path: str, data_type: DataType) -> Column:
+    is_blank = is_padded = "false"
+    if isinstance(data_type, StringType):
+        is_blank, is_padded = f"trim({path}) = ''", f"trim({path}) NOT IN ('', {path})"
+    elif isinstance(data_type, ArrayType):
+        is_blank = f"array_size({path}) = 0"
+    return F.expr(
+        f"struct('{path}' AS field, count(*) AS n_rows, count_if({path} IS NULL) AS n_null, "
+        f"count_if({is_blank}) AS n_blank, count_if({is_padded}) AS n_padded)"
+    )
+
+
 def _record_key(records: DataFrame) -> Column:
     """What tells a snapshot's records apart: their load number, or their fingerprint if they came from files."""
     return F.col("record_no" if "record_no" in records.columns else "record_hash").alias("record_key")

@@ -9,26 +9,21 @@ from strata.functions import money
 from strata.operators.joins import lookup, union_all
 from strata.operators.ranking import top_k
 
-_PREVIEW_COLUMNS = (
-    "listing", "row_rank", "snapshot_date", "cart_id", "product_id", "user_id", "full_name", "us_region", "category",
-    "price", "quantity", "line_revenue",
-)
-
 
 def previews(
     products: DataFrame, users: DataFrame, items: DataFrame, product_dimension: DataFrame, fact: DataFrame
 ) -> DataFrame:
     """The leading rows of five tables, each in the order in which it is usually inspected."""
-    newest_first = F.desc("snapshot_date")
     listings = {
-        "silver_products": (products, [newest_first, "product_id"], 25),
-        "silver_users": (users, [newest_first, "user_id"], 25),
-        "silver_cart_items": (items, [newest_first, "cart_id", "product_id"], 30),
-        "gold_dim_products": (product_dimension, [F.asc_nulls_last("category"), "product_id"], 25),
-        "gold_fact_cart_items": (fact, [F.desc("snapshot_month"), "cart_id", "product_id", "snapshot_date"], 30),
+        "silver_products": top_k(products, ["snapshot_date DESC", "product_id"], 25),
+        "silver_users": top_k(users, ["snapshot_date DESC", "user_id"], 25),
+        "silver_cart_items": top_k(items, ["snapshot_date DESC", "cart_id", "product_id"], 30),
+        "gold_dim_products": top_k(product_dimension, ["category NULLS LAST", "product_id"], 25),
+        "gold_fact_cart_items": top_k(fact, ["snapshot_month DESC", "cart_id", "product_id", "snapshot_date"], 30),
     }
-    leading = [top_k(rows, order, k).withColumn("listing", F.lit(name)) for name, (rows, order, k) in listings.items()]
-    return union_all(leading).select(*_PREVIEW_COLUMNS)
+    identity = ["listing", "row_rank", "snapshot_date", "cart_id", "product_id", "user_id"]
+    leading = union_all(rows.withColumn("listing", F.lit(name)) for name, rows in listings.items())
+    return leading.select(*identity, "full_name", "us_region", "category", "price", "quantity", "line_revenue")
 
 
 def raw_preview(raw: DataFrame, n_rows: int = 20) -> DataFrame:
@@ -36,29 +31,39 @@ def raw_preview(raw: DataFrame, n_rows: int = 20) -> DataFrame:
     return raw.limit(n_rows)
 
 
+def customer_directory(user_dimension: DataFrame) -> DataFrame:
+    """All customers with their place and whether they can be written to, sorted by region and id."""
+    listed = user_dimension.select("user_id", "full_name", "city", "us_region", "email_is_valid")
+    return listed.orderBy("us_region", "user_id")
+
+
+def category_sales_listing(category_sales: DataFrame) -> DataFrame:
+    """Carts, units and revenue, sorted by month and category."""
+    listed = category_sales.select("snapshot_month", "category", "n_carts", "units_sold", "revenue", "revenue_per_cart")
+    return listed.orderBy("snapshot_month", F.asc_nulls_last("category"))
+
+
 def newest_largest_lines(items: DataFrame, products: DataFrame, users: DataFrame, k: int = 40) -> DataFrame:
     """The largest lines of the newest snapshots, with product and customer as they were then."""
-    lines = _lines_as_then(items, products, users).withColumn(
-        "line_amount", money.line_amount(F.col("quantity"), F.col("price"))
-    )
-    return top_k(lines, [F.desc("snapshot_date"), F.desc("line_amount"), "cart_id", "product_id"], k).select(
-        "row_rank", "snapshot_date", "cart_id", "product_id", "full_name", "us_region", "title", "category",
-        "quantity", "price", "line_amount",
-    )
+    lines = _lines_as_then(items, products, users).withColumn("line_amount", money.line_amount("quantity", "price"))
+    leading = top_k(lines, ["snapshot_date DESC", "line_amount DESC", "cart_id", "product_id"], k)
+    identity = ["row_rank", "snapshot_date", "cart_id", "product_id"]
+    return leading.select(*identity, "full_name", "us_region", "title", "category", "quantity", "price", "line_amount")
 
 
 def top_customers(items: DataFrame, products: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
     """The highest revenues by name and region at the time: namesakes merge, and a customer who moves splits."""
+    # Prices become decimals once per product rather than once per line.
     customers = (
-        _lines_as_then(items, products, users)
+        _lines_as_then(items, products.withColumn("price", money.exact("price")), users)
         .groupBy("full_name", "us_region")
         .agg(
             F.count_distinct("cart_id").alias("n_carts"),
             F.sum("quantity").alias("units_bought"),
-            money.rounded(F.sum(money.exact_product(F.col("quantity"), F.col("exact_price")))).alias("revenue"),
+            money.total_of_products("quantity", "price").alias("revenue"),
         )
     )
-    return top_k(customers, [F.desc("revenue"), "full_name", "us_region"], k).select("row_rank", *customers.columns)
+    return top_k(customers, ["revenue DESC", "full_name", "us_region"], k).select("row_rank", *customers.columns)
 
 
 def revenue_by_category_region(fact: DataFrame) -> DataFrame:
@@ -88,16 +93,15 @@ def monthly_revenue_trend(category_sales: DataFrame) -> DataFrame:
             F.sum("units_sold").alias("units_sold"),
             F.sum("n_carts").alias("cart_category_count"),
         )
-        .withColumn("avg_basket", money.per(F.col("revenue"), F.col("cart_category_count")))
+        .withColumn("avg_basket", money.per("revenue", "cart_category_count"))
     )
 
 
 def category_revenue_delta(category_sales: DataFrame) -> DataFrame:
     """Each category's monthly revenue, and its change from the nearest earlier month with sales."""
     previous = F.lag("revenue").over(Window.partitionBy("category").orderBy("snapshot_month"))
-    return category_sales.select("category", "snapshot_month", "revenue", previous.alias("prev_revenue")).withColumn(
-        "delta", money.difference(F.col("revenue"), F.col("prev_revenue"))
-    )
+    compared = category_sales.select("category", "snapshot_month", "revenue", previous.alias("prev_revenue"))
+    return compared.withColumn("delta", money.difference("revenue", "prev_revenue"))
 
 
 def region_revenue_listing(region_sales: DataFrame) -> DataFrame:
@@ -114,19 +118,17 @@ def top_price_movers(price_history: DataFrame, k: int = 15) -> DataFrame:
         .agg(
             F.min("avg_price").alias("min_avg_price"),
             F.max("avg_price").alias("max_avg_price"),
-            money.difference(F.max("avg_price"), F.min("avg_price")).alias("amplitude"),
+            money.difference("max(avg_price)", "min(avg_price)").alias("amplitude"),
             F.max(F.abs("price_change_pct")).alias("max_abs_change_pct"),
         )
         .where(F.col("amplitude") > 0)
     )
-    return top_k(movers, [F.desc("amplitude"), "product_id"], k).select("product_id", "row_rank", *movers.columns[1:])
+    return top_k(movers, ["amplitude DESC", "product_id"], k).select("product_id", "row_rank", *movers.columns[1:])
 
 
 def _lines_as_then(items: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
-    """The lines whose product and user are both in the line's own snapshot."""
-    catalog = products.select(
-        "product_id", "snapshot_date", "title", "category", "price", money.exact(F.col("price")).alias("exact_price")
-    )
+    """The lines whose user and product are both in the line's own snapshot."""
     customers = users.select("user_id", "snapshot_date", "full_name", "us_region")
-    with_product = lookup(items, catalog, ["product_id", "snapshot_date"], "inner")
-    return lookup(with_product, customers, ["user_id", "snapshot_date"], "inner")
+    catalog = products.select("product_id", "snapshot_date", "title", "category", "price")
+    with_customer = lookup(items, customers, ["user_id", "snapshot_date"], "inner")
+    return lookup(with_customer, catalog, ["product_id", "snapshot_date"], "inner")

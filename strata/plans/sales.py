@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from strata.operators.joins import lookup
 from strata.operators.periods import beside_previous_period
 from strata.operators.ranking import leaders_per, top_k_per
 from strata.plans.gold import sales_measures
-from strata.session import materialized
+from strata.scratch import materialized
 
 _MONTH_AND_CATEGORY = ["snapshot_month", "category"]
 # 2**14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
@@ -20,13 +22,13 @@ _SKETCH_BITS = 14
 _QUANTILE_ERROR = 1e-4
 
 
-def latest_in_month(lines: DataFrame) -> DataFrame:
-    """Monthly category sales in which a cart counts only as it stood at its last snapshot of the month."""
+def latest_in_month(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Monthly sales, split `by` some columns, in which a cart counts only at its last snapshot of the month."""
     return (
-        leaders_per(lines, ["cart_id", "snapshot_month"], F.desc("snapshot_date"))
-        .groupBy("category", "snapshot_month")
+        leaders_per(lines, ["cart_id", "snapshot_month"], "snapshot_date DESC")
+        .groupBy(*by, "snapshot_month")
         .agg(*sales_measures())
-        .withColumn("revenue_per_cart", money.per(F.col("revenue"), F.col("n_carts")))
+        .withColumn("revenue_per_cart", money.per("revenue", "n_carts"))
     )
 
 
@@ -45,7 +47,7 @@ def cube(fact: DataFrame) -> DataFrame:
     cell = [*_MONTH_AND_CATEGORY, "us_region"]
     sums = [F.sum(name).alias(name) for name in ("n_lines", "units_sold", "cents")]
     lines = fact.withColumns(
-        {"n_lines": F.lit(1), "units_sold": F.col("quantity"), "cents": money.to_cents(F.col("line_revenue"))}
+        {"n_lines": F.lit(1), "units_sold": F.col("quantity"), "cents": money.to_cents("line_revenue")}
     )
     per_cart = lines.groupBy(*cell, "user_id", "cart_id").agg(*sums)
     members = per_cart.unpivot([*cell, "n_lines", "units_sold", "cents"], ["cart_id", "user_id"], "kind", "member")
@@ -67,9 +69,9 @@ def cube(fact: DataFrame) -> DataFrame:
 
 def top_products_per_category(lines: DataFrame, k: int = 5) -> DataFrame:
     """The best-earning products of each month and category, with their share of its revenue."""
-    sales, _ = materialized(_product_sales(lines))
+    sales = materialized(_product_sales(lines))
     totals = sales.groupBy(*_MONTH_AND_CATEGORY).agg(F.sum("cents").alias("all_cents"))
-    best = top_k_per(sales, _MONTH_AND_CATEGORY, [F.desc("cents"), "product_id"], k)
+    best = top_k_per(sales, _MONTH_AND_CATEGORY, ["cents DESC", "product_id"], k)
     return lookup(best, totals, _MONTH_AND_CATEGORY).select(
         *_MONTH_AND_CATEGORY,
         "row_rank",
@@ -85,10 +87,9 @@ def price_volume_bridge(lines: DataFrame) -> DataFrame:
 
     Volume is the change in units at the old mean price. Price takes the rest, so the effects add up to the cent.
     """
-    sales, _ = materialized(_product_sales(lines))
+    sales = materialized(_product_sales(lines))
     compared = beside_previous_period(sales, "snapshot_month", ["category", "product_id"], ["units", "cents"])
-    added_units = (F.col("new.units") - F.col("old.units")).cast("decimal(17,0)")
-    volume = money.divide_rounded(added_units * F.col("old.cents"), F.col("old.units"))
+    volume = money.divide_rounded("cast(new.units - old.units AS decimal(17,0)) * old.cents", "old.units")
     effects = {
         "volume_effect": volume,
         "price_effect": F.col("new.cents") - F.col("old.cents") - volume,
@@ -161,5 +162,5 @@ def _product_sales(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("unit_price").isNotNull())
         .groupBy(*_MONTH_AND_CATEGORY, "product_id")
-        .agg(F.sum("quantity").alias("units"), F.sum(money.to_cents(F.col("line_revenue"))).alias("cents"))
+        .agg(F.sum("quantity").alias("units"), F.sum(money.to_cents("line_revenue")).alias("cents"))
     )

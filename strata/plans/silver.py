@@ -1,18 +1,19 @@
 """Silver: one clean, flat row per entity and snapshot.
 
 Records are filtered before they are deduplicated, so a newer invalid version never hides an older
-valid one, and cleaned afterwards, so only the winners pay for it.
+valid one, and cleaned afterwards, so only the winners pay for it. Deduplication is the only shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.arrays import sum_by_key
 from strata.functions.dates import leading_day, month_of
-from strata.functions.text import matches_whole
+from strata.functions.text import decimal_or_null, matches_whole
 from strata.operators.ranking import latest_per
 
 # What a record must satisfy to reach Silver, by the reason that is given when it does not.
@@ -34,9 +35,8 @@ TOP_PRICE_BAND = "100+"
 # Regions by the first digits of their zipcodes.
 REGIONS = {"East": "012", "South/Central": "345", "Central": "67", "West": "89"}
 UNKNOWN_REGION = "Unknown"
-# What counts as an e-mail address and as a coordinate.
+# What counts as an e-mail address.
 EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
-DECIMAL_PATTERN = r" *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,2})? *"
 
 _VERSION_ORDER = ("ingestion_ts", "record_no", "source_file", "record_hash")
 
@@ -49,107 +49,120 @@ def version_columns(records: DataFrame) -> list[str]:
     return [name for name in _VERSION_ORDER if name in records.columns]
 
 
-def satisfies(rules: Mapping[str, str]) -> Column:
-    """Whether a row satisfies all rules, as a predicate that reaches the scan."""
-    return F.expr(" AND ".join(f"({rule})" for rule in rules.values()))
+def all_of(rules: Mapping[str, str]) -> str:
+    """The SQL predicate that holds where all rules do."""
+    return " AND ".join(f"({rule})" for rule in rules.values())
 
 
 def refusal(rules: Mapping[str, str]) -> Column:
     """The reason of the first rule that a row does not satisfy; null if it satisfies all."""
-    return F.coalesce(*[F.when(F.expr(f"({rule}) IS NOT TRUE"), reason) for reason, rule in rules.items()])
+    cases = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{reason}'" for reason, rule in rules.items())
+    return F.expr(f"CASE {cases} END")
+
+
+def valid_records(raw: DataFrame, domain: str) -> DataFrame:
+    """The records that satisfy their domain's rules. The filter reaches the scan."""
+    return raw.where(all_of(RECORD_RULES[domain]))
 
 
 def products(raw: DataFrame) -> DataFrame:
     """One row per product and snapshot, with a price band."""
-    band = F.coalesce(*[F.when(F.col("price") < top, name) for top, name in PRICE_BANDS.items()], F.lit(TOP_PRICE_BAND))
-    return _winners(raw, "products").select(
-        F.col("id").alias("product_id"),
+    bands = " ".join(f"WHEN price < {limit} THEN '{band}'" for limit, band in PRICE_BANDS.items())
+    return _winners(raw, "products").selectExpr(
+        "id AS product_id",
         "snapshot_date",
-        F.trim("title").alias("title"),
+        "trim(title) AS title",
         "price",
-        F.lower(F.trim("category")).alias("category"),
-        F.trim("description").alias("description"),
-        F.col("image").alias("image_url"),
-        F.col("rating.rate").alias("rating_rate"),
-        F.col("rating.count").alias("rating_count"),
+        "lower(trim(category)) AS category",
+        "trim(description) AS description",
+        "image AS image_url",
+        "rating.rate AS rating_rate",
+        "rating.count AS rating_count",
         *version_columns(raw),
-        band.alias("price_band"),
+        f"CASE {bands} ELSE '{TOP_PRICE_BAND}' END AS price_band",
     )
 
 
 def users(raw: DataFrame) -> DataFrame:
     """One row per user and snapshot, with a region. Invalid e-mail addresses are flagged, not refused."""
-    return _clean_users(_winners(raw, "users"))
+    return _clean_users(_winners(raw, "users"), version_columns(raw))
 
 
 def current_users(raw: DataFrame) -> DataFrame:
     """Each user's newest row of `users`, found in one shuffle instead of two."""
-    valid = raw.where(satisfies(RECORD_RULES["users"]))
-    return _clean_users(latest_per(valid, ["id"], ["snapshot_date", *version_columns(raw)]))
+    version = version_columns(raw)
+    return _clean_users(latest_per(valid_records(raw, "users"), ["id"], ["snapshot_date", *version]), version)
 
 
 def cart_versions(raw: DataFrame) -> DataFrame:
-    """The winning version of each cart and snapshot, with its unchecked `entries`."""
-    return _winners(raw, "carts").select(
-        F.col("id").alias("cart_id"),
+    """The winning version of each cart and snapshot, with one of its nested `lines` per product.
+
+    Invalid entries are dropped, and a product listed twice is summed. A cart left without lines stays,
+    because it still outranks its older versions.
+    """
+    entries = f"filter(coalesce(products, array()), entry -> {all_of(ENTRY_RULES)})"
+    carts = _winners(raw, "carts").selectExpr(
+        "id AS cart_id",
         "snapshot_date",
-        F.col("userid").alias("user_id"),
-        leading_day("date").alias("cart_date"),
-        F.col("products").alias("entries"),
+        "userid AS user_id",
+        "date AS cart_date",
+        f"cast({entries} AS array<struct<product_id: bigint, quantity: bigint>>) AS lines",
         *version_columns(raw),
     )
+    return carts.withColumns(
+        {"cart_date": leading_day("cart_date"), "lines": sum_by_key("lines", "product_id", "quantity")}
+    )
 
 
-def cart_items(versions: DataFrame) -> DataFrame:
-    """One line per cart, product and snapshot of `cart_versions`. A product listed twice is summed.
+def cart_items(versions: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """One line per cart, product and snapshot of `cart_versions`, with any further `carried` columns of the cart."""
+    # Ahead of an inner explode Spark would add a filter for empty lists, and work out the lists again for it.
+    lines = versions.selectExpr("*", "inline_outer(lines)").where("product_id IS NOT NULL")
+    return lines.selectExpr("cart_id", "product_id", "snapshot_date", "user_id", "cart_date", "quantity", *carried)
 
-    The versions are already partitioned by cart and snapshot, so the sum needs no shuffle of its own.
-    """
-    entries = versions.withColumn("entry", F.explode("entries")).where(satisfies(ENTRY_RULES))
-    line = ["cart_id", F.col("entry.productid").alias("product_id"), "snapshot_date", "user_id", "cart_date"]
-    return entries.groupBy(*line).agg(F.sum("entry.quantity").alias("quantity"))
 
-
-def carts(items: DataFrame) -> DataFrame:
-    """One header per cart and snapshot that has lines."""
-    return (
-        items.groupBy("cart_id", "snapshot_date", "user_id", "cart_date")
-        .agg(F.count("*").alias("n_distinct_products"), F.sum("quantity").alias("total_quantity"))
-        .withColumn("cart_month", month_of("cart_date"))
-    )
+def carts(versions: DataFrame, carried: Sequence[str] = (), keep_empty: bool = False) -> DataFrame:
+    """One header per cart and snapshot of `cart_versions`; by default only for those that have lines."""
+    headers = versions.selectExpr(
+        "cart_id",
+        "snapshot_date",
+        "user_id",
+        "cart_date",
+        "bigint(size(lines)) AS n_distinct_products",
+        "aggregate(lines.quantity, 0L, (total, quantity) -> total + quantity) AS total_quantity",
+        *carried,
+    ).withColumn("cart_month", month_of("cart_date"))
+    return headers if keep_empty else headers.where("n_distinct_products > 0")
 
 
 def _winners(raw: DataFrame, domain: str) -> DataFrame:
-    return latest_per(raw.where(satisfies(RECORD_RULES[domain])), ["id", "snapshot_date"], version_columns(raw))
+    return latest_per(valid_records(raw, domain), ["id", "snapshot_date"], version_columns(raw))
 
 
-def _clean_users(winners: DataFrame) -> DataFrame:
-    flat = winners.select(
-        F.col("id").alias("user_id"),
+def _clean_users(winners: DataFrame, version: list[str]) -> DataFrame:
+    regions = " ".join(f"WHEN zipcode RLIKE '^[{digits}]' THEN '{region}'" for region, digits in REGIONS.items())
+    flat = winners.selectExpr(
+        "id AS user_id",
         "snapshot_date",
-        F.lower(F.trim("email")).alias("email"),
+        "lower(trim(email)) AS email",
         "username",
-        F.initcap(F.trim("name.firstname")).alias("first_name"),
-        F.initcap(F.trim("name.lastname")).alias("last_name"),
+        "initcap(trim(name.firstname)) AS first_name",
+        "initcap(trim(name.lastname)) AS last_name",
         "phone",
-        F.initcap(F.trim("address.city")).alias("city"),
-        F.trim("address.street").alias("street"),
-        F.col("address.number").alias("street_number"),
-        F.trim("address.zipcode").alias("zipcode"),
-        _coordinate(F.col("address.geolocation.lat")).alias("latitude"),
-        _coordinate(F.col("address.geolocation.long")).alias("longitude"),
-        *version_columns(winners),
+        "initcap(trim(address.city)) AS city",
+        "trim(address.street) AS street",
+        "address.number AS street_number",
+        "trim(address.zipcode) AS zipcode",
+        "address.geolocation.lat AS latitude",
+        "address.geolocation.long AS longitude",
+        *version,
     )
-    first_digit = F.substring("zipcode", 1, 1)
-    regions = [F.when(first_digit.isin(*digits), region) for region, digits in REGIONS.items()]
     return flat.withColumns(
         {
+            "latitude": decimal_or_null("latitude"),
+            "longitude": decimal_or_null("longitude"),
             "full_name": F.concat_ws(" ", "first_name", "last_name"),
             "email_is_valid": matches_whole(F.col("email"), EMAIL_PATTERN),
-            "us_region": F.coalesce(*regions, F.lit(UNKNOWN_REGION)),
+            "us_region": F.expr(f"CASE {regions} ELSE '{UNKNOWN_REGION}' END"),
         }
     )
-
-
-def _coordinate(text: Column) -> Column:
-    return F.when(matches_whole(text, DECIMAL_PATTERN), text.try_cast("double"))

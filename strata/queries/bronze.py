@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,12 +47,12 @@ def bronze_ingest_inferred_schema(spark: SparkSession, data_dir: str) -> DataFra
     return bronze.open_records(zone.read(), bronze_job.MANUAL_BATCH, RUN_TIME).drop("record").limit(0)
 
 
-def bronze_insert_only_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load what came before February, merge in an overlapping load of everything, and tell which step stored what."""
+def bronze_insert_only_merge(spark: SparkSession, data_dir: str, cutoff: datetime = FEBRUARY) -> DataFrame:
+    """Load what came before a cutoff, merge in an overlapping load of everything, and tell which step stored what."""
     warehouse = Warehouse.scratch(spark)
 
     def load_twice(domain: str, records: DataFrame) -> DataFrame:
-        for step, delivered in enumerate([records.where(F.col("loaded_at") < FEBRUARY), records], start=1):
+        for step, delivered in enumerate([records.where(F.col("loaded_at") < cutoff), records], start=1):
             bronze_job.merge_delivered(warehouse, domain, delivered.withColumn("load_step", F.lit(step)))
         return warehouse.read(BRONZE[domain])
 
@@ -60,11 +61,11 @@ def bronze_insert_only_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.stacked(merged, "record_no", "id", "snapshot_date", "ingestion_ts", "batch_id", "load_step")
 
 
-def schema_add_column(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_add_column(spark: SparkSession, data_dir: str, cutoff: datetime = FIRST_FILES_UNTIL) -> DataFrame:
     """Store the early product records, add the column `margin`, append the later ones, and read all as one table."""
     warehouse = Warehouse.scratch(spark)
     objects = read_table(spark, data_dir, "landing_objects").where(is_json_object("products"))
-    is_early = F.col("last_modified") < FIRST_FILES_UNTIL
+    is_early = F.col("last_modified") < cutoff
     fields = api_record_type("products")
 
     def append(step: int, files: DataFrame) -> None:
@@ -76,7 +77,8 @@ def schema_add_column(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.add_column(_PRODUCT_DELIVERIES, "margin", DoubleType())
     fields.add("margin", DoubleType())
     append(2, objects.where(~is_early))
-    return warehouse.read(_PRODUCT_DELIVERIES).select("source_file", "snapshot_date", "id", "price", "margin", "load_step")
+    deliveries = warehouse.read(_PRODUCT_DELIVERIES)
+    return deliveries.select("source_file", "snapshot_date", "id", "price", "margin", "load_step")
 
 
 def _ingested(spark: SparkSession, data_dir: str, domain: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The dates that the ready-made runs use, and their shared setup."""
+"""The default dates of the ready-made runs, and their shared setup."""
 
 from __future__ import annotations
 
@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.dates import weekly_dates
 from strata.jobs.silver import upsert_records
-from strata.plans.layers import Layers
-from strata.session import run_concurrently, scratch_folder
+from strata.plans.layers import Layers, StoredLayers
+from strata.scratch import scratch_folder
+from strata.session import run_concurrently
 from strata.sources.dataset import read_raw
 from strata.sources.raw_zone import RawZone
 from strata.sources.tables import BRONZE, Table
 from strata.sources.warehouse import Warehouse
 
+# What a report reads: a folder of source tables, or a loaded warehouse.
+Source = str | Warehouse
+
 
 def midnight(year: int, month: int, day: int) -> datetime:
     """The start of a UTC day."""
@@ -24,20 +28,18 @@ def midnight(year: int, month: int, day: int) -> datetime:
 
 
 # The weekly snapshots that should exist.
-SCHEDULE = weekly_dates(date(2026, 3, 30), 26)
+SCHEDULE = tuple(weekly_dates(date(2026, 3, 30), 26))
 # A fixed clock, so that files whose key has no date land in the same snapshot on every run.
 RUN_TIME = midnight(2026, 5, 1)
 # Where runs that load in two steps cut the history: two load times, and one file time.
 FEBRUARY = midnight(2026, 2, 1)
 MARCH = midnight(2026, 3, 1)
 FIRST_FILES_UNTIL = midnight(2026, 3, 10)
-# Streams get the history in this many parts, and are stopped and resumed between them.
-N_DELIVERIES = 3
 
 
-def layers_of(spark: SparkSession, data_dir: str, *domains: str) -> Layers:
-    """Lazy Silver and Gold over the given domains, or over all."""
-    return Layers(read_raw(spark, data_dir, *domains))
+def layers_of(spark: SparkSession, source: Source, *domains: str) -> Layers:
+    """A warehouse's stored layers, or lazy ones over a folder's records of the given domains, by default of all."""
+    return StoredLayers(source) if isinstance(source, Warehouse) else Layers(read_raw(spark, source, *domains))
 
 
 def scratch_zone(spark: SparkSession) -> RawZone:
@@ -45,18 +47,18 @@ def scratch_zone(spark: SparkSession) -> RawZone:
     return RawZone(spark, scratch_folder(spark, "raw"))
 
 
-def stored(table: Table, rows: DataFrame) -> DataFrame:
-    """Build one table in a fresh warehouse and read it back, with the columns in their original order."""
-    warehouse = Warehouse.scratch(rows.sparkSession)
+def stored(table: Table, rows: DataFrame, source: Source | None = None) -> DataFrame:
+    """Build one table and read it back: in the `source` if that is a warehouse, and otherwise in a fresh one."""
+    warehouse = source if isinstance(source, Warehouse) else Warehouse.scratch(rows.sparkSession)
     warehouse.replace(table, rows)
-    return warehouse.read(table).select(*rows.columns)
+    return warehouse.read(table)
 
 
-def silver_warehouse(raw: Mapping[str, DataFrame], with_bronze: bool = False) -> Warehouse:
+def silver_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame], with_bronze: bool = False) -> Warehouse:
     """A fresh warehouse with Silver loaded from `raw`, and optionally `raw` itself, unchanged, as Bronze."""
-    warehouse = Warehouse.scratch(next(iter(raw.values())).sparkSession)
+    warehouse = Warehouse.scratch(spark)
     steps = [partial(upsert_records, warehouse, domain, records) for domain, records in raw.items()]
     if with_bronze:
         steps += [partial(warehouse.replace, BRONZE[domain], records) for domain, records in raw.items()]
-    run_concurrently(warehouse.spark, steps)
+    run_concurrently(spark, steps)
     return warehouse

@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import customers
-from strata.queries.common import layers_of
+from strata.queries.common import Source, layers_of
 
 
-def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score every customer from 1 to 5 on how recently, how often and how much they bought."""
-    return customers.rfm_scores(customers.activity(layers_of(spark, data_dir, "products", "carts").priced_lines))
+    return customers.rfm_scores(customers.activity(layers_of(spark, source, "products", "carts").priced_lines))
 
 
-def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how many customers of each first-purchase month come back."""
-    return customers.cohort_retention(layers_of(spark, data_dir, "carts").cart_items)
+    return customers.cohort_retention(layers_of(spark, source, "carts").cart_items)
 
 
-def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Group the accounts of one person through chains of shared e-mail addresses and phones."""
-    return customers.identity_clusters(layers_of(spark, data_dir, "users").dim_users)
+    return customers.identity_clusters(layers_of(spark, source, "users").dim_users)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,28 +69,27 @@ def gold_product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_build_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver, rebuild all of Gold from it, and report control totals."""
-    warehouse = silver_warehouse(read_raw(spark, data_dir))
+    warehouse = silver_warehouse(spark, read_raw(spark, data_dir))
     gold.rebuild(warehouse)
     return gold.control_totals(warehouse)
 
 
-def gold_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the category sales of the carts loaded before March, then replace only the months that later carts touch."""
+def gold_month_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = MARCH) -> DataFrame:
+    """Store the category sales of carts loaded before a cutoff, then replace only the months later carts touch."""
     warehouse, layers = Warehouse.scratch(spark), layers_of(spark, data_dir, "products", "carts")
-    carts, is_early = layers.raw["carts"], F.col("loaded_at") < MARCH
-    first = Layers({**layers.raw, "carts": carts.where(is_early)}).category_sales
-    warehouse.replace(tables.CATEGORY_SALES, first)
+    carts, is_early = layers.raw["carts"], F.col("loaded_at") < cutoff
+    warehouse.replace(tables.CATEGORY_SALES, Layers({**layers.raw, "carts": carts.where(is_early)}).category_sales)
     touched = gold.months_of(carts.where(~is_early))
-    gold.refresh_category_months(warehouse, touched, layers.cart_items, layers.products, layers.dim_products)
-    is_refreshed = F.col("snapshot_month").isin(touched).alias("is_refreshed")
-    return warehouse.read(tables.CATEGORY_SALES).select(*first.columns, is_refreshed)
+    gold.refresh_category_months(warehouse, touched, layers.cart_items, layers.price_list)
+    return warehouse.read(tables.CATEGORY_SALES).withColumn("is_refreshed", F.col("snapshot_month").isin(touched))
 
 
 def view_customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and read the view of every buying customer's name, region, carts and revenue."""
     warehouse, layers = Warehouse.scratch(spark), layers_of(spark, data_dir)
     warehouse.replace(tables.DIM_USERS, layers.dim_users)
-    warehouse.replace(tables.FACT, fact_cart_items(layers.priced_lines, warehouse.read(tables.DIM_USERS)))
+    user_dimension = warehouse.read(tables.DIM_USERS)
+    warehouse.replace(tables.FACT, fact_cart_items(layers.cart_items, layers.price_list, user_dimension))
     return spark.table(views.publish_view(warehouse, views.CUSTOMER_360))
 
 
@@ -101,6 +102,6 @@ def view_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adhoc_sql_over_layers(spark: SparkSession, data_dir: str, query: str = CATEGORY_SCORECARD_SQL) -> DataFrame:
     """Store all three layers and run SQL over them; by default, each category's way from delivery to revenue."""
-    warehouse = silver_warehouse(read_raw(spark, data_dir), with_bronze=True)
+    warehouse = silver_warehouse(spark, read_raw(spark, data_dir), with_bronze=True)
     gold.rebuild(warehouse)
     return views.run_sql(warehouse, query)

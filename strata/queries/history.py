@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from strata.functions import money
 from strata.jobs.publish import audit_and_publish
 from strata.operators.joins import union_all
 from strata.plans import history
-from strata.queries.common import FEBRUARY, MARCH, RUN_TIME, layers_of, midnight
+from strata.queries.common import FEBRUARY, MARCH, RUN_TIME, Source, layers_of, midnight
 from strata.session import run_concurrently, small_frame
 from strata.sources.dataset import read_raw
 from strata.sources.tables import FACT, PRODUCTS
@@ -22,10 +22,10 @@ FACT_COMMITS = (midnight(2026, 1, 1), MARCH, RUN_TIME)
 FACT_AS_OF = midnight(2026, 4, 15)
 
 
-def branch_audit_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def branch_audit_publish(spark: SparkSession, data_dir: str, cutoff: datetime = FEBRUARY) -> DataFrame:
     """Offer main an uncleaned and then a cleaned product table, each on its own branch, and report both audits."""
     main, layers = Warehouse.scratch(spark), layers_of(spark, data_dir, "products")
-    main.replace(PRODUCTS, layers.loaded_before(FEBRUARY).products)
+    main.replace(PRODUCTS, layers.loaded_before(cutoff).products)
     offers = {"unchecked": layers.raw["products"].withColumnRenamed("id", "product_id"), "cleaned": layers.products}
     attempts = []
     for attempt, (name, rows) in enumerate(offers.items(), start=1):
@@ -42,12 +42,12 @@ def branch_audit_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def branch_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the fact of all loads, on a work branch, differs from main's fact of the loads before March."""
+def branch_compare(spark: SparkSession, data_dir: str, cutoff: datetime = MARCH) -> DataFrame:
+    """Show how the fact of all loads, on a work branch, differs from main's fact of the loads before a cutoff."""
     main, layers = Warehouse.scratch(spark), layers_of(spark, data_dir)
     work = main.on_branch("work")
     run_concurrently(
-        spark, [lambda: main.replace(FACT, layers.loaded_before(MARCH).fact), lambda: work.replace(FACT, layers.fact)]
+        spark, [lambda: main.replace(FACT, layers.loaded_before(cutoff).fact), lambda: work.replace(FACT, layers.fact)]
     )
     return history.fact_differences(main.read(FACT), work.read(FACT))
 
@@ -63,35 +63,39 @@ def time_travel_fact(spark: SparkSession, data_dir: str) -> DataFrame:
         "current": warehouse.version(FACT),
     }
     lines = union_all(
-        warehouse.read_version(FACT, version).withColumns({"read_as": F.lit(how), "version_no": F.lit(version.version_no)})
+        warehouse.read_version(FACT, version).withColumns(
+            {"read_as": F.lit(how), "version_no": F.lit(version.version_no)}
+        )
         for how, version in served.items()
     )
     return lines.groupBy("read_as", "snapshot_month", "version_no").agg(
-        F.count("*").alias("n_lines"), F.sum("quantity").alias("units_sold"), money.total("line_revenue").alias("revenue")
+        F.count("*").alias("n_lines"),
+        F.sum("quantity").alias("units_sold"),
+        money.total("line_revenue").alias("revenue"),
     )
 
 
-def catalog_as_of_date(spark: SparkSession, data_dir: str, day: date = CATALOG_DAY) -> DataFrame:
+def catalog_as_of_date(spark: SparkSession, source: Source, day: date = CATALOG_DAY) -> DataFrame:
     """Show the product catalog as it was on a day between snapshots."""
-    return history.catalog_as_of(layers_of(spark, data_dir, "products").products, day)
+    return history.catalog_as_of(layers_of(spark, source, "products").products, day)
 
 
-def table_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_load_history(spark: SparkSession, source: Source) -> DataFrame:
     """List each raw table's loads in order, with what each added."""
-    return history.load_history(read_raw(spark, data_dir))
+    return history.load_history(layers_of(spark, source).raw)
 
 
-def user_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_address_history(spark: SparkSession, source: Source) -> DataFrame:
     """Collapse the weekly user snapshots into addresses with validity periods."""
-    return history.address_history(layers_of(spark, data_dir, "users").users)
+    return history.address_history(layers_of(spark, source, "users").users)
 
 
-def catalog_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_change_feed(spark: SparkSession, source: Source) -> DataFrame:
     """Derive added, removed and changed products from consecutive catalog snapshots."""
-    return history.catalog_changes(layers_of(spark, data_dir, "products").products)
+    return history.catalog_changes(layers_of(spark, source, "products").products)
 
 
-def fact_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_point_in_time(spark: SparkSession, source: Source) -> DataFrame:
     """Price and locate every cart line with what was known at its snapshot."""
-    layers = layers_of(spark, data_dir)
+    layers = layers_of(spark, source)
     return history.point_in_time_fact(layers.cart_items, layers.products, layers.users)

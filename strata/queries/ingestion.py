@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.jobs import landing as landing_job
 from strata.plans import ingestion, landing
 from strata.queries.common import RUN_TIME, scratch_zone
-from strata.session import materialized
+from strata.scratch import materialized
 from strata.sources.dataset import read_table
 from strata.sources.tables import RAW_ZONE_POLLS
 from strata.sources.warehouse import Warehouse
@@ -30,10 +30,15 @@ def request_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.fulfilment(requests, read_table(spark, data_dir, "api_responses"))
 
 
+def api_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the exact median, 95th and 99th percentile of the time to a successful response, per month and domain."""
+    return ingestion.latency_percentiles(read_table(spark, data_dir, "api_responses"))
+
+
 def landing_notification_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group landed files into bins at most 20 seconds old, one notification each."""
-    checked, _ = materialized(ingestion.checked_responses(read_table(spark, data_dir, "api_responses")))
-    landed, _ = materialized(ingestion.fresh_payloads(checked))
+    checked = materialized(ingestion.checked_responses(read_table(spark, data_dir, "api_responses")))
+    landed = materialized(ingestion.fresh_payloads(checked))
     return ingestion.notification_bins(landed, read_table(spark, data_dir, "ingest_requests"))
 
 
@@ -49,6 +54,11 @@ def landing_scan_new_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(RAW_ZONE_POLLS)
 
 
+def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take stock of the raw zone: files, bytes, records, unreadable files and repeats per domain and snapshot."""
+    return landing.inventory(read_table(spark, data_dir, "landing_objects"))
+
+
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every field and JSON type in the raw files, and the snapshots between which it occurs."""
     return landing.schema_drift(read_table(spark, data_dir, "landing_objects"), RUN_TIME)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +27,11 @@ def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.by_month_category_region(warehouse.read(tables.FACT))
 
 
-def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_restart(spark: SparkSession, data_dir: str, cutoff: datetime = FIRST_FILES_UNTIL) -> DataFrame:
     """Finish one load, stop a second after Bronze and the Silver products, resume it, and count every table."""
     warehouse, zone = Warehouse.scratch(spark), scratch_zone(spark)
     objects = read_table(spark, data_dir, "landing_objects")
-    is_early = F.col("last_modified") < FIRST_FILES_UNTIL
+    is_early = F.col("last_modified") < cutoff
     zone.put(objects.where(is_early))
     medallion.run(zone, warehouse, "first", RUN_TIME)
     zone.put(objects.where(~is_early))
@@ -38,12 +39,13 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         medallion.run(zone, warehouse, "second", RUN_TIME, lambda step: step in ("silver.users", "silver.carts"))
     medallion.run(zone, warehouse, "second", RUN_TIME)
 
+    n_first_batch = F.count_if(F.col("batch_id") == "first")
     return union_all(
         warehouse.read(table).agg(
             F.lit(table.layer).alias("layer"),
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("n_rows"),
-            (F.count_if(F.col("batch_id") == "first") if table.layer == "bronze" else F.lit(None)).alias("n_first_batch"),
+            (n_first_batch if table.layer == "bronze" else F.lit(None)).alias("n_first_batch"),
             (money.total("line_revenue") if table == tables.FACT else F.lit(None)).alias("revenue"),
         )
         for table in tables.MEDALLION

@@ -3,49 +3,53 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.models import categories, demand, recommendations, segments
 from strata.plans.customers import activity
-from strata.queries.common import MARCH, SCHEDULE, layers_of, stored
-from strata.session import materialized
+from strata.queries.common import SCHEDULE, Source, layers_of, stored
+from strata.scratch import materialized
 from strata.sources.tables import SEGMENT_MODEL
 
 log = logging.getLogger(__name__)
 
+HELD_OUT_FROM = date(2026, 3, 1)
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Learn and store five customer segments, and assign every customer with the stored model."""
-    customers = activity(layers_of(spark, data_dir, "products", "carts").priced_lines)
-    return segments.assign(customers, stored(SEGMENT_MODEL, segments.fit(customers)))
+    customers = activity(layers_of(spark, source, "products", "carts").priced_lines)
+    return segments.assign(customers, stored(SEGMENT_MODEL, segments.fit(customers), source))
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer each customer five new products from the carts before March, and log the later hits beside the baseline's."""
-    items = layers_of(spark, data_dir, "carts").cart_items
-    is_known = F.col("snapshot_date") < MARCH.date()
+def product_recommendations(spark: SparkSession, source: Source, cutoff: date = HELD_OUT_FROM) -> DataFrame:
+    """Offer each customer five new products from the carts before a day, and log later hits beside a baseline's."""
+    items = layers_of(spark, source, "carts").cart_items
+    is_known = F.col("snapshot_date") < cutoff
     recommender = recommendations.Recommender(items.where(is_known))
-    offers, _ = materialized(recommender.recommend())
+    offers = materialized(recommender.recommend())
     hits = recommendations.count_hits(items.where(~is_known), model=offers, baseline=recommender.most_popular())
     log.info("recommendations had %(model)d hits; offering the most popular products had %(baseline)d", hits)
     return offers
 
 
-def product_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_category_prediction(spark: SparkSession, source: Source) -> DataFrame:
     """Predict every product's category from its text alone, and log the accuracy on labels left out."""
-    predictions, _ = materialized(categories.predict(layers_of(spark, data_dir, "products").products))
+    predictions = materialized(categories.predict(layers_of(spark, source, "products").products))
     log.info("leave-one-out accuracy: %s", categories.accuracy(predictions))
     return predictions
 
 
-def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_demand_forecast(spark: SparkSession, source: Source, weeks: Sequence[date] = SCHEDULE) -> DataFrame:
     """Forecast each category's units for the last four weeks, beside what happened."""
-    return demand.forecast(layers_of(spark, data_dir, "products", "carts").priced_lines, SCHEDULE)
+    return demand.forecast(layers_of(spark, source, "products", "carts").priced_lines, weeks)
 
 
-def category_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_price_elasticity(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate per category how the quantity in a cart answers to a product's price."""
-    layers = layers_of(spark, data_dir, "products", "carts")
+    layers = layers_of(spark, source, "products", "carts")
     return demand.price_elasticity(layers.cart_items, layers.products)

@@ -21,3 +21,8 @@ def metric_gauge_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each service's up and down samples into outage periods."""
     return monitoring.outages(read_table(spark, data_dir, "metric_samples"))
+
+
+def service_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each monitored target's share of up samples per hour, and whether it met the availability objective."""
+    return monitoring.availability(read_table(spark, data_dir, "metric_samples"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.jobs import checks, gold
 from strata.plans import quality
-from strata.queries.common import SCHEDULE, layers_of, silver_warehouse
+from strata.queries.common import SCHEDULE, Source, layers_of, silver_warehouse
 from strata.session import small_frame
 from strata.sources import tables
 from strata.sources.dataset import read_raw
@@ -15,7 +17,7 @@ from strata.sources.dataset import read_raw
 
 def smoke_check_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that all 13 tables exist and hold rows, once before Gold is built and once after."""
-    warehouse = silver_warehouse(read_raw(spark, data_dir), with_bronze=True)
+    warehouse = silver_warehouse(spark, read_raw(spark, data_dir), with_bronze=True)
     found = [("before_gold", *status) for status in checks.table_statuses(warehouse)]
     gold.rebuild(warehouse)
     found += [("after_gold", *status) for status in checks.table_statuses(warehouse)]
@@ -26,27 +28,37 @@ def smoke_check_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that break Silver's rules, in the raw tables and in the stored Silver tables."""
     raw = read_raw(spark, data_dir)
-    built = map(silver_warehouse(raw).read, (tables.PRODUCTS, tables.CART_ITEMS, tables.USERS))
+    built = map(silver_warehouse(spark, raw).read, (tables.PRODUCTS, tables.CART_ITEMS, tables.USERS))
     return quality.raw_rule_violations(raw).unionByName(quality.rule_violations("silver", *built))
 
 
-def bronze_volumetry(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_volumetry(spark: SparkSession, source: Source) -> DataFrame:
     """Count the loaded rows per domain and snapshot."""
-    return quality.volumetry(read_raw(spark, data_dir))
+    return quality.volumetry(layers_of(spark, source).raw)
 
 
-def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_coverage(spark: SparkSession, source: Source, schedule: Sequence[date] = SCHEDULE) -> DataFrame:
     """Find snapshots that are missing from the weekly schedule, outside it, or delivered late."""
-    return quality.snapshot_coverage(read_raw(spark, data_dir), SCHEDULE)
+    return quality.snapshot_coverage(layers_of(spark, source).raw, schedule)
+
+
+def snapshot_volume_alerts(spark: SparkSession, source: Source) -> DataFrame:
+    """Flag snapshots whose number of entities is more than a quarter off the median of the four before."""
+    return quality.volume_alerts(layers_of(spark, source).entities)
+
+
+def raw_field_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """Count null, blank and padded values of every source field per snapshot, to see a field go bad."""
+    return quality.field_profile(layers_of(spark, source).raw)
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Account for every raw row as copied, refused, superseded, emptied or kept."""
-    layers = layers_of(spark, data_dir)
-    return quality.reconciliation(layers.raw, {"products": layers.products, "users": layers.users, "carts": layers.carts})
+    layers = layers_of(spark, source)
+    return quality.reconciliation(layers.raw, layers.entities)
 
 
-def referential_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def referential_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Find the products and users that cart lines name but their snapshot lacks."""
-    layers = layers_of(spark, data_dir)
+    layers = layers_of(spark, source)
     return quality.referential_gaps(layers.cart_items, layers.products, layers.users)

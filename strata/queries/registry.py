@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.queries import (
     bronze,
+    carts,
     customers,
     gold,
     history,
@@ -22,17 +23,22 @@ from strata.queries import (
     silver,
     streams,
 )
+from strata.queries.common import Source
 
-_MODULES = (
-    ingestion, bronze, silver, gold, loads, quality, history, reports, sales, customers, models, monitoring, streams,
-)
+_LOADING = (ingestion, bronze, silver, gold, loads, streams)
+_ANALYSIS = (quality, history, reports, sales, carts, customers, models, monitoring)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the query modules, by its name."""
     return {
         name: member
-        for module in _MODULES
+        for module in (*_LOADING, *_ANALYSIS)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def warehouse_reports() -> dict[str, Callable[[SparkSession, Source], DataFrame]]:
+    """The queries that also run on a loaded warehouse."""
+    return {name: query for name, query in all_queries().items() if "source" in inspect.signature(query).parameters}

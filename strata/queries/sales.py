@@ -1,60 +1,61 @@
-"""Sales and basket analyses."""
+"""Sales and assortment analyses."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import baskets, sales
-from strata.queries.common import layers_of, stored
+from strata.plans import products, sales
+from strata.queries.common import Source, layers_of, stored
 from strata.sources.tables import BUYER_SKETCHES
 
 
-def sales_latest_in_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_latest_in_month(spark: SparkSession, source: Source) -> DataFrame:
     """Report monthly category sales with each cart counted once a month."""
-    return sales.latest_in_month(layers_of(spark, data_dir, "products", "carts").priced_lines)
+    return sales.latest_in_month(layers_of(spark, source, "products", "carts").priced_lines, ["category"])
 
 
-def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_basket_trend(spark: SparkSession, source: Source) -> DataFrame:
+    """Report the true average basket per month: a cart counts once, whatever its categories and snapshots."""
+    return sales.latest_in_month(layers_of(spark, source, "products", "carts").priced_lines)
+
+
+def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Give sales with exact distinct counts for every combination of month, category and region."""
-    return sales.cube(layers_of(spark, data_dir).fact)
+    return sales.cube(layers_of(spark, source).fact)
 
 
-def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_per_category(spark: SparkSession, source: Source) -> DataFrame:
     """List the five best-earning products of each category and month."""
-    return sales.top_products_per_category(layers_of(spark, data_dir, "products", "carts").priced_lines)
+    return sales.top_products_per_category(layers_of(spark, source, "products", "carts").priced_lines)
 
 
-def revenue_price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_price_volume_bridge(spark: SparkSession, source: Source) -> DataFrame:
     """Explain each category's monthly revenue change by volume, price, new and lost products."""
-    return sales.price_volume_bridge(layers_of(spark, data_dir, "products", "carts").priced_lines)
+    return sales.price_volume_bridge(layers_of(spark, source, "products", "carts").priced_lines)
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, source: Source) -> DataFrame:
     """Store a sketch per category and month, and estimate distinct carts and customers at four levels from those."""
-    lines = layers_of(spark, data_dir, "products", "carts").priced_lines
-    return sales.distinct_buyers(stored(BUYER_SKETCHES, sales.buyer_sketches(lines)))
+    lines = layers_of(spark, source, "products", "carts").priced_lines
+    return sales.distinct_buyers(stored(BUYER_SKETCHES, sales.buyer_sketches(lines), source))
 
 
-def approx_cart_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cart_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the median and upper quantiles of cart value per month and region."""
-    return sales.cart_value_quantiles(layers_of(spark, data_dir).fact)
+    return sales.cart_value_quantiles(layers_of(spark, source).fact)
 
 
-def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_best_sellers(spark: SparkSession, source: Source) -> DataFrame:
     """Find the products that make up about one percent or more of a month's cart lines."""
-    return sales.best_sellers(layers_of(spark, data_dir, "carts").cart_items)
-
-
-def basket_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find products that are bought together, with support, confidence and lift."""
-    return baskets.product_pairs(layers_of(spark, data_dir, "carts").cart_items)
+    return sales.best_sellers(layers_of(spark, source, "carts").cart_items)
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all bundles of products, of any size, that are often in one cart."""
-    return baskets.frequent_sets(layers_of(spark, data_dir, "carts").cart_items)
+def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
+    """Class products as A, B or C by whether they make up the first 80%, the next 15% or the rest of revenue."""
+    return products.abc_classes(layers_of(spark, source, "products", "carts").priced_lines)
 
 
-def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank products by how central they are among products bought together."""
-    return baskets.copurchase_rank(layers_of(spark, data_dir, "carts").cart_items)
+def price_promotions(spark: SparkSession, source: Source) -> DataFrame:
+    """Find one-snapshot price offers, with the product's units in carts before, during and after each."""
+    layers = layers_of(spark, source, "products", "carts")
+    return products.promotions(layers.cart_items, layers.products)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.jobs import silver
 from strata.queries.common import FEBRUARY, silver_warehouse
-from strata.session import materialized
+from strata.scratch import materialized
 from strata.sources import tables
 from strata.sources.dataset import read_raw, read_table
 from strata.sources.warehouse import Warehouse
@@ -33,13 +35,13 @@ def silver_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded(spark, data_dir, "carts", tables.CARTS)
 
 
-def silver_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the products loaded before February, upsert only the rest, and tell what that did to each row."""
+def silver_incremental_upsert(spark: SparkSession, data_dir: str, cutoff: datetime = FEBRUARY) -> DataFrame:
+    """Store the products loaded before a cutoff, upsert only the rest, and tell what that did to each row."""
     records = read_table(spark, data_dir, "products_raw")
-    is_early = F.col("loaded_at") < FEBRUARY
+    is_early = F.col("loaded_at") < cutoff
     key = list(tables.PRODUCTS.key)
-    warehouse = silver_warehouse({"products": records.where(is_early)})
-    before, _ = materialized(
+    warehouse = silver_warehouse(spark, {"products": records.where(is_early)})
+    before = materialized(
         warehouse.read(tables.PRODUCTS).select(
             *key, F.col("record_no").alias("previous_record"), F.col("price").alias("previous_price")
         )
@@ -64,6 +66,4 @@ def silver_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loaded(spark: SparkSession, data_dir: str, domain: str, table: tables.Table) -> DataFrame:
-    warehouse = silver_warehouse(read_raw(spark, data_dir, domain))
-    rows = warehouse.read(table)
-    return rows.select(*table.key, *rows.drop(*table.key, "record_no", "processed_at").columns)
+    return silver_warehouse(spark, read_raw(spark, data_dir, domain)).read(table).drop("record_no", "processed_at")

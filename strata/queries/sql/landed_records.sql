@@ -1,19 +1,9 @@
-WITH files AS (
-    SELECT
-        *,
-        CASE WHEN json_valid(body) THEN if(json_type(body) = 'ARRAY', json_extract(body, '$[*]'), [json(body)]) END AS records
-    FROM landing_objects
-    WHERE regexp_full_match(object_key, '(?s)shop/(products|users|carts)/.*\.json')
-)
 SELECT
     object_key AS source_file,
     last_modified,
-    split_part(object_key, '/', 2) AS source_domain,
-    coalesce(try_cast(regexp_extract(object_key, 'snapshot_date=(\d{4}-\d\d-\d\d)', 1) AS DATE), DATE '2026-05-01') AS snapshot_date,
-    coalesce(
-        make_timestamptz(try_cast(regexp_extract(object_key, 'ingestion_ts=(\d+)', 1) AS BIGINT) * 1000),
-        TIMESTAMPTZ '2026-05-01 00:00:00+00'
-    ) AS ingestion_ts,
+    source_domain,
+    coalesce(snapshot_date, DATE '2026-05-01') AS snapshot_date,
+    coalesce(ingestion_ts, TIMESTAMPTZ '2026-05-01 00:00:00+00') AS ingestion_ts,
     unnest(records) AS record
-FROM files
-WHERE list_bool_and([json_type(element) = 'OBJECT' FOR element IN records])
+FROM landed_files
+WHERE source_domain IN ('products', 'users', 'carts')

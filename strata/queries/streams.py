@@ -7,13 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import gold, quality
-from strata.queries.common import N_DELIVERIES, RUN_TIME, scratch_zone, silver_warehouse
+from strata.queries.common import RUN_TIME, scratch_zone, silver_warehouse
+from strata.session import small_frame
 from strata.sources import tables
 from strata.sources.dataset import read_raw, read_table
 from strata.sources.warehouse import Warehouse
 from strata.streaming import layers, traffic
 from strata.streaming.runner import deliveries, replay
 
+N_DELIVERIES = 3
+
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw files into Bronze as they arrive, and count the stored records per domain and snapshot."""
@@ -21,10 +24,9 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for arrived in _arrivals(spark, data_dir, "landing_objects", "last_modified"):
         zone.put(arrived)
         layers.start_bronze(warehouse, zone, RUN_TIME).awaitTermination()
-    nothing = spark.createDataFrame([], "id bigint, snapshot_date date")
-    return quality.id_census(
-        {domain: warehouse.read(table) if warehouse.exists(table) else nothing for domain, table in tables.BRONZE.items()}
-    )
+    nothing = dict.fromkeys(tables.BRONZE, small_frame(spark, [], "id bigint, snapshot_date date"))
+    loaded = {domain: warehouse.read(table) for domain, table in tables.BRONZE.items() if warehouse.exists(table)}
+    return quality.id_census(nothing | loaded)
 
 
 def stream_payload_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +53,7 @@ def stream_dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly category sales current, taking back what corrected carts had added."""
-    warehouse = silver_warehouse(read_raw(spark, data_dir, "products"))
-    warehouse.replace(tables.DIM_PRODUCTS, gold.dim_products(warehouse.read(tables.PRODUCTS)))
+    warehouse = silver_warehouse(spark, read_raw(spark, data_dir, "products"))
     replay(partial(layers.start_category_sales, warehouse), _arrivals(spark, data_dir, "carts_raw", "loaded_at"))
     sales = warehouse.read(tables.CATEGORY_SALES)
     return sales.select("category", "snapshot_month", "n_carts", "n_customers", "units_sold", "revenue")

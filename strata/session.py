@@ -1,18 +1,15 @@
-"""Sessions, the cluster's shared scratch folder, and helpers for jobs that run in several steps."""
+"""Sessions with the library's settings, and two helpers for jobs that run in several steps."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
@@ -23,7 +20,9 @@ DEFAULT_SETTINGS = {
     # Split a hot join partition even where the next operator then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep small increments parallel: their cost is files written and rows exploded, not bytes read.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Rows are gathered by partition before a write, so a task meets few partitions and need not sort by them.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A JSON object that names a field twice is readable; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the legacy INT96 encoding, this one has Parquet statistics, so time filters skip row groups.
@@ -51,7 +50,7 @@ def with_defaults(spark: SparkSession) -> SparkSession:
     and lists folders directly, which on one machine is far quicker than launching jobs for it.
     """
     defaults = dict(DEFAULT_SETTINGS)
-    if _is_local(spark):
+    if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "10000"
     for key, value in defaults.items():
@@ -60,43 +59,9 @@ def with_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach: `spark.checkpoint.dir`.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not _is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="strata-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path below the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/strata-{label}-{uuid.uuid4().hex}"
-
-
-def write_counted(rows: DataFrame, write: Callable[[DataFrameWriter], None]) -> int:
-    """Run `write` on the rows' writer and return how many were written, without computing them twice."""
-    observation = Observation()
-    write(rows.observe(observation, F.count("*").alias("n_rows")).write)
-    return observation.get["n_rows"]
-
-
-def materialized(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Write `rows` to the shared folder and return them as read from there, with their number.
-
-    The copy outlives lost executors and later changes to the inputs. Unlike a checkpoint it has a
-    measured size, so the joins of an iteration are planned on facts rather than on compounding estimates.
-    """
-    folder = scratch_folder(rows.sparkSession, "step")
-    n_rows = write_counted(rows, lambda writer: writer.parquet(folder))
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder), n_rows
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
@@ -106,25 +71,8 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> Dat
     return spark.createDataFrame(table, schema)
 
 
-@contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` while several actions read them. Rows that the caller has cached stay cached."""
-    level = rows.storageLevel
-    if level.useMemory or level.useDisk:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent steps together and wait for all of them; then return their results or the first error."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
-
-
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,9 +1,13 @@
-"""Small metadata files, on whichever file system the session's Hadoop configuration names."""
+"""Folders and small metadata files, on whichever file system the session's Hadoop configuration names."""
 
 from __future__ import annotations
 
+import json
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -26,38 +30,79 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, resolved = _resolve(spark, folder)
+    return file_system.getContentSummary(resolved).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones aside; none if the folder is missing."""
     file_system, resolved = _resolve(spark, folder)
     if not file_system.exists(resolved):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(resolved))
-    return sorted(name for name in names if not name.startswith("."))
+    # Joined in the JVM, since fetching the entries one by one takes four round trips each.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(resolved))
+    lines = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
+    return sorted(name for name in map(posixpath.basename, lines) if not name.startswith((".", "_")))
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
-    file_system, resolved = _resolve(spark, path)
-    stream = file_system.open(resolved)
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield the path of a new folder with a random name in `parent`, and remove that new folder afterwards."""
+    folder = f"{parent}/strata-{uuid.uuid4().hex}"
+    file_system, resolved = _resolve(spark, folder)
+    file_system.mkdirs(resolved)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        yield folder
     finally:
-        stream.close()
+        file_system.delete(resolved, True)
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that readers see whole or not at all. An existing file is an error."""
-    file_system, target = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    if file_system.exists(target) or not file_system.rename(draft, target):
-        raise FileExistsError(path)
+@dataclass(frozen=True)
+class Journal:
+    """A folder of numbered JSON files that is only ever added to. Readers see an entry whole or not at all."""
+
+    spark: SparkSession
+    folder: str
+
+    def __len__(self) -> int:
+        return len(list_names(self.spark, self.folder))
+
+    def entries(self) -> list[dict]:
+        """All entries, oldest first."""
+        return [self._read(name) for name in list_names(self.spark, self.folder)]
+
+    def last(self) -> dict | None:
+        """The newest entry, if there is any."""
+        names = list_names(self.spark, self.folder)
+        return self._read(names[-1]) if names else None
+
+    def add(self, number: int, entry: dict) -> None:
+        """Write an entry. If its number is taken, another writer came first, and that is an error."""
+        file_system, target = _resolve(self.spark, f"{self.folder}/{number:09d}.json")
+        _, draft = _resolve(self.spark, f"{self.folder}/.{uuid.uuid4().hex}")
+        stream = file_system.create(draft, False)
+        try:
+            stream.write(json.dumps(entry).encode())
+        finally:
+            stream.close()
+        if file_system.exists(target) or not file_system.rename(draft, target):
+            raise FileExistsError(target.toString())
+
+    def _read(self, name: str) -> dict:
+        file_system, resolved = _resolve(self.spark, f"{self.folder}/{name}")
+        stream = file_system.open(resolved)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
 
 
 def _resolve(spark: SparkSession, path: str):
-    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    resolved = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

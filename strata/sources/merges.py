@@ -13,23 +13,23 @@ from pyspark.sql import functions as F
 
 from strata.operators.joins import lookup, union_all
 from strata.operators.ranking import latest_per
-from strata.session import persisted
+from strata.scratch import persisted
 from strata.sources.tables import Table
-from strata.sources.warehouse import Warehouse
+from strata.sources.warehouse import Warehouse, partitions_of
 
 
-def partitions_of(table: Table, rows: DataFrame) -> list:
-    """The days, months or buckets of a partitioned table that the rows fall in."""
-    return [value for (value,) in rows.select(table.partition_by).distinct().collect()]
+def insert_missing(warehouse: Warehouse, table: Table, rows: DataFrame, partitions: Collection | None = None) -> int:
+    """Append the rows whose key is not stored yet, and return their number. Stored rows never change.
 
-
-def insert_missing(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
-    """Append the rows whose key is not stored yet, and return their number. Stored rows never change."""
+    A caller that knows which `partitions` the rows fall in can name them and save a pass.
+    """
     if not warehouse.exists(table):
         return warehouse.replace(table, rows)
-    with persisted(rows):
-        stored = warehouse.read(table, partitions_of(table, rows) if table.partition_by else None)
-        return warehouse.append(table, lookup(rows, stored.select(*table.key), table.key, "left_anti"))
+    if table.partition_by and partitions is None:
+        with persisted(rows):
+            return insert_missing(warehouse, table, rows, partitions_of(table, rows))
+    stored_keys = warehouse.read(table, partitions).select(*table.key)
+    return warehouse.append(table, lookup(rows, stored_keys, table.key, "left_anti"))
 
 
 def upsert(
@@ -37,7 +37,7 @@ def upsert(
 ) -> None:
     """Insert new keys into a partitioned table, and replace a row only by one greater in the `version` columns.
 
-    A caller that knows the `partitions_of` the rows can pass them and save a pass.
+    A caller that knows which `partitions` the rows fall in can name them and save a pass.
     """
     if not warehouse.exists(table):
         warehouse.replace(table, rows)
@@ -47,17 +47,3 @@ def upsert(
     elif partitions:
         both = union_all([warehouse.read(table, partitions).withColumn("_is_stored", F.lit(True)), rows])
         warehouse.overwrite_partitions(table, latest_per(both, table.key, [*version, "_is_stored"]).drop("_is_stored"))
-
-
-def replace_groups(
-    warehouse: Warehouse, table: Table, rows: DataFrame, groups: DataFrame, partitions: Collection
-) -> None:
-    """Put `rows` in place of all stored rows of the `groups`, so that members a group has lost disappear.
-
-    `groups` holds the identifying columns of each group, and `partitions` covers all of them.
-    """
-    if not warehouse.exists(table):
-        warehouse.replace(table, rows)
-    elif partitions:
-        others = lookup(warehouse.read(table, partitions), groups, groups.columns, "left_anti")
-        warehouse.overwrite_partitions(table, union_all([others, rows]), partitions)

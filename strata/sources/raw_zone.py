@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from strata.sources import files
 from strata.sources.schemas import SOURCE_SYSTEM
 
+_KEY_FORMAT = f"{SOURCE_SYSTEM}/%s/snapshot_date=%s/ingestion_ts=%s/%s.json"
 # What is percent-escaped on the way from key to path: characters that Hadoop paths cannot hold, and
 # starts of names that would hide a file from Spark or lead out of the zone.
 _UNSAFE_IN_PATH = r"[^ -~]|[%:*?\[\]{}\\]|(?<![^/])[._/]|/\Z"
@@ -49,7 +50,12 @@ def object_key(domain: Column, snapshot: Column, fetched_at: Column, page: Colum
     """The key of a payload, or of one numbered page of it."""
     millis = F.unix_millis(fetched_at)
     name = F.concat_ws("_", domain, snapshot, millis, *([] if page is None else [page]))
-    return F.format_string(f"{SOURCE_SYSTEM}/%s/snapshot_date=%s/ingestion_ts=%s/%s.json", domain, snapshot, millis, name)
+    return F.format_string(_KEY_FORMAT, domain, snapshot, millis, name)
+
+
+def empty_objects(listing: DataFrame) -> DataFrame:
+    """The `object_key` and empty `body` of the listed JSON files without any content, which Spark's scans skip."""
+    return listing.where(is_json_object() & (F.col("n_bytes") == 0)).selectExpr("object_key", "'' AS body")
 
 
 @dataclass(frozen=True)
@@ -111,19 +117,17 @@ class RawZone:
 
         return self.spark.range(len(selectors)).mapInArrow(list_files, from_arrow_schema(_LISTING))
 
-    def read(self, domain: str | None = None, folders: Sequence[str] | None = None) -> DataFrame:
-        """The `object_key` and `body` of the JSON files of one domain, or of all. A missing folder has none.
+    def read(self, domain: str | None = None) -> DataFrame:
+        """The `object_key` and `body` of the JSON files of one domain, or of all. A missing folder has none."""
+        empty = empty_objects(self.listing(domain))
+        if not files.exists(self.spark, self._folder(domain)):
+            return empty
+        return self.read_folders([key_prefix(domain)]).unionByName(empty)
 
-        `folders` narrows the read to some of the snapshot folders that `listing` names.
-        """
-        if folders is None:
-            paths = [self._folder(domain)] if files.exists(self.spark, self._folder(domain)) else []
-        else:
-            paths = [f"{self.root}/{folder}" for folder in folders]
-        if not paths:
-            return self.spark.createDataFrame([], "object_key string, body string")
-        bodies = self._keyed(self.spark.read.format("text").load(paths, **_JSON_FILES))
-        return bodies.unionByName(self.empty_objects(domain))
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """Like `read`, for some of the folders that `listing` names. It leaves out the `empty_objects`."""
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        return self._keyed(self.spark.read.format("text").load(paths, **_JSON_FILES))
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """Like `read`, as a stream that delivers each file once. It leaves out the `empty_objects`."""
@@ -133,11 +137,6 @@ class RawZone:
         # By default, files a week older than the newest are ignored; copied history can be that old.
         return self._keyed(reader.option("maxFileAge", "36500d").load(f"{self._folder(None)}*"))
 
-    def empty_objects(self, domain: str | None = None) -> DataFrame:
-        """The `object_key` and empty `body` of the JSON files without any content."""
-        empty = self.listing(domain).where(is_json_object(domain) & (F.col("n_bytes") == 0))
-        return empty.select("object_key", F.lit("").alias("body"))
-
     def _folder(self, domain: str | None) -> str:
         return f"{self.root}/{key_prefix(domain)}"
 

@@ -9,12 +9,17 @@ from strata.sources.schemas import DOMAINS
 
 @dataclass(frozen=True)
 class Table:
-    """A warehouse table. Its columns come from the first rows written to it."""
+    """A warehouse table. Its columns come from the first rows written to it.
+
+    Rows are shuffled by partition before they are written. A table that is derived row by row from one with
+    the same partitions is already laid out that way, and turns `rebalance` off.
+    """
 
     layer: str
     name: str
     key: tuple[str, ...] = ()
     partition_by: str | None = None
+    rebalance: bool = True
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -27,8 +32,10 @@ OPEN_RECORDS = Table("bronze", "open_records", ("source_domain", "snapshot_date"
 
 PRODUCTS = Table("silver", "products", ("product_id", "snapshot_date"), "snapshot_date")
 USERS = Table("silver", "users", ("user_id", "snapshot_date"), "snapshot_date")
-CARTS = Table("silver", "carts", ("cart_id", "snapshot_date"), "snapshot_date")
-CART_ITEMS = Table("silver", "cart_items", ("cart_id", "product_id", "snapshot_date"), "snapshot_date")
+# Each cart's winning version with its lines nested, emptied carts included. Lines and headers are made from it.
+CART_VERSIONS = Table("silver", "cart_versions", ("cart_id", "snapshot_date"), "snapshot_date")
+CARTS = Table("silver", "carts", ("cart_id", "snapshot_date"), "snapshot_date", rebalance=False)
+CART_ITEMS = Table("silver", "cart_items", ("cart_id", "product_id", "snapshot_date"), "snapshot_date", rebalance=False)
 SILVER = (PRODUCTS, USERS, CARTS, CART_ITEMS)
 
 DIM_PRODUCTS = Table("gold", "dim_products", ("product_id",))
@@ -39,7 +46,7 @@ REGION_SALES = Table("gold", "agg_sales_by_region_month", ("us_region", "snapsho
 PRICE_HISTORY = Table("gold", "agg_product_price_history", ("product_id", "snapshot_month"), "snapshot_month")
 GOLD = (DIM_PRODUCTS, DIM_USERS, FACT, CATEGORY_SALES, REGION_SALES, PRICE_HISTORY)
 
-# The 13 tables that a complete load leaves behind.
+# The 13 tables that the final check of a load expects.
 MEDALLION = (*BRONZE.values(), *SILVER, *GOLD)
 
 BUYER_SKETCHES = Table("gold", "buyer_sketches", ("snapshot_month", "category"), "snapshot_month")
@@ -52,22 +59,25 @@ SERVICE_BOARD = Table("live", "service_board", ("job", "instance"))
 PASSED_RESPONSES = Table("live", "passed_responses", ("response_id",), "received_month")
 REFUSED_RESPONSES = Table("live", "refused_responses", ("response_id",), "received_month")
 REQUEST_EVENTS = Table("live", "request_events", ("request_id", "response_id"), "batch_no")
+LIVE = (LIVE_DIM_USERS, RESPONSE_RATES, SERVICE_BOARD, PASSED_RESPONSES, REFUSED_RESPONSES, REQUEST_EVENTS)
 
-# Bookkeeping. Domains are loaded side by side, so what they record is kept in one table each.
+# What loads set aside or keep track of. Domains load side by side, so each has its own table of unreadable files.
 UNREADABLE_FILES = {domain: Table("ops", f"unreadable_{domain}", ("source_file",)) for domain in DOMAINS}
 UNREADABLE_OPEN_FILES = Table("ops", "unreadable_open_records", ("source_file",))
-BRONZE_PROGRESS = {domain: Table("ops", f"bronze_progress_{domain}", ("part",)) for domain in DOMAINS}
-SILVER_PROGRESS = {domain: Table("ops", f"silver_progress_{domain}", ("part",)) for domain in DOMAINS}
-CART_VERSIONS = Table("ops", "cart_versions", CARTS.key, "snapshot_date")
 QUARANTINE = Table("ops", "quarantine", ("source_domain", "snapshot_date", "record_key", "entry_no"), "snapshot_date")
 RAW_ZONE_POLLS = Table("ops", "raw_zone_polls", ("poll_at",))
 LANDED_RESPONSES = Table("ops", "landed_responses", ("response_id",), "received_month")
 RESPONSE_ERRORS = Table("ops", "response_errors", ("response_id",), "received_month")
 RESPONSE_RETRIES = Table("ops", "response_retries", ("response_id",), "received_month")
-
-ALL = (
-    *MEDALLION, OPEN_RECORDS, BUYER_SKETCHES, SEGMENT_MODEL,
-    LIVE_DIM_USERS, RESPONSE_RATES, SERVICE_BOARD, PASSED_RESPONSES, REFUSED_RESPONSES, REQUEST_EVENTS,
-    *UNREADABLE_FILES.values(), UNREADABLE_OPEN_FILES, *BRONZE_PROGRESS.values(), *SILVER_PROGRESS.values(),
-    CART_VERSIONS, QUARANTINE, RAW_ZONE_POLLS, LANDED_RESPONSES, RESPONSE_ERRORS, RESPONSE_RETRIES,
+OPS = (
+    *UNREADABLE_FILES.values(),
+    UNREADABLE_OPEN_FILES,
+    QUARANTINE,
+    RAW_ZONE_POLLS,
+    LANDED_RESPONSES,
+    RESPONSE_ERRORS,
+    RESPONSE_RETRIES,
 )
+
+ALL = (*BRONZE.values(), OPEN_RECORDS, CART_VERSIONS, *SILVER, *GOLD, BUYER_SKETCHES, SEGMENT_MODEL, *LIVE, *OPS)
+BY_NAME = {str(table): table for table in ALL}

@@ -1,18 +1,20 @@
-"""The warehouse: external Parquet tables in Spark's catalog, with one namespace per layer and branch.
+"""The warehouse: plain partitioned Parquet tables in Spark's catalog, with one namespace per layer and branch.
+
+    <root>/<branch>/<layer>/<table>/history/000000001.json
+    <root>/<branch>/<layer>/<table>/build-<id>/<partition column>=<value>/*.parquet
 
 Tables are rebuilt blue-green. The new rows go to a folder of their own, a line of history then names
 that folder, and the catalog entry is pointed at it. A rebuild that fails leaves the table as it was,
 and earlier builds stay readable until the storage's own retention rules remove them. Appends and
-partition overwrites change the current build in place. Each table takes one writer at a time.
+partition overwrites are Spark's own, and change the current build in place.
 
-    <root>/<branch>/<layer>/<table>/history/000001.json
-    <root>/<branch>/<layer>/<table>/build-<id>/<partition column>=<value>/*.parquet
+A work branch stores only the partitions that it changes and reads the others from main, so trying out
+a week's load costs a week of data. Each table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import json
 import logging
 import re
 import threading
@@ -25,16 +27,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from strata.session import scratch_folder, write_counted
-from strata.sources import files
+from strata.scratch import scratch_folder
+from strata.sources import catalog, files
 from strata.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 MAIN = "main"
-_VERSION_PROPERTY = "strata.version"
-# Steps that run side by side must not read a table between its creation and the discovery of its partitions.
-_REGISTRATION_LOCKS: dict[Table, threading.Lock] = {}
+# Steps that run side by side must not use a catalog entry between its creation and the adding of its partitions.
+_CATALOG_LOCKS: dict[str, threading.Lock] = {}
 
 
 class MissingTable(LookupError):
@@ -43,21 +44,29 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One line of a table's history. `committed_at` is ISO 8601, and `n_rows` is the size at that time."""
+    """One line of a table's history. `committed_at` is ISO 8601, and `n_rows` is the build's size at that time.
+
+    `own_partitions` is None if the build holds the whole table. On a work branch it may instead list the
+    partitions in which the branch departs from main.
+    """
 
     version_no: int
     committed_at: str
-    n_rows: int
+    n_rows: int | None
     build: str
     columns: str
+    own_partitions: list[str] | None = None
+
+    @property
+    def schema(self) -> StructType:
+        return DataType.fromDDL(self.columns)
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """One branch of the warehouse stored at `root`.
 
-    A work branch shows main's tables until it writes its own. `prefix` starts every namespace name,
-    so that several warehouses can share a catalog.
+    `prefix` starts every namespace name, so that several warehouses can share a catalog.
     """
 
     spark: SparkSession
@@ -78,35 +87,48 @@ class Warehouse:
         """Another branch of this warehouse."""
         return dataclasses.replace(self, branch=branch)
 
+    @property
+    def main(self) -> Warehouse:
+        return self.on_branch(MAIN)
+
+    def folder(self, *names: str) -> str:
+        """A path within this branch."""
+        return "/".join([self.root, self.branch, *names])
+
+    # Reading
+
     def exists(self, table: Table) -> bool:
         """Whether the table can be read on this branch."""
-        return self.has_written(table) or self.on_branch(MAIN).has_written(table)
+        return self.has_written(table) or (self.branch != MAIN and self.main.has_written(table))
 
     def has_written(self, table: Table) -> bool:
-        """Whether this branch has its own copy of the table."""
-        return bool(self._history_files(table))
-
-    def qualified_name(self, table: Table) -> str:
-        """The table's name in SQL. A catalog that does not know the table yet learns it here."""
-        owner = self._owner(table)
-        with _REGISTRATION_LOCKS.setdefault(table, threading.Lock()):
-            return owner._register(table, owner._read_version(owner._history_files(table)[-1]))
+        """Whether this very branch has written to the table."""
+        return len(self._journal(table)) > 0
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
-        """The table's current rows, or those of some partitions."""
-        rows = self.spark.table(self.qualified_name(table))
-        return rows if partitions is None else rows.where(F.col(table.partition_by).isin(list(partitions)))
+        """The table's current rows, or those of some partitions. Other partitions are not even listed."""
+        owner, version = self._current(table)
+        return owner._scan(table, version, partitions)
 
     def count(self, table: Table) -> int:
         """The table's current number of rows; 0 if it does not exist."""
         return self.read(table).count() if self.exists(table) else 0
 
+    def partition_folders(self, table: Table) -> dict[str, str]:
+        """Where each of the table's partitions is stored, by its value as text."""
+        owner, version = self._current(table)
+        own = owner._own_folders(table, version)
+        return own if version.own_partitions is None else self._inherited_folders(table, version) | own
+
     def history(self, table: Table) -> list[Version]:
         """The table's versions, oldest first."""
-        return [self._read_version(path) for path in self._owner(table)._history_files(table)]
+        owner, _ = self._current(table)
+        return [Version(**entry) for entry in owner._journal(table).entries()]
 
     def version(self, table: Table, version_no: int | None = None, as_of: datetime | None = None) -> Version:
         """The newest version, the one with a given number, or the last one committed by a given time."""
+        if version_no is None and as_of is None:
+            return self._current(table)[1]
         candidates = [
             version
             for version in self.history(table)
@@ -119,14 +141,24 @@ class Warehouse:
 
     def read_version(self, table: Table, version: Version) -> DataFrame:
         """A build as it stood when the next one replaced it."""
-        return self.spark.read.schema(version.columns).parquet(f"{self._owner(table)._folder(table)}/{version.build}")
+        owner, _ = self._current(table)
+        return owner._scan(table, version)
+
+    def qualified_name(self, table: Table) -> str:
+        """The table's name in SQL. A catalog that does not know the table yet learns it here."""
+        owner, version = self._current(table)
+        name = owner._register_build(table, version)
+        return name if version.own_partitions is None else self._register_union(table, version, name)
+
+    # Writing
 
     def replace(self, table: Table, rows: DataFrame, committed_at: datetime | None = None) -> int:
         """Create or rebuild the table, all rows or none, and return their number."""
-        build = f"build-{uuid.uuid4().hex}"
-        location = f"{self._folder(table)}/{build}"
-        n_rows = write_counted(_laid_out(table, rows), lambda out: out.parquet(location, partitionBy=table.partition_by))
-        self._commit(table, build, rows.schema, n_rows, committed_at)
+        build = _new_build()
+        prepared, written = _prepared(table, rows)
+        prepared.write.parquet(self.folder(table.layer, table.name, build), partitionBy=table.partition_by)
+        n_rows = written.get["n_rows"]
+        self._commit(table, build, rows.schema, n_rows, committed_at=committed_at)
         log.info("%s on branch %s now holds %d rows", table, self.branch, n_rows)
         return n_rows
 
@@ -134,10 +166,11 @@ class Warehouse:
         """Add rows to the table, creating it if absent, and return their number."""
         if not self.exists(table):
             return self.replace(table, rows)
-        name = self._writable_name(table)
-        n_rows = write_counted(_laid_out(table, self._aligned(name, rows)), lambda out: out.insertInto(name))
-        self.spark.catalog.refreshTable(name)
-        return n_rows
+        version = self._writable(table)
+        if version.own_partitions is not None:
+            inherited = set(partitions_of(table, rows)) - set(version.own_partitions)
+            self.overwrite_partitions(table, self.read(table, inherited), inherited)
+        return self._insert(table, version, rows, overwrite=False)["n_rows"]
 
     def overwrite_partitions(self, table: Table, rows: DataFrame, partitions: Collection = ()) -> int:
         """Replace the partitions that `rows` fall in, and empty any other of `partitions`. Returns the row count.
@@ -146,120 +179,168 @@ class Warehouse:
         """
         if not self.exists(table):
             return self.replace(table, rows)
-        name = self._writable_name(table)
-        written = Observation()
-        observed = _laid_out(table, self._aligned(name, rows)).observe(
-            written, F.count("*").alias("n_rows"), F.collect_set(F.col(table.partition_by).cast("string")).alias("values")
-        )
-        observed.write.insertInto(name, overwrite=True)
-        for value in {str(value) for value in partitions} - set(written.get["values"]):
+        version = self._writable(table)
+        written = self._insert(table, version, rows, overwrite=True)
+        emptied = set(map(str, partitions)) - set(written["partitions"])
+        for value in emptied:
             self.spark.sql(
-                f"INSERT OVERWRITE {name} PARTITION ({table.partition_by} = {_quoted(value)}) "
-                f"SELECT * EXCEPT ({table.partition_by}) FROM {{no_rows}}",
-                no_rows=self.spark.createDataFrame([], observed.schema),
+                f"INSERT OVERWRITE {self._build_name(table, version)} "
+                f"PARTITION ({table.partition_by} = {catalog.quoted(value)}) SELECT * FROM {{no_rows}}",
+                no_rows=self._scan_folders(table, version, []).drop(table.partition_by),
             )
-        self.spark.catalog.refreshTable(name)
-        return written.get["n_rows"]
+        if version.own_partitions is not None:
+            owned = sorted({*version.own_partitions, *written["partitions"], *emptied})
+            if owned != version.own_partitions:
+                self._commit(table, version.build, version.schema, own_partitions=owned)
+        return written["n_rows"]
 
     def add_column(self, table: Table, column: str, data_type: DataType) -> None:
         """Widen the table's schema. No data file is rewritten; stored rows read the column as null."""
-        rows = self.spark.table(self._writable_name(table))
-        if column.lower() in map(str.lower, rows.columns):
+        version = self._writable(table)
+        if column.lower() in map(str.lower, version.schema.names):
             raise ValueError(f"{table} already has a column {column}")
-        self._commit(table, self.version(table).build, StructType(list(rows.schema)).add(column, data_type), rows.count())
+        widened = version.schema.add(column, data_type)
+        self._commit(table, version.build, widened, self.count(table), version.own_partitions)
 
     def create_view(self, view: Table, query: str) -> str:
         """Create or replace a view beside the tables of its layer, and return its name in SQL."""
-        name = f"{self._create_namespace(view.layer)}.{view.name}"
+        catalog.create_namespace(self.spark, self._namespace(view), self.folder(view.layer))
+        name = f"{self._namespace(view)}.{view.name}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
         return name
 
-    def stream_checkpoint(self, stream_name: str) -> str:
-        """Where a stream that writes to this branch keeps its progress."""
-        return f"{self.root}/{self.branch}/checkpoints/{stream_name}"
+    def _journal(self, table: Table) -> files.Journal:
+        return files.Journal(self.spark, self.folder(table.layer, table.name, "history"))
 
-    def _owner(self, table: Table) -> Warehouse:
-        for branch in (self, self.on_branch(MAIN)):
-            if branch.has_written(table):
-                return branch
+    def _current(self, table: Table) -> tuple[Warehouse, Version]:
+        """The newest version, and the branch whose history it is in."""
+        for owner in (self, self.main):
+            if entry := owner._journal(table).last():
+                return owner, Version(**entry)
         raise MissingTable(f"{table} does not exist on branch {self.branch}")
 
-    def _writable_name(self, table: Table) -> str:
-        """Before a work branch changes a table in place, it takes a copy of main's."""
-        if not self.has_written(table):
+    def _own_folders(self, table: Table, version: Version) -> dict[str, str]:
+        build = self.folder(table.layer, table.name, version.build)
+        found = {name.partition("=")[2]: f"{build}/{name}" for name in files.list_names(self.spark, build)}
+        if version.own_partitions is None:
+            return found
+        return {value: found[value] for value in version.own_partitions if value in found}
+
+    def _inherited_folders(self, table: Table, version: Version) -> dict[str, str]:
+        on_main = self.main.partition_folders(table)
+        return {value: folder for value, folder in on_main.items() if value not in version.own_partitions}
+
+    def _scan(self, table: Table, version: Version, partitions: Collection | None = None) -> DataFrame:
+        if partitions is None and version.own_partitions is None:
+            return self._scan_folders(table, version, [self.folder(table.layer, table.name, version.build)])
+        own = self._own_folders(table, version)
+        inherited = {} if version.own_partitions is None else self._inherited_folders(table, version)
+        wanted = {*own, *inherited} if partitions is None else set(map(str, partitions))
+        rows = self._scan_folders(table, version, [own[value] for value in own if value in wanted])
+        if from_main := wanted.intersection(inherited):
+            rows = rows.unionByName(self.main.read(table, from_main), allowMissingColumns=True)
+        return rows
+
+    def _scan_folders(self, table: Table, version: Version, folders: list[str]) -> DataFrame:
+        schema, build = version.schema, self.folder(table.layer, table.name, version.build)
+        rows = self.spark.read.schema(schema).option("basePath", build).parquet(*folders)
+        return rows.selectExpr(*[f"`{name}`" for name in schema.names])
+
+    def _writable(self, table: Table) -> Version:
+        """The version to change in place. A work branch starts with no partitions, or a copy if the table has none."""
+        owner, version = self._current(table)
+        if owner.branch == self.branch:
+            return version
+        if table.partition_by:
+            self._commit(table, _new_build(), version.schema, own_partitions=[])
+        else:
             self.replace(table, self.read(table))
-        return self.qualified_name(table)
-
-    def _aligned(self, name: str, rows: DataFrame) -> DataFrame:
-        """The rows in the table's column order. Columns they lack are null; columns the table lacks are an error."""
-        stored = self.spark.table(name).schema
-        unknown = set(rows.columns) - set(stored.names)
-        if unknown:
-            raise ValueError(f"{name} has no columns {sorted(unknown)}; add them first")
-        return rows.to(stored)
-
-    def _folder(self, table: Table) -> str:
-        return f"{self.root}/{self.branch}/{table.layer}/{table.name}"
-
-    def _history_files(self, table: Table) -> list[str]:
-        folder = f"{self._folder(table)}/history"
-        return [f"{folder}/{name}" for name in files.list_names(self.spark, folder)]
-
-    def _read_version(self, path: str) -> Version:
-        return Version(**json.loads(files.read_text(self.spark, path)))
+        return self.version(table)
+
+    def _insert(self, table: Table, version: Version, rows: DataFrame, overwrite: bool) -> dict:
+        """Columns are matched by name. Those that the rows lack are null; those that the table lacks are an error."""
+        name = self._register_build(table, version)
+        stored = StructType(sorted(version.schema, key=lambda field: field.name == table.partition_by))
+        if unknown := set(rows.columns) - set(stored.names):
+            raise ValueError(f"{table} has no columns {sorted(unknown)}; add them first")
+        prepared, written = _prepared(table, rows.to(stored))
+        prepared.write.insertInto(name, overwrite=overwrite)
+        self.spark.catalog.refreshTable(name)
+        return written.get
 
     def _commit(
-        self, table: Table, build: str, schema: StructType, n_rows: int, committed_at: datetime | None = None
+        self,
+        table: Table,
+        build: str,
+        schema: StructType,
+        n_rows: int | None = None,
+        own_partitions: list[str] | None = None,
+        committed_at: datetime | None = None,
     ) -> None:
+        journal = self._journal(table)
         version = Version(
-            version_no=len(self._history_files(table)) + 1,
+            version_no=len(journal) + 1,
             committed_at=(committed_at or datetime.now()).astimezone(timezone.utc).isoformat(),
             n_rows=n_rows,
             build=build,
             columns=schema.toNullable().toDDL(),
+            own_partitions=own_partitions,
         )
-        path = f"{self._folder(table)}/history/{version.version_no:06d}.json"
-        files.create_text(self.spark, path, json.dumps(dataclasses.asdict(version)))
-        self.qualified_name(table)
-
-    def _register(self, table: Table, version: Version) -> str:
-        """Point the catalog at a version, unless it is there already. Dropping an external table keeps its files."""
-        name = f"{self._namespace(table.layer)}.{table.name}"
-        stamp = f"{version.build}/{version.version_no}"
-        if self.spark.catalog.tableExists(name):
-            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-            if _VERSION_PROPERTY not in properties:
-                raise ValueError(f"the catalog already has an unrelated table {name}; give the warehouse a prefix")
-            if properties[_VERSION_PROPERTY] == stamp:
-                return name
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self._create_namespace(table.layer)
-        partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({version.columns}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} "
-            f"LOCATION {self._location(f'{table.layer}/{table.name}/{version.build}')} "
-            f"TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{stamp}')"
+        journal.add(version.version_no, dataclasses.asdict(version))
+        name = self._register_build(table, version)
+        if own_partitions is not None:
+            self._register_union(table, version, name)
+
+    def _namespace(self, table: Table) -> str:
+        return self.prefix + (table.layer if self.branch == MAIN else f"{table.layer}__{self.branch}")
+
+    def _build_name(self, table: Table, version: Version) -> str:
+        return f"{self._namespace(table)}.{table.name}" + ("" if version.own_partitions is None else "__changed")
+
+    def _register_build(self, table: Table, version: Version) -> str:
+        """Point the catalog at a version's folder, unless it is there already."""
+        name, stamp = self._build_name(table, version), f"{version.build}/{version.version_no}"
+        with _CATALOG_LOCKS.setdefault(name, threading.Lock()):
+            if catalog.make_way_for(self.spark, name, stamp):
+                build = self.folder(table.layer, table.name, version.build)
+                catalog.create_namespace(self.spark, self._namespace(table), self.folder(table.layer))
+                catalog.create_table(self.spark, name, stamp, version.columns, build, table.partition_by)
+                if table.partition_by:
+                    catalog.add_partitions(self.spark, name, table.partition_by, [*self._own_folders(table, version)])
+        return name
+
+    def _register_union(self, table: Table, version: Version, changed: str) -> str:
+        """Show a work branch's changed partitions and main's other ones under one name."""
+        name, stamp = f"{self._namespace(table)}.{table.name}", f"{version.build}/{version.version_no}"
+        columns, on_main = version.schema.names, self.main.version(table).schema.names
+        others = " AND ".join(f"{table.partition_by} != {catalog.quoted(value)}" for value in version.own_partitions)
+        query = (
+            f"SELECT {', '.join(f'`{column}`' for column in columns)} FROM {changed} UNION ALL "
+            f"SELECT {', '.join(f'`{column}`' if column in on_main else 'NULL' for column in columns)} "
+            f"FROM {self.main.qualified_name(table)} WHERE {others or 'TRUE'}"
         )
-        if table.partition_by:
-            self.spark.catalog.recoverPartitions(name)
+        with _CATALOG_LOCKS.setdefault(name, threading.Lock()):
+            if catalog.make_way_for(self.spark, name, stamp):
+                catalog.create_view(self.spark, name, stamp, query)
         return name
 
-    def _namespace(self, layer: str) -> str:
-        return f"{self.prefix}{layer}" if self.branch == MAIN else f"{self.prefix}{layer}__{self.branch}"
 
-    def _create_namespace(self, layer: str) -> str:
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace(layer)} LOCATION {self._location(layer)}")
-        return self._namespace(layer)
+def partitions_of(table: Table, rows: DataFrame) -> list[str]:
+    """The days, months or buckets of a partitioned table that the rows fall in, as text."""
+    return [str(value) for (value,) in rows.select(table.partition_by).distinct().collect()]
 
-    def _location(self, below_branch: str) -> str:
-        return _quoted(files.absolute_path(self.spark, f"{self.root}/{self.branch}/{below_branch}"))
 
+def _new_build() -> str:
+    return f"build-{uuid.uuid4().hex}"
 
-def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    """Gather each partition into few files. Unlike a repartition, a rebalance splits the large ones again."""
-    return rows.hint("rebalance", table.partition_by) if table.partition_by else rows
 
+def _prepared(table: Table, rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The rows ready to be written, and an observation of their `n_rows` and `partitions`.
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    Each partition is gathered into few files. Unlike a repartition, a rebalance splits the large ones again.
+    """
+    written, measures = Observation(), [F.expr("count(*) AS n_rows")]
+    if table.partition_by:
+        measures.append(F.expr(f"cast(collect_set({table.partition_by}) AS array<string>) AS partitions"))
+        rows = rows.hint("rebalance", table.partition_by) if table.rebalance else rows
+    return rows.observe(written, *measures), written

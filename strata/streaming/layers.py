@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.jobs.bronze import load_objects
-from strata.jobs.gold import months_of, refresh_category_months
+from strata.jobs.bronze import LoadReport, load_objects
+from strata.jobs.gold import items_of_months, refresh_category_months
 from strata.jobs.silver import upsert_records
 from strata.plans import gold, silver
-from strata.session import persisted, run_concurrently
+from strata.scratch import persisted
+from strata.session import run_concurrently
 from strata.sources import tables
 from strata.sources.merges import upsert
-from strata.sources.raw_zone import RawZone, is_json_object
+from strata.sources.raw_zone import RawZone, empty_objects, is_json_object
 from strata.sources.schemas import DOMAINS
-from strata.sources.warehouse import Warehouse
+from strata.sources.warehouse import Warehouse, partitions_of
 from strata.streaming.runner import start
 
 log = logging.getLogger(__name__)
@@ -40,12 +41,15 @@ def start_bronze(
     """Load the raw zone's JSON files into the three Bronze tables as they arrive, reading each file once."""
 
     def store(arrived: DataFrame, batch_no: int) -> None:
-        with persisted(arrived.unionByName(zone.empty_objects())) as objects:
-            loads = [
-                partial(load_objects, warehouse, domain, objects.where(is_json_object(domain)), f"stream-{batch_no}", run_time)
-                for domain in DOMAINS
-            ]
-            log.info("batch %d: %s", batch_no, dict(zip(DOMAINS, run_concurrently(warehouse.spark, loads))))
+        objects = arrived.unionByName(empty_objects(zone.listing()))
+
+        def load(domain: str) -> LoadReport:
+            of_domain = objects.where(is_json_object(domain))
+            return load_objects(warehouse, domain, of_domain, f"stream-{batch_no}", run_time)
+
+        with persisted(objects):
+            reports = run_concurrently(warehouse.spark, [partial(load, domain) for domain in DOMAINS])
+        log.info("batch %d: %s", batch_no, dict(zip(DOMAINS, reports)))
 
     return start(zone.stream(max_files_per_batch), store, warehouse, "bronze", interval)
 
@@ -58,15 +62,15 @@ def start_cart_items(warehouse: Warehouse, carts: DataFrame, interval: timedelta
 def start_category_sales(warehouse: Warehouse, carts: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
     """Like `start_cart_items`, and then refresh the category sales of the months that each batch touches.
 
-    Prices come from the stored Silver products and product dimension.
+    Prices come from the Silver products as they are stored at the time of the batch.
     """
 
     def store(batch: DataFrame, _: int) -> None:
-        with persisted(batch):
-            upsert_records(warehouse, "carts", batch)
-            months = months_of(batch)
-        stored = map(warehouse.read, (tables.CART_ITEMS, tables.PRODUCTS, tables.DIM_PRODUCTS))
-        refresh_category_months(warehouse, months, *stored)
+        snapshots = partitions_of(tables.CART_ITEMS, batch)
+        upsert_records(warehouse, "carts", batch, snapshots)
+        months = {day.rpartition("-")[0] for day in snapshots}
+        prices = gold.price_list(warehouse.read(tables.PRODUCTS))
+        refresh_category_months(warehouse, months, items_of_months(warehouse, months), prices)
 
     return start(carts, store, warehouse, "category_sales", interval)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.session import scratch_folder
+from strata.scratch import scratch_folder
 from strata.sources.warehouse import Warehouse
 
 
@@ -28,7 +28,7 @@ def start(
     """
     trigger = {"processingTime": _as_sql(interval)} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", warehouse.stream_checkpoint(name)).start()
+    return writer.option("checkpointLocation", warehouse.folder("checkpoints", name)).start()
 
 
 def with_lateness_limit(stream: DataFrame, time: str, max_lateness: timedelta | None) -> DataFrame:

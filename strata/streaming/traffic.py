@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.dates import millis_between, month_of, utc_day
-from strata.jobs.landing import remembered_landings, with_received_month
+from strata.jobs.landing import check_against_ledger, with_received_month
 from strata.plans import ingestion, monitoring
-from strata.session import materialized, persisted, run_concurrently
+from strata.scratch import persisted, scratch_scope
+from strata.session import run_concurrently
 from strata.sources import tables
 from strata.sources.merges import insert_missing, upsert
 from strata.sources.warehouse import Warehouse
@@ -26,7 +27,9 @@ RATE_STEP_SECONDS = 60
 ANSWER_WITHIN = timedelta(minutes=10)
 
 
-def start_payload_dedupe(warehouse: Warehouse, responses: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
+def start_payload_dedupe(
+    warehouse: Warehouse, responses: DataFrame, interval: timedelta | None = None
+) -> StreamingQuery:
     """Pass each payload on once per 30 days, and set refused responses aside. Batches must follow `received_at`.
 
     `dropDuplicatesWithinWatermark` forgets when the watermark happens to pass, which makes its result
@@ -34,15 +37,16 @@ def start_payload_dedupe(warehouse: Warehouse, responses: DataFrame, interval: t
     """
 
     def pass_on(batch: DataFrame) -> None:
-        checked, _ = materialized(ingestion.checked_responses(batch))
-        warehouse.append(tables.PASSED_RESPONSES, ingestion.fresh_payloads(checked, remembered_landings(warehouse, tables.PASSED_RESPONSES, checked)))
+        with scratch_scope(warehouse.spark):
+            checked, remembered = check_against_ledger(warehouse, tables.PASSED_RESPONSES, batch)
+            warehouse.append(tables.PASSED_RESPONSES, ingestion.fresh_payloads(checked, remembered))
+
+    def set_aside(batch: DataFrame) -> None:
+        insert_missing(warehouse, tables.REFUSED_RESPONSES, ingestion.refused_responses(batch))
 
     def store(batch: DataFrame, _: int) -> None:
         with persisted(batch):
-            refused = ingestion.refused_responses(batch)
-            run_concurrently(
-                warehouse.spark, [lambda: pass_on(batch), lambda: insert_missing(warehouse, tables.REFUSED_RESPONSES, refused)]
-            )
+            run_concurrently(warehouse.spark, [lambda: pass_on(batch), lambda: set_aside(batch)])
 
     return start(with_received_month(responses), store, warehouse, "payload_dedupe", interval)
 
@@ -58,11 +62,16 @@ def start_response_rates(
         (~F.col("status_code").eqNullSafe(200)).alias("is_error"),
         F.zeroifnull(F.octet_length("body")).alias("n_bytes"),
     )
+    window = F.window("received_at", f"{RATE_WINDOW_SECONDS} seconds", f"{RATE_STEP_SECONDS} seconds")
     rates = (
         with_lateness_limit(measured, "received_at", max_lateness)
         .dropDuplicates(["response_id", "received_at"])
-        .groupBy(F.window("received_at", f"{RATE_WINDOW_SECONDS} seconds", f"{RATE_STEP_SECONDS} seconds"), "source_domain")
-        .agg(F.count("*").alias("n_responses"), F.count_if("is_error").alias("n_errors"), F.sum("n_bytes").alias("n_bytes"))
+        .groupBy(window, "source_domain")
+        .agg(
+            F.count("*").alias("n_responses"),
+            F.count_if("is_error").alias("n_errors"),
+            F.sum("n_bytes").alias("n_bytes"),
+        )
         .select(
             F.col("window.start").alias("window_start"),
             "source_domain",

@@ -6,7 +6,7 @@ import pytest
 
 from strata.cli import main
 from strata.sources import tables
-from tests.builders import cart, frame, landed, product, rows_of, user, week
+from tests.builders import cart, data_files, frame, landed, product, rows_of, user, week
 
 OBJECTS = [
     landed("products", [{"id": 1, "price": 2.5, "category": "Tools"}, {"id": 2}]),
@@ -52,6 +52,26 @@ def test_a_load_on_a_branch_reaches_main_only_when_published(spark, strata, zone
     assert strata("history", "gold.dim_users")[1].startswith("1: 1 rows")
 
 
+def test_a_second_week_on_a_branch_leaves_the_first_weeks_files_alone(spark, strata, warehouse, zone):
+    zone.put(frame(spark, "landing_objects", OBJECTS))
+    strata("run", "--raw", zone.root)
+    first_week = data_files(warehouse.root, f"snapshot_date={week(0)}/*.parquet")
+    new_cart = {"id": 2, "userId": 1, "products": [{"productId": 1, "quantity": 1}]}
+    zone.put(frame(spark, "landing_objects", [landed("carts", [new_cart], week(1))]))
+    assert "gold.fact_cart_items: 2" in strata("run", "--raw", zone.root, "--branch", "week_2")[1]
+    assert warehouse.count(tables.FACT) == 1
+
+    assert strata("publish", "--branch", "week_2")[0] == 0
+    assert data_files(warehouse.root, f"snapshot_date={week(0)}/*.parquet") == first_week
+    assert "n_candidates: 0" in strata("bronze", "--raw", zone.root, "--domain", "carts")[1]
+    assert "|10.0 " in strata("report", "monthly_revenue_trend")[1]
+    assert "|7.5 " in strata("read", "gold.agg_sales_by_region_month", "--version", "1")[1]
+    assert strata("read", "gold.dim_users", "--as-of", "2001-01-01")[0] == 1
+    assert strata("add-column", "silver.products", "margin", "double")[0] == 0
+    assert rows_of(warehouse.read(tables.PRODUCTS), "product_id", "margin") == [(1, None)]
+    assert strata("publish", "--branch", "misspelt")[0] == 1
+
+
 def test_repeating_a_backfill_adds_no_rows(spark, strata, warehouse, zone, tmp_path):
     carts = [cart(id, [(1, 1)]) for id in (5, 6, 7)] + [cart(9, [(1, 1)], week(-1))]
     for name, rows in {"products_raw": [product(1)], "users_raw": [user(1)], "carts_raw": carts}.items():
@@ -74,3 +94,8 @@ def test_a_ready_made_query_is_written_out(spark, data_root, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "top_price_movers", "--data-dir", f"{data_root}/sf0.001", "--output", output]) == 0
     assert spark.read.parquet(output).count() == 15
+
+
+def test_queries_are_listed_with_their_purpose(capsys):
+    assert main(["list"]) == 0
+    assert "* top_customers                  Rank the ten customers" in capsys.readouterr().out

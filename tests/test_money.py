@@ -3,8 +3,6 @@ from __future__ import annotations
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import functions as F
-
 from strata.functions import money
 from strata.session import small_frame
 
@@ -16,14 +14,15 @@ def to_the_cent(value: Decimal) -> float:
 def test_line_amounts_agree_with_decimal_arithmetic_on_both_paths(spark):
     rng = random.Random(1)
     lines = [(1, 2.675), (1, 1.005), (3, 0.0), (1, -2.675), (10**12, 0.015), (1, 0.0049999), (7, 987654321012.345)]
-    lines += [(rng.randint(1, 10 ** rng.randint(0, 8)), round(rng.uniform(0, 2000), rng.randint(0, 9))) for _ in range(3000)]
-    amounts = small_frame(spark, lines, "quantity bigint, price double").select(money.line_amount(F.col("quantity"), F.col("price")))
+    for _ in range(3000):
+        lines.append((rng.randint(1, 10 ** rng.randint(0, 8)), round(rng.uniform(0, 2000), rng.randint(0, 9))))
+    amounts = small_frame(spark, lines, "quantity bigint, price double").select(money.line_amount("quantity", "price"))
     assert [amount for (amount,) in amounts.collect()] == [to_the_cent(n * Decimal(repr(price))) for n, price in lines]
 
 
 def test_division_rounds_halves_away_from_zero(spark):
     ratios = [(numerator, denominator) for numerator in range(-12, 13) for denominator in (-4, 1, 2, 3, 4, 8)]
-    quotients = small_frame(spark, ratios, "n bigint, d bigint").select(money.divide_rounded(F.col("n"), F.col("d")))
+    quotients = small_frame(spark, ratios, "n bigint, d bigint").select(money.divide_rounded("n", "d"))
     assert [q for (q,) in quotients.collect()] == [int((Decimal(n) / d).quantize(1, ROUND_HALF_UP)) for n, d in ratios]
 
 
@@ -33,7 +32,12 @@ def test_totals_and_means_carry_no_binary_error(spark):
     assert tuple(amounts.where("a IS NULL").agg(money.total("a"), money.mean("b")).first()) == (None, None)
 
 
+def test_a_mean_skips_values_that_are_not_numbers(spark):
+    ratings = small_frame(spark, [(1.0,), (2.0,), (float("nan"),), (float("inf"),)], "rate double")
+    assert ratings.agg(money.mean("rate")).first()[0] == 1.5
+
+
 def test_percent_change_has_no_value_without_a_base(spark):
     prices = small_frame(spark, [(7.99, 8.0), (8.01, 8.0), (5.0, 0.0), (5.0, None)], "now double, base double")
-    changes = prices.select(money.percent_change(F.col("now"), F.col("base")))
+    changes = prices.select(money.percent_change("now", "base"))
     assert [change for (change,) in changes.collect()] == [-0.13, 0.13, None, None]

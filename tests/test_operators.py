@@ -11,9 +11,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from strata.functions.arrays import sum_by_key
 from strata.operators import graph, itemsets
 from strata.operators.joins import lookup, lookup_as_of
-from strata.operators.running import rank_by, rank_by_count, running_before
+from strata.operators.running import exact_percentiles, rank_by, rank_by_count, running_before
 from strata.operators.spans import first_per_span, span_starts
 from strata.session import small_frame
 from tests.builders import rows_of, week
@@ -64,6 +65,29 @@ def test_global_ranks(spark):
     assert rows_of(rank_by_count(source, "rank", "n", "id"), "rank", "id") == list(enumerate(by_count, 1))
 
 
+def test_percentiles_are_exact_with_ties_and_extremes(spark):
+    rng = random.Random(10)
+    groups = {"one": [7], None: EXTREMES, "ties": [rng.randrange(9) for _ in range(200)]}
+    percents = {"p1": 1, "p50": 50, "p99": 99, "p100": 100}
+    rows = [(key, value) for key, values in groups.items() for value in values]
+    found = exact_percentiles(small_frame(spark, rows, "key string, value bigint"), ["key"], "value", percents)
+    assert {tuple(row) for row in found.collect()} == {
+        (key, len(values), *[sorted(values)[(len(values) * percent - 1) // 100] for percent in percents.values()])
+        for key, values in groups.items()
+    }
+
+
+def test_values_of_repeated_keys_are_summed_within_an_array(spark):
+    rng = random.Random(11)
+    arrays = [[(rng.randrange(-n, n), rng.randint(1, 9)) for _ in range(n)] for n in (0, 1, 2, 2, 3, 3, 9, 40_000)]
+    source = small_frame(spark, [(pairs,) for pairs in arrays], "pairs array<struct<k: bigint, v: bigint>>")
+    for pairs, (summed,) in zip(arrays, source.select(sum_by_key("pairs", "k", "v")).collect(), strict=True):
+        totals = Counter()
+        for key, value in pairs:
+            totals[key] += value
+        assert sorted(summed) == sorted(totals.items())
+
+
 def test_first_per_span_is_not_extended_by_covered_events(spark):
     rng = random.Random(3)
     events = [(id, rng.choice(["hot", "hot", "cold", None]), rng.randrange(-20, 25)) for id in range(120)]
@@ -81,9 +105,9 @@ def test_span_starts_follow_a_long_unbroken_burst(spark, n_events):
     rng = random.Random(4)
     seconds = [rng.choice([rng.randrange(-300, 700), rng.randrange(10**5)]) for _ in range(n_events)]
     starts = []
-    for second in sorted(set(seconds)):
+    for second in sorted(seconds):
         starts.append((second, starts[-1][1] if starts and second < starts[-1][1] + 20 else second))
-    source = small_frame(spark, [(second,) for second in seconds], "at bigint").withColumn("at", F.timestamp_seconds("at"))
+    source = small_frame(spark, [(second,) for second in seconds], "at bigint").selectExpr("timestamp_seconds(at) at")
     found = span_starts(source, "at", timedelta(seconds=20), "start")
     assert rows_of(found.select(F.unix_seconds("at"), F.unix_seconds("start"))) == starts
 
@@ -107,19 +131,35 @@ def test_page_rank_holds_its_tolerance_on_a_slowly_mixing_graph(spark):
     assert sum(scores) == pytest.approx(1)
 
 
+def test_neighbours_are_counted_once_across_overlapping_groups(spark):
+    rng = random.Random(12)
+    nodes = sorted({*EXTREMES, *range(-70, 140)})
+    groups = [rng.sample(nodes, size) for size in (1, 2, 2, 3, 30, 30, 150)] + [[5000]]
+    reached = {node: {other for group in groups if node in group for other in group} for node in set().union(*groups)}
+    wanted = sorted((node, len(others) - 1) for node, others in reached.items())
+    assert rows_of(graph.neighbour_counts(members_of(spark, groups))) == wanted
+
+
 def test_graph_without_links(spark):
     members = members_of(spark, [[1], [2]])
     assert graph.page_rank(members).isEmpty() and graph.connected_components(members).isEmpty()
 
 
-def test_pair_counts_with_baskets_wider_than_a_tile(spark):
+@pytest.mark.parametrize(("min_count", "bulk_width"), [(3, itemsets.BULK_WIDTH), (3, 10), (2, 64), (1, 10)])
+def test_pair_counts_with_wide_and_bulk_baskets(spark, min_count, bulk_width):
     rng = random.Random(5)
     width = itemsets.TILE_WIDTH
     baskets = [rng.sample(range(3 * width), size) for size in (1, 2, 5, width, width + 1, 2 * width + 7, 3 * width)]
     baskets += [baskets[2]] * 2
     counts = Counter(pair for basket in baskets for pair in itertools.combinations(sorted(basket), 2))
-    found = itemsets.pair_counts(members_of(spark, baskets, "basket int, item int"), 3)
-    assert rows_of(found) == sorted((*pair, count) for pair, count in counts.items() if count >= 3)
+    found = itemsets.pair_counts(members_of(spark, baskets, "basket int, item int"), min_count, bulk_width)
+    assert rows_of(found) == sorted((*pair, count) for pair, count in counts.items() if count >= min_count)
+
+
+def test_bulk_orders_count_without_proposing_their_billion_pairs(spark):
+    catalog = range(40_000)
+    baskets = [catalog, catalog, [7, 39_000], *[[item] for item in catalog]]
+    assert rows_of(itemsets.pair_counts(members_of(spark, baskets, "basket int, item int"), 3)) == [(7, 39_000, 3)]
 
 
 def test_frequent_itemsets_of_every_size(spark):

@@ -52,19 +52,27 @@ def test_the_fact_forces_no_broadcast_and_runs_no_python(layers, plan_of, settin
         assert not re.search("Broadcast|Cartesian|SinglePartition|Python|Arrow", plan_of(layers.fact))
 
 
+def test_without_broadcasts_the_lines_are_shuffled_once_per_dimension(layers, plan_of, settings):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert plan_of(layers.fact).count("SortMergeJoin") == 2
+
+
 def test_rankings_sort_only_their_leaders(layers, plan_of):
     plan = plan_of(reports.newest_largest_lines(layers.cart_items, layers.products, layers.users))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-def test_a_merge_reads_only_its_partitions(layers, warehouse, plan_of):
+def test_a_merge_lists_only_its_partitions_and_sql_prunes_them(spark, layers, warehouse, plan_of):
     warehouse.replace(tables.PRODUCTS, layers.products)
-    assert re.search(f"PartitionFilters: .*{MONDAY}", plan_of(warehouse.read(tables.PRODUCTS, [MONDAY]), "formatted"))
+    [only_file] = warehouse.read(tables.PRODUCTS, [MONDAY]).inputFiles()
+    assert f"snapshot_date={MONDAY}" in only_file
+    by_name = spark.sql(f"SELECT * FROM {warehouse.qualified_name(tables.PRODUCTS)} WHERE snapshot_date = '{MONDAY}'")
+    assert re.search(f"PartitionFilters: .*{MONDAY}", plan_of(by_name, "formatted"))
 
 
 def test_a_hot_key_is_split_even_between_a_ranked_dimension_and_a_grouping(spark, plan_of, settings):
-    lines = spark.range(60_000, numPartitions=8).select(F.expr("if(id % 3 = 0, 1, id)").alias("user_id"), F.rand(1).alias("x"))
-    users = latest_per(spark.range(100).select(F.col("id").alias("user_id"), F.rand(2).alias("age")), ["user_id"], ["age"])
+    lines = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 1, id) AS user_id", "rand(1) AS x")
+    users = latest_per(spark.range(100).selectExpr("id AS user_id", "rand(2) AS age"), ["user_id"], ["age"])
     small_cluster = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -1,23 +1,35 @@
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from strata import session
+from strata import scratch, session
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    rows, n_rows = session.materialized(spark.range(5))
+    rows, n_rows = scratch.materialized_count(spark.range(5))
     assert n_rows == 5
-    assert all(session.shared_folder(spark).removeprefix("file:") in path for path in rows.inputFiles())
+    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in rows.inputFiles())
+
+
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    shared = Path(scratch.shared_folder(spark))
+    outside = scratch.materialized(spark.range(2))
+    before = set(shared.iterdir())
+    with scratch.scratch_scope(spark):
+        [inside] = session.run_concurrently(spark, [lambda: scratch.materialized(spark.range(3))])
+        assert inside.count() == 3
+    assert set(shared.iterdir()) == before
+    assert outside.count() == 2
 
 
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     unconfigured = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.shared_folder(unconfigured)
+        scratch.shared_folder(unconfigured)
 
 
 def test_defaults_never_override_the_sessions_own_settings(spark, settings):

@@ -24,7 +24,8 @@ def test_an_upsert_applies_corrections_but_not_stale_or_invalid_records(warehous
     late = [product(1, 11.0, fetched=6), product(2, 21.0, fetched=4), product(3, -1.0, fetched=9), product(5, 50.0)]
     load("products", *late)
     stored = rows_of(warehouse.read(tables.PRODUCTS))
-    assert rows_of(warehouse.read(tables.PRODUCTS), "product_id", "price") == [(1, 11), (2, 20), (3, 30), (4, 10), (5, 50)]
+    prices = rows_of(warehouse.read(tables.PRODUCTS), "product_id", "price")
+    assert prices == [(1, 11), (2, 20), (3, 30), (4, 10), (5, 50)]
     assert other_snapshot and other_snapshot <= data_files(warehouse.root)
     load("products", *late)
     assert rows_of(warehouse.read(tables.PRODUCTS)) == stored
@@ -38,6 +39,27 @@ def test_an_emptied_cart_is_not_revived_by_an_older_version(warehouse, load):
     assert rows_of(warehouse.read(tables.CARTS), "cart_id", "n_distinct_products") == [(2, 1)]
 
 
+def test_repeating_a_cart_load_changes_no_value_not_even_the_processing_time(warehouse, load):
+    carts = [cart(1, [(1, 1), (2, 1), (1, 4)]), cart(2, None)]
+    load("carts", *carts)
+    stored = [rows_of(warehouse.read(table)) for table in silver.DOMAIN_TABLES["carts"]]
+    load("carts", *carts)
+    assert [rows_of(warehouse.read(table)) for table in silver.DOMAIN_TABLES["carts"]] == stored
+    assert rows_of(warehouse.read(tables.CART_ITEMS), "product_id", "quantity") == [(1, 5), (2, 1)]
+
+
+def test_each_product_attribute_falls_back_on_its_own(spark):
+    products = [product(1, 5.0, week(0), title=None, category=""), product(1, 7.0, week(2), title="new", category=None)]
+    carts = [cart(number, [(1, 2)], week(number)) for number in range(3)] + [cart(3, [(9, 1)])]
+    layers = Layers({"products": frame(spark, "products_raw", products), "carts": frame(spark, "carts_raw", carts)})
+    assert rows_of(layers.priced_lines, "cart_id", "product_title", "category", "line_revenue") == [
+        (0, "new", "", 10.0),
+        (1, "new", None, 14.0),
+        (2, "new", None, 14.0),
+        (3, None, None, None),
+    ]
+
+
 def test_a_cart_load_that_died_after_its_first_table_is_completed_by_the_next(spark, warehouse, monkeypatch):
     def die(*_):
         raise OSError("storage went away")
@@ -47,9 +69,10 @@ def test_a_cart_load_that_died_after_its_first_table_is_completed_by_the_next(sp
     other_snapshot = data_files(warehouse.root, f"snapshot_date={week(1)}/*.parquet")
     bronze.merge_delivered(warehouse, "carts", frame(spark, "carts_raw", [cart(1, [(2, 1), (3, 1)], fetched=1)]))
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(silver, "replace_groups", die)
+        patched.setattr(silver, "_unnest_carts", die)
         silver.catch_up(warehouse, "carts")
-    assert silver.catch_up(warehouse, "carts") == {"silver.cart_items": 3, "silver.carts": 2}
+    silver.catch_up(warehouse, "carts")
+    assert silver.row_counts(warehouse, "carts") == {"silver.cart_items": 3, "silver.carts": 2}
     assert other_snapshot <= data_files(warehouse.root)
 
 
@@ -69,12 +92,26 @@ def test_a_month_refresh_drops_vanished_groups_and_spares_other_months(spark, wa
     warehouse.replace(tables.CATEGORY_SALES, layers_with(spark, carts).category_sales)
     march = data_files(warehouse.root, "snapshot_month=2026-03/*.parquet")
     layers = layers_with(spark, [*carts, cart(1, [(2, 2)], week(0), fetched=1), cart(2, [], week(4), fetched=1)])
-    gold.refresh_category_months(warehouse, ["2026-01", "2026-02"], layers.cart_items, layers.products, layers.dim_products)
+    gold.refresh_category_months(warehouse, ["2026-01", "2026-02"], layers.cart_items, layers.price_list)
     sales = rows_of(warehouse.read(tables.CATEGORY_SALES), "snapshot_month", "category", "revenue")
     assert sales == [("2026-01", "toys", 20.0), ("2026-03", "tools", 30.0)]
     assert march and march <= data_files(warehouse.root)
 
 
+def test_refreshing_the_months_of_late_carts_equals_a_rebuild(warehouse, load):
+    load("products", product(1), product(2, category="toys"))
+    load("users", user(1))
+    load("carts", cart(1, [(1, 1)]), cart(2, [(1, 2)], week(4)), cart(3, [(2, 3)], week(8)))
+    gold.rebuild(warehouse)
+    march = data_files(warehouse.root, "snapshot_month=2026-03/*.parquet")
+    load("carts", cart(4, [(2, 1)], week(1)), cart(2, [], week(4), fetched=1))
+    gold.refresh_months(warehouse, ["2026-01", "2026-02"])
+    assert march and march <= data_files(warehouse.root)
+    refreshed = [rows_of(warehouse.read(table)) for table in tables.GOLD]
+    gold.rebuild(warehouse)
+    assert refreshed == [rows_of(warehouse.read(table)) for table in tables.GOLD]
+
+
 def test_a_view_follows_each_rebuild(spark, warehouse):
     warehouse.replace(tables.CATEGORY_SALES, layers_with(spark, [cart(1, [(1, 1)])]).category_sales)
     view = views.publish_view(warehouse, views.SALES_TREND)

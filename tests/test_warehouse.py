@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from strata.jobs.publish import publish_table
 from strata.session import small_frame
-from strata.sources.merges import insert_missing, replace_groups, upsert
+from strata.sources.files import Journal
+from strata.sources.merges import insert_missing, upsert
 from strata.sources.tables import Table
 from strata.sources.warehouse import MissingTable
 from tests.builders import at, data_files, rows_of, week
@@ -87,6 +89,49 @@ def test_a_branch_starts_from_main_and_never_changes_it(warehouse, stock):
     assert levels(warehouse.read(STOCK)) == [(1, 5)]
 
 
+def test_a_branch_stores_and_publishes_only_the_partitions_it_changes(spark, warehouse, stock):
+    warehouse.replace(STOCK, stock((1, 5, 0), (2, 6, 1), (3, 7, 2)))
+    untouched = data_files(warehouse.root, f"day={week(0)}/*.parquet")
+    work = warehouse.on_branch("work")
+    work.append(STOCK, stock((4, 8, 1), (5, 9, 3)))
+    work.overwrite_partitions(STOCK, stock(), [week(2)])
+    changed = [(1, 5), (2, 6), (4, 8), (5, 9)]
+    assert levels(work.read(STOCK)) == levels(spark.table(work.qualified_name(STOCK))) == changed
+    assert levels(work.read(STOCK, [week(0), week(2), week(3)])) == [(1, 5), (5, 9)]
+    assert levels(warehouse.read(STOCK)) == [(1, 5), (2, 6), (3, 7)]
+
+    publish_table(work, STOCK)
+    assert levels(warehouse.read(STOCK)) == levels(spark.table(warehouse.qualified_name(STOCK))) == changed
+    assert data_files(warehouse.root, f"day={week(0)}/*.parquet") == untouched
+
+
+def test_a_column_added_on_a_branch_reaches_main_when_published(spark, warehouse, stock):
+    warehouse.replace(STOCK, stock((1, 5, 0)))
+    work = warehouse.on_branch("work")
+    work.add_column(STOCK, "margin", DoubleType())
+    work.append(STOCK, stock((2, 6, 1)).withColumn("margin", F.lit(0.5)))
+    assert rows_of(spark.table(work.qualified_name(STOCK)), "id", "margin") == [(1, None), (2, 0.5)]
+    assert "margin" not in warehouse.read(STOCK).columns
+    publish_table(work, STOCK)
+    assert rows_of(warehouse.read(STOCK), "id", "margin") == [(1, None), (2, 0.5)]
+
+
+def test_a_rebuild_on_a_branch_no_longer_shows_mains_partitions(spark, warehouse, stock):
+    warehouse.replace(STOCK, stock((1, 5, 0)))
+    work = warehouse.on_branch("work")
+    work.append(STOCK, stock((2, 6, 1)))
+    work.replace(STOCK, stock((3, 7, 2)))
+    assert levels(work.read(STOCK)) == levels(spark.table(work.qualified_name(STOCK))) == [(3, 7)]
+
+
+def test_of_two_writers_of_one_history_line_the_second_fails(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path / "history"))
+    journal.add(1, {"by": "first"})
+    with pytest.raises(FileExistsError):
+        journal.add(1, {"by": "second"})
+    assert journal.entries() == [{"by": "first"}]
+
+
 @pytest.mark.parametrize("name", ["", "../main", "Work", "a; DROP TABLE b"])
 def test_unsafe_branch_names_are_refused(warehouse, name):
     with pytest.raises(ValueError):
@@ -106,10 +151,3 @@ def test_insert_missing_matches_null_keys_and_keeps_stored_values(warehouse, sto
     assert insert_missing(warehouse, STOCK, stock((None, 1, 0), (1, 1, 0))) == 2
     assert insert_missing(warehouse, STOCK, stock((None, 2, 0), (1, 2, 0), (1, 2, 1))) == 1
     assert levels(warehouse.read(STOCK)) == [(None, 1), (1, 1), (1, 2)]
-
-
-def test_replacing_a_group_removes_its_lost_members(warehouse, stock):
-    warehouse.replace(STOCK, stock((1, 1, 0), (1, 2, 0), (2, 1, 0), (3, 1, 1)))
-    groups = stock((1, 0, 0), (3, 0, 1)).drop("level")
-    replace_groups(warehouse, STOCK, stock((1, 9, 0)), groups, [week(0), week(1)])
-    assert levels(warehouse.read(STOCK)) == [(1, 9), (2, 1)]
