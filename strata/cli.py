@@ -10,10 +10,12 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 
 from strata import commands
+from strata.functions.dates import parse_instant
 from strata.jobs.backfill import DEFAULT_WEEKS
 from strata.jobs.bronze import MANUAL_BATCH
 from strata.jobs.checks import CheckFailed
 from strata.jobs.landing import IncompleteRawZone
+from strata.jobs.publish import StaleBranch
 from strata.queries.registry import all_queries, warehouse_reports
 from strata.session import build_session
 from strata.sources import tables
@@ -31,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("strata").setLevel(logging.INFO)
     try:
         return options.command(build_session(f"strata {options.name}"), options) or 0
-    except (IncompleteRawZone, CheckFailed, MissingTable) as failure:
+    except (IncompleteRawZone, CheckFailed, MissingTable, StaleBranch) as failure:
         print(f"error: {failure}", file=sys.stderr)
         return 1
 
@@ -87,7 +89,11 @@ def _parser() -> argparse.ArgumentParser:
     add("history", commands.history, stored, table)
     read = add("read", commands.read, stored, table, shown)
     read.add_argument("--version", type=int, help="a number from `history`")
-    read.add_argument("--as-of", type=_instant, metavar="TIME", help="ISO 8601, in UTC unless it has an offset")
+    read.add_argument("--as-of", type=parse_instant, metavar="TIME", help="ISO 8601, in UTC unless it has an offset")
+    add("restore", commands.restore, stored, table).add_argument("--version", type=int, required=True)
+    add("compact", commands.compact, stored, table)
+    superseded = add("superseded", commands.superseded, stored, table)
+    superseded.add_argument("--keep-since", type=parse_instant, required=True, metavar="TIME")
     add_column = add("add-column", commands.add_column, stored, table)
     add_column.add_argument("column")
     add_column.add_argument("type", help="a Spark SQL type, such as double")
@@ -109,8 +115,3 @@ def _seconds(text: str) -> timedelta:
 
 def _month(text: str) -> str:
     return date.fromisoformat(f"{text}-01").strftime("%Y-%m")
-
-
-def _instant(text: str) -> datetime:
-    instant = datetime.fromisoformat(text)
-    return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
-from strata.jobs import backfill, bronze, checks, gold, landing, medallion, publish, silver, views
+from strata.jobs import backfill, bronze, checks, gold, landing, maintenance, medallion, publish, silver, views
 from strata.plans.layers import StoredLayers
 from strata.plans.reports import raw_preview
 from strata.queries.registry import all_queries, warehouse_reports
@@ -120,8 +120,7 @@ def run_backfill(spark: SparkSession, options: Namespace) -> None:
 def history(spark: SparkSession, options: Namespace) -> None:
     """List a table's versions."""
     for version in _warehouse(spark, options).history(tables.BY_NAME[options.table]):
-        size = f"{version.n_rows} rows" if version.own_partitions is None else f"changes to {version.own_partitions}"
-        print(f"{version.version_no}: {size} at {version.committed_at}")
+        print(f"{version.version_no}: {version.n_rows} rows after {version.operation} at {version.committed_at}")
 
 
 def read(spark: SparkSession, options: Namespace) -> None:
@@ -130,6 +129,24 @@ def read(spark: SparkSession, options: Namespace) -> None:
     _deliver(warehouse.read_version(table, warehouse.version(table, options.version, options.as_of)), options)
 
 
+def restore(spark: SparkSession, options: Namespace) -> None:
+    """Make an earlier version of a table its newest again. Later loads do not bring back what this undoes."""
+    warehouse, table = _warehouse(spark, options), tables.BY_NAME[options.table]
+    warehouse.restore(table, warehouse.version(table, options.version))
+
+
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite the partitions of a table that appends have spread over several folders."""
+    _print({"n_rewritten": maintenance.compact(_warehouse(spark, options), tables.BY_NAME[options.table])})
+
+
+def superseded(spark: SparkSession, options: Namespace) -> None:
+    """List the folders of a table that only versions replaced before a given time still use."""
+    warehouse, table = _warehouse(spark, options), tables.BY_NAME[options.table]
+    for folder in maintenance.superseded_folders(warehouse, table, options.keep_since):
+        print(folder)
+
+
 def add_column(spark: SparkSession, options: Namespace) -> None:
     """Add a column to a table without rewriting its files."""
     _warehouse(spark, options).add_column(tables.BY_NAME[options.table], options.column, DataType.fromDDL(options.type))

@@ -16,6 +16,12 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def parse_instant(text: str) -> datetime:
+    """An ISO 8601 time, taken as UTC unless it has an offset."""
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
+
+
 def month_of(day: Column | str) -> Column:
     """A date as yyyy-MM."""
     return F.date_format(day, "yyyy-MM")

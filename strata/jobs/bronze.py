@@ -87,10 +87,9 @@ def merge_delivered(warehouse: Warehouse, domain: str, raw: DataFrame) -> int:
 def _load(warehouse: Warehouse, table: Table, unreadable_table: Table, rows: DataFrame) -> LoadReport:
     """The parsed rows are cached, so that counting them and writing both tables parses each file once."""
     is_record = F.col("record_hash").isNotNull()
-    n_before = warehouse.count(table)
+    figures = [F.count_if(is_record), F.count_if(~is_record), F.collect_set("snapshot_date").cast("array<string>")]
     with persisted(rows):
-        figures = rows.agg(F.count_if(is_record), F.count_if(~is_record), F.collect_set("snapshot_date"))
-        [(n_candidates, n_unreadable, snapshots)] = figures.collect()
+        [(n_candidates, n_unreadable, snapshots)] = rows.agg(*figures).collect()
         unreadable = rows.where(~is_record).select("source_file", "source_domain", "batch_id", "loaded_at")
         n_inserted, _ = run_concurrently(
             warehouse.spark,
@@ -99,6 +98,6 @@ def _load(warehouse: Warehouse, table: Table, unreadable_table: Table, rows: Dat
                 lambda: insert_missing(warehouse, unreadable_table, unreadable) if n_unreadable else 0,
             ],
         )
-    report = LoadReport(n_candidates, n_inserted, n_unreadable, n_before + n_inserted)
+    report = LoadReport(n_candidates, n_inserted, n_unreadable, warehouse.count(table))
     log.info("%s: %s", table, report)
     return report

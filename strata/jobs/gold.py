@@ -81,7 +81,7 @@ def months_of(records: DataFrame) -> list[str]:
 
 def items_of_months(warehouse: Warehouse, months: Collection[str]) -> DataFrame:
     """The stored Silver lines of some months."""
-    snapshots = warehouse.partition_folders(tables.CART_ITEMS)
+    snapshots = warehouse.version(tables.CART_ITEMS).partitions
     return warehouse.read(tables.CART_ITEMS, [day for day in snapshots if day.rpartition("-")[0] in months])
 
 

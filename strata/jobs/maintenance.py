@@ -1,0 +1,32 @@
+"""Upkeep of tables that are written often. Run it between loads, or while their stream is stopped."""
+
+from __future__ import annotations
+
+from collections import Counter
+from datetime import datetime
+
+from strata.sources.tables import Table
+from strata.sources.warehouse import Warehouse, partition_value
+
+
+def compact(warehouse: Warehouse, table: Table, min_folders: int = 2) -> int:
+    """Rewrite the partitions that appends have spread over `min_folders` folders or more; returns the rows written."""
+    folders = warehouse.version(table).folders
+    if not table.partition_by:
+        return warehouse.replace(table, warehouse.read(table).hint("rebalance")) if len(folders) >= min_folders else 0
+    spread = [value for value, n_folders in Counter(map(partition_value, folders)).items() if n_folders >= min_folders]
+    return warehouse.overwrite_partitions(table, warehouse.read(table, spread)) if spread else 0
+
+
+def superseded_folders(warehouse: Warehouse, table: Table, keep_since: datetime) -> list[str]:
+    """The folders that no branch needs to read the table as of `keep_since` or later.
+
+    The warehouse removes nothing itself. This list is for the storage's own retention tooling.
+    """
+    needed, superseded = set(), set()
+    for branch in warehouse.branches():
+        versions = branch.history(table)
+        for version, successor in zip(versions, [*versions[1:], None]):
+            is_expired = successor is not None and successor.is_committed_by(keep_since)
+            (superseded if is_expired else needed).update(version.folders)
+    return [f"{warehouse.table_folder(table)}/{folder}" for folder in sorted(superseded - needed)]

@@ -1,7 +1,6 @@
 """Write, audit, publish: a load goes to a work branch, and reaches main only if it passes there.
 
-Publishing gives main the branch's version of everything the branch has written. Use a new branch for
-each load, and let no other load write to main in the meantime.
+Publishing gives main the branch's version of everything the branch has written, and copies no data.
 """
 
 from __future__ import annotations
@@ -26,6 +25,10 @@ _VIOLATIONS = {
 }
 
 
+class StaleBranch(RuntimeError):
+    """Main has changed a table since the branch started from it, and publishing would undo that change."""
+
+
 @dataclass(frozen=True)
 class Audit:
     """What the audit found in one stored table."""
@@ -47,33 +50,28 @@ def audit(branch: Warehouse, table: Table) -> Audit:
 def audit_and_publish(branch: Warehouse) -> dict[Table, Audit]:
     """Audit the medallion tables that a work branch has written, and publish the branch if all of them pass.
 
-    A rebuilt table changes over whole or not at all, and a merged one by the partitions that changed; an
-    interrupted publication is completed by repeating it. Tables that streams keep current belong to their
-    checkpoints and stay behind. The branch is kept either way, so a refused load can be inspected.
+    Each table changes over whole or not at all, and an interrupted publication is completed by repeating it.
+    Tables that streams keep current belong to their checkpoints and stay behind. The branch is kept either
+    way, so a refused load can be inspected.
     """
     if branch.branch == MAIN:
         raise ValueError("only a work branch can be published")
     written = [table for table in tables.ALL if table not in tables.LIVE and branch.has_written(table)]
     if not written:
         raise MissingTable(f"branch {branch.branch} has written no table")
+    if stale := [str(table) for table in written if not _builds_on_main(branch, table)]:
+        raise StaleBranch(f"main has changed {', '.join(stale)} since branch {branch.branch} started; use a new branch")
     audits = {table: audit(branch, table) for table in written if table in tables.MEDALLION}
     if refused := {str(table): found for table, found in audits.items() if not found.passed}:
         log.warning("branch %s is not published: %s", branch.branch, refused)
         return audits
     for table in written:
-        publish_table(branch, table)
+        branch.main.restore(table, branch.version(table), f"publish {branch.branch}")
     hand_over_to_main(branch)
     return audits
 
 
-def publish_table(branch: Warehouse, table: Table) -> None:
-    """Give main what a work branch has written to one table, without any audit."""
-    main, version = branch.main, branch.version(table)
-    if version.own_partitions is None:
-        main.replace(table, branch.read(table))
-        return
-    on_main = main.version(table).schema.names
-    for column in version.schema:
-        if column.name not in on_main:
-            main.add_column(table, column.name, column.dataType)
-    main.overwrite_partitions(table, branch.read(table, version.own_partitions), version.own_partitions)
+def _builds_on_main(branch: Warehouse, table: Table) -> bool:
+    if not branch.main.exists(table):
+        return True
+    return branch.main.version(table).write_id in {version.write_id for version in branch.history(table)}

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from strata.jobs.progress import changed_parts
 from strata.plans import quality, silver
 from strata.session import run_concurrently
-from strata.sources import files, tables
+from strata.sources import tables
 from strata.sources.merges import insert_missing, upsert
-from strata.sources.warehouse import Warehouse, partitions_of
+from strata.sources.warehouse import Warehouse, partition_value, partitions_of
 
 DOMAIN_TABLES = {"products": (tables.PRODUCTS,), "users": (tables.USERS,), "carts": (tables.CART_ITEMS, tables.CARTS)}
 # The table that holds each domain's winning versions, and what makes its rows from raw records.
@@ -29,18 +29,15 @@ _VERSIONS = {
 
 
 def catch_up(warehouse: Warehouse, domain: str) -> None:
-    """Upsert the Bronze snapshots that have grown since the last call.
-
-    Bronze is append-only, so the size of a snapshot's folder tells whether it has changed.
-    """
+    """Upsert the records that Bronze has gained since the last call. Its older folders are not read."""
     source = tables.BRONZE[domain]
-    folders = warehouse.partition_folders(source)
-    sizes = {snapshot: files.total_bytes(warehouse.spark, folder) for snapshot, folder in folders.items()}
-    with changed_parts(warehouse, f"silver_{domain}", sizes) as snapshots:
+    version = warehouse.version(source)
+    with changed_parts(warehouse, f"silver_{domain}", dict.fromkeys(version.folders, 0)) as added:
         if not _is_built(warehouse, domain):
-            upsert_records(warehouse, domain, warehouse.read(source))
-        elif snapshots:
-            upsert_records(warehouse, domain, warehouse.read(source, snapshots), snapshots)
+            upsert_records(warehouse, domain, warehouse.read_version(source, version))
+        elif added:
+            snapshots = set(map(partition_value, added))
+            upsert_records(warehouse, domain, warehouse.read_version(source, version, added), snapshots)
 
 
 def upsert_records(warehouse: Warehouse, domain: str, records: DataFrame, snapshots: Collection | None = None) -> None:

@@ -7,6 +7,7 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
+from strata.functions.dates import parse_instant
 from strata.sources import tables
 from strata.sources.tables import Table
 from strata.sources.warehouse import MissingTable, Warehouse
@@ -15,7 +16,9 @@ SALES_TREND = Table("gold", "sales_trend")
 CUSTOMER_360 = Table("gold", "customer_360")
 
 VIEW_QUERIES = {
-    SALES_TREND: "SELECT snapshot_month, category, revenue, units_sold, n_carts FROM {gold.agg_sales_by_category_month}",
+    SALES_TREND: """
+        SELECT snapshot_month, category, revenue, units_sold, n_carts FROM {gold.agg_sales_by_category_month}
+    """,
     # The fact is reduced to one row per customer before the join, so the guest account is no hot key in it.
     CUSTOMER_360: """
         SELECT user_id, full_name, us_region, n_carts, revenue
@@ -30,7 +33,7 @@ VIEW_QUERIES = {
         ) USING (user_id)
     """,
 }
-_BY_NAME = tables.BY_NAME | {str(view): view for view in VIEW_QUERIES}
+_VIEWS = {str(view): view for view in VIEW_QUERIES}
 
 
 def publish_view(warehouse: Warehouse, view: Table) -> str:
@@ -51,7 +54,8 @@ def run_sql(warehouse: Warehouse, query: str) -> DataFrame:
     """Run Spark SQL over the tables and views.
 
     On main they go by their plain names, such as `silver.products`. Written as `{silver.products}`, a
-    name follows the warehouse's branch and prefix, so one text serves them all.
+    name follows the warehouse's branch and prefix, so one text serves them all. A table can also be read
+    at a version, a time or a branch: `{gold.dim_users@3}`, `{gold.dim_users@2026-04-15}`, `{gold.dim_users@work}`.
     """
     register_all(warehouse)
     return warehouse.spark.sql(_resolved(warehouse, query))
@@ -59,9 +63,26 @@ def run_sql(warehouse: Warehouse, query: str) -> DataFrame:
 
 def _resolved(warehouse: Warehouse, query: str) -> str:
     def resolve(placeholder: re.Match) -> str:
-        table = _BY_NAME.get(placeholder[1])
-        if table is None:
-            return placeholder[0]
-        return publish_view(warehouse, table) if table in VIEW_QUERIES else warehouse.qualified_name(table)
-
-    return re.sub(r"\{(\w+\.\w+)\}", resolve, query)
+        name, point = placeholder.groups()
+        if name in _VIEWS and not point:
+            return publish_view(warehouse, _VIEWS[name])
+        if table := tables.BY_NAME.get(name):
+            return _pinned_name(warehouse, table, point) if point else warehouse.qualified_name(table)
+        return placeholder[0]
+
+    return re.sub(r"\{(\w+\.\w+)(?:@([^{}]+))?\}", resolve, query)
+
+
+def _pinned_name(warehouse: Warehouse, table: Table, point: str) -> str:
+    """A temporary view of the table at a version number, an ISO 8601 time or the head of a branch."""
+    if point.isdigit():
+        version = warehouse.version(table, int(point))
+    elif point[0].isdigit():
+        version = warehouse.version(table, as_of=parse_instant(point))
+    elif (branch := warehouse.on_branch(point)) in warehouse.branches():
+        version = branch.version(table)
+    else:
+        raise MissingTable(f"there is no branch {point}")
+    name = f"{table.name}__{version.write_id}"
+    warehouse.read_version(table, version).createOrReplaceTempView(name)
+    return name

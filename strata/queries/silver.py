@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from strata.jobs import silver
 from strata.queries.common import FEBRUARY, silver_warehouse
-from strata.scratch import materialized
 from strata.sources import tables
 from strata.sources.dataset import read_raw, read_table
 from strata.sources.warehouse import Warehouse
@@ -41,11 +40,7 @@ def silver_incremental_upsert(spark: SparkSession, data_dir: str, cutoff: dateti
     is_early = F.col("loaded_at") < cutoff
     key = list(tables.PRODUCTS.key)
     warehouse = silver_warehouse(spark, {"products": records.where(is_early)})
-    before = materialized(
-        warehouse.read(tables.PRODUCTS).select(
-            *key, F.col("record_no").alias("previous_record"), F.col("price").alias("previous_price")
-        )
-    )
+    before = warehouse.read(tables.PRODUCTS).selectExpr(*key, "record_no AS previous_record", "price AS previous_price")
     silver.upsert_records(warehouse, "products", records.where(~is_early))
     action = (
         F.when(F.col("previous_record").isNull(), "inserted")

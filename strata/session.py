@@ -28,6 +28,13 @@ DEFAULT_SETTINGS = {
     # Unlike the legacy INT96 encoding, this one has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# Stream state may outgrow a cluster's heaps, so there it is kept on disk, and only its changes are uploaded.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # Settings that only take effect when a session is created.
 _STARTUP_SETTINGS = {
     # A load generates several hundred classes, and meets the same ones again in every batch.
@@ -44,15 +51,17 @@ def build_session(app_name: str = "strata", settings: Mapping[str, str] | None =
 
 
 def with_defaults(spark: SparkSession) -> SparkSession:
-    """Apply those of `DEFAULT_SETTINGS` that the session has not set itself.
+    """Apply those of `DEFAULT_SETTINGS`, and on a cluster of `CLUSTER_SETTINGS`, that the session has not set itself.
 
-    A local session also gets one shuffle partition per core, since streams keep a state store for each,
+    A local session instead gets one shuffle partition per core, since streams keep a state store for each,
     and lists folders directly, which on one machine is far quicker than launching jobs for it.
     """
     defaults = dict(DEFAULT_SETTINGS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "10000"
+    else:
+        defaults.update(CLUSTER_SETTINGS)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

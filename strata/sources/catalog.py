@@ -1,62 +1,56 @@
-"""Entries in Spark's catalog, through which SQL finds the warehouse's folders.
-
-Every entry carries a stamp that says what it shows, so that it is replaced only when that has changed,
-and so that someone else's table of the same name is never dropped. All tables are external: dropping
-one leaves its files in place.
-"""
+"""Entries in Spark's catalog, through which SQL finds the warehouse's folders. Every statement can be repeated."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
 
 from strata.sources import files
 
-_STAMP = "strata.stamp"
-
 
 def create_namespace(spark: SparkSession, name: str, folder: str) -> None:
     """Create a namespace if it is absent."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {quoted(files.absolute_path(spark, folder))}")
-
-
-def make_way_for(spark: SparkSession, name: str, stamp: str) -> bool:
-    """Drop the entry if it has another stamp, and tell whether the name is now free."""
-    if not spark.catalog.tableExists(name):
-        return True
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-    if _STAMP not in properties:
-        raise ValueError(f"the catalog already has an unrelated table {name}; give the warehouse a prefix")
-    kind, _, found = properties[_STAMP].partition(" ")
-    if found != stamp:
-        spark.sql(f"DROP VIEW {name}" if kind == "view" else f"DROP TABLE {name}")
-    return found != stamp
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {_literal(files.absolute_path(spark, folder))}")
 
 
 def create_table(
-    spark: SparkSession, name: str, stamp: str, columns: str, folder: str, partition_by: str | None
+    spark: SparkSession, name: str, columns: str, partitioning: Iterable[str], root: str, folders: Sequence[str]
 ) -> None:
-    """Create a table over a Parquet folder. Overwriting it replaces only the partitions that are written."""
-    partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+    """Create an external Parquet table over some of the `column=value/...` folders below `root`."""
     spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} "
-        f"LOCATION {quoted(files.absolute_path(spark, folder))} TBLPROPERTIES ('{_STAMP}' = 'table {stamp}')"
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY ({', '.join(partitioning)}) "
+        f"LOCATION {_literal(files.absolute_path(spark, root))}"
     )
+    if folders:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_partition_clause, folders))}")
+
 
+def forget_table(spark: SparkSession, name: str) -> None:
+    """Take a table of `create_table` out of the catalog. It is external, so its files stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
 
-def add_partitions(spark: SparkSession, name: str, column: str, values: Sequence[str]) -> None:
-    """Make existing partition folders known to a table."""
-    partitions = " ".join(f"PARTITION ({column} = {quoted(value)})" for value in values)
-    if partitions:
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
 
+def create_view(spark: SparkSession, name: str, query: str, comment: str = "") -> None:
+    """Create or replace a view. Spark refuses if the name belongs to a table."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {_literal(comment)} AS {query}")
 
-def create_view(spark: SparkSession, name: str, stamp: str, query: str) -> None:
-    """Create a view."""
-    spark.sql(f"CREATE VIEW {name} TBLPROPERTIES ('{_STAMP}' = 'view {stamp}') AS {query}")
 
+def comment_of(spark: SparkSession, name: str) -> str | None:
+    """The comment of a table or view; None if there is no such entry."""
+    return spark.catalog.getTable(name).description if spark.catalog.tableExists(name) else None
 
-def quoted(text: str) -> str:
-    """Text as a SQL literal."""
+
+def identifier(name: str) -> str:
+    """A column name as SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _partition_clause(folder: str) -> str:
+    pairs = (part.split("=") for part in folder.split("/"))
+    return f"PARTITION ({', '.join(f'{column} = {_literal(value)}' for column, value in pairs)})"

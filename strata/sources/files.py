@@ -30,12 +30,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
-def total_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files below a folder."""
-    file_system, resolved = _resolve(spark, folder)
-    return file_system.getContentSummary(resolved).getLength()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones aside; none if the folder is missing."""
     file_system, resolved = _resolve(spark, folder)

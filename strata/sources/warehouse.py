@@ -1,15 +1,12 @@
-"""The warehouse: plain partitioned Parquet tables in Spark's catalog, with one namespace per layer and branch.
+"""The warehouse: partitioned Parquet tables in which every write goes to a folder of its own.
 
-    <root>/<branch>/<layer>/<table>/history/000000001.json
-    <root>/<branch>/<layer>/<table>/build-<id>/<partition column>=<value>/*.parquet
+    <root>/<layer>/<table>/write_id=<branch>_<random>/<partition column>=<value>/*.parquet
+    <root>/branches/<branch>/history/<layer>.<table>/000000001.json
 
-Tables are rebuilt blue-green. The new rows go to a folder of their own, a line of history then names
-that folder, and the catalog entry is pointed at it. A rebuild that fails leaves the table as it was,
-and earlier builds stay readable until the storage's own retention rules remove them. Appends and
-partition overwrites are Spark's own, and change the current build in place.
-
-A work branch stores only the partitions that it changes and reads the others from main, so trying out
-a week's load costs a week of data. Each table takes one writer at a time.
+Spark writes the new rows first. A line of history then lists the folders that make up the table, and
+the table's name in SQL is pointed at them. No file is ever changed or removed, so a write that fails
+leaves the table as it was, and earlier versions stay readable. A work branch shares with main all the
+folders it has not replaced: trying out a week's load costs a week of data, and publishing it copies none.
 """
 
 from __future__ import annotations
@@ -17,10 +14,9 @@ from __future__ import annotations
 import dataclasses
 import logging
 import re
-import threading
 import uuid
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -34,8 +30,6 @@ from strata.sources.tables import Table
 log = logging.getLogger(__name__)
 
 MAIN = "main"
-# Steps that run side by side must not use a catalog entry between its creation and the adding of its partitions.
-_CATALOG_LOCKS: dict[str, threading.Lock] = {}
 
 
 class MissingTable(LookupError):
@@ -44,29 +38,40 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One line of a table's history. `committed_at` is ISO 8601, and `n_rows` is the build's size at that time.
-
-    `own_partitions` is None if the build holds the whole table. On a work branch it may instead list the
-    partitions in which the branch departs from main.
-    """
+    """One line of a table's history. `columns` is DDL, and `folders` lie below the table's own."""
 
-    version_no: int
-    committed_at: str
-    n_rows: int | None
-    build: str
+    write_id: str
     columns: str
-    own_partitions: list[str] | None = None
+    folders: list[str] = field(default_factory=list)
+    n_rows: int = 0
+    version_no: int = 0
+    operation: str = ""
+    committed_at: str = ""
 
     @property
     def schema(self) -> StructType:
         return DataType.fromDDL(self.columns)
 
+    @property
+    def partitions(self) -> set[str]:
+        """The values of the partition column, as text."""
+        return set(map(partition_value, self.folders))
+
+    def folders_of(self, partitions: Collection) -> list[str]:
+        """The folders that hold some partitions."""
+        wanted = set(map(str, partitions))
+        return [folder for folder in self.folders if partition_value(folder) in wanted]
+
+    def is_committed_by(self, instant: datetime) -> bool:
+        return datetime.fromisoformat(self.committed_at) <= instant.astimezone(timezone.utc)
+
 
 @dataclass(frozen=True)
 class Warehouse:
     """One branch of the warehouse stored at `root`.
 
-    `prefix` starts every namespace name, so that several warehouses can share a catalog.
+    `prefix` starts every namespace name, so that several warehouses can share a catalog. Of two writers
+    that change a table of one branch at the same time, the second fails with `FileExistsError`.
     """
 
     spark: SparkSession
@@ -75,8 +80,8 @@ class Warehouse:
     prefix: str = ""
 
     def __post_init__(self) -> None:
-        if not self.branch or not re.fullmatch(r"[a-z0-9_]+", self.branch + self.prefix):
-            raise ValueError(f"use only a-z, 0-9 and _ in branch {self.branch!r} and prefix {self.prefix!r}")
+        if not re.fullmatch(r"[a-z][a-z0-9_]*", self.branch) or not re.fullmatch(r"[a-z0-9_]*", self.prefix):
+            raise ValueError(f"use only a-z, then 0-9 and _, in branch {self.branch!r} and prefix {self.prefix!r}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -84,16 +89,24 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"), prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
 
     def on_branch(self, branch: str) -> Warehouse:
-        """Another branch of this warehouse."""
+        """Another branch of this warehouse. It shows main's version of every table that it has not written."""
         return dataclasses.replace(self, branch=branch)
 
     @property
     def main(self) -> Warehouse:
         return self.on_branch(MAIN)
 
+    def branches(self) -> list[Warehouse]:
+        """All branches that have written anything."""
+        return [self.on_branch(name) for name in files.list_names(self.spark, f"{self.root}/branches")]
+
     def folder(self, *names: str) -> str:
-        """A path within this branch."""
-        return "/".join([self.root, self.branch, *names])
+        """A path among this branch's own records, such as its streams' checkpoints."""
+        return "/".join([self.root, "branches", self.branch, *names])
+
+    def table_folder(self, table: Table) -> str:
+        """Where the table's data lies, for all branches and versions."""
+        return f"{self.root}/{table.layer}/{table.name}"
 
     # Reading
 
@@ -107,240 +120,182 @@ class Warehouse:
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """The table's current rows, or those of some partitions. Other partitions are not even listed."""
-        owner, version = self._current(table)
-        return owner._scan(table, version, partitions)
+        version = self.version(table)
+        return self.read_version(table, version, None if partitions is None else version.folders_of(partitions))
 
-    def count(self, table: Table) -> int:
-        """The table's current number of rows; 0 if it does not exist."""
-        return self.read(table).count() if self.exists(table) else 0
+    def read_version(self, table: Table, version: Version, folders: Collection[str] | None = None) -> DataFrame:
+        """The rows of a version, or of some of its folders. Later writes never show in them."""
+        base = self.table_folder(table)
+        paths = [f"{base}/{folder}" for folder in (version.folders if folders is None else folders)]
+        reader = self.spark.read.schema(f"{version.columns}, write_id string").option("basePath", base)
+        return reader.parquet(*paths).selectExpr(*map(catalog.identifier, version.schema.names))
 
-    def partition_folders(self, table: Table) -> dict[str, str]:
-        """Where each of the table's partitions is stored, by its value as text."""
-        owner, version = self._current(table)
-        own = owner._own_folders(table, version)
-        return own if version.own_partitions is None else self._inherited_folders(table, version) | own
+    def count(self, table: Table) -> int:
+        """The table's current number of rows, as its history records it; 0 if it does not exist."""
+        newest = self._newest(table)
+        return newest.n_rows if newest else 0
 
     def history(self, table: Table) -> list[Version]:
-        """The table's versions, oldest first."""
-        owner, _ = self._current(table)
-        return [Version(**entry) for entry in owner._journal(table).entries()]
+        """The table's versions, oldest first. A work branch goes on from those of main that it started from."""
+        own = [Version(**entry) for entry in self._journal(table).entries()]
+        on_main = [] if self.branch == MAIN else self.main.history(table)
+        return [version for version in on_main if not own or version.version_no < own[0].version_no] + own
 
     def version(self, table: Table, version_no: int | None = None, as_of: datetime | None = None) -> Version:
         """The newest version, the one with a given number, or the last one committed by a given time."""
         if version_no is None and as_of is None:
-            return self._current(table)[1]
-        candidates = [
-            version
-            for version in self.history(table)
-            if version_no in (None, version.version_no)
-            and (as_of is None or datetime.fromisoformat(version.committed_at) <= as_of.astimezone(timezone.utc))
-        ]
-        if not candidates:
-            raise MissingTable(f"{table} has no version {f'as of {as_of}' if as_of else version_no}")
-        return candidates[-1]
-
-    def read_version(self, table: Table, version: Version) -> DataFrame:
-        """A build as it stood when the next one replaced it."""
-        owner, _ = self._current(table)
-        return owner._scan(table, version)
-
-    def qualified_name(self, table: Table) -> str:
-        """The table's name in SQL. A catalog that does not know the table yet learns it here."""
-        owner, version = self._current(table)
-        name = owner._register_build(table, version)
-        return name if version.own_partitions is None else self._register_union(table, version, name)
+            if newest := self._newest(table):
+                return newest
+            raise MissingTable(f"{table} does not exist on branch {self.branch}")
+        for version in reversed(self.history(table)):
+            if version_no in (None, version.version_no) and (as_of is None or version.is_committed_by(as_of)):
+                return version
+        raise MissingTable(f"{table} has no version {f'as of {as_of}' if as_of else version_no}")
 
     # Writing
 
     def replace(self, table: Table, rows: DataFrame, committed_at: datetime | None = None) -> int:
-        """Create or rebuild the table, all rows or none, and return their number."""
-        build = _new_build()
-        prepared, written = _prepared(table, rows)
-        prepared.write.parquet(self.folder(table.layer, table.name, build), partitionBy=table.partition_by)
-        n_rows = written.get["n_rows"]
-        self._commit(table, build, rows.schema, n_rows, committed_at=committed_at)
-        log.info("%s on branch %s now holds %d rows", table, self.branch, n_rows)
-        return n_rows
+        """Create or rebuild the table, and return its number of rows."""
+        before = self._newest(table)
+        written = self._write(table, rows)
+        self._commit(table, before, written, "replace", committed_at)
+        return written.n_rows
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows to the table, creating it if absent, and return their number."""
-        if not self.exists(table):
+        before = self._newest(table)
+        if before is None:
             return self.replace(table, rows)
-        version = self._writable(table)
-        if version.own_partitions is not None:
-            inherited = set(partitions_of(table, rows)) - set(version.own_partitions)
-            self.overwrite_partitions(table, self.read(table, inherited), inherited)
-        return self._insert(table, version, rows, overwrite=False)["n_rows"]
+        written = self._write(table, _aligned(rows, table, before))
+        self._commit_change(table, before, written, [], "append")
+        return written.n_rows
 
     def overwrite_partitions(self, table: Table, rows: DataFrame, partitions: Collection = ()) -> int:
-        """Replace the partitions that `rows` fall in, and empty any other of `partitions`. Returns the row count.
+        """Replace the partitions that `rows` fall in, and empty any other of `partitions`. Returns the rows written.
 
-        The files of all remaining partitions stay as they are. `rows` may be derived from the table itself.
+        All remaining partitions keep their files. `rows` may be derived from the table itself.
         """
-        if not self.exists(table):
+        before = self._newest(table)
+        if before is None or not table.partition_by:
             return self.replace(table, rows)
-        version = self._writable(table)
-        written = self._insert(table, version, rows, overwrite=True)
-        emptied = set(map(str, partitions)) - set(written["partitions"])
-        for value in emptied:
-            self.spark.sql(
-                f"INSERT OVERWRITE {self._build_name(table, version)} "
-                f"PARTITION ({table.partition_by} = {catalog.quoted(value)}) SELECT * FROM {{no_rows}}",
-                no_rows=self._scan_folders(table, version, []).drop(table.partition_by),
-            )
-        if version.own_partitions is not None:
-            owned = sorted({*version.own_partitions, *written["partitions"], *emptied})
-            if owned != version.own_partitions:
-                self._commit(table, version.build, version.schema, own_partitions=owned)
-        return written["n_rows"]
+        written = self._write(table, _aligned(rows, table, before))
+        self._commit_change(table, before, written, before.folders_of([*written.partitions, *partitions]), "overwrite")
+        return written.n_rows
 
     def add_column(self, table: Table, column: str, data_type: DataType) -> None:
         """Widen the table's schema. No data file is rewritten; stored rows read the column as null."""
-        version = self._writable(table)
-        if column.lower() in map(str.lower, version.schema.names):
+        before = self.version(table)
+        if column.lower() in map(str.lower, before.schema.names):
             raise ValueError(f"{table} already has a column {column}")
-        widened = version.schema.add(column, data_type)
-        self._commit(table, version.build, widened, self.count(table), version.own_partitions)
+        columns = before.schema.add(column, data_type).toDDL()
+        widened = dataclasses.replace(before, write_id=self._new_write_id(), columns=columns)
+        self._commit(table, before, widened, "add column")
+
+    def restore(self, table: Table, version: Version, operation: str = "restore") -> None:
+        """Make an earlier version, or another branch's, the table's newest. No data is copied."""
+        before = self._newest(table)
+        if before is None or before.write_id != version.write_id:
+            self._commit(table, before, version, operation)
+
+    # SQL
+
+    def qualified_name(self, table: Table) -> str:
+        """The table's name in SQL. A catalog that does not know the table's newest version learns it here."""
+        name, version = self._sql_name(table), self.version(table)
+        if catalog.comment_of(self.spark, name) != version.write_id:
+            self._register(table, version)
+        return name
 
     def create_view(self, view: Table, query: str) -> str:
         """Create or replace a view beside the tables of its layer, and return its name in SQL."""
-        catalog.create_namespace(self.spark, self._namespace(view), self.folder(view.layer))
-        name = f"{self._namespace(view)}.{view.name}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
-        return name
+        self._create_namespace(view)
+        catalog.create_view(self.spark, self._sql_name(view), query)
+        return self._sql_name(view)
 
     def _journal(self, table: Table) -> files.Journal:
-        return files.Journal(self.spark, self.folder(table.layer, table.name, "history"))
-
-    def _current(self, table: Table) -> tuple[Warehouse, Version]:
-        """The newest version, and the branch whose history it is in."""
-        for owner in (self, self.main):
-            if entry := owner._journal(table).last():
-                return owner, Version(**entry)
-        raise MissingTable(f"{table} does not exist on branch {self.branch}")
-
-    def _own_folders(self, table: Table, version: Version) -> dict[str, str]:
-        build = self.folder(table.layer, table.name, version.build)
-        found = {name.partition("=")[2]: f"{build}/{name}" for name in files.list_names(self.spark, build)}
-        if version.own_partitions is None:
-            return found
-        return {value: found[value] for value in version.own_partitions if value in found}
-
-    def _inherited_folders(self, table: Table, version: Version) -> dict[str, str]:
-        on_main = self.main.partition_folders(table)
-        return {value: folder for value, folder in on_main.items() if value not in version.own_partitions}
-
-    def _scan(self, table: Table, version: Version, partitions: Collection | None = None) -> DataFrame:
-        if partitions is None and version.own_partitions is None:
-            return self._scan_folders(table, version, [self.folder(table.layer, table.name, version.build)])
-        own = self._own_folders(table, version)
-        inherited = {} if version.own_partitions is None else self._inherited_folders(table, version)
-        wanted = {*own, *inherited} if partitions is None else set(map(str, partitions))
-        rows = self._scan_folders(table, version, [own[value] for value in own if value in wanted])
-        if from_main := wanted.intersection(inherited):
-            rows = rows.unionByName(self.main.read(table, from_main), allowMissingColumns=True)
-        return rows
-
-    def _scan_folders(self, table: Table, version: Version, folders: list[str]) -> DataFrame:
-        schema, build = version.schema, self.folder(table.layer, table.name, version.build)
-        rows = self.spark.read.schema(schema).option("basePath", build).parquet(*folders)
-        return rows.selectExpr(*[f"`{name}`" for name in schema.names])
-
-    def _writable(self, table: Table) -> Version:
-        """The version to change in place. A work branch starts with no partitions, or a copy if the table has none."""
-        owner, version = self._current(table)
-        if owner.branch == self.branch:
-            return version
-        if table.partition_by:
-            self._commit(table, _new_build(), version.schema, own_partitions=[])
-        else:
-            self.replace(table, self.read(table))
-        return self.version(table)
-
-    def _insert(self, table: Table, version: Version, rows: DataFrame, overwrite: bool) -> dict:
-        """Columns are matched by name. Those that the rows lack are null; those that the table lacks are an error."""
-        name = self._register_build(table, version)
-        stored = StructType(sorted(version.schema, key=lambda field: field.name == table.partition_by))
-        if unknown := set(rows.columns) - set(stored.names):
-            raise ValueError(f"{table} has no columns {sorted(unknown)}; add them first")
-        prepared, written = _prepared(table, rows.to(stored))
-        prepared.write.insertInto(name, overwrite=overwrite)
-        self.spark.catalog.refreshTable(name)
-        return written.get
+        return files.Journal(self.spark, self.folder("history", str(table)))
+
+    def _newest(self, table: Table) -> Version | None:
+        if entry := self._journal(table).last():
+            return Version(**entry)
+        return None if self.branch == MAIN else self.main._newest(table)
+
+    def _new_write_id(self) -> str:
+        return f"{self.branch}_{uuid.uuid4().hex[:16]}"
+
+    def _write(self, table: Table, rows: DataFrame) -> Version:
+        """Write rows to a new folder, and describe it.
+
+        Each partition is gathered into few files. Unlike a repartition, a rebalance splits the large ones again.
+        """
+        write_id, observation = self._new_write_id(), Observation()
+        folder = f"write_id={write_id}"
+        path = f"{self.table_folder(table)}/{folder}"
+        gathered = rows.hint("rebalance", table.partition_by) if table.partition_by and table.rebalance else rows
+        gathered.observe(observation, F.expr("count(*) AS n_rows")).write.parquet(path, partitionBy=table.partition_by)
+        folders = [f"{folder}/{name}" for name in files.list_names(self.spark, path)] if table.partition_by else [folder]
+        return Version(write_id, rows.schema.toNullable().toDDL(), folders, observation.get["n_rows"])
+
+    def _commit_change(
+        self, table: Table, before: Version, written: Version, replaced: Collection[str], operation: str
+    ) -> None:
+        """Commit the folders of `before`, less the `replaced` ones, with those just `written`."""
+        if not written.n_rows and not replaced:
+            return
+        n_kept = before.n_rows - (self.read_version(table, before, replaced).count() if replaced else 0)
+        kept = sorted(set(before.folders).difference(replaced))
+        after = Version(written.write_id, before.columns, kept + written.folders, n_kept + written.n_rows)
+        self._commit(table, before, after, operation)
 
     def _commit(
-        self,
-        table: Table,
-        build: str,
-        schema: StructType,
-        n_rows: int | None = None,
-        own_partitions: list[str] | None = None,
-        committed_at: datetime | None = None,
+        self, table: Table, before: Version | None, after: Version, operation: str, at: datetime | None = None
     ) -> None:
-        journal = self._journal(table)
-        version = Version(
-            version_no=len(journal) + 1,
-            committed_at=(committed_at or datetime.now()).astimezone(timezone.utc).isoformat(),
-            n_rows=n_rows,
-            build=build,
-            columns=schema.toNullable().toDDL(),
-            own_partitions=own_partitions,
+        version = dataclasses.replace(
+            after,
+            version_no=before.version_no + 1 if before else 1,
+            operation=operation,
+            committed_at=(at or datetime.now(timezone.utc)).astimezone(timezone.utc).isoformat(),
         )
-        journal.add(version.version_no, dataclasses.asdict(version))
-        name = self._register_build(table, version)
-        if own_partitions is not None:
-            self._register_union(table, version, name)
+        self._journal(table).add(version.version_no, dataclasses.asdict(version))
+        log.info("%s on branch %s now holds %d rows", table, self.branch, version.n_rows)
+        self._register(table, version)
+        if before:
+            catalog.forget_table(self.spark, self._sql_name(table, before))
+
+    def _register(self, table: Table, version: Version) -> None:
+        """Give the version a catalog table, and only then switch the plain name over, so SQL never sees a part."""
+        name, partitioning = self._sql_name(table, version), filter(None, ["write_id", table.partition_by])
+        columns = f"{version.columns}, write_id string"
+        self._create_namespace(table)
+        catalog.create_table(self.spark, name, columns, partitioning, self.table_folder(table), version.folders)
+        query = f"SELECT {', '.join(map(catalog.identifier, version.schema.names))} FROM {name}"
+        catalog.create_view(self.spark, self._sql_name(table), query, comment=version.write_id)
 
     def _namespace(self, table: Table) -> str:
         return self.prefix + (table.layer if self.branch == MAIN else f"{table.layer}__{self.branch}")
 
-    def _build_name(self, table: Table, version: Version) -> str:
-        return f"{self._namespace(table)}.{table.name}" + ("" if version.own_partitions is None else "__changed")
-
-    def _register_build(self, table: Table, version: Version) -> str:
-        """Point the catalog at a version's folder, unless it is there already."""
-        name, stamp = self._build_name(table, version), f"{version.build}/{version.version_no}"
-        with _CATALOG_LOCKS.setdefault(name, threading.Lock()):
-            if catalog.make_way_for(self.spark, name, stamp):
-                build = self.folder(table.layer, table.name, version.build)
-                catalog.create_namespace(self.spark, self._namespace(table), self.folder(table.layer))
-                catalog.create_table(self.spark, name, stamp, version.columns, build, table.partition_by)
-                if table.partition_by:
-                    catalog.add_partitions(self.spark, name, table.partition_by, [*self._own_folders(table, version)])
-        return name
+    def _create_namespace(self, table: Table) -> None:
+        # Dropping a namespace removes its folder, so that folder must not be the one with the data.
+        catalog.create_namespace(self.spark, self._namespace(table), self.folder("namespaces", table.layer))
 
-    def _register_union(self, table: Table, version: Version, changed: str) -> str:
-        """Show a work branch's changed partitions and main's other ones under one name."""
-        name, stamp = f"{self._namespace(table)}.{table.name}", f"{version.build}/{version.version_no}"
-        columns, on_main = version.schema.names, self.main.version(table).schema.names
-        others = " AND ".join(f"{table.partition_by} != {catalog.quoted(value)}" for value in version.own_partitions)
-        query = (
-            f"SELECT {', '.join(f'`{column}`' for column in columns)} FROM {changed} UNION ALL "
-            f"SELECT {', '.join(f'`{column}`' if column in on_main else 'NULL' for column in columns)} "
-            f"FROM {self.main.qualified_name(table)} WHERE {others or 'TRUE'}"
-        )
-        with _CATALOG_LOCKS.setdefault(name, threading.Lock()):
-            if catalog.make_way_for(self.spark, name, stamp):
-                catalog.create_view(self.spark, name, stamp, query)
-        return name
+    def _sql_name(self, table: Table, version: Version | None = None) -> str:
+        return f"{self._namespace(table)}.{table.name}" + (f"__{version.write_id}" if version else "")
 
 
-def partitions_of(table: Table, rows: DataFrame) -> list[str]:
-    """The days, months or buckets of a partitioned table that the rows fall in, as text."""
-    return [str(value) for (value,) in rows.select(table.partition_by).distinct().collect()]
-
+def partition_value(folder: str) -> str:
+    """The day, month or bucket that a folder of a partitioned table holds."""
+    return folder.rpartition("=")[2]
 
-def _new_build() -> str:
-    return f"build-{uuid.uuid4().hex}"
 
+def partitions_of(table: Table, rows: DataFrame) -> list[str]:
+    """The days, months or buckets of a partitioned table that the rows fall in, as text."""
+    values = rows.select(table.partition_by).distinct().selectExpr(f"string({table.partition_by})")
+    return [value for (value,) in values.collect()]
 
-def _prepared(table: Table, rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """The rows ready to be written, and an observation of their `n_rows` and `partitions`.
 
-    Each partition is gathered into few files. Unlike a repartition, a rebalance splits the large ones again.
-    """
-    written, measures = Observation(), [F.expr("count(*) AS n_rows")]
-    if table.partition_by:
-        measures.append(F.expr(f"cast(collect_set({table.partition_by}) AS array<string>) AS partitions"))
-        rows = rows.hint("rebalance", table.partition_by) if table.rebalance else rows
-    return rows.observe(written, *measures), written
+def _aligned(rows: DataFrame, table: Table, version: Version) -> DataFrame:
+    """Columns are matched by name. Those that the rows lack are null; those that the table lacks are an error."""
+    schema = version.schema
+    if unknown := set(rows.columns) - set(schema.names):
+        raise ValueError(f"{table} has no columns {sorted(unknown)}; add them first")
+    return rows.to(schema)

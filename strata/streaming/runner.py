@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +37,21 @@ def with_lateness_limit(stream: DataFrame, time: str, max_lateness: timedelta |
     return stream if max_lateness is None else stream.withWatermark(time, _as_sql(max_lateness))
 
 
+def without_copies(stream: DataFrame, row_id: str, time: str, max_lateness: timedelta | None) -> DataFrame:
+    """Each row of the stream once. Rows that share `row_id` must be exact copies.
+
+    Streaming deduplication has no partial step, and would send every copy of a much repeated row to one
+    task. So copies are first dropped within each Arrow batch, before the shuffle.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    thinned = stream.mapInArrow(distinct_rows, stream.schema)
+    return with_lateness_limit(thinned, time, max_lateness).dropDuplicates([row_id, time])
+
+
 def deliveries(rows: DataFrame, arrival: str, n_deliveries: int) -> list[DataFrame]:
     """Cut all rows into consecutive parts of similar size by a non-null timestamp column."""
     at = F.unix_micros(arrival)

@@ -20,7 +20,7 @@ from strata.session import run_concurrently
 from strata.sources import tables
 from strata.sources.merges import insert_missing, upsert
 from strata.sources.warehouse import Warehouse
-from strata.streaming.runner import start, with_lateness_limit
+from strata.streaming.runner import start, with_lateness_limit, without_copies
 
 RATE_WINDOW_SECONDS = 300
 RATE_STEP_SECONDS = 60
@@ -64,8 +64,7 @@ def start_response_rates(
     )
     window = F.window("received_at", f"{RATE_WINDOW_SECONDS} seconds", f"{RATE_STEP_SECONDS} seconds")
     rates = (
-        with_lateness_limit(measured, "received_at", max_lateness)
-        .dropDuplicates(["response_id", "received_at"])
+        without_copies(measured, "response_id", "received_at", max_lateness)
         .groupBy(window, "source_domain")
         .agg(
             F.count("*").alias("n_responses"),
@@ -106,13 +105,9 @@ def start_request_matching(
     successes = responses.where(F.col("status_code") == 200).select(
         F.col("request_id").alias("answers"), "response_id", "source_domain", "received_at"
     )
-    answers = (
-        with_lateness_limit(successes, "received_at", max_lateness)
-        .dropDuplicates(["response_id", "received_at"])
-        .withColumn("answer_salt", F.pmod(F.hash("response_id"), F.lit(n_salts)))
-    )
+    answers = without_copies(successes, "response_id", "received_at", max_lateness)
     matches = asked.withColumn("salt", F.explode(F.lit(list(range(n_salts))))).join(
-        answers,
+        answers.withColumn("answer_salt", F.pmod(F.hash("response_id"), F.lit(n_salts))),
         [
             F.col("request_id") == F.col("answers"),
             F.col("salt") == F.col("answer_salt"),

@@ -5,7 +5,8 @@ import pytest
 from strata.jobs import bronze, checks, gold, publish, silver, views
 from strata.plans.layers import Layers
 from strata.sources import tables
-from tests.builders import cart, data_files, frame, product, rows_of, user, week
+from strata.sources.warehouse import MissingTable
+from tests.builders import at, cart, data_files, frame, product, rows_of, user, week
 
 
 @pytest.fixture
@@ -134,6 +135,27 @@ def test_one_bad_table_keeps_the_whole_branch_from_main(spark, warehouse, load):
     assert (warehouse.count(tables.PRODUCTS), warehouse.count(tables.USERS)) == (2, 1)
 
 
+def test_a_branch_that_main_has_moved_past_is_not_published(spark, warehouse, load):
+    load("products", product(1))
+    work = warehouse.on_branch("work")
+    silver.upsert_records(work, "products", frame(spark, "products_raw", [product(2)]))
+    load("products", product(3))
+    with pytest.raises(publish.StaleBranch, match="silver.products"):
+        publish.audit_and_publish(work)
+    assert rows_of(warehouse.read(tables.PRODUCTS), "product_id") == [(1,), (3,)]
+
+
+def test_sql_reads_a_table_at_a_version_a_time_or_a_branch(spark, warehouse):
+    for n_rows in (1, 2, 3):
+        warehouse.replace(tables.DIM_USERS, spark.range(n_rows).toDF("user_id"), at(days=n_rows))
+    warehouse.on_branch("work").replace(tables.DIM_USERS, spark.range(4).toDF("user_id"))
+    counts = [f"(SELECT count(*) FROM {{gold.dim_users{point}}})" for point in ("@1", "@2026-01-08", "", "@work")]
+    assert rows_of(views.run_sql(warehouse, f"SELECT {', '.join(counts)}, '{{a.b}}'")) == [(1, 2, 3, 4, "{a.b}")]
+    for unknown in ("9", "2001-01-01", "misspelt"):
+        with pytest.raises(MissingTable):
+            views.run_sql(warehouse, f"SELECT * FROM {{gold.dim_users@{unknown}}}")
+
+
 def test_the_check_reports_every_error_and_lets_bronze_be_empty(spark, warehouse, load):
     warehouse.replace(tables.BRONZE["users"], frame(spark, "users_raw", []))
     load("users")

@@ -8,6 +8,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from strata.session import CLUSTER_SETTINGS
 from strata.sources import tables
 from strata.streaming import layers, runner, traffic
 from strata.streaming.runner import replay
@@ -81,13 +82,28 @@ def test_payloads_pass_again_after_30_days_wherever_batches_are_cut(warehouse, f
     assert rows_of(warehouse.read(tables.REFUSED_RESPONSES), "response_id", "outcome") == [(9, "retry")]
 
 
-def test_rates_count_late_rows_and_ignore_copies_across_batches(warehouse, feed):
+@pytest.mark.parametrize("state_store", [{}, CLUSTER_SETTINGS], ids=["on_heap", "on_disk"])
+def test_rates_count_late_rows_and_ignore_copies_across_batches(warehouse, feed, settings, state_store):
     early, late = response(1, at(), "abc"), response(3, at(seconds=59), None, status_code=None)
-    feed(traffic.start_response_rates, api_responses=[[early, response(2, at(days=90), "é")], [early, late]])
+    with settings(state_store):
+        feed(traffic.start_response_rates, api_responses=[[early, response(2, at(days=90), "é")], [early, late]])
     rates = rows_of(warehouse.read(tables.RESPONSE_RATES), "n_responses", "n_errors", "n_bytes")
     assert rates == [(1, 0, 2)] * 5 + [(2, 1, 3)] * 5
 
 
+def test_copies_of_one_response_do_not_reach_the_state_store(spark, warehouse):
+    started = []
+
+    def start_job(responses):
+        started.append(traffic.start_response_rates(warehouse, responses))
+        return started[-1]
+
+    replay(start_job, [frame(spark, "api_responses", [response(1, at())] * 5_000 + [response(2, at())])])
+    states = started[0].lastProgress.stateOperators
+    assert sum(state.customMetrics.get("numDroppedDuplicateRows", 0) for state in states) < 5
+    assert rows_of(warehouse.read(tables.RESPONSE_RATES), "n_responses") == [(2,)] * 5
+
+
 def test_a_lateness_limit_bounds_the_state(spark, warehouse):
     started = []
 

@@ -3,12 +3,13 @@ from __future__ import annotations
 import dataclasses
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from strata.jobs.publish import publish_table
+from strata.jobs import maintenance
 from strata.session import small_frame
-from strata.sources.files import Journal
+from strata.sources import files
 from strata.sources.merges import insert_missing, upsert
 from strata.sources.tables import Table
 from strata.sources.warehouse import MissingTable
@@ -20,7 +21,8 @@ STOCK = Table("silver", "stock", ("id", "day"), "day")
 @pytest.fixture
 def stock(spark):
     """Rows of id, level and week number."""
-    return lambda *rows: small_frame(spark, [(id, level, week(n)) for id, level, n in rows], "id int, level int, day date")
+    columns = "id int, level int, day date"
+    return lambda *rows: small_frame(spark, [(id, level, week(n)) for id, level, n in rows], columns)
 
 
 def levels(rows) -> list[tuple]:
@@ -31,9 +33,13 @@ def test_a_table_is_partitioned_in_the_catalog_and_found_again_from_its_files(sp
     assert warehouse.replace(STOCK, stock((1, 5, 0), (2, 6, 1))) == 2
     warehouse.append(STOCK, stock((3, 7, 2)))
     name = warehouse.qualified_name(STOCK)
-    assert [column.name for column in spark.catalog.listColumns(name) if column.isPartition] == ["day"]
+    assert spark.table(name).columns == ["id", "level", "day"]
+    entries = spark.catalog.listTables(f"{warehouse.prefix}silver")
+    [stored] = [entry for entry in entries if entry.tableType == "EXTERNAL"]
+    columns = spark.catalog.listColumns(f"{stored.database}.{stored.name}")
+    assert [column.name for column in columns if column.isPartition] == ["write_id", "day"]
     unknown_to_catalog = dataclasses.replace(warehouse, prefix=f"again_{warehouse.prefix}")
-    assert levels(unknown_to_catalog.read(STOCK)) == [(1, 5), (2, 6), (3, 7)]
+    assert levels(spark.table(unknown_to_catalog.qualified_name(STOCK))) == [(1, 5), (2, 6), (3, 7)]
 
 
 def test_a_failed_rebuild_leaves_the_table_as_it_was(spark, warehouse, stock):
@@ -45,6 +51,32 @@ def test_a_failed_rebuild_leaves_the_table_as_it_was(spark, warehouse, stock):
     assert len(warehouse.history(STOCK)) == 1
 
 
+def test_a_merge_that_dies_after_writing_its_files_changes_nothing_and_can_be_repeated(warehouse, stock, monkeypatch):
+    def die(*_):
+        raise OSError("storage went away")
+
+    warehouse.replace(STOCK, stock((1, 5, 0), (2, 6, 1)))
+    corrections = stock((1, 7, 0), (2, 8, 1))
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(files.Journal, "add", die)
+        upsert(warehouse, STOCK, corrections, ["level"])
+    assert levels(warehouse.read(STOCK)) == [(1, 5), (2, 6)]
+    upsert(warehouse, STOCK, corrections, ["level"])
+    assert levels(warehouse.read(STOCK)) == [(1, 7), (2, 8)]
+
+
+def test_every_kind_of_write_is_a_version_with_its_true_row_count(warehouse, stock):
+    warehouse.replace(STOCK, stock((1, 5, 0), (2, 6, 1)))
+    warehouse.append(STOCK, stock((3, 7, 1)))
+    warehouse.append(STOCK, stock())
+    warehouse.overwrite_partitions(STOCK, stock(), [week(1)])
+    warehouse.restore(STOCK, warehouse.version(STOCK, 2))
+    history = warehouse.history(STOCK)
+    assert [version.operation for version in history] == ["replace", "append", "overwrite", "restore"]
+    assert [version.n_rows for version in history] == [2, 3, 1, 3]
+    assert [warehouse.read_version(STOCK, version).count() for version in history] == [2, 3, 1, 3]
+
+
 def test_earlier_builds_are_read_by_version_and_time(warehouse, stock):
     warehouse.replace(STOCK, stock((1, 5, 0), (2, 6, 1)), at(days=0))
     warehouse.replace(STOCK, stock((1, 9, 0)), at(days=2))
@@ -100,7 +132,9 @@ def test_a_branch_stores_and_publishes_only_the_partitions_it_changes(spark, war
     assert levels(work.read(STOCK, [week(0), week(2), week(3)])) == [(1, 5), (5, 9)]
     assert levels(warehouse.read(STOCK)) == [(1, 5), (2, 6), (3, 7)]
 
-    publish_table(work, STOCK)
+    before_publishing = data_files(warehouse.root)
+    warehouse.restore(STOCK, work.version(STOCK))
+    assert data_files(warehouse.root) == before_publishing
     assert levels(warehouse.read(STOCK)) == levels(spark.table(warehouse.qualified_name(STOCK))) == changed
     assert data_files(warehouse.root, f"day={week(0)}/*.parquet") == untouched
 
@@ -112,7 +146,7 @@ def test_a_column_added_on_a_branch_reaches_main_when_published(spark, warehouse
     work.append(STOCK, stock((2, 6, 1)).withColumn("margin", F.lit(0.5)))
     assert rows_of(spark.table(work.qualified_name(STOCK)), "id", "margin") == [(1, None), (2, 0.5)]
     assert "margin" not in warehouse.read(STOCK).columns
-    publish_table(work, STOCK)
+    warehouse.restore(STOCK, work.version(STOCK))
     assert rows_of(warehouse.read(STOCK), "id", "margin") == [(1, None), (2, 0.5)]
 
 
@@ -125,14 +159,14 @@ def test_a_rebuild_on_a_branch_no_longer_shows_mains_partitions(spark, warehouse
 
 
 def test_of_two_writers_of_one_history_line_the_second_fails(spark, tmp_path):
-    journal = Journal(spark, str(tmp_path / "history"))
+    journal = files.Journal(spark, str(tmp_path / "history"))
     journal.add(1, {"by": "first"})
     with pytest.raises(FileExistsError):
         journal.add(1, {"by": "second"})
     assert journal.entries() == [{"by": "first"}]
 
 
-@pytest.mark.parametrize("name", ["", "../main", "Work", "a; DROP TABLE b"])
+@pytest.mark.parametrize("name", ["", "../main", "Work", "7", "a; DROP TABLE b"])
 def test_unsafe_branch_names_are_refused(warehouse, name):
     with pytest.raises(ValueError):
         warehouse.on_branch(name)
@@ -142,7 +176,7 @@ def test_someone_elses_table_of_the_same_name_is_left_alone(spark, warehouse, st
     name = f"{warehouse.prefix}silver.stock"
     spark.sql(f"CREATE NAMESPACE {warehouse.prefix}silver")
     spark.range(3).write.saveAsTable(name)
-    with pytest.raises(ValueError, match="unrelated"):
+    with pytest.raises(AnalysisException, match="stock"):
         warehouse.replace(STOCK, stock((1, 5, 0)))
     assert spark.table(name).count() == 3
 
@@ -151,3 +185,21 @@ def test_insert_missing_matches_null_keys_and_keeps_stored_values(warehouse, sto
     assert insert_missing(warehouse, STOCK, stock((None, 1, 0), (1, 1, 0))) == 2
     assert insert_missing(warehouse, STOCK, stock((None, 2, 0), (1, 2, 0), (1, 2, 1))) == 1
     assert levels(warehouse.read(STOCK)) == [(None, 1), (1, 1), (1, 2)]
+
+
+def test_compaction_gathers_only_the_partitions_that_are_spread_out(warehouse, stock):
+    warehouse.replace(STOCK, stock((1, 5, 0), (2, 6, 1)))
+    warehouse.append(STOCK, stock((3, 7, 1)))
+    assert [maintenance.compact(warehouse, STOCK) for _ in range(2)] == [2, 0]
+    assert levels(warehouse.read(STOCK)) == [(1, 5), (2, 6), (3, 7)]
+    assert len(warehouse.read(STOCK).inputFiles()) == 2
+
+
+def test_a_folder_is_superseded_only_once_no_branch_and_no_recent_version_uses_it(warehouse, stock):
+    warehouse.replace(STOCK, stock((1, 5, 0), (2, 6, 1)), at(days=0))
+    [replaced] = warehouse.version(STOCK).folders_of([week(1)])
+    warehouse.on_branch("work").overwrite_partitions(STOCK, stock((2, 7, 1)))
+    warehouse.replace(STOCK, stock((3, 8, 0)), at(days=2))
+    assert maintenance.superseded_folders(warehouse, STOCK, keep_since=at(days=1)) == []
+    superseded = maintenance.superseded_folders(warehouse, STOCK, keep_since=at(days=99_999))
+    assert superseded == [f"{warehouse.table_folder(STOCK)}/{replaced}"]
