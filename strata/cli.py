@@ -105,7 +105,11 @@ def _parser() -> argparse.ArgumentParser:
 
     stream_bronze = add("stream-bronze", commands.stream_bronze, stored, raw, paced)
     stream_bronze.add_argument("--max-files", type=int, help="per batch")
-    add("stream", commands.stream, stored, data, paced).add_argument("stream", choices=commands.STREAMS)
+    stream = add("stream", commands.stream, stored, data, paced)
+    stream.add_argument("stream", choices=commands.STREAMS)
+    stream.add_argument(
+        "--max-lateness", type=_seconds, metavar="SECONDS", help="where a stream keeps state, drop rows later than this"
+    )
     return parser
 
 

@@ -29,6 +29,7 @@ STREAMS = {
     "request-matching": (traffic.start_request_matching, ["ingest_requests", "api_responses"]),
     "service-board": (traffic.start_service_board, ["metric_samples"]),
 }
+_STREAMS_WITH_GROWING_STATE = ("response-rates", "request-matching")
 SHOWN_ROWS = 50
 
 
@@ -187,7 +188,8 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from Parquet files arriving in the source tables' folders."""
     start, sources = STREAMS[options.stream]
     arriving = [stream_table(spark, options.data_dir, name) for name in sources]
-    start(_warehouse(spark, options), *arriving, interval=options.every).awaitTermination()
+    limits = {"max_lateness": options.max_lateness} if options.stream in _STREAMS_WITH_GROWING_STATE else {}
+    start(_warehouse(spark, options), *arriving, interval=options.every, **limits).awaitTermination()
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
