@@ -44,9 +44,8 @@ def with_checked_numbers(value: Column, declared: DataType) -> Column:
     if isinstance(declared, ArrayType):
         return F.transform(value, lambda element: with_checked_numbers(element, declared.elementType))
     if isinstance(declared, (LongType, DoubleType)):
-        number = value.try_cast(declared)
-        is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-        return F.when(is_number & (number == value.try_cast("double")), number)
+        # As JSON, text keeps its quotes, so only a true number can be cast.
+        return F.to_json(value).try_cast(declared)
     return value
 
 

@@ -15,7 +15,7 @@ from strata.operators import itemsets
 from strata.operators.joins import lookup, union_all
 from strata.operators.ranking import top_k_per
 from strata.operators.running import rank_by_count
-from strata.scratch import materialized
+from strata.scratch import materialized, materialized_count
 
 # An association is learned only with this many carts behind it, and only if it adds this much probability.
 MIN_CARTS = 3
@@ -25,50 +25,56 @@ PULL_WEIGHT = 10.0
 
 
 class Recommender:
-    """What was learned from some Silver cart lines."""
+    """What was learned from some Silver cart lines, for offering each customer `k` products.
 
-    def __init__(self, items: DataFrame) -> None:
+    `most_popular` is the baseline: for each customer, the `k` products with most buyers that the customer lacks.
+    """
+
+    def __init__(self, items: DataFrame, k: int = 5) -> None:
+        self._k = k
         self._purchases = materialized(items.select("cart_id", "user_id", "product_id").distinct())
+        self._n_carts = self._purchases.select("cart_id").distinct().count()
         self._owned = materialized(self._purchases.select("user_id", "product_id").distinct())
-        totals = self._purchases.agg(F.count_distinct("user_id"), F.count_distinct("cart_id"))
-        self._n_users, self._n_carts = totals.first()
+        sizes = self._owned.groupBy("user_id").agg(F.count("*").alias("n_products"))
+        self._sizes, self._n_users = materialized_count(sizes)
         buyers = materialized(self._owned.groupBy("product_id").agg(F.count("*").alias("n_buyers")))
         self._popular = materialized(rank_by_count(buyers, "place", "n_buyers", "product_id"))
+        self.most_popular = materialized(self._most_popular())
 
-    def recommend(self, k: int = 5) -> DataFrame:
+    def recommend(self) -> DataFrame:
         """Each customer's `k` best-scoring new products, or all that remain."""
         pulled = lookup(self._owned.toDF("user_id", "source"), self._pulls(), ["source"], "inner").drop("source")
-        evidence = union_all([pulled, self.most_popular(k), self._owned.withColumn("is_owned", F.lit(True))])
+        evidence = union_all([pulled, self.most_popular, self._owned.withColumn("is_owned", F.lit(True))])
         candidates = (
             evidence.groupBy("user_id", "product_id")
             .agg(F.zeroifnull(F.sum("pull_ppb")).alias("pull_ppb"), F.count("is_owned").alias("n_owned"))
             .where(F.col("n_owned") == 0)
         )
-        sizes = self._owned.groupBy("user_id").agg(F.count("*").alias("n_products"))
         score = F.col("n_buyers") / self._n_users + PULL_WEIGHT * F.col("pull_ppb") / 1e9 / F.col("n_products")
-        described = lookup(lookup(candidates, self._popular, ["product_id"]), sizes, ["user_id"])
-        best = top_k_per(described.withColumn("score", score), ["user_id"], ["score DESC", "product_id"], k)
+        described = lookup(lookup(candidates, self._popular, ["product_id"]), self._sizes, ["user_id"])
+        best = top_k_per(described.withColumn("score", score), ["user_id"], ["score DESC", "product_id"], self._k)
         return best.select("user_id", "row_rank", "product_id", "score")
 
-    def most_popular(self, k: int = 5) -> DataFrame:
-        """The baseline: for each customer, the `k` products with most buyers that the customer lacks.
+    def _most_popular(self) -> DataFrame:
+        """Each of a customer's first `k` free places lies at most `k` behind the start or behind a taken place.
 
-        Each of the first `k` free places lies at most `k` behind the start or behind a place that is taken.
+        A customer with n products has them all among the first n + k places, so later places play no part.
         """
-        taken = lookup(self._owned, self._popular, ["product_id"]).select("user_id", "place")
-        anchors = union_all([taken, self._owned.select("user_id", F.lit(0).alias("place")).distinct()])
+        placed = lookup(lookup(self._owned, self._popular, ["product_id"]), self._sizes, ["user_id"])
+        taken = placed.where(F.col("place") <= F.col("n_products") + self._k).select("user_id", "place")
         free = (
-            anchors.withColumn("step", F.explode(F.lit(list(range(k + 1)))))
+            taken.unionByName(self._sizes.select("user_id", F.lit(0).alias("place")))
+            .withColumn("step", F.explode(F.lit(list(range(self._k + 1)))))
             .groupBy("user_id", (F.col("place") + F.col("step")).alias("place"))
             .agg(F.min("step").alias("step"))
             .where(F.col("step") > 0)
         )
-        first_free = top_k_per(free, ["user_id"], ["place"], k)
+        first_free = top_k_per(free, ["user_id"], ["place"], self._k)
         return lookup(first_free, self._popular, ["place"], "inner").select("user_id", "product_id")
 
     def _pulls(self) -> DataFrame:
         """Pulls from `source` to `product_id` in parts per billion, so that their sums do not depend on order."""
-        members = self._purchases.selectExpr("cart_id AS basket", "product_id AS item").distinct()
+        members = materialized(self._purchases.selectExpr("cart_id AS basket", "product_id AS item").distinct())
         singles = itemsets.item_counts(members, MIN_CARTS)
         both_ways = "stack(2, a, b, b, a) AS (source, product_id)"
         pairs = itemsets.pair_counts(members, MIN_CARTS).selectExpr(both_ways, "n_baskets")

@@ -6,7 +6,8 @@ and shuffles beyond it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -26,27 +27,20 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def lookup_as_of(rows: DataFrame, day: str, histories: Mapping[str, DataFrame]) -> DataFrame:
-    """Add to each row the latest row of each history on or before its `day`; nulls where there is none.
+def lookup_as_of(
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str, calendar: Sequence[date], known_on: str
+) -> DataFrame:
+    """Add to each row its key's latest row of `history` on or before its `day`; nulls where there is none.
 
-    A history has one row per key and day, and its keys are the other columns it shares with `rows`.
-    `histories` maps the name under which the matched day is returned to the history. Only the distinct
-    keys and days of `rows` are matched, so a window holds at most two rows per calendar day.
+    The history has one row per key and day, and the matched day is returned as `known_on`. `calendar` is a
+    sorted list of all days that either side has. Each history row is repeated for the days up to the key's
+    next one, which fills the gaps between snapshots and leaves a plain join, in one pass over `rows`.
     """
-    result = rows
-    for matched_day, history in histories.items():
-        keys = [name for name in history.columns if name in rows.columns and name != day]
-        values = [name for name in history.columns if name not in rows.columns]
-        known = history.select(*keys, day, F.struct(F.col(day).alias(matched_day), *values).alias("_state"))
-        latest = F.last("_state", ignorenulls=True).over(Window.partitionBy(*keys).orderBy(day))
-        answers = (
-            union_all([known, rows.select(*keys, day).distinct()])
-            .withColumn("_latest", latest)
-            .where(F.col("_state").isNull())
-            .select(*keys, day, "_latest.*")
-        )
-        result = lookup(result, answers, [*keys, day])
-    return result
+    days = F.lit(list(calendar)).cast("array<date>")
+    placed = history.withColumnRenamed(day, known_on).withColumn("_from", F.array_position(days, F.col(known_on)))
+    until = F.lead("_from", default=len(calendar) + 1).over(Window.partitionBy(*keys).orderBy("_from"))
+    covered = placed.withColumn("_days", F.slice(days, "_from", until - F.col("_from")))
+    return lookup(rows, covered.withColumn(day, F.explode("_days")).drop("_from", "_days"), [*keys, day])
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,14 +1,18 @@
 """Keeping the leading rows of a table or of each group. Orders are SQL sort keys, such as "revenue DESC".
 
 A rank with a small upper limit is planned as a window group limit: every input partition discards its
-own losers before the shuffle, so a hot key sends at most `k` rows per partition.
+own losers before the shuffle, so a hot key sends at most `k` rows per partition. Name the key with the
+most distinct values first: Spark sorts on a prefix of it, and compares whole rows only where that ties.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from strata.scratch import materialized, materialized_count
 
 
 def top_k_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
@@ -22,6 +26,23 @@ def top_k(rows: DataFrame, order: Sequence[str], k: int) -> DataFrame:
     return leaders.selectExpr("*", f"row_number() OVER {_window([], order)} AS row_rank")
 
 
+def top_k_newest(
+    rows_where: Callable[[Column], DataFrame], period: str, periods: Sequence, order: Sequence[str], k: int
+) -> DataFrame:
+    """Like `top_k` by `period`, newest first, and then by `order`, without working out periods that cannot get in.
+
+    `periods` is a sorted list of all that may occur, and `rows_where` gives the rows for a condition on the
+    period. The newest is tried alone, and four times as many whenever they hold fewer than `k` rows.
+    """
+    order, reach = [f"{period} DESC", *order], 1
+    while reach < len(periods):
+        leaders, n_leaders = materialized_count(top_k(rows_where(F.col(period) >= periods[-reach]), order, k))
+        if n_leaders == k:
+            return leaders
+        reach *= 4
+    return materialized(top_k(rows_where(F.lit(True)), order, k))
+
+
 def earliest_per(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The row of each key that is least in the given columns."""
     return top_k_per(rows, keys, columns, 1).drop("row_rank")

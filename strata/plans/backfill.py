@@ -1,7 +1,7 @@
 """Weekly history made from the source's current state, for a source that keeps none of its own.
 
 Every week repeats the current products and users, and holds a growing share of the current carts,
-greatest ids first. Records are gathered into pages once; the weeks are fanned out from the pages.
+greatest ids first. Records are turned into JSON and gathered into pages once; the weeks are fanned out from the pages.
 """
 
 from __future__ import annotations
@@ -26,11 +26,11 @@ PAGE_SIZE = 2_000
 
 
 def current_state(raw: DataFrame, domain: str) -> DataFrame:
-    """The `id` and API-shaped `record` of each entity's winning version in the newest snapshot."""
+    """The `id` of each entity in the newest snapshot, and its winning version as the API's JSON `record`."""
     newest = raw.where(F.col("snapshot_date") == raw.agg(F.max("snapshot_date")).scalar())
     record = F.struct(*stored_record_type(domain).names).cast(api_record_type(domain))
     winners = latest_per(newest.where(F.col("id").isNotNull()), ["id"], version_columns(raw))
-    return winners.select("id", record.alias("record"))
+    return winners.select("id", F.to_json(record).alias("record"))
 
 
 def cart_limits(end: date, weeks: int, cart_total: int) -> dict[date, int]:
@@ -52,7 +52,7 @@ def weekly_objects(state: DataFrame, domain: str, limits: Mapping[date, int]) ->
     room = F.least(F.col("cart_limit") - F.col("page") * PAGE_SIZE, F.lit(PAGE_SIZE))
     midnight = F.timestamp_seconds(F.unix_date("snapshot_date").cast("bigint") * 86_400)
     key = object_key(F.lit(domain), F.col("snapshot_date").cast("string"), midnight, F.col("page"))
-    body = F.to_json(F.slice("records", 1, room.cast("int")))
+    body = F.concat(F.lit("["), F.array_join(F.slice("records", 1, room.cast("int")), ","), F.lit("]"))
     return pages.select("*", _weeks(limits)).where(room > 0).select(key.alias("object_key"), body.alias("body"))
 
 

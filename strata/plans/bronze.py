@@ -110,12 +110,12 @@ def with_inferred_fields(records: DataFrame) -> DataFrame:
 def distinct_deliveries(raw: DataFrame, domain: str) -> DataFrame:
     """The Bronze rows of an already parsed table: each record once per snapshot, as it was first loaded."""
     hashed = raw.withColumn("record_hash", fingerprint(stored_record_type(domain)))
-    return earliest_per(hashed, ["snapshot_date", "record_hash"], ["loaded_at", "record_no"])
+    return earliest_per(hashed, ["record_hash", "snapshot_date"], ["loaded_at", "record_no"])
 
 
 def _first_deliveries(records: DataFrame, batch_id: str, run_time: datetime) -> DataFrame:
     identified = records.withColumn("_identity", F.coalesce("record_hash", "source_file"))
-    firsts = earliest_per(identified, ["source_domain", "snapshot_date", "_identity"], ["ingestion_ts", "source_file"])
+    firsts = earliest_per(identified, ["_identity", "snapshot_date", "source_domain"], ["ingestion_ts", "source_file"])
     return firsts.drop("_identity").withColumns(
         {"source_system": F.lit(SOURCE_SYSTEM), "batch_id": F.lit(batch_id), "loaded_at": F.lit(run_time)}
     )

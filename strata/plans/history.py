@@ -5,7 +5,7 @@ Windows here run over one entity's snapshots, so they hold at most one row per c
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -81,13 +81,14 @@ def catalog_changes(products: DataFrame) -> DataFrame:
     return differing.select("snapshot_date", "product_id", change.alias("change_type"), *values)
 
 
-def point_in_time_fact(items: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
+def point_in_time_fact(items: DataFrame, products: DataFrame, users: DataFrame, snapshots: Sequence[date]) -> DataFrame:
     """Cart lines with the last price and region known at their snapshot. Later snapshots never change a row."""
     lines = items.select(*_LINE, "user_id", "quantity")
     prices = products.select("product_id", "snapshot_date", F.col("price").alias("unit_price"))
     regions = users.select("user_id", "snapshot_date", "us_region")
-    known = lookup_as_of(lines, "snapshot_date", {"price_date": prices, "user_date": regions})
-    return known.withColumn("line_revenue", money.line_amount("quantity", "unit_price"))
+    priced = lookup_as_of(lines, prices, ["product_id"], "snapshot_date", snapshots, "price_date")
+    located = lookup_as_of(priced, regions, ["user_id"], "snapshot_date", snapshots, "user_date")
+    return located.withColumn("line_revenue", money.line_amount("quantity", "unit_price"))
 
 
 def fact_differences(main: DataFrame, branch: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ Reports are written against these, so the same report runs on either.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.joins import union_all
 from strata.plans import gold, silver
 from strata.sources import tables
 from strata.sources.warehouse import Warehouse
@@ -20,7 +21,7 @@ from strata.sources.warehouse import Warehouse
 class Layers:
     """The tables that a load of `raw` (records by domain) would store.
 
-    Nothing is computed or cached here. Catalyst fuses the layers that a report uses into one plan and
+    No table is computed or cached here. Catalyst fuses the layers that a report uses into one plan and
     reads only the source columns it needs.
     """
 
@@ -36,6 +37,12 @@ class Layers:
         """Each domain's Silver table with one row per entity and snapshot."""
         return {"products": self.products, "users": self.users, "carts": self.carts}
 
+    @cached_property
+    def snapshots(self) -> list[date]:
+        """The days for which any domain has records, oldest first."""
+        days = union_all(records.select("snapshot_date") for records in self.raw.values()).distinct()
+        return sorted(day for (day,) in days.collect())
+
     @cached_property
     def products(self) -> DataFrame:
         return silver.products(self.raw["products"])
@@ -103,6 +110,11 @@ class StoredLayers(Layers):
     def raw(self) -> Mapping[str, DataFrame]:
         return {domain: self.warehouse.read(table) for domain, table in tables.BRONZE.items()}
 
+    @cached_property
+    def snapshots(self) -> list[date]:
+        stored = (self.warehouse.version(table).partitions for table in tables.SILVER)
+        return sorted(map(date.fromisoformat, set().union(*stored)))
+
     products = _stored(tables.PRODUCTS)
     users = _stored(tables.USERS)
     cart_versions = _stored(tables.CART_VERSIONS)

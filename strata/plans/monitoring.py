@@ -25,27 +25,25 @@ def counter_rates(samples: DataFrame) -> DataFrame:
 
     A reading below the one before means that the counter restarted from 0. Nothing is extrapolated.
     """
-    readings = _finite(samples).where(_is_counter()).select(*SERIES, "sampled_at", "reading").distinct()
-    first, last = _minutes_that_see("sampled_at")
-    # A sample goes to every hour that has a minute which sees it, so each hour can be worked out alone.
-    blocked = readings.withColumn("block", F.explode(F.sequence(_block_of(first), _block_of(last))))
-    in_time = Window.partitionBy(*SERIES, "block").orderBy("sampled_at")
-    reading, before = F.col("reading"), F.lag("reading").over(in_time)
-    steps = blocked.withColumns(
+    first, last = _minutes_that_see("first_at")
+    # A summary goes to every hour that has a minute which sees it, so each hour can be worked out alone.
+    blocked = _counter_minutes(samples).withColumn("block", F.explode(F.sequence(_block_of(first), _block_of(last))))
+    in_time = Window.partitionBy(*SERIES, "block").orderBy("first_at")
+    bridged = blocked.withColumns(
         {
-            "step": F.when(reading < before, reading).otherwise(reading - before),
-            "step_from": F.lag("sampled_at").over(in_time),
+            "bridge": _rise(F.lag("last_reading").over(in_time), F.col("first_reading")),
+            "bridge_seen_until": F.lag(last).over(in_time),
         }
     )
-    seen = steps.withColumn("minute", F.explode(F.sequence(first, last)))
-    step_is_inside = F.col("minute") <= _minutes_that_see("step_from")[1]
+    seen = bridged.withColumn("minute", F.explode(F.sequence(first, last)))
+    seen_bridge = F.when(F.col("minute") <= F.col("bridge_seen_until"), F.col("bridge")).otherwise(0.0)
     return (
         seen.where(_block_of(F.col("minute")) == F.col("block"))
         .groupBy(*SERIES, "block", "minute")
         .agg(
-            F.count("*").alias("n_samples"),
-            F.sum(F.when(step_is_inside, F.col("step"))).alias("increase"),
-            seconds_between(F.min("sampled_at"), F.max("sampled_at")).alias("seconds"),
+            F.sum("n_samples").alias("n_samples"),
+            F.sum(seen_bridge + F.col("rise")).alias("increase"),
+            seconds_between(F.min("first_at"), F.max("last_at")).alias("seconds"),
         )
         .where(F.col("n_samples") >= 2)
         .withColumn("per_second", F.try_divide("increase", "seconds"))
@@ -117,6 +115,29 @@ def service_board(heartbeats: DataFrame) -> DataFrame:
     return board.withColumn("n_up", board.agg(F.count_if(F.col("status") == "up")).scalar())
 
 
+def _counter_minutes(samples: DataFrame) -> DataFrame:
+    """One summary per counter and minute: its number of samples, its first and last, and the `rise` between them."""
+    readings = _finite(samples).where(_is_counter()).select(*SERIES, "sampled_at", "reading").distinct()
+    in_time = Window.partitionBy("own_minute", *SERIES).orderBy("sampled_at")
+    return (
+        readings.withColumn("own_minute", _minutes_that_see("sampled_at")[0])
+        .withColumn("rise", _rise(F.lag("reading").over(in_time), F.col("reading")))
+        .groupBy("own_minute", *SERIES)
+        .agg(
+            F.count("*").alias("n_samples"),
+            F.min("sampled_at").alias("first_at"),
+            F.max("sampled_at").alias("last_at"),
+            F.min_by("reading", "sampled_at").alias("first_reading"),
+            F.max_by("reading", "sampled_at").alias("last_reading"),
+            F.zeroifnull(F.sum("rise")).alias("rise"),
+        )
+    )
+
+
+def _rise(before: Column, after: Column) -> Column:
+    return F.when(after < before, after).otherwise(after - before)
+
+
 def _heartbeats(samples: DataFrame) -> DataFrame:
     return samples.where((F.col("metric") == "up") & (F.col("label_set") == "") & F.col("reading").isNotNull())
 

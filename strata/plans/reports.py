@@ -2,28 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from datetime import date
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import money
 from strata.operators.joins import lookup, union_all
-from strata.operators.ranking import top_k
+from strata.operators.ranking import top_k, top_k_newest
+from strata.plans.layers import Layers
+from strata.scratch import materialized
+from strata.session import run_concurrently
 
+_PREVIEW_KEYS = ("snapshot_date", "cart_id", "product_id", "user_id")
+_PREVIEW_COLUMNS = (*_PREVIEW_KEYS, "full_name", "us_region", "category", "price", "quantity", "line_revenue")
 
-def previews(
-    products: DataFrame, users: DataFrame, items: DataFrame, product_dimension: DataFrame, fact: DataFrame
-) -> DataFrame:
+
+def previews(layers: Layers) -> DataFrame:
     """The leading rows of five tables, each in the order in which it is usually inspected."""
-    listings = {
-        "silver_products": top_k(products, ["snapshot_date DESC", "product_id"], 25),
-        "silver_users": top_k(users, ["snapshot_date DESC", "user_id"], 25),
-        "silver_cart_items": top_k(items, ["snapshot_date DESC", "cart_id", "product_id"], 30),
-        "gold_dim_products": top_k(product_dimension, ["category NULLS LAST", "product_id"], 25),
-        "gold_fact_cart_items": top_k(fact, ["snapshot_month DESC", "cart_id", "product_id", "snapshot_date"], 30),
-    }
-    identity = ["listing", "row_rank", "snapshot_date", "cart_id", "product_id", "user_id"]
-    leading = union_all(rows.withColumn("listing", F.lit(name)) for name, rows in listings.items())
-    return leading.select(*identity, "full_name", "us_region", "category", "price", "quantity", "line_revenue")
+    days = layers.snapshots
+    periods = {"snapshot_date": days, "snapshot_month": sorted({day.isoformat()[:7] for day in days})}
+
+    def listing(name: str, table: DataFrame, newest_by: str | None, order: list[str], k: int) -> DataFrame:
+        rows = table.select(*[column for column in table.columns if column in (*_PREVIEW_COLUMNS, newest_by)])
+        if newest_by:
+            leading = top_k_newest(rows.where, newest_by, periods[newest_by], order, k)
+        else:
+            leading = materialized(top_k(rows, order, k))
+        return leading.withColumn("listing", F.lit(name))
+
+    line = ["cart_id", "product_id"]
+    listings = [
+        partial(listing, "silver_products", layers.products, "snapshot_date", ["product_id"], 25),
+        partial(listing, "silver_users", layers.users, "snapshot_date", ["user_id"], 25),
+        partial(listing, "silver_cart_items", layers.cart_items, "snapshot_date", line, 30),
+        partial(listing, "gold_dim_products", layers.dim_products, None, ["category NULLS LAST", "product_id"], 25),
+        partial(listing, "gold_fact_cart_items", layers.fact, "snapshot_month", [*line, "snapshot_date"], 30),
+    ]
+    leading = union_all(run_concurrently(layers.fact.sparkSession, listings))
+    return leading.select("listing", "row_rank", *_PREVIEW_COLUMNS)
 
 
 def raw_preview(raw: DataFrame, n_rows: int = 20) -> DataFrame:
@@ -43,10 +62,16 @@ def category_sales_listing(category_sales: DataFrame) -> DataFrame:
     return listed.orderBy("snapshot_month", F.asc_nulls_last("category"))
 
 
-def newest_largest_lines(items: DataFrame, products: DataFrame, users: DataFrame, k: int = 40) -> DataFrame:
+def newest_largest_lines(
+    items: DataFrame, products: DataFrame, users: DataFrame, snapshots: Sequence[date], k: int = 40
+) -> DataFrame:
     """The largest lines of the newest snapshots, with product and customer as they were then."""
-    lines = _lines_as_then(items, products, users).withColumn("line_amount", money.line_amount("quantity", "price"))
-    leading = top_k(lines, ["snapshot_date DESC", "line_amount DESC", "cart_id", "product_id"], k)
+
+    def lines_where(is_recent: Column) -> DataFrame:
+        lines = _lines_as_then(items.where(is_recent), products.where(is_recent), users.where(is_recent))
+        return lines.withColumn("line_amount", money.line_amount("quantity", "price"))
+
+    leading = top_k_newest(lines_where, "snapshot_date", snapshots, ["line_amount DESC", "cart_id", "product_id"], k)
     identity = ["row_rank", "snapshot_date", "cart_id", "product_id"]
     return leading.select(*identity, "full_name", "us_region", "title", "category", "quantity", "price", "line_amount")
 

@@ -98,4 +98,4 @@ def catalog_change_feed(spark: SparkSession, source: Source) -> DataFrame:
 def fact_point_in_time(spark: SparkSession, source: Source) -> DataFrame:
     """Price and locate every cart line with what was known at its snapshot."""
     layers = layers_of(spark, source)
-    return history.point_in_time_fact(layers.cart_items, layers.products, layers.users)
+    return history.point_in_time_fact(layers.cart_items, layers.products, layers.users, layers.snapshots)

@@ -32,7 +32,7 @@ def product_recommendations(spark: SparkSession, source: Source, cutoff: date =
     is_known = F.col("snapshot_date") < cutoff
     recommender = recommendations.Recommender(items.where(is_known))
     offers = materialized(recommender.recommend())
-    hits = recommendations.count_hits(items.where(~is_known), model=offers, baseline=recommender.most_popular())
+    hits = recommendations.count_hits(items.where(~is_known), model=offers, baseline=recommender.most_popular)
     log.info("recommendations had %(model)d hits; offering the most popular products had %(baseline)d", hits)
     return offers
 

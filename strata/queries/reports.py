@@ -10,8 +10,7 @@ from strata.queries.common import Source, layers_of
 
 def layer_previews(spark: SparkSession, source: Source) -> DataFrame:
     """List the leading rows of three Silver and two Gold tables."""
-    layers = layers_of(spark, source)
-    return reports.previews(layers.products, layers.users, layers.cart_items, layers.dim_products, layers.fact)
+    return reports.previews(layers_of(spark, source))
 
 
 def customer_directory(spark: SparkSession, source: Source) -> DataFrame:
@@ -27,7 +26,7 @@ def category_sales_listing(spark: SparkSession, source: Source) -> DataFrame:
 def cross_domain_lines(spark: SparkSession, source: Source) -> DataFrame:
     """List the 40 newest, largest cart lines with their product and customer."""
     layers = layers_of(spark, source)
-    return reports.newest_largest_lines(layers.cart_items, layers.products, layers.users)
+    return reports.newest_largest_lines(layers.cart_items, layers.products, layers.users, layers.snapshots)
 
 
 def top_customers(spark: SparkSession, source: Source) -> DataFrame:

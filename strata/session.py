@@ -23,6 +23,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Rows are gathered by partition before a write, so a task meets few partitions and need not sort by them.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Raw files are small. By default a task would get only 32 of them, and spend most of its time starting.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Change case with the JVM's Unicode tables. ICU's take seconds to build in every new executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # A JSON object that names a field twice is readable; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the legacy INT96 encoding, this one has Parquet statistics, so time filters skip row groups.
@@ -82,6 +86,14 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> Dat
 
 def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent steps together and wait for all of them; then return their results or the first error."""
+
+    def in_session(step: Callable[[], T]) -> T:
+        # A thread without an active session plans with Spark's default settings, and then misses its own cache.
+        spark._jsparkSession.setActiveSession(spark._jsparkSession)
+        return step()
+
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(in_session), step) for step in steps
+        ]
     return [future.result() for future in futures]

@@ -29,7 +29,9 @@ def insert_missing(warehouse: Warehouse, table: Table, rows: DataFrame, partitio
         with persisted(rows):
             return insert_missing(warehouse, table, rows, partitions_of(table, rows))
     stored_keys = warehouse.read(table, partitions).select(*table.key)
-    return warehouse.append(table, lookup(rows, stored_keys, table.key, "left_anti"))
+    if table.nullable_key:
+        return warehouse.append(table, lookup(rows, stored_keys, table.key, "left_anti"))
+    return warehouse.append(table, rows.join(stored_keys, list(table.key), "left_anti"))
 
 
 def upsert(

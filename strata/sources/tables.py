@@ -12,7 +12,8 @@ class Table:
     """A warehouse table. Its columns come from the first rows written to it.
 
     Rows are shuffled by partition before they are written. A table that is derived row by row from one with
-    the same partitions is already laid out that way, and turns `rebalance` off.
+    the same partitions is already laid out that way, and turns `rebalance` off. Merges match null with null
+    in the key. Turning `nullable_key` off lets them reuse the shuffle that deduplicated the incoming rows.
     """
 
     layer: str
@@ -20,15 +21,17 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     rebalance: bool = True
+    nullable_key: bool = True
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
 
 
 BRONZE = {
-    domain: Table("bronze", f"{domain}_raw", ("snapshot_date", "record_hash"), "snapshot_date") for domain in DOMAINS
+    domain: Table("bronze", f"{domain}_raw", ("record_hash", "snapshot_date"), "snapshot_date", nullable_key=False)
+    for domain in DOMAINS
 }
-OPEN_RECORDS = Table("bronze", "open_records", ("source_domain", "snapshot_date", "record_hash"), "snapshot_date")
+OPEN_RECORDS = Table("bronze", "open_records", ("record_hash", "snapshot_date", "source_domain"), "snapshot_date")
 
 PRODUCTS = Table("silver", "products", ("product_id", "snapshot_date"), "snapshot_date")
 USERS = Table("silver", "users", ("user_id", "snapshot_date"), "snapshot_date")

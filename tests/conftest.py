@@ -19,10 +19,10 @@ def spark(tmp_path_factory):
         "strata-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "2g",
             "spark.buffer.pageSize": "2m",
             # Tests run thousands of tiny jobs, for which the optimizing compiler costs more than it gains.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-Xms2g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "2",
             "spark.default.parallelism": "2",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strata.functions.arrays import sum_by_key
 from strata.operators import graph, itemsets
 from strata.operators.joins import lookup, lookup_as_of
+from strata.operators.ranking import top_k_newest
 from strata.operators.running import exact_percentiles, rank_by, rank_by_count, running_before
 from strata.operators.spans import first_per_span, span_starts
 from strata.session import small_frame
@@ -35,7 +36,8 @@ def test_lookup_matches_null_keys_and_keeps_unmatched_rows(spark):
 def test_as_of_lookup_never_looks_ahead_nor_fills_nulls_from_older_rows(spark):
     rows = small_frame(spark, [(1, week(n)) for n in (0, 1, 2, 2, 9)] + [(2, week(5))], "id int, day date")
     history = small_frame(spark, [(1, week(1), "old"), (1, week(3), None)], "id int, day date, state string")
-    assert rows_of(lookup_as_of(rows, "day", {"since": history})) == [
+    calendar = [week(n) for n in (0, 1, 2, 3, 5, 9)]
+    assert rows_of(lookup_as_of(rows, history, ["id"], "day", calendar, "since")) == [
         (1, week(0), None, None),
         (1, week(1), week(1), "old"),
         (1, week(2), week(1), "old"),
@@ -45,6 +47,20 @@ def test_as_of_lookup_never_looks_ahead_nor_fills_nulls_from_older_rows(spark):
     ]
 
 
+@pytest.mark.parametrize(("k", "n_attempts"), [(2, 1), (3, 2), (8, 3), (99, 3)])
+def test_the_newest_rows_are_found_however_far_back_they_reach(spark, k, n_attempts):
+    rows = [(week(n), id) for n in (0, 1, 2, 7, 9) for id in (1, 2)]
+    source, attempts = small_frame(spark, rows, "day date, id int"), []
+
+    def rows_where(condition):
+        attempts.append(condition)
+        return source.where(condition)
+
+    leaders = top_k_newest(rows_where, "day", [week(n) for n in range(10)], ["id DESC"], k)
+    assert [row[1:] for row in rows_of(leaders, "row_rank", "day", "id")] == sorted(rows, reverse=True)[:k]
+    assert len(attempts) == n_attempts
+
+
 def test_running_sum_crosses_every_block_boundary(spark):
     rng = random.Random(2)
     positions = EXTREMES * 2 + [rng.randrange(-(2**bits), 2**bits) for bits in (5, 23, 45, 62) for _ in range(40)]

@@ -58,7 +58,7 @@ def test_without_broadcasts_the_lines_are_shuffled_once_per_dimension(layers, pl
 
 
 def test_rankings_sort_only_their_leaders(layers, plan_of):
-    plan = plan_of(reports.newest_largest_lines(layers.cart_items, layers.products, layers.users))
+    plan = plan_of(reports.top_customers(layers.cart_items, layers.products, layers.users))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 

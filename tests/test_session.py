@@ -42,3 +42,13 @@ def test_concurrent_steps_all_finish_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         session.run_concurrently(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(3).count())])
     assert finished == [3]
+
+
+def test_a_concurrent_step_finds_what_it_has_cached(spark, capsys):
+    def step():
+        with scratch.persisted(spark.range(3).selectExpr("try_parse_json(string(id)) AS parsed")) as rows:
+            rows.where("parsed IS NOT NULL").explain()
+
+    with scratch.persisted(spark.range(1)):
+        session.run_concurrently(spark, [step])
+    assert "InMemoryTableScan" in capsys.readouterr().out
