@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.dates import EPOCH
 from strata.jobs.progress import changed_parts
 from strata.plans import bronze
 from strata.scratch import persisted
@@ -44,17 +45,22 @@ def ingest(
 ) -> LoadReport:
     """Load a domain's JSON files with its declared schema. A missing or empty folder writes nothing.
 
-    Only the snapshot folders whose listing has changed since the last load are read. A caller that has
-    the zone's `listing` already can pass it in.
+    Files are tracked by snapshot folder and hour of arrival. Only folders with a changed hour are read, and
+    only from the first such hour on, so a late correction does not bring its whole snapshot back.
+    A caller that has the zone's `listing` already can pass it in.
     """
     with persisted(zone.listing(domain) if listing is None else listing) as listed:
         json_files = listed.where(is_json_object(domain))
-        stamps = json_files.groupBy("folder").agg(F.expr("bit_xor(xxhash64(object_key, last_modified, n_bytes))"))
-        with changed_parts(warehouse, f"bronze_{domain}", dict(stamps.collect())) as folders:
-            if not folders:
+        hours = json_files.groupBy("folder", F.expr("unix_seconds(last_modified) DIV 3600 AS hour")).agg(
+            F.expr("bit_xor(xxhash64(object_key, last_modified, n_bytes)) AS stamp")
+        )
+        parts = {f"{row.folder}@{row.hour}": row for row in hours.collect()}
+        with changed_parts(warehouse, f"bronze_{domain}", {part: row.stamp for part, row in parts.items()}) as due:
+            if not due:
                 return LoadReport(n_stored=warehouse.count(tables.BRONZE[domain]))
-            objects = zone.read_folders(folders).unionByName(empty_objects(json_files))
-            return load_objects(warehouse, domain, objects, batch_id, run_time)
+            since = EPOCH + timedelta(hours=min(parts[part].hour for part in due))
+            objects = zone.read_folders({parts[part].folder for part in due}, since)
+            return load_objects(warehouse, domain, objects.unionByName(empty_objects(json_files)), batch_id, run_time)
 
 
 def ingest_open(

@@ -6,7 +6,7 @@ from collections import Counter
 from datetime import datetime
 
 from strata.sources.tables import Table
-from strata.sources.warehouse import Warehouse, partition_value
+from strata.sources.warehouse import MAIN, Warehouse, partition_value
 
 
 def compact(warehouse: Warehouse, table: Table, min_folders: int = 2) -> int:
@@ -21,12 +21,17 @@ def compact(warehouse: Warehouse, table: Table, min_folders: int = 2) -> int:
 def superseded_folders(warehouse: Warehouse, table: Table, keep_since: datetime) -> list[str]:
     """The folders that no branch needs to read the table as of `keep_since` or later.
 
-    The warehouse removes nothing itself. This list is for the storage's own retention tooling.
+    A work branch needs its last version only until that is published. The warehouse removes nothing
+    itself; this list is for the storage's own retention tooling.
     """
+    on_main = {version.write_id: version for version in warehouse.main.history(table)}
     needed, superseded = set(), set()
     for branch in warehouse.branches():
+        if not branch.has_written(table):
+            continue
         versions = branch.history(table)
-        for version, successor in zip(versions, [*versions[1:], None]):
+        publication = None if branch.branch == MAIN else on_main.get(versions[-1].write_id)
+        for version, successor in zip(versions, [*versions[1:], publication]):
             is_expired = successor is not None and successor.is_committed_by(keep_since)
             (superseded if is_expired else needed).update(version.folders)
     return [f"{warehouse.table_folder(table)}/{folder}" for folder in sorted(superseded - needed)]

@@ -15,8 +15,8 @@ _FOLDER = "progress"
 def changed_parts(warehouse: Warehouse, job: str, stamps: Mapping[str, int]) -> Iterator[list[str]]:
     """Yield the parts whose stamp differs from the recorded one, and record all stamps if the block succeeds.
 
-    A part is one snapshot of the job's input, and its stamp is a number that changes with its content.
-    No clock is involved, so late and replaced data is noticed too. After a failure the same parts are due again.
+    A part is a group of the job's input files, and its stamp is a number that changes with its content.
+    No clock is trusted, so late and replaced data is noticed too. After a failure the same parts are due again.
     """
     journal = _journal(warehouse, job)
     recorded = journal.last() or _journal(warehouse.main, job).last() or {}

@@ -20,7 +20,7 @@ _ANY_PRODUCT = ""
 
 
 def predict(products: DataFrame) -> DataFrame:
-    """Each product's newest `category` beside the `predicted_category`, which is null only if no other product has one."""
+    """Each product's newest `category` beside the `predicted_category`; null if no other product has one."""
     text = F.concat_ws(" ", "title", "description")
     newest = latest_per(products, ["product_id"], ["snapshot_date"])
     current = materialized(newest.select("product_id", "category", words_of(text).alias("words")))

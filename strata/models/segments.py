@@ -19,7 +19,7 @@ MEASURES = ("recency_days", "n_carts", "revenue")
 
 
 def fit(customers: DataFrame, n_segments: int = 5, max_starts: int = 5, good_enough: float = 0.3) -> DataFrame:
-    """The model: each `segment`, numbered by rising mean revenue, its `centre`, and the scaling's `means` and `spreads`.
+    """The model: each `segment`, numbered by rising mean revenue, its `centre`, and the `means` and `spreads` used.
 
     K-means can settle in a poor optimum. It is restarted until the segments leave at most `good_enough`
     of the variance unexplained, or else the best of `max_starts` is kept.

@@ -58,12 +58,7 @@ def rfm_scores(customers: DataFrame) -> DataFrame:
 
 def cohort_retention(items: DataFrame) -> DataFrame:
     """Per first-purchase month and months since, the new carts and the share of the cohort that opened one."""
-    monthly = (
-        earliest_per(items, ["cart_id"], ["snapshot_date"])
-        .groupBy("user_id", F.trunc("snapshot_date", "month").alias("month"))
-        .agg(F.count("*").alias("n_carts"))
-        .withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
-    )
+    monthly = _carts_opened(items).withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
     cohorts = monthly.groupBy(
         month_of("cohort").alias("cohort_month"), F.months_between("month", "cohort").cast("int").alias("months_since")
     ).agg(F.sum("n_carts").alias("n_carts"), F.count("*").alias("n_active"))
@@ -71,6 +66,32 @@ def cohort_retention(items: DataFrame) -> DataFrame:
     return cohorts.withColumn("cohort_size", size).withColumn("retention", F.col("n_active") / F.col("cohort_size"))
 
 
+def lifecycle(items: DataFrame) -> DataFrame:
+    """Each month's customers with a new cart, as new, retained from the month before, or won back after a pause.
+
+    `n_lapsed` counts those of the month before who opened none. It follows from the monthly totals, so
+    absent customers need no rows.
+    """
+    pause = F.months_between("month", F.lag("month").over(Window.partitionBy("user_id").orderBy("month"))) - 1
+    months = materialized(
+        _carts_opened(items)
+        .withColumn("pause", pause)
+        .groupBy("month")
+        .agg(
+            F.count("*").alias("n_active"),
+            F.count_if(F.col("pause").isNull()).alias("n_new"),
+            F.count_if(F.col("pause") == 0).alias("n_retained"),
+            F.count_if(F.col("pause") > 0).alias("n_won_back"),
+        )
+    )
+    before = months.select(F.add_months("month", 1).alias("month"), F.col("n_active").alias("n_before"))
+    return months.join(before, "month", "left").select(
+        month_of("month").alias("snapshot_month"),
+        *months.columns[1:],
+        (F.zeroifnull("n_before") - F.col("n_retained")).alias("n_lapsed"),
+    )
+
+
 def identity_clusters(user_dimension: DataFrame) -> DataFrame:
     """Each account's cluster: all accounts reached through shared valid e-mail addresses and phone numbers.
 
@@ -90,3 +111,12 @@ def identity_clusters(user_dimension: DataFrame) -> DataFrame:
         F.coalesce("component", "node").alias("cluster_id"),
         F.coalesce("size", F.lit(1)).alias("cluster_size"),
     )
+
+
+def _carts_opened(items: DataFrame) -> DataFrame:
+    """Per customer and `month`, the number of carts first seen then."""
+    return (
+        earliest_per(items, ["cart_id"], ["snapshot_date"])
+        .groupBy("user_id", F.trunc("snapshot_date", "month").alias("month"))
+        .agg(F.count("*").alias("n_carts"))
+    )

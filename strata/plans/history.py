@@ -12,10 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import money
+from strata.functions.dates import utc_day
+from strata.functions.records import fingerprint
 from strata.operators.joins import lookup_as_of
 from strata.operators.periods import beside_previous_period
 from strata.operators.ranking import latest_per
+from strata.plans.gold import sales_measures
 from strata.plans.quality import stacked
+from strata.plans.silver import valid_records, version_columns
+from strata.sources.schemas import stored_record_type
 
 _ADDRESS = ("city", "street", "street_number", "zipcode")
 _TRACKED = ("title", "category", "price")
@@ -57,6 +62,40 @@ def load_history(raw: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def load_effects(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """What each batch did to the entities of each domain, and how far back its corrections reached.
+
+    For an entity and snapshot, a batch's best valid version is the first, or else stale, the same as the
+    version it replaces, or a correction. Versions are reduced to one per batch before any window sees them.
+    """
+    versions = {
+        domain: valid_records(records, domain).withColumn(
+            "offer", F.struct(*version_columns(records), fingerprint(stored_record_type(domain)).alias("content"))
+        )
+        for domain, records in raw.items()
+    }
+    entity = ["id", "snapshot_date", "source_domain"]
+    offers = (
+        stacked(versions, "id", "snapshot_date", "batch_id", "loaded_at", "offer")
+        .groupBy(*entity, "batch_id")
+        .agg(F.max("offer").alias("offer"), F.max("loaded_at").alias("loaded_at"))
+    )
+    earlier = Window.partitionBy(*entity).orderBy("loaded_at", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    wins, is_same = F.col("offer") > F.col("held"), F.col("offer.content") == F.col("held.content")
+    age = F.datediff(utc_day("loaded_at"), "snapshot_date")
+    return (
+        offers.withColumn("held", F.max("offer").over(earlier))
+        .groupBy("source_domain", "batch_id")
+        .agg(
+            F.count_if(F.col("held").isNull()).alias("n_first"),
+            F.count_if(~wins).alias("n_stale"),
+            F.count_if(wins & is_same).alias("n_unchanged"),
+            F.count_if(wins & ~is_same).alias("n_corrected"),
+            F.max(F.when(wins & ~is_same, age)).alias("max_correction_days"),
+        )
+    )
+
+
 def address_history(users: DataFrame) -> DataFrame:
     """Each user's addresses with the periods in which they held. `valid_to` is exclusive, and null for the last."""
     by_date = Window.partitionBy("user_id").orderBy("snapshot_date")
@@ -91,6 +130,18 @@ def point_in_time_fact(items: DataFrame, products: DataFrame, users: DataFrame,
     return located.withColumn("line_revenue", money.line_amount("quantity", "unit_price"))
 
 
+def region_shifts(fact: DataFrame, users: DataFrame, snapshots: Sequence[date]) -> DataFrame:
+    """Per month, the sales that the fact shows in a customer's present region although they then lived in another."""
+    regions = users.select("user_id", "snapshot_date", F.col("us_region").alias("region_then"))
+    lines = fact.withColumnRenamed("us_region", "region_now")
+    return (
+        lookup_as_of(lines, regions, ["user_id"], "snapshot_date", snapshots, "user_date")
+        .where(F.col("region_then") != F.col("region_now"))
+        .groupBy("snapshot_month", "region_then", "region_now")
+        .agg(*sales_measures())
+    )
+
+
 def fact_differences(main: DataFrame, branch: DataFrame) -> DataFrame:
     """Per snapshot, the fact lines that a branch added, removed, changed or kept, with revenue on both sides."""
     values = F.struct(*[name for name in main.columns if name not in _LINE])

@@ -168,7 +168,9 @@ def reconciliation(raw: Mapping[str, DataFrame], silver: Mapping[str, DataFrame]
     )
     distinct_records = flagged.groupBy(*flagged.columns).agg(F.count("*").alias("n_raw"))
     entities = distinct_records.groupBy(*_SNAPSHOT, "id", "is_valid").agg(
-        F.sum("n_raw").alias("n_raw"), F.count("*").alias("n_records"), F.max_by("is_empty", "version").alias("is_empty")
+        F.sum("n_raw").alias("n_raw"),
+        F.count("*").alias("n_records"),
+        F.max_by("is_empty", "version").alias("is_empty"),
     )
     is_valid, n_records = F.col("is_valid"), F.col("n_records")
     losses = entities.select(

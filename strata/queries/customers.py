@@ -18,6 +18,11 @@ def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     return customers.cohort_retention(layers_of(spark, source, "carts").cart_items)
 
 
+def customer_lifecycle(spark: SparkSession, source: Source) -> DataFrame:
+    """Split each month's buying customers into new, retained and won back, and count those who lapsed."""
+    return customers.lifecycle(layers_of(spark, source, "carts").cart_items)
+
+
 def customer_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Group the accounts of one person through chains of shared e-mail addresses and phones."""
     return customers.identity_clusters(layers_of(spark, source, "users").dim_users)

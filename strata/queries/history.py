@@ -85,6 +85,17 @@ def table_load_history(spark: SparkSession, source: Source) -> DataFrame:
     return history.load_history(layers_of(spark, source).raw)
 
 
+def load_corrections(spark: SparkSession, source: Source) -> DataFrame:
+    """Count what each load brought first, too late, unchanged or corrected, to see how long history stays open."""
+    return history.load_effects(layers_of(spark, source).raw)
+
+
+def region_attribution_shift(spark: SparkSession, source: Source) -> DataFrame:
+    """Show the past sales that customers' moves have carried from one region's figures to another's."""
+    layers = layers_of(spark, source)
+    return history.region_shifts(layers.fact, layers.users, layers.snapshots)
+
+
 def user_address_history(spark: SparkSession, source: Source) -> DataFrame:
     """Collapse the weekly user snapshots into addresses with validity periods."""
     return history.address_history(layers_of(spark, source, "users").users)

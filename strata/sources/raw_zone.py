@@ -11,7 +11,7 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from urllib.parse import unquote, urlparse
 
@@ -124,10 +124,14 @@ class RawZone:
             return empty
         return self.read_folders([key_prefix(domain)]).unionByName(empty)
 
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """Like `read`, for some of the folders that `listing` names. It leaves out the `empty_objects`."""
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        return self._keyed(self.spark.read.format("text").load(paths, **_JSON_FILES))
+    def read_folders(self, folders: Collection[str], since: datetime | None = None) -> DataFrame:
+        """Like `read`, for some of the folders that `listing` names. It leaves out the `empty_objects`.
+
+        Files last modified before `since` are not opened.
+        """
+        paths = [f"{self.root}/{folder}" for folder in sorted(folders)]
+        texts = self.spark.read.format("text").load(paths, **_JSON_FILES)
+        return self._keyed(texts.where(F.col("_metadata.file_modification_time") >= since) if since else texts)
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """Like `read`, as a stream that delivers each file once. It leaves out the `empty_objects`."""

@@ -233,7 +233,9 @@ class Warehouse:
         path = f"{self.table_folder(table)}/{folder}"
         gathered = rows.hint("rebalance", table.partition_by) if table.partition_by and table.rebalance else rows
         gathered.observe(observation, F.expr("count(*) AS n_rows")).write.parquet(path, partitionBy=table.partition_by)
-        folders = [f"{folder}/{name}" for name in files.list_names(self.spark, path)] if table.partition_by else [folder]
+        folders = [folder]
+        if table.partition_by:
+            folders = [f"{folder}/{name}" for name in files.list_names(self.spark, path)]
         return Version(write_id, rows.schema.toNullable().toDDL(), folders, observation.get["n_rows"])
 
     def _commit_change(

@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "strata-tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "2g",
             "spark.buffer.pageSize": "2m",
             # Tests run thousands of tiny jobs, for which the optimizing compiler costs more than it gains.

@@ -44,7 +44,8 @@ def product_copurchase_rank(result: list[dict], data_dir: str) -> None:
         places = np.searchsorted(products, basket)
         weights[np.ix_(places, places)] += 1
     np.fill_diagonal(weights, 0)
-    exact = np.linalg.solve(np.eye(len(products)) - 0.85 * weights / weights.sum(0), np.full(len(products), 0.15 / len(products)))
+    teleport = np.full(len(products), 0.15 / len(products))
+    exact = np.linalg.solve(np.eye(len(products)) - 0.85 * weights / weights.sum(0), teleport)
 
     result = sorted(result, key=lambda row: row["product_id"])
     assert [row["product_id"] for row in result] == products
@@ -54,7 +55,8 @@ def product_copurchase_rank(result: list[dict], data_dir: str) -> None:
 
 def approx_distinct_buyers(result: list[dict], data_dir: str) -> None:
     groups = defaultdict(list)
-    for month, category, *ids in _rows(data_dir, "gold_fact_cart_items", "snapshot_month", "category", "cart_id", "user_id"):
+    columns = ("snapshot_month", "category", "cart_id", "user_id")
+    for month, category, *ids in _rows(data_dir, "gold_fact_cart_items", *columns):
         for key in ((0, month, category), (1, month, None), (2, None, category), (3, None, None)):
             groups[key].append(ids)
     assert len(result) == len(groups)
@@ -81,7 +83,8 @@ def approx_cart_value_quantiles(result: list[dict], data_dir: str) -> None:
 
 
 def approx_best_sellers(result: list[dict], data_dir: str) -> None:
-    lines = [(f"{day:%Y-%m}", product) for day, product in _rows(data_dir, "silver_cart_items", "snapshot_date", "product_id")]
+    items = _rows(data_dir, "silver_cart_items", "snapshot_date", "product_id")
+    lines = [(f"{day:%Y-%m}", product) for day, product in items]
     counts, months = Counter(lines), Counter(month for month, _ in lines)
     reported = {(row["snapshot_month"], row["product_id"]): row for row in result}
     assert {key for key, count in counts.items() if count >= 0.01 * months[key[0]]} <= set(reported)

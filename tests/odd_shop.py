@@ -14,7 +14,14 @@ from pyspark.sql import SparkSession
 
 from tests.builders import at, cart, frame, landed, product, response, sample, user
 
-DAYS = [date(2025, 10, 6), date(2025, 12, 26), date(2026, 1, 12), date(2026, 1, 26), date(2026, 3, 9), date(2026, 3, 30)]
+DAYS = [
+    date(2025, 10, 6),
+    date(2025, 12, 26),
+    date(2026, 1, 12),
+    date(2026, 1, 26),
+    date(2026, 3, 9),
+    date(2026, 3, 30),
+]
 PRICES = [0.0, 1.005, 2.675, 19.99, 20.0, 49.995, 50.0, 99.99, 100.0, 123456.785]
 BAD_PRICES = [None, -0.01, float("nan"), float("inf"), float("-inf")]
 TEXTS = [None, "", " ", "  padded ", "\ttabbed ", "MIXED case", "o'neil-smith jr", "ÉLAN vital", "🙂"]
@@ -23,7 +30,17 @@ EMAILS = [None, "none", " A@Example.com ", "a@example.com", "b@example.org", "b@
 PHONES = [None, "000-000-0000", "555-01", "1-555-010-0001", "+1 555 010 0001", "555 0102", "(555) 0102", "555-0199"]
 ZIPCODES = [None, "", " 0211", "29999", "3", "59", "6000", "7", "8", "99501", "A1B"]
 COORDINATES = [None, "", "n/a", " 12.5 ", "-73.25", "1,5", "NaN", "7"]
-CART_DATES = [None, "", "2026-01-02", "2026-01-31T23:30:00-05:00", "2026-02-01 08:00", "2026-02-30", "02/01/2026", "2026-01-021"]
+CONTENT_TYPES = [None, "text/html", "application/jsonl", *[" Application/JSON ; q=1", "application/json"] * 6]
+CART_DATES = [
+    None,
+    "",
+    "2026-01-02",
+    "2026-01-31T23:30:00-05:00",
+    "2026-02-01 08:00",
+    "2026-02-30",
+    "02/01/2026",
+    "2026-01-021",
+]
 PRODUCT_IDS = [-3, 0, 1, 2, 3, 4, 63, 64, 2**40]
 USER_IDS = [-1, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10]
 
@@ -52,7 +69,8 @@ def _with_copies(rng: random.Random, rows: list[dict]) -> list[dict]:
 def _delivery(rng: random.Random) -> dict:
     month = rng.choice([1, 2, 3, 4])
     loaded_at = datetime(2026, month, 1, tzinfo=timezone.utc) - timedelta(microseconds=rng.choice([0, 1]))
-    return {"day": rng.choice(DAYS), "fetched": rng.choice([0, 12, 2000]), "loaded_at": loaded_at, "batch_id": f"b{month}"}
+    day, fetched = rng.choice(DAYS), rng.choice([0, 12, 2000])
+    return {"day": day, "fetched": fetched, "loaded_at": loaded_at, "batch_id": f"b{month}"}
 
 
 def _product(rng: random.Random) -> dict:
@@ -108,7 +126,11 @@ def _json_record(rng: random.Random, domain: str) -> dict:
             "address": [None, {"zipcode": "9", "number": "n/a"}, {"city": "x", "geolocation": {"lat": "1.5"}}],
             "loyalty": [{"member": False, "tiers": [[1, [2.5]], {"name": None}]}, []],
         },
-        "carts": {"userId": [None, "n/a", 1, 1, 2, 3], "date": CART_DATES, "products": [None, [], [None], entries, entries]},
+        "carts": {
+            "userId": [None, "n/a", 1, 1, 2, 3],
+            "date": CART_DATES,
+            "products": [None, [], [None], entries, entries],
+        },
     }
     fields = {"id": [None, "tmp-1", 1, 2, 2, 3, 3, 4], **choices[domain]}
     return {name: rng.choice(values) for name, values in fields.items() if rng.random() < 0.9}
@@ -118,16 +140,24 @@ def _objects(rng: random.Random) -> list[dict]:
     objects = []
     for domain in ("products", "users", "carts"):
         pages = [[_json_record(rng, domain) for _ in range(12)] for _ in range(4)]
-        broken = ["", "[]", "null", "12", "<html></html>", '[{"id": 1}, {"id"', '[{"id": 1}] and more', '[{"id": 1}, 2]']
+        broken = ["", "[]", "null", "12", "<html></html>"]
+        broken += ['[{"id": 1}, {"id"', '[{"id": 1}] and more', '[{"id": 1}, 2]']
         for body in [*pages, *pages, pages[0] * 2, pages[1][0], json.dumps(pages[2], indent=2), *broken]:
             day = rng.choice(["2026-02-02", "2026-03-09", "2026-03-09", "2026-02-30"])
             objects.append(landed(domain, body, day, 1_770_000_000_000 + rng.randrange(10**9)))
-        keys = ["plain.json", "_hidden.json", "a b+c%20é:[1].json", "snapshot_date=2026-03-09/x.json", "y.JSON", "z.json.tmp"]
+        keys = ["plain.json", "_hidden.json", "a b+c%20é:[1].json", "snapshot_date=2026-03-09/x.json"]
+        keys += ["y.JSON", "z.json.tmp"]
         objects += [landed(domain, rng.choice(pages), object_key=f"shop/{domain}/{key}") for key in keys]
     strays = ["shop/Carts/a.json", "shop/top.json", "shop/carts2/a.json", "other/carts/a.json"]
     objects += [landed("carts", [{"id": 50, "userId": 1}], object_key=key) for key in strays]
     cut = datetime(2026, 3, 10, tzinfo=timezone.utc)
-    offsets = [timedelta(days=-9), timedelta(microseconds=-1), timedelta(0), timedelta(microseconds=1), timedelta(minutes=15)]
+    offsets = [
+        timedelta(days=-9),
+        timedelta(microseconds=-1),
+        timedelta(0),
+        timedelta(microseconds=1),
+        timedelta(minutes=15),
+    ]
     return [{**entry, "last_modified": cut + offsets[number % 5]} for number, entry in enumerate(objects)]
 
 
@@ -154,7 +184,7 @@ def _responses(rng: random.Random) -> list[dict]:
             request_id=rng.randrange(5, 30),
             source_domain=rng.choice(["carts", "carts", "users", "Users"]),
             status_code=rng.choice([None, 404, 499, 500, 599, 600, *[200] * 20]),
-            content_type=rng.choice([None, "text/html", "application/jsonl", *[" Application/JSON ; q=1", "application/json"] * 6]),
+            content_type=rng.choice(CONTENT_TYPES),
         )
         for number in range(1, 240)
     ]

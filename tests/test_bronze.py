@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 from strata.jobs import bronze
@@ -14,8 +15,9 @@ def put(zone, *objects):
 
 def test_a_misfit_value_costs_only_itself(spark):
     # Deliberately corrupted records, made up for the test.
+    entries = [7, {"productId": 1.5, "quantity": 2}, {"productId": 3, "quantity": True}]
     records = [
-        {"id": 1, "userId": "12", "products": [7, {"productId": 1.5, "quantity": 2}, {"productId": 3, "quantity": True}]},
+        {"id": 1, "userId": "12", "products": entries},
         {"id": 2, "userId": 2**63, "products": {"productId": 1}},
         {"id": 3, "userId": {"id": 4}, "USERID": 5, "products": []},
     ]
@@ -61,6 +63,17 @@ def test_later_loads_read_only_changed_folders_and_keep_first_lineage(warehouse,
     ]
 
 
+def test_a_late_file_is_read_without_its_snapshots_earlier_ones_unless_it_claims_to_be_older(warehouse, zone):
+    def deliver(id: int, days: int) -> bronze.LoadReport:
+        file = landed("users", [{"id": id}], millis=id)
+        put(zone, file)
+        os.utime(Path(zone.root, file["object_key"]), (at(days=days).timestamp(),) * 2)
+        return bronze.ingest(warehouse, zone, "users")
+
+    reports = [deliver(1, days=0), deliver(2, days=7), deliver(3, days=-7)]
+    assert [(report.n_candidates, report.n_inserted) for report in reports] == [(1, 1), (1, 1), (3, 1)]
+
+
 def test_a_file_without_a_date_is_not_loaded_again_on_another_day(warehouse, zone):
     put(zone, landed("users", [{"id": 1}], object_key="shop/users/undated.json"))
     for day in (0, 1):
@@ -71,10 +84,14 @@ def test_a_file_without_a_date_is_not_loaded_again_on_another_day(warehouse, zon
 def test_the_open_load_keeps_new_fields_and_changed_types(warehouse, zone):
     put(zone, landed("reviews", [{"id": 1, "stars": 4.5}]))
     bronze.ingest_open(warehouse, zone, "reviews")
-    put(zone, landed("reviews", [{"stars": 4.5, "id": 1}, {"id": "x", "batch_id": 7, "tags": [{"k": None}]}], millis=2000))
+    later = [{"stars": 4.5, "id": 1}, {"id": "x", "batch_id": 7, "tags": [{"k": None}]}]
+    put(zone, landed("reviews", later, millis=2000))
     assert bronze.ingest_open(warehouse, zone, "reviews").n_inserted == 1
     typed = with_inferred_fields(warehouse.read(tables.OPEN_RECORDS))
-    assert rows_of(typed, "id", "stars", "tags", "record_batch_id") == [("1", 4.5, None, None), ("x", None, [(None,)], 7)]
+    assert rows_of(typed, "id", "stars", "tags", "record_batch_id") == [
+        ("1", 4.5, None, None),
+        ("x", None, [(None,)], 7),
+    ]
 
 
 def test_repeating_a_merge_inserts_nothing(spark, warehouse):

@@ -12,11 +12,13 @@ from tests.builders import at, data_files, frame, landed, response, rows_of
 
 
 def test_any_key_survives_the_round_trip_and_stays_inside_the_zone(spark, zone, tmp_path):
-    names = ["plain", "_hidden", ".dot", "a b+c", "100%25", "é🙂", "12:30", "[x]*{y}?", "../../../escape", "a//b", "x=1/y"]
+    names = ["plain", "_hidden", ".dot", "a b+c", "100%25", "é🙂", "12:30", "[x]*{y}?"]
+    names += ["../../../escape", "a//b", "x=1/y"]
     objects = [(f"shop/carts/{name}.json", f"{name}\r\nline two\n") for name in names] + [("shop/carts/empty.json", "")]
     assert zone.put(spark.createDataFrame(objects, "object_key string, body string")) == len(objects)
     assert rows_of(zone.read("carts")) == sorted(objects)
-    assert rows_of(zone.listing(), "object_key", "n_bytes") == sorted((key, len(body.encode())) for key, body in objects)
+    sizes = sorted((key, len(body.encode())) for key, body in objects)
+    assert rows_of(zone.listing(), "object_key", "n_bytes") == sizes
     assert list(tmp_path.iterdir()) == [Path(zone.root)]
 
 
@@ -63,7 +65,8 @@ def test_responses_are_landed_or_routed_once(spark, warehouse, zone):
 
     assert rows_of(landing.land_responses(warehouse, zone, responses), "response_id", "outcome") == outcomes
     assert data_files(zone.root, "*") | data_files(warehouse.root) == files
-    assert rows_of(warehouse.read(tables.RESPONSE_ERRORS), "response_id", "outcome", "body") == [(5, "not_json", "<html>")]
+    errors = warehouse.read(tables.RESPONSE_ERRORS)
+    assert rows_of(errors, "response_id", "outcome", "body") == [(5, "not_json", "<html>")]
     [(received_at, due_at)] = rows_of(warehouse.read(tables.RESPONSE_RETRIES), "received_at", "due_at")
     assert due_at - received_at == timedelta(seconds=30)
 

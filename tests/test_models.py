@@ -31,7 +31,8 @@ def test_a_new_customer_joins_the_nearest_segment(spark):
 def test_predictions_equal_retraining_without_each_product(spark):
     rng = random.Random(8)
     vocabulary = ["saw", "nail", "doll", "ball", "tea", "café", "the"]
-    products = [(rng.choices(vocabulary, k=rng.randint(0, 9)), rng.choice(["tools", "toys", "food", "", None])) for _ in range(40)]
+    known_labels = ["tools", "toys", "food", "", None]
+    products = [(rng.choices(vocabulary, k=rng.randint(0, 9)), rng.choice(known_labels)) for _ in range(40)]
     products.append((["tea"], "only of its kind"))
     rows = [(id, MONDAY, " ".join(words).upper() or None, None, label) for id, (words, label) in enumerate(products)]
     predictions = rows_of(categories.predict(small_frame(spark, rows, PRODUCT)), "product_id", "predicted_category")
@@ -58,7 +59,8 @@ def test_recommendations_equal_scoring_every_product_for_every_customer(spark):
     carts = [(rng.randrange(60), {rng.randrange(4) * 8 + rng.randrange(3) for _ in range(2)}) for _ in range(200)]
     carts += [(100, set(range(30))), (101, set(range(28)))]
     lines = [(id, customer, item) for id, (customer, items) in enumerate(carts) for item in items]
-    learned = recommendations.Recommender(small_frame(spark, lines * 2, "cart_id bigint, user_id bigint, product_id bigint"))
+    columns = "cart_id bigint, user_id bigint, product_id bigint"
+    learned = recommendations.Recommender(small_frame(spark, lines * 2, columns))
 
     owned = {customer: {item for _, buyer, item in lines if buyer == customer} for customer, _ in carts}
 
@@ -67,7 +69,8 @@ def test_recommendations_equal_scoring_every_product_for_every_customer(spark):
 
     def pull(source: int, target: int) -> float:
         excess = n_carts(source, target) / n_carts(source) - n_carts(target) / len(carts)
-        return excess if n_carts(source, target) >= recommendations.MIN_CARTS and excess >= recommendations.MIN_PULL else 0
+        is_supported = n_carts(source, target) >= recommendations.MIN_CARTS
+        return excess if is_supported and excess >= recommendations.MIN_PULL else 0
 
     def score(own: set, item: int) -> float:
         popularity = sum(item in items for items in owned.values()) / len(owned)
@@ -83,7 +86,8 @@ def test_recommendations_equal_scoring_every_product_for_every_customer(spark):
 def test_a_forecast_continues_a_straight_trend_without_seeing_the_future(spark):
     rising = [(None, week(n), 10 + 2 * n) for n in range(6)] + [(None, week(6), 1000)]
     falling = [("", week(n), 50 - 10 * n) for n in range(5)]
-    lines = small_frame(spark, [*rising, *falling, ("new", week(7), 5)], "category string, snapshot_date date, quantity bigint")
+    columns = "category string, snapshot_date date, quantity bigint"
+    lines = small_frame(spark, [*rising, *falling, ("new", week(7), 5)], columns)
     assert rows_of(demand.forecast(lines, [week(n) for n in range(8)], horizon=2)) == [
         (None, week(6), 1000, pytest.approx(22)),
         (None, week(7), 0, pytest.approx(24)),

@@ -20,7 +20,8 @@ def layers_with(spark, carts: list[dict]) -> Layers:
 
 
 def test_an_upsert_applies_corrections_but_not_stale_or_invalid_records(warehouse, load):
-    load("products", product(1, 10.0, fetched=5), product(2, 20.0, fetched=5), product(3, 30.0), product(4, day=week(1)))
+    first = [product(1, 10.0, fetched=5), product(2, 20.0, fetched=5), product(3, 30.0), product(4, day=week(1))]
+    load("products", *first)
     other_snapshot = data_files(warehouse.root, f"snapshot_date={week(1)}/*.parquet")
     late = [product(1, 11.0, fetched=6), product(2, 21.0, fetched=4), product(3, -1.0, fetched=9), product(5, 50.0)]
     load("products", *late)
@@ -65,7 +66,8 @@ def test_a_cart_load_that_died_after_its_first_table_is_completed_by_the_next(sp
     def die(*_):
         raise OSError("storage went away")
 
-    bronze.merge_delivered(warehouse, "carts", frame(spark, "carts_raw", [cart(1, [(1, 1)]), cart(2, [(1, 1)], week(1))]))
+    first = [cart(1, [(1, 1)]), cart(2, [(1, 1)], week(1))]
+    bronze.merge_delivered(warehouse, "carts", frame(spark, "carts_raw", first))
     silver.catch_up(warehouse, "carts")
     other_snapshot = data_files(warehouse.root, f"snapshot_date={week(1)}/*.parquet")
     bronze.merge_delivered(warehouse, "carts", frame(spark, "carts_raw", [cart(1, [(2, 1), (3, 1)], fetched=1)]))
@@ -162,5 +164,6 @@ def test_the_check_reports_every_error_and_lets_bronze_be_empty(spark, warehouse
     load("products", product(1))
     fine = [found.table_name for found in checks.table_statuses(warehouse) if not found.is_error]
     assert fine == ["users_raw", "products"]
-    with pytest.raises(checks.CheckFailed, match="products_raw is missing.*silver.users is empty.*price_history is missing"):
+    errors = "products_raw is missing.*silver.users is empty.*price_history is missing"
+    with pytest.raises(checks.CheckFailed, match=errors):
         checks.require_healthy(warehouse)

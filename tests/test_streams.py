@@ -47,7 +47,11 @@ def feed(spark, warehouse, monkeypatch):
 
 def test_bronze_reads_each_file_once_and_idles_without_new_ones(spark, warehouse, zone):
     layers.start_bronze(warehouse, zone).awaitTermination()
-    objects = [landed("users", [{"id": 1}], millis=1), landed("users", [{"id": 1}, {"id": 2}], millis=2), landed("carts", "")]
+    objects = [
+        landed("users", [{"id": 1}], millis=1),
+        landed("users", [{"id": 1}, {"id": 2}], millis=2),
+        landed("carts", ""),
+    ]
     zone.put(frame(spark, "landing_objects", objects))
     stream = layers.start_bronze(warehouse, zone, max_files_per_batch=1)
     stream.awaitTermination()

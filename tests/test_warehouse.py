@@ -203,3 +203,12 @@ def test_a_folder_is_superseded_only_once_no_branch_and_no_recent_version_uses_i
     assert maintenance.superseded_folders(warehouse, STOCK, keep_since=at(days=1)) == []
     superseded = maintenance.superseded_folders(warehouse, STOCK, keep_since=at(days=99_999))
     assert superseded == [f"{warehouse.table_folder(STOCK)}/{replaced}"]
+
+
+def test_a_published_branch_does_not_hold_on_to_its_folders(warehouse, stock):
+    work = warehouse.on_branch("work")
+    work.replace(STOCK, stock((1, 5, 0)))
+    warehouse.restore(STOCK, work.version(STOCK))
+    assert maintenance.superseded_folders(warehouse, STOCK, keep_since=at(days=99_999)) == []
+    warehouse.replace(STOCK, stock((1, 6, 0)))
+    assert len(maintenance.superseded_folders(warehouse, STOCK, keep_since=at(days=99_999))) == 1
