@@ -80,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     gold = add("gold", commands.build_gold, stored)
     gold.add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM", help="refresh only these months' sales")
     add("check", commands.check, stored)
+    add("compare", commands.compare, stored, shown)
     add("publish", commands.publish_branch, stored)
     backfill = add("backfill", commands.run_backfill, stored, raw, data)
     backfill.add_argument("--weeks", type=int, default=DEFAULT_WEEKS)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
 from strata.jobs import backfill, bronze, checks, gold, landing, maintenance, medallion, publish, silver, views
-from strata.plans.layers import StoredLayers
+from strata.plans.history import fact_differences
 from strata.plans.reports import raw_preview
 from strata.queries.registry import all_queries, warehouse_reports
 from strata.scratch import scratch_scope
@@ -86,15 +86,15 @@ def load_silver(spark: SparkSession, options: Namespace) -> None:
 
 def quarantine(spark: SparkSession, options: Namespace) -> None:
     """Keep the Bronze records and cart entries that Silver refuses, with the reason."""
-    warehouse = _warehouse(spark, options)
-    _print({"n_new": silver.quarantine(warehouse, StoredLayers(warehouse).raw)})
+    _print({"n_new": silver.catch_up_quarantine(_warehouse(spark, options))})
 
 
 def build_gold(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild Gold from Silver and publish its views."""
+    """Rebuild Gold from Silver, publish its views and show its control totals."""
     warehouse = _warehouse(spark, options)
     _print(gold.refresh_months(warehouse, options.months) if options.months else gold.rebuild(warehouse))
     views.register_all(warehouse)
+    gold.control_totals(warehouse).show(truncate=False)
 
 
 def check(spark: SparkSession, options: Namespace) -> None:
@@ -105,6 +105,13 @@ def check(spark: SparkSession, options: Namespace) -> None:
     _print(checks.require_healthy(warehouse))
 
 
+def compare(spark: SparkSession, options: Namespace) -> None:
+    """Show per snapshot how the sales fact on a work branch differs from main's."""
+    branch = _warehouse(spark, options)
+    differences = fact_differences(branch.main.read(tables.FACT), branch.read(tables.FACT))
+    _deliver(differences.orderBy("snapshot_date", "change_type", ascending=False), options)
+
+
 def publish_branch(spark: SparkSession, options: Namespace) -> int:
     """Audit a work branch, and give main its tables if they pass."""
     audits = publish.audit_and_publish(_warehouse(spark, options))

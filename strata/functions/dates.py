@@ -27,6 +27,11 @@ def month_of(day: Column | str) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
+def month_text(day: date | str) -> str:
+    """Like `month_of`, for a plain date or its ISO 8601 text."""
+    return str(day).rpartition("-")[0]
+
+
 def in_months(day: str, months: Collection[str]) -> Column:
     """Whether a date falls in one of some yyyy-MM months. Stated as ranges, so that a scan can skip row groups."""
     starts = [f"DATE '{date.fromisoformat(f'{month}-01')}'" for month in months]

@@ -9,18 +9,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import money
-from strata.functions.dates import in_months, month_of
+from strata.functions.dates import in_months, month_of, month_text
+from strata.jobs.progress import added_folders
 from strata.operators.joins import union_all
 from strata.plans import gold
 from strata.session import run_concurrently
 from strata.sources import tables
 from strata.sources.tables import Table
-from strata.sources.warehouse import Warehouse
+from strata.sources.warehouse import Warehouse, partition_value
 
 _SALES = {tables.CATEGORY_SALES: gold.sales_by_category_month, tables.REGION_SALES: gold.sales_by_region_month}
 _REVENUE_COLUMNS = {tables.FACT: "line_revenue", tables.CATEGORY_SALES: "revenue", tables.REGION_SALES: "revenue"}
 
 
+def catch_up(warehouse: Warehouse) -> None:
+    """Bring Gold up to date after a Silver load: by a `rebuild`, or, if only carts have changed, by their months."""
+    with added_folders(warehouse, "gold", tables.PRODUCTS, tables.USERS, tables.CART_VERSIONS) as added:
+        if added[tables.PRODUCTS] or added[tables.USERS] or not all(map(warehouse.exists, tables.GOLD)):
+            rebuild(warehouse)
+        elif added[tables.CART_VERSIONS]:
+            refresh_months(warehouse, {month_text(partition_value(folder)) for folder in added[tables.CART_VERSIONS]})
+
+
 def rebuild(warehouse: Warehouse) -> dict[str, int]:
     """Replace all six Gold tables and return their row counts.
 
@@ -82,7 +92,7 @@ def months_of(records: DataFrame) -> list[str]:
 def items_of_months(warehouse: Warehouse, months: Collection[str]) -> DataFrame:
     """The stored Silver lines of some months."""
     snapshots = warehouse.version(tables.CART_ITEMS).partitions
-    return warehouse.read(tables.CART_ITEMS, [day for day in snapshots if day.rpartition("-")[0] in months])
+    return warehouse.read(tables.CART_ITEMS, [day for day in snapshots if month_text(day) in months])
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.dates import EPOCH, month_of, utc_day
-from strata.operators.joins import lookup, union_all
+from strata.operators.joins import union_all
 from strata.operators.ranking import latest_per
 from strata.plans import ingestion, landing
 from strata.scratch import materialized, materialized_count, materialized_with, scratch_scope
@@ -99,7 +99,9 @@ def _land(
     fresh = materialized(ingestion.fresh_payloads(checked, remembered))
     claims = [fresh.withColumn("is_fresh", F.lit(True))] + ([] if remembered is None else [remembered])
     owners = latest_per(union_all(claims), ["object_key"], ["received_at", "response_id"]).where("is_fresh")
-    bodies = lookup(responses, owners.select("response_id", "object_key"), ["response_id"], "inner")
-    n_files = zone.put(latest_per(bodies, ["object_key"], ["response_id"]))
+    # Copies go before the join: they compress so well that adaptive execution would not see their partition as hot.
+    successes = responses.where(F.col("status_code") == 200)
+    bodies = latest_per(successes, ["response_id"], ["received_at"]).select("response_id", "body")
+    n_files = zone.put(bodies.join(owners, "response_id"))
     n_landed = warehouse.append(LANDED_RESPONSES, fresh)
     log.info("landed %d responses in %d files", n_landed, n_files)

@@ -1,21 +1,29 @@
-"""Upkeep of tables that are written often. Run it between loads, or while their stream is stopped."""
+"""Upkeep of tables that are written often."""
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from datetime import datetime
 
+from strata.sources import files
 from strata.sources.tables import Table
 from strata.sources.warehouse import MAIN, Warehouse, partition_value
 
 
 def compact(warehouse: Warehouse, table: Table, min_folders: int = 2) -> int:
-    """Rewrite the partitions that appends have spread over `min_folders` folders or more; returns the rows written."""
-    folders = warehouse.version(table).folders
-    if not table.partition_by:
-        return warehouse.replace(table, warehouse.read(table).hint("rebalance")) if len(folders) >= min_folders else 0
-    spread = [value for value, n_folders in Counter(map(partition_value, folders)).items() if n_folders >= min_folders]
-    return warehouse.overwrite_partitions(table, warehouse.read(table, spread)) if spread else 0
+    """Gather the partitions that appends have spread over `min_folders` folders or more; returns the rows rewritten.
+
+    A folder more than twice as large as all smaller ones together is left alone, so a few late rows
+    never cost a rewrite of their whole snapshot.
+    """
+    by_partition = defaultdict(list)
+    for folder in warehouse.version(table).folders:
+        by_partition[table.partition_by and partition_value(folder)].append(folder)
+    due = set()
+    for folders in by_partition.values():
+        if len(folders) >= min_folders:
+            due.update(_worth_gathering(warehouse, table, folders))
+    return warehouse.gather(table, due) if due else 0
 
 
 def superseded_folders(warehouse: Warehouse, table: Table, keep_since: datetime) -> list[str]:
@@ -35,3 +43,12 @@ def superseded_folders(warehouse: Warehouse, table: Table, keep_since: datetime)
             is_expired = successor is not None and successor.is_committed_by(keep_since)
             (superseded if is_expired else needed).update(version.folders)
     return [f"{warehouse.table_folder(table)}/{folder}" for folder in sorted(superseded - needed)]
+
+
+def _worth_gathering(warehouse: Warehouse, table: Table, folders: list[str]) -> list[str]:
+    root = warehouse.table_folder(table)
+    sizes = {folder: files.total_bytes(warehouse.spark, f"{root}/{folder}") for folder in folders}
+    chosen = sorted(folders, key=sizes.get)
+    while chosen and sizes[chosen[-1]] > 2 * sum(map(sizes.get, chosen[:-1])):
+        chosen.pop()
+    return chosen

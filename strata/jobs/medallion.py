@@ -53,7 +53,7 @@ def run(
         landing.require_complete(listing)
         for_each_domain("bronze", lambda domain: bronze.ingest(warehouse, zone, domain, batch_id, run_time, listing))
     for_each_domain("silver", partial(silver.catch_up, warehouse))
-    attempt("gold", partial(gold.rebuild, warehouse))
+    attempt("gold", partial(gold.catch_up, warehouse))
     counts = checks.require_healthy(warehouse)
     log.info("batch %s is loaded: %s", batch_id, counts)
     return counts

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from itertools import chain
 
 from strata.sources import files
+from strata.sources.tables import Table
 from strata.sources.warehouse import Warehouse
 
 _FOLDER = "progress"
@@ -26,6 +28,14 @@ def changed_parts(warehouse: Warehouse, job: str, stamps: Mapping[str, int]) ->
         journal.add(len(journal) + 1, dict(stamps))
 
 
+@contextmanager
+def added_folders(warehouse: Warehouse, job: str, *sources: Table) -> Iterator[dict[Table, list[str]]]:
+    """Yield the folders that each table has gained since the job last succeeded. A stored folder never changes."""
+    folders = {table: warehouse.version(table).folders for table in sources}
+    with changed_parts(warehouse, job, dict.fromkeys(chain(*folders.values()), 0)) as due:
+        yield {table: sorted(set(due).intersection(folders[table])) for table in sources}
+
+
 def hand_over_to_main(branch: Warehouse) -> None:
     """Let main's jobs go on from where those of a published branch have got to."""
     for job in files.list_names(branch.spark, branch.folder(_FOLDER)):

@@ -42,9 +42,9 @@ class Audit:
 
 
 def audit(branch: Warehouse, table: Table) -> Audit:
-    """Count a stored table's rows and those that break its quality rules, in one scan."""
-    is_violation = F.expr(_VIOLATIONS.get(table, "false"))
-    return Audit(*branch.read(table).agg(F.count("*"), F.count_if(is_violation)).first())
+    """Count a stored table's rows and those that break its rules. Parquet statistics settle both for clean files."""
+    rows = branch.read(table)
+    return Audit(rows.count(), rows.where(_VIOLATIONS[table]).count() if table in _VIOLATIONS else 0)
 
 
 def audit_and_publish(branch: Warehouse) -> dict[Table, Audit]:

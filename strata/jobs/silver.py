@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.jobs.progress import changed_parts
+from strata.jobs.progress import added_folders
 from strata.plans import quality, silver
 from strata.session import run_concurrently
 from strata.sources import tables
@@ -31,13 +31,12 @@ _VERSIONS = {
 def catch_up(warehouse: Warehouse, domain: str) -> None:
     """Upsert the records that Bronze has gained since the last call. Its older folders are not read."""
     source = tables.BRONZE[domain]
-    version = warehouse.version(source)
-    with changed_parts(warehouse, f"silver_{domain}", dict.fromkeys(version.folders, 0)) as added:
+    with added_folders(warehouse, f"silver_{domain}", source) as added:
         if not _is_built(warehouse, domain):
-            upsert_records(warehouse, domain, warehouse.read_version(source, version))
-        elif added:
-            snapshots = set(map(partition_value, added))
-            upsert_records(warehouse, domain, warehouse.read_version(source, version, added), snapshots)
+            upsert_records(warehouse, domain, warehouse.read(source))
+        elif added[source]:
+            snapshots = set(map(partition_value, added[source]))
+            upsert_records(warehouse, domain, warehouse.read_folders(source, added[source]), snapshots)
 
 
 def upsert_records(warehouse: Warehouse, domain: str, records: DataFrame, snapshots: Collection | None = None) -> None:
@@ -66,6 +65,13 @@ def quarantine(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> int:
     return insert_missing(warehouse, tables.QUARANTINE, quality.refused_rows(raw))
 
 
+def catch_up_quarantine(warehouse: Warehouse) -> int:
+    """`quarantine` what Bronze has gained since the last call."""
+    with added_folders(warehouse, "quarantine", *tables.BRONZE.values()) as added:
+        raw = {domain: warehouse.read_folders(table, added[table]) for domain, table in tables.BRONZE.items()}
+        return quarantine(warehouse, raw)
+
+
 def _is_built(warehouse: Warehouse, domain: str) -> bool:
     return all(map(warehouse.exists, DOMAIN_TABLES[domain]))
 

@@ -14,6 +14,7 @@ from strata.sources.warehouse import MissingTable, Warehouse
 
 SALES_TREND = Table("gold", "sales_trend")
 CUSTOMER_360 = Table("gold", "customer_360")
+REQUEST_MATCHES = Table("live", "request_matches")
 
 VIEW_QUERIES = {
     SALES_TREND: """
@@ -32,6 +33,14 @@ VIEW_QUERIES = {
             GROUP BY user_id
         ) USING (user_id)
     """,
+    REQUEST_MATCHES: """
+        WITH events AS (SELECT * EXCEPT (requested_month) FROM {live.request_events})
+        SELECT * FROM events WHERE response_id IS NOT NULL
+        UNION ALL
+        SELECT * FROM events
+        LEFT ANTI JOIN (SELECT DISTINCT request_id FROM events WHERE response_id IS NOT NULL) USING (request_id)
+        WHERE response_id IS NULL
+    """,
 }
 _VIEWS = {str(view): view for view in VIEW_QUERIES}
 

@@ -50,11 +50,14 @@ def id_census(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def rule_violations(stage: str, products: DataFrame, items: DataFrame, users: DataFrame) -> DataFrame:
-    """One row that counts the bad products, cart lines and users. For Silver all three must be 0."""
+    """One row that counts the bad products, cart lines and users. For Silver all three must be 0.
+
+    The rules reach the scan as filters, so clean row groups are skipped on their statistics.
+    """
     flags = [
-        products.selectExpr(f"{BAD_PRODUCT} AS bad_products"),
-        items.selectExpr(f"{BAD_ITEM} AS bad_items"),
-        users.selectExpr(f"{BAD_USER} AS bad_users"),
+        products.where(BAD_PRODUCT).selectExpr("true AS bad_products"),
+        items.where(BAD_ITEM).selectExpr("true AS bad_items"),
+        users.where(BAD_USER).selectExpr("true AS bad_users"),
     ]
     flagged = union_all(flags)
     return flagged.agg(F.lit(stage).alias("stage"), *[F.count_if(name).alias(name) for name in flagged.columns])

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import money
+from strata.functions.dates import month_text
 from strata.operators.joins import lookup, union_all
 from strata.operators.ranking import top_k, top_k_newest
 from strata.plans.layers import Layers
@@ -22,8 +23,7 @@ _PREVIEW_COLUMNS = (*_PREVIEW_KEYS, "full_name", "us_region", "category", "price
 
 def previews(layers: Layers) -> DataFrame:
     """The leading rows of five tables, each in the order in which it is usually inspected."""
-    days = layers.snapshots
-    periods = {"snapshot_date": days, "snapshot_month": sorted({day.isoformat()[:7] for day in days})}
+    periods = {"snapshot_date": layers.snapshots, "snapshot_month": sorted(set(map(month_text, layers.snapshots)))}
 
     def listing(name: str, table: DataFrame, newest_by: str | None, order: list[str], k: int) -> DataFrame:
         rows = table.select(*[column for column in table.columns if column in (*_PREVIEW_COLUMNS, newest_by)])

@@ -61,7 +61,7 @@ RESPONSE_RATES = Table("live", "response_rates", ("window_start", "source_domain
 SERVICE_BOARD = Table("live", "service_board", ("job", "instance"))
 PASSED_RESPONSES = Table("live", "passed_responses", ("response_id",), "received_month")
 REFUSED_RESPONSES = Table("live", "refused_responses", ("response_id",), "received_month")
-REQUEST_EVENTS = Table("live", "request_events", ("request_id", "response_id"), "batch_no")
+REQUEST_EVENTS = Table("live", "request_events", ("request_id", "response_id"), "requested_month")
 LIVE = (LIVE_DIM_USERS, RESPONSE_RATES, SERVICE_BOARD, PASSED_RESPONSES, REFUSED_RESPONSES, REQUEST_EVENTS)
 
 # What loads set aside or keep track of. Domains load side by side, so each has its own table of unreadable files.

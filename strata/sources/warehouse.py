@@ -123,6 +123,10 @@ class Warehouse:
         version = self.version(table)
         return self.read_version(table, version, None if partitions is None else version.folders_of(partitions))
 
+    def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        return self.read_version(table, self.version(table), folders)
+
     def read_version(self, table: Table, version: Version, folders: Collection[str] | None = None) -> DataFrame:
         """The rows of a version, or of some of its folders. Later writes never show in them."""
         base = self.table_folder(table)
@@ -182,6 +186,15 @@ class Warehouse:
         self._commit_change(table, before, written, before.folders_of([*written.partitions, *partitions]), "overwrite")
         return written.n_rows
 
+    def gather(self, table: Table, folders: Collection[str]) -> int:
+        """Rewrite some of the table's current folders as one per partition, and return their number of rows."""
+        before = self.version(table)
+        current = [folder for folder in before.folders if folder in folders]
+        rows = self.read_version(table, before, current)
+        written = self._write(table, rows if table.partition_by else rows.hint("rebalance"))
+        self._commit_change(table, before, written, current, "compact")
+        return written.n_rows
+
     def add_column(self, table: Table, column: str, data_type: DataType) -> None:
         """Widen the table's schema. No data file is rewritten; stored rows read the column as null."""
         before = self.version(table)

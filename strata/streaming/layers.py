@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.functions.dates import month_text
 from strata.jobs.bronze import LoadReport, load_objects
 from strata.jobs.gold import items_of_months, refresh_category_months
 from strata.jobs.silver import upsert_records
@@ -26,7 +27,7 @@ from strata.sources.merges import upsert
 from strata.sources.raw_zone import RawZone, empty_objects, is_json_object
 from strata.sources.schemas import DOMAINS
 from strata.sources.warehouse import Warehouse, partitions_of
-from strata.streaming.runner import start
+from strata.streaming.runner import keep_compact, start
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +51,7 @@ def start_bronze(
         with persisted(objects):
             reports = run_concurrently(warehouse.spark, [partial(load, domain) for domain in DOMAINS])
         log.info("batch %d: %s", batch_no, dict(zip(DOMAINS, reports)))
+        keep_compact(warehouse, *tables.BRONZE.values(), *tables.UNREADABLE_FILES.values())
 
     return start(zone.stream(max_files_per_batch), store, warehouse, "bronze", interval)
 
@@ -68,7 +70,7 @@ def start_category_sales(warehouse: Warehouse, carts: DataFrame, interval: timed
     def store(batch: DataFrame, _: int) -> None:
         snapshots = partitions_of(tables.CART_ITEMS, batch)
         upsert_records(warehouse, "carts", batch, snapshots)
-        months = {day.rpartition("-")[0] for day in snapshots}
+        months = set(map(month_text, snapshots))
         prices = gold.price_list(warehouse.read(tables.PRODUCTS))
         refresh_category_months(warehouse, months, items_of_months(warehouse, months), prices)
 

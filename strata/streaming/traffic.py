@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.dates import millis_between, month_of, utc_day
+from strata.jobs import views
 from strata.jobs.landing import check_against_ledger, with_received_month
 from strata.plans import ingestion, monitoring
 from strata.scratch import persisted, scratch_scope
@@ -20,7 +21,7 @@ from strata.session import run_concurrently
 from strata.sources import tables
 from strata.sources.merges import insert_missing, upsert
 from strata.sources.warehouse import Warehouse
-from strata.streaming.runner import start, with_lateness_limit, without_copies
+from strata.streaming.runner import keep_compact, start, with_lateness_limit, without_copies
 
 RATE_WINDOW_SECONDS = 300
 RATE_STEP_SECONDS = 60
@@ -47,6 +48,7 @@ def start_payload_dedupe(
     def store(batch: DataFrame, _: int) -> None:
         with persisted(batch):
             run_concurrently(warehouse.spark, [lambda: pass_on(batch), lambda: set_aside(batch)])
+        keep_compact(warehouse, tables.PASSED_RESPONSES, tables.REFUSED_RESPONSES)
 
     return start(with_received_month(responses), store, warehouse, "payload_dedupe", interval)
 
@@ -119,21 +121,20 @@ def start_request_matching(
         asked, allowMissingColumns=True
     )
 
-    def store(batch: DataFrame, batch_no: int) -> None:
-        warehouse.overwrite_partitions(tables.REQUEST_EVENTS, batch.withColumn("batch_no", F.lit(batch_no)))
+    def store(batch: DataFrame, _: int) -> None:
+        insert_missing(warehouse, tables.REQUEST_EVENTS, batch)
+        keep_compact(warehouse, tables.REQUEST_EVENTS)
 
-    return start(events, store, warehouse, "request_matching", interval)
+    dated = events.withColumn("requested_month", month_of(utc_day("requested_at")))
+    return start(dated, store, warehouse, "request_matching", interval)
 
 
 def request_matches(warehouse: Warehouse) -> DataFrame:
-    """Every match so far, and a row without a response for each request that has none.
+    """The view of every match so far, and of a row without a response for each request that has none.
 
     An outer streaming join would hold the newest unanswered requests back until later traffic moved its watermark.
     """
-    events = warehouse.read(tables.REQUEST_EVENTS).drop("batch_no")
-    is_match = F.col("response_id").isNotNull()
-    answered = events.where(is_match).select("request_id").distinct()
-    return events.where(is_match).unionByName(events.where(~is_match).join(answered, "request_id", "left_anti"))
+    return warehouse.spark.table(views.publish_view(warehouse, views.REQUEST_MATCHES))
 
 
 def start_service_board(warehouse: Warehouse, samples: DataFrame, interval: timedelta | None = None) -> StreamingQuery:

@@ -12,6 +12,8 @@ from pyspark.sql.types import DataType
 
 from strata.session import small_frame
 from strata.sources.schemas import SOURCE_TABLES
+from strata.sources.tables import Table
+from strata.sources.warehouse import Warehouse
 
 MONDAY = date(2026, 1, 5)
 NOON = datetime(2026, 1, 5, 12, tzinfo=timezone.utc)
@@ -95,3 +97,10 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def data_files(folder: str, pattern: str = "*.parquet") -> set[tuple[str, int]]:
     """The files below a folder with their modification times, to tell whether any was rewritten."""
     return {(str(path), path.stat().st_mtime_ns) for path in Path(folder).rglob(pattern) if path.is_file()}
+
+
+def live_files(warehouse: Warehouse, table: Table, *partitions: date | str) -> set[str]:
+    """The files that now make up a table, or some of its partitions. Rewritten rows get new ones."""
+    found = set(warehouse.read(table, partitions or None).inputFiles())
+    assert found
+    return found

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
@@ -60,6 +61,7 @@ def test_a_second_week_on_a_branch_leaves_the_first_weeks_files_alone(spark, str
     zone.put(frame(spark, "landing_objects", [landed("carts", [new_cart], week(1))]))
     assert "gold.fact_cart_items: 2" in strata("run", "--raw", zone.root, "--branch", "week_2")[1]
     assert warehouse.count(tables.FACT) == 1
+    assert re.search(rf"{week(1)} *\|added.*\n.{week(0)} *\|same", strata("compare", "--branch", "week_2")[1])
 
     assert strata("publish", "--branch", "week_2")[0] == 0
     assert data_files(warehouse.root, f"snapshot_date={week(0)}/*.parquet") == first_week

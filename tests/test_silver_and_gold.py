@@ -6,7 +6,7 @@ from strata.jobs import bronze, checks, gold, publish, silver, views
 from strata.plans.layers import Layers
 from strata.sources import tables
 from strata.sources.warehouse import MissingTable
-from tests.builders import at, cart, data_files, frame, product, rows_of, user, week
+from tests.builders import at, cart, frame, live_files, product, rows_of, user, week
 
 
 @pytest.fixture
@@ -22,13 +22,13 @@ def layers_with(spark, carts: list[dict]) -> Layers:
 def test_an_upsert_applies_corrections_but_not_stale_or_invalid_records(warehouse, load):
     first = [product(1, 10.0, fetched=5), product(2, 20.0, fetched=5), product(3, 30.0), product(4, day=week(1))]
     load("products", *first)
-    other_snapshot = data_files(warehouse.root, f"snapshot_date={week(1)}/*.parquet")
+    other_snapshot = live_files(warehouse, tables.PRODUCTS, week(1))
     late = [product(1, 11.0, fetched=6), product(2, 21.0, fetched=4), product(3, -1.0, fetched=9), product(5, 50.0)]
     load("products", *late)
     stored = rows_of(warehouse.read(tables.PRODUCTS))
     prices = rows_of(warehouse.read(tables.PRODUCTS), "product_id", "price")
     assert prices == [(1, 11), (2, 20), (3, 30), (4, 10), (5, 50)]
-    assert other_snapshot and other_snapshot <= data_files(warehouse.root)
+    assert live_files(warehouse, tables.PRODUCTS, week(1)) == other_snapshot
     load("products", *late)
     assert rows_of(warehouse.read(tables.PRODUCTS)) == stored
 
@@ -69,14 +69,14 @@ def test_a_cart_load_that_died_after_its_first_table_is_completed_by_the_next(sp
     first = [cart(1, [(1, 1)]), cart(2, [(1, 1)], week(1))]
     bronze.merge_delivered(warehouse, "carts", frame(spark, "carts_raw", first))
     silver.catch_up(warehouse, "carts")
-    other_snapshot = data_files(warehouse.root, f"snapshot_date={week(1)}/*.parquet")
+    other_snapshot = live_files(warehouse, tables.CART_ITEMS, week(1))
     bronze.merge_delivered(warehouse, "carts", frame(spark, "carts_raw", [cart(1, [(2, 1), (3, 1)], fetched=1)]))
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(silver, "_unnest_carts", die)
         silver.catch_up(warehouse, "carts")
     silver.catch_up(warehouse, "carts")
     assert silver.row_counts(warehouse, "carts") == {"silver.cart_items": 3, "silver.carts": 2}
-    assert other_snapshot <= data_files(warehouse.root)
+    assert live_files(warehouse, tables.CART_ITEMS, week(1)) == other_snapshot
 
 
 def test_the_quarantine_keeps_source_values_once(spark, warehouse):
@@ -93,28 +93,40 @@ def test_the_quarantine_keeps_source_values_once(spark, warehouse):
 def test_a_month_refresh_drops_vanished_groups_and_spares_other_months(spark, warehouse):
     carts = [cart(1, [(1, 1), (2, 1)], week(0)), cart(2, [(1, 1)], week(4)), cart(3, [(1, 3)], week(8))]
     warehouse.replace(tables.CATEGORY_SALES, layers_with(spark, carts).category_sales)
-    march = data_files(warehouse.root, "snapshot_month=2026-03/*.parquet")
+    march = live_files(warehouse, tables.CATEGORY_SALES, "2026-03")
     layers = layers_with(spark, [*carts, cart(1, [(2, 2)], week(0), fetched=1), cart(2, [], week(4), fetched=1)])
     gold.refresh_category_months(warehouse, ["2026-01", "2026-02"], layers.cart_items, layers.price_list)
     sales = rows_of(warehouse.read(tables.CATEGORY_SALES), "snapshot_month", "category", "revenue")
     assert sales == [("2026-01", "toys", 20.0), ("2026-03", "tools", 30.0)]
-    assert march and march <= data_files(warehouse.root)
+    assert live_files(warehouse, tables.CATEGORY_SALES, "2026-03") == march
 
 
 def test_refreshing_the_months_of_late_carts_equals_a_rebuild(warehouse, load):
     load("products", product(1), product(2, category="toys"))
     load("users", user(1))
     load("carts", cart(1, [(1, 1)]), cart(2, [(1, 2)], week(4)), cart(3, [(2, 3)], week(8)))
-    gold.rebuild(warehouse)
-    march = data_files(warehouse.root, "snapshot_month=2026-03/*.parquet")
+    gold.catch_up(warehouse)
+    march = live_files(warehouse, tables.FACT, "2026-03")
     load("carts", cart(4, [(2, 1)], week(1)), cart(2, [], week(4), fetched=1))
-    gold.refresh_months(warehouse, ["2026-01", "2026-02"])
-    assert march and march <= data_files(warehouse.root)
+    gold.catch_up(warehouse)
+    assert live_files(warehouse, tables.FACT, "2026-03") == march
     refreshed = [rows_of(warehouse.read(table)) for table in tables.GOLD]
     gold.rebuild(warehouse)
     assert refreshed == [rows_of(warehouse.read(table)) for table in tables.GOLD]
 
 
+def test_gold_idles_without_changes_and_follows_a_customers_move_through_all_months(warehouse, load):
+    load("products", product(1))
+    load("users", user(1, "0"))
+    load("carts", cart(1, [(1, 1)]), cart(2, [(1, 2)], week(4)))
+    for _ in range(2):
+        gold.catch_up(warehouse)
+    assert len(warehouse.history(tables.FACT)) == 1
+    load("users", user(1, "9", week(8)))
+    gold.catch_up(warehouse)
+    assert rows_of(warehouse.read(tables.REGION_SALES), "us_region") == [("West",)] * 2
+
+
 def test_a_view_follows_each_rebuild(spark, warehouse):
     warehouse.replace(tables.CATEGORY_SALES, layers_with(spark, [cart(1, [(1, 1)])]).category_sales)
     view = views.publish_view(warehouse, views.SALES_TREND)

@@ -40,6 +40,7 @@ def feed(spark, warehouse, monkeypatch):
         replay(start_until_done, *([frame(spark, table, rows) for rows in parts] for table, parts in sources.items()))
         assert crashes
 
+    monkeypatch.setattr(runner, "MAX_FOLDERS_PER_PARTITION", 2)
     for module in (layers, traffic):
         monkeypatch.setattr(module, "start", start_crashing)
     return run

@@ -13,7 +13,7 @@ from strata.sources import files
 from strata.sources.merges import insert_missing, upsert
 from strata.sources.tables import Table
 from strata.sources.warehouse import MissingTable
-from tests.builders import at, data_files, rows_of, week
+from tests.builders import at, data_files, live_files, rows_of, week
 
 STOCK = Table("silver", "stock", ("id", "day"), "day")
 
@@ -92,16 +92,16 @@ def test_earlier_builds_are_read_by_version_and_time(warehouse, stock):
 
 def test_overwriting_partitions_empties_those_without_rows_and_spares_the_rest(warehouse, stock):
     warehouse.replace(STOCK, stock((1, 5, 0), (2, 6, 1), (3, 7, 2)))
-    untouched = data_files(warehouse.root, f"day={week(2)}/*.parquet")
+    untouched = live_files(warehouse, STOCK, week(2))
     warehouse.overwrite_partitions(STOCK, stock((4, 8, 0)), [week(0), week(1), week(7)])
     assert levels(warehouse.read(STOCK)) == [(3, 7), (4, 8)]
     assert levels(warehouse.read_version(STOCK, warehouse.version(STOCK))) == [(3, 7), (4, 8)]
-    assert untouched and untouched <= data_files(warehouse.root)
+    assert live_files(warehouse, STOCK, week(2)) == untouched
 
 
 def test_adding_a_column_rewrites_no_file(warehouse, stock):
     warehouse.replace(STOCK, stock((1, 5, 0)))
-    before = data_files(warehouse.root)
+    before = live_files(warehouse, STOCK)
     wider = stock((2, 6, 0)).withColumn("margin", F.lit(0.5))
     with pytest.raises(ValueError, match="margin"):
         warehouse.append(STOCK, wider)
@@ -109,7 +109,7 @@ def test_adding_a_column_rewrites_no_file(warehouse, stock):
     warehouse.append(STOCK, wider)
     warehouse.append(STOCK, stock((3, 7, 1)))
     assert rows_of(warehouse.read(STOCK), "id", "margin") == [(1, None), (2, 0.5), (3, None)]
-    assert before < data_files(warehouse.root)
+    assert before < live_files(warehouse, STOCK)
 
 
 def test_a_branch_starts_from_main_and_never_changes_it(warehouse, stock):
@@ -195,6 +195,16 @@ def test_compaction_gathers_only_the_partitions_that_are_spread_out(warehouse, s
     assert len(warehouse.read(STOCK).inputFiles()) == 2
 
 
+def test_compaction_leaves_a_large_folder_alone(spark, warehouse):
+    numbers = Table("ops", "numbers")
+    for start, end in ((0, 10_000), (10_000, 10_001), (10_001, 10_003)):
+        warehouse.append(numbers, spark.range(start, end, numPartitions=1))
+    assert maintenance.compact(warehouse, numbers, min_folders=4) == 0
+    assert maintenance.compact(warehouse, numbers) == 3
+    assert rows_of(warehouse.read(numbers)) == [(id,) for id in range(10_003)]
+    assert warehouse.count(numbers) == 10_003
+
+
 def test_a_folder_is_superseded_only_once_no_branch_and_no_recent_version_uses_it(warehouse, stock):
     warehouse.replace(STOCK, stock((1, 5, 0), (2, 6, 1)), at(days=0))
     [replaced] = warehouse.version(STOCK).folders_of([week(1)])
