@@ -8,8 +8,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import functions as F
-
 from strata.jobs.progress import hand_over_to_main
 from strata.plans import quality
 from strata.sources import tables

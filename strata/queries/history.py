@@ -13,7 +13,6 @@ from strata.operators.joins import union_all
 from strata.plans import history
 from strata.queries.common import FEBRUARY, MARCH, RUN_TIME, Source, layers_of, midnight
 from strata.session import run_concurrently, small_frame
-from strata.sources.dataset import read_raw
 from strata.sources.tables import FACT, PRODUCTS
 from strata.sources.warehouse import Warehouse
 

@@ -2,15 +2,19 @@ WITH current_records AS (
     SELECT * FROM raw_records
     QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY source_domain)
         AND id IS NOT NULL
-        AND row_number() OVER (PARTITION BY source_domain, id, snapshot_date ORDER BY ingestion_ts DESC, record_no DESC) = 1
+        AND row_number() OVER (
+            PARTITION BY source_domain, id, snapshot_date ORDER BY ingestion_ts DESC, record_no DESC
+        ) = 1
 ), weeks AS (
     SELECT
         DATE '2026-03-30' - (7 * (26 - week))::INT AS snapshot_date,
-        greatest(round_even((SELECT count(*) FROM current_records WHERE source_domain = 'carts') * week / 26, 0), 1)::BIGINT AS cart_limit
+        greatest(round_even((SELECT count(*) FROM current_records WHERE source_domain = 'carts') * week / 26, 0),
+            1)::BIGINT AS cart_limit
     FROM range(1, 27) AS numbered(week)
 ), replayed AS (
     SELECT ranked.* REPLACE (weeks.snapshot_date AS snapshot_date)
-    FROM (SELECT *, row_number() OVER (PARTITION BY source_domain ORDER BY id DESC) AS place FROM current_records) AS ranked
+    FROM (SELECT *, row_number() OVER (PARTITION BY source_domain ORDER BY id DESC) AS place FROM current_records)
+        AS ranked
     JOIN weeks ON source_domain <> 'carts' OR place <= cart_limit
 ), totals AS (
     WITH products_raw AS (SELECT * FROM replayed WHERE source_domain = 'products'),

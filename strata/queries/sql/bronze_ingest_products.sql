@@ -14,8 +14,10 @@ WITH typed AS (
 SELECT
     *,
     'manual' AS batch_id,
-    sha256(json_strip_nulls(to_json(struct_pack(id, title, price, category, description, image, rating)))::VARCHAR) AS record_hash
+    sha256(json_strip_nulls(to_json(struct_pack(id, title, price, category, description, image, rating)))::VARCHAR)
+        AS record_hash
 FROM typed
 QUALIFY row_number() OVER (
-    PARTITION BY snapshot_date, id, title, price, category, description, image, rating ORDER BY ingestion_ts, source_file
+    PARTITION BY snapshot_date, id, title, price, category, description, image, rating
+    ORDER BY ingestion_ts, source_file
 ) = 1

@@ -1,5 +1,6 @@
 WITH opened AS (
-    SELECT cart_id, arg_min(user_id, snapshot_date) AS user_id, min(snapshot_date) AS day FROM silver_cart_items GROUP BY cart_id
+    SELECT cart_id, arg_min(user_id, snapshot_date) AS user_id, min(snapshot_date) AS day FROM silver_cart_items
+    GROUP BY cart_id
 ), cohorts AS (
     SELECT user_id, min(day) AS first_day, count(*) OVER (PARTITION BY strftime(min(day), '%Y-%m')) AS cohort_size
     FROM opened

@@ -8,7 +8,8 @@ WITH RECURSIVE everything AS (
     WHERE product_id > products[-1]
     QUALIFY count(*) OVER (PARTITION BY products, product_id) >= needed
 )
-SELECT array_to_string(products, ',') AS product_ids, len(products)::INT AS set_size, count(*) AS n_baskets, count(*) / n_all AS support
+SELECT array_to_string(products, ',') AS product_ids, len(products)::INT AS set_size, count(*) AS n_baskets,
+    count(*) / n_all AS support
 FROM held, everything
 WHERE len(products) > 1
 GROUP BY products, n_all

@@ -3,7 +3,8 @@ WITH monthly AS (
         product_id, strftime(snapshot_date, '%Y-%m') AS snapshot_month,
         (sum(round(price * 1e6)::HUGEINT) + 5000 * count(price)) // (10000 * count(price)) / 100 AS avg_price,
         min(price) AS min_price, max(price) AS max_price,
-        (sum(round(rating_rate * 1e6)::HUGEINT) + 5000 * count(rating_rate)) // (10000 * count(rating_rate)) / 100 AS avg_rating,
+        (sum(round(rating_rate * 1e6)::HUGEINT) + 5000 * count(rating_rate)) // (10000 * count(rating_rate)) / 100
+            AS avg_rating,
         max(rating_count) AS rating_count
     FROM silver_products
     GROUP BY ALL

@@ -2,7 +2,8 @@ WITH defaulted AS (
     SELECT
         request_id,
         epoch_us(requested_at) // 1000 AS millis,
-        coalesce(nullif(trim(snapshot_date, ' '), ''), strftime(make_timestamp(epoch_us(requested_at)), '%Y-%m-%d')) AS day,
+        coalesce(nullif(trim(snapshot_date, ' '), ''), strftime(make_timestamp(epoch_us(requested_at)), '%Y-%m-%d'))
+            AS day,
         string_split(coalesce(nullif(trim(domains, ' '), ''), 'products,users,carts'), ',') AS pieces,
         if(regexp_full_match(trim(cart_limit, ' '), '[0-9]{1,18}'), try_cast(cart_limit AS BIGINT), 0) AS most
     FROM ingest_requests

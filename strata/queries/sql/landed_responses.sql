@@ -1,5 +1,6 @@
 WITH RECURSIVE accepted AS (
-    SELECT *, row_number() OVER (PARTITION BY source_domain, snapshot_date, body ORDER BY received_at, response_id) AS turn
+    SELECT *, row_number() OVER (PARTITION BY source_domain, snapshot_date, body ORDER BY received_at, response_id)
+        AS turn
     FROM checked_responses
     WHERE refusal IS NULL
 ), chain AS (

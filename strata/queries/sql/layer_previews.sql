@@ -8,7 +8,8 @@ FROM (
     SELECT 'silver_users' AS listing, row_number() OVER (ORDER BY snapshot_date DESC, user_id) AS row_rank, *
     FROM silver_users QUALIFY row_rank <= 25
     UNION ALL BY NAME
-    SELECT 'silver_cart_items' AS listing, row_number() OVER (ORDER BY snapshot_date DESC, cart_id, product_id) AS row_rank, *
+    SELECT 'silver_cart_items' AS listing,
+        row_number() OVER (ORDER BY snapshot_date DESC, cart_id, product_id) AS row_rank, *
     FROM silver_cart_items QUALIFY row_rank <= 30
     UNION ALL BY NAME
     SELECT 'gold_dim_products' AS listing, row_number() OVER (ORDER BY category NULLS LAST, product_id) AS row_rank, *

@@ -6,7 +6,8 @@ WITH calendar AS (
 ), compared AS (
     SELECT
         month, category,
-        max(units) FILTER (snapshot_month = month_before) AS q0, max(cents) FILTER (snapshot_month = month_before) AS r0,
+        max(units) FILTER (snapshot_month = month_before) AS q0,
+        max(cents) FILTER (snapshot_month = month_before) AS r0,
         max(units) FILTER (snapshot_month = month) AS q1, max(cents) FILTER (snapshot_month = month) AS r1,
         sign(q1 - q0) * ((2 * abs(q1 - q0) * r0 + q0) // (2 * q0)) AS volume
     FROM product_month_sales JOIN calendar ON snapshot_month IN (month, month_before)

@@ -1,5 +1,6 @@
 SELECT * FROM (
-    SELECT DISTINCT *, make_timestamptz((epoch_us(sampled_at) // 60000000 + unnest(range(6))) * 60000000) AS evaluated_at
+    SELECT DISTINCT *,
+        make_timestamptz((epoch_us(sampled_at) // 60000000 + unnest(range(6))) * 60000000) AS evaluated_at
     FROM metric_samples
     WHERE isfinite(reading)
 )

@@ -10,7 +10,8 @@ WITH valid AS (
 )
 SELECT
     product_id, snapshot_date, title, category, price, ingestion_ts,
-    CASE WHEN first_record IS NULL THEN 'inserted' WHEN first_record <> record_no THEN 'updated' ELSE 'kept' END AS action,
+    CASE WHEN first_record IS NULL THEN 'inserted' WHEN first_record <> record_no THEN 'updated' ELSE 'kept' END
+        AS action,
     previous_price
 FROM silver_products
 JOIN second_step USING (product_id, snapshot_date)

@@ -1,7 +1,8 @@
 SELECT
     'raw' AS stage,
     (SELECT count(*) FROM products_raw WHERE id IS NULL OR price < 0) AS bad_products,
-    (SELECT count(*) FROM (SELECT unnest(products) AS entry FROM carts_raw) WHERE entry.productid IS NULL OR entry.quantity <= 0) AS bad_items,
+    (SELECT count(*) FROM (SELECT unnest(products) AS entry FROM carts_raw)
+        WHERE entry.productid IS NULL OR entry.quantity <= 0) AS bad_items,
     (SELECT count(*) FROM users_raw WHERE id IS NULL) AS bad_users
 UNION ALL
 SELECT

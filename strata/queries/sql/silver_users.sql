@@ -1,10 +1,13 @@
 WITH flat AS (
     SELECT
         id AS user_id, snapshot_date, lower(trim(email, ' ')) AS email, username,
-        array_to_string([upper(word[1]) || lower(word[2:]) FOR word IN string_split(trim(name.firstname, ' '), ' ')], ' ') AS first_name,
-        array_to_string([upper(word[1]) || lower(word[2:]) FOR word IN string_split(trim(name.lastname, ' '), ' ')], ' ') AS last_name,
+        array_to_string([upper(word[1]) || lower(word[2:]) FOR word IN string_split(trim(name.firstname, ' '), ' ')],
+            ' ') AS first_name,
+        array_to_string([upper(word[1]) || lower(word[2:]) FOR word IN string_split(trim(name.lastname, ' '), ' ')],
+            ' ') AS last_name,
         phone,
-        array_to_string([upper(word[1]) || lower(word[2:]) FOR word IN string_split(trim(address.city, ' '), ' ')], ' ') AS city,
+        array_to_string([upper(word[1]) || lower(word[2:]) FOR word IN string_split(trim(address.city, ' '), ' ')],
+            ' ') AS city,
         trim(address.street, ' ') AS street, address.number AS street_number, trim(address.zipcode, ' ') AS zipcode,
         try_cast(regexp_extract(address.geolocation.lat, '^[-+0-9.eE ]+$') AS DOUBLE) AS latitude,
         try_cast(regexp_extract(address.geolocation.long, '^[-+0-9.eE ]+$') AS DOUBLE) AS longitude,

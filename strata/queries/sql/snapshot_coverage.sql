@@ -1,5 +1,6 @@
 WITH scheduled AS (
-    SELECT unnest(['products', 'users', 'carts']) AS source_domain, DATE '2026-03-30' - 7 * back::INT AS snapshot_date, back
+    SELECT unnest(['products', 'users', 'carts']) AS source_domain, DATE '2026-03-30' - 7 * back::INT AS snapshot_date,
+        back
     FROM range(26) AS weeks(back)
 ), delayed AS (
     SELECT *, make_timestamp(epoch_us(ingestion_ts))::DATE - snapshot_date AS delay FROM raw_records

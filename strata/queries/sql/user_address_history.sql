@@ -2,7 +2,8 @@ WITH numbered AS (
     SELECT
         *,
         row_number() OVER (PARTITION BY user_id ORDER BY snapshot_date)
-            - row_number() OVER (PARTITION BY user_id, city, street, street_number, zipcode ORDER BY snapshot_date) AS run
+            - row_number() OVER (PARTITION BY user_id, city, street, street_number, zipcode ORDER BY snapshot_date)
+                AS run
     FROM silver_users
 )
 SELECT

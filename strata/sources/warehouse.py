@@ -198,7 +198,7 @@ class Warehouse:
     def add_column(self, table: Table, column: str, data_type: DataType) -> None:
         """Widen the table's schema. No data file is rewritten; stored rows read the column as null."""
         before = self.version(table)
-        if column.lower() in map(str.lower, before.schema.names):
+        if column.lower() in map(str.lower, [*before.schema.names, "write_id"]):
             raise ValueError(f"{table} already has a column {column}")
         columns = before.schema.add(column, data_type).toDDL()
         widened = dataclasses.replace(before, write_id=self._new_write_id(), columns=columns)

@@ -201,6 +201,7 @@ def _samples(rng: random.Random) -> list[dict]:
         for metric, values in readings.items():
             for labels in ("", "bucket=raw"):
                 seconds = {*rng.sample(range(-3900, last, 15), 25), *rng.sample([-3600.000001, -3599.5], 1)}
-                samples += [sample(instance, at(seconds=s), rng.choice(values), metric, labels) for s in sorted(seconds)]
+                for second in sorted(seconds):
+                    samples.append(sample(instance, at(seconds=second), rng.choice(values), metric, labels))
         samples.append(sample(instance, at(seconds=last), float(instance != "c")))
     return samples
