@@ -6,11 +6,14 @@ but adds its units and revenue each time; `strata.plans.sales.latest_in_month` c
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import money
 from strata.functions.dates import month_of
+from strata.operators.counting import distinct_counts, distinct_counts_cube
 from strata.operators.joins import lookup
 from strata.operators.ranking import latest_per
 
@@ -107,27 +110,27 @@ def fact_cart_items(items: DataFrame, prices: DataFrame, user_dimension: DataFra
     return priced_lines(placed, prices).selectExpr(*FACT_COLUMNS)
 
 
-def sales_measures() -> list[Column]:
-    """Aggregates over fact lines: distinct carts and customers, units and revenue."""
-    return [
-        F.expr("count(DISTINCT cart_id) AS n_carts"),
-        F.expr("count(DISTINCT user_id) AS n_customers"),
-        F.expr("sum(quantity) AS units_sold"),
-        money.total("line_revenue").alias("revenue"),
-    ]
+def sales_by(lines: DataFrame, keys: Sequence[str], subtotals: bool = False, **other_sums: Column) -> DataFrame:
+    """Distinct carts and customers, units and revenue of each group of fact lines, and any further sums.
+
+    With `subtotals`, the same for every subset of the keys, told apart by `rollup_level`.
+    """
+    ids = {"n_carts": "cart_id", "n_customers": "user_id"}
+    sums = {"units_sold": F.col("quantity"), "revenue": money.to_cents("line_revenue"), **other_sums}
+    count = distinct_counts_cube if subtotals else distinct_counts
+    return count(lines, keys, ids, sums).withColumn("revenue", money.from_cents(F.col("revenue")))
 
 
 def sales_by_category_month(lines: DataFrame) -> DataFrame:
     """Sales per category and month. A null category and an empty one are groups of their own."""
-    n_priced = F.count("line_revenue").alias("n_priced")
-    sales = lines.groupBy("category", "snapshot_month").agg(*sales_measures(), n_priced)
+    sales = sales_by(lines, ["category", "snapshot_month"], n_priced=F.expr("int(line_revenue IS NOT NULL)"))
     means = {"avg_line_revenue": money.per("revenue", "n_priced"), "revenue_per_cart": money.per("revenue", "n_carts")}
     return sales.withColumns(means).drop("n_priced")
 
 
 def sales_by_region_month(fact: DataFrame) -> DataFrame:
     """Sales per region and month. Unknown users (null) stay apart from unusable zipcodes ('Unknown')."""
-    return fact.groupBy("us_region", "snapshot_month").agg(*sales_measures())
+    return sales_by(fact, ["us_region", "snapshot_month"])
 
 
 def product_price_history(products: DataFrame) -> DataFrame:

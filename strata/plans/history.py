@@ -17,7 +17,7 @@ from strata.functions.records import fingerprint
 from strata.operators.joins import lookup_as_of
 from strata.operators.periods import beside_previous_period
 from strata.operators.ranking import latest_per
-from strata.plans.gold import sales_measures
+from strata.plans.gold import sales_by
 from strata.plans.quality import stacked
 from strata.plans.silver import valid_records, version_columns
 from strata.sources.schemas import stored_record_type
@@ -134,12 +134,8 @@ def region_shifts(fact: DataFrame, users: DataFrame, snapshots: Sequence[date])
     """Per month, the sales that the fact shows in a customer's present region although they then lived in another."""
     regions = users.select("user_id", "snapshot_date", F.col("us_region").alias("region_then"))
     lines = fact.withColumnRenamed("us_region", "region_now")
-    return (
-        lookup_as_of(lines, regions, ["user_id"], "snapshot_date", snapshots, "user_date")
-        .where(F.col("region_then") != F.col("region_now"))
-        .groupBy("snapshot_month", "region_then", "region_now")
-        .agg(*sales_measures())
-    )
+    located = lookup_as_of(lines, regions, ["user_id"], "snapshot_date", snapshots, "user_date")
+    return sales_by(located.where("region_then != region_now"), ["snapshot_month", "region_then", "region_now"])
 
 
 def fact_differences(main: DataFrame, branch: DataFrame) -> DataFrame:

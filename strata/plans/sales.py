@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import money
@@ -12,12 +12,12 @@ from strata.functions.dates import month_of
 from strata.operators.joins import lookup
 from strata.operators.periods import beside_previous_period
 from strata.operators.ranking import leaders_per, top_k_per
-from strata.plans.gold import sales_measures
+from strata.plans.gold import sales_by
 from strata.scratch import materialized
 
 _MONTH_AND_CATEGORY = ["snapshot_month", "category"]
-# The cube's dimensions, and what each adds to a row's rollup level when it is summed over.
-_CUBE_BITS = {"snapshot_month": 4, "category": 2, "us_region": 1}
+_CELL = [*_MONTH_AND_CATEGORY, "us_region"]
+_CELL_MEASURES = ["n_lines", "n_carts", "n_customers", "units_sold", "revenue"]
 # 2**14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
 _SKETCH_BITS = 14
 # A quantile's rank is off by at most this share of its group.
@@ -26,48 +26,22 @@ _QUANTILE_ERROR = 1e-4
 
 def latest_in_month(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Monthly sales, split `by` some columns, in which a cart counts only at its last snapshot of the month."""
-    return (
-        leaders_per(lines, ["cart_id", "snapshot_month"], "snapshot_date DESC")
-        .groupBy(*by, "snapshot_month")
-        .agg(*sales_measures())
-        .withColumn("revenue_per_cart", money.per("revenue", "n_carts"))
-    )
+    final = leaders_per(lines, ["cart_id", "snapshot_month"], "snapshot_date DESC")
+    return sales_by(final, [*by, "snapshot_month"]).withColumn("revenue_per_cart", money.per("revenue", "n_carts"))
 
 
 def by_month_category_region(fact: DataFrame) -> DataFrame:
     """Lines, carts, customers, units and revenue at the finest level of the `cube`."""
-    return fact.groupBy(*_MONTH_AND_CATEGORY, "us_region").agg(F.count("*").alias("n_lines"), *sales_measures())
+    return sales_by(fact, _CELL, n_lines=F.lit(1)).select(*_CELL, *_CELL_MEASURES)
 
 
 def cube(fact: DataFrame) -> DataFrame:
     """Sales with exact distinct counts for every subset of month, category and region.
 
-    `rollup_level` adds 4, 2 and 1 for each of the three that is summed over. Spark's cube with two distinct
-    counts would copy each line 24 times. Here every cart and customer is credited, at each level, to just
-    one of its cells per group. Those credits add up like any sum, so only the cells' totals are rolled up.
+    `rollup_level` adds 4, 2 and 1 for each of the three that is summed over, which tells a subtotal
+    from a group whose value is really null.
     """
-    cell, measures = list(_CUBE_BITS), ["n_lines", "units_sold", "cents"]
-    sums = [F.sum(name).alias(name) for name in measures]
-    lines = fact.withColumns(dict(zip(measures, [F.lit(1), F.col("quantity"), money.to_cents("line_revenue")])))
-    cells = (
-        lines.unpivot([*cell, *measures], ["cart_id", "user_id"], "kind", "member")
-        .groupBy(*cell, (F.col("kind") == "cart_id").alias("is_cart"), "member")
-        .agg(*sums)
-        .withColumn("credited_levels", _credited_levels(["member", "is_cart"]))
-        .groupBy(*cell, "is_cart", "credited_levels")
-        .agg(*sums, F.count("*").alias("n_members"))
-    )
-    rolled_up = cells.withColumn("rollup_level", F.explode(F.lit(list(range(8))))).withColumns(
-        {name: F.when(F.col("rollup_level").bitwiseAND(bit) == 0, F.col(name)) for name, bit in _CUBE_BITS.items()}
-    )
-    is_cart, n_credited = F.col("is_cart"), F.col("n_members") * F.bit_get("credited_levels", "rollup_level")
-    return rolled_up.groupBy("rollup_level", *cell).agg(
-        F.sum(F.when(is_cart, F.col("n_lines"))).alias("n_lines"),
-        F.sum(F.when(is_cart, n_credited)).alias("n_carts"),
-        F.sum(F.when(~is_cart, n_credited)).alias("n_customers"),
-        F.sum(F.when(is_cart, F.col("units_sold"))).alias("units_sold"),
-        money.from_cents(F.sum(F.when(is_cart, F.col("cents")))).alias("revenue"),
-    )
+    return sales_by(fact, _CELL, subtotals=True, n_lines=F.lit(1)).select("rollup_level", *_CELL, *_CELL_MEASURES)
 
 
 def top_products_per_category(lines: DataFrame, k: int = 5) -> DataFrame:
@@ -161,23 +135,6 @@ def best_sellers(items: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def _credited_levels(member: Sequence[str]) -> Column:
-    """For one row per member and cell, a bit for each rollup level at which it is the member's first of its group.
-
-    Sorting a member's cells by two dimensions shows where the groups of the first, and of both, begin.
-    So three sorts cover the six levels between the cells themselves and the grand total.
-    """
-    names, total_level = list(_CUBE_BITS), sum(_CUBE_BITS.values())
-    is_first = {0: F.lit(True)}
-    for pair in zip(names, names[1:] + names[:1]):
-        in_order = Window.partitionBy(*member).orderBy(*pair)
-        is_first[total_level] = F.row_number().over(in_order) == 1
-        for kept in (pair[:1], pair):
-            level, group = total_level - sum(_CUBE_BITS[name] for name in kept), F.struct(*kept)
-            is_first[level] = ~F.lag(group).over(in_order).eqNullSafe(group)
-    return sum(F.shiftleft(flag.cast("int"), level) for level, flag in is_first.items())
-
-
 def _product_sales(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("unit_price").isNotNull())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.arrays import sum_by_key
 from strata.operators import graph, itemsets
+from strata.operators.counting import distinct_counts
 from strata.operators.joins import lookup, lookup_as_of
 from strata.operators.ranking import top_k_newest
 from strata.operators.running import exact_percentiles, rank_by, rank_by_count, running_before
@@ -73,6 +74,19 @@ def test_running_sum_crosses_every_block_boundary(spark):
         assert row.before == (sum(earlier) if earlier else None)
 
 
+def test_distinct_counts_are_exact_across_words_signs_and_nulls(spark):
+    rng = random.Random(11)
+    ids = [*EXTREMES, *range(-70, 140), None]
+    rows = [(rng.choice(["a", None]), rng.choice(ids), rng.choice(ids), rng.randrange(9)) for _ in range(600)]
+    source = small_frame(spark, [*rows, ("nulls", None, None, None)], "key string, x bigint, y bigint, value int")
+    found = distinct_counts(source, ["key"], {"n_x": "x", "n_y": "y"}, {"total": F.col("value")})
+    wanted = [("nulls", 0, 0, None)]
+    for key in ("a", None):
+        _, xs, ys, values = zip(*(row for row in rows if row[0] == key))
+        wanted.append((key, len(set(xs) - {None}), len(set(ys) - {None}), sum(values)))
+    assert rows_of(found) == wanted[::-1]
+
+
 def test_global_ranks(spark):
     rows = [(id, number % 3) for number, id in enumerate(EXTREMES)]
     source = small_frame(spark, rows, "id bigint, n bigint")
