@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from strata.operators.joins import lookup
 
-# For any 64-bit position: no window at any level holds more than 2**22 positions.
-INTEGER_BLOCKS = (22, 22)
+# For any 64-bit position: a window holds the rows of at most 2**16 positions, or at most 2**24 block totals.
+INTEGER_BLOCKS = (16, 24)
 # For epoch microseconds: blocks of 4.5 minutes, and above them 117,000 summaries per year.
 TIME_BLOCKS = (28,)
 

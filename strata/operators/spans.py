@@ -18,24 +18,33 @@ from strata.operators.joins import lookup, union_all
 from strata.operators.running import TIME_BLOCKS, running_before
 from strata.scratch import materialized_count, materialized_with
 
+_N_SALTS = 256
+
 
 def first_per_span(events: DataFrame, keys: Sequence[str], time: str, event_id: str, span: timedelta) -> DataFrame:
     """The ids of the events that open a span of their key; the smallest id wins at equal times.
 
     Each pass takes the earliest event of every key and discards the events it covers. That suits
-    long spans, of which a key has few.
+    long spans, of which a key has few. The join is salted, because the rows of a hot key compress so well
+    that adaptive execution may overlook them. A key is repeated only for the salts that its events have.
     """
-    pending = events.selectExpr(*keys, f"unix_micros({time}) AS _at", event_id)
+    salt = f"pmod(hash({event_id}), {_N_SALTS}) AS _salt"
+    pending = events.selectExpr(*keys, f"unix_micros({time}) AS _at", event_id, salt)
     openers = []
     n_pending = None
     while n_pending != 0:
         firsts = pending.groupBy(*keys).agg(
-            F.expr(f"min(struct(_at, {event_id})) AS _first"), F.expr("max(_at) AS _last")
+            F.expr(f"min(struct(_at, {event_id})) AS _first"),
+            F.expr("max(_at) AS _last"),
+            F.expr("collect_set(_salt) AS _salts"),
         )
         openers.append(firsts.select(f"_first.{event_id}"))
-        closes = f"_first._at + {micros(span)}"
-        unfinished = firsts.where(f"_last >= {closes}").selectExpr(*keys, f"{closes} AS _closes")
-        uncovered = lookup(pending, unfinished, keys, "inner").where("_at >= _closes")
+        unfinished = (
+            firsts.withColumn("_closes", F.col("_first._at") + micros(span))
+            .where("_last >= _closes")
+            .selectExpr(*keys, "_closes", "explode(_salts) AS _salt")
+        )
+        uncovered = lookup(pending, unfinished, [*keys, "_salt"], "inner").where("_at >= _closes")
         pending, n_pending = materialized_count(uncovered.drop("_closes"))
     return union_all(openers)
 

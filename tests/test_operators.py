@@ -21,7 +21,8 @@ from strata.operators.spans import first_per_span, span_starts
 from strata.session import small_frame
 from tests.builders import rows_of, week
 
-EXTREMES = [-(2**63), -(2**44) - 1, -(2**22), -1, 0, 2**22 - 1, 2**22, 2**44, 2**63 - 1]
+BLOCK_EDGES = [sign * 2**bits - back for sign in (-1, 1) for bits in (16, 22, 40, 44) for back in (0, 1)]
+EXTREMES = sorted([-(2**63), -1, 0, 2**63 - 1, *BLOCK_EDGES])
 
 
 def members_of(spark, groups, columns="group bigint, node bigint"):
