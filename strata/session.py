@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import wraps
 from typing import TypeVar
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 T = TypeVar("T")
+Job = TypeVar("Job", bound=Callable)
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -54,13 +56,13 @@ def build_session(app_name: str = "strata", settings: Mapping[str, str] | None =
     return with_defaults(builder.getOrCreate())
 
 
-def with_defaults(spark: SparkSession) -> SparkSession:
-    """Apply those of `DEFAULT_SETTINGS`, and on a cluster of `CLUSTER_SETTINGS`, that the session has not set itself.
+def with_defaults(spark: SparkSession, more: Mapping[str, str] | None = None) -> SparkSession:
+    """Apply those of `DEFAULT_SETTINGS`, of `more` and on a cluster of `CLUSTER_SETTINGS` that the session has not set.
 
     A local session instead gets one shuffle partition per core, since streams keep a state store for each,
     and lists folders directly, which on one machine is far quicker than launching jobs for it.
     """
-    defaults = dict(DEFAULT_SETTINGS)
+    defaults = {**DEFAULT_SETTINGS, **(more or {})}
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "10000"
@@ -72,6 +74,22 @@ def with_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def entry_point_with(settings: Mapping[str, str]) -> Callable[[Job], Job]:
+    """A decorator for ready-made runs, whose first argument is a session: they start with `with_defaults`."""
+
+    def decorate(job: Job) -> Job:
+        @wraps(job)
+        def with_settings(spark: SparkSession, *args, **kwargs):
+            return job(with_defaults(spark, settings), *args, **kwargs)
+
+        return with_settings
+
+    return decorate
+
+
+entry_point = entry_point_with({})
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -47,6 +47,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in map(posixpath.basename, lines) if not name.startswith((".", "_")))
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, resolved = _resolve(spark, path)
+    stream = file_system.create(resolved, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Yield the path of a new folder with a random name in `parent`, and remove that new folder afterwards."""
