@@ -98,6 +98,8 @@ def cut_words(texts: pa.Array | pa.ChunkedArray, cuts: Callable[[np.ndarray], np
     data, offsets = utf8(texts)
     begins = np.zeros(len(data) + 1, bool)
     begins[cuts(np.frombuffer(data, np.uint8))] = True
+    # A cut before a text's last byte may have been decided by the first byte of the next text.
+    begins[offsets - 1] = False
     begins[offsets] = True
     edges = np.flatnonzero(begins)
     return _encoded(data, edges, np.searchsorted(edges, offsets))
