@@ -117,7 +117,8 @@ class TokenCounter:
             score = self._character_scores.get(character)
             unknown = score is None and scores[-1] + self._unknown_score > best
             if unknown:
-                n_tokens = len(character.encode()) if self._byte_fallback else int(not after_unknown)
+                n_bytes = len(character.replace(" ", SPACE_MARK).encode())
+                n_tokens = n_bytes if self._byte_fallback else int(not after_unknown)
                 best, count = scores[-1] + self._unknown_score, counts[-1] + n_tokens
             elif score is not None and scores[-1] + score > best:
                 best, count = scores[-1] + score, counts[-1] + 1
