@@ -123,12 +123,16 @@ def _stem_counts(words: Iterable[tuple[bytes, int]]) -> Counter[bytes]:
 
 def _trained(words: Counter[bytes]) -> bytes:
     """A dictionary of words and beginnings of words. The trainer needs a few samples, so fillers make up the number."""
-    samples = [_LEAD_IN.tobytes() * 4] * 8
-    for word, count in sorted(words.items()):
+    filler, spellings, samples = _LEAD_IN.tobytes(), [], []
+    for word, count in sorted(words.items(), key=lambda item: item[::-1]):
         letters = word.rstrip()
-        codes = _anchored(letters, np.array([0, len(letters)]))[: len(word) + 1]
-        samples += [_LEAD_IN.tobytes() + codes.tobytes() + _LEAD_IN.tobytes()] * count.bit_length()
-    return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=48, d=8, split_point=1.0, level=1).as_bytes()
+        spellings.append(_anchored(letters, np.array([0, len(letters)]))[: len(word) + 1].tobytes())
+        samples += [filler + spellings[-1] + filler] * count.bit_length()
+    samples += [filler * 4] * 8
+    trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=48, d=8, split_point=1.0, level=1).as_bytes()
+    # The trainer's segments have a fixed length, and cut some words in two. Those are added whole.
+    cut = b"".join(filler + spelling for spelling in spellings if spelling not in trained)
+    return trained + cut[-DICTIONARY_BYTES // 2 :] + filler
 
 
 @lru_cache(maxsize=4)
