@@ -1,8 +1,11 @@
 """Exact money arithmetic. Arguments are column names or SQL expressions.
 
-Amounts travel as doubles, but are never added or rounded as doubles: binary error would make totals
-depend on row order and send 2.675 down to 2.67. A double stands for the decimal number it prints as,
-to nine places. Rounding is to the cent with halves away from zero, and sums run over whole cents.
+Amounts travel as doubles, but are never added or rounded as doubles: binary error would make totals depend on row order
+and send 2.675 down to 2.67. A double stands for the decimal number that it prints as. Rounding happens once, to the
+cent, with halves away from zero.
+
+No finite amount makes a total, mean or ratio fail. One too large for a decimal of 38 digits is computed in doubles,
+which cannot tell cents apart at that size anyway.
 """
 
 from __future__ import annotations
@@ -10,19 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Together these fill Spark's 38 digits, so their product loses nothing.
-_AMOUNT_TYPE = "decimal(24,9)"
-_QUANTITY_TYPE = "decimal(13,0)"
-
-
-def exact(amount: str) -> Column:
-    """The decimal number that a double stands for."""
-    return F.expr(_exact(amount))
+# Holds every digit of any amount from a cent upwards.
+_AMOUNT_TYPE = "decimal(38,18)"
+# Below this, amounts are summed as 64-bit cents, of which 900 billion fit. From the second on, they are doubles.
+_EVERYDAY, _VAST = "1e5", "1e24"
 
 
 def to_cents(amount: str) -> Column:
-    """The whole cents in an amount that is already rounded."""
-    return F.expr(_cents(amount))
+    """The whole cents in an amount that is already rounded, as a 64-bit key to rank by."""
+    return F.expr(f"bigint({_cents(amount)})")
 
 
 def from_cents(cents: Column) -> Column:
@@ -35,60 +34,117 @@ def divide_rounded(numerator: str, denominator: str) -> Column:
     return F.expr(_nearest(numerator, denominator))
 
 
+def exact_product(quantity: str, price: str) -> Column:
+    """An integer times a price, as a decimal; null if it has more than 20 digits before the point."""
+    return F.expr(f"try_cast({_spelled_product(quantity, price)} AS {_AMOUNT_TYPE})")
+
+
 def line_amount(quantity: str, price: str) -> Column:
     """Quantity times price, rounded.
 
     This runs once per fact row, so ordinary prices take a 64-bit path and only the rest pay for decimals.
     """
-    millionths = f"rint(({price}) * 1e6)"
-    amount = f"{millionths} * ({quantity})"
-    is_ordinary = f"{millionths} / 1e6 = ({price}) AND abs({amount}) < 1e15"
-    ordinary = f"{_nearest(f'bigint({amount})', '10000')} / 100"
-    return F.expr(f"if({is_ordinary}, {ordinary}, double(round({_exact_product(quantity, price)}, 2)))")
+    is_ordinary, millionths = _ordinary_product(quantity, price)
+    rounded = f"double(try_cast({_spelled_product(quantity, price)} AS decimal(38,2)))"
+    return F.expr(f"if({is_ordinary}, {_nearest(millionths, '10000')} / 100, coalesce({rounded}, ({quantity}) * ({price})))")
+
+
+def summands(amount: str) -> dict[str, Column]:
+    """A rounded amount as one of three columns, by its size. Their sums cannot overflow, and `from_sums` joins them."""
+    return {name: F.expr(summand) for name, summand in _summands(amount).items()}
+
+
+def from_sums() -> Column:
+    """The total of the summed `summands`, which must still have their names; null if all amounts were null."""
+    return F.expr(_joined(*_summands("")))
 
 
 def total(amount: str) -> Column:
     """Aggregate: the exact sum of rounded amounts; null if all are null."""
-    return F.expr(f"sum({_cents(amount)}) / 100")
+    return F.expr(total_sql(amount))
+
+
+def total_sql(amount: str) -> str:
+    """`total` as SQL text, for views."""
+    return _joined(*(f"sum({summand})" for summand in _summands(amount).values()))
 
 
 def total_of_products(quantity: str, price: str) -> Column:
     """Aggregate: the sum of quantity times price, rounded once at the end."""
-    return F.expr(f"double(round(sum({_exact_product(quantity, price)}), 2))")
+    is_ordinary, millionths = _ordinary_product(quantity, price)
+    ordinary = f"cast(cast({millionths} AS decimal(16,0)) * 0.000001 AS {_AMOUNT_TYPE})"
+    exact = f"try_sum(if({is_ordinary}, {ordinary}, try_cast({_spelled_product(quantity, price)} AS {_AMOUNT_TYPE})))"
+    rough = f"({quantity}) * ({price})"
+    return F.expr(f"if(sum(abs({rough})) < 1e19, double(round({exact}, 2)), sum({rough}))")
 
 
 def mean(value: str) -> Column:
     """Aggregate: the rounded mean of the values that are neither null nor infinite nor NaN."""
-    return F.expr(f"{_nearest(f'sum({_exact(value)}) * 100', f'count({_exact(value)})')} / 100")
+    finite = f"if(abs({value}) < double('inf'), {value}, NULL)"
+    exact = f"try_sum(try_cast({finite} AS {_AMOUNT_TYPE}))"
+    # Sums whose means lie half-way are whole thousandths, so cutting there changes no result and frees digits to divide.
+    cut = f"if({exact} < 0, ceil({exact}, 3), floor({exact}, 3))"
+    rounded = f"double(round({cut} / nullifzero(count({finite})), 2))"
+    return F.expr(f"if(sum(abs({finite})) < 1e19, {rounded}, avg({finite}))")
 
 
 def per(amount: str, count: str) -> Column:
     """A rounded amount divided by a count, rounded; null if the count is 0."""
-    return F.expr(f"{_nearest(_cents(amount), count)} / 100")
+    return F.expr(f"coalesce({_hundredths(_cents(amount), count)}, try_divide({amount}, {count}))")
 
 
 def difference(amount: str, base: str) -> Column:
     """One rounded amount minus another, exact to the cent."""
-    return F.expr(f"({_cents(amount)} - {_cents(base)}) / 100")
+    return F.expr(f"coalesce(double(({_cents(amount)} - {_cents(base)}) * 0.01), ({amount}) - ({base}))")
 
 
 def percent_change(amount: str, base: str) -> Column:
     """The change from one rounded amount to another in percent, to two places; null if the base is 0."""
-    return F.expr(f"{_nearest(f'({_cents(amount)} - {_cents(base)}) * 10000', _cents(base))} / 100")
+    exact = _hundredths(f"({_cents(amount)} - {_cents(base)}) * 10000", _cents(base))
+    return F.expr(f"coalesce({exact}, try_divide(({amount}) - ({base}), {base}) * 100)")
 
 
-def _exact(amount: str) -> str:
-    return f"cast({amount} AS {_AMOUNT_TYPE})"
+def _ordinary_product(quantity: str, price: str) -> tuple[str, str]:
+    """Whether quantity times price is a modest whole number of millionths, and that number."""
+    price_millionths = f"rint(({price}) * 1e6)"
+    product = f"{price_millionths} * ({quantity})"
+    return f"{price_millionths} / 1e6 = ({price}) AND abs({product}) < 1e15", f"bigint({product})"
 
 
-def _exact_product(quantity: str, price: str) -> str:
-    return f"cast({quantity} AS {_QUANTITY_TYPE}) * {_exact(price)}"
+def _spelled_product(quantity: str, price: str) -> str:
+    """The exact product as text. A price prints at most 18 digits and a quantity 19, so their digits can be multiplied."""
+    significand = f"substring_index(string(double({price})), 'E', 1)"
+    exponent = f"zeroifnull(try_cast(split_part(string(double({price})), 'E', 2) AS int))"
+    digits = f"try_cast(replace({significand}, '.') AS decimal(18,0)) * cast({quantity} AS decimal(19,0))"
+    return f"concat(string({digits}), 'E', string({exponent} - length(split_part({significand}, '.', 2))))"
 
 
 def _cents(amount: str) -> str:
-    return f"bigint(rint(({amount}) * 100))"
+    quickly = f"cast(bigint(rint(({amount}) * 100)) AS decimal(28,0))"
+    return f"if(abs({amount}) < 1e12, {quickly}, try_cast(try_cast({amount} AS decimal(28,2)) * 100 AS decimal(28,0)))"
+
+
+def _summands(amount: str) -> dict[str, str]:
+    size = f"abs({amount})"
+    return {
+        "everyday_cents": f"if({size} < {_EVERYDAY}, bigint(rint(({amount}) * 100)), NULL)",
+        "large_amount": f"if({size} >= {_EVERYDAY} AND {size} < {_VAST}, cast({amount} AS decimal(26,2)), NULL)",
+        "vast_amount": f"if({size} >= {_VAST}, {amount}, NULL)",
+    }
+
+
+def _joined(cents: str, large: str, vast: str) -> str:
+    exact = f"cast(zeroifnull({cents}) AS decimal(19,0)) * 0.01 + zeroifnull({large})"
+    return f"if({cents} IS NULL AND {large} IS NULL, {vast}, double({exact}) + zeroifnull({vast}))"
 
 
 def _nearest(numerator: str, denominator: str) -> str:
     halves = f"(({numerator}) * 2 DIV nullifzero({denominator}))"
     return f"({halves} - {halves} DIV 2)"
+
+
+def _hundredths(numerator: str, denominator: str) -> str:
+    """A hundredth of the integer nearest to a ratio of wide integers. The remainder goes first, so the division is exact."""
+    dividend, divisor = f"(abs({numerator}) * 2 + abs({denominator}))", f"(abs(nullifzero({denominator})) * 2)"
+    nearest = f"cast(({dividend} - {dividend} % {divisor}) / {divisor} AS decimal(34,0))"
+    return f"(double({nearest} * 0.01) * sign({numerator}) * sign({denominator}) + 0D)"

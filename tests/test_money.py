@@ -3,6 +3,9 @@ from __future__ import annotations
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from strata.functions import money
 from strata.session import small_frame
 
@@ -41,3 +44,34 @@ def test_percent_change_has_no_value_without_a_base(spark):
     prices = small_frame(spark, [(7.99, 8.0), (8.01, 8.0), (5.0, 0.0), (5.0, None)], "now double, base double")
     changes = prices.select(money.percent_change("now", "base"))
     assert [change for (change,) in changes.collect()] == [-0.13, 0.13, None, None]
+
+
+def test_a_price_is_rounded_once_from_all_its_digits(spark):
+    lines = [(1, 2.6749999999), (1, 2.675), (1, 0.8049999999999999), (10**18, 5e-21), (2**63 - 1, 1e15), (3, 1e300)]
+    prices = small_frame(spark, [(n, *line) for n, line in enumerate(lines)], "n int, quantity bigint, price double")
+    by_line = prices.groupBy("n").agg(
+        F.max(money.line_amount("quantity", "price")), money.total_of_products("quantity", "price"), money.mean("price")
+    )
+    assert [row[1:] for row in sorted(by_line.collect())] == [
+        (2.67, 2.67, 2.67),
+        (2.68, 2.68, 2.68),
+        (0.8, 0.8, 0.8),
+        (0.01, 0.01, 0.0),
+        (9.223372036854776e33, 9.223372036854776e33, 1e15),
+        (3e300, 3e300, 1e300),
+    ]
+
+
+def test_huge_amounts_overflow_no_total_and_no_ratio(spark):
+    amounts = small_frame(spark, [(5e15,)] * 100 + [(-5e15,)] * 100 + [(123456.78,), (0.01,)], "a double")
+    assert amounts.agg(money.total("a")).first()[0] == 123456.79
+    assert amounts.agg(money.total("abs(a) * 1e280")).first()[0] == pytest.approx(1e298)
+
+    pairs = small_frame(spark, [(9999999999999.0, 9.99), (1e15, 0.01), (9e25, 0.01), (1e300, 1e299)], "a double, b double")
+    ratios = pairs.select(money.percent_change("a", "b"), money.difference("a", "b"), money.per("a", "8"))
+    assert list(map(tuple, ratios.collect())) == [
+        (100100100099990.09, 9999999999989.01, 1249999999999.88),
+        (1e19, 1e15, 125e12),
+        (9e29, 9e25, 1.125e25),
+        (pytest.approx(900), 9e299, 1.25e299),
+    ]
