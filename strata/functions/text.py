@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL_PATTERN = r" *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,2})? *"
+_DECIMAL_PATTERN = r" *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *"
 
 
 def matches_whole(text: Column, pattern: str) -> Column:
@@ -23,6 +23,15 @@ def blank_as_null(text: Column | str) -> Column:
     return F.nullif(F.trim(text), F.lit(""))
 
 
+def capitalised(text: str) -> Column:
+    """A text column with the first character of each space-separated word in upper case, and the rest in lower case.
+
+    `initcap` does that to ASCII only. Elsewhere it lower-cases a word first, which does not always come back.
+    """
+    words = f"transform(split({text}, ' '), word -> concat(upper(left(word, 1)), lower(substr(word, 2))))"
+    return F.expr(f"if(length({text}) = octet_length({text}), initcap({text}), array_join({words}, ' '))")
+
+
 def digits_of(text: Column | str) -> Column:
     """Only the ASCII digits of a text."""
     return F.regexp_replace(text, "[^0-9]", "")
