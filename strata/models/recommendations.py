@@ -17,9 +17,6 @@ from strata.operators.ranking import top_k_per
 from strata.operators.running import rank_by_count
 from strata.scratch import materialized, materialized_count
 
-# An association is learned only with this many carts behind it, and only if it adds this much probability.
-MIN_CARTS = 3
-MIN_PULL = 0.005
 # Pulls are per cart and popularity is per customer; this is about how many carts make the two comparable.
 PULL_WEIGHT = 10.0
 
@@ -28,10 +25,11 @@ class Recommender:
     """What was learned from some Silver cart lines, for offering each customer `k` products.
 
     `most_popular` is the baseline: for each customer, the `k` products with most buyers that the customer lacks.
+    An association is learned only with `min_carts` carts behind it, and only if it adds `min_pull` of probability.
     """
 
-    def __init__(self, items: DataFrame, k: int = 5) -> None:
-        self._k = k
+    def __init__(self, items: DataFrame, k: int = 5, min_carts: int = 3, min_pull: float = 0.005) -> None:
+        self._k, self._min_carts, self._min_pull = k, min_carts, min_pull
         self._purchases = materialized(items.select("cart_id", "user_id", "product_id").distinct())
         self._n_carts = self._purchases.select("cart_id").distinct().count()
         self._owned = materialized(self._purchases.select("user_id", "product_id").distinct())
@@ -75,13 +73,14 @@ class Recommender:
     def _pulls(self) -> DataFrame:
         """Pulls from `source` to `product_id` in parts per billion, so that their sums do not depend on order."""
         members = materialized(self._purchases.selectExpr("cart_id AS basket", "product_id AS item").distinct())
-        singles = itemsets.item_counts(members, MIN_CARTS)
+        singles = itemsets.item_counts(members, self._min_carts)
         both_ways = "stack(2, a, b, b, a) AS (source, product_id)"
-        pairs = itemsets.pair_counts(members, MIN_CARTS).selectExpr(both_ways, "n_baskets")
+        pairs = itemsets.pair_counts(members, self._min_carts).selectExpr(both_ways, "n_baskets")
         pairs = lookup(pairs, singles.toDF("source", "n_source"), ["source"])
         pairs = lookup(pairs, singles.toDF("product_id", "n_target"), ["product_id"])
         pull = F.col("n_baskets") / F.col("n_source") - F.col("n_target") / self._n_carts
-        return pairs.where(pull >= MIN_PULL).select("source", "product_id", F.floor(pull * 1e9).alias("pull_ppb"))
+        strong = pairs.where(pull >= self._min_pull)
+        return strong.select("source", "product_id", F.floor(pull * 1e9).alias("pull_ppb"))
 
 
 def count_hits(later_items: DataFrame, **offers: DataFrame) -> dict[str, int]:
