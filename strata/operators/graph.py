@@ -1,6 +1,7 @@
 """Graph algorithms over memberships: rows of `group` and `node`, where the nodes of a group are all linked.
 
-A group of k nodes stands for k * (k - 1) / 2 edges. None of the algorithms writes those edges out.
+A group of k nodes stands for k * (k - 1) / 2 edges. Only `neighbour_counts` does work of that order, 64
+edges at a time and spread over all tasks, and only for nodes that also have a larger group.
 """
 
 from __future__ import annotations
@@ -9,8 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.joins import lookup
-from strata.scratch import materialized_count, materialized_with, persisted
+from strata.operators.running import rank_by
+from strata.scratch import materialized, materialized_count, materialized_with, persisted
 
+# One row never expands into more than the square of this many.
+TILE_WIDTH = 64
 # The sums and extremes over all nodes that steer one step of conjugate gradients.
 _STEP_FIGURES = {
     "energy": "sum(residual * residual / strength)",
@@ -51,29 +55,25 @@ def connected_components(members: DataFrame) -> DataFrame:
 def neighbour_counts(members: DataFrame) -> DataFrame:
     """For each integer `node`, `n_neighbours`: how many other nodes share a group with it.
 
-    A node's largest group counts by its size alone, so one huge group costs no more than its members.
-    Its other groups are packed into the 64-bit words of a bitmap, ORed together, and masked by the largest.
+    Equal groups count once. A node's largest group counts by its size alone, so one huge group costs no more than its
+    members. Its other groups are ORed together as bitmaps over densely numbered nodes, and masked by the largest.
     """
-    by_size = Window.partitionBy("group")
-    sized = members.withColumn("size", F.count("*").over(by_size))
-    largest = sized.groupBy("node").agg(F.max(F.struct("size", "group")).alias("largest")).select("node", "largest.*")
-    words = members.groupBy("group", F.shiftright("node", 6).alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(node & 63))) AS bits")
-    )
-    others = lookup(members, largest.selectExpr("node", "group AS base"), ["node"]).where("group != base")
-    reached = (
-        lookup(others, words, ["group"], "inner")
-        .groupBy("node", F.col("base").alias("group"), "word")
-        .agg(F.bit_or("bits").alias("reached"))
+    numbers = materialized(rank_by(members.select("node").distinct(), "number", F.col("node")))
+    listed = lookup(members, numbers, ["node"]).groupBy("group").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
+    groups = materialized(listed.select("numbers").distinct().withColumn("group", F.monotonically_increasing_id()))
+    places = groups.selectExpr("group", "bigint(size(numbers)) AS size", "posexplode(numbers) AS (place, number)")
+    largest = materialized(places.groupBy("number").agg(F.max(F.struct("size", "group")).alias("largest")))
+    words = places.groupBy("group", F.shiftright("number", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(number & 63))) AS bits")
     )
+    others = lookup(places, largest, ["number"]).where("group != largest.group")
     beyond_largest = (
-        lookup(reached, words, ["group", "word"])
-        .groupBy("node")
+        lookup(_reached_words(others, words), words, ["group", "word"])
+        .groupBy("number")
         .agg(F.expr("sum(bit_count(reached & ~zeroifnull(bits))) AS n_beyond"))
     )
-    return largest.join(beyond_largest, "node", "left").selectExpr(
-        "node", "size - 1 + zeroifnull(n_beyond) AS n_neighbours"
-    )
+    counted = numbers.join(largest, "number").join(beyond_largest, "number", "left")
+    return counted.selectExpr("node", "largest.size - 1 + zeroifnull(n_beyond) AS n_neighbours")
 
 
 def page_rank(members: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
@@ -108,6 +108,28 @@ def page_rank(members: DataFrame, damping: float = 0.85, tolerance: float = 5e-4
             state = _advanced(state, figures)
 
 
+def _reached_words(others: DataFrame, words: DataFrame) -> DataFrame:
+    """For each node `number`, under its largest `group`, the bits of each `word` that its other groups have `reached`.
+
+    Every member of a group meets every word of it. Both lists are cut into tiles, and pairs of tiles are dealt out
+    before they are expanded. They are small and expand a great deal, so adaptive execution must not gather them again.
+    """
+    member_tiles = others.groupBy("group", F.expr(f"place DIV {TILE_WIDTH} AS row")).agg(
+        F.expr("collect_list(struct(number, largest.group AS base)) AS members")
+    )
+    tile = F.expr(f"(row_number() OVER (PARTITION BY group ORDER BY word) - 1) DIV {TILE_WIDTH}")
+    word_tiles = words.withColumn("column", tile).groupBy("group", "column").agg(F.expr("collect_list(struct(word, bits)) AS words"))
+    n_tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        member_tiles.join(word_tiles, "group")
+        .repartition(n_tasks, "group", "row", "column")
+        .selectExpr("inline(members)", "words")
+        .selectExpr("number", "base AS group", "inline(words)")
+        .groupBy("number", "group", "word")
+        .agg(F.bit_or("bits").alias("reached"))
+    )
+
+
 def _with_change(state: DataFrame, members: DataFrame, damping: float) -> DataFrame:
     """Add `change`, the system's matrix times `direction`. From each group a node gets the total less its own part."""
     from_others = F.sum("direction").over(Window.partitionBy("group")) - F.col("direction")

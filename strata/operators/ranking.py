@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.joins import lookup
 from strata.scratch import materialized, materialized_count
 
 
@@ -43,6 +44,20 @@ def top_k_newest(
     return materialized(top_k(rows_where(F.lit(True)), order, k))
 
 
+def numbered(rows: DataFrame, order: Sequence[str], k: int | None = None) -> DataFrame:
+    """All rows, or the first `k`, numbered from 1 in `row_rank` by the given order.
+
+    The rows are sorted into ranges and numbered within each. Only the sizes of the ranges meet in one task.
+    """
+    if k is not None:
+        return top_k(rows, order, k).withColumn("row_rank", F.col("row_rank").cast("bigint"))
+    in_order = rows.sparkSession.sql(f"SELECT * FROM {{rows}} ORDER BY {', '.join(order)}", rows=rows)
+    placed = materialized(in_order.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    ranges = placed.groupBy("_range").agg(F.count("*").alias("_size"), F.max("_id").alias("_last_id"))
+    shifts = ranges.selectExpr("_range", "sum(_size) OVER (ORDER BY _range) - _last_id AS _shift")
+    return lookup(placed, shifts, ["_range"]).select(*rows.columns, F.expr("_id + _shift AS row_rank"))
+
+
 def earliest_per(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The row of each key that is least in the given columns."""
     return top_k_per(rows, keys, columns, 1).drop("row_rank")

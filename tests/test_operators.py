@@ -15,7 +15,7 @@ from strata.functions.arrays import sum_by_key
 from strata.operators import graph, itemsets
 from strata.operators.counting import distinct_counts
 from strata.operators.joins import lookup, lookup_as_of
-from strata.operators.ranking import top_k_newest
+from strata.operators.ranking import numbered, top_k_newest
 from strata.operators.running import exact_percentiles, rank_by, rank_by_count, running_before
 from strata.operators.spans import first_per_span, span_starts
 from strata.session import small_frame
@@ -171,6 +171,29 @@ def test_neighbours_are_counted_once_across_overlapping_groups(spark):
     assert rows_of(graph.neighbour_counts(members_of(spark, groups))) == wanted
 
 
+def test_wide_groups_of_sparse_ids_are_expanded_by_all_tasks(spark, settings, monkeypatch):
+    groups = [range(0, 3_000_000, 1000), range(1_000_000, 5_000_000, 1000), range(0, 3_000_000, 1000)]
+    shares, repartition = [], type(spark.range(0)).repartition
+
+    def measured(rows, *arguments):
+        dealt = repartition(rows, *arguments)
+        shares.extend(n for _, n in dealt.groupBy(F.spark_partition_id()).count().collect())
+        return dealt
+
+    members = members_of(spark, groups)
+    monkeypatch.setattr(type(members), "repartition", measured)
+    with settings({"spark.sql.shuffle.partitions": "8"}):
+        counts = Counter(n_neighbours for _, n_neighbours in graph.neighbour_counts(members).collect())
+    assert counts == {2999: 1000, 4999: 2000, 3999: 2000}
+    assert len(shares) == 8 and max(shares) < sum(shares) / 3
+
+
+def test_rows_are_numbered_through_all_ranges(spark, settings):
+    with settings({"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows_of(numbered(spark.range(500), ["id DESC"])) == [(id, 500 - id) for id in range(500)]
+    assert rows_of(numbered(spark.range(500), ["id DESC"], 2)) == [(498, 2), (499, 1)]
+
+
 def test_graph_without_links(spark):
     members = members_of(spark, [[1], [2]])
     assert graph.page_rank(members).isEmpty() and graph.connected_components(members).isEmpty()
