@@ -70,7 +70,7 @@ def lifecycle(items: DataFrame) -> DataFrame:
     """Each month's customers with a new cart, as new, retained from the month before, or won back after a pause.
 
     `n_lapsed` counts those of the month before who opened none. It follows from the monthly totals, so
-    absent customers need no rows.
+    absent customers need no rows. Every month from the first snapshot to the last has a row, with or without buyers.
     """
     pause = F.months_between("month", F.lag("month").over(Window.partitionBy("user_id").orderBy("month"))) - 1
     months = materialized(
@@ -85,10 +85,11 @@ def lifecycle(items: DataFrame) -> DataFrame:
         )
     )
     before = months.select(F.add_months("month", 1).alias("month"), F.col("n_active").alias("n_before"))
-    return months.join(before, "month", "left").select(
-        month_of("month").alias("snapshot_month"),
-        *months.columns[1:],
-        (F.zeroifnull("n_before") - F.col("n_retained")).alias("n_lapsed"),
+    span = F.expr("sequence(trunc(min(snapshot_date), 'month'), max(snapshot_date), INTERVAL 1 MONTH) AS span")
+    calendar = items.agg(span).select(F.explode("span").alias("month"))
+    totals = calendar.join(months, "month", "left").join(before, "month", "left").fillna(0)
+    return totals.select(
+        month_of("month").alias("snapshot_month"), *months.columns[1:], F.expr("n_before - n_retained AS n_lapsed")
     )
 
 

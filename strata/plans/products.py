@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,6 +61,11 @@ def promotions(items: DataFrame, products: DataFrame, min_discount_pct: float =
         F.col("units").alias("units_during"),
         F.lead("units").over(by_date).alias("units_after"),
     )
-    is_discounted = F.col("offer_price") * 100 <= F.col("regular_price") * (100 - min_discount_pct)
+    # In doubles, 8.55 is a little more than 95% of 9.
+    share = 1 - Fraction(str(min_discount_pct)) / 100
+    is_discounted = F.coalesce(
+        money.exact_product(f"{share.denominator}", "offer_price") <= money.exact_product(f"{share.numerator}", "regular_price"),
+        F.col("offer_price") <= F.col("regular_price") * float(share),
+    )
     is_offer = is_discounted & (F.col("regular_price") > 0) & (F.col("later_price") >= F.col("regular_price"))
     return compared.where(is_offer).drop("later_price")

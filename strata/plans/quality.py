@@ -103,16 +103,34 @@ def field_profile(raw: Mapping[str, DataFrame]) -> DataFrame:
     return stacked(profiles, "snapshot_date", F.inline("fields"))
 
 
-def volume_alerts(silver: Mapping[str, DataFrame], n_before: int = 4, tolerance: float = 0.25) -> DataFrame:
+def volume_alerts(
+    raw: Mapping[str, DataFrame],
+    silver: Mapping[str, DataFrame],
+    schedule: Sequence[date],
+    n_before: int = 4,
+    tolerance: float = 0.25,
+) -> DataFrame:
     """Each snapshot's number of entities beside the median of the `n_before` earlier ones, and whether it is far off.
 
-    `silver` maps each domain to its entity table. Unlike a mean, the median is not thrown off by one bad week.
+    `silver` maps each domain to its entity table. A snapshot that was delivered, or scheduled after the domain's first
+    delivery, counts 0 if Silver has none of it. Unlike a mean, the median is not thrown off by one bad week.
     """
+    entities = volumetry(silver)
+    expected = [(domain, day) for domain in raw for day in schedule]
+    snapshots = [
+        entities,
+        stacked(raw, "snapshot_date", F.col("snapshot_date").alias("delivered")).distinct(),
+        small_frame(entities.sparkSession, expected, "source_domain string, snapshot_date date"),
+    ]
     earlier = Window.partitionBy("source_domain").orderBy("snapshot_date").rowsBetween(-n_before, -1)
     median = F.expr("(get(recent, int(size(recent) DIV 2)) + get(recent, int((size(recent) - 1) DIV 2))) / 2")
     is_far_off = F.abs(F.col("n_entities") - F.col("n_expected")) > tolerance * F.col("n_expected")
     return (
-        volumetry(silver)
+        union_all(snapshots)
+        .groupBy(*_SNAPSHOT)
+        .agg(F.zeroifnull(F.sum("n_rows")).alias("n_rows"), F.min("delivered").alias("delivered"))
+        .withColumn("first_delivered", F.min("delivered").over(Window.partitionBy("source_domain")))
+        .where("snapshot_date >= first_delivered")
         .withColumn("recent", F.sort_array(F.collect_list("n_rows").over(earlier)))
         .select(*_SNAPSHOT, F.col("n_rows").alias("n_entities"), median.alias("n_expected"))
         .withColumn("is_alert", is_far_off.eqNullSafe(True))

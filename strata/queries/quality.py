@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.jobs import checks, gold
 from strata.plans import quality
 from strata.queries.common import SCHEDULE, Source, layers_of, silver_warehouse
-from strata.session import small_frame
+from strata.session import entry_point, small_frame
 from strata.sources import tables
 from strata.sources.dataset import read_raw
 
 
+@entry_point
 def smoke_check_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that all 13 tables exist and hold rows, once before Gold is built and once after."""
     warehouse = silver_warehouse(spark, read_raw(spark, data_dir), with_bronze=True)
@@ -25,6 +26,7 @@ def smoke_check_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, found, columns)
 
 
+@entry_point
 def silver_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that break Silver's rules, in the raw tables and in the stored Silver tables."""
     raw = read_raw(spark, data_dir)
@@ -32,32 +34,39 @@ def silver_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.raw_rule_violations(raw).unionByName(quality.rule_violations("silver", *built))
 
 
+@entry_point
 def bronze_volumetry(spark: SparkSession, source: Source) -> DataFrame:
     """Count the loaded rows per domain and snapshot."""
     return quality.volumetry(layers_of(spark, source).raw)
 
 
+@entry_point
 def snapshot_coverage(spark: SparkSession, source: Source, schedule: Sequence[date] = SCHEDULE) -> DataFrame:
     """Find snapshots that are missing from the weekly schedule, outside it, or delivered late."""
     return quality.snapshot_coverage(layers_of(spark, source).raw, schedule)
 
 
-def snapshot_volume_alerts(spark: SparkSession, source: Source) -> DataFrame:
+@entry_point
+def snapshot_volume_alerts(spark: SparkSession, source: Source, schedule: Sequence[date] = SCHEDULE) -> DataFrame:
     """Flag snapshots whose number of entities is more than a quarter off the median of the four before."""
-    return quality.volume_alerts(layers_of(spark, source).entities)
+    layers = layers_of(spark, source)
+    return quality.volume_alerts(layers.raw, layers.entities, schedule)
 
 
+@entry_point
 def raw_field_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Count null, blank and padded values of every source field per snapshot, to see a field go bad."""
     return quality.field_profile(layers_of(spark, source).raw)
 
 
+@entry_point
 def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Account for every raw row as copied, refused, superseded, emptied or kept."""
     layers = layers_of(spark, source)
     return quality.reconciliation(layers.raw, layers.entities)
 
 
+@entry_point
 def referential_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Find the products and users that cart lines name but their snapshot lacks."""
     layers = layers_of(spark, source)

@@ -12,13 +12,16 @@ WITH active AS (
     SELECT user_id, month + INTERVAL 1 MONTH AS month FROM active
     EXCEPT
     SELECT user_id, month FROM active
+), calendar AS (
+    SELECT unnest(generate_series(date_trunc('month', min(snapshot_date)), max(snapshot_date), INTERVAL 1 MONTH)) AS month
+    FROM silver_cart_items
 )
 SELECT
     strftime(month, '%Y-%m') AS snapshot_month,
-    count(*) AS n_active,
+    count(stayed) AS n_active,
     count(*) FILTER (NOT is_known) AS n_new,
     count(*) FILTER (stayed) AS n_retained,
     count(*) FILTER (is_known AND NOT stayed) AS n_won_back,
-    (SELECT count(*) FROM lapsed WHERE lapsed.month = judged.month) AS n_lapsed
-FROM judged
+    (SELECT count(*) FROM lapsed WHERE lapsed.month = calendar.month) AS n_lapsed
+FROM calendar LEFT JOIN judged USING (month)
 GROUP BY month

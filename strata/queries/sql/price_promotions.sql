@@ -14,4 +14,6 @@ SELECT
 FROM timeline AS offer
 JOIN timeline AS earlier ON earlier.product_id = offer.product_id AND earlier.step = offer.step - 1
 JOIN timeline AS later ON later.product_id = offer.product_id AND later.step = offer.step + 1
-WHERE earlier.price > 0 AND offer.price * 100 <= earlier.price * 95 AND later.price >= earlier.price
+WHERE earlier.price > 0
+    AND offer.price::VARCHAR::DECIMAL(34, 16) * 100 <= earlier.price::VARCHAR::DECIMAL(34, 16) * 95
+    AND later.price >= earlier.price

@@ -1,9 +1,13 @@
-WITH volumes AS (
+WITH counted AS (
     SELECT 'products' AS source_domain, snapshot_date, count(*) AS n_entities FROM silver_products GROUP BY ALL
     UNION ALL
     SELECT 'users', snapshot_date, count(*) FROM silver_users GROUP BY ALL
     UNION ALL
     SELECT 'carts', snapshot_date, count(*) FROM silver_carts GROUP BY ALL
+), volumes AS (
+    SELECT source_domain, snapshot_date, coalesce(counted.n_entities, 0) AS n_entities
+    FROM snapshot_coverage LEFT JOIN counted USING (source_domain, snapshot_date)
+    QUALIFY bool_or(status != 'missing') OVER (PARTITION BY source_domain ORDER BY snapshot_date)
 )
 SELECT
     *,
