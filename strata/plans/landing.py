@@ -14,7 +14,7 @@ from strata.functions.dates import EPOCH, next_tick
 from strata.functions.records import json_type
 from strata.operators.joins import union_all
 from strata.plans.bronze import json_records, parsed_files
-from strata.scratch import materialized_with
+from strata.scratch import materialized_count
 from strata.sources.raw_zone import is_json_object
 from strata.sources.schemas import DOMAINS
 
@@ -70,20 +70,16 @@ def inventory(objects: DataFrame) -> DataFrame:
 def schema_drift(objects: DataFrame, run_time: datetime, domains: Sequence[str] = DOMAINS) -> DataFrame:
     """Every field path and JSON type in the records, how often it occurs, and between which snapshots.
 
-    Records are unnested one depth at a time, and each depth is parsed once. Only objects and arrays keep
-    their value for the next depth, and only counts are shuffled.
+    Records are unnested one depth at a time. Only objects and arrays are stored for the next depth; all other
+    values are counted where they are found, and only the counts are shuffled.
     """
     records = json_records(objects.where(reduce(or_, map(is_json_object, domains))), run_time)
     containers = records.selectExpr("source_domain", "snapshot_date", "string(NULL) AS field_path", "record AS value")
-    if_container = F.when(F.col("json_type").isin("object", "array"), F.col("value"))
-    depths = []
-    while True:
-        members = _members(containers).withColumn("value", if_container)
-        members, observed = materialized_with(members, n_containers=F.count("value"))
+    depths, n_containers = [], None
+    while n_containers != 0:
+        members = _members(containers)
         depths.append(members.drop("value"))
-        if not observed["n_containers"]:
-            break
-        containers = members.where(F.col("value").isNotNull())
+        containers, n_containers = materialized_count(members.where(F.col("json_type").isin("object", "array")))
     return (
         union_all(depths)
         .groupBy("source_domain", "field_path", "json_type")
