@@ -12,14 +12,12 @@ from datetime import date, datetime, timedelta, timezone
 from strata import commands
 from strata.functions.dates import parse_instant
 from strata.jobs.backfill import DEFAULT_WEEKS
-from strata.jobs.bronze import MANUAL_BATCH
 from strata.jobs.checks import CheckFailed
 from strata.jobs.landing import IncompleteRawZone
-from strata.jobs.publish import StaleBranch
 from strata.queries.registry import all_queries, warehouse_reports
 from strata.session import build_session
-from strata.sources import tables
 from strata.sources.schemas import DOMAINS
+from strata.sources.tables import Table
 from strata.sources.warehouse import MAIN, MissingTable
 
 
@@ -33,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("strata").setLevel(logging.INFO)
     try:
         return options.command(build_session(f"strata {options.name}"), options) or 0
-    except (IncompleteRawZone, CheckFailed, MissingTable, StaleBranch) as failure:
+    except (IncompleteRawZone, CheckFailed, MissingTable) as failure:
         print(f"error: {failure}", file=sys.stderr)
         return 1
 
@@ -55,9 +53,9 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--branch", default=MAIN, help="branch to read and write")
     stored.add_argument("--prefix", default="", help="start of the warehouse's namespace names")
     raw.add_argument("--raw", required=True, help="root folder of the raw zone")
-    batch.add_argument("--batch-id", default=MANUAL_BATCH, help="stored with every new Bronze row")
+    batch.add_argument("--batch-id", help="stored with every new Bronze row; a whole load makes its own by default")
     data.add_argument("--data-dir", required=True, help="folder of the source tables, as <table>.parquet")
-    table.add_argument("table", choices=tables.BY_NAME, metavar="LAYER.TABLE")
+    table.add_argument("table", type=Table.named, metavar="LAYER.TABLE")
     shown.add_argument("--output", help="write the result to this new folder instead of showing its start")
     shown.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"], help="of the output")
     paced.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running; by default, catch up and stop")
@@ -73,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     add("gate", commands.gate, raw).add_argument("--domains", nargs="+", default=DOMAINS)
     add("scan", commands.scan, stored, raw, batch)
     add("run", commands.run, stored, raw, batch)
+    add("ingest", commands.ingest, stored, raw, data, batch)
     add("bronze", commands.load_bronze, stored, raw, batch).add_argument("--domain", required=True, choices=DOMAINS)
     add("bronze-open", commands.load_open_bronze, stored, raw, batch).add_argument("--domain", help="by default, all")
     add("silver", commands.load_silver, stored).add_argument("--domain", required=True, choices=DOMAINS)
@@ -91,10 +90,6 @@ def _parser() -> argparse.ArgumentParser:
     read = add("read", commands.read, stored, table, shown)
     read.add_argument("--version", type=int, help="a number from `history`")
     read.add_argument("--as-of", type=parse_instant, metavar="TIME", help="ISO 8601, in UTC unless it has an offset")
-    add("restore", commands.restore, stored, table).add_argument("--version", type=int, required=True)
-    add("compact", commands.compact, stored, table)
-    superseded = add("superseded", commands.superseded, stored, table)
-    superseded.add_argument("--keep-since", type=parse_instant, required=True, metavar="TIME")
     add_column = add("add-column", commands.add_column, stored, table)
     add_column.add_argument("column")
     add_column.add_argument("type", help="a Spark SQL type, such as double")
@@ -109,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", commands.stream, stored, data, paced)
     stream.add_argument("stream", choices=commands.STREAMS)
     stream.add_argument(
-        "--max-lateness", type=_seconds, metavar="SECONDS", help="where a stream keeps state, drop rows later than this"
+        "--max-lateness", type=_seconds, metavar="SECONDS", help="for response-rates: drop rows later than this"
     )
     return parser
 

@@ -6,9 +6,10 @@ from argparse import Namespace
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructField
 
-from strata.jobs import backfill, bronze, checks, gold, landing, maintenance, medallion, publish, silver, views
+from strata.jobs import backfill, bronze, checks, gold, landing, medallion, publish, silver, views
+from strata.jobs.bronze import MANUAL_BATCH
 from strata.plans.history import fact_differences
 from strata.plans.reports import raw_preview
 from strata.queries.registry import all_queries, warehouse_reports
@@ -29,7 +30,6 @@ STREAMS = {
     "request-matching": (traffic.start_request_matching, ["ingest_requests", "api_responses"]),
     "service-board": (traffic.start_service_board, ["metric_samples"]),
 }
-_STREAMS_WITH_GROWING_STATE = ("response-rates", "request-matching")
 SHOWN_ROWS = 50
 
 
@@ -52,12 +52,22 @@ def gate(spark: SparkSession, options: Namespace) -> None:
 
 
 def scan(spark: SparkSession, options: Namespace) -> None:
-    """Run the whole load if the raw zone has files newer than the stored mark."""
-    listing = RawZone(spark, options.raw).listing()
-    if not landing.scan_new_objects(_warehouse(spark, options), listing, lambda: run(spark, options)):
+    """Run the whole load if the raw zone has files that are not loaded yet."""
+    warehouse = _warehouse(spark, options)
+    if batch_id := medallion.poll(RawZone(spark, options.raw), warehouse, options.batch_id):
+        _print({"batch_id": batch_id, **checks.require_healthy(warehouse)})
+        views.register_all(warehouse)
+    else:
         print("no new files")
 
 
+def ingest(spark: SparkSession, options: Namespace) -> None:
+    """Land API responses in the raw zone, and then run the whole load."""
+    responses, warehouse = read_table(spark, options.data_dir, "api_responses"), _warehouse(spark, options)
+    _print(medallion.land_and_run(responses, RawZone(spark, options.raw), warehouse, options.batch_id))
+    views.register_all(warehouse)
+
+
 def run(spark: SparkSession, options: Namespace) -> None:
     """Load the raw zone through Bronze, Silver and Gold, check the result and publish the views."""
     warehouse = _warehouse(spark, options)
@@ -68,13 +78,13 @@ def run(spark: SparkSession, options: Namespace) -> None:
 def load_bronze(spark: SparkSession, options: Namespace) -> None:
     """Load one domain's JSON files into Bronze."""
     zone = RawZone(spark, options.raw)
-    _print(vars(bronze.ingest(_warehouse(spark, options), zone, options.domain, options.batch_id)))
+    _print(vars(bronze.ingest(_warehouse(spark, options), zone, options.domain, options.batch_id or MANUAL_BATCH)))
 
 
 def load_open_bronze(spark: SparkSession, options: Namespace) -> None:
     """Load JSON files into Bronze without a schema, keeping every field."""
     zone = RawZone(spark, options.raw)
-    _print(vars(bronze.ingest_open(_warehouse(spark, options), zone, options.domain, options.batch_id)))
+    _print(bronze.ingest_open(_warehouse(spark, options), zone, options.domain, options.batch_id or MANUAL_BATCH))
 
 
 def load_silver(spark: SparkSession, options: Namespace) -> None:
@@ -127,37 +137,19 @@ def run_backfill(spark: SparkSession, options: Namespace) -> None:
 
 def history(spark: SparkSession, options: Namespace) -> None:
     """List a table's versions."""
-    for version in _warehouse(spark, options).history(tables.BY_NAME[options.table]):
+    for version in _warehouse(spark, options).history(options.table):
         print(f"{version.version_no}: {version.n_rows} rows after {version.operation} at {version.committed_at}")
 
 
 def read(spark: SparkSession, options: Namespace) -> None:
     """Read a table as it is now, at an earlier version, or at an earlier time."""
-    warehouse, table = _warehouse(spark, options), tables.BY_NAME[options.table]
-    _deliver(warehouse.read_version(table, warehouse.version(table, options.version, options.as_of)), options)
-
-
-def restore(spark: SparkSession, options: Namespace) -> None:
-    """Make an earlier version of a table its newest again. Later loads do not bring back what this undoes."""
-    warehouse, table = _warehouse(spark, options), tables.BY_NAME[options.table]
-    warehouse.restore(table, warehouse.version(table, options.version))
-
-
-def compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite the partitions of a table that appends have spread over several folders."""
-    _print({"n_rewritten": maintenance.compact(_warehouse(spark, options), tables.BY_NAME[options.table])})
-
-
-def superseded(spark: SparkSession, options: Namespace) -> None:
-    """List the folders of a table that only versions replaced before a given time still use."""
-    warehouse, table = _warehouse(spark, options), tables.BY_NAME[options.table]
-    for folder in maintenance.superseded_folders(warehouse, table, options.keep_since):
-        print(folder)
+    warehouse, table = _warehouse(spark, options), options.table
+    _deliver(warehouse.read(table, version=warehouse.version(table, options.version, options.as_of)), options)
 
 
 def add_column(spark: SparkSession, options: Namespace) -> None:
-    """Add a column to a table without rewriting its files."""
-    _warehouse(spark, options).add_column(tables.BY_NAME[options.table], options.column, DataType.fromDDL(options.type))
+    """Add a column to a table without rewriting its files. Bronze loads fill it from the field of its name."""
+    _warehouse(spark, options).add_columns(options.table, StructField(options.column, DataType.fromDDL(options.type)))
 
 
 def preview(spark: SparkSession, options: Namespace) -> None:
@@ -195,7 +187,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from Parquet files arriving in the source tables' folders."""
     start, sources = STREAMS[options.stream]
     arriving = [stream_table(spark, options.data_dir, name) for name in sources]
-    limits = {"max_lateness": options.max_lateness} if options.stream in _STREAMS_WITH_GROWING_STATE else {}
+    limits = {"max_lateness": options.max_lateness} if options.stream == "response-rates" else {}
     start(_warehouse(spark, options), *arriving, interval=options.every, **limits).awaitTermination()
 
 

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` worked out once rather than at every use or for every element of an array."""
+    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
+
+
 def sum_by_key(pairs: str, key: str, value: str) -> Column:
     """An array of structs (`key`, `value`) with each key once and its integer values summed. Nothing may be null.
 
@@ -22,5 +29,5 @@ def sum_by_key(pairs: str, key: str, value: str) -> Column:
 
 
 def _let(name: str, value: str, body: str) -> str:
-    """SQL for `body` in which `name` stands for `value`, which is worked out once rather than at every use."""
+    """`let` in SQL text: `body`, in which `name` stands for `value`."""
     return f"transform(array({value}), {name} -> {body})[0]"

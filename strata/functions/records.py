@@ -4,7 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    StructField,
+    StructType,
+    VariantType,
+)
+
+# A string, with the null that it may be the name of; a bracket; or any other value.
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"(?::null)?|[\[\]{}]|[^"\[\]{},:]++'
+_CHECKED_TYPES = (LongType, DoubleType, BooleanType)
 
 
 def is_object(value: Column) -> Column:
@@ -20,8 +33,34 @@ def json_type(value: Column) -> Column:
     return F.when(is_object(value), "object").otherwise(F.coalesce(by_sql_type[sql_type], F.lit("number")))
 
 
+def fields_of(record: str) -> Column:
+    """A variant column of JSON objects as a map from field names, in their exact spelling, to variants."""
+    return F.col(record).try_cast("map<string, variant>")
+
+
+def typed_value(value: Column, declared: DataType) -> Column:
+    """A variant as the declared type, with null for whatever does not fit."""
+    return with_checked_numbers(value.try_cast(with_open_numbers(declared)), declared).cast(declared)
+
+
+def canonical_json(value: str) -> Column:
+    """A text that is equal exactly for equal variants, where null equals missing and numbers compare by value.
+
+    Spark already prints fields in order and decimals without trailing zeros. Only numbers that were written with an
+    exponent are doubles, and are respelled here as decimals.
+    """
+    tokens = F.regexp_extract_all(F.to_json(value), F.lit(_JSON_TOKEN), 0)
+
+    def respelled(token: Column) -> Column:
+        as_decimal = token.try_cast("decimal(38,18)")
+        is_double = token.rlike(r"^-?[0-9].*(E|\.0$)") & (as_decimal.cast("double") == token.try_cast("double"))
+        return F.when(is_double, F.to_json(as_decimal.cast("variant"))).otherwise(token)
+
+    return F.array_join(F.transform(F.filter(tokens, lambda token: ~token.endswith(":null")), respelled), " ")
+
+
 def with_open_numbers(declared: DataType) -> DataType:
-    """The declared type with variants in place of its numbers.
+    """The declared type with variants in place of its numbers and booleans.
 
     Casting a variant straight to a number is too generous: "12", true and 1.5 would all become ids.
     Records are therefore cast to this type first and finished by `with_checked_numbers`.
@@ -30,7 +69,7 @@ def with_open_numbers(declared: DataType) -> DataType:
         return StructType([StructField(field.name, with_open_numbers(field.dataType)) for field in declared])
     if isinstance(declared, ArrayType):
         return ArrayType(with_open_numbers(declared.elementType))
-    return VariantType() if isinstance(declared, (LongType, DoubleType)) else declared
+    return VariantType() if isinstance(declared, _CHECKED_TYPES) else declared
 
 
 def with_checked_numbers(value: Column, declared: DataType) -> Column:
@@ -43,9 +82,11 @@ def with_checked_numbers(value: Column, declared: DataType) -> Column:
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(declared, ArrayType):
         return F.transform(value, lambda element: with_checked_numbers(element, declared.elementType))
-    if isinstance(declared, (LongType, DoubleType)):
+    if isinstance(declared, _CHECKED_TYPES):
         # As JSON, text keeps its quotes, so only a true number can be cast.
-        return F.to_json(value).try_cast(declared)
+        as_json = F.to_json(value)
+        fits = as_json.isin("true", "false") if isinstance(declared, BooleanType) else F.lit(True)
+        return F.when(fits, as_json.try_cast(declared))
     return value
 
 

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
+from functools import partial
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from strata.functions.dates import EPOCH
-from strata.jobs.progress import changed_parts
-from strata.plans import bronze
-from strata.scratch import persisted
-from strata.session import run_concurrently
+from strata.plans import bronze, open_schema
+from strata.scratch import materialized, materialized_with, scratch_scope
+from strata.session import run_concurrently, small_frame
 from strata.sources import tables
 from strata.sources.merges import insert_missing
 from strata.sources.raw_zone import RawZone, empty_objects, is_json_object
@@ -23,6 +24,10 @@ from strata.sources.warehouse import Warehouse, partitions_of
 log = logging.getLogger(__name__)
 
 MANUAL_BATCH = "manual"
+# Spark's index of the files to scan is held in one process, so a large load goes in rounds of this many.
+FILES_PER_ROUND = 50_000
+# What tells one delivery of a file from another.
+_DELIVERY = {"object_key": "string", "modified_us": "bigint", "n_bytes": "bigint"}
 
 
 @dataclass(frozen=True)
@@ -43,24 +48,14 @@ def ingest(
     run_time: datetime | None = None,
     listing: DataFrame | None = None,
 ) -> LoadReport:
-    """Load a domain's JSON files with its declared schema. A missing or empty folder writes nothing.
+    """Load a domain's new and replaced JSON files with its declared schema. A missing or empty folder writes nothing.
 
-    Files are tracked by snapshot folder and hour of arrival. Only folders with a changed hour are read, and
-    only from the first such hour on, so a late correction does not bring its whole snapshot back.
-    A caller that has the zone's `listing` already can pass it in.
+    A column that was added to the table is filled from the field of its name. A caller that has the zone's `listing`
+    already can pass it in.
     """
-    with persisted(zone.listing(domain) if listing is None else listing) as listed:
-        json_files = listed.where(is_json_object(domain))
-        hours = json_files.groupBy("folder", F.expr("unix_seconds(last_modified) DIV 3600 AS hour")).agg(
-            F.expr("bit_xor(xxhash64(object_key, last_modified, n_bytes)) AS stamp")
-        )
-        parts = {f"{row.folder}@{row.hour}": row for row in hours.collect()}
-        with changed_parts(warehouse, f"bronze_{domain}", {part: row.stamp for part, row in parts.items()}) as due:
-            if not due:
-                return LoadReport(n_stored=warehouse.count(tables.BRONZE[domain]))
-            since = EPOCH + timedelta(hours=min(parts[part].hour for part in due))
-            objects = zone.read_folders({parts[part].folder for part in due}, since)
-            return load_objects(warehouse, domain, objects.unionByName(empty_objects(json_files)), batch_id, run_time)
+    load = partial(load_objects, warehouse, domain, batch_id=batch_id, run_time=run_time or datetime.now(timezone.utc))
+    files = (zone.listing(domain) if listing is None else listing).where(is_json_object(domain))
+    return _ingest(warehouse, zone, tables.BRONZE[domain], files, batch_id, load)
 
 
 def ingest_open(
@@ -69,18 +64,42 @@ def ingest_open(
     domain: str | None = None,
     batch_id: str = MANUAL_BATCH,
     run_time: datetime | None = None,
-) -> LoadReport:
-    """Load the JSON files of any domain, or of all, without a schema, keeping every field."""
-    rows = bronze.open_records(zone.read(domain), batch_id, run_time or datetime.now(timezone.utc))
-    return _load(warehouse, tables.OPEN_RECORDS, tables.UNREADABLE_OPEN_FILES, rows)
+) -> dict[str, LoadReport]:
+    """Like `ingest` without a schema, for any domain or by default for every one that has files.
+
+    Each has a table of its own, which gains a column for every new field; see `strata.plans.open_schema`.
+    """
+    run_time = run_time or datetime.now(timezone.utc)
+
+    def ingest_domain(name: str) -> LoadReport:
+        def load(objects: DataFrame) -> LoadReport:
+            rows = open_schema.open_records(objects, batch_id, run_time)
+            return _load(warehouse, table, rows, partial(_with_new_columns, warehouse, table))
+
+        table = tables.open_records(name)
+        return _ingest(warehouse, zone, table, listing.where(is_json_object(name)), batch_id, load)
+
+    with scratch_scope(warehouse.spark):
+        listing = materialized(zone.listing(domain).where(is_json_object() & F.col("object_key").like("%/%/%")))
+        domains = sorted(name for (name,) in listing.select(bronze.key_domain()).distinct().collect())
+        return dict(zip(domains, run_concurrently(warehouse.spark, [partial(ingest_domain, name) for name in domains])))
+
+
+def unloaded_files(warehouse: Warehouse, table: Table, listing: DataFrame) -> DataFrame:
+    """The listed files that no load of a Bronze table has read as they are now. No clock is trusted."""
+    files = listing.withColumn("modified_us", F.unix_micros("last_modified"))
+    ledger = tables.loaded_files(table)
+    return files.join(warehouse.read(ledger), list(_DELIVERY), "left_anti") if warehouse.exists(ledger) else files
 
 
 def load_objects(
     warehouse: Warehouse, domain: str, objects: DataFrame, batch_id: str, run_time: datetime | None = None
 ) -> LoadReport:
-    """Insert the unseen records of a domain's objects, and set the keys of unreadable ones aside."""
-    rows = bronze.declared_records(objects, domain, batch_id, run_time or datetime.now(timezone.utc))
-    return _load(warehouse, tables.BRONZE[domain], tables.UNREADABLE_FILES[domain], rows)
+    """Insert the unseen records of a domain's objects, and set the keys of unreadable ones aside. Leaves `n_stored` 0."""
+    table = tables.BRONZE[domain]
+    stored_columns = warehouse.version(table).schema if warehouse.exists(table) else ()
+    rows = bronze.declared_records(objects, domain, batch_id, run_time or datetime.now(timezone.utc), stored_columns)
+    return _load(warehouse, table, rows)
 
 
 def merge_delivered(warehouse: Warehouse, domain: str, raw: DataFrame) -> int:
@@ -90,20 +109,70 @@ def merge_delivered(warehouse: Warehouse, domain: str, raw: DataFrame) -> int:
     return insert_missing(warehouse, table, bronze.distinct_deliveries(raw, domain), snapshots)
 
 
-def _load(warehouse: Warehouse, table: Table, unreadable_table: Table, rows: DataFrame) -> LoadReport:
-    """The parsed rows are cached, so that counting them and writing both tables parses each file once."""
-    is_record = F.col("record_hash").isNotNull()
-    figures = [F.count_if(is_record), F.count_if(~is_record), F.collect_set("snapshot_date").cast("array<string>")]
-    with persisted(rows):
-        [(n_candidates, n_unreadable, snapshots)] = rows.agg(*figures).collect()
-        unreadable = rows.where(~is_record).select("source_file", "source_domain", "batch_id", "loaded_at")
-        n_inserted, _ = run_concurrently(
-            warehouse.spark,
-            [
-                lambda: insert_missing(warehouse, table, rows.where(is_record), snapshots) if n_candidates else 0,
-                lambda: insert_missing(warehouse, unreadable_table, unreadable) if n_unreadable else 0,
-            ],
-        )
-    report = LoadReport(n_candidates, n_inserted, n_unreadable, warehouse.count(table))
+def _ingest(
+    warehouse: Warehouse,
+    zone: RawZone,
+    table: Table,
+    listing: DataFrame,
+    batch_id: str,
+    load: Callable[[DataFrame], LoadReport],
+) -> LoadReport:
+    """A round's files enter the ledger after their records are stored, so a load that dies goes on where it was."""
+    columns = ", ".join(f"{name} {data_type}" for name, data_type in _DELIVERY.items())
+    totals = (0, 0, 0)
+    for due in _rounds(unloaded_files(warehouse, table, listing).select("path", *_DELIVERY)):
+        files = small_frame(warehouse.spark, [file[1:] for file in due], columns).coalesce(1)
+        loaded = load(zone.read_paths([file.path for file in due]).unionByName(empty_objects(files)))
+        warehouse.append(tables.loaded_files(table), files.withColumn("batch_id", F.lit(batch_id)))
+        totals = tuple(map(sum, zip(totals, (loaded.n_candidates, loaded.n_inserted, loaded.n_unreadable))))
+    report = LoadReport(*totals, warehouse.count(table))
     log.info("%s: %s", table, report)
     return report
+
+
+def _rounds(files: DataFrame) -> Iterator[list[Row]]:
+    """The files in order of fetch, so that a record keeps the lineage that one single round would have given it."""
+    in_order = files.orderBy(bronze.key_time().asc_nulls_last(), "object_key")
+    first = in_order.limit(FILES_PER_ROUND).collect()
+    if first:
+        yield first
+    if len(first) == FILES_PER_ROUND:
+        others = islice(in_order.toLocalIterator(), FILES_PER_ROUND, None)
+        while due := list(islice(others, FILES_PER_ROUND)):
+            yield due
+
+
+def _load(
+    warehouse: Warehouse, table: Table, rows: DataFrame, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> LoadReport:
+    """The parsed rows are staged and counted in one pass, so that writing both tables parses each file once."""
+    is_record = F.col("record_hash").isNotNull()
+
+    def store_records(staged: DataFrame, snapshots: Collection) -> int:
+        return insert_missing(warehouse, table, complete(staged.where(is_record)), snapshots) if snapshots else 0
+
+    def set_aside(staged: DataFrame, n_unreadable: int) -> None:
+        if n_unreadable:
+            unreadable = staged.where(~is_record).select("source_file", "source_domain", "batch_id", "loaded_at")
+            insert_missing(warehouse, tables.unreadable_files(table), unreadable)
+
+    with scratch_scope(warehouse.spark):
+        staged, seen = materialized_with(
+            rows,
+            n_records=F.count_if(is_record),
+            n_unreadable=F.count_if(~is_record),
+            snapshots=F.collect_set(F.when(is_record, F.col("snapshot_date"))),
+        )
+        steps = [partial(store_records, staged, seen["snapshots"]), partial(set_aside, staged, seen["n_unreadable"])]
+        n_inserted, _ = run_concurrently(warehouse.spark, steps)
+    return LoadReport(seen["n_records"], n_inserted, seen["n_unreadable"])
+
+
+def _with_new_columns(warehouse: Warehouse, table: Table, records: DataFrame) -> DataFrame:
+    """Give an open table a column for each field that it lacks, and the records all its columns."""
+    stored = warehouse.version(table).schema if warehouse.exists(table) else []
+    known = [column for column in stored if column.name not in records.columns]
+    new = open_schema.new_columns(records, known)
+    if new and stored:
+        warehouse.add_columns(table, *new)
+    return open_schema.with_columns(records, [*known, *new])

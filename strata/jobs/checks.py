@@ -1,13 +1,16 @@
-"""The final check of a load: every table exists, and Silver and Gold are not empty."""
+"""The final check of a load: every table exists, and Silver and Gold are not empty. Also its control totals."""
 
 from __future__ import annotations
 
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions import money
 from strata.operators.joins import union_all
+from strata.plans.bronze import key_day
 from strata.sources import tables
 from strata.sources.warehouse import Warehouse
 
@@ -56,3 +59,48 @@ def require_healthy(warehouse: Warehouse) -> dict[str, int]:
 def sales_preview(warehouse: Warehouse) -> DataFrame:
     """The first rows of the category sales, to be looked over after a load."""
     return warehouse.read(tables.CATEGORY_SALES).orderBy("snapshot_month", "category").limit(PREVIEW_ROWS)
+
+
+def batch_totals(warehouse: Warehouse, batch_id: str) -> DataFrame:
+    """Per domain, the files and Bronze rows of one batch, beside the rows now in Silver and the fact's revenue."""
+    parts = []
+    for domain, table in tables.BRONZE.items():
+        counted = {
+            "n_files": warehouse.read(tables.loaded_files(table)).where(F.col("batch_id") == batch_id),
+            "n_inserted": warehouse.read(table).where(F.col("batch_id") == batch_id),
+            "n_silver": warehouse.read(tables.BY_NAME[f"silver.{domain}"]),
+        }
+        parts += [rows.select(F.lit(domain).alias("source_domain"), F.lit(1).alias(name)) for name, rows in counted.items()]
+    (revenue,) = warehouse.read(tables.FACT).agg(F.zeroifnull(money.total("line_revenue"))).first()
+    counts = [F.count(name).alias(name) for name in ("n_files", "n_inserted", "n_silver")]
+    return union_all(parts).groupBy("source_domain").agg(F.lit(batch_id).alias("batch_id"), *counts, F.lit(revenue).alias("revenue"))
+
+
+def snapshot_totals(warehouse: Warehouse, undated: date) -> DataFrame:
+    """Per snapshot, its loaded files, its rows in Bronze and Silver, and its sales. Files without a date count as `undated`."""
+    day = F.coalesce(key_day(), F.lit(undated)).alias("snapshot_date")
+    parts = [warehouse.read(tables.FACT).select("snapshot_date", "quantity", "line_revenue")]
+    for domain, table in tables.BRONZE.items():
+        parts += [
+            warehouse.read(tables.loaded_files(table)).select(day, F.lit(1).alias("n_files")),
+            warehouse.read(table).selectExpr("snapshot_date", "1 AS n_records"),
+            warehouse.read(tables.BY_NAME[f"silver.{domain}"]).selectExpr("snapshot_date", f"1 AS n_{domain}"),
+        ]
+    counts = [F.count(f"n_{name}").alias(f"n_{name}") for name in ("files", "records", *tables.BRONZE)]
+    sales = F.zeroifnull(F.sum("quantity")).alias("units_sold"), F.zeroifnull(money.total("line_revenue")).alias("revenue")
+    return union_all(parts).groupBy("snapshot_date").agg(*counts, *sales)
+
+
+def price_corrections(warehouse: Warehouse, earlier_products: DataFrame) -> DataFrame:
+    """Each Silver product's price beside that in an earlier copy of the table, with its source, versions and revenue."""
+    key = list(tables.PRODUCTS.key)
+    delivered = warehouse.read(tables.BRONZE["products"]).withColumnRenamed("id", "product_id")
+    sold = warehouse.read(tables.FACT).groupBy(key).agg(money.total("line_revenue").alias("revenue"))
+    return (
+        warehouse.read(tables.PRODUCTS)
+        .join(delivered.select("record_hash", "snapshot_date", "batch_id"), ["record_hash", "snapshot_date"])
+        .join(delivered.groupBy(key).agg(F.count("*").alias("n_versions")), key)
+        .join(earlier_products.selectExpr(*key, "price AS previous_price"), key, "left")
+        .join(sold, key, "left")
+        .selectExpr(*key, "source_file", "batch_id", "previous_price", "price", "n_versions", "zeroifnull(revenue) AS revenue")
+    )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,69 +11,79 @@ from pyspark.sql import functions as F
 
 from strata.functions import money
 from strata.functions.dates import in_months, month_of, month_text
-from strata.jobs.progress import added_folders
+from strata.jobs.progress import changed_partitions
 from strata.operators.joins import union_all
 from strata.plans import gold
+from strata.scratch import materialized, scratch_scope
 from strata.session import run_concurrently
 from strata.sources import tables
 from strata.sources.tables import Table
-from strata.sources.warehouse import Warehouse, partition_value
+from strata.sources.warehouse import Warehouse, partitions_of
 
 _SALES = {tables.CATEGORY_SALES: gold.sales_by_category_month, tables.REGION_SALES: gold.sales_by_region_month}
 _REVENUE_COLUMNS = {tables.FACT: "line_revenue", tables.CATEGORY_SALES: "revenue", tables.REGION_SALES: "revenue"}
 
 
 def catch_up(warehouse: Warehouse) -> None:
-    """Bring Gold up to date after a Silver load: by a `rebuild`, or, if only carts have changed, by their months."""
-    with added_folders(warehouse, "gold", tables.PRODUCTS, tables.USERS, tables.CART_VERSIONS) as added:
-        if added[tables.PRODUCTS] or added[tables.USERS] or not all(map(warehouse.exists, tables.GOLD)):
-            rebuild(warehouse)
-        elif added[tables.CART_VERSIONS]:
-            refresh_months(warehouse, {month_text(partition_value(folder)) for folder in added[tables.CART_VERSIONS]})
+    """Bring Gold up to date after a Silver load, writing only the tables and months whose rows change."""
+    if not all(map(warehouse.exists, tables.GOLD)):
+        rebuild(warehouse)
+        return
+    with _silver_changes(warehouse) as (product_days, user_days, cart_days):
+        products, users = warehouse.read(tables.PRODUCTS), warehouse.read(tables.USERS)
+        updates = [
+            (tables.DIM_USERS, gold.dim_users(users), user_days),
+            (tables.DIM_PRODUCTS, gold.dim_products(products), product_days),
+            (tables.PRICE_HISTORY, gold.product_price_history(products), product_days),
+        ]
+        run_concurrently(warehouse.spark, [partial(_update, warehouse, table, rows) for table, rows, due in updates if due])
+
+        months = set(map(month_text, cart_days))
+        others = set(warehouse.partitions(tables.FACT)) - months
+        if others and (product_days or user_days):
+            fact = warehouse.read(tables.FACT, others)
+            stale = [gold.mispriced_months(fact, gold.price_list(products))] if product_days else []
+            stale += [gold.misplaced_months(fact, warehouse.read(tables.DIM_USERS))] if user_days else []
+            months.update(partitions_of(tables.FACT, union_all(stale)))
+        refresh_months(warehouse, months)
 
 
 def rebuild(warehouse: Warehouse) -> dict[str, int]:
-    """Replace all six Gold tables and return their row counts.
-
-    Each keeps its old rows until its new ones are complete. The whole fact is rebuilt because it shows
-    every customer's current place, and falls back to every product's current state, through all history.
-    """
+    """Replace all six Gold tables and return their row counts. Each keeps its old rows until its new ones are complete."""
     products = warehouse.read(tables.PRODUCTS)
     counts = {}
 
     def build(table: Table, rows: DataFrame) -> None:
         counts[table] = warehouse.replace(table, rows)
 
+    def build_from_fact(table: Table) -> None:
+        with changed_partitions(warehouse, tables.FACT, table):
+            build(table, _SALES[table](warehouse.read(tables.FACT)))
+
     def build_sales() -> None:
         build(tables.DIM_USERS, gold.dim_users(warehouse.read(tables.USERS)))
         build(tables.FACT, _fact_of(warehouse, warehouse.read(tables.CART_ITEMS)))
-        fact = warehouse.read(tables.FACT)
-        run_concurrently(warehouse.spark, [partial(build, table, sales(fact)) for table, sales in _SALES.items()])
-
-    run_concurrently(
-        warehouse.spark,
-        [
-            build_sales,
-            lambda: build(tables.DIM_PRODUCTS, gold.dim_products(products)),
-            lambda: build(tables.PRICE_HISTORY, gold.product_price_history(products)),
-        ],
-    )
+        run_concurrently(warehouse.spark, [partial(build_from_fact, table) for table in _SALES])
+
+    with _silver_changes(warehouse):
+        run_concurrently(
+            warehouse.spark,
+            [
+                build_sales,
+                lambda: build(tables.DIM_PRODUCTS, gold.dim_products(products)),
+                lambda: build(tables.PRICE_HISTORY, gold.product_price_history(products)),
+            ],
+        )
     return {str(table): counts[table] for table in tables.GOLD}
 
 
 def refresh_months(warehouse: Warehouse, months: Collection[str]) -> dict[str, int]:
-    """Bring some months of the fact and both sales tables up to date, and return the rows written to each.
-
-    This is enough after new or late carts. Changed products or users reach all months, and call for a `rebuild`.
-    """
+    """Write some months of the fact and of both sales tables anew, and return the rows written to each."""
     if not all(map(warehouse.exists, tables.GOLD)):
         return rebuild(warehouse)
-    new_fact = _fact_of(warehouse, items_of_months(warehouse, months))
-    counts = {str(tables.FACT): warehouse.overwrite_partitions(tables.FACT, new_fact, months)}
-    fact = warehouse.read(tables.FACT, months)
-    for table, sales in _SALES.items():
-        counts[str(table)] = warehouse.overwrite_partitions(table, sales(fact), months)
-    return counts
+    fact = _fact_of(warehouse, items_of_months(warehouse, months))
+    counts = {str(tables.FACT): warehouse.overwrite_partitions(tables.FACT, fact, months) if months else 0}
+    return counts | {str(table): _follow_fact(warehouse, table) for table in _SALES}
 
 
 def refresh_category_months(warehouse: Warehouse, months: Collection[str], items: DataFrame, prices: DataFrame) -> None:
@@ -91,7 +102,7 @@ def months_of(records: DataFrame) -> list[str]:
 
 def items_of_months(warehouse: Warehouse, months: Collection[str]) -> DataFrame:
     """The stored Silver lines of some months."""
-    snapshots = warehouse.version(tables.CART_ITEMS).partitions
+    snapshots = warehouse.partitions(tables.CART_ITEMS)
     return warehouse.read(tables.CART_ITEMS, [day for day in snapshots if month_text(day) in months])
 
 
@@ -108,6 +119,33 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
+@contextmanager
+def _silver_changes(warehouse: Warehouse) -> Iterator[list[list[str]]]:
+    """The snapshots of products, of users and of cart lines that Gold does not reflect yet."""
+    with ExitStack() as progress:
+        sources = (tables.PRODUCTS, tables.USERS, tables.CART_ITEMS)
+        yield [progress.enter_context(changed_partitions(warehouse, source, tables.FACT)) for source in sources]
+
+
+def _follow_fact(warehouse: Warehouse, table: Table) -> int:
+    with changed_partitions(warehouse, tables.FACT, table) as months:
+        sales = _SALES[table](warehouse.read(tables.FACT, months))
+        return warehouse.overwrite_partitions(table, sales, months) if months else 0
+
+
+def _update(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+    """Give a table new content, writing only the months that differ from what it holds, or nothing."""
+    with scratch_scope(warehouse.spark):
+        rows = materialized(rows)
+        both = rows.unionByName(warehouse.read(table).select(rows.columns))
+        differing = both.groupBy(rows.columns).count().where("count = 1")
+        if not table.partition_by:
+            if not differing.isEmpty():
+                warehouse.replace(table, rows)
+        elif months := partitions_of(table, differing):
+            warehouse.overwrite_partitions(table, rows.where(F.col(table.partition_by).isin(months)), months)
+
+
 def _fact_of(warehouse: Warehouse, items: DataFrame) -> DataFrame:
     prices = gold.price_list(warehouse.read(tables.PRODUCTS))
     return gold.fact_cart_items(items, prices, warehouse.read(tables.DIM_USERS))

@@ -88,7 +88,7 @@ def check_against_ledger(
     if observed["earliest"] is None or not warehouse.exists(ledger):
         return checked, None
     horizon = EPOCH + timedelta(microseconds=observed["earliest"]) - ingestion.DUPLICATE_MEMORY
-    months = [month for month in warehouse.version(ledger).partitions if month >= f"{horizon:%Y-%m}"]
+    months = [month for month in warehouse.partitions(ledger) if month >= f"{horizon:%Y-%m}"]
     return checked, warehouse.read(ledger, months).where(F.col("received_at") > horizon)
 
 

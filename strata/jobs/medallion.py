@@ -7,14 +7,19 @@ resumed by starting it again.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from strata.jobs import bronze, checks, gold, landing, silver
-from strata.scratch import persisted
+from strata.operators.joins import union_all
+from strata.scratch import materialized, scratch_scope
 from strata.session import run_concurrently
-from strata.sources.raw_zone import RawZone
+from strata.sources import files, tables
+from strata.sources.raw_zone import RawZone, is_json_object
 from strata.sources.schemas import DOMAINS
 from strata.sources.warehouse import Warehouse
 
@@ -25,20 +30,26 @@ class RunStopped(RuntimeError):
     """The run was told to stop before one of its steps."""
 
 
+def new_batch_id(run_time: datetime) -> str:
+    """A name for one run, which no other has."""
+    return f"run-{run_time.astimezone(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 def run(
     zone: RawZone,
     warehouse: Warehouse,
-    batch_id: str = bronze.MANUAL_BATCH,
+    batch_id: str | None = None,
     run_time: datetime | None = None,
     should_stop: Callable[[str], bool] = lambda step: False,
 ) -> dict[str, int]:
-    """Load everything in the raw zone and return the row count of each table.
+    """Load everything in the raw zone and return the row count of each table. Unless given one, it makes its `batch_id`.
 
     Layers follow one another, and the domains of a layer load side by side. `should_stop` is asked before
     each step (`bronze.<domain>`, `silver.<domain>`, `gold`). If it says yes, the steps under way finish
     and `RunStopped` is raised, which lets a run end cleanly ahead of a maintenance window.
     """
     run_time = run_time or datetime.now(timezone.utc)
+    batch_id = batch_id or new_batch_id(run_time)
 
     def attempt(name: str, step: Callable[[], object]) -> None:
         if should_stop(name):
@@ -49,7 +60,8 @@ def run(
         steps = [partial(attempt, f"{layer}.{domain}", partial(load, domain)) for domain in DOMAINS]
         run_concurrently(warehouse.spark, steps)
 
-    with persisted(zone.listing()) as listing:
+    with scratch_scope(warehouse.spark):
+        listing = materialized(zone.listing())
         landing.require_complete(listing)
         for_each_domain("bronze", lambda domain: bronze.ingest(warehouse, zone, domain, batch_id, run_time, listing))
     for_each_domain("silver", partial(silver.catch_up, warehouse))
@@ -57,3 +69,32 @@ def run(
     counts = checks.require_healthy(warehouse)
     log.info("batch %s is loaded: %s", batch_id, counts)
     return counts
+
+
+def poll(zone: RawZone, warehouse: Warehouse, batch_id: str | None = None, run_time: datetime | None = None) -> str | None:
+    """`run` if some domain has files that are not loaded, or if the last poll's run did not finish. Returns its batch id."""
+    run_time = run_time or datetime.now(timezone.utc)
+    last_run = warehouse.folder("last_poll.json")
+    with scratch_scope(warehouse.spark):
+        listing = materialized(zone.listing())
+        due = union_all(
+            bronze.unloaded_files(warehouse, table, listing.where(is_json_object(domain)))
+            for domain, table in tables.BRONZE.items()
+        )
+        if due.isEmpty() and all(line["finished"] for line in files.read_json_lines(warehouse.spark, last_run)):
+            return None
+        landing.require_complete(listing)
+    batch_id = batch_id or new_batch_id(run_time)
+    files.write_json_lines(warehouse.spark, last_run, [{"batch_id": batch_id, "finished": False}])
+    run(zone, warehouse, batch_id, run_time)
+    files.write_json_lines(warehouse.spark, last_run, [{"batch_id": batch_id, "finished": True}])
+    return batch_id
+
+
+def land_and_run(
+    responses: DataFrame, zone: RawZone, warehouse: Warehouse, batch_id: str | None = None, run_time: datetime | None = None
+) -> dict[str, int]:
+    """Check API responses and land the new payloads as files, and then `run`. A repeat lands and loads nothing."""
+    with scratch_scope(warehouse.spark):
+        landing.land_responses(warehouse, zone, responses)
+    return run(zone, warehouse, batch_id, run_time)

@@ -1,48 +1,47 @@
-"""Remembering which parts of an input a job has seen, so that a weekly run costs a week and not all history."""
+"""Remembering which partitions of its inputs a table reflects, so that a weekly run costs a week and not all history."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import zlib
+from collections import Counter
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from itertools import chain
 
 from strata.sources import files
 from strata.sources.tables import Table
 from strata.sources.warehouse import Warehouse
 
-_FOLDER = "progress"
 
-
-@contextmanager
-def changed_parts(warehouse: Warehouse, job: str, stamps: Mapping[str, int]) -> Iterator[list[str]]:
-    """Yield the parts whose stamp differs from the recorded one, and record all stamps if the block succeeds.
-
-    A part is a group of the job's input files, and its stamp is a number that changes with its content.
-    No clock is trusted, so late and replaced data is noticed too. After a failure the same parts are due again.
-    """
-    journal = _journal(warehouse, job)
-    recorded = journal.last() or _journal(warehouse.main, job).last() or {}
-    due = [part for part, stamp in stamps.items() if recorded.get(part) != stamp]
-    yield due
-    if due:
-        journal.add(len(journal) + 1, dict(stamps))
+def partition_stamps(warehouse: Warehouse, table: Table, among: Collection | None = None) -> dict[str, int]:
+    """For all partitions or some, a number that changes with their files. Spark never uses a file name twice."""
+    stamps = Counter()
+    for path in warehouse.read(table, among).inputFiles():
+        folder, name = path.rsplit("/", 2)[1:]
+        stamps[folder.partition("=")[2]] += zlib.crc32(name.encode()) + 1
+    return dict(stamps)
 
 
 @contextmanager
-def added_folders(warehouse: Warehouse, job: str, *sources: Table) -> Iterator[dict[Table, list[str]]]:
-    """Yield the folders that each table has gained since the job last succeeded. A stored folder never changes."""
-    folders = {table: warehouse.version(table).folders for table in sources}
-    with changed_parts(warehouse, job, dict.fromkeys(chain(*folders.values()), 0)) as due:
-        yield {table: sorted(set(due).intersection(folders[table])) for table in sources}
+def changed_partitions(
+    warehouse: Warehouse, source: Table, target: Table, among: Collection | None = None
+) -> Iterator[list[str]]:
+    """Yield the partitions of `source` that have changed or gone since the block last brought `target` up to date.
 
+    After a failure the same partitions are due again. The record lies in the target's own folder, so it is published
+    with it, and a table that was built anew elsewhere finds every partition due. `among` limits where to look.
+    """
 
-def hand_over_to_main(branch: Warehouse) -> None:
-    """Let main's jobs go on from where those of a published branch have got to."""
-    for job in files.list_names(branch.spark, branch.folder(_FOLDER)):
-        if stamps := _journal(branch, job).last():
-            journal = _journal(branch.main, job)
-            journal.add(len(journal) + 1, stamps)
+    def record_file() -> str:
+        return f"{warehouse.table_folder(target)}/_reflects_{source}.json"
 
+    def recorded() -> dict[str, int]:
+        lines = files.read_json_lines(warehouse.spark, record_file()) if warehouse.exists(target) else []
+        return lines[0] if lines else {}
 
-def _journal(warehouse: Warehouse, job: str) -> files.Journal:
-    return files.Journal(warehouse.spark, warehouse.folder(_FOLDER, job))
+    stamps, before = partition_stamps(warehouse, source, among), recorded()
+    looked_at = {*stamps, *before} if among is None else set(map(str, among))
+    due = sorted(partition for partition in looked_at if stamps.get(partition) != before.get(partition))
+    yield due
+    reflected = {partition: stamp for partition, stamp in before.items() if partition not in looked_at} | stamps
+    if reflected != recorded() and warehouse.exists(target) and warehouse.owns(target):
+        files.write_json_lines(warehouse.spark, record_file(), [reflected])

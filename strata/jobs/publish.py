@@ -1,14 +1,14 @@
 """Write, audit, publish: a load goes to a work branch, and reaches main only if it passes there.
 
-Publishing gives main the branch's version of everything the branch has written, and copies no data.
+Publishing points main at the branch's folder of every table that the branch has written, and copies no data. The list of
+loaded files is one of those tables, so main's next load reads again whatever main had loaded in the meantime.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from strata.jobs.progress import hand_over_to_main
 from strata.plans import quality
 from strata.sources import tables
 from strata.sources.tables import Table
@@ -23,10 +23,6 @@ _VIOLATIONS = {
 }
 
 
-class StaleBranch(RuntimeError):
-    """Main has changed a table since the branch started from it, and publishing would undo that change."""
-
-
 @dataclass(frozen=True)
 class Audit:
     """What the audit found in one stored table."""
@@ -54,22 +50,13 @@ def audit_and_publish(branch: Warehouse) -> dict[Table, Audit]:
     """
     if branch.branch == MAIN:
         raise ValueError("only a work branch can be published")
-    written = [table for table in tables.ALL if table not in tables.LIVE and branch.has_written(table)]
+    written = [table for table in branch.written_tables() if table not in tables.LIVE]
     if not written:
         raise MissingTable(f"branch {branch.branch} has written no table")
-    if stale := [str(table) for table in written if not _builds_on_main(branch, table)]:
-        raise StaleBranch(f"main has changed {', '.join(stale)} since branch {branch.branch} started; use a new branch")
     audits = {table: audit(branch, table) for table in written if table in tables.MEDALLION}
     if refused := {str(table): found for table, found in audits.items() if not found.passed}:
         log.warning("branch %s is not published: %s", branch.branch, refused)
         return audits
     for table in written:
-        branch.main.restore(table, branch.version(table), f"publish {branch.branch}")
-    hand_over_to_main(branch)
+        branch.main.commit(table, replace(branch.version(table), n_rows=branch.count(table)))
     return audits
-
-
-def _builds_on_main(branch: Warehouse, table: Table) -> bool:
-    if not branch.main.exists(table):
-        return True
-    return branch.main.version(table).write_id in {version.write_id for version in branch.history(table)}

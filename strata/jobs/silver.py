@@ -6,18 +6,20 @@ late correction replaces what is stored, and a stale one changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.jobs.progress import added_folders
+from strata.jobs.progress import changed_partitions
 from strata.plans import quality, silver
 from strata.session import run_concurrently
 from strata.sources import tables
 from strata.sources.merges import insert_missing, upsert
-from strata.sources.warehouse import Warehouse, partition_value, partitions_of
+from strata.sources.tables import Table
+from strata.sources.warehouse import Warehouse, partitions_of
 
 DOMAIN_TABLES = {"products": (tables.PRODUCTS,), "users": (tables.USERS,), "carts": (tables.CART_ITEMS, tables.CARTS)}
 # The table that holds each domain's winning versions, and what makes its rows from raw records.
@@ -29,20 +31,19 @@ _VERSIONS = {
 
 
 def catch_up(warehouse: Warehouse, domain: str) -> None:
-    """Upsert the records that Bronze has gained since the last call. Its older folders are not read."""
+    """Upsert the Bronze snapshots that have changed since the last call. The others are not read."""
     source = tables.BRONZE[domain]
-    with added_folders(warehouse, f"silver_{domain}", source) as added:
+    with changed_partitions(warehouse, source, _VERSIONS[domain][0]) as snapshots:
         if not _is_built(warehouse, domain):
             upsert_records(warehouse, domain, warehouse.read(source))
-        elif added[source]:
-            snapshots = set(map(partition_value, added[source]))
-            upsert_records(warehouse, domain, warehouse.read_folders(source, added[source]), snapshots)
+        elif snapshots:
+            upsert_records(warehouse, domain, warehouse.read(source, snapshots), snapshots)
 
 
 def upsert_records(warehouse: Warehouse, domain: str, records: DataFrame, snapshots: Collection | None = None) -> None:
     """Clean any of a domain's raw records and merge them into its Silver tables.
 
-    Only the `snapshots` that the records fall in are rewritten. A caller that knows them can save a pass.
+    Only snapshots in which a record wins are rewritten. A caller that knows the records' `snapshots` can save a pass.
     """
     table, clean = _VERSIONS[domain]
     if not _is_built(warehouse, domain):
@@ -67,8 +68,11 @@ def quarantine(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> int:
 
 def catch_up_quarantine(warehouse: Warehouse) -> int:
     """`quarantine` what Bronze has gained since the last call."""
-    with added_folders(warehouse, "quarantine", *tables.BRONZE.values()) as added:
-        raw = {domain: warehouse.read_folders(table, added[table]) for domain, table in tables.BRONZE.items()}
+    with ExitStack() as progress:
+        raw = {
+            domain: warehouse.read(table, progress.enter_context(changed_partitions(warehouse, table, tables.QUARANTINE)))
+            for domain, table in tables.BRONZE.items()
+        }
         return quarantine(warehouse, raw)
 
 
@@ -77,15 +81,17 @@ def _is_built(warehouse: Warehouse, domain: str) -> bool:
 
 
 def _unnest_carts(warehouse: Warehouse, snapshots: Collection | None) -> None:
-    """Write the lines and headers of some snapshots, or of all, anew from the stored cart versions.
+    """Write lines and headers anew from the stored cart versions, for those of the snapshots in which these changed.
 
     So a winning version replaces its whole cart, without a shuffle, and a load that died halfway is
     repaired by repeating it.
     """
-    versions = warehouse.read(tables.CART_VERSIONS, snapshots)
-    contents = {
-        tables.CART_ITEMS: silver.cart_items(versions, ["processed_at"]),
-        tables.CARTS: silver.carts(versions, ["processed_at"]),
-    }
-    steps = [partial(warehouse.overwrite_partitions, table, rows, snapshots or ()) for table, rows in contents.items()]
+
+    def follow(table: Table, unnest: Callable[..., DataFrame]) -> None:
+        with changed_partitions(warehouse, tables.CART_VERSIONS, table, snapshots) as changed:
+            if changed or not warehouse.exists(table):
+                versions = warehouse.read(tables.CART_VERSIONS, changed)
+                warehouse.overwrite_partitions(table, unnest(versions, ["processed_at"]), changed)
+
+    steps = [partial(follow, tables.CART_ITEMS, silver.cart_items), partial(follow, tables.CARTS, silver.carts)]
     run_concurrently(warehouse.spark, steps)

@@ -2,47 +2,45 @@
 
 from __future__ import annotations
 
-import re
 from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
-from strata.functions.dates import parse_instant
+from strata.functions import money
 from strata.sources import tables
 from strata.sources.tables import Table
-from strata.sources.warehouse import MissingTable, Warehouse
+from strata.sources.warehouse import MAIN, MissingTable, Warehouse
 
 SALES_TREND = Table("gold", "sales_trend")
 CUSTOMER_360 = Table("gold", "customer_360")
 REQUEST_MATCHES = Table("live", "request_matches")
+LIVE_DIM_USERS = Table("live", "dim_users")
 
 VIEW_QUERIES = {
     SALES_TREND: """
         SELECT snapshot_month, category, revenue, units_sold, n_carts FROM {gold.agg_sales_by_category_month}
     """,
     # The fact is reduced to one row per customer before the join, so the guest account is no hot key in it.
-    CUSTOMER_360: """
+    CUSTOMER_360: f"""
         SELECT user_id, full_name, us_region, n_carts, revenue
-        FROM {gold.dim_users}
+        FROM {{gold.dim_users}}
         JOIN (
-            SELECT
-                user_id,
-                count(DISTINCT cart_id) AS n_carts,
-                sum(bigint(rint(line_revenue * 100))) / 100 AS revenue
-            FROM {gold.fact_cart_items}
+            SELECT user_id, count(DISTINCT cart_id) AS n_carts, {money.total_sql("line_revenue")} AS revenue
+            FROM {{gold.fact_cart_items}}
             GROUP BY user_id
         ) USING (user_id)
     """,
     REQUEST_MATCHES: """
-        WITH events AS (SELECT * EXCEPT (requested_month) FROM {live.request_events})
-        SELECT * FROM events WHERE response_id IS NOT NULL
-        UNION ALL
-        SELECT * FROM events
-        LEFT ANTI JOIN (SELECT DISTINCT request_id FROM events WHERE response_id IS NOT NULL) USING (request_id)
-        WHERE response_id IS NULL
+        SELECT request_id, response_id, requested_at, source_domain, latency_ms
+        FROM (SELECT request_id, happened_at AS requested_at FROM {live.traffic} WHERE response_id IS NULL)
+        LEFT JOIN (SELECT * EXCEPT (requested_at, day) FROM {live.answers}) USING (request_id)
+    """,
+    LIVE_DIM_USERS: """
+        SELECT * EXCEPT (version, bucket, place)
+        FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY version DESC) AS place FROM {live.user_states})
+        WHERE place = 1
     """,
 }
-_VIEWS = {str(view): view for view in VIEW_QUERIES}
 
 
 def publish_view(warehouse: Warehouse, view: Table) -> str:
@@ -52,7 +50,8 @@ def publish_view(warehouse: Warehouse, view: Table) -> str:
 
 def register_all(warehouse: Warehouse) -> list[str]:
     """Make the stored tables, and the views whose tables exist, known to the session's catalog."""
-    names = [warehouse.qualified_name(table) for table in tables.ALL if warehouse.exists(table)]
+    stored = dict.fromkeys([*warehouse.main.written_tables(), *warehouse.written_tables()])
+    names = list(map(warehouse.qualified_name, stored))
     for view in VIEW_QUERIES:
         with suppress(MissingTable):
             names.append(publish_view(warehouse, view))
@@ -62,36 +61,23 @@ def register_all(warehouse: Warehouse) -> list[str]:
 def run_sql(warehouse: Warehouse, query: str) -> DataFrame:
     """Run Spark SQL over the tables and views.
 
-    On main they go by their plain names, such as `silver.products`. Written as `{silver.products}`, a
-    name follows the warehouse's branch and prefix, so one text serves them all. A table can also be read
-    at a version, a time or a branch: `{gold.dim_users@3}`, `{gold.dim_users@2026-04-15}`, `{gold.dim_users@work}`.
+    On main they go by their plain names, such as `silver.products`, and on a branch by the likes of
+    `silver__work.products`. A name in braces is filled in for the warehouse's own branch and prefix.
     """
-    register_all(warehouse)
+    register_all(warehouse.main)
+    if warehouse.branch != MAIN:
+        register_all(warehouse)
     return warehouse.spark.sql(_resolved(warehouse, query))
 
 
+def read_view(warehouse: Warehouse, view: Table) -> DataFrame:
+    """Publish a view and return its rows."""
+    return warehouse.spark.table(publish_view(warehouse, view))
+
+
 def _resolved(warehouse: Warehouse, query: str) -> str:
-    def resolve(placeholder: re.Match) -> str:
-        name, point = placeholder.groups()
-        if name in _VIEWS and not point:
-            return publish_view(warehouse, _VIEWS[name])
-        if table := tables.BY_NAME.get(name):
-            return _pinned_name(warehouse, table, point) if point else warehouse.qualified_name(table)
-        return placeholder[0]
-
-    return re.sub(r"\{(\w+\.\w+)(?:@([^{}]+))?\}", resolve, query)
-
-
-def _pinned_name(warehouse: Warehouse, table: Table, point: str) -> str:
-    """A temporary view of the table at a version number, an ISO 8601 time or the head of a branch."""
-    if point.isdigit():
-        version = warehouse.version(table, int(point))
-    elif point[0].isdigit():
-        version = warehouse.version(table, as_of=parse_instant(point))
-    elif (branch := warehouse.on_branch(point)) in warehouse.branches():
-        version = branch.version(table)
-    else:
-        raise MissingTable(f"there is no branch {point}")
-    name = f"{table.name}__{version.write_id}"
-    warehouse.read_version(table, version).createOrReplaceTempView(name)
-    return name
+    for table in (*tables.ALL, *VIEW_QUERIES):
+        if f"{{{table}}}" in query:
+            name = publish_view(warehouse, table) if table in VIEW_QUERIES else warehouse.qualified_name(table)
+            query = query.replace(f"{{{table}}}", name)
+    return query

@@ -2,52 +2,64 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    DecimalType,
-    DoubleType,
-    NullType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import StructField, StructType
 
+from strata.functions.arrays import let
 from strata.functions.records import fingerprint, is_object, with_checked_numbers, with_open_numbers
 from strata.operators.ranking import earliest_per
 from strata.sources.schemas import SOURCE_SYSTEM, api_record_type, stored_record_type
 
-_END_OF_FILE = "end of file"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The columns that a load sets itself.
+_LINEAGE = (
+    *("source_file", "source_domain", "snapshot_date", "ingestion_ts", "record_hash"),
+    *("source_system", "batch_id", "loaded_at", "stored_at"),
+)
+
+
+def key_domain() -> Column:
+    """The domain folder that `object_key` names."""
+    return F.expr("split_part(object_key, '/', 2)")
+
+
+def key_day() -> Column:
+    """The snapshot date in `object_key`; null if it names no valid one."""
+    return F.regexp_extract("object_key", r"snapshot_date=(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
+
+
+def key_time() -> Column:
+    """The time of the fetch in `object_key`; null if it names no valid one."""
+    return F.timestamp_millis(F.regexp_extract("object_key", r"ingestion_ts=(\d{1,15})(?!\d)", 1).try_cast("bigint"))
 
 
 def parsed_files(objects: DataFrame) -> DataFrame:
     """Add what each raw-zone object's key says, and its `records` as an array of variants.
 
-    A readable body is a JSON array of objects, or one object; for any other, `records` is null. So are
-    `snapshot_date` and `ingestion_ts` where the key names no valid one.
+    A readable body is a JSON array of objects, or one object; for any other, `records` is null. Each record is a
+    variant of its own, so Spark's limit on the size of a variant does not apply to the file.
     """
-    # The parser stops after the first value. A marker behind the body exposes anything that trails it.
-    documents = objects.selectExpr("*", f"""try_parse_json(concat('[', body, ',"{_END_OF_FILE}"]')) AS document""")
-    values = F.expr(
-        f"""
-        CASE WHEN try_variant_get(document, '$[1]', 'string') = '{_END_OF_FILE}' THEN coalesce(
-            try_variant_get(document, '$[0]', 'array<variant>'), array(try_variant_get(document, '$[0]'))
-        ) END
-        """
-    )
-    day = F.regexp_extract("object_key", r"snapshot_date=(\d{4}-\d{2}-\d{2})", 1)
-    millis = F.regexp_extract("object_key", r"ingestion_ts=(\d{1,15})(?!\d)", 1)
-    return documents.withColumn("parsed", values).select(
-        *objects.columns,
-        F.expr("split_part(object_key, '/', 2) AS source_domain"),
-        day.try_cast("date").alias("snapshot_date"),
-        F.timestamp_millis(millis.try_cast("bigint")).alias("ingestion_ts"),
-        F.when(F.forall("parsed", is_object), F.col("parsed")).alias("records"),
+    # The parser stops after the first value. A marker that no body can know exposes anything that trails it.
+    marker = uuid.uuid4().hex
+    is_single = F.expr("instr(body, '[') = 0 OR (instr(body, '{') > 0 AND instr(body, '{') < instr(body, '['))")
+    opening, closing = F.when(is_single, "[[").otherwise("["), F.when(is_single, "]").otherwise("")
+    document = F.concat(opening, "body", closing, F.lit(f',["{marker}"]]'))
+
+    def records(lists: Column) -> Column:
+        values, is_whole = F.get(lists, 0), F.get(F.get(lists, 1), 0).try_cast("string") == marker
+        return F.when(is_whole & ((F.size(values) == 1) | ~is_single) & F.forall(values, is_object), values)
+
+    return objects.select(
+        "*",
+        key_domain().alias("source_domain"),
+        key_day().alias("snapshot_date"),
+        key_time().alias("ingestion_ts"),
+        let(F.from_json(document, "array<array<variant>>", _STRICT_JSON), records).alias("records"),
     )
 
 
@@ -74,37 +86,19 @@ def with_source_fields(records: DataFrame, declared: StructType) -> DataFrame:
     return opened.select(*fields, *records.columns)
 
 
-def declared_records(objects: DataFrame, domain: str, batch_id: str, run_time: datetime) -> DataFrame:
-    """The Bronze rows of one domain's objects, and a row with a null `record_hash` per unreadable file."""
-    typed = with_source_fields(json_records(objects, run_time), api_record_type(domain))
-    record_hash = F.when(F.col("record").isNotNull(), fingerprint(stored_record_type(domain)))
-    return _first_deliveries(typed.withColumn("record_hash", record_hash).drop("record"), batch_id, run_time)
+def declared_records(
+    objects: DataFrame, domain: str, batch_id: str, run_time: datetime, stored_columns: Iterable[StructField] = ()
+) -> DataFrame:
+    """The Bronze rows of one domain's objects, and a row with a null `record_hash` per unreadable file.
 
-
-def open_records(objects: DataFrame, batch_id: str, run_time: datetime) -> DataFrame:
-    """Like `declared_records` for any domain, with the whole record kept in the variant column `record`.
-
-    A variant needs no schema change for a new field or a changed type. Its fields are sorted, so their
-    order in the file does not affect the fingerprint.
+    Any of the table's `stored_columns` that is neither declared nor lineage is filled from the field of its name.
     """
-    records = json_records(objects, run_time).withColumn("record_hash", F.sha2(F.to_json("record"), 256))
-    return _first_deliveries(records, batch_id, run_time)
-
-
-def with_inferred_fields(records: DataFrame) -> DataFrame:
-    """Replace the variant `record` by typed columns for every field that any record has.
-
-    A field that comes in conflicting types is returned as text. One that is named like a lineage
-    column gets the prefix `record_`.
-    """
-    merged = records.agg(F.schema_of_variant_agg("record")).first()[0]
-    inferred = _plain_type(DataType.fromDDL(merged.replace("OBJECT<", "STRUCT<")))
-    lineage = [name for name in records.columns if name != "record"]
-    if not isinstance(inferred, StructType):
-        return records.select(*lineage)
-    names = [f"record_{name}" if name.lower() in lineage else name for name in inferred.names]
-    typed = records.withColumn("record", F.col("record").try_cast(inferred))
-    return typed.select("record.*", *lineage).toDF(*names, *lineage)
+    declared = stored_record_type(domain)
+    added = [column for column in stored_columns if column.name not in (*declared.names, *_LINEAGE)]
+    typed = with_source_fields(json_records(objects, run_time), StructType([*api_record_type(domain), *added]))
+    hashed = typed.withColumn("record_hash", F.when(F.col("record").isNotNull(), fingerprint(declared)))
+    named = hashed.drop("record").withColumnsRenamed({column.name.lower(): column.name for column in added})
+    return first_deliveries(named, batch_id, run_time)
 
 
 def distinct_deliveries(raw: DataFrame, domain: str) -> DataFrame:
@@ -113,19 +107,9 @@ def distinct_deliveries(raw: DataFrame, domain: str) -> DataFrame:
     return earliest_per(hashed, ["record_hash", "snapshot_date"], ["loaded_at", "record_no"])
 
 
-def _first_deliveries(records: DataFrame, batch_id: str, run_time: datetime) -> DataFrame:
+def first_deliveries(records: DataFrame, batch_id: str, run_time: datetime) -> DataFrame:
+    """Each record from its earliest file, tagged with its load. `stored_at` orders loads that share a `run_time`."""
     identified = records.withColumn("_identity", F.coalesce("record_hash", "source_file"))
     firsts = earliest_per(identified, ["_identity", "snapshot_date", "source_domain"], ["ingestion_ts", "source_file"])
-    return firsts.drop("_identity").withColumns(
-        {"source_system": F.lit(SOURCE_SYSTEM), "batch_id": F.lit(batch_id), "loaded_at": F.lit(run_time)}
-    )
-
-
-def _plain_type(inferred: DataType) -> DataType:
-    if isinstance(inferred, StructType):
-        return StructType([StructField(field.name, _plain_type(field.dataType)) for field in inferred])
-    if isinstance(inferred, ArrayType):
-        return ArrayType(_plain_type(inferred.elementType))
-    if isinstance(inferred, (VariantType, NullType)):
-        return StringType()
-    return DoubleType() if isinstance(inferred, DecimalType) and inferred.scale > 0 else inferred
+    tags = {"source_system": SOURCE_SYSTEM, "batch_id": batch_id, "loaded_at": run_time, "stored_at": F.current_timestamp()}
+    return firsts.drop("_identity").withColumns({name: F.lit(value) for name, value in tags.items()})

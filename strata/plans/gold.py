@@ -87,7 +87,7 @@ def priced_lines(items: DataFrame, prices: DataFrame) -> DataFrame:
     Title, category and price are those of the line's snapshot. Each falls back to the product's current
     value where that snapshot has none. Reports by product or category need no more of the fact than this.
     """
-    sold_as = [f"coalesce(past_{name}[snapshot_date], current_{name}) AS {alias}" for name, alias in _SOLD_AS.items()]
+    sold_as = [f"{_at_snapshot(name)} AS {alias}" for name, alias in _SOLD_AS.items()]
     return (
         lookup(items, prices, ["product_id"])
         .selectExpr(*items.columns, *sold_as)
@@ -110,15 +110,31 @@ def fact_cart_items(items: DataFrame, prices: DataFrame, user_dimension: DataFra
     return priced_lines(placed, prices).selectExpr(*FACT_COLUMNS)
 
 
+def mispriced_months(fact: DataFrame, prices: DataFrame) -> DataFrame:
+    """The `snapshot_month` of stored lines whose product the `price_list` now gives another title, category or price."""
+    sold = fact.select("snapshot_month", "snapshot_date", "product_id", *_SOLD_AS.values()).distinct()
+    differs = " OR ".join(f"{_at_snapshot(name)} IS DISTINCT FROM {alias}" for name, alias in _SOLD_AS.items())
+    return lookup(sold, prices, ["product_id"]).where(differs).select("snapshot_month")
+
+
+def misplaced_months(fact: DataFrame, user_dimension: DataFrame) -> DataFrame:
+    """The `snapshot_month` of stored lines whose customer now has another region or city."""
+    bought = fact.select("snapshot_month", "user_id", "us_region", "city").distinct()
+    places = user_dimension.selectExpr("user_id", "us_region AS region_now", "city AS city_now")
+    differs = "us_region IS DISTINCT FROM region_now OR city IS DISTINCT FROM city_now"
+    return lookup(bought, places, ["user_id"]).where(differs).select("snapshot_month")
+
+
 def sales_by(lines: DataFrame, keys: Sequence[str], subtotals: bool = False, **other_sums: Column) -> DataFrame:
     """Distinct carts and customers, units and revenue of each group of fact lines, and any further sums.
 
     With `subtotals`, the same for every subset of the keys, told apart by `rollup_level`.
     """
     ids = {"n_carts": "cart_id", "n_customers": "user_id"}
-    sums = {"units_sold": F.col("quantity"), "revenue": money.to_cents("line_revenue"), **other_sums}
+    amounts = money.summands("line_revenue")
     count = distinct_counts_cube if subtotals else distinct_counts
-    return count(lines, keys, ids, sums).withColumn("revenue", money.from_cents(F.col("revenue")))
+    summed = count(lines, keys, ids, {"units_sold": F.col("quantity"), **amounts, **other_sums})
+    return summed.select(*summed.drop(*amounts, *other_sums).columns, money.from_sums().alias("revenue"), *other_sums)
 
 
 def sales_by_category_month(lines: DataFrame) -> DataFrame:
@@ -145,3 +161,7 @@ def product_price_history(products: DataFrame) -> DataFrame:
     previous = F.lag("avg_price").over(Window.partitionBy("product_id").orderBy("snapshot_month"))
     compared = monthly.withColumn("prev_avg_price", previous)
     return compared.withColumn("price_change_pct", money.percent_change("avg_price", "prev_avg_price"))
+
+
+def _at_snapshot(name: str) -> str:
+    return f"coalesce(past_{name}[snapshot_date], current_{name})"

@@ -112,7 +112,7 @@ class StoredLayers(Layers):
 
     @cached_property
     def snapshots(self) -> list[date]:
-        stored = (self.warehouse.version(table).partitions for table in tables.SILVER)
+        stored = map(self.warehouse.partitions, tables.SILVER)
         return sorted(map(date.fromisoformat, set().union(*stored)))
 
     products = _stored(tables.PRODUCTS)

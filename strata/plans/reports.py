@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strata.functions import money
 from strata.functions.dates import month_text
 from strata.operators.joins import lookup, union_all
-from strata.operators.ranking import top_k, top_k_newest
+from strata.operators.ranking import numbered, top_k, top_k_newest
 from strata.plans.layers import Layers
 from strata.scratch import materialized
 from strata.session import run_concurrently
@@ -50,6 +50,21 @@ def raw_preview(raw: DataFrame, n_rows: int = 20) -> DataFrame:
     return raw.limit(n_rows)
 
 
+def product_listing(product_dimension: DataFrame, k: int | None = 25) -> DataFrame:
+    """The first `k` products by category, or with None all, with their long-run means and life windows."""
+    prices, life = ["price", "avg_price_6m", "avg_rating_6m"], ["first_seen_date", "last_seen_date"]
+    listed = product_dimension.select("product_id", "title", "category", *prices, *life)
+    return numbered(listed, ["category NULLS LAST", "product_id"], k).select("row_rank", *listed.columns)
+
+
+def fact_listing(fact: DataFrame, k: int | None = 30) -> DataFrame:
+    """The first `k` sales lines, or with None all, from the newest month back."""
+    line, sold = ["snapshot_date", "cart_id", "product_id"], ["product_title", "category", "quantity", "unit_price"]
+    listed = fact.select("snapshot_month", *line, "user_id", "us_region", *sold, "line_revenue")
+    order = ["snapshot_month DESC", "cart_id", "product_id", "snapshot_date"]
+    return numbered(listed, order, k).select("row_rank", *listed.columns)
+
+
 def customer_directory(user_dimension: DataFrame) -> DataFrame:
     """All customers with their place and whether they can be written to, sorted by region and id."""
     listed = user_dimension.select("user_id", "full_name", "city", "us_region", "email_is_valid")
@@ -78,9 +93,8 @@ def newest_largest_lines(
 
 def top_customers(items: DataFrame, products: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
     """The highest revenues by name and region at the time: namesakes merge, and a customer who moves splits."""
-    # Prices become decimals once per product rather than once per line.
     customers = (
-        _lines_as_then(items, products.withColumn("price", money.exact("price")), users)
+        _lines_as_then(items, products, users)
         .groupBy("full_name", "us_region")
         .agg(
             F.count_distinct("cart_id").alias("n_carts"),

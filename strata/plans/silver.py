@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.arrays import sum_by_key
 from strata.functions.dates import leading_day, month_of
-from strata.functions.text import decimal_or_null, matches_whole
+from strata.functions.text import capitalised, decimal_or_null, matches_whole
 from strata.operators.ranking import latest_per
 
 # What a record must satisfy to reach Silver, by the reason that is given when it does not.
@@ -38,13 +38,14 @@ UNKNOWN_REGION = "Unknown"
 # What counts as an e-mail address.
 EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 
-_VERSION_ORDER = ("ingestion_ts", "record_no", "source_file", "record_hash")
+_VERSION_ORDER = ("ingestion_ts", "record_no", "source_file", "stored_at", "record_hash")
 
 
 def version_columns(records: DataFrame) -> list[str]:
     """The columns on which the greatest version of an entity wins.
 
-    Equal fetch times are decided by load order in numbered tables, and by file, then content, in Bronze.
+    Equal fetch times are decided by load order in numbered tables, and in Bronze by file, then load, then content;
+    so a file that was stored again under its key replaces what it held before.
     """
     return [name for name in _VERSION_ORDER if name in records.columns]
 
@@ -65,10 +66,15 @@ def valid_records(raw: DataFrame, domain: str) -> DataFrame:
     return raw.where(all_of(RECORD_RULES[domain]))
 
 
+def winning_records(raw: DataFrame, domain: str) -> DataFrame:
+    """The valid record that wins for each entity and snapshot, as it was delivered."""
+    return latest_per(valid_records(raw, domain), ["id", "snapshot_date"], version_columns(raw))
+
+
 def products(raw: DataFrame) -> DataFrame:
     """One row per product and snapshot, with a price band."""
     bands = " ".join(f"WHEN price < {limit} THEN '{band}'" for limit, band in PRICE_BANDS.items())
-    return _winners(raw, "products").selectExpr(
+    return winning_records(raw, "products").selectExpr(
         "id AS product_id",
         "snapshot_date",
         "trim(title) AS title",
@@ -85,7 +91,7 @@ def products(raw: DataFrame) -> DataFrame:
 
 def users(raw: DataFrame) -> DataFrame:
     """One row per user and snapshot, with a region. Invalid e-mail addresses are flagged, not refused."""
-    return _clean_users(_winners(raw, "users"), version_columns(raw))
+    return _clean_users(winning_records(raw, "users"), version_columns(raw))
 
 
 def current_users(raw: DataFrame) -> DataFrame:
@@ -94,20 +100,21 @@ def current_users(raw: DataFrame) -> DataFrame:
     return _clean_users(latest_per(valid_records(raw, "users"), ["id"], ["snapshot_date", *version]), version)
 
 
-def cart_versions(raw: DataFrame) -> DataFrame:
+def cart_versions(raw: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The winning version of each cart and snapshot, with one of its nested `lines` per product.
 
     Invalid entries are dropped, and a product listed twice is summed. A cart left without lines stays,
     because it still outranks its older versions.
     """
     entries = f"filter(coalesce(products, array()), entry -> {all_of(ENTRY_RULES)})"
-    carts = _winners(raw, "carts").selectExpr(
+    carts = winning_records(raw, "carts").selectExpr(
         "id AS cart_id",
         "snapshot_date",
         "userid AS user_id",
         "date AS cart_date",
         f"cast({entries} AS array<struct<product_id: bigint, quantity: bigint>>) AS lines",
         *version_columns(raw),
+        *carried,
     )
     return carts.withColumns(
         {"cart_date": leading_day("cart_date"), "lines": sum_by_key("lines", "product_id", "quantity")}
@@ -135,10 +142,6 @@ def carts(versions: DataFrame, carried: Sequence[str] = (), keep_empty: bool = F
     return headers if keep_empty else headers.where("n_distinct_products > 0")
 
 
-def _winners(raw: DataFrame, domain: str) -> DataFrame:
-    return latest_per(valid_records(raw, domain), ["id", "snapshot_date"], version_columns(raw))
-
-
 def _clean_users(winners: DataFrame, version: list[str]) -> DataFrame:
     regions = " ".join(f"WHEN zipcode RLIKE '^[{digits}]' THEN '{region}'" for region, digits in REGIONS.items())
     flat = winners.selectExpr(
@@ -146,10 +149,10 @@ def _clean_users(winners: DataFrame, version: list[str]) -> DataFrame:
         "snapshot_date",
         "lower(trim(email)) AS email",
         "username",
-        "initcap(trim(name.firstname)) AS first_name",
-        "initcap(trim(name.lastname)) AS last_name",
+        "trim(name.firstname) AS first_name",
+        "trim(name.lastname) AS last_name",
         "phone",
-        "initcap(trim(address.city)) AS city",
+        "trim(address.city) AS city",
         "trim(address.street) AS street",
         "address.number AS street_number",
         "trim(address.zipcode) AS zipcode",
@@ -157,7 +160,8 @@ def _clean_users(winners: DataFrame, version: list[str]) -> DataFrame:
         "address.geolocation.long AS longitude",
         *version,
     )
-    return flat.withColumns(
+    named = flat.withColumns({name: capitalised(name) for name in ("first_name", "last_name", "city")})
+    return named.withColumns(
         {
             "latitude": decimal_or_null("latitude"),
             "longitude": decimal_or_null("longitude"),

@@ -7,46 +7,86 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DataType, DoubleType, StructField
 
+from strata.functions.records import fields_of
 from strata.jobs import bronze as bronze_job
-from strata.plans import bronze, quality
-from strata.queries.common import FEBRUARY, FIRST_FILES_UNTIL, RUN_TIME, scratch_zone
-from strata.session import run_concurrently
+from strata.operators.joins import union_all
+from strata.plans import bronze, open_schema, quality
+from strata.queries.common import FEBRUARY, FIRST_FILES_UNTIL, MARCH, RUN_TIME, scratch_zone
+from strata.session import entry_point, run_concurrently, small_frame
 from strata.sources.dataset import read_raw, read_table
 from strata.sources.raw_zone import is_json_object, key_prefix
-from strata.sources.schemas import api_record_type, stored_record_type
-from strata.sources.tables import BRONZE, OPEN_RECORDS, Table
+from strata.sources.schemas import DOMAINS, api_record_type, stored_record_type
+from strata.sources.tables import BRONZE, Table, open_records
 from strata.sources.warehouse import Warehouse
 
 _LINEAGE = ("snapshot_date", "ingestion_ts", "source_file", "batch_id", "record_hash")
 _PRODUCT_DELIVERIES = Table("bronze", "product_deliveries", partition_by="snapshot_date")
+_MARGIN = StructField("margin", DoubleType())
+_FOLLOWED_FIELDS = "id bigint, margin double, loyalty struct<member: boolean, points: bigint>, coupons array<string>"
 
 
+@entry_point
 def bronze_ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the product files into Bronze, each distinct record once per snapshot."""
     return _ingested(spark, data_dir, "products")
 
 
+@entry_point
 def bronze_ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the user files into Bronze, each distinct record once per snapshot."""
     return _ingested(spark, data_dir, "users")
 
 
+@entry_point
 def bronze_ingest_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cart files into Bronze, each distinct record once per snapshot."""
     return _ingested(spark, data_dir, "carts")
 
 
+@entry_point
 def bronze_ingest_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the files of every domain without a declared schema, and return all their fields as columns."""
+    """Load every domain without a declared schema; each record comes back typed, under its table's name, and as JSON."""
     warehouse, zone = Warehouse.scratch(spark), scratch_zone(spark)
     zone.put(read_table(spark, data_dir, "landing_objects"))
-    if bronze_job.ingest_open(warehouse, zone, run_time=RUN_TIME).n_stored:
-        return bronze.with_inferred_fields(warehouse.read(OPEN_RECORDS))
-    return bronze.open_records(zone.read(), bronze_job.MANUAL_BATCH, RUN_TIME).drop("record").limit(0)
-
-
+    nothing, typed = _no_open_records(spark), []
+    for table in map(open_records, bronze_job.ingest_open(warehouse, zone, run_time=RUN_TIME)):
+        if warehouse.exists(table):
+            rows = warehouse.read(table)
+            fields = rows.drop(*nothing.columns).columns
+            typed.append(rows.select(*nothing.columns, *([F.struct(*fields).alias(table.name)] if fields else [])))
+    return union_all([nothing, *typed]).withColumn("record", F.to_json("record")).drop("stored_at")
+
+
+@entry_point
+def bronze_schema_evolution(spark: SparkSession, data_dir: str, cutoff: datetime = MARCH) -> DataFrame:
+    """Load each domain twice without a schema, and return the fields that its table gained on the way."""
+    warehouse, zone = Warehouse.scratch(spark), scratch_zone(spark)
+    objects = read_table(spark, data_dir, "landing_objects").where(bronze.key_domain().isin(*DOMAINS))
+    is_early, products = F.col("last_modified") < cutoff, open_records("products")
+    zone.put(objects.where(is_early))
+    bronze_job.ingest_open(warehouse, zone, batch_id="1", run_time=RUN_TIME)
+    if warehouse.exists(products) and "margin" not in map(str.lower, warehouse.read(products).columns):
+        warehouse.add_columns(products, _MARGIN)
+    zone.put(objects.where(~is_early))
+    bronze_job.ingest_open(warehouse, zone, batch_id="2", run_time=RUN_TIME)
+
+    nothing = _no_open_records(spark)
+    stored = [warehouse.read(table).select(nothing.columns) for table in map(open_records, DOMAINS) if warehouse.exists(table)]
+    followed = DataType.fromDDL(_FOLLOWED_FIELDS)
+    n_fields = F.size(F.map_filter(fields_of("record"), lambda _, value: ~F.is_variant_null(value)))
+    return open_schema.with_columns(union_all([nothing, *stored]), followed.fields).select(
+        "source_domain",
+        "snapshot_date",
+        "source_file",
+        F.col("batch_id").cast("int").alias("load_step"),
+        *followed.names,
+        n_fields.alias("n_fields"),
+    )
+
+
+@entry_point
 def bronze_insert_only_merge(spark: SparkSession, data_dir: str, cutoff: datetime = FEBRUARY) -> DataFrame:
     """Load what came before a cutoff, merge in an overlapping load of everything, and tell which step stored what."""
     warehouse = Warehouse.scratch(spark)
@@ -61,6 +101,7 @@ def bronze_insert_only_merge(spark: SparkSession, data_dir: str, cutoff: datetim
     return quality.stacked(merged, "record_no", "id", "snapshot_date", "ingestion_ts", "batch_id", "load_step")
 
 
+@entry_point
 def schema_add_column(spark: SparkSession, data_dir: str, cutoff: datetime = FIRST_FILES_UNTIL) -> DataFrame:
     """Store the early product records, add the column `margin`, append the later ones, and read all as one table."""
     warehouse = Warehouse.scratch(spark)
@@ -74,8 +115,8 @@ def schema_add_column(spark: SparkSession, data_dir: str, cutoff: datetime = FIR
         warehouse.append(_PRODUCT_DELIVERIES, typed.withColumn("load_step", F.lit(step)))
 
     append(1, objects.where(is_early))
-    warehouse.add_column(_PRODUCT_DELIVERIES, "margin", DoubleType())
-    fields.add("margin", DoubleType())
+    warehouse.add_columns(_PRODUCT_DELIVERIES, _MARGIN)
+    fields.add(_MARGIN)
     append(2, objects.where(~is_early))
     deliveries = warehouse.read(_PRODUCT_DELIVERIES)
     return deliveries.select("source_file", "snapshot_date", "id", "price", "margin", "load_step")
@@ -89,3 +130,8 @@ def _ingested(spark: SparkSession, data_dir: str, domain: str) -> DataFrame:
     else:
         rows = bronze.declared_records(zone.read(domain), domain, bronze_job.MANUAL_BATCH, RUN_TIME).limit(0)
     return rows.select(*stored_record_type(domain).names, *_LINEAGE)
+
+
+def _no_open_records(spark: SparkSession) -> DataFrame:
+    no_objects = small_frame(spark, [], "object_key string, body string")
+    return open_schema.open_records(no_objects, bronze_job.MANUAL_BATCH, RUN_TIME)

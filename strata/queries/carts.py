@@ -6,28 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import baskets, carts
 from strata.queries.common import Source, layers_of
+from strata.session import entry_point
 
 
+@entry_point
 def cart_size_bands(spark: SparkSession, source: Source) -> DataFrame:
     """Break each month's carts down by their number of products, those left empty included."""
     return carts.size_bands(layers_of(spark, source, "carts").cart_versions)
 
 
+@entry_point
 def cart_edits(spark: SparkSession, source: Source) -> DataFrame:
     """List what was added to, removed from or changed in each cart since its previous snapshot."""
     return carts.edits(layers_of(spark, source, "carts").cart_versions)
 
 
+@entry_point
 def basket_product_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Find products that are bought together, with support, confidence and lift."""
     return baskets.product_pairs(layers_of(spark, source, "carts").cart_items)
 
 
+@entry_point
 def frequent_product_sets(spark: SparkSession, source: Source) -> DataFrame:
     """Find all bundles of products, of any size, that are often in one cart."""
     return baskets.frequent_sets(layers_of(spark, source, "carts").cart_items)
 
 
+@entry_point
 def product_copurchase_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Rank products by how central they are among products bought together."""
     return baskets.copurchase_rank(layers_of(spark, source, "carts").cart_items)

@@ -6,23 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import customers
 from strata.queries.common import Source, layers_of
+from strata.session import entry_point
 
 
+@entry_point
 def customer_rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score every customer from 1 to 5 on how recently, how often and how much they bought."""
     return customers.rfm_scores(customers.activity(layers_of(spark, source, "products", "carts").priced_lines))
 
 
+@entry_point
 def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how many customers of each first-purchase month come back."""
     return customers.cohort_retention(layers_of(spark, source, "carts").cart_items)
 
 
+@entry_point
 def customer_lifecycle(spark: SparkSession, source: Source) -> DataFrame:
     """Split each month's buying customers into new, retained and won back, and count those who lapsed."""
     return customers.lifecycle(layers_of(spark, source, "carts").cart_items)
 
 
+@entry_point
 def customer_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Group the accounts of one person through chains of shared e-mail addresses and phones."""
     return customers.identity_clusters(layers_of(spark, source, "users").dim_users)

@@ -11,6 +11,7 @@ from strata.jobs import gold, views
 from strata.plans.gold import fact_cart_items
 from strata.plans.layers import Layers
 from strata.queries.common import MARCH, layers_of, silver_warehouse, stored
+from strata.session import entry_point
 from strata.sources import tables
 from strata.sources.dataset import read_raw
 from strata.sources.warehouse import Warehouse
@@ -37,36 +38,43 @@ CATEGORY_SCORECARD_SQL = """
 """
 
 
+@entry_point
 def gold_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the product dimension: current state, first and last sighting, mean price and rating."""
     return stored(tables.DIM_PRODUCTS, layers_of(spark, data_dir, "products").dim_products)
 
 
+@entry_point
 def gold_dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the customer dimension: each user's latest known state."""
     return stored(tables.DIM_USERS, layers_of(spark, data_dir, "users").dim_users)
 
 
+@entry_point
 def gold_fact_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sales fact: every cart line with its product, its customer's place and its revenue."""
     return stored(tables.FACT, layers_of(spark, data_dir).fact)
 
 
+@entry_point
 def gold_sales_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build monthly carts, customers, units and revenue by product category."""
     return stored(tables.CATEGORY_SALES, layers_of(spark, data_dir, "products", "carts").category_sales)
 
 
+@entry_point
 def gold_sales_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build monthly carts, customers, units and revenue by customer region."""
     return stored(tables.REGION_SALES, layers_of(spark, data_dir).region_sales)
 
 
+@entry_point
 def gold_product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each product's monthly price and rating, with the change from its previous month."""
     return stored(tables.PRICE_HISTORY, layers_of(spark, data_dir, "products").price_history)
 
 
+@entry_point
 def gold_build_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver, rebuild all of Gold from it, and report control totals."""
     warehouse = silver_warehouse(spark, read_raw(spark, data_dir))
@@ -74,6 +82,7 @@ def gold_build_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.control_totals(warehouse)
 
 
+@entry_point
 def gold_month_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = MARCH) -> DataFrame:
     """Store the category sales of carts loaded before a cutoff, then replace only the months later carts touch."""
     warehouse, layers = Warehouse.scratch(spark), layers_of(spark, data_dir, "products", "carts")
@@ -84,22 +93,25 @@ def gold_month_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = MA
     return warehouse.read(tables.CATEGORY_SALES).withColumn("is_refreshed", F.col("snapshot_month").isin(touched))
 
 
+@entry_point
 def view_customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and read the view of every buying customer's name, region, carts and revenue."""
     warehouse, layers = Warehouse.scratch(spark), layers_of(spark, data_dir)
     warehouse.replace(tables.DIM_USERS, layers.dim_users)
     user_dimension = warehouse.read(tables.DIM_USERS)
     warehouse.replace(tables.FACT, fact_cart_items(layers.cart_items, layers.price_list, user_dimension))
-    return spark.table(views.publish_view(warehouse, views.CUSTOMER_360))
+    return views.read_view(warehouse, views.CUSTOMER_360)
 
 
+@entry_point
 def view_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and read the dashboards' view of monthly category sales."""
     warehouse = Warehouse.scratch(spark)
     warehouse.replace(tables.CATEGORY_SALES, layers_of(spark, data_dir, "products", "carts").category_sales)
-    return spark.table(views.publish_view(warehouse, views.SALES_TREND))
+    return views.read_view(warehouse, views.SALES_TREND)
 
 
+@entry_point
 def adhoc_sql_over_layers(spark: SparkSession, data_dir: str, query: str = CATEGORY_SCORECARD_SQL) -> DataFrame:
     """Store all three layers and run SQL over them; by default, each category's way from delivery to revenue."""
     warehouse = silver_warehouse(spark, read_raw(spark, data_dir), with_bronze=True)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from strata.functions import money
 from strata.jobs.publish import audit_and_publish
 from strata.operators.joins import union_all
-from strata.plans import history
+from strata.plans import history, lineage
 from strata.queries.common import FEBRUARY, MARCH, RUN_TIME, Source, layers_of, midnight
-from strata.session import run_concurrently, small_frame
+from strata.session import entry_point, run_concurrently, small_frame
+from strata.sources.dataset import read_raw
 from strata.sources.tables import FACT, PRODUCTS
 from strata.sources.warehouse import Warehouse
 
@@ -21,6 +22,7 @@ FACT_COMMITS = (midnight(2026, 1, 1), MARCH, RUN_TIME)
 FACT_AS_OF = midnight(2026, 4, 15)
 
 
+@entry_point
 def branch_audit_publish(spark: SparkSession, data_dir: str, cutoff: datetime = FEBRUARY) -> DataFrame:
     """Offer main an uncleaned and then a cleaned product table, each on its own branch, and report both audits."""
     main, layers = Warehouse.scratch(spark), layers_of(spark, data_dir, "products")
@@ -41,6 +43,7 @@ def branch_audit_publish(spark: SparkSession, data_dir: str, cutoff: datetime =
     )
 
 
+@entry_point
 def branch_compare(spark: SparkSession, data_dir: str, cutoff: datetime = MARCH) -> DataFrame:
     """Show how the fact of all loads, on a work branch, differs from main's fact of the loads before a cutoff."""
     main, layers = Warehouse.scratch(spark), layers_of(spark, data_dir)
@@ -51,6 +54,7 @@ def branch_compare(spark: SparkSession, data_dir: str, cutoff: datetime = MARCH)
     return history.fact_differences(main.read(FACT), work.read(FACT))
 
 
+@entry_point
 def time_travel_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit three builds of the fact, then read it by version, by time and as it is now."""
     warehouse, layers = Warehouse.scratch(spark), layers_of(spark, data_dir)
@@ -62,7 +66,7 @@ def time_travel_fact(spark: SparkSession, data_dir: str) -> DataFrame:
         "current": warehouse.version(FACT),
     }
     lines = union_all(
-        warehouse.read_version(FACT, version).withColumns(
+        warehouse.read(FACT, version=version).withColumns(
             {"read_as": F.lit(how), "version_no": F.lit(version.version_no)}
         )
         for how, version in served.items()
@@ -74,37 +78,50 @@ def time_travel_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@entry_point
+def fact_line_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every sales line to the cart, product and user records behind it, and to their batches."""
+    return lineage.line_lineage(read_raw(spark, data_dir))
+
+
+@entry_point
 def catalog_as_of_date(spark: SparkSession, source: Source, day: date = CATALOG_DAY) -> DataFrame:
     """Show the product catalog as it was on a day between snapshots."""
     return history.catalog_as_of(layers_of(spark, source, "products").products, day)
 
 
+@entry_point
 def table_load_history(spark: SparkSession, source: Source) -> DataFrame:
     """List each raw table's loads in order, with what each added."""
     return history.load_history(layers_of(spark, source).raw)
 
 
+@entry_point
 def load_corrections(spark: SparkSession, source: Source) -> DataFrame:
     """Count what each load brought first, too late, unchanged or corrected, to see how long history stays open."""
     return history.load_effects(layers_of(spark, source).raw)
 
 
+@entry_point
 def region_attribution_shift(spark: SparkSession, source: Source) -> DataFrame:
     """Show the past sales that customers' moves have carried from one region's figures to another's."""
     layers = layers_of(spark, source)
     return history.region_shifts(layers.fact, layers.users, layers.snapshots)
 
 
+@entry_point
 def user_address_history(spark: SparkSession, source: Source) -> DataFrame:
     """Collapse the weekly user snapshots into addresses with validity periods."""
     return history.address_history(layers_of(spark, source, "users").users)
 
 
+@entry_point
 def catalog_change_feed(spark: SparkSession, source: Source) -> DataFrame:
     """Derive added, removed and changed products from consecutive catalog snapshots."""
     return history.catalog_changes(layers_of(spark, source, "products").products)
 
 
+@entry_point
 def fact_point_in_time(spark: SparkSession, source: Source) -> DataFrame:
     """Price and locate every cart line with what was known at its snapshot."""
     layers = layers_of(spark, source)

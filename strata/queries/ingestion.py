@@ -8,33 +8,39 @@ from strata.jobs import landing as landing_job
 from strata.plans import ingestion, landing
 from strata.queries.common import RUN_TIME, scratch_zone
 from strata.scratch import materialized
+from strata.session import entry_point
 from strata.sources.dataset import read_table
 from strata.sources.tables import RAW_ZONE_POLLS
 from strata.sources.warehouse import Warehouse
 
 
+@entry_point
 def ingest_request_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each ingestion request into one API call per domain."""
     return ingestion.api_calls(read_table(spark, data_dir, "ingest_requests"))
 
 
+@entry_point
 def ingest_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land new payloads in a raw zone, route failures and retries aside, and give each response's outcome."""
     responses = read_table(spark, data_dir, "api_responses")
     return landing_job.land_responses(Warehouse.scratch(spark), scratch_zone(spark), responses)
 
 
+@entry_point
 def request_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every API call through its retries to its final outcome."""
     requests = read_table(spark, data_dir, "ingest_requests")
     return ingestion.fulfilment(requests, read_table(spark, data_dir, "api_responses"))
 
 
+@entry_point
 def api_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact median, 95th and 99th percentile of the time to a successful response, per month and domain."""
     return ingestion.latency_percentiles(read_table(spark, data_dir, "api_responses"))
 
 
+@entry_point
 def landing_notification_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group landed files into bins at most 20 seconds old, one notification each."""
     checked = materialized(ingestion.checked_responses(read_table(spark, data_dir, "api_responses")))
@@ -42,11 +48,13 @@ def landing_notification_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.notification_bins(landed, read_table(spark, data_dir, "ingest_requests"))
 
 
+@entry_point
 def landing_completeness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the JSON files of every expected domain; a load starts only if each has some."""
     return landing.completeness(read_table(spark, data_dir, "landing_objects"))
 
 
+@entry_point
 def landing_scan_new_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poll the raw zone every quarter hour against a stored mark, and list the polls that trigger a load."""
     warehouse = Warehouse.scratch(spark)
@@ -54,11 +62,13 @@ def landing_scan_new_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(RAW_ZONE_POLLS)
 
 
+@entry_point
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take stock of the raw zone: files, bytes, records, unreadable files and repeats per domain and snapshot."""
     return landing.inventory(read_table(spark, data_dir, "landing_objects"))
 
 
+@entry_point
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every field and JSON type in the raw files, and the snapshots between which it occurs."""
     return landing.schema_drift(read_table(spark, data_dir, "landing_objects"), RUN_TIME)

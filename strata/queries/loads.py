@@ -1,7 +1,8 @@
-"""Whole loads from the raw zone to Gold: a plain one, an interrupted one and a backfill."""
+"""Whole loads to Gold: a plain one, an interrupted one, scheduled ones, one from API responses, and a backfill."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import suppress
 from datetime import datetime
 
@@ -9,16 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import money
-from strata.jobs import backfill, medallion
+from strata.jobs import backfill, checks, medallion
+from strata.jobs.landing import IncompleteRawZone
 from strata.operators.joins import union_all
 from strata.plans import sales
 from strata.plans.backfill import weekly_totals
-from strata.queries.common import FIRST_FILES_UNTIL, RUN_TIME, SCHEDULE, scratch_zone
+from strata.queries.common import FIRST_FILES_UNTIL, RUN_TIME, SCHEDULE, midnight, scratch_zone
+from strata.session import entry_point, small_frame
 from strata.sources import tables
 from strata.sources.dataset import read_raw, read_table
 from strata.sources.warehouse import Warehouse
 
+POLLS = tuple(midnight(2026, month, 1) for month in (2, 3, 4, 5))
 
+
+@entry_point
 def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw files through all layers, and summarise the stored fact by month, category and region."""
     warehouse, zone = Warehouse.scratch(spark), scratch_zone(spark)
@@ -27,6 +33,7 @@ def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.by_month_category_region(warehouse.read(tables.FACT))
 
 
+@entry_point
 def medallion_restart(spark: SparkSession, data_dir: str, cutoff: datetime = FIRST_FILES_UNTIL) -> DataFrame:
     """Finish one load, stop a second after Bronze and the Silver products, resume it, and count every table."""
     warehouse, zone = Warehouse.scratch(spark), scratch_zone(spark)
@@ -52,6 +59,30 @@ def medallion_restart(spark: SparkSession, data_dir: str, cutoff: datetime = FIR
     )
 
 
+@entry_point
+def medallion_scheduled_loads(spark: SparkSession, data_dir: str, polls: Sequence[datetime] = POLLS) -> DataFrame:
+    """Load whatever each poll finds new, under a batch id of its own, and report what each run added."""
+    warehouse, zone = Warehouse.scratch(spark), scratch_zone(spark)
+    objects, runs = read_table(spark, data_dir, "landing_objects"), []
+    first_poll = sum(((F.col("last_modified") > earlier).cast("int") for earlier in polls[:-1]), F.lit(0))
+    for number, run_at in enumerate(polls):
+        zone.put(objects.where(first_poll == number))
+        with suppress(IncompleteRawZone):
+            if batch_id := medallion.poll(zone, warehouse, run_time=run_at):
+                runs += [(run_at, *domain) for domain in checks.batch_totals(warehouse, batch_id).collect()]
+    counts = "n_files bigint, n_inserted bigint, n_silver bigint"
+    return small_frame(spark, runs, f"run_at timestamp, source_domain string, batch_id string, {counts}, revenue double")
+
+
+@entry_point
+def ingest_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the API responses, load the files through all layers, and give control totals per snapshot."""
+    warehouse = Warehouse.scratch(spark)
+    medallion.land_and_run(read_table(spark, data_dir, "api_responses"), scratch_zone(spark), warehouse, run_time=RUN_TIME)
+    return checks.snapshot_totals(warehouse, RUN_TIME.date())
+
+
+@entry_point
 def backfill_weekly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild 26 weekly snapshots from the current state, load them, and count what each week holds."""
     warehouse = Warehouse.scratch(spark)

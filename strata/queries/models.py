@@ -13,6 +13,7 @@ from strata.models import categories, demand, recommendations, segments
 from strata.plans.customers import activity
 from strata.queries.common import SCHEDULE, Source, layers_of, stored
 from strata.scratch import materialized
+from strata.session import entry_point
 from strata.sources.tables import SEGMENT_MODEL
 
 log = logging.getLogger(__name__)
@@ -20,12 +21,14 @@ log = logging.getLogger(__name__)
 HELD_OUT_FROM = date(2026, 3, 1)
 
 
+@entry_point
 def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Learn and store five customer segments, and assign every customer with the stored model."""
     customers = activity(layers_of(spark, source, "products", "carts").priced_lines)
     return segments.assign(customers, stored(SEGMENT_MODEL, segments.fit(customers), source))
 
 
+@entry_point
 def product_recommendations(spark: SparkSession, source: Source, cutoff: date = HELD_OUT_FROM) -> DataFrame:
     """Offer each customer five new products from the carts before a day, and log later hits beside a baseline's."""
     items = layers_of(spark, source, "carts").cart_items
@@ -37,6 +40,7 @@ def product_recommendations(spark: SparkSession, source: Source, cutoff: date =
     return offers
 
 
+@entry_point
 def product_category_prediction(spark: SparkSession, source: Source) -> DataFrame:
     """Predict every product's category from its text alone, and log the accuracy on labels left out."""
     predictions = materialized(categories.predict(layers_of(spark, source, "products").products))
@@ -44,11 +48,13 @@ def product_category_prediction(spark: SparkSession, source: Source) -> DataFram
     return predictions
 
 
+@entry_point
 def category_demand_forecast(spark: SparkSession, source: Source, weeks: Sequence[date] = SCHEDULE) -> DataFrame:
     """Forecast each category's units for the last four weeks, beside what happened."""
     return demand.forecast(layers_of(spark, source, "products", "carts").priced_lines, weeks)
 
 
+@entry_point
 def category_price_elasticity(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate per category how the quantity in a cart answers to a product's price."""
     layers = layers_of(spark, source, "products", "carts")

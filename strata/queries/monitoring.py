@@ -5,24 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import monitoring
+from strata.session import entry_point
 from strata.sources.dataset import read_table
 
 
+@entry_point
 def metric_counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute five-minute rates of the byte and request counters for every minute."""
     return monitoring.counter_rates(read_table(spark, data_dir, "metric_samples"))
 
 
+@entry_point
 def metric_gauge_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart targets up, queued files and bucket objects by label, minute by minute."""
     return monitoring.gauge_series(read_table(spark, data_dir, "metric_samples"))
 
 
+@entry_point
 def service_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each service's up and down samples into outage periods."""
     return monitoring.outages(read_table(spark, data_dir, "metric_samples"))
 
 
+@entry_point
 def service_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each monitored target's share of up samples per hour, and whether it met the availability objective."""
     return monitoring.availability(read_table(spark, data_dir, "metric_samples"))

@@ -6,60 +6,84 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import reports
 from strata.queries.common import Source, layers_of
+from strata.session import entry_point
 
 
+@entry_point
 def layer_previews(spark: SparkSession, source: Source) -> DataFrame:
     """List the leading rows of three Silver and two Gold tables."""
     return reports.previews(layers_of(spark, source))
 
 
+@entry_point
+def gold_product_listing(spark: SparkSession, source: Source, k: int | None = None) -> DataFrame:
+    """List the catalog by category, with each product's price, long-run means and life window."""
+    return reports.product_listing(layers_of(spark, source, "products").dim_products, k)
+
+
+@entry_point
+def gold_fact_listing(spark: SparkSession, source: Source, k: int | None = None) -> DataFrame:
+    """List the sales lines, newest month first, with customer, product, price and revenue."""
+    return reports.fact_listing(layers_of(spark, source).fact, k)
+
+
+@entry_point
 def customer_directory(spark: SparkSession, source: Source) -> DataFrame:
     """List all customers by region, with their city and whether their e-mail address is usable."""
     return reports.customer_directory(layers_of(spark, source, "users").dim_users)
 
 
+@entry_point
 def category_sales_listing(spark: SparkSession, source: Source) -> DataFrame:
     """List carts, units and revenue in order of month and category."""
     return reports.category_sales_listing(layers_of(spark, source, "products", "carts").category_sales)
 
 
+@entry_point
 def cross_domain_lines(spark: SparkSession, source: Source) -> DataFrame:
     """List the 40 newest, largest cart lines with their product and customer."""
     layers = layers_of(spark, source)
     return reports.newest_largest_lines(layers.cart_items, layers.products, layers.users, layers.snapshots)
 
 
+@entry_point
 def top_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Rank the ten customers with the highest revenue."""
     layers = layers_of(spark, source)
     return reports.top_customers(layers.cart_items, layers.products, layers.users)
 
 
+@entry_point
 def revenue_by_category_region(spark: SparkSession, source: Source) -> DataFrame:
     """Total revenue and units for each product category and customer region."""
     return reports.revenue_by_category_region(layers_of(spark, source).fact)
 
 
+@entry_point
 def category_price_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise current prices and long-run ratings per category."""
     return reports.category_price_stats(layers_of(spark, source, "products").dim_products)
 
 
+@entry_point
 def monthly_revenue_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Roll category sales up to monthly revenue, units and average basket."""
     return reports.monthly_revenue_trend(layers_of(spark, source, "products", "carts").category_sales)
 
 
+@entry_point
 def category_revenue_delta(spark: SparkSession, source: Source) -> DataFrame:
     """Show each category's monthly revenue and its change."""
     return reports.category_revenue_delta(layers_of(spark, source, "products", "carts").category_sales)
 
 
+@entry_point
 def region_revenue_listing(spark: SparkSession, source: Source) -> DataFrame:
     """Rank the regions of each month by revenue."""
     return reports.region_revenue_listing(layers_of(spark, source).region_sales)
 
 
+@entry_point
 def top_price_movers(spark: SparkSession, source: Source) -> DataFrame:
     """Find the 15 products whose monthly mean price moved most."""
     return reports.top_price_movers(layers_of(spark, source, "products").price_history)

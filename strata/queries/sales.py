@@ -6,55 +6,66 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import products, sales
 from strata.queries.common import Source, layers_of, stored
+from strata.session import entry_point
 from strata.sources.tables import BUYER_SKETCHES
 
 
+@entry_point
 def sales_latest_in_month(spark: SparkSession, source: Source) -> DataFrame:
     """Report monthly category sales with each cart counted once a month."""
     return sales.latest_in_month(layers_of(spark, source, "products", "carts").priced_lines, ["category"])
 
 
+@entry_point
 def monthly_basket_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Report the true average basket per month: a cart counts once, whatever its categories and snapshots."""
     return sales.latest_in_month(layers_of(spark, source, "products", "carts").priced_lines)
 
 
+@entry_point
 def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Give sales with exact distinct counts for every combination of month, category and region."""
     return sales.cube(layers_of(spark, source).fact)
 
 
+@entry_point
 def top_products_per_category(spark: SparkSession, source: Source) -> DataFrame:
     """List the five best-earning products of each category and month."""
     return sales.top_products_per_category(layers_of(spark, source, "products", "carts").priced_lines)
 
 
+@entry_point
 def revenue_price_volume_bridge(spark: SparkSession, source: Source) -> DataFrame:
     """Explain each category's monthly revenue change by volume, price, new and lost products."""
     return sales.price_volume_bridge(layers_of(spark, source, "products", "carts").priced_lines)
 
 
+@entry_point
 def approx_distinct_buyers(spark: SparkSession, source: Source) -> DataFrame:
     """Store a sketch per category and month, and estimate distinct carts and customers at four levels from those."""
     lines = layers_of(spark, source, "products", "carts").priced_lines
     return sales.distinct_buyers(stored(BUYER_SKETCHES, sales.buyer_sketches(lines), source))
 
 
+@entry_point
 def approx_cart_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the median and upper quantiles of cart value per month and region."""
     return sales.cart_value_quantiles(layers_of(spark, source).fact)
 
 
+@entry_point
 def approx_best_sellers(spark: SparkSession, source: Source) -> DataFrame:
     """Find the products that make up about one percent or more of a month's cart lines."""
     return sales.best_sellers(layers_of(spark, source, "carts").cart_items)
 
 
+@entry_point
 def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
     """Class products as A, B or C by whether they make up the first 80%, the next 15% or the rest of revenue."""
     return products.abc_classes(layers_of(spark, source, "products", "carts").priced_lines)
 
 
+@entry_point
 def price_promotions(spark: SparkSession, source: Source) -> DataFrame:
     """Find one-snapshot price offers, with the product's units in carts before, during and after each."""
     layers = layers_of(spark, source, "products", "carts")

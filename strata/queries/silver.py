@@ -9,31 +9,38 @@ from pyspark.sql import functions as F
 
 from strata.jobs import silver
 from strata.queries.common import FEBRUARY, silver_warehouse
+from strata.scratch import materialized
+from strata.session import entry_point
 from strata.sources import tables
 from strata.sources.dataset import read_raw, read_table
 from strata.sources.warehouse import Warehouse
 
 
+@entry_point
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert one clean row per product and snapshot, with a price band."""
     return _loaded(spark, data_dir, "products", tables.PRODUCTS)
 
 
+@entry_point
 def silver_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert one clean row per user and snapshot, with an e-mail flag and a region."""
     return _loaded(spark, data_dir, "users", tables.USERS)
 
 
+@entry_point
 def silver_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the carts, and return one line per cart, product and snapshot."""
     return _loaded(spark, data_dir, "carts", tables.CART_ITEMS)
 
 
+@entry_point
 def silver_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the carts, and return one header per cart and snapshot."""
     return _loaded(spark, data_dir, "carts", tables.CARTS)
 
 
+@entry_point
 def silver_incremental_upsert(spark: SparkSession, data_dir: str, cutoff: datetime = FEBRUARY) -> DataFrame:
     """Store the products loaded before a cutoff, upsert only the rest, and tell what that did to each row."""
     records = read_table(spark, data_dir, "products_raw")
@@ -41,6 +48,7 @@ def silver_incremental_upsert(spark: SparkSession, data_dir: str, cutoff: dateti
     key = list(tables.PRODUCTS.key)
     warehouse = silver_warehouse(spark, {"products": records.where(is_early)})
     before = warehouse.read(tables.PRODUCTS).selectExpr(*key, "record_no AS previous_record", "price AS previous_price")
+    before = materialized(before)
     silver.upsert_records(warehouse, "products", records.where(~is_early))
     action = (
         F.when(F.col("previous_record").isNull(), "inserted")
@@ -51,6 +59,7 @@ def silver_incremental_upsert(spark: SparkSession, data_dir: str, cutoff: dateti
     return after.select(*key, "title", "category", "price", "ingestion_ts", action.alias("action"), "previous_price")
 
 
+@entry_point
 def silver_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every record and cart entry that Silver refuses, with the reason and its batch."""
     warehouse = Warehouse.scratch(spark)

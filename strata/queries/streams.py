@@ -6,9 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import gold, quality
+from strata.jobs import views
+from strata.plans import quality
 from strata.queries.common import RUN_TIME, scratch_zone, silver_warehouse
-from strata.session import small_frame
+from strata.session import entry_point, small_frame
 from strata.sources import tables
 from strata.sources.dataset import read_raw, read_table
 from strata.sources.warehouse import Warehouse
@@ -18,6 +19,7 @@ from strata.streaming.runner import deliveries, replay
 N_DELIVERIES = 3
 
 
+@entry_point
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw files into Bronze as they arrive, and count the stored records per domain and snapshot."""
     warehouse, zone = Warehouse.scratch(spark), scratch_zone(spark)
@@ -29,6 +31,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.id_census(nothing | loaded)
 
 
+@entry_point
 def stream_payload_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each API payload on once from the response stream, forgetting it after 30 days."""
     warehouse = Warehouse.scratch(spark)
@@ -37,6 +40,7 @@ def stream_payload_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return passed.select("response_id", "source_domain", "snapshot_date", "received_at", "payload_sha256")
 
 
+@entry_point
 def stream_silver_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep Silver cart lines current, with late corrections replacing whole carts."""
     warehouse = Warehouse.scratch(spark)
@@ -44,13 +48,15 @@ def stream_silver_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.CART_ITEMS).select(*tables.CART_ITEMS.key, "user_id", "cart_date", "quantity")
 
 
+@entry_point
 def stream_dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the customer dimension current from the stream of user records."""
     warehouse = Warehouse.scratch(spark)
     replay(partial(layers.start_dim_users, warehouse), _arrivals(spark, data_dir, "users_raw", "loaded_at"))
-    return warehouse.read(tables.LIVE_DIM_USERS).select("user_id", "snapshot_date", *gold.USER_ATTRIBUTES)
+    return views.read_view(warehouse, views.LIVE_DIM_USERS)
 
 
+@entry_point
 def stream_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly category sales current, taking back what corrected carts had added."""
     warehouse = silver_warehouse(spark, read_raw(spark, data_dir, "products"))
@@ -59,6 +65,7 @@ def stream_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.select("category", "snapshot_month", "n_carts", "n_customers", "units_sold", "revenue")
 
 
+@entry_point
 def stream_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor responses, errors and bytes per domain over five minutes, moving by the minute."""
     warehouse = Warehouse.scratch(spark)
@@ -66,6 +73,7 @@ def stream_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.RESPONSE_RATES).drop(tables.RESPONSE_RATES.partition_by)
 
 
+@entry_point
 def stream_request_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the request and response streams, and report requests without a success within ten minutes."""
     warehouse = Warehouse.scratch(spark)
@@ -74,9 +82,10 @@ def stream_request_matching(spark: SparkSession, data_dir: str) -> DataFrame:
         _arrivals(spark, data_dir, "ingest_requests", "requested_at"),
         _arrivals(spark, data_dir, "api_responses", "received_at"),
     )
-    return traffic.request_matches(warehouse)
+    return views.read_view(warehouse, views.REQUEST_MATCHES)
 
 
+@entry_point
 def stream_service_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live board of which services are up, down or no longer reporting."""
     warehouse = Warehouse.scratch(spark)

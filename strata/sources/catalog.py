@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
 from pyspark.sql import SparkSession
 
 from strata.sources import files
@@ -15,21 +13,23 @@ def create_namespace(spark: SparkSession, name: str, folder: str) -> None:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {_literal(files.absolute_path(spark, folder))}")
 
 
-def create_table(
-    spark: SparkSession, name: str, columns: str, partitioning: Iterable[str], root: str, folders: Sequence[str]
-) -> None:
-    """Create an external Parquet table over some of the `column=value/...` folders below `root`."""
+def create_table(spark: SparkSession, name: str, columns: str, partition_by: str | None, folder: str) -> None:
+    """Declare a folder of Parquet files as an external table, in which an overwrite replaces only its own partitions."""
+    # An entry from before a column was added must go. It is external, so its files stay.
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY ({', '.join(partitioning)}) "
-        f"LOCATION {_literal(files.absolute_path(spark, root))}"
+        f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+        f"{f'PARTITIONED BY ({partition_by})' if partition_by else ''} LOCATION {_literal(files.absolute_path(spark, folder))}"
     )
-    if folders:
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_partition_clause, folders))}")
+    if partition_by and (values := [child.partition("=")[2] for child in files.list_names(spark, folder)]):
+        clauses = " ".join(f"PARTITION ({partition_by} = {_literal(value)})" for value in values)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
 
 
-def forget_table(spark: SparkSession, name: str) -> None:
-    """Take a table of `create_table` out of the catalog. It is external, so its files stay."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+def empty_partition(spark: SparkSession, name: str, column: str, value: str) -> None:
+    """Overwrite one partition with no rows."""
+    nulls = ", ".join(["NULL"] * (len(spark.table(name).columns) - 1))
+    spark.sql(f"INSERT OVERWRITE {name} PARTITION ({column} = {_literal(value)}) SELECT {nulls} WHERE false")
 
 
 def create_view(spark: SparkSession, name: str, query: str, comment: str = "") -> None:
@@ -49,8 +49,3 @@ def identifier(name: str) -> str:
 
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _partition_clause(folder: str) -> str:
-    pairs = (part.split("=") for part in folder.split("/"))
-    return f"PARTITION ({', '.join(f'{column} = {_literal(value)}' for column, value in pairs)})"

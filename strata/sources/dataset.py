@@ -1,28 +1,22 @@
-"""Reading the source tables from a folder of Parquet data, on a session with the library's defaults."""
+"""Reading the source tables from a folder of Parquet data."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.session import with_defaults
 from strata.sources.schemas import DOMAINS, SOURCE_TABLES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet` with its declared schema."""
-    return _scan(with_defaults(spark), data_dir, name)
+    return spark.read.schema(SOURCE_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_raw(spark: SparkSession, data_dir: str, *domains: str) -> dict[str, DataFrame]:
     """The delivered records of the given domains, or of all of them, by domain."""
-    with_defaults(spark)
-    return {domain: _scan(spark, data_dir, f"{domain}_raw") for domain in domains or DOMAINS}
+    return {domain: read_table(spark, data_dir, f"{domain}_raw") for domain in domains or DOMAINS}
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like `read_table`, as a stream of the Parquet files that arrive in the table's folder."""
-    return with_defaults(spark).readStream.schema(SOURCE_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SOURCE_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.readStream.schema(SOURCE_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -5,9 +5,8 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -30,12 +29,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
-def total_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files below a folder."""
-    file_system, resolved = _resolve(spark, folder)
-    return file_system.getContentSummary(resolved).getLength()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones aside; none if the folder is missing."""
     file_system, resolved = _resolve(spark, folder)
@@ -49,14 +42,36 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file."""
+    _create(*_resolve(spark, path), content)
+
+
+def read_json_lines(spark: SparkSession, path: str) -> list:
+    """The values in a small file of JSON lines; none if it is missing."""
     file_system, resolved = _resolve(spark, path)
-    stream = file_system.create(resolved, False)
+    if not file_system.exists(resolved):
+        return []
+    stream = file_system.open(resolved)
     try:
-        stream.write(content)
+        return [json.loads(line) for line in bytes(stream.readAllBytes()).splitlines()]
     finally:
         stream.close()
 
 
+def write_json_lines(spark: SparkSession, path: str, values: Iterable) -> None:
+    """Give a small file new content. It is renamed into place, so a failure never leaves half of it."""
+    file_system, target = _resolve(spark, path)
+    if file_system.getScheme() == "file":
+        # A checksum file beside it could not be renamed in the same instant.
+        file_system = file_system.getRawFileSystem()
+    _, draft = _resolve(spark, f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}")
+    _create(file_system, draft, "".join(f"{json.dumps(value)}\n" for value in values).encode())
+    if not file_system.rename(draft, target):
+        rename = _java_class(spark, "org.apache.hadoop.fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        _java_class(spark, "org.apache.hadoop.fs.FileUtil").rename(file_system, draft, target, options)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Yield the path of a new folder with a random name in `parent`, and remove that new folder afterwards."""
@@ -69,44 +84,12 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(resolved, True)
 
 
-@dataclass(frozen=True)
-class Journal:
-    """A folder of numbered JSON files that is only ever added to. Readers see an entry whole or not at all."""
-
-    spark: SparkSession
-    folder: str
-
-    def __len__(self) -> int:
-        return len(list_names(self.spark, self.folder))
-
-    def entries(self) -> list[dict]:
-        """All entries, oldest first."""
-        return [self._read(name) for name in list_names(self.spark, self.folder)]
-
-    def last(self) -> dict | None:
-        """The newest entry, if there is any."""
-        names = list_names(self.spark, self.folder)
-        return self._read(names[-1]) if names else None
-
-    def add(self, number: int, entry: dict) -> None:
-        """Write an entry. If its number is taken, another writer came first, and that is an error."""
-        file_system, target = _resolve(self.spark, f"{self.folder}/{number:09d}.json")
-        _, draft = _resolve(self.spark, f"{self.folder}/.{uuid.uuid4().hex}")
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(json.dumps(entry).encode())
-        finally:
-            stream.close()
-        if file_system.exists(target) or not file_system.rename(draft, target):
-            raise FileExistsError(target.toString())
-
-    def _read(self, name: str) -> dict:
-        file_system, resolved = _resolve(self.spark, f"{self.folder}/{name}")
-        stream = file_system.open(resolved)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+def _create(file_system, path, content: bytes) -> None:
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
 
 
 def _resolve(spark: SparkSession, path: str):

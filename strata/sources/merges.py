@@ -1,45 +1,54 @@
 """Idempotent merges into warehouse tables.
 
-Each merge creates its table if it is absent, and otherwise reads and rewrites only the partitions that
-the incoming rows fall in. Incoming rows must be unique on the table's key, and a key never changes partition.
+Each merge creates its table if it is absent, and otherwise reads only the partitions that the incoming rows fall in.
+Incoming rows must be unique on the table's key, and a key never changes partition. A caller that knows which
+`partitions` the rows fall in can name them and save a pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.joins import lookup, union_all
-from strata.operators.ranking import latest_per
-from strata.scratch import persisted
+from strata.operators.joins import lookup
+from strata.scratch import materialized_with, persisted, scratch_scope
 from strata.sources.tables import Table
 from strata.sources.warehouse import Warehouse, partitions_of
 
 
-def insert_missing(warehouse: Warehouse, table: Table, rows: DataFrame, partitions: Collection | None = None) -> int:
+def insert_missing(
+    warehouse: Warehouse, table: Table, rows: DataFrame, partitions: Collection | None = None, near: Column | None = None
+) -> int:
     """Append the rows whose key is not stored yet, and return their number. Stored rows never change.
 
-    A caller that knows which `partitions` the rows fall in can name them and save a pass.
+    `near` is a condition that every incoming row meets, by which the scan of the stored keys can skip files.
     """
     if not warehouse.exists(table):
         return warehouse.replace(table, rows)
     if table.partition_by and partitions is None:
         with persisted(rows):
-            return insert_missing(warehouse, table, rows, partitions_of(table, rows))
-    stored_keys = warehouse.read(table, partitions).select(*table.key)
+            return insert_missing(warehouse, table, rows, partitions_of(table, rows), near)
+    stored_keys = warehouse.read(table, partitions).where(F.lit(True) if near is None else near).select(*table.key)
     if table.nullable_key:
         return warehouse.append(table, lookup(rows, stored_keys, table.key, "left_anti"))
     return warehouse.append(table, rows.join(stored_keys, list(table.key), "left_anti"))
 
 
+def winners(rows: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """The rows that are greater in the `version` columns than any stored row of their key."""
+    held = stored.select(F.struct(*key).alias("_held_key"), F.struct(*version).alias("_held_version"))
+    is_outranked = (F.struct(*key) == F.col("_held_key")) & (F.struct(*version) <= F.col("_held_version"))
+    return rows.join(held, is_outranked, "left_anti")
+
+
 def upsert(
     warehouse: Warehouse, table: Table, rows: DataFrame, version: Sequence[str], partitions: Collection | None = None
 ) -> None:
     """Insert new keys into a partitioned table, and replace a row only by one greater in the `version` columns.
 
-    A caller that knows which `partitions` the rows fall in can name them and save a pass.
+    The rows that win are found first, on keys and versions alone. Only the partitions that have one are rewritten.
     """
     if not warehouse.exists(table):
         warehouse.replace(table, rows)
@@ -47,5 +56,10 @@ def upsert(
         with persisted(rows):
             upsert(warehouse, table, rows, version, partitions_of(table, rows))
     elif partitions:
-        both = union_all([warehouse.read(table, partitions).withColumn("_is_stored", F.lit(True)), rows])
-        warehouse.overwrite_partitions(table, latest_per(both, table.key, [*version, "_is_stored"]).drop("_is_stored"))
+        with scratch_scope(warehouse.spark):
+            winning = winners(rows, warehouse.read(table, partitions), table.key, version)
+            winning, observed = materialized_with(winning, changed=F.collect_set(table.partition_by))
+            if observed["changed"]:
+                stored = warehouse.read(table, observed["changed"])
+                kept = lookup(stored, winning.select(*table.key), table.key, "left_anti")
+                warehouse.overwrite_partitions(table, kept.unionByName(winning, allowMissingColumns=True))

@@ -13,6 +13,7 @@ import re
 import uuid
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
@@ -29,10 +30,10 @@ _KEY_FORMAT = f"{SOURCE_SYSTEM}/%s/snapshot_date=%s/ingestion_ts=%s/%s.json"
 # starts of names that would hide a file from Spark or lead out of the zone.
 _UNSAFE_IN_PATH = r"[^ -~]|[%:*?\[\]{}\\]|(?<![^/])[._/]|/\Z"
 _JSON_FILES = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
-# Depth of the snapshot folders, each of which is listed by a task.
+# Depth of the snapshot folders. From there on, tasks do the listing.
 _SNAPSHOT_DEPTH = 3
 _LISTING = pa.schema(
-    {"object_key": "string", "last_modified": pa.timestamp("us", "UTC"), "n_bytes": "int64", "folder": "string"}
+    {"object_key": "string", "last_modified": pa.timestamp("us", "UTC"), "n_bytes": "int64", "path": "string"}
 )
 
 
@@ -93,45 +94,51 @@ class RawZone:
         return written.agg(F.sum("n_files")).first()[0] or 0
 
     def listing(self, domain: str | None = None) -> DataFrame:
-        """Every file of one domain, or of all: `object_key`, `last_modified`, `n_bytes` and snapshot `folder`."""
+        """Every file of one domain, or of all: `object_key`, `last_modified`, `n_bytes` and `path` below the root.
+
+        A first round of tasks finds the folders within each snapshot, and a second shares those out and lists them.
+        """
         file_system, root = self._arrow_location()
         prefix = key_prefix(domain)
-        folders = [f"{root}/{prefix.rstrip('/')}"]
-        selectors = []
+
+        def entries(folder: str, recursive: bool = False) -> list[arrow_fs.FileInfo]:
+            return file_system.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True, recursive=recursive))
+
+        above, snapshots = [], [f"{root}/{prefix.rstrip('/')}"]
         for _ in range(prefix.count("/"), _SNAPSHOT_DEPTH):
-            selectors += [(folder, False) for folder in folders]
-            children = (file_system.get_file_info(arrow_fs.FileSelector(f, allow_not_found=True)) for f in folders)
-            folders = [entry.path for entries in children for entry in entries if not entry.is_file]
-        selectors += [(folder, True) for folder in folders]
+            above += snapshots
+            snapshots = [entry.path for folder in snapshots for entry in entries(folder) if not entry.is_file]
+        known = [*snapshots, *above]
+
+        def find_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for index in (index for batch in batches for index in batch["id"].to_pylist()):
+                within = [entry.path for entry in entries(known[index]) if not entry.is_file and index < len(snapshots)]
+                yield pa.record_batch({"folder": [known[index], *within], "recursive": [False] + [True] * len(within)})
 
         def describe(entry: arrow_fs.FileInfo) -> dict:
             path = entry.path[len(root) + 1 :]
-            folder = "/".join(path.split("/")[:_SNAPSHOT_DEPTH])
-            return {"object_key": unquote(path), "last_modified": entry.mtime, "n_bytes": entry.size, "folder": folder}
+            return {"object_key": unquote(path), "last_modified": entry.mtime, "n_bytes": entry.size, "path": path}
 
         def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for folder, recursive in (selectors[index] for batch in batches for index in batch["id"].to_pylist()):
-                selector = arrow_fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
-                found = file_system.get_file_info(selector)
-                yield pa.RecordBatch.from_pylist([describe(entry) for entry in found if entry.is_file], _LISTING)
+            for batch in batches:
+                found = (describe(entry) for row in batch.to_pylist() for entry in entries(**row) if entry.is_file)
+                while some := list(islice(found, 10_000)):
+                    yield pa.RecordBatch.from_pylist(some, _LISTING)
 
-        return self.spark.range(len(selectors)).mapInArrow(list_files, from_arrow_schema(_LISTING))
+        folders = self.spark.range(len(known)).mapInArrow(find_folders, "folder string, recursive boolean")
+        shared_out = folders.repartition(self.spark.sparkContext.defaultParallelism, "folder")
+        return shared_out.mapInArrow(list_files, from_arrow_schema(_LISTING))
 
     def read(self, domain: str | None = None) -> DataFrame:
         """The `object_key` and `body` of the JSON files of one domain, or of all. A missing folder has none."""
         empty = empty_objects(self.listing(domain))
         if not files.exists(self.spark, self._folder(domain)):
             return empty
-        return self.read_folders([key_prefix(domain)]).unionByName(empty)
+        return self.read_paths([key_prefix(domain)]).unionByName(empty)
 
-    def read_folders(self, folders: Collection[str], since: datetime | None = None) -> DataFrame:
-        """Like `read`, for some of the folders that `listing` names. It leaves out the `empty_objects`.
-
-        Files last modified before `since` are not opened.
-        """
-        paths = [f"{self.root}/{folder}" for folder in sorted(folders)]
-        texts = self.spark.read.format("text").load(paths, **_JSON_FILES)
-        return self._keyed(texts.where(F.col("_metadata.file_modification_time") >= since) if since else texts)
+    def read_paths(self, paths: Collection[str]) -> DataFrame:
+        """Like `read`, for some files or folders below the root. It leaves out the `empty_objects`."""
+        return self._keyed(self.spark.read.format("text").load([f"{self.root}/{path}" for path in paths], **_JSON_FILES))
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """Like `read`, as a stream that delivers each file once. It leaves out the `empty_objects`."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import dataclasses
+import re
+import zlib
 from dataclasses import dataclass
 
 from strata.sources.schemas import DOMAINS
@@ -26,12 +29,18 @@ class Table:
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
 
+    @staticmethod
+    def named(qualified: str) -> Table:
+        """The table called `layer.name`: a declared one, an open Bronze table, or a list of files that loads keep."""
+        layer, name = qualified.split(".")
+        undeclared = dataclasses.replace(BRONZE["products"], name=name) if layer == "bronze" else Table(layer, name)
+        return BY_NAME.get(qualified, undeclared)
+
 
 BRONZE = {
     domain: Table("bronze", f"{domain}_raw", ("record_hash", "snapshot_date"), "snapshot_date", nullable_key=False)
     for domain in DOMAINS
 }
-OPEN_RECORDS = Table("bronze", "open_records", ("record_hash", "snapshot_date", "source_domain"), "snapshot_date")
 
 PRODUCTS = Table("silver", "products", ("product_id", "snapshot_date"), "snapshot_date")
 USERS = Table("silver", "users", ("user_id", "snapshot_date"), "snapshot_date")
@@ -55,32 +64,41 @@ MEDALLION = (*BRONZE.values(), *SILVER, *GOLD)
 BUYER_SKETCHES = Table("gold", "buyer_sketches", ("snapshot_month", "category"), "snapshot_month")
 SEGMENT_MODEL = Table("gold", "segment_model", ("segment",))
 
-# Tables that streams keep current.
-LIVE_DIM_USERS = Table("live", "dim_users", ("user_id",), "bucket")
-RESPONSE_RATES = Table("live", "response_rates", ("window_start", "source_domain"), "window_month")
-SERVICE_BOARD = Table("live", "service_board", ("job", "instance"))
+# Tables that streams keep current. The first holds each customer's newest state, and for a while earlier ones too.
+USER_STATES = Table("live", "user_states", ("user_id",), "bucket")
+RESPONSE_RATES = Table("live", "response_rates", ("window_start", "source_domain"), "window_day")
+SERVICE_BOARD = Table("live", "service_board", ("job", "instance"), "status")
 PASSED_RESPONSES = Table("live", "passed_responses", ("response_id",), "received_month")
 REFUSED_RESPONSES = Table("live", "refused_responses", ("response_id",), "received_month")
-REQUEST_EVENTS = Table("live", "request_events", ("request_id", "response_id"), "requested_month")
-LIVE = (LIVE_DIM_USERS, RESPONSE_RATES, SERVICE_BOARD, PASSED_RESPONSES, REFUSED_RESPONSES, REQUEST_EVENTS)
+# Every request, and every successful response. A request has no `response_id`.
+TRAFFIC = Table("live", "traffic", ("request_id", "response_id"), "day")
+ANSWERS = Table("live", "answers", ("request_id", "response_id"), "day")
+PRICE_LIST = Table("live", "price_list", ("product_id",))
+LIVE = (USER_STATES, RESPONSE_RATES, SERVICE_BOARD, PASSED_RESPONSES, REFUSED_RESPONSES, TRAFFIC, ANSWERS, PRICE_LIST)
 
-# What loads set aside or keep track of. Domains load side by side, so each has its own table of unreadable files.
-UNREADABLE_FILES = {domain: Table("ops", f"unreadable_{domain}", ("source_file",)) for domain in DOMAINS}
-UNREADABLE_OPEN_FILES = Table("ops", "unreadable_open_records", ("source_file",))
+# What loads set aside or keep track of.
 QUARANTINE = Table("ops", "quarantine", ("source_domain", "snapshot_date", "record_key", "entry_no"), "snapshot_date")
 RAW_ZONE_POLLS = Table("ops", "raw_zone_polls", ("poll_at",))
 LANDED_RESPONSES = Table("ops", "landed_responses", ("response_id",), "received_month")
 RESPONSE_ERRORS = Table("ops", "response_errors", ("response_id",), "received_month")
 RESPONSE_RETRIES = Table("ops", "response_retries", ("response_id",), "received_month")
-OPS = (
-    *UNREADABLE_FILES.values(),
-    UNREADABLE_OPEN_FILES,
-    QUARANTINE,
-    RAW_ZONE_POLLS,
-    LANDED_RESPONSES,
-    RESPONSE_ERRORS,
-    RESPONSE_RETRIES,
-)
-
-ALL = (*BRONZE.values(), OPEN_RECORDS, CART_VERSIONS, *SILVER, *GOLD, BUYER_SKETCHES, SEGMENT_MODEL, *LIVE, *OPS)
+OPS = (QUARANTINE, RAW_ZONE_POLLS, LANDED_RESPONSES, RESPONSE_ERRORS, RESPONSE_RETRIES)
+
+ALL = (*BRONZE.values(), CART_VERSIONS, *SILVER, *GOLD, BUYER_SKETCHES, SEGMENT_MODEL, *LIVE, *OPS)
 BY_NAME = {str(table): table for table in ALL}
+
+
+def open_records(domain: str) -> Table:
+    """The Bronze table of a domain that is loaded without a schema. A checksum keeps odd names apart."""
+    name = re.sub("[^a-z0-9]", "_", domain.lower())
+    return Table.named(f"bronze.{name}_open" if name == domain else f"bronze.{name}_{zlib.crc32(domain.encode()):x}_open")
+
+
+def loaded_files(bronze: Table) -> Table:
+    """The files that were loaded into a Bronze table. Domains load side by side, so each has its own list."""
+    return Table("ops", f"{bronze.name}_files")
+
+
+def unreadable_files(bronze: Table) -> Table:
+    """Those of the `loaded_files` that held no readable JSON."""
+    return Table("ops", f"{bronze.name}_unreadable", ("source_file",))

@@ -1,12 +1,11 @@
-"""The warehouse: partitioned Parquet tables in which every write goes to a folder of its own.
+"""The warehouse: plain partitioned Parquet tables, each behind a view.
 
-    <root>/<layer>/<table>/write_id=<branch>_<random>/<partition column>=<value>/*.parquet
-    <root>/branches/<branch>/history/<layer>.<table>/000000001.json
+    <root>/<layer>/<table>/<build>/<partition column>=<value>/*.parquet
+    <root>/branches/<branch>/history/<layer>.<table>.json
 
-Spark writes the new rows first. A line of history then lists the folders that make up the table, and
-the table's name in SQL is pointed at them. No file is ever changed or removed, so a write that fails
-leaves the table as it was, and earlier versions stay readable. A work branch shares with main all the
-folders it has not replaced: trying out a week's load costs a week of data, and publishing it copies none.
+Loads append to a table or overwrite some of its partitions, in place and through Spark's own `INSERT`. A rebuild
+writes a new folder, adds a line to the table's history and repoints the view; so it is all or nothing, and earlier
+builds stay readable. A work branch reads main's tables until it writes to one, and then has a folder of its own.
 """
 
 from __future__ import annotations
@@ -16,12 +15,12 @@ import logging
 import re
 import uuid
 from collections.abc import Collection
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from strata.scratch import scratch_folder
 from strata.sources import catalog, files
@@ -38,40 +37,24 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One line of a table's history. `columns` is DDL, and `folders` lie below the table's own."""
+    """One line of a table's history: the folder of a `build`, its `columns` as DDL, and its rows when committed."""
 
-    write_id: str
+    build: str
     columns: str
-    folders: list[str] = field(default_factory=list)
-    n_rows: int = 0
+    n_rows: int
     version_no: int = 0
-    operation: str = ""
     committed_at: str = ""
 
     @property
     def schema(self) -> StructType:
         return DataType.fromDDL(self.columns)
 
-    @property
-    def partitions(self) -> set[str]:
-        """The values of the partition column, as text."""
-        return set(map(partition_value, self.folders))
-
-    def folders_of(self, partitions: Collection) -> list[str]:
-        """The folders that hold some partitions."""
-        wanted = set(map(str, partitions))
-        return [folder for folder in self.folders if partition_value(folder) in wanted]
-
-    def is_committed_by(self, instant: datetime) -> bool:
-        return datetime.fromisoformat(self.committed_at) <= instant.astimezone(timezone.utc)
-
 
 @dataclass(frozen=True)
 class Warehouse:
-    """One branch of the warehouse stored at `root`.
+    """One branch of the warehouse stored at `root`. A table takes one writer at a time.
 
-    `prefix` starts every namespace name, so that several warehouses can share a catalog. Of two writers
-    that change a table of one branch at the same time, the second fails with `FileExistsError`.
+    `prefix` starts every namespace name, so that several warehouses can share a catalog.
     """
 
     spark: SparkSession
@@ -96,127 +79,117 @@ class Warehouse:
     def main(self) -> Warehouse:
         return self.on_branch(MAIN)
 
-    def branches(self) -> list[Warehouse]:
-        """All branches that have written anything."""
-        return [self.on_branch(name) for name in files.list_names(self.spark, f"{self.root}/branches")]
-
     def folder(self, *names: str) -> str:
         """A path among this branch's own records, such as its streams' checkpoints."""
         return "/".join([self.root, "branches", self.branch, *names])
 
-    def table_folder(self, table: Table) -> str:
-        """Where the table's data lies, for all branches and versions."""
-        return f"{self.root}/{table.layer}/{table.name}"
+    def table_folder(self, table: Table, version: Version | None = None) -> str:
+        """Where the files of a version lie, by default of the newest."""
+        return f"{self.root}/{table.layer}/{table.name}/{(version or self.version(table)).build}"
 
     # Reading
 
     def exists(self, table: Table) -> bool:
         """Whether the table can be read on this branch."""
-        return self.has_written(table) or (self.branch != MAIN and self.main.has_written(table))
-
-    def has_written(self, table: Table) -> bool:
-        """Whether this very branch has written to the table."""
-        return len(self._journal(table)) > 0
-
-    def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
-        """The table's current rows, or those of some partitions. Other partitions are not even listed."""
-        version = self.version(table)
-        return self.read_version(table, version, None if partitions is None else version.folders_of(partitions))
-
-    def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
-        """The rows in some of the table's folders."""
-        return self.read_version(table, self.version(table), folders)
-
-    def read_version(self, table: Table, version: Version, folders: Collection[str] | None = None) -> DataFrame:
-        """The rows of a version, or of some of its folders. Later writes never show in them."""
-        base = self.table_folder(table)
-        paths = [f"{base}/{folder}" for folder in (version.folders if folders is None else folders)]
-        reader = self.spark.read.schema(f"{version.columns}, write_id string").option("basePath", base)
-        return reader.parquet(*paths).selectExpr(*map(catalog.identifier, version.schema.names))
+        return bool(self.history(table))
+
+    def written_tables(self) -> list[Table]:
+        """The tables that this very branch has written."""
+        return [Table.named(name.removesuffix(".json")) for name in files.list_names(self.spark, self.folder("history"))]
+
+    def owns(self, table: Table) -> bool:
+        """Whether this branch may change the table's folder. A work branch may not change one that main has had."""
+        return self.branch == MAIN or self.version(table).build not in {old.build for old in self.main.history(table)}
+
+    def partitions(self, table: Table) -> list[str]:
+        """The values of the table's partition column, as text."""
+        return [name.partition("=")[2] for name in files.list_names(self.spark, self.table_folder(table))]
+
+    def read(self, table: Table, partitions: Collection | None = None, version: Version | None = None) -> DataFrame:
+        """The rows of the newest or a given version, or those of some partitions. Others are not even listed."""
+        version = version or self.version(table)
+        paths = [folder] = [self.table_folder(table, version)]
+        if partitions is not None:
+            wanted = {f"{table.partition_by}={value}" for value in partitions}
+            paths = [f"{folder}/{name}" for name in files.list_names(self.spark, folder) if name in wanted]
+        rows = self.spark.read.schema(version.columns).option("basePath", folder).parquet(*paths)
+        return rows.selectExpr(*map(catalog.identifier, version.schema.names))
 
     def count(self, table: Table) -> int:
-        """The table's current number of rows, as its history records it; 0 if it does not exist."""
-        newest = self._newest(table)
-        return newest.n_rows if newest else 0
+        """The table's number of rows; 0 if it does not exist."""
+        return self.read(table).count() if self.exists(table) else 0
 
     def history(self, table: Table) -> list[Version]:
         """The table's versions, oldest first. A work branch goes on from those of main that it started from."""
-        own = [Version(**entry) for entry in self._journal(table).entries()]
-        on_main = [] if self.branch == MAIN else self.main.history(table)
-        return [version for version in on_main if not own or version.version_no < own[0].version_no] + own
+        own = [Version(**line) for line in files.read_json_lines(self.spark, self._history_file(table))]
+        return own if own or self.branch == MAIN else self.main.history(table)
 
     def version(self, table: Table, version_no: int | None = None, as_of: datetime | None = None) -> Version:
         """The newest version, the one with a given number, or the last one committed by a given time."""
-        if version_no is None and as_of is None:
-            if newest := self._newest(table):
-                return newest
-            raise MissingTable(f"{table} does not exist on branch {self.branch}")
         for version in reversed(self.history(table)):
-            if version_no in (None, version.version_no) and (as_of is None or version.is_committed_by(as_of)):
+            in_time = as_of is None or datetime.fromisoformat(version.committed_at) <= as_of.astimezone(timezone.utc)
+            if in_time and version_no in (None, version.version_no):
                 return version
-        raise MissingTable(f"{table} has no version {f'as of {as_of}' if as_of else version_no}")
+        wanted = f"as of {as_of}" if as_of else "at all" if version_no is None else version_no
+        raise MissingTable(f"{table} has no version {wanted} on branch {self.branch}")
 
     # Writing
 
     def replace(self, table: Table, rows: DataFrame, committed_at: datetime | None = None) -> int:
-        """Create or rebuild the table, and return its number of rows."""
-        before = self._newest(table)
-        written = self._write(table, rows)
-        self._commit(table, before, written, "replace", committed_at)
-        return written.n_rows
+        """Create or rebuild the table as a new version, and return its number of rows."""
+        version = Version(f"{self.branch}_{uuid.uuid4().hex[:16]}", rows.schema.toNullable().toDDL(), 0)
+        arranged, written = _arranged(table, rows)
+        arranged.write.parquet(self.table_folder(table, version), partitionBy=table.partition_by)
+        self.commit(table, dataclasses.replace(version, n_rows=written.get["n_rows"]), committed_at)
+        return written.get["n_rows"]
+
+    def commit(self, table: Table, version: Version, committed_at: datetime | None = None) -> None:
+        """Make a folder that is already written, such as another branch's, the table's newest version."""
+        history = self.history(table)
+        if not history or history[-1].build != version.build:
+            at = (committed_at or datetime.now(timezone.utc)).astimezone(timezone.utc).isoformat()
+            self._record(table, [*history, dataclasses.replace(version, version_no=len(history) + 1, committed_at=at)])
+            log.info("%s on branch %s now holds %d rows", table, self.branch, version.n_rows)
+        self.qualified_name(table)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows to the table, creating it if absent, and return their number."""
-        before = self._newest(table)
-        if before is None:
-            return self.replace(table, rows)
-        written = self._write(table, _aligned(rows, table, before))
-        self._commit_change(table, before, written, [], "append")
-        return written.n_rows
+        return self._insert(table, rows, overwrite=False)["n_rows"] if self.exists(table) else self.replace(table, rows)
 
     def overwrite_partitions(self, table: Table, rows: DataFrame, partitions: Collection = ()) -> int:
         """Replace the partitions that `rows` fall in, and empty any other of `partitions`. Returns the rows written.
 
         All remaining partitions keep their files. `rows` may be derived from the table itself.
         """
-        before = self._newest(table)
-        if before is None or not table.partition_by:
+        if not self.exists(table) or not table.partition_by:
             return self.replace(table, rows)
-        written = self._write(table, _aligned(rows, table, before))
-        self._commit_change(table, before, written, before.folders_of([*written.partitions, *partitions]), "overwrite")
-        return written.n_rows
-
-    def gather(self, table: Table, folders: Collection[str]) -> int:
-        """Rewrite some of the table's current folders as one per partition, and return their number of rows."""
-        before = self.version(table)
-        current = [folder for folder in before.folders if folder in folders]
-        rows = self.read_version(table, before, current)
-        written = self._write(table, rows if table.partition_by else rows.hint("rebalance"))
-        self._commit_change(table, before, written, current, "compact")
-        return written.n_rows
-
-    def add_column(self, table: Table, column: str, data_type: DataType) -> None:
-        """Widen the table's schema. No data file is rewritten; stored rows read the column as null."""
-        before = self.version(table)
-        if column.lower() in map(str.lower, [*before.schema.names, "write_id"]):
-            raise ValueError(f"{table} already has a column {column}")
-        columns = before.schema.add(column, data_type).toDDL()
-        widened = dataclasses.replace(before, write_id=self._new_write_id(), columns=columns)
-        self._commit(table, before, widened, "add column")
-
-    def restore(self, table: Table, version: Version, operation: str = "restore") -> None:
-        """Make an earlier version, or another branch's, the table's newest. No data is copied."""
-        before = self._newest(table)
-        if before is None or before.write_id != version.write_id:
-            self._commit(table, before, version, operation)
+        written = self._insert(table, rows, overwrite=True)
+        for value in set(map(str, partitions)).intersection(self.partitions(table)).difference(written["partitions"]):
+            catalog.empty_partition(self.spark, self._writable(table), table.partition_by, value)
+        return written["n_rows"]
+
+    def add_columns(self, table: Table, *columns: StructField) -> None:
+        """Widen the table's schema. No data file is rewritten; stored rows read the columns as null."""
+        schema = self.version(table).schema
+        if taken := [column.name for column in columns if column.name.lower() in map(str.lower, schema.names)]:
+            raise ValueError(f"{table} already has the columns {taken}")
+        self._writable(table)
+        *earlier, newest = self.history(table)
+        self._record(table, [*earlier, dataclasses.replace(newest, columns=StructType([*schema, *columns]).toDDL())])
+        self.qualified_name(table)
 
     # SQL
 
     def qualified_name(self, table: Table) -> str:
         """The table's name in SQL. A catalog that does not know the table's newest version learns it here."""
         name, version = self._sql_name(table), self.version(table)
-        if catalog.comment_of(self.spark, name) != version.write_id:
-            self._register(table, version)
+        state = f"{version.build} with {len(version.schema)} columns"
+        if catalog.comment_of(self.spark, name) != state:
+            stored = f"{name}__{version.build}"
+            self._create_namespace(table)
+            catalog.create_table(self.spark, stored, version.columns, table.partition_by, self.table_folder(table, version))
+            columns = ", ".join(map(catalog.identifier, version.schema.names))
+            catalog.create_view(self.spark, name, f"SELECT {columns} FROM {stored}", comment=state)
         return name
 
     def create_view(self, view: Table, query: str) -> str:
@@ -225,66 +198,29 @@ class Warehouse:
         catalog.create_view(self.spark, self._sql_name(view), query)
         return self._sql_name(view)
 
-    def _journal(self, table: Table) -> files.Journal:
-        return files.Journal(self.spark, self.folder("history", str(table)))
-
-    def _newest(self, table: Table) -> Version | None:
-        if entry := self._journal(table).last():
-            return Version(**entry)
-        return None if self.branch == MAIN else self.main._newest(table)
-
-    def _new_write_id(self) -> str:
-        return f"{self.branch}_{uuid.uuid4().hex[:16]}"
-
-    def _write(self, table: Table, rows: DataFrame) -> Version:
-        """Write rows to a new folder, and describe it.
-
-        Each partition is gathered into few files. Unlike a repartition, a rebalance splits the large ones again.
-        """
-        write_id, observation = self._new_write_id(), Observation()
-        folder = f"write_id={write_id}"
-        path = f"{self.table_folder(table)}/{folder}"
-        gathered = rows.hint("rebalance", table.partition_by) if table.partition_by and table.rebalance else rows
-        gathered.observe(observation, F.expr("count(*) AS n_rows")).write.parquet(path, partitionBy=table.partition_by)
-        folders = [folder]
-        if table.partition_by:
-            folders = [f"{folder}/{name}" for name in files.list_names(self.spark, path)]
-        return Version(write_id, rows.schema.toNullable().toDDL(), folders, observation.get["n_rows"])
-
-    def _commit_change(
-        self, table: Table, before: Version, written: Version, replaced: Collection[str], operation: str
-    ) -> None:
-        """Commit the folders of `before`, less the `replaced` ones, with those just `written`."""
-        if not written.n_rows and not replaced:
-            return
-        n_kept = before.n_rows - (self.read_version(table, before, replaced).count() if replaced else 0)
-        kept = sorted(set(before.folders).difference(replaced))
-        after = Version(written.write_id, before.columns, kept + written.folders, n_kept + written.n_rows)
-        self._commit(table, before, after, operation)
-
-    def _commit(
-        self, table: Table, before: Version | None, after: Version, operation: str, at: datetime | None = None
-    ) -> None:
-        version = dataclasses.replace(
-            after,
-            version_no=before.version_no + 1 if before else 1,
-            operation=operation,
-            committed_at=(at or datetime.now(timezone.utc)).astimezone(timezone.utc).isoformat(),
-        )
-        self._journal(table).add(version.version_no, dataclasses.asdict(version))
-        log.info("%s on branch %s now holds %d rows", table, self.branch, version.n_rows)
-        self._register(table, version)
-        if before:
-            catalog.forget_table(self.spark, self._sql_name(table, before))
-
-    def _register(self, table: Table, version: Version) -> None:
-        """Give the version a catalog table, and only then switch the plain name over, so SQL never sees a part."""
-        name, partitioning = self._sql_name(table, version), filter(None, ["write_id", table.partition_by])
-        columns = f"{version.columns}, write_id string"
-        self._create_namespace(table)
-        catalog.create_table(self.spark, name, columns, partitioning, self.table_folder(table), version.folders)
-        query = f"SELECT {', '.join(map(catalog.identifier, version.schema.names))} FROM {name}"
-        catalog.create_view(self.spark, self._sql_name(table), query, comment=version.write_id)
+    def _history_file(self, table: Table) -> str:
+        return self.folder("history", f"{table}.json")
+
+    def _record(self, table: Table, history: list[Version]) -> None:
+        files.write_json_lines(self.spark, self._history_file(table), map(dataclasses.asdict, history))
+
+    def _writable(self, table: Table) -> str:
+        """The catalog table to insert into. A work branch first takes its own copy."""
+        if not self.owns(table):
+            self.replace(table, self.read(table))
+        return f"{self.qualified_name(table)}__{self.version(table).build}"
+
+    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> dict:
+        """Columns are matched by name. Those that the rows lack are null; those that the table lacks are an error."""
+        name = self._writable(table)
+        schema = self.spark.table(name).schema
+        if unknown := set(rows.columns) - set(schema.names):
+            raise ValueError(f"{table} has no columns {sorted(unknown)}; add them first")
+        arranged, written = _arranged(table, rows.to(schema))
+        arranged.write.insertInto(name, overwrite)
+        # A stream's batches belong to a session of their own, so this one must be told.
+        self.spark.catalog.refreshTable(name)
+        return written.get
 
     def _namespace(self, table: Table) -> str:
         return self.prefix + (table.layer if self.branch == MAIN else f"{table.layer}__{self.branch}")
@@ -293,13 +229,8 @@ class Warehouse:
         # Dropping a namespace removes its folder, so that folder must not be the one with the data.
         catalog.create_namespace(self.spark, self._namespace(table), self.folder("namespaces", table.layer))
 
-    def _sql_name(self, table: Table, version: Version | None = None) -> str:
-        return f"{self._namespace(table)}.{table.name}" + (f"__{version.write_id}" if version else "")
-
-
-def partition_value(folder: str) -> str:
-    """The day, month or bucket that a folder of a partitioned table holds."""
-    return folder.rpartition("=")[2]
+    def _sql_name(self, table: Table) -> str:
+        return f"{self._namespace(table)}.{table.name}"
 
 
 def partitions_of(table: Table, rows: DataFrame) -> list[str]:
@@ -308,9 +239,12 @@ def partitions_of(table: Table, rows: DataFrame) -> list[str]:
     return [value for (value,) in values.collect()]
 
 
-def _aligned(rows: DataFrame, table: Table, version: Version) -> DataFrame:
-    """Columns are matched by name. Those that the rows lack are null; those that the table lacks are an error."""
-    schema = version.schema
-    if unknown := set(rows.columns) - set(schema.names):
-        raise ValueError(f"{table} has no columns {sorted(unknown)}; add them first")
-    return rows.to(schema)
+def _arranged(table: Table, rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The rows gathered into few files per partition, and what writing them will observe.
+
+    Unlike a repartition, a rebalance splits the large partitions again.
+    """
+    gathered = rows.hint("rebalance", table.partition_by) if table.partition_by and table.rebalance else rows
+    partitions = f"cast(collect_set({table.partition_by or 'NULL'}) AS array<string>) AS partitions"
+    written = Observation()
+    return gathered.observe(written, F.expr("count(*) AS n_rows"), F.expr(partitions)), written

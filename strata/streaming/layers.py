@@ -18,16 +18,19 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.functions.dates import month_text
 from strata.jobs.bronze import LoadReport, load_objects
 from strata.jobs.gold import items_of_months, refresh_category_months
+from strata.jobs.progress import changed_partitions
 from strata.jobs.silver import upsert_records
+from strata.operators.ranking import latest_per
 from strata.plans import gold, silver
-from strata.scratch import persisted
+from strata.plans.bronze import key_domain
+from strata.scratch import materialized_count, persisted, scratch_scope
 from strata.session import run_concurrently
 from strata.sources import tables
-from strata.sources.merges import upsert
+from strata.sources.merges import winners
 from strata.sources.raw_zone import RawZone, empty_objects, is_json_object
 from strata.sources.schemas import DOMAINS
 from strata.sources.warehouse import Warehouse, partitions_of
-from strata.streaming.runner import keep_compact, start
+from strata.streaming.runner import start
 
 log = logging.getLogger(__name__)
 
@@ -39,20 +42,30 @@ def start_bronze(
     interval: timedelta | None = None,
     max_files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Load the raw zone's JSON files into the three Bronze tables as they arrive, reading each file once."""
+    """Load the raw zone's JSON files into the three Bronze tables as they arrive, reading each file once.
 
-    def store(arrived: DataFrame, batch_no: int) -> None:
-        objects = arrived.unionByName(empty_objects(zone.listing()))
+    Spark's file source passes over empty files, so each start lists the zone once and sets those aside.
+    """
 
+    def store(objects: DataFrame, batch: int | str) -> None:
         def load(domain: str) -> LoadReport:
-            of_domain = objects.where(is_json_object(domain))
-            return load_objects(warehouse, domain, of_domain, f"stream-{batch_no}", run_time)
+            return load_objects(warehouse, domain, objects.where(is_json_object(domain)), f"stream-{batch}", run_time)
 
         with persisted(objects):
-            reports = run_concurrently(warehouse.spark, [partial(load, domain) for domain in DOMAINS])
-        log.info("batch %d: %s", batch_no, dict(zip(DOMAINS, reports)))
-        keep_compact(warehouse, *tables.BRONZE.values(), *tables.UNREADABLE_FILES.values())
-
+            domains = [name for (name,) in objects.select(key_domain()).distinct().collect() if name in DOMAINS]
+            reports = run_concurrently(warehouse.spark, [partial(load, domain) for domain in domains])
+        log.info("batch %s: %s", batch, dict(zip(domains, reports)))
+
+    def set_empty_files_aside() -> None:
+        empty = empty_objects(zone.listing())
+        for table in filter(warehouse.exists, map(tables.unreadable_files, tables.BRONZE.values())):
+            empty = empty.join(warehouse.read(table), F.col("object_key") == F.col("source_file"), "left_anti")
+        with scratch_scope(warehouse.spark):
+            empty, n_empty = materialized_count(empty)
+            if n_empty:
+                store(empty, "start")
+
+    set_empty_files_aside()
     return start(zone.stream(max_files_per_batch), store, warehouse, "bronze", interval)
 
 
@@ -62,33 +75,51 @@ def start_cart_items(warehouse: Warehouse, carts: DataFrame, interval: timedelta
 
 
 def start_category_sales(warehouse: Warehouse, carts: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
-    """Like `start_cart_items`, and then refresh the category sales of the months that each batch touches.
+    """Like `start_cart_items`, and then refresh the category sales of the months whose lines have changed.
 
-    Prices come from the Silver products as they are stored at the time of the batch.
+    Prices come from the Silver products as they are stored at the time of the batch. The price list is stored too, and
+    is built again only after they change.
     """
 
     def store(batch: DataFrame, _: int) -> None:
         snapshots = partitions_of(tables.CART_ITEMS, batch)
         upsert_records(warehouse, "carts", batch, snapshots)
-        months = set(map(month_text, snapshots))
-        prices = gold.price_list(warehouse.read(tables.PRODUCTS))
-        refresh_category_months(warehouse, months, items_of_months(warehouse, months), prices)
+        with changed_partitions(warehouse, tables.CART_ITEMS, tables.CATEGORY_SALES, snapshots) as changed:
+            if changed or not warehouse.exists(tables.CATEGORY_SALES):
+                months = set(map(month_text, changed))
+                refresh_category_months(warehouse, months, items_of_months(warehouse, months), _price_list(warehouse))
 
     return start(carts, store, warehouse, "category_sales", interval)
 
 
 def start_dim_users(
-    warehouse: Warehouse, users: DataFrame, interval: timedelta | None = None, n_buckets: int = 16
+    warehouse: Warehouse, users: DataFrame, interval: timedelta | None = None, n_buckets: int = 16, fold_every: int = 32
 ) -> StreamingQuery:
-    """Keep each customer's newest state current from a stream of user records.
+    """Keep each customer's newest state current from a stream of user records; the view `live.dim_users` shows it.
 
-    A batch rewrites only the hash buckets of its users. `n_buckets` must stay the same for the table's life.
+    A batch appends only the states that are newer than any stored. Every `fold_every` batches, the next hash bucket in
+    turn is rewritten without its outdated states. `n_buckets` must stay the same for the table's life.
     """
-    version = ["snapshot_date", *silver.version_columns(users)]
+    table = tables.USER_STATES
+    version = F.struct("snapshot_date", *silver.version_columns(users)).alias("version")
     bucket = F.pmod(F.hash("user_id"), F.lit(n_buckets)).alias("bucket")
 
-    def store(batch: DataFrame, _: int) -> None:
-        newest = silver.current_users(batch).select("user_id", *version, *gold.USER_ATTRIBUTES, bucket)
-        upsert(warehouse, tables.LIVE_DIM_USERS, newest, version)
+    def store(batch: DataFrame, batch_no: int) -> None:
+        newest = silver.current_users(batch).select("user_id", "snapshot_date", *gold.USER_ATTRIBUTES, version, bucket)
+        if warehouse.exists(table):
+            rivals = warehouse.read(table).join(batch.selectExpr("id AS user_id"), "user_id", "left_semi")
+            newest = winners(newest, rivals, table.key, ["version"])
+        warehouse.append(table, newest)
+        n_folds, since_fold = divmod(batch_no + 1, fold_every)
+        if not since_fold:
+            states = warehouse.read(table, [n_folds % n_buckets])
+            warehouse.overwrite_partitions(table, latest_per(states, table.key, ["version"]))
 
     return start(users, store, warehouse, "dim_users", interval)
+
+
+def _price_list(warehouse: Warehouse) -> DataFrame:
+    with changed_partitions(warehouse, tables.PRODUCTS, tables.PRICE_LIST) as changed:
+        if changed or not warehouse.exists(tables.PRICE_LIST):
+            warehouse.replace(tables.PRICE_LIST, gold.price_list(warehouse.read(tables.PRODUCTS)))
+    return warehouse.read(tables.PRICE_LIST)

@@ -10,13 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.jobs.maintenance import compact
 from strata.scratch import scratch_folder
-from strata.sources.tables import Table
 from strata.sources.warehouse import Warehouse
 
-MAX_FOLDERS_PER_PARTITION = 64
-
 
 def start(
     stream: DataFrame,
@@ -36,12 +32,6 @@ def start(
     return writer.option("checkpointLocation", warehouse.folder("checkpoints", name)).start()
 
 
-def keep_compact(warehouse: Warehouse, *appended: Table) -> None:
-    """Gather the small folders that a stream's batches leave in the tables it appends to, once there are many."""
-    for table in filter(warehouse.exists, appended):
-        compact(warehouse, table, MAX_FOLDERS_PER_PARTITION)
-
-
 def with_lateness_limit(stream: DataFrame, time: str, max_lateness: timedelta | None) -> DataFrame:
     """Let Spark forget state older than `max_lateness`, at the price of dropping rows later than that."""
     return stream if max_lateness is None else stream.withWatermark(time, _as_sql(max_lateness))

@@ -1,27 +1,27 @@
 """Streams over the platform's own traffic: API requests, their responses and monitoring samples.
 
-By default no row is too late, and Spark's state stores grow with the history. Where the source
-guarantees a delay, pass it as `max_lateness` and they stay bounded.
+No row is too late, so the state of the response rates grows with the history. Where the source guarantees a delay,
+pass it as `max_lateness` and that state stays bounded.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.functions.dates import millis_between, month_of, utc_day
-from strata.jobs import views
+from strata.functions.dates import EPOCH, millis_between, utc_day
 from strata.jobs.landing import check_against_ledger, with_received_month
+from strata.operators.joins import lookup
 from strata.plans import ingestion, monitoring
-from strata.scratch import persisted, scratch_scope
+from strata.scratch import materialized_with, persisted, scratch_scope
 from strata.session import run_concurrently
 from strata.sources import tables
 from strata.sources.merges import insert_missing, upsert
 from strata.sources.warehouse import Warehouse
-from strata.streaming.runner import keep_compact, start, with_lateness_limit, without_copies
+from strata.streaming.runner import start, without_copies
 
 RATE_WINDOW_SECONDS = 300
 RATE_STEP_SECONDS = 60
@@ -48,7 +48,6 @@ def start_payload_dedupe(
     def store(batch: DataFrame, _: int) -> None:
         with persisted(batch):
             run_concurrently(warehouse.spark, [lambda: pass_on(batch), lambda: set_aside(batch)])
-        keep_compact(warehouse, tables.PASSED_RESPONSES, tables.REFUSED_RESPONSES)
 
     return start(with_received_month(responses), store, warehouse, "payload_dedupe", interval)
 
@@ -80,7 +79,7 @@ def start_response_rates(
             "n_errors",
             "n_bytes",
             (F.col("n_responses") / RATE_WINDOW_SECONDS).alias("per_second"),
-            month_of(utc_day("window.start")).alias("window_month"),
+            utc_day("window.start").alias("window_day"),
         )
     )
 
@@ -92,49 +91,34 @@ def start_response_rates(
 
 
 def start_request_matching(
-    warehouse: Warehouse,
-    requests: DataFrame,
-    responses: DataFrame,
-    interval: timedelta | None = None,
-    max_lateness: timedelta | None = None,
-    n_salts: int = 8,
+    warehouse: Warehouse, requests: DataFrame, responses: DataFrame, interval: timedelta | None = None
 ) -> StreamingQuery:
-    """Log each request, and each successful response within ten minutes of it; see `request_matches`.
+    """Match each request with its successful responses of the next ten minutes; see the view `live.request_matches`.
 
-    A streaming join is not split adaptively, so a request's responses are spread over `n_salts` keys.
+    A streaming join would keep all history in its state, and cannot split a hot request. Here both streams are logged
+    by day, and a batch is joined with the part of the log that lies within ten minutes of it.
     """
-    asked = with_lateness_limit(requests.select("request_id", "requested_at"), "requested_at", max_lateness)
-    successes = responses.where(F.col("status_code") == 200).select(
-        F.col("request_id").alias("answers"), "response_id", "source_domain", "received_at"
-    )
-    answers = without_copies(successes, "response_id", "received_at", max_lateness)
-    matches = asked.withColumn("salt", F.explode(F.lit(list(range(n_salts))))).join(
-        answers.withColumn("answer_salt", F.pmod(F.hash("response_id"), F.lit(n_salts))),
-        [
-            F.col("request_id") == F.col("answers"),
-            F.col("salt") == F.col("answer_salt"),
-            F.col("received_at").between(F.col("requested_at"), F.col("requested_at") + F.lit(ANSWER_WITHIN)),
-        ],
-    )
-    latency = millis_between("requested_at", "received_at").alias("latency_ms")
-    events = matches.select("request_id", "response_id", "requested_at", "source_domain", latency).unionByName(
-        asked, allowMissingColumns=True
-    )
+    asked = requests.selectExpr("request_id", "requested_at AS happened_at")
+    successes = responses.where(F.col("status_code") == 200)
+    events = successes.selectExpr("request_id", "response_id", "source_domain", "received_at AS happened_at")
 
     def store(batch: DataFrame, _: int) -> None:
-        insert_missing(warehouse, tables.REQUEST_EVENTS, batch)
-        keep_compact(warehouse, tables.REQUEST_EVENTS)
-
-    dated = events.withColumn("requested_month", month_of(utc_day("requested_at")))
-    return start(dated, store, warehouse, "request_matching", interval)
+        with scratch_scope(warehouse.spark):
+            at = F.unix_micros("happened_at")
+            arrived, seen = materialized_with(batch.distinct(), first=F.min(at), last=F.max(at), days=F.collect_set("day"))
+            first, last = (EPOCH + timedelta(microseconds=seen[end] or 0) for end in ("first", "last"))
+            days = {day + timedelta(days=step) for day in seen["days"] for step in (-1, 0, 1)}
 
+            def near(time: str) -> Column:
+                return F.col(time).between(first - ANSWER_WITHIN, last + ANSWER_WITHIN)
 
-def request_matches(warehouse: Warehouse) -> DataFrame:
-    """The view of every match so far, and of a row without a response for each request that has none.
+            insert_missing(warehouse, tables.TRAFFIC, arrived, days, near("happened_at"))
+            logged = warehouse.read(tables.TRAFFIC, days).where(near("happened_at"))
+            concerned = lookup(logged, arrived.select("request_id").distinct(), ["request_id"], "left_semi")
+            insert_missing(warehouse, tables.ANSWERS, _answers(concerned), days, near("requested_at"))
 
-    An outer streaming join would hold the newest unanswered requests back until later traffic moved its watermark.
-    """
-    return warehouse.spark.table(views.publish_view(warehouse, views.REQUEST_MATCHES))
+    dated = events.unionByName(asked, allowMissingColumns=True).withColumn("day", utc_day("happened_at"))
+    return start(dated, store, warehouse, "request_matching", interval)
 
 
 def start_service_board(warehouse: Warehouse, samples: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
@@ -145,6 +129,14 @@ def start_service_board(warehouse: Warehouse, samples: DataFrame, interval: time
 
     def store(heartbeats: DataFrame, _: int) -> None:
         with persisted(heartbeats):
-            warehouse.replace(tables.SERVICE_BOARD, monitoring.service_board(heartbeats))
+            board = monitoring.service_board(heartbeats)
+            warehouse.overwrite_partitions(tables.SERVICE_BOARD, board, ("up", "down", "stale"))
 
     return start(monitoring.last_heartbeats(samples), store, warehouse, "service_board", interval, "complete")
+
+
+def _answers(traffic: DataFrame) -> DataFrame:
+    asked = traffic.where("response_id IS NULL").selectExpr("request_id", "happened_at AS requested_at", "day")
+    paired = lookup(traffic.where("response_id IS NOT NULL").drop("day"), asked, ["request_id"], "inner")
+    in_time = F.col("happened_at").between(F.col("requested_at"), F.col("requested_at") + F.lit(ANSWER_WITHIN))
+    return paired.where(in_time).withColumn("latency_ms", millis_between("requested_at", "happened_at")).drop("happened_at")

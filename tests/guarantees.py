@@ -9,7 +9,8 @@ from datetime import date
 
 import numpy as np
 
-from strata.queries.common import SCHEDULE
+from strata.queries.common import MARCH, SCHEDULE
+from strata.sources.schemas import DOMAINS
 from tests.comparing import connect, expected
 
 
@@ -18,19 +19,51 @@ def _rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     return list(zip(*(table[column].to_pylist() for column in columns)))
 
 
+def _by_value(value) -> object:
+    """A JSON value as something hashable, in which null equals missing and 1 equals 1.0 but not true."""
+    if isinstance(value, dict):
+        return frozenset((name, _by_value(inner)) for name, inner in value.items() if inner is not None)
+    return tuple(map(_by_value, value)) if isinstance(value, list) else (isinstance(value, bool), value)
+
+
 def bronze_ingest_inferred_schema(result: list[dict], data_dir: str) -> None:
-    with connect(data_dir) as connection:
-        bodies = dict(connection.sql("SELECT object_key, body FROM landing_objects").fetchall())
-    sent = {
-        (domain, day, json.dumps(json.loads(record), sort_keys=True))
-        for domain, day, record in _rows(data_dir, "landed_records", "source_domain", "snapshot_date", "record")
-    }
-    known = [row for row in result if row["source_domain"] in ("products", "users", "carts")]
-    assert Counter((row["source_domain"], row["snapshot_date"]) for row in known) == Counter(key[:2] for key in sent)
-    assert {field for *_, record in sent for field in json.loads(record)} <= set(result[0])
+    sent = _rows(data_dir, "landed_records", "source_domain", "snapshot_date", "record")
+    known = [row for row in result if row["source_domain"] in DOMAINS]
+    stored = Counter((row["source_domain"], row["snapshot_date"], _by_value(json.loads(row["record"]))) for row in known)
+    assert stored == Counter({(domain, day, _by_value(json.loads(record))) for domain, day, record in sent})
     assert "Carts" in {row["source_domain"] for row in result}
-    with_margin = [row for row in known if row["margin"] is not None]
-    assert with_margin and all(str(row["margin"]) in bodies[row["source_file"]] for row in with_margin)
+    for row in known:
+        record, typed = json.loads(row["record"]), row[f"{row['source_domain']}_open"]
+        assert len(typed) >= sum(value is not None for value in record.values())
+        for name, types in {"id": (int,), "userId": (int,), "price": (int, float), "margin": (int, float)}.items():
+            assert typed.get(name) == (record[name] if type(record.get(name)) in types else None)
+
+
+def bronze_schema_evolution(result: list[dict], data_dir: str) -> None:
+    columns = ["last_modified", "ingestion_ts", "source_file", "source_domain", "snapshot_date", "record"]
+    sent = sorted((1 + (stored_at >= MARCH), *others) for stored_at, *others in _rows(data_dir, "landed_records", *columns))
+    wanted = {}
+    for step, _, file, domain, day, text in sent:
+        record = json.loads(text)
+        fields = [record.get("id") if type(record.get("id")) is int else None, *map(record.get, ("margin", "loyalty", "coupons"))]
+        row = [domain, day, file, step, *fields, sum(value is not None for value in record.values())]
+        wanted.setdefault((domain, day, _by_value(record)), _by_value(row))
+    assert Counter(_by_value(list(row.values())) for row in result) == Counter(wanted.values())
+
+
+def medallion_scheduled_loads(result: list[dict], data_dir: str) -> None:
+    runs = sorted({(row["run_at"], row["batch_id"]) for row in result})
+    assert len(result) == 3 * len(runs) == 3 * len(dict(runs)) == 3 * len({batch_id for _, batch_id in runs}) > 3
+    due = Counter(
+        (next((run_at for run_at, _ in runs if stored_at <= run_at), runs[-1][0]), domain)
+        for domain, stored_at in _rows(data_dir, "landed_files", "source_domain", "last_modified")
+    )
+    assert all(row["n_files"] == due[row["run_at"], row["source_domain"]] for row in result)
+    at_once = {name: figures for name, *figures in _rows(data_dir, "medallion_restart", "table_name", "n_rows", "revenue")}
+    for last in (row for row in result if row["run_at"] == runs[-1][0]):
+        domain = last["source_domain"]
+        assert sum(row["n_inserted"] for row in result if row["source_domain"] == domain) == at_once[f"{domain}_raw"][0]
+        assert (last["n_silver"], last["revenue"]) == (at_once[domain][0], at_once["fact_cart_items"][1])
 
 
 def product_copurchase_rank(result: list[dict], data_dir: str) -> None:

@@ -3,8 +3,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+from pyspark.sql.types import DoubleType, StructField
+
 from strata.jobs import bronze
-from strata.plans.bronze import declared_records, distinct_deliveries, with_inferred_fields
+from strata.plans.bronze import declared_records, distinct_deliveries, parsed_files
 from strata.sources import tables
 from tests.builders import NOON, at, cart, data_files, frame, landed, product, rows_of, week
 
@@ -29,6 +31,23 @@ def test_a_misfit_value_costs_only_itself(spark):
     ]
 
 
+def test_a_file_larger_than_any_variant_gives_all_its_records(spark):
+    record = """concat('{"id": ', n, ', "description": "', repeat('x', 9000), '"}')"""
+    body = f"concat('[', array_join(transform(sequence(id + 1, 15500), n -> {record}), ','), ']') AS body"
+    files = parsed_files(spark.range(1).selectExpr("'shop/products/large.json' AS object_key", body))
+    assert rows_of(files.selectExpr("size(records)")) == [(15_500,)]
+
+
+def test_only_one_whole_array_of_objects_or_one_object_is_readable(spark):
+    # Deliberately corrupted bodies, made up for the test.
+    unreadable = ['{"id":7},"end of file"] junk', '[{"id":7}] junk', '[{"id":7}],[{"id":8}]', '{"id":7},{"id":8}', '[{"id":7}']
+    unreadable += ['[{"id":7},]', "[{'id':7}]", '[{"id":NaN}]', '["{}"]', "[null]", "[[{}]]", "null", "7", "", "{}]"]
+    bodies = [*unreadable, " [ ] ", '\n{"id":7}', "[{},{}]\n"]
+    files = parsed_files(frame(spark, "landing_objects", [landed("users", body, millis=n) for n, body in enumerate(bodies)]))
+    sizes = [size for _, size in rows_of(files.selectExpr("ingestion_ts", "array_size(records)"))]
+    assert sizes == [None] * len(unreadable) + [0, 1, 2]
+
+
 def test_fingerprints_tell_apart_exactly_what_differs(spark):
     carts = [cart(1, entries) for entries in (None, [], [None], [(None, None)], [(1, 1), (2, 1)], [(2, 1), (1, 1)])]
     assert distinct_deliveries(frame(spark, "carts_raw", carts * 2), "carts").count() == len(carts)
@@ -38,7 +57,7 @@ def test_fingerprints_tell_apart_exactly_what_differs(spark):
 
 def test_a_missing_or_empty_folder_writes_nothing(warehouse, zone):
     assert bronze.ingest(warehouse, zone, "users") == bronze.LoadReport()
-    assert bronze.ingest_open(warehouse, zone) == bronze.LoadReport()
+    assert bronze.ingest_open(warehouse, zone) == {}
     Path(zone.root, "shop/users").mkdir(parents=True)
     assert bronze.ingest(warehouse, zone, "users") == bronze.LoadReport()
     assert not Path(warehouse.root).exists()
@@ -57,13 +76,13 @@ def test_later_loads_read_only_changed_folders_and_keep_first_lineage(warehouse,
     stored = warehouse.read(tables.BRONZE["users"])
     assert rows_of(stored, "id", "batch_id") == [(1, "first"), (2, "first"), (3, "second")]
     assert set(rows_of(stored, "source_domain", "source_system")) == {("users", "shop")}
-    assert rows_of(warehouse.read(tables.UNREADABLE_FILES["users"]), "source_file", "batch_id") == [
+    assert rows_of(warehouse.read(tables.unreadable_files(tables.BRONZE["users"])), "source_file", "batch_id") == [
         (landed("users", "", millis=5)["object_key"], "first"),
         (landed("users", "", week(1), 6)["object_key"], "second"),
     ]
 
 
-def test_a_late_file_is_read_without_its_snapshots_earlier_ones_unless_it_claims_to_be_older(warehouse, zone):
+def test_a_late_file_is_read_without_its_snapshots_earlier_ones_even_if_it_claims_to_be_older(warehouse, zone):
     def deliver(id: int, days: int) -> bronze.LoadReport:
         file = landed("users", [{"id": id}], millis=id)
         put(zone, file)
@@ -71,27 +90,53 @@ def test_a_late_file_is_read_without_its_snapshots_earlier_ones_unless_it_claims
         return bronze.ingest(warehouse, zone, "users")
 
     reports = [deliver(1, days=0), deliver(2, days=7), deliver(3, days=-7)]
-    assert [(report.n_candidates, report.n_inserted) for report in reports] == [(1, 1), (1, 1), (3, 1)]
+    assert [(report.n_candidates, report.n_inserted) for report in reports] == [(1, 1)] * 3
+
+
+def test_a_load_in_rounds_gives_each_record_the_lineage_of_its_earliest_fetch(warehouse, zone, monkeypatch):
+    monkeypatch.setattr(bronze, "FILES_PER_ROUND", 2)
+    files = [landed("users", [{"id": 1}, {"id": millis}], millis=millis) for millis in (9, 10, 200, 3000, 40_000)]
+    put(zone, *files)
+    assert bronze.ingest(warehouse, zone, "users").n_stored == 6
+    assert rows_of(warehouse.read(tables.BRONZE["users"]), "id", "source_file")[0] == (1, files[0]["object_key"])
 
 
 def test_a_file_without_a_date_is_not_loaded_again_on_another_day(warehouse, zone):
     put(zone, landed("users", [{"id": 1}], object_key="shop/users/undated.json"))
     for day in (0, 1):
         bronze.ingest(warehouse, zone, "users", run_time=at(days=day))
-    assert rows_of(warehouse.read(tables.BRONZE["users"]), "id", "snapshot_date") == [(1, NOON.date())]
+        bronze.ingest_open(warehouse, zone, run_time=at(days=day))
+    for table in (tables.BRONZE["users"], tables.open_records("users")):
+        assert rows_of(warehouse.read(table), "id", "snapshot_date") == [(1, NOON.date())]
+
+
+def test_a_load_fills_a_column_that_was_added_to_its_table(warehouse, zone):
+    put(zone, landed("products", [{"id": 1, "netMargin": 0.1}]))
+    bronze.ingest(warehouse, zone, "products")
+    warehouse.add_columns(tables.BRONZE["products"], StructField("netMargin", DoubleType()))
+    put(zone, landed("products", [{"id": 2, "netMargin": 0.2}, {"id": 3, "netMargin": "high"}], millis=2000))
+    bronze.ingest(warehouse, zone, "products")
+    assert rows_of(warehouse.read(tables.BRONZE["products"]), "id", "netMargin") == [(1, None), (2, 0.2), (3, None)]
 
 
 def test_the_open_load_keeps_new_fields_and_changed_types(warehouse, zone):
-    put(zone, landed("reviews", [{"id": 1, "stars": 4.5}]))
-    bronze.ingest_open(warehouse, zone, "reviews")
-    later = [{"stars": 4.5, "id": 1}, {"id": "x", "batch_id": 7, "tags": [{"k": None}]}]
-    put(zone, landed("reviews", later, millis=2000))
-    assert bronze.ingest_open(warehouse, zone, "reviews").n_inserted == 1
-    typed = with_inferred_fields(warehouse.read(tables.OPEN_RECORDS))
-    assert rows_of(typed, "id", "stars", "tags", "record_batch_id") == [
-        ("1", 4.5, None, None),
-        ("x", None, [(None,)], 7),
+    put(zone, landed("reviews", [{"id": 1, "stars": 4.5, "userId": 7, "extra": {}}]), landed("Reviews", [{"id": "r"}]))
+    bronze.ingest_open(warehouse, zone)
+    again = '{"extra": {"gone": null}, "userId": 7.0, "stars": 45e-1, "id": 1e0, "note": null}'
+    new = '{"id": "x", "batch_id": 7, "tags": [{"k": null}], "userid": 8, "a.b c": true}'
+    put(zone, landed("reviews", f"[{again}, {new}]", millis=2000))
+    assert bronze.ingest_open(warehouse, zone, "reviews")["reviews"].n_inserted == 1
+    put(zone, landed("reviews", [{"id": 3, "userid": 9, "userId": 10, "a.b c": 1}], millis=3000))
+    bronze.ingest_open(warehouse, zone)
+
+    reviews = warehouse.read(tables.open_records("reviews"))
+    assert rows_of(reviews, "id", "stars", "userId", "userid_2", "extra", "tags", "record_batch_id", "a_b_c") == [
+        (None, None, None, 8, None, [(None,)], 7, True),
+        (1, 4.5, 7, None, "{}", None, None, None),
+        (3, None, 10, 9, None, None, None, None),
     ]
+    assert rows_of(reviews.selectExpr("to_json(variant_get(record, '$.id'))")) == [('"x"',), ("1",), ("3",)]
+    assert rows_of(warehouse.read(tables.open_records("Reviews")), "id") == [("r",)]
 
 
 def test_repeating_a_merge_inserts_nothing(spark, warehouse):

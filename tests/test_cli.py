@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from strata.cli import main
+from strata.jobs import views
+from strata.queries.history import table_load_history
 from strata.sources import tables
 from tests.builders import cart, data_files, frame, landed, product, rows_of, user, week
 
@@ -64,7 +66,7 @@ def test_a_second_week_on_a_branch_leaves_the_first_weeks_files_alone(spark, str
     assert re.search(rf"{week(1)} *\|added.*\n.{week(0)} *\|same", strata("compare", "--branch", "week_2")[1])
 
     assert strata("publish", "--branch", "week_2")[0] == 0
-    assert data_files(warehouse.root, f"snapshot_date={week(0)}/*.parquet") == first_week
+    assert data_files(warehouse.root, f"main_*/snapshot_date={week(0)}/*.parquet") == first_week
     assert "n_candidates: 0" in strata("bronze", "--raw", zone.root, "--domain", "carts")[1]
     assert "|10.0 " in strata("report", "monthly_revenue_trend")[1]
     assert "|7.5 " in strata("read", "gold.agg_sales_by_region_month", "--version", "1")[1]
@@ -74,6 +76,34 @@ def test_a_second_week_on_a_branch_leaves_the_first_weeks_files_alone(spark, str
     assert strata("publish", "--branch", "misspelt")[0] == 1
 
 
+def test_each_run_is_a_batch_and_a_file_stored_again_replaces_all_its_prices(spark, strata, warehouse, zone):
+    def deliver(price: float, cart_id: int) -> None:
+        products = landed("products", [{"id": id, "price": price} for id in range(100)])
+        users = landed("users", [{"id": cart_id}], millis=cart_id)
+        carts = landed("carts", [{"id": cart_id, "userId": 1, "products": [{"productId": 1, "quantity": 1}]}], millis=cart_id)
+        zone.put(frame(spark, "landing_objects", [products, users, carts]))
+        assert strata("scan", "--raw", zone.root)[0] == 0
+
+    deliver(2.5, 1)
+    deliver(4.0, 2)
+    assert rows_of(warehouse.read(tables.PRODUCTS), "price") == [(4.0,)] * 100
+    assert rows_of(warehouse.read(tables.CATEGORY_SALES), "revenue") == [(8.0,)]
+    assert rows_of(table_load_history(spark, warehouse), "version_no") == [(1,)] * 3 + [(2,)] * 3
+
+
+def test_what_main_loaded_after_a_branch_began_is_loaded_again_after_publishing(spark, strata, warehouse, zone):
+    def load(user_id: int, *options: str) -> None:
+        zone.put(frame(spark, "landing_objects", [landed("users", [{"id": user_id}], millis=user_id)]))
+        strata("bronze", "--raw", zone.root, "--domain", "users", *options)
+
+    load(1)
+    load(2, "--branch", "work")
+    load(3)
+    assert strata("publish", "--branch", "work")[0] == 0
+    load(4)
+    assert rows_of(warehouse.read(tables.BRONZE["users"]), "id") == [(1,), (2,), (3,), (4,)]
+
+
 def test_repeating_a_backfill_adds_no_rows(spark, strata, warehouse, zone, tmp_path):
     carts = [cart(id, [(1, 1)]) for id in (5, 6, 7)] + [cart(9, [(1, 1)], week(-1))]
     for name, rows in {"products_raw": [product(1)], "users_raw": [user(1)], "carts_raw": carts}.items():
@@ -89,7 +119,7 @@ def test_repeating_a_backfill_adds_no_rows(spark, strata, warehouse, zone, tmp_p
 def test_a_stream_catches_up_and_stops(spark, strata, warehouse, tmp_path):
     frame(spark, "users_raw", [user(1, "9")]).write.parquet(str(tmp_path / "users_raw.parquet"))
     assert strata("stream", "dim-users", "--data-dir", str(tmp_path))[0] == 0
-    assert rows_of(warehouse.read(tables.LIVE_DIM_USERS), "user_id", "us_region") == [(1, "West")]
+    assert rows_of(views.read_view(warehouse, views.LIVE_DIM_USERS), "user_id", "us_region") == [(1, "West")]
 
 
 def test_a_ready_made_query_is_written_out(spark, data_root, tmp_path):

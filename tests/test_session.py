@@ -6,6 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from strata import scratch, session
+from strata.queries.quality import bronze_volumetry
+from strata.sources.dataset import read_table
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -37,6 +39,15 @@ def test_defaults_never_override_the_sessions_own_settings(spark, settings):
         assert session.with_defaults(spark).conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
 
+def test_reading_a_table_leaves_the_session_alone_and_a_ready_made_run_sets_its_defaults(spark, data_root):
+    plain = spark.newSession()
+    before = plain.conf.getAll
+    read_table(plain, f"{data_root}/sf0.001", "users_raw")
+    assert plain.conf.getAll == before
+    bronze_volumetry(plain, f"{data_root}/sf0.001")
+    assert plain.conf.get("spark.sql.variant.allowDuplicateKeys") == "true"
+
+
 def test_concurrent_steps_all_finish_before_an_error_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -5,8 +5,7 @@ import pytest
 from strata.jobs import bronze, checks, gold, publish, silver, views
 from strata.plans.layers import Layers
 from strata.sources import tables
-from strata.sources.warehouse import MissingTable
-from tests.builders import at, cart, frame, live_files, product, rows_of, user, week
+from tests.builders import cart, data_files, frame, live_files, product, rows_of, user, week
 
 
 @pytest.fixture
@@ -119,14 +118,78 @@ def test_gold_idles_without_changes_and_follows_a_customers_move_through_all_mon
     load("products", product(1))
     load("users", user(1, "0"))
     load("carts", cart(1, [(1, 1)]), cart(2, [(1, 2)], week(4)))
-    for _ in range(2):
-        gold.catch_up(warehouse)
-    assert len(warehouse.history(tables.FACT)) == 1
+    gold.catch_up(warehouse)
+    files = data_files(warehouse.root, "*")
+    gold.catch_up(warehouse)
+    assert data_files(warehouse.root, "*") == files
     load("users", user(1, "9", week(8)))
     gold.catch_up(warehouse)
     assert rows_of(warehouse.read(tables.REGION_SALES), "us_region") == [("West",)] * 2
 
 
+def test_a_load_writes_only_what_it_changes(warehouse, load):
+    weeks = [week(0), week(4), week(8)]
+    deliveries = {
+        "products": [product(1, 10.0, day) for day in weeks],
+        "users": [user(1), user(2)],
+        "carts": [cart(number, [(1, 1)], day) for number, day in enumerate(weeks)],
+    }
+    for _ in range(2):
+        files = data_files(warehouse.root)
+        for domain, records in deliveries.items():
+            load(domain, *records)
+        gold.catch_up(warehouse)
+    assert data_files(warehouse.root) == files
+
+    gold_files = data_files(f"{warehouse.root}/gold")
+    load("users", user(1, fetched=9))
+    gold.catch_up(warehouse)
+    assert data_files(f"{warehouse.root}/gold") == gold_files
+
+    other_months = live_files(warehouse, tables.FACT, "2026-01", "2026-03")
+    load("products", product(1, 12.0, week(4), fetched=9))
+    load("users", user(2, "9", fetched=9))
+    gold.catch_up(warehouse)
+    assert live_files(warehouse, tables.FACT, "2026-01", "2026-03") == other_months
+    assert rows_of(warehouse.read(tables.REGION_SALES), "snapshot_month", "revenue")[1] == ("2026-02", 12.0)
+    refreshed = [rows_of(warehouse.read(table)) for table in tables.GOLD]
+    gold.rebuild(warehouse)
+    assert refreshed == [rows_of(warehouse.read(table)) for table in tables.GOLD]
+
+
+def test_a_refresh_that_died_after_the_fact_is_completed_by_the_next(warehouse, load, monkeypatch):
+    load("products", product(1))
+    load("users", user(1))
+    load("carts", cart(1, [(1, 1)]))
+    gold.catch_up(warehouse)
+    load("products", product(1, 12.0, fetched=9))
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(gold, "_follow_fact", lambda *_: 1 / 0)
+        gold.catch_up(warehouse)
+    gold.catch_up(warehouse)
+    assert rows_of(warehouse.read(tables.CATEGORY_SALES), "revenue") == [(12.0,)]
+
+
+def test_filler_prices_and_ratings_stop_no_gold_table(warehouse, load):
+    fillers = [product(1, 1e13, week(4)), product(2, 1e15, rating={"rate": 1e15}), product(3, 1e300, category="toys")]
+    load("products", product(1, 9.99), *fillers)
+    load("users", user(1))
+    load("carts", cart(1, [(1, 1), (2, 500), (3, 1)], week(4)))
+    assert all(gold.rebuild(warehouse).values())
+    means = rows_of(warehouse.read(tables.DIM_PRODUCTS), "avg_price_6m", "avg_rating_6m")
+    assert means == [(5000000000005.0, None), (1e15, 1e15), (1e300, None)]
+    assert rows_of(warehouse.read(tables.CATEGORY_SALES), "revenue") == [(5.0001e17,), (1e300,)]
+    assert rows_of(views.read_view(warehouse, views.CUSTOMER_360), "revenue") == [(1e300,)]
+
+
+def test_names_keep_letters_that_do_not_survive_lower_case_and_any_exponent_is_a_number(spark):
+    address = {"city": " İstanbul  NEW o'town ", "geolocation": {"lat": "1e-100", "long": "1e"}}
+    records = frame(spark, "users_raw", [user(1, address=address, name={"firstname": "\u01c6on", "lastname": "mc-COY"})])
+    assert rows_of(Layers({"users": records}).users, "city", "full_name", "latitude", "longitude") == [
+        ("İstanbul  New O'town", "\u01c4on Mc-coy", 1e-100, None)
+    ]
+
+
 def test_a_view_follows_each_rebuild(spark, warehouse):
     warehouse.replace(tables.CATEGORY_SALES, layers_with(spark, [cart(1, [(1, 1)])]).category_sales)
     view = views.publish_view(warehouse, views.SALES_TREND)
@@ -149,25 +212,13 @@ def test_one_bad_table_keeps_the_whole_branch_from_main(spark, warehouse, load):
     assert (warehouse.count(tables.PRODUCTS), warehouse.count(tables.USERS)) == (2, 1)
 
 
-def test_a_branch_that_main_has_moved_past_is_not_published(spark, warehouse, load):
-    load("products", product(1))
+def test_sql_reads_a_branch_beside_main(spark, warehouse):
+    warehouse.replace(tables.DIM_USERS, spark.range(3).toDF("user_id"))
     work = warehouse.on_branch("work")
-    silver.upsert_records(work, "products", frame(spark, "products_raw", [product(2)]))
-    load("products", product(3))
-    with pytest.raises(publish.StaleBranch, match="silver.products"):
-        publish.audit_and_publish(work)
-    assert rows_of(warehouse.read(tables.PRODUCTS), "product_id") == [(1,), (3,)]
-
-
-def test_sql_reads_a_table_at_a_version_a_time_or_a_branch(spark, warehouse):
-    for n_rows in (1, 2, 3):
-        warehouse.replace(tables.DIM_USERS, spark.range(n_rows).toDF("user_id"), at(days=n_rows))
-    warehouse.on_branch("work").replace(tables.DIM_USERS, spark.range(4).toDF("user_id"))
-    counts = [f"(SELECT count(*) FROM {{gold.dim_users{point}}})" for point in ("@1", "@2026-01-08", "", "@work")]
-    assert rows_of(views.run_sql(warehouse, f"SELECT {', '.join(counts)}, '{{a.b}}'")) == [(1, 2, 3, 4, "{a.b}")]
-    for unknown in ("9", "2001-01-01", "misspelt"):
-        with pytest.raises(MissingTable):
-            views.run_sql(warehouse, f"SELECT * FROM {{gold.dim_users@{unknown}}}")
+    work.replace(tables.DIM_USERS, spark.range(4).toDF("user_id"))
+    names = [f"{warehouse.prefix}gold.dim_users", f"{warehouse.prefix}gold__work.dim_users", "{gold.dim_users}"]
+    counts = [f"(SELECT count(*) FROM {name})" for name in names]
+    assert rows_of(views.run_sql(work, f"SELECT {', '.join(counts)}, '{{a.b}}'")) == [(3, 4, 4, "{a.b}")]
 
 
 def test_the_check_reports_every_error_and_lets_bronze_be_empty(spark, warehouse, load):

@@ -5,14 +5,18 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from strata.jobs import views
+from strata.jobs.silver import upsert_records
 from strata.session import CLUSTER_SETTINGS
 from strata.sources import tables
+from strata.sources.raw_zone import RawZone
 from strata.streaming import layers, runner, traffic
 from strata.streaming.runner import replay
-from tests.builders import at, cart, data_files, frame, landed, response, rows_of, sample, user, week
+from tests.builders import at, cart, data_files, frame, landed, product, response, rows_of, sample, user, week
 
 
 @pytest.fixture
@@ -40,13 +44,12 @@ def feed(spark, warehouse, monkeypatch):
         replay(start_until_done, *([frame(spark, table, rows) for rows in parts] for table, parts in sources.items()))
         assert crashes
 
-    monkeypatch.setattr(runner, "MAX_FOLDERS_PER_PARTITION", 2)
     for module in (layers, traffic):
         monkeypatch.setattr(module, "start", start_crashing)
     return run
 
 
-def test_bronze_reads_each_file_once_and_idles_without_new_ones(spark, warehouse, zone):
+def test_bronze_reads_each_file_once_and_idles_without_new_ones(spark, warehouse, zone, monkeypatch):
     layers.start_bronze(warehouse, zone).awaitTermination()
     objects = [
         landed("users", [{"id": 1}], millis=1),
@@ -54,11 +57,15 @@ def test_bronze_reads_each_file_once_and_idles_without_new_ones(spark, warehouse
         landed("carts", ""),
     ]
     zone.put(frame(spark, "landing_objects", objects))
+    listings, listing = [], RawZone.listing
+    monkeypatch.setattr(RawZone, "listing", lambda listed: listings.append(listed) or listing(listed))
     stream = layers.start_bronze(warehouse, zone, max_files_per_batch=1)
     stream.awaitTermination()
     assert len(stream.recentProgress) == 3
     assert rows_of(warehouse.read(tables.BRONZE["users"]), "id") == [(1,), (2,)]
-    assert rows_of(warehouse.read(tables.UNREADABLE_FILES["carts"]), "source_file") == [(objects[2]["object_key"],)]
+    unreadable = warehouse.read(tables.unreadable_files(tables.BRONZE["carts"]))
+    assert rows_of(unreadable, "source_file") == [(objects[2]["object_key"],)]
+    assert len(listings) == 1
     files = data_files(warehouse.root)
     layers.start_bronze(warehouse, zone).awaitTermination()
     assert data_files(warehouse.root) == files
@@ -75,7 +82,47 @@ def test_a_corrected_old_snapshot_does_not_replace_a_newer_one(warehouse, feed):
         layers.start_dim_users,
         users_raw=[[user(1, "9", week(1)), user(2, "9")], [user(1, "0", week(0), fetched=999), user(2, None, week(1))]],
     )
-    assert rows_of(warehouse.read(tables.LIVE_DIM_USERS), "user_id", "us_region") == [(1, "West"), (2, "Unknown")]
+    dimension = views.read_view(warehouse, views.LIVE_DIM_USERS)
+    assert rows_of(dimension, "user_id", "us_region") == [(1, "West"), (2, "Unknown")]
+
+
+def rows_written(spark, warehouse, start_job, **sources) -> list[int]:
+    """For each delivery, the number of rows in the files that it left in the warehouse."""
+    n_rows = []
+
+    def counting(*streams):
+        before, started = data_files(warehouse.root), start_job(warehouse, *streams)
+        started.awaitTermination()
+        n_rows.append(sum(pq.read_metadata(path).num_rows for path, _ in data_files(warehouse.root) - before))
+        return started
+
+    replay(counting, *([frame(spark, table, rows) for rows in parts] for table, parts in sources.items()))
+    return n_rows
+
+
+def test_a_batch_of_users_writes_its_winners_and_outdated_states_are_folded_away(spark, warehouse):
+    everyone = [user(id) for id in range(2000)]
+    batches = [everyone, everyone[:100], [user(7, "9", week(1)), *everyone[:100]], everyone[:1]]
+    folding = partial(layers.start_dim_users, n_buckets=1, fold_every=4)
+    assert rows_written(spark, warehouse, folding, users_raw=batches) == [2000, 0, 1, 2000]
+    assert warehouse.count(tables.USER_STATES) == 2000
+
+
+def test_a_batch_of_carts_spares_the_price_list_and_snapshots_without_a_winner(spark, warehouse):
+    upsert_records(warehouse, "products", frame(spark, "products_raw", [product(id) for id in range(500)]))
+    january = [cart(id, [(1, 1)]) for id in range(1000)]
+    batches = [january, january[:50], [*january[:50], cart(1, [(1, 1)], week(8))]]
+    assert rows_written(spark, warehouse, layers.start_category_sales, carts_raw=batches)[1:] == [0, 4]
+
+
+def test_a_batch_of_traffic_writes_its_own_day_and_not_its_month(spark, warehouse):
+    times = [at(days=day, minutes=20 * n) for day in range(20) for n in range(10)] + [at(days=21)]
+    responses = [response(n, time, request_id=n) for n, time in enumerate(times)]
+    responses = {"api_responses": [responses[:-1], responses[-1:]]}
+    requests = [{"request_id": n, "requested_at": time} for n, time in enumerate(times)]
+    requests = {"ingest_requests": [requests[:-1], requests[-1:]]}
+    assert rows_written(spark, warehouse, traffic.start_response_rates, **responses) == [1000, 5]
+    assert rows_written(spark, warehouse, traffic.start_request_matching, **requests, **responses) == [600, 3]
 
 
 def test_payloads_pass_again_after_30_days_wherever_batches_are_cut(warehouse, feed):
@@ -121,17 +168,17 @@ def test_a_lateness_limit_bounds_the_state(spark, warehouse):
     assert warehouse.count(tables.RESPONSE_RATES) == 50
 
 
-@pytest.mark.parametrize("max_lateness", [None, timedelta(days=1)])
-def test_responses_may_arrive_before_their_requests(warehouse, feed, max_lateness):
-    requests = [{"request_id": number, "requested_at": at()} for number in (1, 2, 3)]
-    on_the_limit = response(10, at(minutes=10), request_id=2)
-    too_late = response(11, at(minutes=10, microseconds=1), request_id=3)
+@pytest.mark.parametrize("hours", [0, 11.9], ids=["at_noon", "across_midnight"])
+def test_responses_may_arrive_before_their_requests(warehouse, feed, hours):
+    requests = [{"request_id": number, "requested_at": at(hours=hours)} for number in (1, 2, 3)]
+    on_the_limit = response(10, at(hours=hours, minutes=10), request_id=2)
+    too_late = response(11, at(hours=hours, minutes=10, microseconds=1), request_id=3)
     feed(
-        partial(traffic.start_request_matching, max_lateness=max_lateness),
+        traffic.start_request_matching,
         ingest_requests=[requests[:1], requests[1:]],
-        api_responses=[[on_the_limit, too_late], [on_the_limit, response(12, at(), request_id=1)]],
+        api_responses=[[on_the_limit, too_late], [on_the_limit, response(12, at(hours=hours), request_id=1)]],
     )
-    matches = rows_of(traffic.request_matches(warehouse), "request_id", "response_id", "latency_ms")
+    matches = rows_of(views.read_view(warehouse, views.REQUEST_MATCHES), "request_id", "response_id", "latency_ms")
     assert matches == [(1, 12, 0), (2, 10, 600_000), (3, None, None)]
 
 

@@ -5,11 +5,9 @@ import dataclasses
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StructField
 
-from strata.jobs import maintenance
 from strata.session import small_frame
-from strata.sources import files
 from strata.sources.merges import insert_missing, upsert
 from strata.sources.tables import Table
 from strata.sources.warehouse import MissingTable
@@ -37,7 +35,7 @@ def test_a_table_is_partitioned_in_the_catalog_and_found_again_from_its_files(sp
     entries = spark.catalog.listTables(f"{warehouse.prefix}silver")
     [stored] = [entry for entry in entries if entry.tableType == "EXTERNAL"]
     columns = spark.catalog.listColumns(f"{stored.database}.{stored.name}")
-    assert [column.name for column in columns if column.isPartition] == ["write_id", "day"]
+    assert [column.name for column in columns if column.isPartition] == ["day"]
     unknown_to_catalog = dataclasses.replace(warehouse, prefix=f"again_{warehouse.prefix}")
     assert levels(spark.table(unknown_to_catalog.qualified_name(STOCK))) == [(1, 5), (2, 6), (3, 7)]
 
@@ -51,30 +49,12 @@ def test_a_failed_rebuild_leaves_the_table_as_it_was(spark, warehouse, stock):
     assert len(warehouse.history(STOCK)) == 1
 
 
-def test_a_merge_that_dies_after_writing_its_files_changes_nothing_and_can_be_repeated(warehouse, stock, monkeypatch):
-    def die(*_):
-        raise OSError("storage went away")
-
+def test_an_overwrite_that_fails_while_writing_changes_nothing(spark, warehouse, stock):
     warehouse.replace(STOCK, stock((1, 5, 0), (2, 6, 1)))
-    corrections = stock((1, 7, 0), (2, 8, 1))
-    with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(files.Journal, "add", die)
-        upsert(warehouse, STOCK, corrections, ["level"])
+    failing = spark.range(9).selectExpr("int(id)", "int(1 / (id - 8)) AS level", f"DATE '{week(0)}' AS day")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        warehouse.overwrite_partitions(dataclasses.replace(STOCK, rebalance=False), failing, [week(1)])
     assert levels(warehouse.read(STOCK)) == [(1, 5), (2, 6)]
-    upsert(warehouse, STOCK, corrections, ["level"])
-    assert levels(warehouse.read(STOCK)) == [(1, 7), (2, 8)]
-
-
-def test_every_kind_of_write_is_a_version_with_its_true_row_count(warehouse, stock):
-    warehouse.replace(STOCK, stock((1, 5, 0), (2, 6, 1)))
-    warehouse.append(STOCK, stock((3, 7, 1)))
-    warehouse.append(STOCK, stock())
-    warehouse.overwrite_partitions(STOCK, stock(), [week(1)])
-    warehouse.restore(STOCK, warehouse.version(STOCK, 2))
-    history = warehouse.history(STOCK)
-    assert [version.operation for version in history] == ["replace", "append", "overwrite", "restore"]
-    assert [version.n_rows for version in history] == [2, 3, 1, 3]
-    assert [warehouse.read_version(STOCK, version).count() for version in history] == [2, 3, 1, 3]
 
 
 def test_earlier_builds_are_read_by_version_and_time(warehouse, stock):
@@ -83,7 +63,7 @@ def test_earlier_builds_are_read_by_version_and_time(warehouse, stock):
     warehouse.replace(STOCK, stock(), at(days=4))
     assert [(version.version_no, version.n_rows) for version in warehouse.history(STOCK)] == [(1, 2), (2, 1), (3, 0)]
     assert levels(warehouse.read(STOCK)) == []
-    assert levels(warehouse.read_version(STOCK, warehouse.version(STOCK, 1))) == [(1, 5), (2, 6)]
+    assert levels(warehouse.read(STOCK, version=warehouse.version(STOCK, 1))) == [(1, 5), (2, 6)]
     assert [warehouse.version(STOCK, as_of=at(days=day)).version_no for day in range(6)] == [1, 1, 2, 2, 3, 3]
     for unknown in ({"version_no": 0}, {"version_no": 4}, {"as_of": at(microseconds=-1)}):
         with pytest.raises(MissingTable):
@@ -95,7 +75,7 @@ def test_overwriting_partitions_empties_those_without_rows_and_spares_the_rest(w
     untouched = live_files(warehouse, STOCK, week(2))
     warehouse.overwrite_partitions(STOCK, stock((4, 8, 0)), [week(0), week(1), week(7)])
     assert levels(warehouse.read(STOCK)) == [(3, 7), (4, 8)]
-    assert levels(warehouse.read_version(STOCK, warehouse.version(STOCK))) == [(3, 7), (4, 8)]
+    assert levels(warehouse.read(STOCK, version=warehouse.version(STOCK))) == [(3, 7), (4, 8)]
     assert live_files(warehouse, STOCK, week(2)) == untouched
 
 
@@ -105,7 +85,7 @@ def test_adding_a_column_rewrites_no_file(warehouse, stock):
     wider = stock((2, 6, 0)).withColumn("margin", F.lit(0.5))
     with pytest.raises(ValueError, match="margin"):
         warehouse.append(STOCK, wider)
-    warehouse.add_column(STOCK, "margin", DoubleType())
+    warehouse.add_columns(STOCK, StructField("margin", DoubleType()))
     warehouse.append(STOCK, wider)
     warehouse.append(STOCK, stock((3, 7, 1)))
     assert rows_of(warehouse.read(STOCK), "id", "margin") == [(1, None), (2, 0.5), (3, None)]
@@ -121,9 +101,10 @@ def test_a_branch_starts_from_main_and_never_changes_it(warehouse, stock):
     assert levels(warehouse.read(STOCK)) == [(1, 5)]
 
 
-def test_a_branch_stores_and_publishes_only_the_partitions_it_changes(spark, warehouse, stock):
+def test_publishing_a_branch_copies_no_file(spark, warehouse, stock):
     warehouse.replace(STOCK, stock((1, 5, 0), (2, 6, 1), (3, 7, 2)))
-    untouched = data_files(warehouse.root, f"day={week(0)}/*.parquet")
+    mains_folder = warehouse.table_folder(STOCK)
+    untouched = data_files(mains_folder)
     work = warehouse.on_branch("work")
     work.append(STOCK, stock((4, 8, 1), (5, 9, 3)))
     work.overwrite_partitions(STOCK, stock(), [week(2)])
@@ -133,20 +114,20 @@ def test_a_branch_stores_and_publishes_only_the_partitions_it_changes(spark, war
     assert levels(warehouse.read(STOCK)) == [(1, 5), (2, 6), (3, 7)]
 
     before_publishing = data_files(warehouse.root)
-    warehouse.restore(STOCK, work.version(STOCK))
+    warehouse.commit(STOCK, work.version(STOCK))
     assert data_files(warehouse.root) == before_publishing
     assert levels(warehouse.read(STOCK)) == levels(spark.table(warehouse.qualified_name(STOCK))) == changed
-    assert data_files(warehouse.root, f"day={week(0)}/*.parquet") == untouched
+    assert data_files(mains_folder) == untouched
 
 
 def test_a_column_added_on_a_branch_reaches_main_when_published(spark, warehouse, stock):
     warehouse.replace(STOCK, stock((1, 5, 0)))
     work = warehouse.on_branch("work")
-    work.add_column(STOCK, "margin", DoubleType())
+    work.add_columns(STOCK, StructField("margin", DoubleType()))
     work.append(STOCK, stock((2, 6, 1)).withColumn("margin", F.lit(0.5)))
     assert rows_of(spark.table(work.qualified_name(STOCK)), "id", "margin") == [(1, None), (2, 0.5)]
     assert "margin" not in warehouse.read(STOCK).columns
-    warehouse.restore(STOCK, work.version(STOCK))
+    warehouse.commit(STOCK, work.version(STOCK))
     assert rows_of(warehouse.read(STOCK), "id", "margin") == [(1, None), (2, 0.5)]
 
 
@@ -158,14 +139,6 @@ def test_a_rebuild_on_a_branch_no_longer_shows_mains_partitions(spark, warehouse
     assert levels(work.read(STOCK)) == levels(spark.table(work.qualified_name(STOCK))) == [(3, 7)]
 
 
-def test_of_two_writers_of_one_history_line_the_second_fails(spark, tmp_path):
-    journal = files.Journal(spark, str(tmp_path / "history"))
-    journal.add(1, {"by": "first"})
-    with pytest.raises(FileExistsError):
-        journal.add(1, {"by": "second"})
-    assert journal.entries() == [{"by": "first"}]
-
-
 @pytest.mark.parametrize("name", ["", "../main", "Work", "7", "a; DROP TABLE b"])
 def test_unsafe_branch_names_are_refused(warehouse, name):
     with pytest.raises(ValueError):
@@ -187,38 +160,27 @@ def test_insert_missing_matches_null_keys_and_keeps_stored_values(warehouse, sto
     assert levels(warehouse.read(STOCK)) == [(None, 1), (1, 1), (1, 2)]
 
 
-def test_compaction_gathers_only_the_partitions_that_are_spread_out(warehouse, stock):
-    warehouse.replace(STOCK, stock((1, 5, 0), (2, 6, 1)))
-    warehouse.append(STOCK, stock((3, 7, 1)))
-    assert [maintenance.compact(warehouse, STOCK) for _ in range(2)] == [2, 0]
-    assert levels(warehouse.read(STOCK)) == [(1, 5), (2, 6), (3, 7)]
-    assert len(warehouse.read(STOCK).inputFiles()) == 2
+def test_an_upsert_rewrites_only_the_partitions_in_which_a_row_wins(warehouse, stock):
+    warehouse.replace(STOCK, stock((1, 5, 0), (None, 5, 0), (2, 6, 1)))
+    outranked = live_files(warehouse, STOCK, week(0))
+    upsert(warehouse, STOCK, stock((1, 5, 0), (None, 4, 0), (2, 7, 1)), ["level"])
+    assert levels(warehouse.read(STOCK)) == [(None, 5), (1, 5), (2, 7)]
+    assert live_files(warehouse, STOCK, week(0)) == outranked
 
 
-def test_compaction_leaves_a_large_folder_alone(spark, warehouse):
-    numbers = Table("ops", "numbers")
-    for start, end in ((0, 10_000), (10_000, 10_001), (10_001, 10_003)):
-        warehouse.append(numbers, spark.range(start, end, numPartitions=1))
-    assert maintenance.compact(warehouse, numbers, min_folders=4) == 0
-    assert maintenance.compact(warehouse, numbers) == 3
-    assert rows_of(warehouse.read(numbers)) == [(id,) for id in range(10_003)]
-    assert warehouse.count(numbers) == 10_003
-
-
-def test_a_folder_is_superseded_only_once_no_branch_and_no_recent_version_uses_it(warehouse, stock):
-    warehouse.replace(STOCK, stock((1, 5, 0), (2, 6, 1)), at(days=0))
-    [replaced] = warehouse.version(STOCK).folders_of([week(1)])
-    warehouse.on_branch("work").overwrite_partitions(STOCK, stock((2, 7, 1)))
-    warehouse.replace(STOCK, stock((3, 8, 0)), at(days=2))
-    assert maintenance.superseded_folders(warehouse, STOCK, keep_since=at(days=1)) == []
-    superseded = maintenance.superseded_folders(warehouse, STOCK, keep_since=at(days=99_999))
-    assert superseded == [f"{warehouse.table_folder(STOCK)}/{replaced}"]
+def test_many_upserts_leave_no_more_files_than_one(spark, warehouse, stock):
+    warehouse.replace(STOCK, stock((1, 0, 0), (2, 0, 1)))
+    sizes = []
+    for level in range(1, 9):
+        upsert(warehouse, STOCK, stock((1, level, 0)), ["level"])
+        sizes.append(len(data_files(warehouse.root, "*")))
+    assert len(set(sizes)) == len(warehouse.history(STOCK)) == 1
+    assert levels(spark.table(warehouse.qualified_name(STOCK))) == [(1, 8), (2, 0)]
 
 
-def test_a_published_branch_does_not_hold_on_to_its_folders(warehouse, stock):
+def test_a_published_branch_no_longer_writes_to_the_folder_it_gave_to_main(warehouse, stock):
     work = warehouse.on_branch("work")
     work.replace(STOCK, stock((1, 5, 0)))
-    warehouse.restore(STOCK, work.version(STOCK))
-    assert maintenance.superseded_folders(warehouse, STOCK, keep_since=at(days=99_999)) == []
-    warehouse.replace(STOCK, stock((1, 6, 0)))
-    assert len(maintenance.superseded_folders(warehouse, STOCK, keep_since=at(days=99_999))) == 1
+    warehouse.commit(STOCK, work.version(STOCK))
+    work.append(STOCK, stock((2, 6, 0)))
+    assert (levels(warehouse.read(STOCK)), levels(work.read(STOCK))) == ([(1, 5)], [(1, 5), (2, 6)])
