@@ -19,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.expressions import indices, let, text_key, text_or_empty
+from strata.functions.arrays import let
+from strata.llm.expressions import indices, text_key, text_or_empty
 from strata.llm.sieve import narrowed, with_details
 from strata.llm.steps import stored_steps
 from strata.operators.joins import lookup

@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from strata.llm.expressions import let, running
+from strata.functions.arrays import let
+from strata.llm.expressions import running
 
 SPANS_TYPE = "array<struct<start: int, end: int, kind: string, value: string>>"
 _BYTE = r"0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"

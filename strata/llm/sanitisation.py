@@ -16,7 +16,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.expressions import indices, let, running, text_key, text_or_empty
+from strata.functions.arrays import let
+from strata.llm.expressions import indices, running, text_key, text_or_empty
 from strata.llm.personal_data import KINDS, SPANS_TYPE, Kind, match_spans, personal_spans
 from strata.llm.sieve import narrowed, with_details
 from strata.llm.steps import stored_steps
