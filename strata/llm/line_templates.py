@@ -50,11 +50,12 @@ class TemplateRules:
 
 
 def without_recurring_lines(
-    docs: DataFrame, rules: TemplateRules = TemplateRules(), dropped_column: str | None = None
+    docs: DataFrame, rules: TemplateRules = TemplateRules(), dropped_column: str | None = None, keep_emptied: bool = True
 ) -> DataFrame:
     """All rows and columns of `docs`, with the lines of recurring templates taken out of `text`.
 
-    Lines end at line feeds. `dropped_column`, if given, is set to the numbers of a text's dropped lines, from 0.
+    Lines end at line feeds. `dropped_column`, if given, is set to the numbers of a text's dropped lines, from 0. Without
+    `keep_emptied`, a row goes if dropping its lines leaves only white space.
 
     A null or empty text stays as it is, and a text that loses all its lines becomes empty. Texts and lines may have any
     length. Copies of a whole text count once and are all treated alike, so repeated rows make no line recur. A tie for
@@ -75,7 +76,10 @@ def without_recurring_lines(
         text = F.when(found.isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), remaining))
         return {"text": text} | ({dropped_column: F.coalesce(found["dropped"], F.array())} if dropped_column else {})
 
-    return with_details(docs, text_key(), drops, changed)
+    def has_content(found: Column) -> Column:
+        return F.lit(keep_emptied) | found.isNull() | changed(found)["text"].rlike(r"\S")
+
+    return with_details(docs, text_key(), drops, changed, has_content)
 
 
 def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:

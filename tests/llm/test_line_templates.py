@@ -62,6 +62,7 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     cleaned = without_recurring_lines(docs)
     assert cleaned.columns == docs.columns
     assert rows_of(cleaned, "doc_id", "text") == [(None, "b"), (3, texts[0]), (3, texts[0]), (4, None), (4, "")]
+    assert without_recurring_lines(docs, keep_emptied=False).where("doc_id = 4").select("text").collect() == [(None,)]
 
 
 def test_an_empty_table_stays_empty(spark):
