@@ -34,8 +34,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 @corpus_job
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take recurring lines out of the texts, and bring `n_chars` up to date. Every row stays, a null text as null."""
-    cleaned = without_recurring_lines(docs)
+    """Take recurring lines out, and bring `n_chars` up to date. A text with nothing else goes; a null or empty one stays."""
+    cleaned = without_recurring_lines(docs, keep_emptied=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
