@@ -138,7 +138,7 @@ def run_backfill(spark: SparkSession, options: Namespace) -> None:
 def history(spark: SparkSession, options: Namespace) -> None:
     """List a table's versions."""
     for version in _warehouse(spark, options).history(options.table):
-        print(f"{version.version_no}: {version.n_rows} rows after {version.operation} at {version.committed_at}")
+        print(f"{version.version_no}: {version.n_rows} rows in {version.build} at {version.committed_at}")
 
 
 def read(spark: SparkSession, options: Namespace) -> None:
