@@ -46,7 +46,8 @@ def line_amount(quantity: str, price: str) -> Column:
     """
     is_ordinary, millionths = _ordinary_product(quantity, price)
     rounded = f"double(try_cast({_spelled_product(quantity, price)} AS decimal(38,2)))"
-    return F.expr(f"if({is_ordinary}, {_nearest(millionths, '10000')} / 100, coalesce({rounded}, ({quantity}) * ({price})))")
+    otherwise = f"coalesce({rounded}, ({quantity}) * ({price}))"
+    return F.expr(f"if({is_ordinary}, {_nearest(millionths, '10000')} / 100, {otherwise})")
 
 
 def summands(amount: str) -> dict[str, Column]:
@@ -82,7 +83,7 @@ def mean(value: str) -> Column:
     """Aggregate: the rounded mean of the values that are neither null nor infinite nor NaN."""
     finite = f"if(abs({value}) < double('inf'), {value}, NULL)"
     exact = f"try_sum(try_cast({finite} AS {_AMOUNT_TYPE}))"
-    # Sums whose means lie half-way are whole thousandths, so cutting there changes no result and frees digits to divide.
+    # A sum whose mean lies half-way is whole thousandths, so cutting there changes no result. Dividing needs the room.
     cut = f"if({exact} < 0, ceil({exact}, 3), floor({exact}, 3))"
     rounded = f"double(round({cut} / nullifzero(count({finite})), 2))"
     return F.expr(f"if(sum(abs({finite})) < 1e19, {rounded}, avg({finite}))")
@@ -112,7 +113,7 @@ def _ordinary_product(quantity: str, price: str) -> tuple[str, str]:
 
 
 def _spelled_product(quantity: str, price: str) -> str:
-    """The exact product as text. A price prints at most 18 digits and a quantity 19, so their digits can be multiplied."""
+    """The exact product as text. A price prints at most 18 digits and a quantity 19, which a decimal can multiply."""
     significand = f"substring_index(string(double({price})), 'E', 1)"
     exponent = f"zeroifnull(try_cast(split_part(string(double({price})), 'E', 2) AS int))"
     digits = f"try_cast(replace({significand}, '.') AS decimal(18,0)) * cast({quantity} AS decimal(19,0))"
@@ -144,7 +145,7 @@ def _nearest(numerator: str, denominator: str) -> str:
 
 
 def _hundredths(numerator: str, denominator: str) -> str:
-    """A hundredth of the integer nearest to a ratio of wide integers. The remainder goes first, so the division is exact."""
+    """A hundredth of the integer nearest to a ratio of wide integers. Without its remainder, the division is exact."""
     dividend, divisor = f"(abs({numerator}) * 2 + abs({denominator}))", f"(abs(nullifzero({denominator})) * 2)"
     nearest = f"cast(({dividend} - {dividend} % {divisor}) / {divisor} AS decimal(34,0))"
     return f"(double({nearest} * 0.01) * sign({numerator}) * sign({denominator}) + 0D)"

@@ -95,7 +95,7 @@ def unloaded_files(warehouse: Warehouse, table: Table, listing: DataFrame) -> Da
 def load_objects(
     warehouse: Warehouse, domain: str, objects: DataFrame, batch_id: str, run_time: datetime | None = None
 ) -> LoadReport:
-    """Insert the unseen records of a domain's objects, and set the keys of unreadable ones aside. Leaves `n_stored` 0."""
+    """Insert the unseen records of a domain's objects, and set unreadable ones aside. Does not count `n_stored`."""
     table = tables.BRONZE[domain]
     stored_columns = warehouse.version(table).schema if warehouse.exists(table) else ()
     rows = bronze.declared_records(objects, domain, batch_id, run_time or datetime.now(timezone.utc), stored_columns)

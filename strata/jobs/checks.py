@@ -70,14 +70,18 @@ def batch_totals(warehouse: Warehouse, batch_id: str) -> DataFrame:
             "n_inserted": warehouse.read(table).where(F.col("batch_id") == batch_id),
             "n_silver": warehouse.read(tables.BY_NAME[f"silver.{domain}"]),
         }
-        parts += [rows.select(F.lit(domain).alias("source_domain"), F.lit(1).alias(name)) for name, rows in counted.items()]
+        parts += [rows.selectExpr(f"'{domain}' AS source_domain", f"1 AS {name}") for name, rows in counted.items()]
     (revenue,) = warehouse.read(tables.FACT).agg(F.zeroifnull(money.total("line_revenue"))).first()
     counts = [F.count(name).alias(name) for name in ("n_files", "n_inserted", "n_silver")]
-    return union_all(parts).groupBy("source_domain").agg(F.lit(batch_id).alias("batch_id"), *counts, F.lit(revenue).alias("revenue"))
+    totals = union_all(parts).groupBy("source_domain", F.lit(batch_id).alias("batch_id")).agg(*counts)
+    return totals.withColumn("revenue", F.lit(revenue))
 
 
 def snapshot_totals(warehouse: Warehouse, undated: date) -> DataFrame:
-    """Per snapshot, its loaded files, its rows in Bronze and Silver, and its sales. Files without a date count as `undated`."""
+    """Per snapshot, its loaded files, its rows in Bronze and Silver, and its sales.
+
+    `undated` is the snapshot that the loads gave to files whose key has no date.
+    """
     day = F.coalesce(key_day(), F.lit(undated)).alias("snapshot_date")
     parts = [warehouse.read(tables.FACT).select("snapshot_date", "quantity", "line_revenue")]
     for domain, table in tables.BRONZE.items():
@@ -86,13 +90,19 @@ def snapshot_totals(warehouse: Warehouse, undated: date) -> DataFrame:
             warehouse.read(table).selectExpr("snapshot_date", "1 AS n_records"),
             warehouse.read(tables.BY_NAME[f"silver.{domain}"]).selectExpr("snapshot_date", f"1 AS n_{domain}"),
         ]
-    counts = [F.count(f"n_{name}").alias(f"n_{name}") for name in ("files", "records", *tables.BRONZE)]
-    sales = F.zeroifnull(F.sum("quantity")).alias("units_sold"), F.zeroifnull(money.total("line_revenue")).alias("revenue")
-    return union_all(parts).groupBy("snapshot_date").agg(*counts, *sales)
+    return (
+        union_all(parts)
+        .groupBy("snapshot_date")
+        .agg(
+            *[F.count(f"n_{name}").alias(f"n_{name}") for name in ("files", "records", *tables.BRONZE)],
+            F.zeroifnull(F.sum("quantity")).alias("units_sold"),
+            F.zeroifnull(money.total("line_revenue")).alias("revenue"),
+        )
+    )
 
 
 def price_corrections(warehouse: Warehouse, earlier_products: DataFrame) -> DataFrame:
-    """Each Silver product's price beside that in an earlier copy of the table, with its source, versions and revenue."""
+    """Each Silver product's price beside that in an earlier copy of the table, with its source, versions and sales."""
     key = list(tables.PRODUCTS.key)
     delivered = warehouse.read(tables.BRONZE["products"]).withColumnRenamed("id", "product_id")
     sold = warehouse.read(tables.FACT).groupBy(key).agg(money.total("line_revenue").alias("revenue"))
@@ -102,5 +112,6 @@ def price_corrections(warehouse: Warehouse, earlier_products: DataFrame) -> Data
         .join(delivered.groupBy(key).agg(F.count("*").alias("n_versions")), key)
         .join(earlier_products.selectExpr(*key, "price AS previous_price"), key, "left")
         .join(sold, key, "left")
-        .selectExpr(*key, "source_file", "batch_id", "previous_price", "price", "n_versions", "zeroifnull(revenue) AS revenue")
+        .select(*key, "source_file", "batch_id", "previous_price", "price", "n_versions", "revenue")
+        .fillna({"revenue": 0})
     )

@@ -36,7 +36,8 @@ def catch_up(warehouse: Warehouse) -> None:
             (tables.DIM_PRODUCTS, gold.dim_products(products), product_days),
             (tables.PRICE_HISTORY, gold.product_price_history(products), product_days),
         ]
-        run_concurrently(warehouse.spark, [partial(_update, warehouse, table, rows) for table, rows, due in updates if due])
+        steps = [partial(_update, warehouse, table, rows) for table, rows, changed in updates if changed]
+        run_concurrently(warehouse.spark, steps)
 
         months = set(map(month_text, cart_days))
         others = set(warehouse.partitions(tables.FACT)) - months
@@ -49,7 +50,7 @@ def catch_up(warehouse: Warehouse) -> None:
 
 
 def rebuild(warehouse: Warehouse) -> dict[str, int]:
-    """Replace all six Gold tables and return their row counts. Each keeps its old rows until its new ones are complete."""
+    """Replace all six Gold tables and return their row counts. Each keeps its old rows until the new are complete."""
     products = warehouse.read(tables.PRODUCTS)
     counts = {}
 

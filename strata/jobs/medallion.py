@@ -42,11 +42,12 @@ def run(
     run_time: datetime | None = None,
     should_stop: Callable[[str], bool] = lambda step: False,
 ) -> dict[str, int]:
-    """Load everything in the raw zone and return the row count of each table. Unless given one, it makes its `batch_id`.
+    """Load everything in the raw zone and return the row count of each table.
 
-    Layers follow one another, and the domains of a layer load side by side. `should_stop` is asked before
-    each step (`bronze.<domain>`, `silver.<domain>`, `gold`). If it says yes, the steps under way finish
-    and `RunStopped` is raised, which lets a run end cleanly ahead of a maintenance window.
+    Unless it is given one, the run makes its own `batch_id`. Layers follow one another, and the domains of a layer load
+    side by side. `should_stop` is asked before each step (`bronze.<domain>`, `silver.<domain>`, `gold`). If it says
+    yes, the steps under way finish and `RunStopped` is raised, which lets a run end cleanly ahead of a maintenance
+    window.
     """
     run_time = run_time or datetime.now(timezone.utc)
     batch_id = batch_id or new_batch_id(run_time)
@@ -71,8 +72,10 @@ def run(
     return counts
 
 
-def poll(zone: RawZone, warehouse: Warehouse, batch_id: str | None = None, run_time: datetime | None = None) -> str | None:
-    """`run` if some domain has files that are not loaded, or if the last poll's run did not finish. Returns its batch id."""
+def poll(
+    zone: RawZone, warehouse: Warehouse, batch_id: str | None = None, run_time: datetime | None = None
+) -> str | None:
+    """`run` if there are files to load, or if the last poll's run did not finish. Returns the run's batch id."""
     run_time = run_time or datetime.now(timezone.utc)
     last_run = warehouse.folder("last_poll.json")
     with scratch_scope(warehouse.spark):
@@ -92,7 +95,11 @@ def poll(zone: RawZone, warehouse: Warehouse, batch_id: str | None = None, run_t
 
 
 def land_and_run(
-    responses: DataFrame, zone: RawZone, warehouse: Warehouse, batch_id: str | None = None, run_time: datetime | None = None
+    responses: DataFrame,
+    zone: RawZone,
+    warehouse: Warehouse,
+    batch_id: str | None = None,
+    run_time: datetime | None = None,
 ) -> dict[str, int]:
     """Check API responses and land the new payloads as files, and then `run`. A repeat lands and loads nothing."""
     with scratch_scope(warehouse.spark):

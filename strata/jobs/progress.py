@@ -1,4 +1,4 @@
-"""Remembering which partitions of its inputs a table reflects, so that a weekly run costs a week and not all history."""
+"""Remembering which partitions of its inputs a table reflects, so that a weekly run costs a week, not all history."""
 
 from __future__ import annotations
 

@@ -1,7 +1,7 @@
 """Write, audit, publish: a load goes to a work branch, and reaches main only if it passes there.
 
-Publishing points main at the branch's folder of every table that the branch has written, and copies no data. The list of
-loaded files is one of those tables, so main's next load reads again whatever main had loaded in the meantime.
+Publishing points main at the branch's folder of every table that the branch has written, and copies no data. The list
+of loaded files is one of those tables, so main's next load reads again whatever main had loaded in the meantime.
 """
 
 from __future__ import annotations

@@ -69,10 +69,10 @@ def quarantine(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> int:
 def catch_up_quarantine(warehouse: Warehouse) -> int:
     """`quarantine` what Bronze has gained since the last call."""
     with ExitStack() as progress:
-        raw = {
-            domain: warehouse.read(table, progress.enter_context(changed_partitions(warehouse, table, tables.QUARANTINE)))
-            for domain, table in tables.BRONZE.items()
-        }
+        raw = {}
+        for domain, table in tables.BRONZE.items():
+            snapshots = progress.enter_context(changed_partitions(warehouse, table, tables.QUARANTINE))
+            raw[domain] = warehouse.read(table, snapshots)
         return quarantine(warehouse, raw)
 
 

@@ -59,7 +59,8 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
     members. Its other groups are ORed together as bitmaps over densely numbered nodes, and masked by the largest.
     """
     numbers = materialized(rank_by(members.select("node").distinct(), "number", F.col("node")))
-    listed = lookup(members, numbers, ["node"]).groupBy("group").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
+    numbered = lookup(members, numbers, ["node"])
+    listed = numbered.groupBy("group").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
     groups = materialized(listed.select("numbers").distinct().withColumn("group", F.monotonically_increasing_id()))
     places = groups.selectExpr("group", "bigint(size(numbers)) AS size", "posexplode(numbers) AS (place, number)")
     largest = materialized(places.groupBy("number").agg(F.max(F.struct("size", "group")).alias("largest")))
@@ -118,7 +119,8 @@ def _reached_words(others: DataFrame, words: DataFrame) -> DataFrame:
         F.expr("collect_list(struct(number, largest.group AS base)) AS members")
     )
     tile = F.expr(f"(row_number() OVER (PARTITION BY group ORDER BY word) - 1) DIV {TILE_WIDTH}")
-    word_tiles = words.withColumn("column", tile).groupBy("group", "column").agg(F.expr("collect_list(struct(word, bits)) AS words"))
+    tiled = words.withColumn("column", tile)
+    word_tiles = tiled.groupBy("group", "column").agg(F.expr("collect_list(struct(word, bits)) AS words"))
     n_tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         member_tiles.join(word_tiles, "group")

@@ -52,7 +52,8 @@ def numbered(rows: DataFrame, order: Sequence[str], k: int | None = None) -> Dat
     if k is not None:
         return top_k(rows, order, k).withColumn("row_rank", F.col("row_rank").cast("bigint"))
     in_order = rows.sparkSession.sql(f"SELECT * FROM {{rows}} ORDER BY {', '.join(order)}", rows=rows)
-    placed = materialized(in_order.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    place = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    placed = materialized(in_order.withColumns(place))
     ranges = placed.groupBy("_range").agg(F.count("*").alias("_size"), F.max("_id").alias("_last_id"))
     shifts = ranges.selectExpr("_range", "sum(_size) OVER (ORDER BY _range) - _last_id AS _shift")
     return lookup(placed, shifts, ["_range"]).select(*rows.columns, F.expr("_id + _shift AS row_rank"))

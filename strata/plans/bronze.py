@@ -111,5 +111,11 @@ def first_deliveries(records: DataFrame, batch_id: str, run_time: datetime) -> D
     """Each record from its earliest file, tagged with its load. `stored_at` orders loads that share a `run_time`."""
     identified = records.withColumn("_identity", F.coalesce("record_hash", "source_file"))
     firsts = earliest_per(identified, ["_identity", "snapshot_date", "source_domain"], ["ingestion_ts", "source_file"])
-    tags = {"source_system": SOURCE_SYSTEM, "batch_id": batch_id, "loaded_at": run_time, "stored_at": F.current_timestamp()}
-    return firsts.drop("_identity").withColumns({name: F.lit(value) for name, value in tags.items()})
+    return firsts.drop("_identity").withColumns(
+        {
+            "source_system": F.lit(SOURCE_SYSTEM),
+            "batch_id": F.lit(batch_id),
+            "loaded_at": F.lit(run_time),
+            "stored_at": F.current_timestamp(),
+        }
+    )

@@ -111,7 +111,7 @@ def fact_cart_items(items: DataFrame, prices: DataFrame, user_dimension: DataFra
 
 
 def mispriced_months(fact: DataFrame, prices: DataFrame) -> DataFrame:
-    """The `snapshot_month` of stored lines whose product the `price_list` now gives another title, category or price."""
+    """The `snapshot_month` of stored lines that the `price_list` now gives another title, category or price."""
     sold = fact.select("snapshot_month", "snapshot_date", "product_id", *_SOLD_AS.values()).distinct()
     differs = " OR ".join(f"{_at_snapshot(name)} IS DISTINCT FROM {alias}" for name, alias in _SOLD_AS.items())
     return lookup(sold, prices, ["product_id"]).where(differs).select("snapshot_month")

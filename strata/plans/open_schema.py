@@ -1,8 +1,8 @@
 """Bronze rows of a domain that has no declared schema.
 
 The variant column `record` keeps every value as it was sent. Beside it, each field has a typed column. A column gets
-its type when the field is first seen, from the JSON type that most of its values have; a value that does not fit is null
-there, and is still in `record`. A column's comment names its field, which it need not spell the same.
+its type when the field is first seen, from the JSON type that most of its values have; a value that does not fit is
+null there, and is still in `record`. A column's comment names its field, which it need not spell the same.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Collection, Sequence
 from datetime import datetime
 from itertools import chain, count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -41,8 +41,8 @@ def open_records(objects: DataFrame, batch_id: str, run_time: datetime) -> DataF
 
     Records are the same if their values are: field order does not count, null equals missing, and 1 equals 1.0.
     """
-    records = json_records(objects, run_time)
-    return first_deliveries(records.withColumn("record_hash", F.sha2(canonical_json("record"), 256)), batch_id, run_time)
+    records = json_records(objects, run_time).withColumn("record_hash", F.sha2(canonical_json("record"), 256))
+    return first_deliveries(records, batch_id, run_time)
 
 
 def new_columns(records: DataFrame, known: Sequence[StructField]) -> list[StructField]:
@@ -66,9 +66,12 @@ def new_columns(records: DataFrame, known: Sequence[StructField]) -> list[Struct
 
 def with_columns(records: DataFrame, columns: Sequence[StructField]) -> DataFrame:
     """Add the typed value of each column's field."""
-    opened = records.withColumn("_fields", fields_of("record"))
-    typed = [typed_value(F.col("_fields")[_field_name(column)], column.dataType).alias(column.name, metadata=column.metadata) for column in columns]
-    return opened.select(*typed, *records.columns)
+
+    def typed(column: StructField) -> Column:
+        value = typed_value(F.col("_fields")[_field_name(column)], column.dataType)
+        return value.alias(column.name, metadata=column.metadata)
+
+    return records.withColumn("_fields", fields_of("record")).select(*map(typed, columns), *records.columns)
 
 
 def _field_name(column: StructField) -> str:

@@ -63,9 +63,8 @@ def promotions(items: DataFrame, products: DataFrame, min_discount_pct: float =
     )
     # In doubles, 8.55 is a little more than 95% of 9.
     share = 1 - Fraction(str(min_discount_pct)) / 100
-    is_discounted = F.coalesce(
-        money.exact_product(f"{share.denominator}", "offer_price") <= money.exact_product(f"{share.numerator}", "regular_price"),
-        F.col("offer_price") <= F.col("regular_price") * float(share),
-    )
+    offered = money.exact_product(str(share.denominator), "offer_price")
+    allowed = money.exact_product(str(share.numerator), "regular_price")
+    is_discounted = F.coalesce(offered <= allowed, F.col("offer_price") <= F.col("regular_price") * float(share))
     is_offer = is_discounted & (F.col("regular_price") > 0) & (F.col("later_price") >= F.col("regular_price"))
     return compared.where(is_offer).drop("later_price")

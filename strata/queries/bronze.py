@@ -47,7 +47,7 @@ def bronze_ingest_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @entry_point
 def bronze_ingest_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every domain without a declared schema; each record comes back typed, under its table's name, and as JSON."""
+    """Load every domain without a declared schema, and return each record both as JSON and typed by its table."""
     warehouse, zone = Warehouse.scratch(spark), scratch_zone(spark)
     zone.put(read_table(spark, data_dir, "landing_objects"))
     nothing, typed = _no_open_records(spark), []
@@ -73,7 +73,8 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str, cutoff: datetime
     bronze_job.ingest_open(warehouse, zone, batch_id="2", run_time=RUN_TIME)
 
     nothing = _no_open_records(spark)
-    stored = [warehouse.read(table).select(nothing.columns) for table in map(open_records, DOMAINS) if warehouse.exists(table)]
+    loaded = filter(warehouse.exists, map(open_records, DOMAINS))
+    stored = [warehouse.read(table).select(nothing.columns) for table in loaded]
     followed = DataType.fromDDL(_FOLLOWED_FIELDS)
     n_fields = F.size(F.map_filter(fields_of("record"), lambda _, value: ~F.is_variant_null(value)))
     return open_schema.with_columns(union_all([nothing, *stored]), followed.fields).select(

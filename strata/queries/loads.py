@@ -70,15 +70,15 @@ def medallion_scheduled_loads(spark: SparkSession, data_dir: str, polls: Sequenc
         with suppress(IncompleteRawZone):
             if batch_id := medallion.poll(zone, warehouse, run_time=run_at):
                 runs += [(run_at, *domain) for domain in checks.batch_totals(warehouse, batch_id).collect()]
-    counts = "n_files bigint, n_inserted bigint, n_silver bigint"
-    return small_frame(spark, runs, f"run_at timestamp, source_domain string, batch_id string, {counts}, revenue double")
+    totals = "n_files bigint, n_inserted bigint, n_silver bigint, revenue double"
+    return small_frame(spark, runs, f"run_at timestamp, source_domain string, batch_id string, {totals}")
 
 
 @entry_point
 def ingest_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the API responses, load the files through all layers, and give control totals per snapshot."""
-    warehouse = Warehouse.scratch(spark)
-    medallion.land_and_run(read_table(spark, data_dir, "api_responses"), scratch_zone(spark), warehouse, run_time=RUN_TIME)
+    warehouse, responses = Warehouse.scratch(spark), read_table(spark, data_dir, "api_responses")
+    medallion.land_and_run(responses, scratch_zone(spark), warehouse, run_time=RUN_TIME)
     return checks.snapshot_totals(warehouse, RUN_TIME.date())
 
 

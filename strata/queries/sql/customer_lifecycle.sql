@@ -13,7 +13,8 @@ WITH active AS (
     EXCEPT
     SELECT user_id, month FROM active
 ), calendar AS (
-    SELECT unnest(generate_series(date_trunc('month', min(snapshot_date)), max(snapshot_date), INTERVAL 1 MONTH)) AS month
+    SELECT unnest(generate_series(date_trunc('month', min(snapshot_date)), max(snapshot_date), INTERVAL 1 MONTH))
+        AS month
     FROM silver_cart_items
 )
 SELECT

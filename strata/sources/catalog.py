@@ -14,12 +14,14 @@ def create_namespace(spark: SparkSession, name: str, folder: str) -> None:
 
 
 def create_table(spark: SparkSession, name: str, columns: str, partition_by: str | None, folder: str) -> None:
-    """Declare a folder of Parquet files as an external table, in which an overwrite replaces only its own partitions."""
-    # An entry from before a column was added must go. It is external, so its files stay.
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Declare a folder of Parquet files as an external table, in which an overwrite replaces single partitions."""
+    partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+    if spark.catalog.tableExists(name):
+        # The entry is from before a column was added. It is external, so its files stay.
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
-        f"{f'PARTITIONED BY ({partition_by})' if partition_by else ''} LOCATION {_literal(files.absolute_path(spark, folder))}"
+        f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} "
+        f"LOCATION {_literal(files.absolute_path(spark, folder))}"
     )
     if partition_by and (values := [child.partition("=")[2] for child in files.list_names(spark, folder)]):
         clauses = " ".join(f"PARTITION ({partition_by} = {_literal(value)})" for value in values)

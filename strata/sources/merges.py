@@ -19,7 +19,11 @@ from strata.sources.warehouse import Warehouse, partitions_of
 
 
 def insert_missing(
-    warehouse: Warehouse, table: Table, rows: DataFrame, partitions: Collection | None = None, near: Column | None = None
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    partitions: Collection | None = None,
+    near: Column | None = None,
 ) -> int:
     """Append the rows whose key is not stored yet, and return their number. Stored rows never change.
 

@@ -138,7 +138,8 @@ class RawZone:
 
     def read_paths(self, paths: Collection[str]) -> DataFrame:
         """Like `read`, for some files or folders below the root. It leaves out the `empty_objects`."""
-        return self._keyed(self.spark.read.format("text").load([f"{self.root}/{path}" for path in paths], **_JSON_FILES))
+        located = [f"{self.root}/{path}" for path in paths]
+        return self._keyed(self.spark.read.format("text").load(located, **_JSON_FILES))
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """Like `read`, as a stream that delivers each file once. It leaves out the `empty_objects`."""

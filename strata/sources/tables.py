@@ -91,7 +91,8 @@ BY_NAME = {str(table): table for table in ALL}
 def open_records(domain: str) -> Table:
     """The Bronze table of a domain that is loaded without a schema. A checksum keeps odd names apart."""
     name = re.sub("[^a-z0-9]", "_", domain.lower())
-    return Table.named(f"bronze.{name}_open" if name == domain else f"bronze.{name}_{zlib.crc32(domain.encode()):x}_open")
+    checksum = "" if name == domain else f"_{zlib.crc32(domain.encode()):x}"
+    return Table.named(f"bronze.{name}{checksum}_open")
 
 
 def loaded_files(bronze: Table) -> Table:

@@ -95,7 +95,8 @@ class Warehouse:
 
     def written_tables(self) -> list[Table]:
         """The tables that this very branch has written."""
-        return [Table.named(name.removesuffix(".json")) for name in files.list_names(self.spark, self.folder("history"))]
+        histories = files.list_names(self.spark, self.folder("history"))
+        return [Table.named(name.removesuffix(".json")) for name in histories]
 
     def owns(self, table: Table) -> bool:
         """Whether this branch may change the table's folder. A work branch may not change one that main has had."""
@@ -185,9 +186,9 @@ class Warehouse:
         name, version = self._sql_name(table), self.version(table)
         state = f"{version.build} with {len(version.schema)} columns"
         if catalog.comment_of(self.spark, name) != state:
-            stored = f"{name}__{version.build}"
+            stored, folder = f"{name}__{version.build}", self.table_folder(table, version)
             self._create_namespace(table)
-            catalog.create_table(self.spark, stored, version.columns, table.partition_by, self.table_folder(table, version))
+            catalog.create_table(self.spark, stored, version.columns, table.partition_by, folder)
             columns = ", ".join(map(catalog.identifier, version.schema.names))
             catalog.create_view(self.spark, name, f"SELECT {columns} FROM {stored}", comment=state)
         return name

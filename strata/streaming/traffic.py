@@ -105,7 +105,8 @@ def start_request_matching(
     def store(batch: DataFrame, _: int) -> None:
         with scratch_scope(warehouse.spark):
             at = F.unix_micros("happened_at")
-            arrived, seen = materialized_with(batch.distinct(), first=F.min(at), last=F.max(at), days=F.collect_set("day"))
+            figures = {"first": F.min(at), "last": F.max(at), "days": F.collect_set("day")}
+            arrived, seen = materialized_with(batch.distinct(), **figures)
             first, last = (EPOCH + timedelta(microseconds=seen[end] or 0) for end in ("first", "last"))
             days = {day + timedelta(days=step) for day in seen["days"] for step in (-1, 0, 1)}
 
@@ -139,4 +140,5 @@ def _answers(traffic: DataFrame) -> DataFrame:
     asked = traffic.where("response_id IS NULL").selectExpr("request_id", "happened_at AS requested_at", "day")
     paired = lookup(traffic.where("response_id IS NOT NULL").drop("day"), asked, ["request_id"], "inner")
     in_time = F.col("happened_at").between(F.col("requested_at"), F.col("requested_at") + F.lit(ANSWER_WITHIN))
-    return paired.where(in_time).withColumn("latency_ms", millis_between("requested_at", "happened_at")).drop("happened_at")
+    latency = millis_between("requested_at", "happened_at")
+    return paired.where(in_time).withColumn("latency_ms", latency).drop("happened_at")

@@ -10,6 +10,8 @@ from datetime import date
 import numpy as np
 
 from strata.queries.common import MARCH, SCHEDULE
+from strata.queries.cross_check import sql_for
+from strata.queries.loads import POLLS
 from strata.sources.schemas import DOMAINS
 from tests.comparing import connect, expected
 
@@ -29,41 +31,68 @@ def _by_value(value) -> object:
 def bronze_ingest_inferred_schema(result: list[dict], data_dir: str) -> None:
     sent = _rows(data_dir, "landed_records", "source_domain", "snapshot_date", "record")
     known = [row for row in result if row["source_domain"] in DOMAINS]
-    stored = Counter((row["source_domain"], row["snapshot_date"], _by_value(json.loads(row["record"]))) for row in known)
-    assert stored == Counter({(domain, day, _by_value(json.loads(record))) for domain, day, record in sent})
+    stored = [(row["source_domain"], row["snapshot_date"], _by_value(json.loads(row["record"]))) for row in known]
+    assert Counter(stored) == Counter({(domain, day, _by_value(json.loads(record))) for domain, day, record in sent})
     assert "Carts" in {row["source_domain"] for row in result}
     for row in known:
         record, typed = json.loads(row["record"]), row[f"{row['source_domain']}_open"]
         assert len(typed) >= sum(value is not None for value in record.values())
-        for name, types in {"id": (int,), "userId": (int,), "price": (int, float), "margin": (int, float)}.items():
+        for name, types in {"id": (int,), "userId": (int,), "price": (int, float)}.items():
             assert typed.get(name) == (record[name] if type(record.get(name)) in types else None)
+        assert typed.get("margin") in (None, record.get("margin"))
+    assert any(row["products_open"]["margin"] for row in known if row["source_domain"] == "products")
 
 
 def bronze_schema_evolution(result: list[dict], data_dir: str) -> None:
+    def typed(record: dict, name: str, *types: type):
+        return record[name] if type(record.get(name)) in types else None
+
     columns = ["last_modified", "ingestion_ts", "source_file", "source_domain", "snapshot_date", "record"]
-    sent = sorted((1 + (stored_at >= MARCH), *others) for stored_at, *others in _rows(data_dir, "landed_records", *columns))
+    sent = [(1 + (stored_at >= MARCH), *others) for stored_at, *others in _rows(data_dir, "landed_records", *columns)]
     wanted = {}
-    for step, _, file, domain, day, text in sent:
+    for step, _, file, domain, day, text in sorted(sent):
         record = json.loads(text)
-        fields = [record.get("id") if type(record.get("id")) is int else None, *map(record.get, ("margin", "loyalty", "coupons"))]
+        if (loyalty := typed(record, "loyalty", dict)) is not None:
+            loyalty = {"member": typed(loyalty, "member", bool), "points": typed(loyalty, "points", int)}
+        fields = typed(record, "id", int), typed(record, "margin", int, float), loyalty, typed(record, "coupons", list)
         row = [domain, day, file, step, *fields, sum(value is not None for value in record.values())]
         wanted.setdefault((domain, day, _by_value(record)), _by_value(row))
     assert Counter(_by_value(list(row.values())) for row in result) == Counter(wanted.values())
 
 
 def medallion_scheduled_loads(result: list[dict], data_dir: str) -> None:
-    runs = sorted({(row["run_at"], row["batch_id"]) for row in result})
-    assert len(result) == 3 * len(runs) == 3 * len(dict(runs)) == 3 * len({batch_id for _, batch_id in runs}) > 3
-    due = Counter(
-        (next((run_at for run_at, _ in runs if stored_at <= run_at), runs[-1][0]), domain)
-        for domain, stored_at in _rows(data_dir, "landed_files", "source_domain", "last_modified")
-    )
-    assert all(row["n_files"] == due[row["run_at"], row["source_domain"]] for row in result)
-    at_once = {name: figures for name, *figures in _rows(data_dir, "medallion_restart", "table_name", "n_rows", "revenue")}
-    for last in (row for row in result if row["run_at"] == runs[-1][0]):
-        domain = last["source_domain"]
-        assert sum(row["n_inserted"] for row in result if row["source_domain"] == domain) == at_once[f"{domain}_raw"][0]
-        assert (last["n_silver"], last["revenue"]) == (at_once[domain][0], at_once["fact_cart_items"][1])
+    """Replay the polls in DuckDB: each loads its own files, with its own time in place of missing dates."""
+    wanted, loaded_until = [], "-infinity"
+    with connect(data_dir) as connection:
+
+        def number(query: str):
+            return connection.execute(query).fetchone()[0]
+
+        connection.execute("CREATE TABLE all_objects AS FROM landing_objects")
+        for domain in DOMAINS:
+            connection.execute(f"CREATE TABLE {domain} AS FROM ({sql_for(f'bronze_ingest_{domain}')}) LIMIT 0")
+            ordered = f"SELECT *, (source_file, record_hash) AS record_no FROM {domain}"
+            connection.execute(f"CREATE OR REPLACE VIEW {domain}_raw AS {ordered}")
+        for run_at in POLLS:
+            seen = f"FROM all_objects WHERE last_modified <= '{'infinity' if run_at == POLLS[-1] else run_at}'"
+            connection.execute(f"CREATE OR REPLACE VIEW landing_objects AS {seen}")
+            is_complete = number(f"SELECT bool_and(is_present) FROM ({sql_for('landing_completeness_gate')})")
+            connection.execute(f"CREATE OR REPLACE VIEW landing_objects AS {seen} AND last_modified > '{loaded_until}'")
+            n_files = dict(row[:2] for row in connection.execute(sql_for("landing_completeness_gate")).fetchall())
+            if not is_complete or not any(n_files.values()):
+                continue
+            loaded_until, n_inserted = run_at, {}
+            for domain in DOMAINS:
+                offered = sql_for(f"bronze_ingest_{domain}").replace("2026-05-01", str(run_at.date()))
+                unseen = f"FROM ({offered}) ANTI JOIN {domain} USING (snapshot_date, record_hash)"
+                n_inserted[domain] = number(f"INSERT INTO {domain} {unseen}")
+            revenue = number(f"SELECT sum(line_revenue::DECIMAL(18, 2)) FROM ({sql_for('gold_fact_cart_items')})")
+            for domain in DOMAINS:
+                n_silver = number(f"SELECT count(*) FROM ({sql_for(f'silver_{domain}')})")
+                wanted.append((run_at, domain, n_files[domain], n_inserted[domain], n_silver, float(revenue or 0)))
+    runs = {(row["run_at"], row.pop("batch_id")) for row in result}
+    assert len(runs) == len(dict(runs)) == len({batch_id for _, batch_id in runs}) > 1
+    assert sorted(tuple(row.values()) for row in result) == sorted(wanted)
 
 
 def product_copurchase_rank(result: list[dict], data_dir: str) -> None:

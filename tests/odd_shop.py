@@ -5,6 +5,7 @@ Everything is made up for the tests, the people and the deliberately corrupted f
 
 from __future__ import annotations
 
+import itertools
 import json
 import random
 from datetime import date, datetime, timedelta, timezone
@@ -57,6 +58,7 @@ def write(spark: SparkSession, folder: str, seed: int = 7) -> None:
         "api_responses": _with_copies(rng, _responses(rng)),
         "metric_samples": _with_copies(rng, _samples(rng)),
     }
+    tables["api_responses"] += _pages_as_responses(rng)
     for name, rows in tables.items():
         parquet.write_table(frame(spark, name, rows).toArrow(), f"{folder}/{name}.parquet")
 
@@ -190,6 +192,22 @@ def _responses(rng: random.Random) -> list[dict]:
     ]
 
 
+def _pages_as_responses(rng: random.Random) -> list[dict]:
+    """Responses with records in them. Each domain's first two share a key, and its last has an impossible date."""
+    fetches = itertools.product(("products", "users", "carts"), ("2026-01-05", "2026-01-05", "2026-02-30"))
+    return [
+        response(
+            number,
+            at(days=99, seconds=number),
+            json.dumps([_json_record(rng, domain) for _ in range(12)]),
+            source_domain=domain,
+            snapshot_date=day,
+            requested_at=at(days=99),
+        )
+        for number, (domain, day) in enumerate(fetches, start=300)
+    ]
+
+
 def _samples(rng: random.Random) -> list[dict]:
     readings = {
         "up": [None, 0.0, 0.0, 1.0, 1.0, 1.0, 0.5, float("nan")],

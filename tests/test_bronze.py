@@ -40,10 +40,12 @@ def test_a_file_larger_than_any_variant_gives_all_its_records(spark):
 
 def test_only_one_whole_array_of_objects_or_one_object_is_readable(spark):
     # Deliberately corrupted bodies, made up for the test.
-    unreadable = ['{"id":7},"end of file"] junk', '[{"id":7}] junk', '[{"id":7}],[{"id":8}]', '{"id":7},{"id":8}', '[{"id":7}']
-    unreadable += ['[{"id":7},]', "[{'id':7}]", '[{"id":NaN}]', '["{}"]', "[null]", "[[{}]]", "null", "7", "", "{}]"]
+    unreadable = ['{"id":7},"end of file"] junk', '[{"id":7}] junk', '[{"id":7}],[{"id":8}]', '{"id":7},{"id":8}']
+    unreadable += ['[{"id":7}', '[{"id":7},]', "[{'id':7}]", '[{"id":NaN}]', '["{}"]', "[null]", "[[{}]]"]
+    unreadable += ["null", "7", "", "{}]"]
     bodies = [*unreadable, " [ ] ", '\n{"id":7}', "[{},{}]\n"]
-    files = parsed_files(frame(spark, "landing_objects", [landed("users", body, millis=n) for n, body in enumerate(bodies)]))
+    objects = [landed("users", body, millis=n) for n, body in enumerate(bodies)]
+    files = parsed_files(frame(spark, "landing_objects", objects))
     sizes = [size for _, size in rows_of(files.selectExpr("ingestion_ts", "array_size(records)"))]
     assert sizes == [None] * len(unreadable) + [0, 1, 2]
 

@@ -80,7 +80,8 @@ def test_each_run_is_a_batch_and_a_file_stored_again_replaces_all_its_prices(spa
     def deliver(price: float, cart_id: int) -> None:
         products = landed("products", [{"id": id, "price": price} for id in range(100)])
         users = landed("users", [{"id": cart_id}], millis=cart_id)
-        carts = landed("carts", [{"id": cart_id, "userId": 1, "products": [{"productId": 1, "quantity": 1}]}], millis=cart_id)
+        entries = [{"productId": 1, "quantity": 1}]
+        carts = landed("carts", [{"id": cart_id, "userId": 1, "products": entries}], millis=cart_id)
         zone.put(frame(spark, "landing_objects", [products, users, carts]))
         assert strata("scan", "--raw", zone.root)[0] == 0
 

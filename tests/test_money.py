@@ -67,7 +67,8 @@ def test_huge_amounts_overflow_no_total_and_no_ratio(spark):
     assert amounts.agg(money.total("a")).first()[0] == 123456.79
     assert amounts.agg(money.total("abs(a) * 1e280")).first()[0] == pytest.approx(1e298)
 
-    pairs = small_frame(spark, [(9999999999999.0, 9.99), (1e15, 0.01), (9e25, 0.01), (1e300, 1e299)], "a double, b double")
+    rises = [(9999999999999.0, 9.99), (1e15, 0.01), (9e25, 0.01), (1e300, 1e299)]
+    pairs = small_frame(spark, rises, "a double, b double")
     ratios = pairs.select(money.percent_change("a", "b"), money.difference("a", "b"), money.per("a", "8"))
     assert list(map(tuple, ratios.collect())) == [
         (100100100099990.09, 9999999999989.01, 1249999999999.88),

@@ -51,7 +51,8 @@ def test_classes_change_exactly_at_80_and_95_percent(report):
 def test_an_offer_is_at_least_five_percent_off_for_one_snapshot(report):
     prices = {1: (20.0, 19.0, 20.0), 2: (9.0, 8.55, 9.5), 3: (9.0, 8.56, 9.0), 4: (9.0, 5.0, 8.99)}
     products = [product(id, price, week(n)) for id, history in prices.items() for n, price in enumerate(history)]
-    offers = report("price_promotions", products_raw=products, carts_raw=[cart(1, [(2, 1)]), cart(2, [(2, 7)], week(1))])
+    carts = [cart(1, [(2, 1)]), cart(2, [(2, 7)], week(1))]
+    offers = report("price_promotions", products_raw=products, carts_raw=carts)
     assert rows_of(offers.drop("category")) == [(1, week(1), 20.0, 19.0, 0, 0, 0), (2, week(1), 9.0, 8.55, 1, 7, 0)]
 
 
@@ -78,13 +79,15 @@ def test_edits_are_found_across_a_gap_and_a_new_order_is_none(report):
 
 
 def test_the_profile_tells_null_from_blank_from_padded(report):
-    profile = report("raw_field_profile", products_raw=[product(1, title=title) for title in (None, "", "  ", " a", "a")])
+    titles = (None, "", "  ", " a", "a")
+    profile = report("raw_field_profile", products_raw=[product(1, title=title) for title in titles])
     assert rows_of(profile.where("field = 'title'"), "n_rows", "n_null", "n_blank", "n_padded") == [(5, 1, 2, 1)]
 
 
 def test_a_snapshot_that_is_missing_or_wholly_refused_raises_an_alert(report):
     sizes = {0: 4, 1: 4, 2: 3, 4: 4}
-    products = [product(id, day=week(n)) for n, size in sizes.items() for id in range(size)] + [product(1, None, week(5))]
+    products = [product(id, day=week(n)) for n, size in sizes.items() for id in range(size)]
+    products.append(product(1, None, week(5)))
     alerts = report("snapshot_volume_alerts", list(map(week, range(-2, 5))), products_raw=products)
     assert rows_of(alerts.drop("source_domain")) == [
         (week(0), 4, None, False),
@@ -117,7 +120,8 @@ def test_availability_is_judged_hour_by_hour(report):
 def test_a_load_brings_first_stale_unchanged_and_corrected_records(report):
     later = {"batch_id": "later", "loaded_at": at(days=9)}
     first = [product(id, fetched=5) for id in (1, 2, 3)]
-    second = [product(1, 9.0, **later), product(2, fetched=6, **later), product(3, 9.0, fetched=6, **later), product(4, **later)]
+    second = [product(1, 9.0, **later), product(2, fetched=6, **later), product(3, 9.0, fetched=6, **later)]
+    second.append(product(4, **later))
     assert rows_of(report("load_corrections", products_raw=first + second).drop("source_domain")) == [
         ("later", 1, 1, 1, 1, 9),
         ("weekly", 3, 0, 0, 0, None),

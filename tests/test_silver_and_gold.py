@@ -184,7 +184,8 @@ def test_filler_prices_and_ratings_stop_no_gold_table(warehouse, load):
 
 def test_names_keep_letters_that_do_not_survive_lower_case_and_any_exponent_is_a_number(spark):
     address = {"city": " İstanbul  NEW o'town ", "geolocation": {"lat": "1e-100", "long": "1e"}}
-    records = frame(spark, "users_raw", [user(1, address=address, name={"firstname": "\u01c6on", "lastname": "mc-COY"})])
+    name = {"firstname": "\u01c6on", "lastname": "mc-COY"}
+    records = frame(spark, "users_raw", [user(1, address=address, name=name)])
     assert rows_of(Layers({"users": records}).users, "city", "full_name", "latitude", "longitude") == [
         ("İstanbul  New O'town", "\u01c4on Mc-coy", 1e-100, None)
     ]
