@@ -22,6 +22,7 @@ from strata.llm.steps import stored_steps
 from strata.llm.turn_automaton import ASSISTANT, CLOSING, ROLES, START, STATES, Costs, cheapest_ending, cheapest_paths
 from strata.llm.workers import Columns, map_groups, map_partitions
 from strata.operators.joins import lookup
+from strata.operators.running import running_before
 from strata.scratch import materialized, materialized_count
 
 BLOCK_TURNS = 1024
@@ -59,7 +60,10 @@ def formatted_chats(
     hash. A repeated row counts once. Rows with a null `conv_id` are one conversation. Other columns are ignored.
     """
     cleaned = turns.select(
-        F.col("conv_id").cast("long"), F.col("turn").cast("long"), _role_number().alias("role"), text_or_empty().alias("text")
+        F.col("conv_id").cast("long"),
+        F.col("turn").cast("long"),
+        _role_number().alias("role"),
+        text_or_empty().alias("text"),
     )
     render = partial(_rendered, costs=costs, template=template)
     with stored_steps(turns.sparkSession) as keep:
@@ -90,24 +94,28 @@ def _in_order() -> Column:
 def _planned_blocks(turns: DataFrame, costs: Costs, block_turns: int) -> DataFrame:
     """The blocks of long conversations, each with its `part` number and the states at its `entry` and `exit`.
 
-    A block is a range of turn numbers. A range that ties have overfilled is split by number, role and hash.
+    A block is a range of turn numbers that holds about `block_turns` rows. A number that more rows share is split by
+    role and hash, which is the order of its rows.
     """
-    ranged = turns.withColumn("range", F.expr(f"turn div {block_turns}"))
-    sized = lookup(ranged, ranged.groupBy("conv_id", "range").count(), ["conv_id", "range"])
-    bucket = f"shiftright(xxhash64(text), 64 - length(bin(count div {block_turns})))"
-    within = f"IF(count > {2 * block_turns}, struct(turn, role, {bucket} AS bucket), NULL) AS within"
-    block = F.expr(f"struct(range IS NULL AS unnumbered, range, {within}) AS block")
-    blocks = materialized(sized.groupBy("conv_id", block).agg(_in_order()).withColumn("id", F.monotonically_increasing_id()))
+    per_number = materialized(turns.groupBy("conv_id", "turn").count())
+    position = F.coalesce("turn", F.lit(2**63 - 1))
+    ranked = running_before(per_number, "n_before", F.sum, F.col("count"), position, ["conv_id"])
+    crowded = f"count > {block_turns}"
+    block = {
+        "range": F.expr(f"zeroifnull(n_before) div {block_turns}"),
+        "of_role": F.expr(f"IF({crowded}, role, -1)"),
+        "bucket": F.expr(f"IF({crowded}, shiftright(xxhash64(text), 64 - length(bin(count div {block_turns}))), 0)"),
+    }
+    blocks = lookup(turns, ranked, ["conv_id", "turn"]).withColumns(block).groupBy("conv_id", *block).agg(_in_order())
+    blocks = materialized(blocks.withColumn("id", F.monotonically_increasing_id()))
 
     matrices = map_partitions(
-        blocks.select("conv_id", "id", "block.unnumbered", "block.range", "block.within.*", F.expr("turns.role AS roles")),
+        blocks.selectExpr("conv_id", "id", *block, "turns.role AS roles"),
         partial(_matrices, costs=costs),
-        "conv_id long, id long, unnumbered boolean, range long, turn long, role int, bucket long, matrix array<long>",
+        "conv_id long, id long, range long, of_role int, bucket long, matrix array<long>",
     )
-    plans = map_groups(
-        matrices, ["conv_id"], partial(_plans, costs=costs), "id long, part long, entry string, exit string, is_last boolean"
-    )
-    return blocks.join(plans, "id").drop("id", "block")
+    plan = "id long, part long, entry string, exit string, is_last boolean"
+    return blocks.join(map_groups(matrices, ["conv_id"], partial(_plans, costs=costs), plan), "id").drop("id", *block)
 
 
 def _given_roles(numbers: list[int]) -> list[str | None]:
@@ -124,7 +132,7 @@ def _matrices(batches: Iterator[pa.RecordBatch], costs: Costs) -> Iterator[Colum
 
 
 def _plans(batches: Iterator[pa.RecordBatch], costs: Costs) -> Iterator[Columns]:
-    order = [(name, "ascending") for name in ("unnumbered", "range", "turn", "role", "bucket")]
+    order = [(name, "ascending") for name in ("range", "of_role", "bucket")]
     blocks = pa.Table.from_batches(batches).sort_by(order)
     matrices = blocks["matrix"].combine_chunks().flatten().to_numpy().reshape(-1, len(STATES), len(STATES))
     totals, came_from = np.where(np.array(STATES) == START, 0, _UNREACHABLE), np.zeros(matrices.shape[:2], np.int8)
