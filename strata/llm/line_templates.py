@@ -1,6 +1,7 @@
-"""Removing boilerplate lines, also where they differ in a date, a name or a number. Only Spark's own functions are used.
+"""Removing boilerplate lines, also where they differ in a date, a name or a number.
 
-Lines are parsed as log messages are, by a tree of fixed depth (He, Zhu, Zheng and Lyu, "Drain", 2017):
+Lines are parsed as log messages are, by a tree of fixed depth (He, Zhu, Zheng and Lyu, "Drain", 2017), with Spark's own
+functions only:
 
 1. Tokens with a digit are variable from the start.
 2. A line's number of tokens and its leading tokens lead to a leaf.
@@ -50,12 +51,15 @@ class TemplateRules:
 
 
 def without_recurring_lines(
-    docs: DataFrame, rules: TemplateRules = TemplateRules(), dropped_column: str | None = None, keep_emptied: bool = True
+    docs: DataFrame,
+    rules: TemplateRules = TemplateRules(),
+    dropped_column: str | None = None,
+    keep_emptied: bool = True,
 ) -> DataFrame:
     """All rows and columns of `docs`, with the lines of recurring templates taken out of `text`.
 
-    Lines end at line feeds. `dropped_column`, if given, is set to the numbers of a text's dropped lines, from 0. Without
-    `keep_emptied`, a row goes if dropping its lines leaves only white space.
+    Lines end at line feeds. `dropped_column`, if given, is set to the numbers of a text's dropped lines, from 0.
+    Without `keep_emptied`, a row goes if dropping its lines leaves only white space.
 
     A null or empty text stays as it is, and a text that loses all its lines becomes empty. Texts and lines may have any
     length. Copies of a whole text count once and are all treated alike, so repeated rows make no line recur. A tie for
@@ -140,7 +144,7 @@ def _parsed(lines: DataFrame, rules: TemplateRules) -> DataFrame:
 
 
 def _leaders(lines: DataFrame, rules: TemplateRules) -> DataFrame:
-    """For each `shape` on a busy branch, the `leader` of its busiest one, and a `doc_id` and `line_number` that have it."""
+    """For each `shape` on a busy branch, the `leader` of its busiest one, and an example's `doc_id` and `line_number`."""
     on_branches = lines.withColumn("branch", F.explode("branches")).where("branch IS NOT NULL")
     busy = materialized(on_branches.groupBy("branch").count().where(F.col("count") >= rules.min_texts))
     shapes = materialized(
@@ -160,7 +164,7 @@ def _leaders(lines: DataFrame, rules: TemplateRules) -> DataFrame:
 
 
 def _templates(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each `shape` with its `template` and `template_id`. One that is too unlike its leader is a template of its own."""
+    """Each `shape` with its `template` and `template_id`. One too unlike its leader is a template of its own."""
     spellings = shapes.select("shape", "tokens")
     compared = lookup(shapes, spellings.toDF("leader", "leading"), ["leader"]).withColumn(
         "varying", F.expr("filter(sequence(0, size(tokens) - 1), i -> tokens[i] != get(leading, i))")
@@ -175,7 +179,13 @@ def _templates(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
     )
     variable = members.select("cluster", F.explode_outer("varying").alias("place"))
     clusters = variable.groupBy("cluster").agg(F.collect_set("place").alias("places"))
-    generalised = f"array_join(transform(tokens, (token, i) -> IF(array_contains(places, i), '{VARIABLE}', token)), ' ')"
-    templates = clusters.join(spellings.toDF("cluster", "tokens"), "cluster").withColumn("template", F.expr(generalised))
+    templates = clusters.join(spellings.toDF("cluster", "tokens"), "cluster").withColumn("template", _generalised())
     named = lookup(members, templates, ["cluster"])
     return named.select("shape", "template", F.xxhash64("template").alias("template_id"))
+
+
+def _generalised() -> Column:
+    """The `tokens` as text, with those at `places` made variable. Sorting keeps a very long line from taking long."""
+    variable = f"transform(places, i -> struct(i, '{VARIABLE}' AS token))"
+    constant = "transform(array_except(sequence(0, size(tokens) - 1), places), i -> struct(i, tokens[i] AS token))"
+    return F.expr(f"array_join(array_sort(concat({variable}, {constant})).token, ' ')")

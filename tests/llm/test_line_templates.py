@@ -16,7 +16,8 @@ def pages() -> tuple[list[str], list[str]]:
     rng = random.Random(1)
     bodies = [f"The same {prose(rng, 10)}\n\n{prose(rng, 30)}" for _ in NAMES]
     texts = [
-        f"Page {number} of 12\n{body}\nPosted by {name} in the general forum on 2020-01-0{number}\nAll  rights reserved.\r"
+        f"Page {number} of 12\n{body}\nPosted by {name} in the general forum on 2020-01-0{number}\n"
+        "All  rights reserved.\r"
         for number, (name, body) in enumerate(zip(NAMES, bodies))
     ]
     return texts, bodies
@@ -49,7 +50,7 @@ def test_lines_that_only_look_alike_stay(spark):
 def test_every_verbatim_repeat_is_dropped_also_in_a_crowded_leaf(spark):
     rng = random.Random(3)
     lines = [f"Same start {prose(rng, 12)}" for _ in range(150)] + ["Advertisement", "word " * 100_000]
-    texts = [[f"own{'x' * number}", *rng.sample(lines[:-2], 5), *lines[-2:][: 2 * (number < 3)]] for number in range(70)]
+    texts = [[f"own{'x' * n}", *rng.sample(lines[:-2], 5), *(lines[-2:] if n < 3 else [])] for n in range(70)]
     recurring = {line for line in lines if sum(line in text for text in texts) >= 3}
     cleaned = without_recurring_lines(documents(spark, map("\n".join, texts)), EVERYWHERE)
     assert by_id(cleaned, "text") == ["\n".join(line for line in text if line not in recurring) for text in texts]
