@@ -15,6 +15,7 @@ from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from strata.llm import queries
+from strata.llm.__main__ import main
 from strata.llm.corpus import tokenizer_file
 from strata.llm.license_notices import PHRASES, TEMPLATES
 from strata.llm.token_counts import Vocabulary
@@ -56,7 +57,8 @@ def test_toxicity_is_accurate_on_the_held_out_labels(spark, data_root):
 
 
 def test_checksums_are_those_of_the_tokenizers_ids(spark, sample, texts):
-    ids, pieces = [np.array([*ids, 0], "<u4") for ids in library_ids(texts)], queries.sequence_packing(spark, sample).collect()
+    ids = [np.array([*ids, 0], "<u4") for ids in library_ids(texts)]
+    pieces = queries.sequence_packing(spark, sample).collect()
     assert sum(piece.length for piece in pieces) == sum(map(len, ids))
     assert all(piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length]) for piece in pieces)
 
@@ -113,6 +115,11 @@ def test_no_step_of_a_native_operator_runs_python(spark, data_root, name, monkey
     assert not any(node in plans for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
 
 
+def test_a_query_runs_from_the_command_line(spark, sample, texts, tmp_path):
+    main(["document_token_counts", sample, str(tmp_path / "counts")])
+    assert pq.read_table(tmp_path / "counts").num_rows == len(texts)
+
+
 def write_tables(spark, folder, docs, toxic: list[int], items: list[str]) -> str:
     docs.write.parquet(f"{folder}/documents.parquet")
     labels(spark, enumerate(toxic)).write.parquet(f"{folder}/labels.parquet")
