@@ -35,8 +35,8 @@ def benchmark_overlap(
     inside any occurrence, counted from 0, and `item_ids` the items with an occurring window. Both are sorted.
 
     A null or empty text or item has no words and matches nothing; either may have any length. Items with one id count
-    as one, and an item without an id hits words but is not listed. Rows are judged by their text alone, so repeated rows
-    and null ids come back as they are. Other columns are ignored.
+    as one, and an item without an id hits words but is not listed. Rows are judged by their text alone, so repeated
+    rows and null ids come back as they are. Other columns are ignored.
     """
     if not 0 < percent <= 100:
         raise ValueError("the containment must be between 1 and 100 percent")
@@ -144,7 +144,8 @@ def _windows(items: pa.RecordBatch, window_words: int, shingle_words: int) -> Co
     shingles = np.zeros(len(places), np.int64)
     for width in np.unique(widths):
         shingles[widths == width] = _run_hashes(hashes, width).view(np.int64)[places[widths == width]]
-    return items["item_id"].take(owners), lists(spelled, running_total(lengths)), lists(shingles, running_total(n_shingles))
+    item_ids = items["item_id"].take(owners)
+    return item_ids, lists(spelled, running_total(lengths)), lists(shingles, running_total(n_shingles))
 
 
 def _sightings(rows: pa.RecordBatch, sieve: HashSieve, widths: Sequence[int]) -> Columns:

@@ -63,7 +63,7 @@ class DictionaryPair:
         return cls(_trained(Counter(marked)), _trained(resembling))
 
     def gains(self, texts: pa.Array, window_words: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each window of consecutive words, the index of its text and the bytes that the target dictionary saves."""
+        """For each window of words, the index of its text and the bytes that the target dictionary saves."""
         letters, edges, bounds = word_spans(texts, NOT_ALPHANUMERIC)
         n_windows = -(-np.diff(bounds) // window_words)
         owners = np.repeat(np.arange(len(n_windows)), n_windows)
@@ -101,7 +101,7 @@ def _marking_stems(target: Counter[bytes], ordinary: Counter[bytes], scale: floa
         total = hits + misses
         return hits * math.log(hits / total / share) + misses * math.log(max(misses, 1) / total / (1 - share))
 
-    leaning = {stem: evidence(stem) for stem, hits in in_target.items() if hits * scale >= MIN_RATIO * in_ordinary[stem]}
+    leaning = {stem: evidence(stem) for stem in in_target if in_target[stem] * scale >= MIN_RATIO * in_ordinary[stem]}
     # The more stems are tested, the more evidence it takes to rule out chance.
     least_evidence = math.log(len(in_target) + 1)
     stems, covered = set(), set()

@@ -69,9 +69,8 @@ def exact_duplicates(
 
 
 def _fingerprinted(docs: DataFrame, normalise: Callable[[Column], Column], bits: int) -> DataFrame:
-    text = text_or_empty()
-    normalised = docs.select("doc_id", F.length(text).alias("n_chars"), normalise(text).cast("binary").alias("normalised"))
-    return normalised.withColumns(
+    normalised = normalise(text_or_empty()).cast("binary").alias("normalised")
+    return docs.select("doc_id", F.length(text_or_empty()).alias("n_chars"), normalised).withColumns(
         {
             "digest": F.unhex(F.sha2("normalised", 256)),
             "fingerprint": F.shiftrightunsigned(F.xxhash64("normalised"), 64 - bits),

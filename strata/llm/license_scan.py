@@ -1,9 +1,9 @@
 """Finding licence notices by an exact containment join. Only Spark's own functions are used.
 
-A token is a pair of neighbouring words, so a notice may be wrapped, punctuated and slightly reworded. Texts are cut into
-overlapping blocks of twice the longest template, which puts every notice wholly inside one. A block matches a template
-if it contains enough of its tokens. The filters are those of Xiao, Wang, Lin and Yu, "Efficient similarity joins for
-near duplicate detection" (2008), and lose no match:
+A token is a pair of neighbouring words, so a notice may be wrapped, punctuated and slightly reworded. Texts are cut
+into overlapping blocks of twice the longest template, which puts every notice wholly inside one. A block matches a
+template if it contains enough of its tokens. The filters are those of Xiao, Wang, Lin and Yu, "Efficient similarity
+joins for near duplicate detection" (2008), and lose no match:
 
 - Tokens are ordered by their frequency in the corpus. A matching block holds one of the template's rarest few.
 - A block with fewer tokens than are needed cannot match.
@@ -63,8 +63,8 @@ def license_findings(
 
 def _tokens(rows: DataFrame) -> DataFrame:
     """Replace `text` by `n_words` and, for each `place`, the word there as `first` and the next as `second`."""
-    worded = rows.withColumn("words", alphanumeric_words(F.col("text"))).withColumn("n_words", F.size("words").cast("long"))
-    return worded.select("*", F.posexplode_outer("words")).select(
+    worded = rows.withColumn("words", alphanumeric_words(F.col("text")))
+    return worded.selectExpr("*", "bigint(size(words)) AS n_words", "posexplode_outer(words)").select(
         *rows.drop("text").columns,
         "n_words",
         F.zeroifnull("pos").alias("place"),

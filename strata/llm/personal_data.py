@@ -71,7 +71,7 @@ KINDS = (
 
 
 def personal_spans(text: Column, kinds: tuple[Kind, ...] = KINDS) -> Column:
-    """The spans of all kinds by start. Those of one kind are leftmost and do not overlap; an invalid match is dropped."""
+    """The spans of all kinds by start. Those of one kind are leftmost and do not overlap. Invalid matches go."""
 
     def of_kind(kind: Kind) -> Column:
         valid = F.filter(match_spans(text, kind.pattern, kind.name), lambda span: kind.is_valid(span["value"]))

@@ -33,10 +33,10 @@ _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 class Policy:
     """What is protected, and how much a term may disclose of it.
 
-    A term is removed from a disclosure of `remove_from`, and from `generalise_from` it is replaced by the kind of entity
-    that it points to. It must stand near the entity in `min_contexts` different wordings, because one passage, however
-    often it is copied, is no evidence. `protected_terms` are words or phrases to protect besides personal data. Terms
-    are sanitised in the texts that hold any protected entity, or with `everywhere` in all texts.
+    A term is removed from a disclosure of `remove_from`, and from `generalise_from` it is replaced by the kind of
+    entity that it points to. It must stand near the entity in `min_contexts` different wordings, because one passage,
+    however often it is copied, is no evidence. `protected_terms` are words or phrases to protect besides personal data.
+    Terms are sanitised in the texts that hold any protected entity, or with `everywhere` in all texts.
     """
 
     generalise_from: float = 0.8
@@ -57,8 +57,8 @@ def sanitised(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """All rows and columns of `docs`, with `spans` and `sanitised_text`. Columns of those names are replaced.
 
     A span has a `start` and an exclusive `end` in code points, and a `kind`: email, ip, card, phone or protected for an
-    entity; removed for a term that discloses one; or the likes of email-related for a generalised term. Spans are sorted
-    by start. In the sanitised text, each stretch that spans cover is its first span's kind in brackets.
+    entity; removed for a term that discloses one; or the likes of email-related for a generalised term. Spans are
+    sorted by start. In the sanitised text, each stretch that spans cover is its first span's kind in brackets.
 
     A null text counts as empty, and a text may have any length. Repeated rows each count towards the frequencies, and
     come back repeated. A term that discloses two entities equally takes the later kind in the alphabet. No other
@@ -163,7 +163,8 @@ def _with_contexts(text: Column, spans: Column, n_words: int) -> Column:
 
     def placed(per_gap: Column, terms: Column) -> Column:
         def around(place: Column) -> Column:
-            return F.array_compact(F.transform(indices(F.lit(2 * n_words)), lambda i: F.get(terms, place - n_words + i)))
+            nearest = F.transform(indices(F.lit(2 * n_words)), lambda i: F.get(terms, place - n_words + i))
+            return F.array_compact(nearest)
 
         sizes = F.transform(F.slice(per_gap, 1, F.size(spans)), lambda gap: F.size(gap))
         places = running(sizes, add)
@@ -177,9 +178,8 @@ def _merged(entities: Column, added: Column) -> Column:
     """All spans by start, without the terms that lie inside an entity."""
 
     def tagged(spans: Column, is_term: bool) -> Column:
-        return F.transform(
-            spans, lambda span: F.struct(span["start"], -span["end"], F.lit(is_term).alias("is_term"), span.alias("span"))
-        )
+        tag = F.lit(is_term).alias("is_term")
+        return F.transform(spans, lambda span: F.struct(span["start"], -span["end"], tag, span.alias("span")))
 
     def uncovered(ordered: Column) -> Column:
         kept = F.zip_with(

@@ -57,10 +57,9 @@ def train_toxicity(
     Null ids and null labels teach nothing, and an id that is labelled both ways is toxic. Without any toxic row, the
     model calls nothing toxic.
     """
-    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-    classes = known.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.expr("bool_or(int(toxic) > 0) AS toxic"))
+    known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) > 0 AS toxic").dropna()
     with stored_steps(docs.sparkSession):
-        classes = materialized(classes)
+        classes = materialized(known.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic")))
         texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
         labelled = narrowed(texts, classes, ["doc_id"])
         dictionaries = DictionaryPair.train(*_samples(labelled, classes, sample_rows, sample_bytes))

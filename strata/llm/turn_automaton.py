@@ -61,7 +61,7 @@ def cheapest_paths(roles: Sequence[str | None], entry: str, costs: Costs) -> dic
     best, trail = {entry: (0, 0)}, []
     for given_role in roles:
         reached, came_by = {}, {}
-        for state in filter(best.__contains__, STATES):
+        for state in (state for state in STATES if state in best):
             for move in moves(state, given_role, costs):
                 total = best[state][0] + move.cost, best[state][1] + (move.role != given_role)
                 if total < reached.get(move.role, (math.inf, 0)):
@@ -81,4 +81,5 @@ def cheapest_paths(roles: Sequence[str | None], entry: str, costs: Costs) -> dic
 
 def cheapest_ending(totals: Mapping[str, float], costs: Costs) -> str:
     """The state in which to end, given what each costs to reach. A tie goes to the one that needs more closing."""
-    return min(filter(totals.__contains__, STATES), key=lambda state: totals[state] + costs.insert * len(CLOSING[state]))
+    reached = [state for state in STATES if state in totals]
+    return min(reached, key=lambda state: totals[state] + costs.insert * len(CLOSING[state]))

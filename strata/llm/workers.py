@@ -98,7 +98,7 @@ def supply_package(spark: SparkSession) -> None:
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     path = f"{shared_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
     files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(files.absolute_path(spark, path))
+    context.addPyFile(files.qualified_uri(spark, path))
     _supplied_contexts.add(context)
 
 

@@ -47,7 +47,7 @@ def components(texts: Sequence[str | None], width: int, percent: int) -> list[in
     return names
 
 
-def overlap(text: str | None, items: Sequence[str | None], percent: int = 100, width: int = 5) -> tuple[int, list, list]:
+def overlap(text: str | None, items: Sequence[str | None], percent: int = 100, width: int = 5) -> tuple:
     """The text's number of words, its hit words, and the numbers of the items that hit them."""
     own, hit, found = words(text), set(), set()
     for number, item in enumerate(items):
@@ -69,7 +69,7 @@ def personal_spans(text: str | None) -> list[tuple[int, int, str]]:
             return all(int(part) <= 255 for part in match.split("."))
         return {"card": 13 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}.get(kind, True)
 
-    matches = ((kind, match) for kind, pattern in PERSONAL_PATTERNS.items() for match in re.finditer(pattern, text or ""))
+    matches = ((kind, hit) for kind in PERSONAL_PATTERNS for hit in re.finditer(PERSONAL_PATTERNS[kind], text or ""))
     return [(*match.span(), kind) for kind, match in matches if is_valid(kind, match.group())]
 
 

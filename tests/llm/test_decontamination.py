@@ -55,4 +55,5 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
 
 def test_either_table_may_be_empty(spark):
     assert benchmark_overlap(documents(spark, []), benchmark(spark, ["a b"])).count() == 0
-    assert by_id(benchmark_overlap(documents(spark, ["a b"]), benchmark(spark, [])), "n_words", "hit_words") == [(2, [])]
+    found = benchmark_overlap(documents(spark, ["a b"]), benchmark(spark, []))
+    assert by_id(found, "n_words", "hit_words") == [(2, [])]

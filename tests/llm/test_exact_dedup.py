@@ -16,7 +16,7 @@ from tests.builders import rows_of
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 
-@given(st.sampled_from([1, 5, 33, 64]), st.lists(st.lists(st.integers(0, 2**64 - 1), max_size=40), min_size=1, max_size=4))
+@given(st.sampled_from([1, 5, 33, 64]), st.lists(st.lists(st.integers(0, 2**64 - 1)), min_size=1, max_size=4))
 @settings(deadline=None, database=None)
 def test_filters_merge_and_travel_without_loss(width, parts):
     parts = [np.array([value % 2**width for value in part + part[:3]], np.uint64) for part in parts]

@@ -43,8 +43,9 @@ def test_entities_are_those_of_the_plain_patterns_and_all_are_masked(spark):
 
 
 def test_very_long_words_numbers_and_lists_take_no_quadratic_time(spark):
-    texts = ["a" * 400_000 + " @ b@c.de", "1" * 400_000 + ".1 +1" + " 1" * 200_000, "x@y" + ".z" * 100_000, "é 1.1.1.1 " * 30_000]
-    found = sanitised(documents(spark, texts)).selectExpr("doc_id", "size(spans) AS n", "right(sanitised_text, 7) AS end")
+    texts = ["a" * 400_000 + " @ b@c.de", "1" * 400_000 + ".1 +1" + " 1" * 200_000, "x@y" + ".z" * 100_000]
+    result = sanitised(documents(spark, [*texts, "é 1.1.1.1 " * 30_000]))
+    found = result.selectExpr("doc_id", "size(spans) AS n", "right(sanitised_text, 7) AS end")
     assert by_id(found, "n", "end") == [(1, "[email]"), (0, "1 1 1 1"), (1, "[email]"), (30_000, "é [ip] ")]
 
 

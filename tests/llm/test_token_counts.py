@@ -46,7 +46,8 @@ def test_counts_under_a_real_vocabulary_equal_the_librarys(spark):
     rng, vocabulary = random.Random(1), Vocabulary.from_sentencepiece(tokenizer_file(COUNTING_TOKENIZER))
     texts = [*ODD_TEXTS, f"  two  spaces{SPACE_MARK}and\n\n        code(1234)", "ab" * 20_000, prose(rng, 200_000)]
     texts += [prose(rng, 50) for _ in range(50)]
-    assert by_id(with_token_counts(documents(spark, texts), vocabulary), "n_tokens") == library_counts(vocabulary, texts)
+    counted = with_token_counts(documents(spark, texts), vocabulary)
+    assert by_id(counted, "n_tokens") == library_counts(vocabulary, texts)
 
 
 def test_repeated_rows_null_ids_clashing_columns_and_an_empty_table(spark):

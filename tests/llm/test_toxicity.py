@@ -50,7 +50,8 @@ def test_only_windows_with_an_insult_pass_the_threshold(model):
 
 def test_training_does_not_depend_on_partitioning(spark, model):
     texts, toxic = forum(1, 400)
-    assert train_toxicity(documents(spark, texts).repartition(5), labels(spark, enumerate(toxic)).repartition(3)) == model
+    docs, known = documents(spark, texts).repartition(5), labels(spark, enumerate(toxic)).repartition(3)
+    assert train_toxicity(docs, known) == model
 
 
 def test_the_end_of_a_very_long_text_counts(spark, model):
