@@ -34,7 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 @corpus_job
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take recurring lines out, and bring `n_chars` up to date. A text with nothing else goes; a null or empty one stays."""
+    """Take recurring lines out, and bring `n_chars` up to date. A text with no other goes; a null one stays."""
     cleaned = without_recurring_lines(docs, keep_emptied=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
@@ -47,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 @corpus_job
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words of a benchmark item, or all of a shorter one. Null and empty texts stay."""
+    """Drop the documents that quote ten words of a benchmark item, or all of a shorter one. Null texts stay."""
     return without_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
