@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from strata.llm.words import NOT_ALPHANUMERIC, chain_hash, ranges, running_total, shingle_sets, split_words, word_spans
+from strata.llm.words import NOT_ALPHANUMERIC, chain_hash, ranges, shingle_sets, split_words, word_spans
 
 DICTIONARY_BYTES = 1 << 17
 # A word or stem bears on the decision if one class uses it this many times as often as the other.

@@ -144,7 +144,7 @@ def _parsed(lines: DataFrame, rules: TemplateRules) -> DataFrame:
 
 
 def _leaders(lines: DataFrame, rules: TemplateRules) -> DataFrame:
-    """For each `shape` on a busy branch, the `leader` of its busiest one, and an example's `doc_id` and `line_number`."""
+    """For each `shape` on a busy branch, the `leader` of its busiest, and an example's `doc_id` and `line_number`."""
     on_branches = lines.withColumn("branch", F.explode("branches")).where("branch IS NOT NULL")
     busy = materialized(on_branches.groupBy("branch").count().where(F.col("count") >= rules.min_texts))
     shapes = materialized(
