@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import money
 from strata.functions.dates import in_months, month_of, month_text
-from strata.jobs.progress import changed_partitions
+from strata.jobs.progress import changed_partitions, partition_stamps
 from strata.operators.joins import union_all
 from strata.plans import gold
 from strata.scratch import materialized, scratch_scope
@@ -40,9 +40,11 @@ def catch_up(warehouse: Warehouse) -> None:
         run_concurrently(warehouse.spark, steps)
 
         months = set(map(month_text, cart_days))
-        others = set(warehouse.partitions(tables.FACT)) - months
-        if others and (product_days or user_days):
-            fact = warehouse.read(tables.FACT, others)
+        if product_days or user_days:
+            stored = set(warehouse.partitions(tables.FACT))
+            # An overwrite that died between taking a month away and putting the new one in place leaves it missing.
+            months |= set(map(month_text, partition_stamps(warehouse, tables.CART_ITEMS))) - stored
+            fact = warehouse.read(tables.FACT, stored - months)
             stale = [gold.mispriced_months(fact, gold.price_list(products))] if product_days else []
             stale += [gold.misplaced_months(fact, warehouse.read(tables.DIM_USERS))] if user_days else []
             months.update(partitions_of(tables.FACT, union_all(stale)))

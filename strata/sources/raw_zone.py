@@ -29,6 +29,7 @@ _KEY_FORMAT = f"{SOURCE_SYSTEM}/%s/snapshot_date=%s/ingestion_ts=%s/%s.json"
 # What is percent-escaped on the way from key to path: characters that Hadoop paths cannot hold, and
 # starts of names that would hide a file from Spark or lead out of the zone.
 _UNSAFE_IN_PATH = r"[^ -~]|[%:*?\[\]{}\\]|(?<![^/])[._/]|/\Z"
+_GLOB_CHARACTER = r"[*?\[\]{}\\]"
 _JSON_FILES = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 # Depth of the snapshot folders. From there on, tasks do the listing.
 _SNAPSHOT_DEPTH = 3
@@ -138,7 +139,7 @@ class RawZone:
 
     def read_paths(self, paths: Collection[str]) -> DataFrame:
         """Like `read`, for some files or folders below the root. It leaves out the `empty_objects`."""
-        located = [f"{self.root}/{path}" for path in paths]
+        located = [re.sub(_GLOB_CHARACTER, r"\\\g<0>", f"{self.root}/{path}") for path in paths]
         return self._keyed(self.spark.read.format("text").load(located, **_JSON_FILES))
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:

@@ -95,6 +95,12 @@ def test_a_late_file_is_read_without_its_snapshots_earlier_ones_even_if_it_claim
     assert [(report.n_candidates, report.n_inserted) for report in reports] == [(1, 1)] * 3
 
 
+def test_a_file_that_another_tool_named_like_a_pattern_is_loaded(warehouse, zone):
+    Path(zone.root, "shop/users").mkdir(parents=True)
+    Path(zone.root, "shop/users/page[1]{a}.json").write_text('{"id": 1}')
+    assert bronze.ingest(warehouse, zone, "users").n_stored == 1
+
+
 def test_a_load_in_rounds_gives_each_record_the_lineage_of_its_earliest_fetch(warehouse, zone, monkeypatch):
     monkeypatch.setattr(bronze, "FILES_PER_ROUND", 2)
     files = [landed("users", [{"id": 1}, {"id": millis}], millis=millis) for millis in (9, 10, 200, 3000, 40_000)]

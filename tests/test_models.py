@@ -69,8 +69,8 @@ def test_recommendations_equal_scoring_every_product_for_every_customer(spark):
 
     def pull(source: int, target: int) -> float:
         excess = n_carts(source, target) / n_carts(source) - n_carts(target) / len(carts)
-        is_supported = n_carts(source, target) >= recommendations.MIN_CARTS
-        return excess if is_supported and excess >= recommendations.MIN_PULL else 0
+        is_supported = n_carts(source, target) >= 3
+        return excess if is_supported and excess >= 0.005 else 0
 
     def score(own: set, item: int) -> float:
         popularity = sum(item in items for items in owned.values()) / len(owned)
