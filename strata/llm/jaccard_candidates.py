@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.expressions import text_key, text_or_empty
-from strata.llm.segments import SizeBands, allocate, partitioned
+from strata.llm.segments import SizeBands, partitioned, spending_order
 from strata.llm.sieve import HashSieve, narrowed
 from strata.llm.steps import stored_steps
 from strata.llm.words import running_total, shingle_sets
@@ -66,8 +66,8 @@ def suspect_texts(docs: DataFrame, rows: DataFrame) -> tuple[DataFrame, int]:
 def probe_plans(texts: DataFrame, n_bytes: int, width: int, size_bands: SizeBands) -> DataFrame:
     """For each `node` whose probes find anything, the index keys that it `probes` and those under which it is `held`.
 
-    Of two similar texts, each probes a key that the other is held under. Texts with the same `anchor` share a segment
-    and are likely to be similar; the one with the most `support` is the most typical of them.
+    Of two similar texts, each probes a key that the other is held under. A text's `anchor` is a key that it
+    shares with texts that are likely to be similar, and the more `support` it has, the more typical of them it is.
     """
     with stored_steps(texts.sparkSession) as keep:
         post = partial(_postings, width=width, size_bands=size_bands)
@@ -81,14 +81,18 @@ def probe_plans(texts: DataFrame, n_bytes: int, width: int, size_bands: SizeBand
         postings = whole.union(deletions)
         list_lengths = (
             postings.groupBy("signature")
-            .agg(F.expr("count_if(NOT deleted) AS n_whole"), F.expr("count_if(deleted) AS n_deleted"))
+            .agg(
+                F.expr("count_if(NOT deleted) AS n_whole"),
+                F.expr("count_if(deleted) AS n_deleted"),
+                F.expr("max(size) AS largest"),
+            )
             .where("n_whole > 0 AND n_whole + n_deleted > 1")
         )
         priced = (
             lookup(postings, list_lengths, ["signature"], "inner")
             .repartition("node")
             .groupBy("node", "size")
-            .agg(F.expr("collect_list(struct(slot, deleted, signature, n_whole, n_deleted)) AS shared"))
+            .agg(F.expr("collect_list(struct(slot, deleted, signature, n_whole, n_deleted, largest)) AS shared"))
         )
         return keep(
             map_partitions(
@@ -134,23 +138,20 @@ def _plans(batches: Iterator[pa.RecordBatch], size_bands: SizeBands) -> Iterator
 
 def _plan(rows: pa.RecordBatch, size_bands: SizeBands) -> Columns:
     nodes, sizes, shared = rows["node"].to_numpy(), rows["size"].to_numpy(), rows["shared"]
-    slots, deleted, signatures, n_whole, n_deleted = map(np.asarray, shared.flatten().flatten())
+    slots, deleted, signatures, n_whole, n_deleted, largest = map(np.asarray, shared.flatten().flatten())
     owners = np.repeat(np.arange(len(rows)), shared.value_lengths().to_numpy())
 
     entry_owners, bands = size_bands.entries(sizes)
     bounds = running_total(size_bands.n_segments(bands))
     slots = slots + bounds[np.searchsorted(entry_owners, owners)]
     first_costs, second_costs = np.where(deleted, 0, n_whole - 1), np.where(deleted, n_whole, n_deleted)
-    spent = allocate(
-        np.bincount(slots, first_costs, bounds[-1]),
-        np.bincount(slots, second_costs, bounds[-1]),
-        bounds,
-        size_bands.units(sizes[entry_owners], bands),
-    )[slots]
+    turns = spending_order(*(np.bincount(slots, costs, bounds[-1]) for costs in (first_costs, second_costs)), bounds)
+    # Smaller partners are found with fewer units, so a list without large sets is not worth the last ones.
+    spent = turns[slots] < size_bands.units(sizes[owners], np.repeat(bands, np.diff(bounds))[slots], largest)[:, None]
 
     # The last bit of an index key tells deletions from whole segments. A second unit looks up the other kind.
     held = signatures << 1 | deleted
-    first, second = (spent >= 1) & (first_costs > 0), (spent == 2) & (second_costs > 0)
+    first, second = spent[:, 0] & (first_costs > 0), spent[:, 1] & (second_costs > 0)
     probers = np.concatenate([owners[first], owners[second]])
     probes = np.concatenate([held[first], held[second] ^ 1])[np.argsort(probers, kind="stable")]
 
@@ -159,7 +160,7 @@ def _plan(rows: pa.RecordBatch, size_bands: SizeBands) -> Columns:
     company = np.where(first_costs <= _ANCHOR_SLACK * longest_probed[owners], first_costs, 0)
     held_bounds = running_total(np.bincount(owners, minlength=len(rows)))
     best = np.lexsort([signatures, company, owners])[held_bounds[1:] - 1]
-    anchors = np.where(company[best] > 0, signatures[best], nodes)
+    anchors = np.where(company[best] > 0, held[best], nodes)
     support = np.bincount(owners, company, len(rows)).astype(np.int64)
     probe_bounds = running_total(np.bincount(probers, minlength=len(rows)))
     return nodes, anchors, support, lists(probes, probe_bounds), lists(held, held_bounds)

@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from strata.llm.expressions import text_key
 from strata.llm.jaccard_candidates import probe_plans, screened_rows, suspect_texts
 from strata.llm.segments import SizeBands
-from strata.llm.sieve import with_details
+from strata.llm.sieve import narrowed, with_details
 from strata.llm.steps import stored_steps
 from strata.llm.words import shingle_sets
 from strata.llm.workers import Columns, map_groups
 from strata.operators.graph import connected_components
-from strata.operators.joins import lookup
+from strata.operators.joins import lookup, union_all
 from strata.scratch import materialized
 
 BLOCK_BYTES = 1 << 20
@@ -38,11 +38,14 @@ _COLUMNS_AT_ONCE = 2048
 def similar_groups(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """One row per row of `docs`: `doc_id`, its text's `key`, `n_shingles`, `component_id` and `component_size`.
+    """One row per row of `docs`: `doc_id`, its text's `key`, `n_shingles`, and its component.
 
-    A component holds all rows that links lead to, and is named by its smallest `doc_id`. A null, empty or blank text
-    has no shingles, and is a component of its own. Rows are linked by their texts alone, so repeated rows come back
-    repeated, and a null `doc_id` names no component. Texts may have any length. Other columns are ignored.
+    A component holds the `component_size` rows that links lead to. Its `component_id` is its smallest `doc_id`, and
+    `first_key` is the key of that row's text.
+
+    A null, empty or blank text has no shingles, and is a component of its own. Rows are linked by their texts alone, so
+    repeated rows come back repeated, and a null `doc_id` comes last. Texts may have any length. Other columns are
+    ignored.
     """
     with stored_steps(docs.sparkSession) as keep:
         rows, texts, plans = _candidates(docs, shingle_words, percent)
@@ -60,7 +63,10 @@ def similar_groups(
             partial(_bridges, width=shingle_words, percent=percent),
             "node long, other long",
         )
-        ends = materialized(bridges).select(
+        # A leader may have been given another label in its own block.
+        labels = members.selectExpr("label AS node").distinct()
+        relabelled = members.where("node != label").selectExpr("node", "label AS other").join(labels, "node")
+        ends = materialized(bridges.union(relabelled)).select(
             F.struct("node", "other").alias("group"), F.explode(F.array("node", "other")).alias("node")
         )
         merged = connected_components(ends).selectExpr("node AS label", "component")
@@ -95,16 +101,17 @@ def similar_pairs(
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """`docs` with all their columns, but of each component of `similar_groups` only the smallest `doc_id`.
+    """`docs` with all their columns, but of each component of `similar_groups` only one row: the first by `doc_id`.
 
-    Rows that share that id all stay, as do texts without words.
+    A tie goes by the text's hash, and a repeated row stays once. Texts without words all stay.
     """
     groups = similar_groups(docs, shingle_words, percent).where("component_size > 1")
     return with_details(
         docs,
         text_key(),
-        groups.select("key", "component_id").distinct(),
-        where=lambda found: found.isNull() | found["component_id"].eqNullSafe(F.col("doc_id")),
+        groups.selectExpr("key", "component_id", "key = first_key AS is_first").distinct(),
+        where=lambda found: found.isNull() | (found["is_first"] & found["component_id"].eqNullSafe(F.col("doc_id"))),
+        once_per_key=True,
     )
 
 
@@ -120,40 +127,47 @@ def _weight() -> Column:
 
 
 def _blocks(texts: DataFrame, plans: DataFrame, block_bytes: int) -> DataFrame:
-    """Deal each anchor's texts into parts of about `block_bytes`. Its most typical text, the `leader`, visits all."""
-    placed = materialized(plans.join(texts, "node").select("node", "anchor", "support", _weight().alias("weight")))
-    anchors = placed.groupBy("anchor").agg(
-        F.ceil(F.sum("weight") / block_bytes).alias("n_parts"), F.expr("max(struct(support, node)).node AS leader")
+    """Deal each anchor's texts into parts of about `block_bytes`, all of which its `leader` visits.
+
+    The leader is the most typical text that has the anchor's segment. So a group of near copies has one leader, even
+    though its members' edits give them different anchors.
+    """
+    placed = materialized(plans.join(texts, "node").select("node", "anchor", _weight().alias("weight")))
+    holders = plans.selectExpr("explode(array_append(held, anchor)) AS anchor", "struct(support, node) AS typical")
+    anchors = (
+        union_all([placed, narrowed(holders, placed, ["anchor"])])
+        .groupBy("anchor")
+        .agg(F.ceil(F.sum("weight") / block_bytes).alias("n_parts"), F.max("typical")["node"].alias("leader"))
     )
     homes = materialized(
         lookup(placed, anchors, ["anchor"]).selectExpr(
-            "anchor", "pmod(xxhash64(node), n_parts) AS part", "leader", "node", "true AS at_home", "n_parts"
+            "anchor", "pmod(xxhash64(node), n_parts) AS part", "leader", "node", "true AS at_home"
         )
     )
-    visits = homes.where("part != pmod(xxhash64(leader), n_parts)").selectExpr(
-        "anchor", "part", "leader", "leader AS node", "false AS at_home"
-    )
-    return lookup(homes.drop("n_parts").union(visits.distinct()), texts.select("node", "text"), ["node"], "inner")
+    leaderless = homes.groupBy("anchor", "part", "leader").agg(F.expr("bool_or(node = leader) AS at_home"))
+    visits = leaderless.where("NOT at_home").withColumn("node", F.col("leader"))
+    return lookup(homes.unionByName(visits), texts.select("node", "text"), ["node"], "inner")
 
 
 def _meetings(members: DataFrame, plans: DataFrame, block_bytes: int) -> DataFrame:
     """Bring together, under a `host` cell and a `part`, the members of all cells that still have to be compared.
 
     A cell is a block or a part of one, and a family is one or more cells within which nothing is left to find out.
-    Two families can be linked only if each probes a key that the other holds. The lighter cell goes to the heavier.
+    Probes are matched with other families first and only then with their cells, so the cells of one family are never
+    paired. Two cells can be linked only if each probes a key that the other holds. The lighter one goes to the heavier.
     """
-    keyed = plans.join(members.select("node", "family"), "node")
-    probes = keyed.select(F.explode("probes").alias("index_key"), F.col("family").alias("prober")).distinct()
-    held = keyed.select(F.explode("held").alias("index_key"), F.col("family").alias("holder")).distinct()
+    keyed = plans.join(members.select("node", "cell", "family"), "node")
+    probes = keyed.selectExpr("explode(probes) AS index_key", "cell AS prober", "family AS own_family").distinct()
+    held = keyed.selectExpr("explode(held) AS index_key", "cell AS holder", "family").distinct()
+    abroad = lookup(probes, held.drop("holder").distinct(), ["index_key"], "inner").where("family != own_family")
     mutual = (
-        lookup(probes, held, ["index_key"], "inner")
-        .where("prober != holder")
+        lookup(abroad, held, ["index_key", "family"], "inner")
         .groupBy(F.least("prober", "holder").alias("one"), F.greatest("prober", "holder").alias("other"))
         .agg(F.expr("min(prober) != max(prober) AS both_ways"))
         .where("both_ways")
     )
-    weighed = members.groupBy("family", "block", "cell").agg(F.sum(_weight()).alias("weight"))
-    cells = weighed.select("family", F.struct("weight", "cell", "block"))
+    weighed = members.groupBy("block", "cell").agg(F.sum(_weight()).alias("weight"))
+    cells = weighed.select("cell", F.struct("weight", "cell", "block"))
     pairs = lookup(lookup(mutual, cells.toDF("one", "a"), ["one"]), cells.toDF("other", "b"), ["other"])
     visits = materialized(
         pairs.where("a.block != b.block").selectExpr(
@@ -172,17 +186,19 @@ def _components(rows: DataFrame, roots: DataFrame) -> DataFrame:
     suspects = lookup(rows.where("suspect"), roots, ["key"]).withColumn("lone", F.expr("IF(root IS NULL, key, NULL)"))
     suspects = materialized(suspects)
     components = suspects.groupBy("root", "lone").agg(
-        F.min("doc_id").alias("component_id"), F.count("*").alias("component_size")
+        F.min("doc_id").alias("component_id"),
+        F.count("*").alias("component_size"),
+        F.expr("min(struct(doc_id IS NULL, doc_id, key)).key AS first_key"),
     )
-    columns = ["doc_id", "key", "n_shingles"]
-    cleared = rows.where("NOT suspect").selectExpr(*columns, "doc_id AS component_id", "1L AS component_size")
+    alone = ["doc_id AS component_id", "1L AS component_size", "key AS first_key"]
+    cleared = rows.where("NOT suspect").selectExpr("doc_id", "key", "n_shingles", *alone)
     return lookup(suspects, components, ["root", "lone"]).select(cleared.columns).union(cleared)
 
 
 def _labelled(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[Columns]:
     """Compare a block with itself. Linked texts get one label, and those linked to the leader get the leader's.
 
-    The leader's texts are one cell, in a family that spans all blocks of the anchor. The rest are a second cell.
+    The leader's texts are one cell, in a family that spans all blocks it leads. The rest are a family of their own.
     """
     block = pa.Table.from_batches(batches)
     nodes, leader = block["node"].to_numpy(), block["leader"][0].as_py()
@@ -193,7 +209,7 @@ def _labelled(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> It
     labels, led, nodes = np.where(led, leader, nodes[roots])[at_home], led[at_home], nodes[at_home]
     cells = np.where(led, nodes[np.argmax(led)], nodes[np.argmin(led)])
     texts = block["text"].filter(at_home)
-    yield nodes, texts, labels, np.full(len(nodes), nodes[0]), cells, np.where(led, leader, cells)
+    yield nodes, texts, labels, np.full(len(nodes), nodes[0]), cells, np.where(led, leader, ~cells)
 
 
 def _bridges(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[Columns]:

@@ -42,7 +42,7 @@ def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 @corpus_job
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share nine tenths of their three-word shingles, directly or through others."""
-    return similar_groups(_documents(spark, data_dir), shingle_words=3, percent=90).drop("key")
+    return similar_groups(_documents(spark, data_dir), shingle_words=3, percent=90).drop("key", "first_key")
 
 
 @corpus_job
@@ -93,8 +93,8 @@ def personal_data_sanitisation(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = F.filter("spans", lambda span: ~span["kind"].isin(names))
 
     def listed(spans: Column) -> Column:
-        fields = F.transform(spans, lambda span: F.struct(span["kind"], span["start"], span["end"]))
-        return F.transform(F.array_sort(fields), lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        ordered = F.array_sort(F.transform(spans, lambda span: F.struct(span["kind"], span["start"], span["end"])))
+        return F.transform(ordered, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
 
     return sanitised(_documents(spark, data_dir)).select(
         "doc_id",

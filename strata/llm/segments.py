@@ -42,10 +42,10 @@ class SizeBands:
         n_bands = np.where(sizes > 0, own - lowest + 1, 0)
         return np.repeat(np.arange(len(sizes)), n_bands), ranges(lowest, n_bands)
 
-    def units(self, sizes: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """One more than the most shingles in which a set can differ from a partner that it meets in the band."""
+    def units(self, sizes: np.ndarray, bands: np.ndarray, largest: np.ndarray | int = 1 << 40) -> np.ndarray:
+        """One more than the most shingles in which a set can differ from a partner in the band, up to `largest`."""
         top = self.edges[bands + 1] - 1
-        partner = np.where(sizes > top, top, sizes * 100 // self.percent)
+        partner = np.minimum(np.where(sizes > top, top, sizes * 100 // self.percent), largest)
         return (100 - self.percent) * (sizes + partner) // (100 + self.percent) + 1
 
     def n_segments(self, bands: np.ndarray) -> np.ndarray:
@@ -84,12 +84,13 @@ def partitioned(sets: ShingleSets, size_bands: SizeBands) -> Partitioned:
     return Partitioned(owners, bands, bounds, signatures, slots, hashes)
 
 
-def allocate(first_costs: np.ndarray, second_costs: np.ndarray, bounds: np.ndarray, units: np.ndarray) -> np.ndarray:
-    """Spend each entry's `units` on its slots, cheapest first. Returns 0, 1 or 2 for every slot.
+def spending_order(first_costs: np.ndarray, second_costs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For every slot's first and second unit, how many of its entry's units are spent before it, cheapest first.
 
     A cost is the number of index entries that the unit would read. A slot's second unit comes after its first.
     """
-    entries = np.repeat(np.arange(len(units)), 2 * np.diff(bounds))
+    n_units = 2 * np.diff(bounds)
     costs = np.stack([first_costs, np.maximum(first_costs, second_costs)], axis=1).ravel()
-    order = np.lexsort([costs, entries])
-    return np.bincount(order[ranges(2 * bounds[:-1], units)] // 2, minlength=len(first_costs))
+    turns = np.empty(len(costs), np.int64)
+    turns[np.lexsort([costs, np.repeat(np.arange(len(n_units)), n_units)])] = ranges(0, n_units)
+    return turns.reshape(-1, 2)

@@ -36,19 +36,24 @@ def with_details(
     details: DataFrame,
     columns: Callable[[Column], Mapping[str, Column]] = lambda found: {},
     where: Callable[[Column], Column] = lambda found: F.lit(True),
+    once_per_key: bool = False,
 ) -> DataFrame:
     """The rows that pass `where(found)`, with `columns(found)` set on them.
 
     `found` is a struct of the one row of `details` with the same `key`, or null. This is a left join for wide rows
-    of which few have details: the others go around the shuffle.
+    of which few have details: the others go around the shuffle. With `once_per_key`, only one row stays of those that
+    have the same details.
     """
     key_name, found = _unused_name(), _unused_name()
     keyed = rows.withColumn(key_name, key)
     other = details.select(F.col("key").alias(key_name), F.struct(*details.drop("key").columns).alias(found))
     tested, may_occur = _tested(keyed, other, [key_name])
-    joined = lookup(tested.where(may_occur), other, [key_name])
+    joined = lookup(tested.where(may_occur), other, [key_name]).where(where(F.col(found)))
+    if once_per_key:
+        matched = F.col(found).isNotNull()
+        joined = joined.where(matched).dropDuplicates([key_name]).union(joined.where(~matched))
     passed = tested.where(~may_occur).withColumn(found, F.lit(None).cast(other.schema[found].dataType))
-    kept = joined.union(passed).where(where(F.col(found)))
+    kept = joined.union(passed.where(where(F.col(found))))
     return kept.withColumns(dict(columns(F.col(found)))).drop(*joined.columns[len(rows.columns) :])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from strata.llm import jaccard_join
 from strata.llm.jaccard_candidates import probe_plans, screened_rows
 from strata.llm.jaccard_join import similar_groups, similar_pairs, without_near_duplicates
-from strata.llm.segments import SizeBands, allocate
+from strata.llm.segments import SizeBands, spending_order
 from tests.builders import rows_of
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns
@@ -49,10 +49,13 @@ def test_similar_sizes_share_a_band_with_enough_units_and_segments(percent):
 
 def test_units_go_to_the_cheapest_lists_and_a_second_only_after_the_first():
     first_costs, second_costs = np.array([0, 900, 3, 5, 0, 0]), np.array([1, 0, 70, 5, 0, 9])
-    assert allocate(first_costs, second_costs, np.array([0, 3, 6]), np.array([3, 3])).tolist() == [2, 0, 1, 0, 2, 1]
+    turns = spending_order(first_costs, second_costs, np.array([0, 3, 6]))
+    assert turns.tolist() == [[0, 1], [4, 5], [2, 3], [3, 4], [0, 1], [2, 5]]
 
 
-@pytest.mark.parametrize(("width", "percent", "block_bytes"), [(3, 90, 1 << 20), (3, 90, 9000), (5, 80, 4000), (1, 50, 9000)])
+@pytest.mark.parametrize(
+    ("width", "percent", "block_bytes"), [(3, 90, 1 << 20), (3, 90, 9000), (5, 80, 4000), (1, 50, 9000)]
+)
 def test_components_equal_those_of_comparing_all_pairs(spark, width, percent, block_bytes):
     texts = tangled_corpus(block_bytes + width)
     found = similar_groups(documents(spark, texts), width, percent, block_bytes)
@@ -102,7 +105,7 @@ def test_blocks_of_a_large_group_of_near_copies_never_meet(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_meetings", counted)
     docs = documents(spark, [f"{original} copy{number}" for number in range(3000)])
     assert set(by_id(similar_groups(docs, block_bytes=40_000), "component_id")) == {0}
-    assert n_seats[0] < 3000
+    assert n_seats == [0]
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
