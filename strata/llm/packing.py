@@ -34,6 +34,7 @@ from strata.llm.workers import Columns, map_groups, text_slices
 POOL_BYTES = 2 << 20
 # What a document counts for in a pool besides its text, so that a pool of empty texts is bounded too.
 _ROW_BYTES = 32
+_TASK_BYTES = 256 << 20
 _PIECE_COLUMNS = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
     "tier int, step_id long, rank int"
@@ -76,7 +77,11 @@ def packed_pieces(
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
-    pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_bytes // pool_bytes + 1)))
+    n_pools = n_bytes // pool_bytes + 1
+    n_tasks = max(min(n_pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))), n_bytes // _TASK_BYTES)
+    # Pools are few and large, so they are dealt out in turn. By hash, some tasks would get twice their share.
+    pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pools)).cast("int")
+    pooled = texts.withColumn("pool", pool).repartitionById(n_tasks, "pool")
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
     pack = partial(_packed_pool, definition=definition, end_id=end_id, layout=layout, pool_bytes=pool_bytes)
     return map_groups(pooled, ["pool"], pack, _PIECE_COLUMNS)
@@ -148,9 +153,9 @@ def _packed_pool(
         encoded = [encoder.encode(part["text"]) for part in text_slices(docs)]
         ids = b"".join(np.insert(part, bounds[1:], end_id).astype("<u4").tobytes() for part, bounds in encoded)
         lengths = np.concatenate([np.diff(bounds) + 1 for _, bounds in encoded]).tolist()
-        firsts, doc_ids, base = running_total(lengths).tolist(), docs["doc_id"].to_pylist(), docs["pool"][0].as_py() << 32
+        firsts, doc_ids = running_total(lengths).tolist(), docs["doc_id"].to_pylist()
 
-        rows = []
+        rows, base = [], docs["pool"][0].as_py() << 32
         for tier, windows in pack_tiers(lengths, layout.tiers).items():
             for step in balanced_steps(windows, max(layout.step_tokens // tier, 1), layout.n_ranks):
                 step_id = base + next(step_numbers)

@@ -7,7 +7,8 @@ and its piece count. The rules are those of the unigram model of the `tokenizers
 - A character that is no piece may be passed as unknown, at 10 below the worst piece's score.
 - Unknown characters count one token for each of their bytes, or without byte fallback one token for each run.
 
-Text is cut between bytes that are neighbours in no piece, which changes no result, so each distinct word is solved once.
+Text is cut between bytes that are neighbours in no piece, which changes no result, so each distinct word is solved
+once.
 """
 
 from __future__ import annotations
@@ -93,7 +94,7 @@ class TokenCounter:
                 for neighbours in zip(content, content[1:]):
                     self._may_cut[neighbours] = False
         self._longer_pieces.make_automaton()
-        self._counts_of = WordCache(lambda words: [self._viterbi(word) for word in words])
+        self._counts_of = WordCache(self._viterbi)
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from functools import lru_cache
 
@@ -22,6 +23,9 @@ _LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
 _ASCII_NON_LETTER = (_BYTES < 0x80) & ~_LETTER
 # First bytes of characters that cannot be white space. That of Unicode begins with C2, E1, E2 or E3.
 _VISIBLE = ((0x20 < _BYTES) & (_BYTES < 0x7F)) | ((0xC2 < _BYTES) & (_BYTES < 0xE1)) | (0xE3 < _BYTES)
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# A byte-level vocabulary spells the bytes that Latin-1 cannot show as the characters from U+0100 on.
+_BYTE_ALPHABET = {code: 0x100 + place for place, code in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 class BatchEncoder:
@@ -34,21 +38,25 @@ class BatchEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts = _byte_level_cuts if _splits_like_byte_level(json.loads(definition)) else _no_cuts
-        self._ids_of = WordCache(self._encode_each)
+        self._model, self._is_byte_level = self._tokenizer.model, _splits_like_byte_level(json.loads(definition))
+        self._ids_of = WordCache(self._encode_word)
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the place at which each text's begin, followed by their number."""
-        words = cut_words(texts, self._cuts)
+        words = cut_words(texts, _byte_level_cuts if self._is_byte_level else _no_cuts)
         encoded = self._ids_of(words.spellings())
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         lengths = sizes[words.codes]
         ids = np.frombuffer(b"".join(encoded), np.uint32)[ranges(running_total(sizes)[words.codes], lengths)]
         return ids, running_total(lengths)[words.bounds]
 
-    def _encode_each(self, words: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _encode_word(self, word: str) -> bytes:
+        """A word of Latin letters is one split, and can go straight to the model in the byte-level alphabet."""
+        if self._is_byte_level and _LATIN_WORD.fullmatch(word):
+            tokens = self._model.tokenize(word.encode().decode("latin-1").translate(_BYTE_ALPHABET))
+            return array("I", [token.id for token in tokens]).tobytes()
+        [encoding] = self._tokenizer.encode_batch_fast([word], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
 
 
 @lru_cache(maxsize=1)

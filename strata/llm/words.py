@@ -50,7 +50,7 @@ class ShingleSets(NamedTuple):
 class WordCache(Generic[T]):
     """Remembers what a function gave for each word, and starts afresh when that takes about `max_bytes`."""
 
-    def __init__(self, compute: Callable[[list[str]], Sequence[T]], max_bytes: int = 80 << 20):
+    def __init__(self, compute: Callable[[str], T], max_bytes: int = 128 << 20):
         self._compute, self._max_bytes = compute, max_bytes
         self._known: dict[bytes, T] = {}
         self._n_bytes = 0
@@ -58,13 +58,12 @@ class WordCache(Generic[T]):
     def __call__(self, words: list[bytes]) -> list[T]:
         if self._n_bytes > self._max_bytes:
             self._known, self._n_bytes = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        for start in range(0, len(new), 4096):
-            some = new[start : start + 4096]
-            known.update(zip(some, self._compute([word.decode(errors="replace") for word in some])))
-        self._n_bytes += 120 * len(new) + 3 * sum(map(len, new))
-        return [known[word] for word in words]
+        results = list(map(self._known.get, words))
+        for place in [place for place, result in enumerate(results) if result is None]:
+            word = words[place]
+            results[place] = self._known[word] = self._compute(word.decode(errors="replace"))
+            self._n_bytes += 120 + 3 * len(word)
+        return results
 
 
 def utf8(texts: pa.Array | pa.ChunkedArray) -> tuple[bytes, np.ndarray]:

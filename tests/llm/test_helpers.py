@@ -44,7 +44,7 @@ def test_shingle_codes_and_hashes_are_equal_exactly_where_the_words_are(texts, w
 
 def test_a_full_word_cache_starts_afresh():
     asked = []
-    cache = WordCache(lambda words: asked.extend(words) or list(map(len, words)), max_bytes=300)
+    cache = WordCache(lambda word: asked.append(word) or len(word), max_bytes=300)
     assert [cache(words) for words in ([b"a", b"bb"], [b"a", b"ccc"], [b"a"])] == [[1, 2], [1, 3], [1]]
     assert asked == ["a", "bb", "ccc", "a"]
 

@@ -28,7 +28,7 @@ def library_ids(texts: list[str | None], name: str = PACKING_TOKENIZER) -> list[
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "word_bpe_49k.json"])
 def test_encoding_word_by_word_gives_the_tokenizers_own_ids(name):
     rng = random.Random(1)
-    parts = [*" \n\t\x1c\x85  　'.-1é€😀", " ", " ", "s", "'ll", "re", "The", "<|endoftext|>"]
+    parts = [*" \n\t\x1c\x85  　'.-1éíàÀɏ×€😀", " ", " ", "s", "'ll", "re", "The", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(6000))]
     ids, bounds = BatchEncoder(Path(tokenizer_file(name)).read_text("utf-8")).encode(pa.array(texts))
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == library_ids(texts, name)
@@ -38,7 +38,8 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(name):
 @settings(deadline=None, database=None)
 def test_every_token_lies_in_one_window_and_at_most_one_window_is_not_full(lengths, tiers):
     windows = [(tier, window) for tier, packed in pack_tiers(lengths, tiers).items() for window in packed]
-    tokens = [(document, start + i) for _, window in windows for length, document, start in window for i in range(length)]
+    pieces = [piece for _, window in windows for piece in window]
+    tokens = [(piece.document, piece.start + i) for piece in pieces for i in range(piece.length)]
     assert sorted(tokens) == [(document, i) for document, length in enumerate(lengths) for i in range(length)]
     gaps = [tier - sum(piece.length for piece in window) for tier, window in windows]
     assert min(gaps, default=0) >= 0 and sum(map(bool, gaps)) <= 1
@@ -61,7 +62,8 @@ def test_pieces_give_back_every_document_and_fill_their_sequences(spark):
     texts = [*ODD_TEXTS, prose(rng, 60_000), *(prose(rng, int(rng.expovariate(1 / 50))) for _ in range(700))]
     pieces = packed_pieces(documents(spark, texts), path, pool_bytes=200_000)
     rows = pieces.collect()
-    assert sorted(rows) == sorted(packed_pieces(documents(spark, texts).repartition(7), path, pool_bytes=200_000).collect())
+    repartitioned = packed_pieces(documents(spark, texts).repartition(7), path, pool_bytes=200_000)
+    assert sorted(repartitioned.collect()) == sorted(rows)
 
     restored, filled = defaultdict(list), Counter()
     for piece in sorted(rows, key=lambda piece: piece.start):
