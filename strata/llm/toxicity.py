@@ -7,6 +7,7 @@ a probability. Threshold and curve are calibrated on all labelled rows; only the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +20,7 @@ from strata.llm.dictionaries import DictionaryPair
 from strata.llm.expressions import text_or_empty
 from strata.llm.sieve import narrowed
 from strata.llm.steps import stored_steps
-from strata.llm.workers import lists, text_function
+from strata.llm.workers import Columns, lists, map_partitions, text_function
 from strata.operators.joins import lookup
 from strata.scratch import materialized
 from strata.session import small_frame
@@ -62,7 +63,9 @@ def train_toxicity(
         classes = materialized(known.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic")))
         texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
         labelled = narrowed(texts, classes, ["doc_id"])
-        dictionaries = DictionaryPair.train(*_samples(labelled, classes, sample_rows, sample_bytes))
+        sample = _sample(labelled, classes, sample_rows, sample_bytes).repartition(1)
+        trained = map_partitions(sample, _trained, "target binary, ordinary binary").collect()
+        dictionaries = DictionaryPair(*map(bytes, trained[0])) if trained else DictionaryPair.train([], [])
         tally = _tally(labelled, classes, dictionaries, window_words)
     fits = {threshold: _fit(tally, place) for place, threshold in enumerate(THRESHOLDS)}
     threshold = min(fits, key=lambda threshold: fits[threshold][0])
@@ -88,8 +91,8 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     return text_function(docs.sparkSession, model.scores, "double")(text_or_empty())
 
 
-def _samples(texts: DataFrame, classes: DataFrame, max_rows: int, max_bytes: int) -> list[list[str]]:
-    """The toxic sample and the ordinary one. Texts are picked by their sizes first, so only those picked are moved."""
+def _sample(texts: DataFrame, classes: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """A bounded sample of both classes. Texts are picked by their sizes first, so only those picked are moved."""
     hashed = texts.withColumns({"hash": F.xxhash64("text"), "n_bytes": F.octet_length("text")})
     sizes = lookup(hashed.drop("text"), classes, ["doc_id"], "inner").select("hash", "n_bytes", "toxic")
     sizes, picked = materialized(sizes.distinct()), []
@@ -100,8 +103,13 @@ def _samples(texts: DataFrame, classes: DataFrame, max_rows: int, max_bytes: int
                 room -= row.n_bytes
                 picked.append(tuple(row))
     wanted = small_frame(texts.sparkSession, picked, "hash long, n_bytes int, toxic boolean")
-    rows = hashed.join(F.broadcast(wanted), ["hash", "n_bytes"]).select("hash", "text", "toxic").distinct().collect()
-    return [[row.text for row in sorted(rows) if row.toxic == toxic] for toxic in (True, False)]
+    return hashed.join(F.broadcast(wanted), ["hash", "n_bytes"]).select("hash", "text", "toxic").distinct()
+
+
+def _trained(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    rows = sorted(tuple(row.values()) for batch in batches for row in batch.to_pylist())
+    pair = DictionaryPair.train(*([text for _, text, toxic in rows if toxic == wanted] for wanted in (True, False)))
+    yield [pair.target], [pair.ordinary]
 
 
 def _tally(texts: DataFrame, classes: DataFrame, dictionaries: DictionaryPair, window_words: int) -> pa.Table:
