@@ -39,6 +39,15 @@ class LoadReport:
     n_unreadable: int = 0
     n_stored: int = 0
 
+    def followed_by(self, later: LoadReport) -> LoadReport:
+        """The report of this load and a later one together."""
+        return LoadReport(
+            self.n_candidates + later.n_candidates,
+            self.n_inserted + later.n_inserted,
+            self.n_unreadable + later.n_unreadable,
+            self.n_stored + later.n_inserted,
+        )
+
 
 def ingest(
     warehouse: Warehouse,
@@ -119,13 +128,12 @@ def _ingest(
 ) -> LoadReport:
     """A round's files enter the ledger after their records are stored, so a load that dies goes on where it was."""
     columns = ", ".join(f"{name} {data_type}" for name, data_type in _DELIVERY.items())
-    totals = (0, 0, 0)
+    report = LoadReport(n_stored=warehouse.count(table))
     for due in _rounds(unloaded_files(warehouse, table, listing).select("path", *_DELIVERY)):
         files = small_frame(warehouse.spark, [file[1:] for file in due], columns).coalesce(1)
         loaded = load(zone.read_paths([file.path for file in due]).unionByName(empty_objects(files)))
         warehouse.append(tables.loaded_files(table), files.withColumn("batch_id", F.lit(batch_id)))
-        totals = tuple(map(sum, zip(totals, (loaded.n_candidates, loaded.n_inserted, loaded.n_unreadable))))
-    report = LoadReport(*totals, warehouse.count(table))
+        report = report.followed_by(loaded)
     log.info("%s: %s", table, report)
     return report
 
