@@ -10,6 +10,8 @@ which cannot tell cents apart at that size anyway.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,19 +21,18 @@ _AMOUNT_TYPE = "decimal(38,18)"
 _EVERYDAY, _VAST = "1e5", "1e24"
 
 
-def to_cents(amount: str) -> Column:
-    """The whole cents in an amount that is already rounded, as a 64-bit key to rank by."""
-    return F.expr(f"bigint({_cents(amount)})")
-
-
-def from_cents(cents: Column) -> Column:
-    """The double nearest to a number of cents."""
-    return cents / 100
+def rank_key(amount: str) -> Column:
+    """A 64-bit integer that sorts as rounded amounts do: the cents, or from 1e15 on the exponent and significand."""
+    size = f"least(abs({amount}), {sys.float_info.max})"
+    exponent = f"(rint(log2({size})) - int({size} < pow(2, rint(log2({size})))))"
+    bits = f"shiftleft(bigint({exponent}), 52) + bigint({size} / pow(2, {exponent} - 52))"
+    return F.expr(f"if(abs({amount}) >= 1e15, if(({amount}) < 0, -1, 1) * ({bits}), bigint({_cents(amount)}))")
 
 
 def divide_rounded(numerator: str, denominator: str) -> Column:
-    """The whole number nearest to a ratio of integers or decimals, halves away from zero; null over zero."""
-    return F.expr(_nearest(numerator, denominator))
+    """The whole decimal nearest to a ratio of integers, halves away from zero; null over zero or beyond 31 digits."""
+    dividend, divisor = f"try_cast({numerator} AS decimal(31,0))", f"cast({denominator} AS decimal(19,0))"
+    return F.expr(f"{_nearest_size(dividend, divisor)} * cast(sign({dividend}) * sign({divisor}) AS decimal(1,0))")
 
 
 def exact_product(quantity: str, price: str) -> Column:
@@ -70,6 +71,18 @@ def total_sql(amount: str) -> str:
     return _joined(*(f"sum({summand})" for summand in _summands(amount).values()))
 
 
+def total_cents(amount: str) -> Column:
+    """Aggregate: `total` as a decimal number of cents, for further exact steps; null if it is too large for that."""
+    cents, large, vast = (f"sum({summand})" for summand in _summands(amount).values())
+    return F.expr(f"if({vast} IS NULL, {_wide_cents(_exact_sum(cents, large))}, NULL)")
+
+
+def total_of_cents(cents: Column, otherwise: Column) -> Column:
+    """Aggregate: the amount that decimal `cents` add up to, or 0. Where they are null, the amount `otherwise` counts."""
+    exact = (F.sum(cents) * F.expr("0.01")).cast("double")
+    return F.zeroifnull(exact) + F.zeroifnull(F.sum(F.when(cents.isNull(), otherwise)))
+
+
 def total_of_products(quantity: str, price: str) -> Column:
     """Aggregate: the sum of quantity times price, rounded once at the end."""
     is_ordinary, millionths = _ordinary_product(quantity, price)
@@ -122,7 +135,11 @@ def _spelled_product(quantity: str, price: str) -> str:
 
 def _cents(amount: str) -> str:
     quickly = f"cast(bigint(rint(({amount}) * 100)) AS decimal(28,0))"
-    return f"if(abs({amount}) < 1e12, {quickly}, try_cast(try_cast({amount} AS decimal(28,2)) * 100 AS decimal(28,0)))"
+    return f"if(abs({amount}) < 1e12, {quickly}, {_wide_cents(amount)})"
+
+
+def _wide_cents(amount: str) -> str:
+    return f"try_cast(try_cast({amount} AS decimal(28,2)) * 100 AS decimal(28,0))"
 
 
 def _summands(amount: str) -> dict[str, str]:
@@ -134,9 +151,12 @@ def _summands(amount: str) -> dict[str, str]:
     }
 
 
+def _exact_sum(cents: str, large: str) -> str:
+    return f"cast(zeroifnull({cents}) AS decimal(19,0)) * 0.01 + zeroifnull({large})"
+
+
 def _joined(cents: str, large: str, vast: str) -> str:
-    exact = f"cast(zeroifnull({cents}) AS decimal(19,0)) * 0.01 + zeroifnull({large})"
-    return f"if({cents} IS NULL AND {large} IS NULL, {vast}, double({exact}) + zeroifnull({vast}))"
+    return f"if({cents} IS NULL AND {large} IS NULL, {vast}, double({_exact_sum(cents, large)}) + zeroifnull({vast}))"
 
 
 def _nearest(numerator: str, denominator: str) -> str:
@@ -144,8 +164,12 @@ def _nearest(numerator: str, denominator: str) -> str:
     return f"({halves} - {halves} DIV 2)"
 
 
-def _hundredths(numerator: str, denominator: str) -> str:
-    """A hundredth of the integer nearest to a ratio of wide integers. Without its remainder, the division is exact."""
+def _nearest_size(numerator: str, denominator: str) -> str:
+    """The integer nearest to a ratio of wide integers, without its sign. Less its remainder, the division is exact."""
     dividend, divisor = f"(abs({numerator}) * 2 + abs({denominator}))", f"(abs(nullifzero({denominator})) * 2)"
-    nearest = f"cast(({dividend} - {dividend} % {divisor}) / {divisor} AS decimal(34,0))"
-    return f"(double({nearest} * 0.01) * sign({numerator}) * sign({denominator}) + 0D)"
+    return f"cast(({dividend} - {dividend} % {divisor}) / {divisor} AS decimal(34,0))"
+
+
+def _hundredths(numerator: str, denominator: str) -> str:
+    """A hundredth of the integer nearest to a ratio of wide integers."""
+    return f"(double({_nearest_size(numerator, denominator)} * 0.01) * sign({numerator}) * sign({denominator}) + 0D)"

@@ -42,7 +42,7 @@ def rfm_scores(customers: DataFrame) -> DataFrame:
     merits = {
         "r_score": -F.col("recency_days").cast("bigint"),
         "f_score": F.col("n_carts"),
-        "m_score": money.to_cents("revenue"),
+        "m_score": money.rank_key("revenue"),
     }
     measured = customers.withColumns(merits).unpivot(customers.columns, list(merits), "measure", "merit")
     levels = measured.groupBy("measure", "merit").agg(F.count("*").alias("n_equal"))

@@ -21,22 +21,25 @@ def abc_classes(lines: DataFrame) -> DataFrame:
     """Each priced product's revenue, the share earned by strictly better products, and its class by that share.
 
     Products with equal revenue get the same class. The running total is summed in blocks, so no task
-    sorts the whole catalog.
+    sorts the whole catalog. It is exact to the cent, unless some product's revenue is too large for a decimal.
     """
-    cents = F.sum(money.to_cents("line_revenue")).alias("cents")
-    earnings = lines.groupBy("product_id").agg(cents).where(F.col("cents").isNotNull())
-    earnings, observed = materialized_with(earnings, all_cents=F.zeroifnull(F.sum("cents")))
-    levels = earnings.groupBy("cents").agg(F.sum("cents").alias("level_cents"))
-    ahead = running_before(levels, "cents_ahead", F.sum, F.col("level_cents"), F.bitwise_not("cents"))
-    cents_ahead, all_cents = F.zeroifnull("cents_ahead"), F.lit(observed["all_cents"])
-    classes = [
-        F.when(cents_ahead.cast("decimal(20)") * 100 < all_cents.cast("decimal(20)") * end, name)
-        for end, name in ABC_CLASSES.items()
-    ]
-    return lookup(earnings, ahead, ["cents"]).select(
+    totals = money.total_cents("line_revenue").alias("cents"), money.total("line_revenue").alias("revenue")
+    earnings, observed = materialized_with(
+        lines.groupBy("product_id").agg(*totals).where(F.col("revenue").isNotNull()),
+        cents=F.zeroifnull(F.sum("cents")),
+        revenue=F.sum("revenue"),
+        n_too_large=F.count_if(F.col("cents").isNull()),
+    )
+    measure = "revenue" if observed["n_too_large"] else "cents"
+    earnings = earnings.withColumn("level", money.rank_key("revenue"))
+    levels = earnings.groupBy("level").agg(F.sum(measure).alias("earned"))
+    ranked = running_before(levels, "ahead", F.sum, F.col("earned"), F.bitwise_not("level"))
+    ahead, whole = F.zeroifnull("ahead"), F.lit(observed[measure])
+    classes = [F.when(ahead * 100 < whole * end, name) for end, name in ABC_CLASSES.items()]
+    return lookup(earnings, ranked, ["level"]).select(
         "product_id",
-        money.from_cents(F.col("cents")).alias("revenue"),
-        F.try_divide(cents_ahead, all_cents).alias("share_ahead"),
+        "revenue",
+        F.try_divide(ahead.cast("double"), whole.cast("double")).alias("share_ahead"),
         F.coalesce(*classes, F.lit(LAST_CLASS)).alias("abc_class"),
     )
 

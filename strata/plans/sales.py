@@ -47,15 +47,16 @@ def cube(fact: DataFrame) -> DataFrame:
 def top_products_per_category(lines: DataFrame, k: int = 5) -> DataFrame:
     """The best-earning products of each month and category, with their share of its revenue."""
     sales = materialized(_product_sales(lines))
-    totals = sales.groupBy(*_MONTH_AND_CATEGORY).agg(F.sum("cents").alias("all_cents"))
-    best = top_k_per(sales, _MONTH_AND_CATEGORY, ["cents DESC", "product_id"], k)
+    whole = money.total_of_cents(F.col("cents"), F.col("revenue"))
+    totals = sales.groupBy(*_MONTH_AND_CATEGORY).agg(whole.alias("all_revenue"))
+    best = top_k_per(sales, _MONTH_AND_CATEGORY, ["revenue DESC", "cents DESC", "product_id"], k)
     return lookup(best, totals, _MONTH_AND_CATEGORY).select(
         *_MONTH_AND_CATEGORY,
         "row_rank",
         "product_id",
         F.col("units").alias("units_sold"),
-        money.from_cents(F.col("cents")).alias("revenue"),
-        F.try_divide("cents", "all_cents").alias("revenue_share"),
+        "revenue",
+        F.try_divide("revenue", "all_revenue").alias("revenue_share"),
     )
 
 
@@ -65,19 +66,16 @@ def price_volume_bridge(lines: DataFrame) -> DataFrame:
     Volume is the change in units at the old mean price. Price takes the rest, so the effects add up to the cent.
     """
     sales = materialized(_product_sales(lines))
-    compared = beside_previous_period(sales, "snapshot_month", ["category", "product_id"], ["units", "cents"])
-    volume = money.divide_rounded("cast(new.units - old.units AS decimal(17,0)) * old.cents", "old.units")
-    effects = {
-        "volume_effect": volume,
-        "price_effect": F.col("new.cents") - F.col("old.cents") - volume,
-        "new_effect": F.when(F.col("old").isNull(), F.col("new.cents")),
-        "lost_effect": F.when(F.col("new").isNull(), -F.col("old.cents")),
-        "revenue_change": F.zeroifnull("new.cents") - F.zeroifnull("old.cents"),
-    }
+    measures = ["units", "cents", "revenue"]
+    compared = beside_previous_period(sales, "snapshot_month", ["category", "product_id"], measures)
+    volume = money.divide_rounded("try_multiply(cast(new.units - old.units AS decimal(19,0)), old.cents)", "old.units")
+    exact = _effects("cents", F.col("volume_cents"))
+    rough = _effects("revenue", F.expr("try_divide(new.units - old.units, old.units) * old.revenue"))
     return (
         compared.where(~F.col("is_first"))
+        .withColumn("volume_cents", volume)
         .groupBy(*_MONTH_AND_CATEGORY)
-        .agg(*[money.from_cents(F.zeroifnull(F.sum(cents))).alias(name) for name, cents in effects.items()])
+        .agg(*[money.total_of_cents(exact[name], rough[name]).alias(name) for name in exact])
     )
 
 
@@ -139,5 +137,21 @@ def _product_sales(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("unit_price").isNotNull())
         .groupBy(*_MONTH_AND_CATEGORY, "product_id")
-        .agg(F.sum("quantity").alias("units"), F.sum(money.to_cents("line_revenue")).alias("cents"))
+        .agg(
+            F.sum("quantity").alias("units"),
+            money.total_cents("line_revenue").alias("cents"),
+            money.total("line_revenue").alias("revenue"),
+        )
     )
+
+
+def _effects(measure: str, volume: Column) -> dict[str, Column]:
+    """A product's part in each column of the bridge, from a measure of its `old` and `new` revenue."""
+    old, new = (F.expr(f"if({month} IS NULL, 0, {month}.{measure})") for month in ("old", "new"))
+    return {
+        "volume_effect": volume,
+        "price_effect": new - old - volume,
+        "new_effect": F.when(F.col("old").isNull(), new),
+        "lost_effect": F.when(F.col("new").isNull(), -old),
+        "revenue_change": new - old,
+    }

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -76,3 +77,11 @@ def test_huge_amounts_overflow_no_total_and_no_ratio(spark):
         (9e29, 9e25, 1.125e25),
         (pytest.approx(900), 9e299, 1.25e299),
     ]
+
+
+def test_rank_keys_tell_neighbouring_amounts_apart_at_any_size(spark):
+    edges = [1e15, 1e26, *(2.0**exponent for exponent in range(50, 1024, 7))]
+    sizes = [0.01, 0.02, 1e12, *(math.nextafter(edge, towards) for edge in edges for towards in (0, edge, math.inf))]
+    amounts = small_frame(spark, [(a,) for a in sorted([0.0, *sizes, *(-size for size in sizes)])], "a double")
+    keys = [key for (key,) in amounts.select(money.rank_key("a")).collect()]
+    assert keys == sorted(set(keys))

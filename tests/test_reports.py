@@ -147,3 +147,41 @@ def test_a_month_without_buyers_shows_those_who_lapsed(report):
         ("2026-03", 1, 0, 0, 1, 0),
         ("2026-04", 2, 1, 1, 0, 0),
     ]
+
+
+def test_best_products_are_ranked_whatever_their_prices(report):
+    products = [product(1, 9.99), product(2, 1e18), product(3, 1e300), product(4, 10.0)]
+    carts = [cart(1, [(id, 1) for id in range(1, 5)])]
+    best = report("top_products_per_category", products_raw=products, carts_raw=carts)
+    assert rows_of(best, "row_rank", "product_id", "revenue") == [(1, 3, 1e300), (2, 2, 1e18), (3, 4, 10), (4, 1, 9.99)]
+    assert max(rows_of(best, "revenue_share")) == (1.0,)
+
+
+@pytest.mark.parametrize("unit", [1e18, 2.0**900])
+def test_huge_revenues_are_classed_too(report, unit):
+    products = [product(1, 7 * unit), product(2, unit), product(3, 9.99)]
+    classes = report("product_abc_classes", products_raw=products, carts_raw=[cart(1, [(1, 1), (2, 1), (3, 1)])])
+    assert rows_of(classes) == [(1, 7 * unit, 0.0, "A"), (2, unit, 0.875, "B"), (3, 9.99, 1.0, "C")]
+
+
+def test_the_bridge_keeps_the_cents_beside_huge_revenues(report):
+    prices = {"art": (1e18, 1e18), "music": (2.0**900, 2.0**901), "tools": (9.99, 1e300)}
+    products = [
+        product(id, price, week(4 * month), category=name)
+        for id, (name, history) in enumerate([*prices.items(), ("art", (1.0, 1.01))])
+        for month, price in enumerate(history)
+    ]
+    carts = [cart(month, [(id, month + 1) for id in range(4)], week(4 * month)) for month in (0, 1)]
+    bridge = report("revenue_price_volume_bridge", products_raw=products, carts_raw=carts)
+    assert rows_of(bridge, "category", "volume_effect", "price_effect", "revenue_change") == [
+        ("art", 1e18, 0.02, 1e18),
+        ("music", 2.0**900, 2.0**901, 3 * 2.0**900),
+        ("tools", 9.99, 2e300, 2e300),
+    ]
+
+
+def test_customers_are_scored_whatever_they_spent(report):
+    products = [product(id, price) for id, price in enumerate([9.99, 1e15, 1e18, 1e30, 1e300])]
+    carts = [cart(id, [(id, 1)], userid=id) for id in range(5)]
+    scores = report("customer_rfm_scores", products_raw=products, carts_raw=carts)
+    assert rows_of(scores, "user_id", "m_score") == [(id, id + 1) for id in range(5)]
