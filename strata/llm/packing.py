@@ -23,13 +23,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.expressions import text_or_empty
+from strata.llm.sieve import sifted
+from strata.llm.steps import stored_steps
 from strata.llm.tokenizing import batch_encoder
 from strata.llm.words import running_total
 from strata.llm.workers import Columns, map_groups, text_slices
+from strata.scratch import materialized_with
 
 POOL_BYTES = 2 << 20
 # What a document counts for in a pool besides its text, so that a pool of empty texts is bounded too.
@@ -76,15 +79,35 @@ def packed_pieces(
     on the submitting machine only.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    n_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
-    n_pools = n_bytes // pool_bytes + 1
-    n_tasks = max(min(n_pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))), n_bytes // _TASK_BYTES)
-    # Pools are few and large, so they are dealt out in turn. By hash, some tasks would get twice their share.
-    pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pools)).cast("int")
-    pooled = texts.withColumn("pool", pool).repartitionById(n_tasks, "pool")
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
     pack = partial(_packed_pool, definition=definition, end_id=end_id, layout=layout, pool_bytes=pool_bytes)
-    return map_groups(pooled, ["pool"], pack, _PIECE_COLUMNS)
+    return map_groups(pooled_texts(texts, pool_bytes), ["pool"], pack, _PIECE_COLUMNS)
+
+
+def pooled_texts(texts: DataFrame, pool_bytes: int) -> DataFrame:
+    """Each `doc_id` and `text` with its `pool` of about `pool_bytes`, partitioned by pool.
+
+    The repeats of a row have one hash. Where they would swell its pool, they are counted before the shuffle, dealt to
+    the following pools in shares, and only there spelled out again.
+    """
+    hashed = texts.withColumn("hash", F.xxhash64("doc_id", "text"))
+    weight = F.octet_length("text").cast("long") + _ROW_BYTES
+    swells = (F.col("n_repeats") > 1) & (F.col("n_bytes") > pool_bytes)
+    with stored_steps(texts.sparkSession) as keep:
+        sizes = hashed.groupBy("hash").agg(F.count("*").alias("n_repeats"), F.sum(weight).alias("n_bytes"))
+        sizes, totals = materialized_with(sizes, n_bytes=F.sum("n_bytes"), n_swelling=F.count_if(swells))
+        shares = hashed.selectExpr("*", "0L AS share", "1L AS n_repeats")
+        if totals["n_swelling"]:
+            repeated, others = sifted(shares, keep(sizes.where(swells)), ["hash"])
+            shares = others.unionByName(_shares(repeated.groupBy(hashed.columns).count(), pool_bytes / weight))
+
+    n_bytes, width = totals["n_bytes"] or 0, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_pools = n_bytes // pool_bytes + 1
+    n_tasks = max(min(n_pools, width), n_bytes // _TASK_BYTES)
+    pool = F.expr(f"int((pmod(hash, {n_pools}) + share) % {n_pools})")
+    # Pools are few and large, so they are dealt out in turn. By hash, some tasks would get twice their share.
+    dealt = shares.select("doc_id", "text", "n_repeats", pool.alias("pool")).repartitionById(n_tasks, "pool")
+    return dealt.withColumn("repeat", F.expr("explode(sequence(1, n_repeats))")).select("doc_id", "text", "pool")
 
 
 def packed_sequences(pieces: DataFrame) -> DataFrame:
@@ -128,6 +151,16 @@ def balanced_steps(windows: list[list[Piece]], per_step: int, n_ranks: int) -> I
         yield step
 
 
+def _shares(counted: DataFrame, repeats_per_pool: Column) -> DataFrame:
+    """Cut each row's `count` into numbered shares, each of at most a pool's worth of repeats."""
+    return (
+        counted.withColumn("most", F.ceil(repeats_per_pool))
+        .withColumn("share", F.expr("explode(sequence(0L, (count - 1) div most))"))
+        .withColumn("n_repeats", F.expr("least(most, count - share * most)"))
+        .drop("count", "most")
+    )
+
+
 def _attention_cost(window: list[Piece]) -> int:
     return sum(piece.length**2 for piece in window)
 
@@ -170,7 +203,7 @@ def _packed_pool(
 
 
 def _helpings(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
-    """A pool's rows in a fixed order. Only a pool swollen by repeats of one row comes in several helpings."""
+    """A pool's rows in a fixed order. Only a pool swollen by very long texts comes in several helpings."""
     held, order = [], [("doc_id", "ascending"), ("text", "ascending")]
     for batch in batches:
         if sum(part.nbytes for part in held) > max_bytes:

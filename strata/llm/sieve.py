@@ -26,8 +26,14 @@ _BIT_SHIFTS = (40, 46, 52)
 
 def narrowed(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All `rows` whose keys occur in `other`, and a few more, without shuffling them. Null equals null."""
+    return sifted(rows, other, keys)[0]
+
+
+def sifted(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The `narrowed` rows, and all the others."""
     tested, may_occur = _tested(rows, other, keys)
-    return tested.where(may_occur).drop(*tested.columns[len(rows.columns) :])
+    helpers = tested.columns[len(rows.columns) :]
+    return tested.where(may_occur).drop(*helpers), tested.where(~may_occur).drop(*helpers)
 
 
 def with_details(

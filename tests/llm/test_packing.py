@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from strata.llm.corpus import tokenizer_file
-from strata.llm.packing import Layout, Piece, balanced_steps, pack_tiers, packed_pieces, packed_sequences
+from strata.llm.packing import Layout, Piece, balanced_steps, pack_tiers, packed_pieces, packed_sequences, pooled_texts
 from strata.llm.queries import PACKING_TOKENIZER
 from strata.llm.tokenizing import BatchEncoder
 from tests.builders import rows_of
@@ -91,6 +91,25 @@ def test_repeated_rows_null_ids_clashing_columns_and_an_empty_table(spark):
     assert packed_pieces(documents(spark, []), path).count() == 0
 
 
+def test_the_repeats_of_one_row_are_spread_over_the_pools_and_all_packed(spark, capsys):
+    rng = random.Random(3)
+    texts = [prose(rng, 30) for _ in range(300)]
+    rows = [*enumerate(texts), *[(None, texts[0])] * 500, *[(7, texts[7])] * 333, *[(8, "")] * 1000, (9, texts[9])]
+    docs = documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows])
+
+    pooled = pooled_texts(docs, 10_000)
+    assert Counter(rows_of(pooled, "doc_id", "text")) == Counter(rows)
+    assert rows_of(pooled) == rows_of(pooled_texts(docs.repartition(5), 10_000))
+    loads = pooled.selectExpr("pool", "octet_length(text) AS n_bytes").groupBy("pool").sum("n_bytes")
+    assert max(n_bytes for _, n_bytes in loads.collect()) < 30_000
+
+    pieces = packed_pieces(docs, tokenizer_file(PACKING_TOKENIZER), pool_bytes=10_000)
+    n_tokens = sum(len(ids) + 1 for ids in library_ids([text for _, text in rows]))
+    assert sum(piece.length for piece in pieces.collect()) == n_tokens
+    pieces.explain()
+    assert "hashpartitioning(pool" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("tiers", [(), (0, 8), (8, 8), (16, 8)])
 def test_tiers_must_rise(tiers):
     with pytest.raises(ValueError):
