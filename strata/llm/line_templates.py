@@ -98,9 +98,7 @@ def _recurring(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFr
     lines = materialized(_parsed(_lines(texts, rules), rules).drop("tokens"))
     leaders = materialized(_leaders(lines, rules))
 
-    # Only one example of each shape is read again for its tokens.
-    examples = narrowed(_lines(narrowed(texts, leaders, ["doc_id"]), rules), leaders, ["doc_id", "line_number"])
-    spelled = _parsed(examples, rules).select("shape", "tokens").dropDuplicates(["shape"])
+    spelled = _parsed(_examples(texts, leaders), rules).select("shape", "tokens").dropDuplicates(["shape"])
     shapes = materialized(_templates(materialized(spelled.join(leaders.select("shape", "leader"), "shape")), rules))
 
     tagged = lookup(narrowed(lines, shapes, ["shape"]), shapes, ["shape"], "inner")
@@ -123,6 +121,14 @@ def _lines(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     return lines.where(F.substring(F.trim("line"), max(rules.min_chars, 1), 1) != "")
 
 
+def _examples(texts: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The `line` of each shape's example. It is picked by number, so even a full sieve has no other parsed again."""
+    wanted = leaders.groupBy("doc_id").agg(F.collect_set("line_number").alias("numbers"))
+    holders = lookup(narrowed(texts, leaders, ["doc_id"]), wanted, ["doc_id"], "inner")
+    picked = let(F.split("text", "\n"), lambda lines: F.transform("numbers", lambda number: F.get(lines, number)))
+    return holders.select(F.explode(picked).alias("line")).dropna()
+
+
 def _parsed(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     """Replace `line` by its `tokens`, their hash `shape`, and the `branches` of the tree that it lies on.
 

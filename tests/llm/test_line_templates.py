@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+from strata.llm import sieve
 from strata.llm.line_templates import TemplateRules, recurring_templates, without_recurring_lines
 from tests.builders import rows_of
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
@@ -37,6 +38,13 @@ def test_only_the_first_text_keeps_its_boilerplate_however_rows_are_partitioned(
     assert by_id(cleaned, "text", "dropped") == [(texts[0], []), *((body, [0, 4, 5]) for body in bodies[1:])]
 
 
+def test_full_sieves_and_missing_ids_hide_no_template(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "TABLE_WORD_BITS", 1)
+    texts, bodies = pages()
+    docs = documents(spark, [*texts, "a single line"], [None] * (len(texts) + 1))
+    assert sorted(by_id(without_recurring_lines(docs, EVERYWHERE), "text")) == sorted([*bodies, "a single line"])
+
+
 def test_lines_that_only_look_alike_stay(spark):
     rng = random.Random(2)
     long_line = prose(rng, 40)
