@@ -78,7 +78,7 @@ def total_cents(amount: str) -> Column:
 
 
 def total_of_cents(cents: Column, otherwise: Column) -> Column:
-    """Aggregate: the amount that decimal `cents` add up to, or 0. Where they are null, the amount `otherwise` counts."""
+    """Aggregate: the amount that decimal `cents` add up to, or 0. For a null, the amount `otherwise` counts."""
     exact = (F.sum(cents) * F.expr("0.01")).cast("double")
     return F.zeroifnull(exact) + F.zeroifnull(F.sum(F.when(cents.isNull(), otherwise)))
 
