@@ -5,9 +5,9 @@ functions only:
 
 1. Tokens with a digit are variable from the start.
 2. A line's number of tokens and its leading tokens lead to a leaf.
-3. Within the leaf, the line is compared with the most frequent line among those that agree with it in a whole quarter
-   of the remaining tokens. That takes the place of comparing it with every earlier line, so no leaf is ever gathered
-   in one task, and the order of rows does not matter.
+3. Within the leaf, the line is compared with the leaders among those that agree with it in a whole quarter of the
+   remaining tokens. The most frequent lines lead, and new leaders are elected among the unmatched lines until none is
+   left. No leaf is ever gathered in one task, and the order of rows does not matter.
 4. Lines that are similar enough to the same leader share a template, in which every token that varies is `<*>`.
 
 Lines are told apart by 64-bit hashes, so in a hundred billion lines about one may be taken for another.
@@ -17,20 +17,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.arrays import let
 from strata.llm.expressions import indices, text_key, text_or_empty
 from strata.llm.sieve import narrowed, with_details
 from strata.llm.steps import stored_steps
-from strata.operators.joins import lookup
-from strata.scratch import materialized
+from strata.operators.joins import lookup, union_all
+from strata.scratch import materialized, materialized_with
 
 VARIABLE = "<*>"
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 _WORD_WITHOUT_DIGIT = r"(?<!\S)[^\s0-9\p{L}]*+\p{L}[^\s0-9]*+(?!\S)"
 _N_BRANCHES = 4
+# How many shapes of a branch stand in one election; the others wait for the next. Up to 1,000, Spark picks them
+# without gathering the branch in one task.
+_FIRST_BATCH, _BATCH_GROWTH, _LARGEST_BATCH = 4, 8, 1000
 
 
 @dataclass(frozen=True)
@@ -96,10 +99,11 @@ def _recurring(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFr
     """The lines that may recur, each with its `template_id`, and the templates that do recur."""
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     lines = materialized(_parsed(_lines(texts, rules), rules).drop("tokens"))
-    leaders = materialized(_leaders(lines, rules))
+    candidates = materialized(_candidates(lines, rules))
 
-    spelled = _parsed(_examples(texts, leaders), rules).select("shape", "tokens").dropDuplicates(["shape"])
-    shapes = materialized(_templates(materialized(spelled.join(leaders.select("shape", "leader"), "shape")), rules))
+    spelled = _parsed(_examples(texts, candidates), rules).select("shape", "tokens").dropDuplicates(["shape"])
+    spelled = materialized(spelled.join(candidates.select("shape", "n_lines", "branches"), "shape"))
+    shapes = materialized(_templates(_clustered(spelled, rules)))
 
     tagged = lookup(narrowed(lines, shapes, ["shape"]), shapes, ["shape"], "inner")
     tagged = materialized(tagged.select("template_id", "key", "doc_id", "line_number"))
@@ -121,10 +125,10 @@ def _lines(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     return lines.where(F.substring(F.trim("line"), max(rules.min_chars, 1), 1) != "")
 
 
-def _examples(texts: DataFrame, leaders: DataFrame) -> DataFrame:
+def _examples(texts: DataFrame, shapes: DataFrame) -> DataFrame:
     """The `line` of each shape's example. It is picked by number, so even a full sieve has no other parsed again."""
-    wanted = leaders.groupBy("doc_id").agg(F.collect_set("line_number").alias("numbers"))
-    holders = lookup(narrowed(texts, leaders, ["doc_id"]), wanted, ["doc_id"], "inner")
+    wanted = shapes.groupBy("doc_id").agg(F.collect_set("line_number").alias("numbers"))
+    holders = lookup(narrowed(texts, shapes, ["doc_id"]), wanted, ["doc_id"], "inner")
     picked = let(F.split("text", "\n"), lambda lines: F.transform("numbers", lambda number: F.get(lines, number)))
     return holders.select(F.explode(picked).alias("line")).dropna()
 
@@ -149,44 +153,82 @@ def _parsed(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     return tokenized.withColumns({"shape": F.xxhash64("tokens"), "branches": F.array(*map(branch, range(_N_BRANCHES)))})
 
 
-def _leaders(lines: DataFrame, rules: TemplateRules) -> DataFrame:
-    """For each `shape` on a busy branch, the `leader` of its busiest, and an example's `doc_id` and `line_number`."""
+def _candidates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each `shape` that may recur, with its `n_lines` and an example's `doc_id` and `line_number`.
+
+    Its `branches` are those that it shares with another shape.
+    """
     on_branches = lines.withColumn("branch", F.explode("branches")).where("branch IS NOT NULL")
-    busy = materialized(on_branches.groupBy("branch").count().where(F.col("count") >= rules.min_texts))
+    is_busy = F.col("traffic") >= min(rules.min_texts, 2)
+    busy = materialized(on_branches.groupBy("branch").agg(F.count("*").alias("traffic")).where(is_busy))
     shapes = materialized(
         narrowed(on_branches, busy, ["branch"])
         .groupBy("branch", "shape")
         .agg(F.count("*").alias("n_lines"), F.min(F.struct("doc_id", "line_number")).alias("example"))
     )
-    branches = shapes.groupBy("branch").agg(
-        F.sum("n_lines").alias("traffic"), F.expr("max(struct(n_lines, shape)).shape AS leader")
-    )
+    branches = shapes.groupBy("branch").agg(F.sum("n_lines").alias("traffic")).where(is_busy)
+    shared = F.collect_list(F.when(F.col("traffic") > F.col("n_lines"), F.col("branch")))
     return (
-        lookup(shapes, branches.where(F.col("traffic") >= rules.min_texts), ["branch"], "inner")
+        lookup(shapes, branches, ["branch"], "inner")
         .groupBy("shape")
-        .agg(F.expr("max(struct(traffic, leader)).leader AS leader"), F.min("example").alias("example"))
-        .select("shape", "leader", "example.*")
+        .agg(F.max("n_lines").alias("n_lines"), shared.alias("branches"), F.min("example").alias("example"))
+        .select("shape", "n_lines", "branches", "example.*")
     )
 
 
-def _templates(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each `shape` with its `template` and `template_id`. One too unlike its leader is a template of its own."""
-    spellings = shapes.select("shape", "tokens")
-    compared = lookup(shapes, spellings.toDF("leader", "leading"), ["leader"]).withColumn(
-        "varying", F.expr("filter(sequence(0, size(tokens) - 1), i -> tokens[i] != get(leading, i))")
+def _clustered(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
+    """All `shapes`, each with its `leader` and the places `varying` from it. No two leaders of a branch are similar."""
+    settled = [shapes.where("size(branches) = 0").withColumn("leader", F.col("shape"))]
+    unmatched, batch = shapes.where("size(branches) > 0"), _FIRST_BATCH
+    while True:
+        outcome = unmatched.join(_election(unmatched, batch, rules), "shape", "left")
+        outcome, counts = materialized_with(outcome, n_unmatched=F.count_if(F.col("leader").isNull()))
+        settled.append(outcome.where("leader IS NOT NULL"))
+        if not counts["n_unmatched"]:
+            return union_all(settled)
+        unmatched = outcome.where("leader IS NULL").select(*shapes.columns)
+        batch = min(batch * _BATCH_GROWTH, _LARGEST_BATCH)
+
+
+def _election(shapes: DataFrame, batch: int, rules: TemplateRules) -> DataFrame:
+    """Each `shape` that finds a `leader` among the `batch` most frequent of its branches, and the places `varying`.
+
+    A shape leads once it has stood on all its branches and none ahead of it is similar, as always holds for the most
+    frequent of all. By then it has met every shape that could join it. Ties go by the hash.
+    """
+    ranked = shapes.withColumn("rank", F.struct("n_lines", "shape"))
+    on_branches = ranked.select(
+        "shape", "rank", "tokens", F.size("branches").alias("n_branches"), F.explode("branches").alias("branch")
     )
-    similar = F.expr(f"100L * size(varying) <= {100 - rules.percent}L * size(tokens)")
-    members = materialized(
-        compared.select(
-            "shape",
-            F.when(similar, F.col("leader")).otherwise(F.col("shape")).alias("cluster"),
-            F.when(similar, F.col("varying")).alias("varying"),
-        )
+    standing = (
+        on_branches.withColumn("place", F.row_number().over(Window.partitionBy("branch").orderBy(F.desc("rank"))))
+        .where(F.col("place") <= batch)
+        .selectExpr("branch", "shape AS leader", "rank AS leader_rank", "tokens AS leading")
     )
-    variable = members.select("cluster", F.explode_outer("varying").alias("place"))
-    clusters = variable.groupBy("cluster").agg(F.collect_set("place").alias("places"))
-    templates = clusters.join(spellings.toDF("cluster", "tokens"), "cluster").withColumn("template", _generalised())
-    named = lookup(members, templates, ["cluster"])
+    matches = materialized(
+        lookup(on_branches, standing, ["branch"], "inner")
+        .where("leader_rank >= rank")
+        .withColumn("varying", F.expr("filter(sequence(0, size(tokens) - 1), i -> tokens[i] != get(leading, i))"))
+        .where(f"100L * size(varying) <= {100 - rules.percent}L * size(tokens) OR shape = leader")
+        .select("shape", "n_branches", "leader", "leader_rank", "varying")
+    )
+    unbeaten = F.every(F.col("leader") == F.col("shape")) & (F.count("*") == F.max("n_branches"))
+    leaders = matches.groupBy("shape").agg(unbeaten.alias("leads")).where("leads").selectExpr("shape AS leader")
+    return (
+        lookup(matches, leaders, ["leader"], "inner")
+        .groupBy("shape")
+        .agg(F.max(F.struct("leader_rank", "leader", "varying")).alias("best"))
+        .select("shape", "best.leader", "best.varying")
+    )
+
+
+def _templates(members: DataFrame) -> DataFrame:
+    """Each `shape` with the `template` and `template_id` that it shares with all others of its `leader`."""
+    variable = members.select("leader", F.explode_outer("varying").alias("place"))
+    clusters = variable.groupBy("leader").agg(F.collect_set("place").alias("places"))
+    spellings = members.where("shape = leader").select("leader", "tokens")
+    templates = clusters.join(spellings, "leader").select("leader", _generalised().alias("template"))
+    named = lookup(members.select("shape", "leader"), templates, ["leader"])
     return named.select("shape", "template", F.xxhash64("template").alias("template_id"))
 
 

@@ -24,6 +24,10 @@ def pages() -> tuple[list[str], list[str]]:
     return texts, bodies
 
 
+def towns(count: int) -> list[str]:
+    return [f"town{'x' * number}" for number in range(count)]
+
+
 def test_numbers_and_names_become_variable_fields(spark):
     assert rows_of(recurring_templates(documents(spark, pages()[0]))) == [
         ("All rights reserved.", 6, 0),
@@ -64,6 +68,30 @@ def test_every_verbatim_repeat_is_dropped_also_in_a_crowded_leaf(spark):
     assert by_id(cleaned, "text") == ["\n".join(line for line in text if line not in recurring) for text in texts]
 
 
+def test_a_frequent_line_hides_no_template_that_shares_its_leaf_and_a_quarter(spark):
+    texts = [f"Sign up for our {town} workshop before seats run out" for town in towns(20)]
+    texts += [f"{name}\nSign up for our newsletter to get daily updates now" for name in NAMES[:3]]
+    assert rows_of(recurring_templates(documents(spark, texts))) == [
+        ("Sign up for our <*> workshop before seats run out", 20, 0),
+        ("Sign up for our newsletter to get daily updates now", 3, 20),
+    ]
+
+
+def test_a_template_is_found_behind_many_leaders_of_its_only_branch(spark):
+    lines = [f"Sign up for our {' '.join([town] * 6)}" for town in towns(50)]
+    texts = [f"Sign up for our {name} workshop {name} seats {name} out" for name in NAMES]
+    texts += ["\n".join([name, *lines]) for name in NAMES[:2]]
+    found = rows_of(recurring_templates(documents(spark, texts)))
+    assert found == [("Sign up for our <*> workshop <*> seats <*> out", 6, 0)]
+
+
+def test_no_line_follows_one_that_has_joined_another_template(spark):
+    texts = [f"Sign up for our {name} workshop before seats run out" for name in NAMES]
+    texts += [f"{name}{end}\nSign up for our {name} workshop to get daily updates" for name in NAMES for end in "!?"]
+    cleaned = without_recurring_lines(documents(spark, texts), EVERYWHERE)
+    assert by_id(cleaned, "text") == [""] * len(NAMES) + [f"{name}{end}" for name in NAMES for end in "!?"]
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     banner = "Subscribe to our letter"
     texts = [f"a\n{banner}", f"a\n{banner}", f"b\n{banner}", banner, None]
