@@ -16,7 +16,7 @@ from strata.llm.license_scan import license_findings
 from strata.llm.line_templates import without_recurring_lines
 from strata.llm.packing import packed_pieces
 from strata.llm.personal_data import KINDS
-from strata.llm.sanitisation import sanitised
+from strata.llm.sanitisation import Policy, sanitised
 from strata.llm.token_counts import Vocabulary, with_token_counts
 from strata.llm.toxicity import train_toxicity, with_toxicity
 
@@ -96,7 +96,7 @@ def personal_data_sanitisation(spark: SparkSession, data_dir: str) -> DataFrame:
         ordered = F.array_sort(F.transform(spans, lambda span: F.struct(span["kind"], span["start"], span["end"])))
         return F.transform(ordered, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
 
-    return sanitised(_documents(spark, data_dir)).select(
+    return sanitised(_documents(spark, data_dir), Policy(everywhere=True)).select(
         "doc_id",
         *[F.size(spans).cast("long").alias(f"n_{name}") for name, spans in zip(names, by_kind)],
         F.sha2(F.concat_ws(",", *map(listed, by_kind)), 256).alias("base_sha256"),

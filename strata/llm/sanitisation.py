@@ -72,7 +72,7 @@ def sanitised(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         holders = materialized(hinted.select("text", F.explode(spans).alias("spans")).withColumn("key", text_key()))
         revealing = materialized(revealing_terms(texts, holders, policy))
 
-        exposed = (texts.withColumn("key", text_key()) if policy.everywhere else holders).select("key", "text")
+        exposed = (_exposed(texts, revealing) if policy.everywhere else holders).select("key", "text")
         terms = exposed.dropDuplicates(["key"]).select("key", F.inline(match_spans(F.col("text"), _TERM, "term")))
         terms = narrowed(terms.select("key", "start", "end", F.lower("value").alias("term")), revealing, ["term"])
         span = F.struct("start", "end", "kind")
@@ -135,6 +135,14 @@ def revealing_terms(texts: DataFrame, holders: DataFrame, policy: Policy) -> Dat
     return worst.withColumn("kind", F.when(F.col("disclosure") >= policy.remove_from, "removed").otherwise(related))
 
 
+def _exposed(texts: DataFrame, revealing: DataFrame) -> DataFrame:
+    """All `texts` that hold a revealing term, and a few more, with their `key`. Only these need their terms located."""
+    keyed = texts.withColumn("key", text_key())
+    words = keyed.select("key", F.explode(F.regexp_extract_all("text", F.lit(_TERM), 0)).alias("word"))
+    hits = narrowed(words.select("key", F.lower("word").alias("term")), revealing, ["term"])
+    return narrowed(keyed, materialized(hits.select("key").distinct()), ["key"])
+
+
 def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
 

@@ -85,6 +85,18 @@ def test_personal_data_digests_are_those_of_the_plain_patterns(spark, sample, te
         assert numbers == [sum(span[2] == kind for span in spans) for kind in plain.PERSONAL_PATTERNS]
 
 
+def test_a_revealing_term_is_masked_also_in_documents_without_personal_data(spark, tmp_path):
+    # The name and the address are made up for the test.
+    made_up = [f"{'so ' * n}Harbour q@mail.example" for n in range(6)] + [f"{'so ' * n}harbour" for n in range(4)]
+    made_up += [f"so {n}" for n in range(190)]
+    documents(spark, made_up).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(queries.personal_data_sanitisation(spark, str(tmp_path)), "spans", "sanitised_text")
+    assert found[6:10] == [
+        (f"email-related:{text.index('harbour')}:{len(text)}", text.replace("harbour", "[email-related]"))
+        for text in made_up[6:10]
+    ]
+
+
 def test_licence_labels_are_those_of_comparing_everything(spark, sample, texts):
     def wanted(text: str) -> tuple:
         n_words, places, matches = plain.license_findings(text, TEMPLATES, PHRASES, 80)
