@@ -16,6 +16,7 @@ Lines are told apart by 64-bit hashes, so in a hundred billion lines about one m
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import whitespace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,9 +42,9 @@ class TemplateRules:
     """How lines are parsed, and when a template is boilerplate.
 
     `depth` is the number of leading tokens in the tree. A line joins a leader if they agree in `percent` percent of
-    their tokens. A template recurs if `min_texts` different texts have it. A line shorter than `min_chars` recurs by
-    chance, and is left alone. With `keep_first`, the text with the smallest `doc_id` keeps each template's lines, so
-    that no content leaves the corpus altogether.
+    their tokens. A template recurs if `min_texts` different texts have it. If all its lines are shorter than
+    `min_chars`, it recurs more easily by chance, and needs `min_texts_short`. With `keep_first`, the text with the
+    smallest `doc_id` keeps each template's lines, so that no content leaves the corpus altogether.
     """
 
     depth: int = 2
@@ -51,6 +52,7 @@ class TemplateRules:
     min_texts: int = 3
     min_chars: int = 10
     keep_first: bool = True
+    min_texts_short: int = 10
 
 
 def without_recurring_lines(
@@ -98,7 +100,7 @@ def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules())
 def _recurring(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame]:
     """The lines that may recur, each with its `template_id`, and the templates that do recur."""
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    lines = materialized(_parsed(_lines(texts, rules), rules).drop("tokens"))
+    lines = materialized(_parsed(_lines(texts), rules).drop("tokens"))
     candidates = materialized(_candidates(lines, rules))
 
     spelled = _parsed(_examples(texts, candidates), rules).select("shape", "tokens").dropDuplicates(["shape"])
@@ -106,23 +108,32 @@ def _recurring(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFr
     shapes = materialized(_templates(_clustered(spelled, rules)))
 
     tagged = lookup(narrowed(lines, shapes, ["shape"]), shapes, ["shape"], "inner")
-    tagged = materialized(tagged.select("template_id", "key", "doc_id", "line_number"))
+    tagged = materialized(tagged.select("template_id", "key", "doc_id", "line_number", "shape", "n_chars"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
     templates = (
         tagged.groupBy("template_id", "key")
         .agg(F.min("doc_id").alias("doc_id"))
         .groupBy("template_id")
-        .agg(F.count("*").alias("n_texts"), first["doc_id"].alias("first_doc_id"), first["key"].alias("first_key"))
-        .where(F.col("n_texts") >= rules.min_texts)
+        .agg(F.count("*").alias("n_texts"), first.alias("first"))
+        .join(_texts_needed(tagged, rules), "template_id")
+        .where("n_texts >= n_needed")
+        .selectExpr("template_id", "n_texts", "first.doc_id AS first_doc_id", "first.key AS first_key")
     )
     names = shapes.groupBy("template_id").agg(F.min("template").alias("template"))
     return tagged, templates.join(names, "template_id", "left")
 
 
-def _lines(texts: DataFrame, rules: TemplateRules) -> DataFrame:
+def _texts_needed(tagged: DataFrame, rules: TemplateRules) -> DataFrame:
+    """For each `template_id`, the number of texts `n_needed` from which one of its shapes is no chance repeat."""
+    needed = F.when(F.max("n_chars") < rules.min_chars, max(rules.min_texts_short, rules.min_texts))
+    per_shape = tagged.groupBy("template_id", "shape").agg(needed.otherwise(rules.min_texts).alias("n_needed"))
+    return per_shape.groupBy("template_id").agg(F.min("n_needed").alias("n_needed"))
+
+
+def _lines(texts: DataFrame) -> DataFrame:
     keyed = texts.withColumn("key", text_key())
     lines = keyed.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
-    return lines.where(F.substring(F.trim("line"), max(rules.min_chars, 1), 1) != "")
+    return lines.where(F.col("line").rlike(r"\S")).withColumn("n_chars", F.length(F.btrim("line", F.lit(whitespace))))
 
 
 def _examples(texts: DataFrame, shapes: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ def test_full_sieves_and_missing_ids_hide_no_template(spark, monkeypatch):
 def test_lines_that_only_look_alike_stay(spark):
     rng = random.Random(2)
     long_line = prose(rng, 40)
-    texts = [f"It was a dark {prose(rng, 6)}\nOk.\n{n}00 {n}17 {n}.5 9{n}" for n in range(30)]
+    texts = [f"It was a dark {prose(rng, 6)}\n{n}00 {n}17 {n}.5 9{n}" for n in range(30)]
+    texts += [f"{town}\nOk." for town in towns(9)]
     texts += [f"{long_line}\n{prose(rng, 5)}" for _ in range(2)]
     texts += ["a whole text that is copied\nwith both of its lines"] * 9 + ["said many times in one text\n" * 9]
     texts += [*ODD_TEXTS, *(f"{n}\n" + "\t" * 20 for n in range(4))]
@@ -92,6 +93,12 @@ def test_no_line_follows_one_that_has_joined_another_template(spark):
     assert by_id(cleaned, "text") == [""] * len(NAMES) + [f"{name}{end}" for name in NAMES for end in "!?"]
 
 
+def test_short_lines_go_if_many_texts_have_them_or_their_template_has_longer_ones(spark):
+    texts = [f"{town}\n\nShare" for town in towns(10)] + [f"Page {number}/12" for number in (8, 9, 10)]
+    cleaned = without_recurring_lines(documents(spark, texts), EVERYWHERE)
+    assert by_id(cleaned, "text") == [f"{town}\n" for town in towns(10)] + [""] * 3
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     banner = "Subscribe to our letter"
     texts = [f"a\n{banner}", f"a\n{banner}", f"b\n{banner}", banner, None]

@@ -110,10 +110,11 @@ def test_licence_labels_are_those_of_comparing_everything(spark, sample, texts):
 
 def test_no_repeated_line_is_left_and_hardly_any_other_is_lost(spark, sample, texts):
     def spread(corpus: list[str]) -> Counter:
-        return Counter(line for text in set(corpus) for line in set(text.split("\n")) if len(line.strip()) >= 10)
+        return Counter(line for text in set(corpus) for line in set(text.split("\n")) if line.strip())
 
     before, after = spread(texts), spread(by_id(queries.boilerplate_removal(spark, sample), "text"))
-    assert max(before.values()) > 20 and max(after.values()) < 3
+    assert max(before.values()) > 20
+    assert not [line for line, n_texts in after.items() if n_texts >= (3 if len(line.strip()) >= 10 else 10)]
     assert len(after) > 0.99 * len(before)
 
 
