@@ -3,8 +3,11 @@
 Masking an address is of little use if the name beside it stays. Following Sanchez and Batet, "C-sanitized" (2016), a
 term t discloses the share PMI(c; t) / IC(c) of a protected entity c, where IC(c) = -log p(c) is the information that c
 carries and PMI(c; t) = log p(c | t) - log p(c) the part of it that a reader of t learns. The probabilities are
-document frequencies over the whole corpus. A term co-occurs with an entity if it stands within a few words of it, which
-keeps the pairs linear in the length of a text.
+frequencies among the different texts of the whole corpus. A term co-occurs with an entity if it stands within a few
+words of it, which keeps the pairs linear in the length of a text.
+
+Every such pair is scored. Pairs that are seen once or twice are often chance, so p(c | t) is smoothed by absolute
+discounting (Ney, Essen and Kneser, 1994): it is (n(c, t) - d + d p(c)) / n(t).
 """
 
 from __future__ import annotations
@@ -34,15 +37,15 @@ class Policy:
     """What is protected, and how much a term may disclose of it.
 
     A term is removed from a disclosure of `remove_from`, and from `generalise_from` it is replaced by the kind of
-    entity that it points to. It must stand near the entity in `min_contexts` different wordings, because one passage,
-    however often it is copied, is no evidence. `protected_terms` are words or phrases to protect besides personal data.
+    entity that it points to. `discount` is the d above, from 0 to 1: the greater it is, the more texts it takes for a
+    term to disclose an entity. `protected_terms` are words or phrases to protect besides personal data.
     Terms are sanitised in the texts that hold any protected entity, or with `everywhere` in all texts.
     """
 
     generalise_from: float = 0.8
     remove_from: float = 0.95
     context_words: int = 8
-    min_contexts: int = 3
+    discount: float = 0.75
     protected_terms: tuple[str, ...] = ()
     everywhere: bool = False
 
@@ -60,7 +63,7 @@ def sanitised(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     entity; removed for a term that discloses one; or the likes of email-related for a generalised term. Spans are
     sorted by start. In the sanitised text, each stretch that spans cover is its first span's kind in brackets.
 
-    A null text counts as empty, and a text may have any length. Repeated rows each count towards the frequencies, and
+    A null text counts as empty, and a text may have any length. Copies of a text count once in the frequencies, and
     come back repeated. A term that discloses two entities equally takes the later kind in the alphabet. No other
     column is read.
     """
@@ -97,33 +100,25 @@ def revealing_terms(texts: DataFrame, holders: DataFrame, policy: Policy) -> Dat
     """
     mentions = holders.select("key", F.inline(_with_contexts(F.col("text"), F.col("spans"), policy.context_words)))
     mentions = materialized(mentions.withColumn("entity", F.struct("kind", "value")).drop("kind", "value"))
-    # A mention is there once for each copy of its text.
-    distinct = mentions.groupBy("key", "entity", "start", "context").agg(F.count("*").alias("n_copies"))
-    per_entity = (
-        distinct.groupBy("entity", "key")
-        .agg(F.max("n_copies").alias("n_copies"))
-        .groupBy("entity")
-        .agg(F.sum("n_copies").alias("n_entity"))
-        .where(F.count("*") >= policy.min_contexts)
-    )
-    pairs = materialized(
-        lookup(distinct, per_entity, ["entity"], "inner")
-        .withColumns({"wording": F.xxhash64("context"), "term": F.explode(F.array_distinct("context"))})
-        .groupBy("entity", "n_entity", "term", "key")
-        .agg(F.max("n_copies").alias("n_copies"), F.min("wording").alias("wording"))
-        .groupBy("entity", "n_entity", "term")
-        .agg(F.sum("n_copies").alias("n_both"), F.count_distinct("wording").alias("n_contexts"))
-        .where(F.col("n_contexts") >= policy.min_contexts)
+    per_entity = mentions.groupBy("entity").agg(F.count_distinct("key").alias("n_entity"))
+    together = (
+        mentions.withColumn("term", F.explode("context"))
+        .groupBy("entity", "term")
+        .agg(F.count_distinct("key").alias("n_both"))
     )
+    pairs = materialized(lookup(together, per_entity, ["entity"], "inner"))
 
+    copied = materialized(texts.groupBy(text_key().alias("key")).count().where("count > 1"))
+    different = with_details(texts, text_key(), copied, once_per_key=True)
     # The empty term stands in every text, so its frequency is the size of the corpus.
-    terms = texts.select(F.explode(F.array_union(_terms(F.col("text")), F.array(F.lit("")))).alias("term"))
+    terms = different.select(F.explode(F.array_union(_terms(F.col("text")), F.array(F.lit("")))).alias("term"))
     wanted = pairs.select(F.explode(F.array("term", F.lit(""))).alias("term"))
     frequencies = materialized(narrowed(terms, wanted, ["term"]).groupBy("term").agg(F.count("*").alias("n_term")))
     n_texts = frequencies.agg(F.max("n_term")).first()[0] or 1
 
-    information = F.log(F.lit(n_texts) / F.col("n_entity"))
-    disclosure = 1 + F.try_divide(F.log(F.col("n_both") / F.col("n_term")), information)
+    prior = F.col("n_entity") / n_texts
+    given_term = (F.col("n_both") - policy.discount * (1 - prior)) / F.col("n_term")
+    disclosure = 1 - F.try_divide(F.log(given_term), F.log(prior))
     worst = (
         lookup(pairs, frequencies, ["term"], "inner")
         .groupBy("term")

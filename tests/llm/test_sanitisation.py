@@ -32,7 +32,8 @@ def letters() -> list[str]:
 def test_entities_are_those_of_the_plain_patterns_and_all_are_masked(spark):
     rng = random.Random(2)
     texts = [*ODD_TEXTS, *("".join(rng.choices(FRAGMENTS, k=rng.randint(1, 12))) for _ in range(1500))]
-    found = by_id(sanitised(documents(spark, texts), Policy(min_contexts=10_000)), "spans", "sanitised_text")
+    entities_only = Policy(generalise_from=math.inf, remove_from=math.inf)
+    found = by_id(sanitised(documents(spark, texts), entities_only), "spans", "sanitised_text")
     for text, (spans, rewritten) in zip(texts, found):
         assert list(map(tuple, spans)) == sorted(plain.personal_spans(text)), text
         wanted, reach = "", 0
@@ -52,9 +53,14 @@ def test_very_long_words_numbers_and_lists_take_no_quadratic_time(spark):
 def test_disclosure_is_mutual_information_over_information_content(spark):
     texts = documents(spark, letters()).select("text")
     holders = texts.withColumns({"spans": personal_spans(texts.text), "key": text_key()}).where("size(spans) > 0")
+
+    def disclosure(n_term: int) -> float:
+        given_term = (6 - 0.75 + 0.75 * 6 / 200) / n_term
+        return math.log(given_term / (6 / 200)) / -math.log(6 / 200)
+
     assert rows_of(revealing_terms(texts, holders, Policy()), "term", "disclosure", "kind") == [
-        ("harbour", pytest.approx(math.log((6 / 10) / (6 / 200)) / -math.log(6 / 200)), "email-related"),
-        ("quillon", 1.0, "removed"),
+        ("harbour", pytest.approx(disclosure(10)), "email-related"),
+        ("quillon", pytest.approx(disclosure(6)), "removed"),
     ]
 
 
@@ -67,10 +73,16 @@ def test_revealing_terms_are_removed_or_generalised(spark, everywhere):
     assert by_id(sanitised(documents(spark, texts), Policy(everywhere=everywhere)), "sanitised_text") == wanted
 
 
-def test_a_copied_passage_is_no_evidence(spark):
-    texts = letters()
-    copies = [f"{number} {texts[0]}" for number in range(9)] + [texts[0]] * 9
-    found = by_id(sanitised(documents(spark, copies + texts[10:])), "spans")
+@pytest.mark.parametrize(("n_texts", "label"), [(2, "[email-related]"), (40, "[removed]")])
+def test_a_name_in_a_contact_block_is_masked_though_its_wording_never_changes(spark, n_texts, label):
+    signed = [f"{number} {'regards ' * 8}Quillon q@mail.example" for number in range(n_texts)]
+    texts = signed + letters()[10:]
+    found = by_id(sanitised(documents(spark, texts)), "sanitised_text")
+    assert found == [text.replace("Quillon q@mail.example", f"{label} [email]") for text in texts]
+
+
+def test_copies_of_a_text_are_no_further_evidence(spark):
+    found = by_id(sanitised(documents(spark, ["harbour q@mail.example"] * 50 + letters()[6:])), "spans")
     assert {span.kind for spans in found for span in spans} == {"email"}
 
 
