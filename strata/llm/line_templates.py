@@ -43,8 +43,9 @@ class TemplateRules:
 
     `depth` is the number of leading tokens in the tree. A line joins a leader if they agree in `percent` percent of
     their tokens. A template recurs if `min_texts` different texts have it. If all its lines are shorter than
-    `min_chars`, it recurs more easily by chance, and needs `min_texts_short`. With `keep_first`, the text with the
-    smallest `doc_id` keeps each template's lines, so that no content leaves the corpus altogether.
+    `min_chars`, it recurs more easily by chance, and needs `min_texts_short`. A line of `long_tokens` tokens or more
+    does not recur by chance, so two texts are enough if they have it alike but for numbers. With `keep_first`, the text
+    with the smallest `doc_id` keeps each template's lines, so that no content leaves the corpus altogether.
     """
 
     depth: int = 2
@@ -53,6 +54,7 @@ class TemplateRules:
     min_chars: int = 10
     keep_first: bool = True
     min_texts_short: int = 10
+    long_tokens: int = 20
 
 
 def without_recurring_lines(
@@ -100,7 +102,7 @@ def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules())
 def _recurring(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame]:
     """The lines that may recur, each with its `template_id`, and the templates that do recur."""
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    lines = materialized(_parsed(_lines(texts), rules).drop("tokens"))
+    lines = materialized(_parsed(_lines(texts), rules).withColumn("n_tokens", F.size("tokens")).drop("tokens"))
     candidates = materialized(_candidates(lines, rules))
 
     spelled = _parsed(_examples(texts, candidates), rules).select("shape", "tokens").dropDuplicates(["shape"])
@@ -108,7 +110,7 @@ def _recurring(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFr
     shapes = materialized(_templates(_clustered(spelled, rules)))
 
     tagged = lookup(narrowed(lines, shapes, ["shape"]), shapes, ["shape"], "inner")
-    tagged = materialized(tagged.select("template_id", "key", "doc_id", "line_number", "shape", "n_chars"))
+    tagged = materialized(tagged.select("template_id", "key", "doc_id", "line_number", "shape", "n_chars", "n_tokens"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
     templates = (
         tagged.groupBy("template_id", "key")
@@ -126,6 +128,8 @@ def _recurring(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFr
 def _texts_needed(tagged: DataFrame, rules: TemplateRules) -> DataFrame:
     """For each `template_id`, the number of texts `n_needed` from which one of its shapes is no chance repeat."""
     needed = F.when(F.max("n_chars") < rules.min_chars, max(rules.min_texts_short, rules.min_texts))
+    is_shared_passage = (F.max("n_tokens") >= rules.long_tokens) & (F.min("key") != F.max("key"))
+    needed = needed.when(is_shared_passage, min(rules.min_texts, 2))
     per_shape = tagged.groupBy("template_id", "shape").agg(needed.otherwise(rules.min_texts).alias("n_needed"))
     return per_shape.groupBy("template_id").agg(F.min("n_needed").alias("n_needed"))
 

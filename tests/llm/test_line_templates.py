@@ -51,10 +51,10 @@ def test_full_sieves_and_missing_ids_hide_no_template(spark, monkeypatch):
 
 def test_lines_that_only_look_alike_stay(spark):
     rng = random.Random(2)
-    long_line = prose(rng, 40)
+    sentence = prose(rng, 19)
     texts = [f"It was a dark {prose(rng, 6)}\n{n}00 {n}17 {n}.5 9{n}" for n in range(30)]
     texts += [f"{town}\nOk." for town in towns(9)]
-    texts += [f"{long_line}\n{prose(rng, 5)}" for _ in range(2)]
+    texts += [f"{sentence}\n{prose(rng, 5)}" for _ in range(2)]
     texts += ["a whole text that is copied\nwith both of its lines"] * 9 + ["said many times in one text\n" * 9]
     texts += [*ODD_TEXTS, *(f"{n}\n" + "\t" * 20 for n in range(4))]
     assert by_id(without_recurring_lines(documents(spark, texts), EVERYWHERE), "text") == texts
@@ -99,6 +99,13 @@ def test_short_lines_go_if_many_texts_have_them_or_their_template_has_longer_one
     assert by_id(cleaned, "text") == [f"{town}\n" for town in towns(10)] + [""] * 3
 
 
+def test_a_long_line_recurs_from_two_different_texts_on(spark):
+    rng = random.Random(4)
+    passages, copied = "\n".join(prose(rng, n_words) for n_words in (20, 40, 60)), prose(rng, 60)
+    texts = [f"ana\n{passages}", f"{passages}\nbo", f"{copied} cy", f"{copied} cy", f"{copied} dee"]
+    assert by_id(without_recurring_lines(documents(spark, texts)), "text") == [texts[0], "bo", *texts[2:]]
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     banner = "Subscribe to our letter"
     texts = [f"a\n{banner}", f"a\n{banner}", f"b\n{banner}", banner, None]
