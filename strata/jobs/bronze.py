@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
@@ -153,27 +153,28 @@ def _rounds(files: DataFrame) -> Iterator[list[Row]]:
 def _load(
     warehouse: Warehouse, table: Table, rows: DataFrame, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> LoadReport:
-    """The parsed rows are staged and counted in one pass, so that writing both tables parses each file once."""
+    """The parsed rows are staged, so each file is parsed once. Repeats are then looked for on fingerprints alone."""
     is_record = F.col("record_hash").isNotNull()
 
-    def store_records(staged: DataFrame, snapshots: Collection) -> int:
-        return insert_missing(warehouse, table, complete(staged.where(is_record)), snapshots) if snapshots else 0
+    def store_records(records: DataFrame) -> tuple[int, int]:
+        counts = records.groupBy("snapshot_date").agg(F.count("*"), F.count_distinct(F.unhex("record_hash"))).collect()
+        distinct = {day: n_distinct for day, _, n_distinct in counts}
+        if not distinct:
+            return 0, 0
+        repeating = {day for day, n_rows, n_distinct in counts if n_rows > n_distinct}
+        firsts = bronze.first_deliveries(records, repeating, distinct.keys() - repeating)
+        return sum(distinct.values()), insert_missing(warehouse, table, complete(firsts), list(distinct))
 
     def set_aside(staged: DataFrame, n_unreadable: int) -> None:
         if n_unreadable:
             unreadable = staged.where(~is_record).select("source_file", "source_domain", "batch_id", "loaded_at")
-            insert_missing(warehouse, tables.unreadable_files(table), unreadable)
+            insert_missing(warehouse, tables.unreadable_files(table), unreadable.distinct())
 
     with scratch_scope(warehouse.spark):
-        staged, seen = materialized_with(
-            rows,
-            n_records=F.count_if(is_record),
-            n_unreadable=F.count_if(~is_record),
-            snapshots=F.collect_set(F.when(is_record, F.col("snapshot_date"))),
-        )
-        steps = [partial(store_records, staged, seen["snapshots"]), partial(set_aside, staged, seen["n_unreadable"])]
-        n_inserted, _ = run_concurrently(warehouse.spark, steps)
-    return LoadReport(seen["n_records"], n_inserted, seen["n_unreadable"])
+        staged, seen = materialized_with(rows, n_unreadable=F.count_if(~is_record))
+        steps = [partial(store_records, staged.where(is_record)), partial(set_aside, staged, seen["n_unreadable"])]
+        (n_records, n_inserted), _ = run_concurrently(warehouse.spark, steps)
+    return LoadReport(n_records, n_inserted, seen["n_unreadable"])
 
 
 def _with_new_columns(warehouse: Warehouse, table: Table, records: DataFrame) -> DataFrame:

@@ -35,22 +35,30 @@ def catch_up(warehouse: Warehouse, domain: str) -> None:
     source = tables.BRONZE[domain]
     with changed_partitions(warehouse, source, _VERSIONS[domain][0]) as snapshots:
         if not _is_built(warehouse, domain):
-            upsert_records(warehouse, domain, warehouse.read(source))
+            records = warehouse.read(source)
+            upsert_records(warehouse, domain, records, uncontested=silver.uncontested_snapshots(records, domain))
         elif snapshots:
             upsert_records(warehouse, domain, warehouse.read(source, snapshots), snapshots)
 
 
-def upsert_records(warehouse: Warehouse, domain: str, records: DataFrame, snapshots: Collection | None = None) -> None:
+def upsert_records(
+    warehouse: Warehouse,
+    domain: str,
+    records: DataFrame,
+    snapshots: Collection | None = None,
+    uncontested: Collection = (),
+) -> None:
     """Clean any of a domain's raw records and merge them into its Silver tables.
 
-    Only snapshots in which a record wins are rewritten. A caller that knows the records' `snapshots` can save a pass.
+    Only snapshots in which a record wins are rewritten. A caller that knows the records' `snapshots` can save a pass,
+    and one that knows which of them are `uncontested` can save their shuffle.
     """
     table, clean = _VERSIONS[domain]
     if not _is_built(warehouse, domain):
         snapshots = None
     elif snapshots is None:
         snapshots = partitions_of(table, silver.valid_records(records, domain))
-    rows = clean(records).withColumn("processed_at", F.current_timestamp())
+    rows = clean(records, uncontested=uncontested).withColumn("processed_at", F.current_timestamp())
     upsert(warehouse, table, rows, silver.version_columns(records), snapshots)
     if domain == "carts":
         _unnest_carts(warehouse, snapshots)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -89,7 +89,7 @@ def with_source_fields(records: DataFrame, declared: StructType) -> DataFrame:
 def declared_records(
     objects: DataFrame, domain: str, batch_id: str, run_time: datetime, stored_columns: Iterable[StructField] = ()
 ) -> DataFrame:
-    """The Bronze rows of one domain's objects, and a row with a null `record_hash` per unreadable file.
+    """A Bronze row per delivery of a record in one domain's objects, and one without a hash per unreadable file.
 
     Any of the table's `stored_columns` that is neither declared nor lineage is filled from the field of its name.
     """
@@ -98,7 +98,7 @@ def declared_records(
     typed = with_source_fields(json_records(objects, run_time), StructType([*api_record_type(domain), *added]))
     hashed = typed.withColumn("record_hash", F.when(F.col("record").isNotNull(), fingerprint(declared)))
     named = hashed.drop("record").withColumnsRenamed({column.name.lower(): column.name for column in added})
-    return first_deliveries(named, batch_id, run_time)
+    return with_load(named, batch_id, run_time)
 
 
 def distinct_deliveries(raw: DataFrame, domain: str) -> DataFrame:
@@ -107,11 +107,17 @@ def distinct_deliveries(raw: DataFrame, domain: str) -> DataFrame:
     return earliest_per(hashed, ["record_hash", "snapshot_date"], ["loaded_at", "record_no"])
 
 
-def first_deliveries(records: DataFrame, batch_id: str, run_time: datetime) -> DataFrame:
-    """Each record from its earliest file, tagged with its load. `stored_at` orders loads that share a `run_time`."""
-    identified = records.withColumn("_identity", F.coalesce("record_hash", "source_file"))
-    firsts = earliest_per(identified, ["_identity", "snapshot_date", "source_domain"], ["ingestion_ts", "source_file"])
-    return firsts.drop("_identity").withColumns(
+def first_deliveries(records: DataFrame, repeating: Collection, others: Collection) -> DataFrame:
+    """Each record from its earliest file. Snapshots with `repeating` records are shuffled, but not the `others`."""
+    day = F.col("snapshot_date")
+    repeated = records.where(day.isin(list(repeating)))
+    firsts = earliest_per(repeated, ["record_hash", "snapshot_date"], ["ingestion_ts", "source_file"])
+    return firsts.unionByName(records.where(day.isin(list(others)))) if others else firsts
+
+
+def with_load(records: DataFrame, batch_id: str, run_time: datetime) -> DataFrame:
+    """Tag records with their load. `stored_at` orders loads that share a `run_time`."""
+    return records.withColumns(
         {
             "source_system": F.lit(SOURCE_SYSTEM),
             "batch_id": F.lit(batch_id),

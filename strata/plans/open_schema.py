@@ -28,7 +28,7 @@ from pyspark.sql.types import (
 
 from strata.functions.records import canonical_json, fields_of, json_type, typed_value
 from strata.operators.ranking import latest_per
-from strata.plans.bronze import first_deliveries, json_records
+from strata.plans.bronze import json_records, with_load
 
 # A source that uses data as field names would widen its table without end. Past these limits, a field is only in
 # `record`, and a nested value is kept as JSON text.
@@ -37,12 +37,12 @@ MAX_TYPE_CHARS = 10_000
 
 
 def open_records(objects: DataFrame, batch_id: str, run_time: datetime) -> DataFrame:
-    """Each distinct `record` of some objects with its lineage, and a row with a null `record_hash` per unreadable file.
+    """Each delivery of a `record` with its lineage, and a row with a null `record_hash` per unreadable file.
 
     Records are the same if their values are: field order does not count, null equals missing, and 1 equals 1.0.
     """
     records = json_records(objects, run_time).withColumn("record_hash", F.sha2(canonical_json("record"), 256))
-    return first_deliveries(records, batch_id, run_time)
+    return with_load(records, batch_id, run_time)
 
 
 def new_columns(records: DataFrame, known: Sequence[StructField]) -> list[StructField]:

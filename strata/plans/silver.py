@@ -6,7 +6,8 @@ valid one, and cleaned afterwards, so only the winners pay for it. Deduplication
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,15 +67,28 @@ def valid_records(raw: DataFrame, domain: str) -> DataFrame:
     return raw.where(all_of(RECORD_RULES[domain]))
 
 
-def winning_records(raw: DataFrame, domain: str) -> DataFrame:
-    """The valid record that wins for each entity and snapshot, as it was delivered."""
-    return latest_per(valid_records(raw, domain), ["id", "snapshot_date"], version_columns(raw))
+def uncontested_snapshots(raw: DataFrame, domain: str) -> list[date]:
+    """The snapshots in which no entity has two valid records. Only ids are shuffled to find them."""
+    counts = valid_records(raw, domain).groupBy("snapshot_date").agg(F.count("*"), F.count_distinct("id"))
+    return [day for day, n_records, n_entities in counts.collect() if n_records == n_entities]
 
 
-def products(raw: DataFrame) -> DataFrame:
+def winning_records(raw: DataFrame, domain: str, uncontested: Collection[date] = ()) -> DataFrame:
+    """The valid record that wins for each entity and snapshot, as it was delivered.
+
+    The records of any `uncontested_snapshots` that the caller names all win, and are not shuffled.
+    """
+    valid, key = valid_records(raw, domain), ["id", "snapshot_date"]
+    if not uncontested:
+        return latest_per(valid, key, version_columns(raw))
+    is_alone = F.col("snapshot_date").isin(list(uncontested)).eqNullSafe(True)
+    return latest_per(valid.where(~is_alone), key, version_columns(raw)).unionByName(valid.where(is_alone))
+
+
+def products(raw: DataFrame, uncontested: Collection[date] = ()) -> DataFrame:
     """One row per product and snapshot, with a price band."""
     bands = " ".join(f"WHEN price < {limit} THEN '{band}'" for limit, band in PRICE_BANDS.items())
-    return winning_records(raw, "products").selectExpr(
+    return winning_records(raw, "products", uncontested).selectExpr(
         "id AS product_id",
         "snapshot_date",
         "trim(title) AS title",
@@ -89,9 +103,9 @@ def products(raw: DataFrame) -> DataFrame:
     )
 
 
-def users(raw: DataFrame) -> DataFrame:
+def users(raw: DataFrame, uncontested: Collection[date] = ()) -> DataFrame:
     """One row per user and snapshot, with a region. Invalid e-mail addresses are flagged, not refused."""
-    return _clean_users(winning_records(raw, "users"), version_columns(raw))
+    return _clean_users(winning_records(raw, "users", uncontested), version_columns(raw))
 
 
 def current_users(raw: DataFrame) -> DataFrame:
@@ -100,14 +114,14 @@ def current_users(raw: DataFrame) -> DataFrame:
     return _clean_users(latest_per(valid_records(raw, "users"), ["id"], ["snapshot_date", *version]), version)
 
 
-def cart_versions(raw: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+def cart_versions(raw: DataFrame, carried: Sequence[str] = (), uncontested: Collection[date] = ()) -> DataFrame:
     """The winning version of each cart and snapshot, with one of its nested `lines` per product.
 
     Invalid entries are dropped, and a product listed twice is summed. A cart left without lines stays,
     because it still outranks its older versions.
     """
     entries = f"filter(coalesce(products, array()), entry -> {all_of(ENTRY_RULES)})"
-    carts = winning_records(raw, "carts").selectExpr(
+    carts = winning_records(raw, "carts", uncontested).selectExpr(
         "id AS cart_id",
         "snapshot_date",
         "userid AS user_id",

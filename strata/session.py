@@ -23,7 +23,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep small increments parallel: their cost is files written and rows exploded, not bytes read.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Rows are gathered by partition before a write, so a task meets few partitions and need not sort by them.
+    # A task that meets few partitions in a write need not sort by them.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Raw files are small. By default a task would get only 32 of them, and spend most of its time starting.
     "spark.sql.files.openCostInBytes": "512k",
@@ -33,6 +33,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the legacy INT96 encoding, this one has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Snappy cannot shrink hexadecimal fingerprints, which are the larger part of a Bronze row.
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 # Stream state may outgrow a cluster's heaps, so there it is kept on disk, and only its changes are uploaded.
 CLUSTER_SETTINGS = {

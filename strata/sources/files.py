@@ -7,6 +7,8 @@ import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +31,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def hold_more_than(spark: SparkSession, uris: Iterable[str], n_bytes: int) -> bool:
+    """Whether the files at some percent-escaped URIs exceed a size together. It stops looking once they do."""
+    located = (_resolve(spark, unquote(uri)) for uri in uris)
+    sizes = (file_system.getFileStatus(path).getLen() for file_system, path in located)
+    return any(total > n_bytes for total in accumulate(sizes))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones aside; none if the folder is missing."""
     file_system, resolved = _resolve(spark, folder)

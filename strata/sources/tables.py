@@ -17,6 +17,9 @@ class Table:
     Rows are shuffled by partition before they are written. A table that is derived row by row from one with
     the same partitions is already laid out that way, and turns `rebalance` off. Merges match null with null
     in the key. Turning `nullable_key` off lets them reuse the shuffle that deduplicated the incoming rows.
+
+    A `bulky` table is about as large as what it is made from. A large load into one is written where its rows lie:
+    that leaves a file per task and partition, but does not send the whole table through one more shuffle.
     """
 
     layer: str
@@ -25,6 +28,7 @@ class Table:
     partition_by: str | None = None
     rebalance: bool = True
     nullable_key: bool = True
+    bulky: bool = False
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -37,22 +41,23 @@ class Table:
         return BY_NAME.get(qualified, undeclared)
 
 
+_RECORD_KEY = ("record_hash", "snapshot_date")
 BRONZE = {
-    domain: Table("bronze", f"{domain}_raw", ("record_hash", "snapshot_date"), "snapshot_date", nullable_key=False)
+    domain: Table("bronze", f"{domain}_raw", _RECORD_KEY, "snapshot_date", nullable_key=False, bulky=True)
     for domain in DOMAINS
 }
 
-PRODUCTS = Table("silver", "products", ("product_id", "snapshot_date"), "snapshot_date")
-USERS = Table("silver", "users", ("user_id", "snapshot_date"), "snapshot_date")
+PRODUCTS = Table("silver", "products", ("product_id", "snapshot_date"), "snapshot_date", bulky=True)
+USERS = Table("silver", "users", ("user_id", "snapshot_date"), "snapshot_date", bulky=True)
 # Each cart's winning version with its lines nested, emptied carts included. Lines and headers are made from it.
-CART_VERSIONS = Table("silver", "cart_versions", ("cart_id", "snapshot_date"), "snapshot_date")
+CART_VERSIONS = Table("silver", "cart_versions", ("cart_id", "snapshot_date"), "snapshot_date", bulky=True)
 CARTS = Table("silver", "carts", ("cart_id", "snapshot_date"), "snapshot_date", rebalance=False)
 CART_ITEMS = Table("silver", "cart_items", ("cart_id", "product_id", "snapshot_date"), "snapshot_date", rebalance=False)
 SILVER = (PRODUCTS, USERS, CARTS, CART_ITEMS)
 
 DIM_PRODUCTS = Table("gold", "dim_products", ("product_id",))
 DIM_USERS = Table("gold", "dim_users", ("user_id",))
-FACT = Table("gold", "fact_cart_items", CART_ITEMS.key, "snapshot_month")
+FACT = Table("gold", "fact_cart_items", CART_ITEMS.key, "snapshot_month", bulky=True)
 CATEGORY_SALES = Table("gold", "agg_sales_by_category_month", ("category", "snapshot_month"), "snapshot_month")
 REGION_SALES = Table("gold", "agg_sales_by_region_month", ("us_region", "snapshot_month"), "snapshot_month")
 PRICE_HISTORY = Table("gold", "agg_product_price_history", ("product_id", "snapshot_month"), "snapshot_month")

@@ -29,6 +29,8 @@ from strata.sources.tables import Table
 log = logging.getLogger(__name__)
 
 MAIN = "main"
+# A load is large if it reads more than this from files. Below it, gathering its rows costs next to nothing.
+LARGE_LOAD_BYTES = 16 << 20
 
 
 class MissingTable(LookupError):
@@ -217,7 +219,7 @@ class Warehouse:
         schema = self.spark.table(name).schema
         if unknown := set(rows.columns) - set(schema.names):
             raise ValueError(f"{table} has no columns {sorted(unknown)}; add them first")
-        arranged, written = _arranged(table, rows.to(schema))
+        arranged, written = _arranged(table, rows.to(schema), compact=overwrite)
         arranged.write.insertInto(name, overwrite)
         # A stream's batches belong to a session of their own, so this one must be told.
         self.spark.catalog.refreshTable(name)
@@ -240,12 +242,16 @@ def partitions_of(table: Table, rows: DataFrame) -> list[str]:
     return [value for (value,) in values.collect()]
 
 
-def _arranged(table: Table, rows: DataFrame) -> tuple[DataFrame, Observation]:
+def _arranged(table: Table, rows: DataFrame, compact: bool = False) -> tuple[DataFrame, Observation]:
     """The rows gathered into few files per partition, and what writing them will observe.
 
-    Unlike a repartition, a rebalance splits the large partitions again.
+    Unlike a repartition, a rebalance splits the large partitions again. A large load into a bulky table is gathered
+    only to `compact` the partitions that it rewrites.
     """
-    gathered = rows.hint("rebalance", table.partition_by) if table.partition_by and table.rebalance else rows
+    gather = table.partition_by and table.rebalance
+    if gather and table.bulky and not compact:
+        gather = not files.hold_more_than(rows.sparkSession, rows.inputFiles(), LARGE_LOAD_BYTES)
+    gathered = rows.hint("rebalance", table.partition_by) if gather else rows
     partitions = f"cast(collect_set({table.partition_by or 'NULL'}) AS array<string>) AS partitions"
     written = Observation()
     return gathered.observe(written, F.expr("count(*) AS n_rows"), F.expr(partitions)), written

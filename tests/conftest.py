@@ -57,6 +57,31 @@ def zone(spark, tmp_path) -> RawZone:
     return RawZone(spark, str(tmp_path / "raw zone"))
 
 
+@pytest.fixture
+def usage_of(spark):
+    """A function that runs a step, and tells the bytes and rows that its tasks shuffled and the bytes they returned."""
+    context = spark.sparkContext._jsc.sc()
+
+    def measured(step) -> dict[str, int]:
+        group = uuid.uuid4().hex
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            step()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        stages = [context.statusStore().lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+        return {
+            "shuffled": sum(stage.shuffleWriteBytes() for stage in stages),
+            "rows_shuffled": sum(stage.shuffleWriteRecords() for stage in stages),
+            "returned": sum(stage.resultSize() for stage in stages),
+        }
+
+    return measured
+
+
 @pytest.fixture
 def settings(spark):
     """A context manager that changes session settings for a while."""
