@@ -7,27 +7,27 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
-from itertools import islice
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.ranking import numbered
 from strata.plans import bronze, open_schema
 from strata.scratch import materialized, materialized_with, scratch_scope
-from strata.session import run_concurrently, small_frame
+from strata.session import run_concurrently
 from strata.sources import tables
 from strata.sources.merges import insert_missing
-from strata.sources.raw_zone import RawZone, empty_objects, is_json_object
+from strata.sources.raw_zone import RawZone, is_json_object, listing_size
 from strata.sources.tables import Table
 from strata.sources.warehouse import Warehouse, partitions_of
 
 log = logging.getLogger(__name__)
 
 MANUAL_BATCH = "manual"
-# Spark's index of the files to scan is held in one process, so a large load goes in rounds of this many.
+# A large load stores its progress after this many files.
 FILES_PER_ROUND = 50_000
 # What tells one delivery of a file from another.
-_DELIVERY = {"object_key": "string", "modified_us": "bigint", "n_bytes": "bigint"}
+_DELIVERY = ("object_key", "modified_us", "n_bytes")
 
 
 @dataclass(frozen=True)
@@ -127,27 +127,27 @@ def _ingest(
     load: Callable[[DataFrame], LoadReport],
 ) -> LoadReport:
     """A round's files enter the ledger after their records are stored, so a load that dies goes on where it was."""
-    columns = ", ".join(f"{name} {data_type}" for name, data_type in _DELIVERY.items())
     report = LoadReport(n_stored=warehouse.count(table))
-    for due in _rounds(unloaded_files(warehouse, table, listing).select("path", *_DELIVERY)):
-        files = small_frame(warehouse.spark, [file[1:] for file in due], columns).coalesce(1)
-        loaded = load(zone.read_paths([file.path for file in due]).unionByName(empty_objects(files)))
-        warehouse.append(tables.loaded_files(table), files.withColumn("batch_id", F.lit(batch_id)))
-        report = report.followed_by(loaded)
+    with scratch_scope(warehouse.spark):
+        for due, size in _rounds(unloaded_files(warehouse, table, listing).select("path", *_DELIVERY)):
+            report = report.followed_by(load(zone.read_listed(due, **size)))
+            loaded = due.select(*_DELIVERY, F.lit(batch_id).alias("batch_id"))
+            warehouse.append(tables.loaded_files(table), loaded.coalesce(1))
     log.info("%s: %s", table, report)
     return report
 
 
-def _rounds(files: DataFrame) -> Iterator[list[Row]]:
+def _rounds(files: DataFrame) -> Iterator[tuple[DataFrame, dict[str, int]]]:
     """The files in order of fetch, so that a record keeps the lineage that one single round would have given it."""
-    in_order = files.orderBy(bronze.key_time().asc_nulls_last(), "object_key")
-    first = in_order.limit(FILES_PER_ROUND).collect()
-    if first:
-        yield first
-    if len(first) == FILES_PER_ROUND:
-        others = islice(in_order.toLocalIterator(), FILES_PER_ROUND, None)
-        while due := list(islice(others, FILES_PER_ROUND)):
-            yield due
+    files, size = materialized_with(files, **listing_size())
+    if size["n_files"] > FILES_PER_ROUND:
+        fetched = files.withColumn("fetched_at", bronze.key_time())
+        in_order = materialized(numbered(fetched, ["fetched_at NULLS LAST", "object_key"]))
+        for n_before in range(0, size["n_files"], FILES_PER_ROUND):
+            due = in_order.where(F.col("row_rank").between(n_before + 1, n_before + FILES_PER_ROUND))
+            yield materialized_with(due, **listing_size())
+    elif size["n_files"]:
+        yield files, size
 
 
 def _load(

@@ -102,6 +102,6 @@ def _land(
     # Copies go before the join: they compress so well that adaptive execution would not see their partition as hot.
     successes = responses.where(F.col("status_code") == 200)
     bodies = latest_per(successes, ["response_id"], ["received_at"]).select("response_id", "body")
-    n_files = zone.put(bodies.join(owners, "response_id"))
+    n_files = zone.put(bodies.join(owners.hint("merge"), "response_id"))
     n_landed = warehouse.append(LANDED_RESPONSES, fresh)
     log.info("landed %d responses in %d files", n_landed, n_files)

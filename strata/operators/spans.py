@@ -27,6 +27,7 @@ def first_per_span(events: DataFrame, keys: Sequence[str], time: str, event_id:
     Each pass takes the earliest event of every key and discards the events it covers. That suits
     long spans, of which a key has few. The join is salted, because the rows of a hot key compress so well
     that adaptive execution may overlook them. A key is repeated only for the salts that its events have.
+    Both sides grow with the events, so neither is broadcast.
     """
     salt = f"pmod(hash({event_id}), {_N_SALTS}) AS _salt"
     pending = events.selectExpr(*keys, f"unix_micros({time}) AS _at", event_id, salt)
@@ -44,7 +45,7 @@ def first_per_span(events: DataFrame, keys: Sequence[str], time: str, event_id:
             .where("_last >= _closes")
             .selectExpr(*keys, "_closes", "explode(_salts) AS _salt")
         )
-        uncovered = lookup(pending, unfinished, [*keys, "_salt"], "inner").where("_at >= _closes")
+        uncovered = lookup(pending, unfinished.hint("merge"), [*keys, "_salt"], "inner").where("_at >= _closes")
         pending, n_pending = materialized_count(uncovered.drop("_closes"))
     return union_all(openers)
 

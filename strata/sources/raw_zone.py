@@ -1,8 +1,8 @@
 """The raw zone: API payloads stored unchanged, one file per object key.
 
-Keys look like `shop/<domain>/snapshot_date=<day>/ingestion_ts=<epoch ms>/<name>.json`. Spark's own
-sources read the files. Its sinks cannot choose a file's name and its scans pass over empty files, so
-writing and listing are done by tasks through Arrow's file systems. Those task functions are
+Keys look like `shop/<domain>/snapshot_date=<day>/ingestion_ts=<epoch ms>/<name>.json`. Spark's sinks
+cannot choose a file's name, and its scans pass over empty files and index all others in one process. So
+loads write, list and read files in tasks, through Arrow's file systems. Those task functions are
 self-contained: executors need PyArrow, but not this package.
 """
 
@@ -33,6 +33,11 @@ _GLOB_CHARACTER = r"[*?\[\]{}\\]"
 _JSON_FILES = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 # Depth of the snapshot folders. From there on, tasks do the listing.
 _SNAPSHOT_DEPTH = 3
+# Names that other tools give to their own records and unfinished files. Spark's scans pass over the same ones.
+_HIDDEN_FILE = r"/(\.[^/]*|_[^/=]*)\z"
+# The text that one task reads, what it holds at a time, and as how much text opening a file counts.
+_TASK_BYTES, _BATCH_BYTES, _OPEN_BYTES = 64 << 20, 4 << 20, 16 << 10
+_BODIES = pa.schema({"object_key": "string", "body": "binary"})
 _LISTING = pa.schema(
     {"object_key": "string", "last_modified": pa.timestamp("us", "UTC"), "n_bytes": "int64", "path": "string"}
 )
@@ -55,6 +60,11 @@ def object_key(domain: Column, snapshot: Column, fetched_at: Column, page: Colum
     return F.format_string(_KEY_FORMAT, domain, snapshot, millis, name)
 
 
+def listing_size() -> dict[str, Column]:
+    """Aggregates over a listing: the `n_files` and `n_bytes` that `RawZone.read_listed` asks for."""
+    return {"n_files": F.count("*"), "n_bytes": F.zeroifnull(F.sum("n_bytes"))}
+
+
 def empty_objects(listing: DataFrame) -> DataFrame:
     """The `object_key` and empty `body` of the listed JSON files without any content, which Spark's scans skip."""
     return listing.where(is_json_object() & (F.col("n_bytes") == 0)).selectExpr("object_key", "'' AS body")
@@ -142,6 +152,32 @@ class RawZone:
         located = [re.sub(_GLOB_CHARACTER, r"\\\g<0>", f"{self.root}/{path}") for path in paths]
         return self._keyed(self.spark.read.format("text").load(located, **_JSON_FILES))
 
+    def read_listed(self, listed: DataFrame, n_files: int, n_bytes: int) -> DataFrame:
+        """Like `read`, for some rows of the `listing`. Their number and total size only decide how many tasks read.
+
+        The names never leave the executors. A task gets neighbouring paths, and so files of few snapshots.
+        """
+        file_system, root = self._arrow_location()
+
+        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, n_held = [], 0
+            for file in (file for batch in batches for file in batch.to_pylist()):
+                with file_system.open_input_stream(f"{root}/{file['path']}", compression=None) as stream:
+                    held.append({"object_key": file["object_key"], "body": stream.read()})
+                n_held += len(held[-1]["body"])
+                if n_held >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(held, _BODIES)
+                    held, n_held = [], 0
+            if held:
+                yield pa.RecordBatch.from_pylist(held, _BODIES)
+
+        work = n_bytes + n_files * _OPEN_BYTES
+        n_tasks = max(work // _TASK_BYTES + 1, min(work // _BATCH_BYTES, self.spark.sparkContext.defaultParallelism))
+        visible = listed.where(~F.col("path").rlike(_HIDDEN_FILE) | (F.col("n_bytes") == 0))
+        shared_out = visible.select("object_key", "path").repartitionByRange(n_tasks, "path")
+        bodies = shared_out.sortWithinPartitions("path").mapInArrow(read_files, from_arrow_schema(_BODIES))
+        return bodies.withColumn("body", F.col("body").cast("string"))
+
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """Like `read`, as a stream that delivers each file once. It leaves out the `empty_objects`."""
         reader = self.spark.readStream.format("text").options(**_JSON_FILES)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from hashlib import shake_128
+from pathlib import Path
 
 from strata.jobs import bronze, silver
 from strata.sources import tables
@@ -29,3 +30,22 @@ def test_a_large_load_shuffles_only_the_snapshots_that_have_repeats(spark, wareh
     assert usage_of(load)["shuffled"] < 200_000
     prices = warehouse.read(tables.PRODUCTS).groupBy("snapshot_date", "price").count()
     assert rows_of(prices) == [(week(0), 1.0, 500), (week(1), 3.0, 1)]
+
+
+def long_named_users(ids: range) -> list[dict]:
+    """A file per user, with 600 characters of noise in its key."""
+    names = {n: "/".join(noise((n, part), 200) for part in range(3)) for n in ids}
+    return [landed("users", {"id": n}, object_key=f"shop/users/all/{name}.json") for n, name in names.items()]
+
+
+def test_a_load_keeps_the_names_of_its_files_in_the_tasks(spark, warehouse, zone, usage_of):
+    zone.put(frame(spark, "landing_objects", long_named_users(range(1500))))
+    assert usage_of(lambda: bronze.ingest(warehouse, zone, "users"))["returned"] < 1500 * 600
+    assert warehouse.count(tables.BRONZE["users"]) == 1500
+
+
+def test_a_load_passes_over_the_hidden_files_of_other_tools(warehouse, zone):
+    Path(zone.root, "shop/users").mkdir(parents=True)
+    for number, name in enumerate(["page.json", ".page.json", "_index.json"]):
+        Path(zone.root, "shop/users", name).write_text(f'{{"id": {number}}}')
+    assert bronze.ingest(warehouse, zone, "users") == bronze.LoadReport(1, 1, 0, 1)
