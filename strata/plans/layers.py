@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.joins import union_all
+from strata.operators.ranking import leaders_per
 from strata.plans import gold, silver
 from strata.sources import tables
 from strata.sources.warehouse import Warehouse
@@ -79,6 +80,11 @@ class Layers:
     def priced_lines(self) -> DataFrame:
         return gold.priced_lines(self.cart_items, self.price_list)
 
+    @cached_property
+    def month_end_lines(self) -> DataFrame:
+        """The `priced_lines` at each cart's last snapshot of a month. Carts are chosen before they are unnested."""
+        return gold.priced_lines(silver.cart_items(silver.month_end_versions(self.cart_versions)), self.price_list)
+
     @cached_property
     def fact(self) -> DataFrame:
         return gold.fact_cart_items(self.cart_items, self.price_list, self.dim_users)
@@ -115,6 +121,10 @@ class StoredLayers(Layers):
         stored = map(self.warehouse.partitions, tables.SILVER)
         return sorted(map(date.fromisoformat, set().union(*stored)))
 
+    @cached_property
+    def month_end_lines(self) -> DataFrame:
+        return leaders_per(self.fact, ["cart_id", "snapshot_month"], "snapshot_date DESC")
+
     products = _stored(tables.PRODUCTS)
     users = _stored(tables.USERS)
     cart_versions = _stored(tables.CART_VERSIONS)

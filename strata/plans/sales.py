@@ -11,7 +11,7 @@ from strata.functions import money
 from strata.functions.dates import month_of
 from strata.operators.joins import lookup
 from strata.operators.periods import beside_previous_period
-from strata.operators.ranking import leaders_per, top_k_per
+from strata.operators.ranking import top_k_per
 from strata.plans.gold import sales_by
 from strata.scratch import materialized
 
@@ -24,9 +24,8 @@ _SKETCH_BITS = 14
 _QUANTILE_ERROR = 1e-4
 
 
-def latest_in_month(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Monthly sales, split `by` some columns, in which a cart counts only at its last snapshot of the month."""
-    final = leaders_per(lines, ["cart_id", "snapshot_month"], "snapshot_date DESC")
+def latest_in_month(final: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Monthly sales, split `by` some columns, of `Layers.month_end_lines`, in which a cart counts once a month."""
     return sales_by(final, [*by, "snapshot_month"]).withColumn("revenue_per_cart", money.per("revenue", "n_carts"))
 
 

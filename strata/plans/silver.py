@@ -135,6 +135,12 @@ def cart_versions(raw: DataFrame, carried: Sequence[str] = (), uncontested: Coll
     )
 
 
+def month_end_versions(versions: DataFrame) -> DataFrame:
+    """Of `cart_versions`, each cart's last one of every month that has lines."""
+    filled = versions.where("size(lines) > 0").withColumn("_month", month_of("snapshot_date"))
+    return latest_per(filled, ["cart_id", "_month"], ["snapshot_date"]).drop("_month")
+
+
 def cart_items(versions: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One line per cart, product and snapshot of `cart_versions`, with any further `carried` columns of the cart."""
     # Ahead of an inner explode Spark would add a filter for empty lists, and work out the lists again for it.

@@ -13,13 +13,13 @@ from strata.sources.tables import BUYER_SKETCHES
 @entry_point
 def sales_latest_in_month(spark: SparkSession, source: Source) -> DataFrame:
     """Report monthly category sales with each cart counted once a month."""
-    return sales.latest_in_month(layers_of(spark, source, "products", "carts").priced_lines, ["category"])
+    return sales.latest_in_month(layers_of(spark, source, "products", "carts").month_end_lines, ["category"])
 
 
 @entry_point
 def monthly_basket_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Report the true average basket per month: a cart counts once, whatever its categories and snapshots."""
-    return sales.latest_in_month(layers_of(spark, source, "products", "carts").priced_lines)
+    return sales.latest_in_month(layers_of(spark, source, "products", "carts").month_end_lines)
 
 
 @entry_point

@@ -6,10 +6,12 @@ from hashlib import shake_128
 from pathlib import Path
 
 from strata.jobs import bronze, silver
+from strata.queries import sales
 from strata.sources import tables
-from tests.builders import frame, landed, rows_of, week
+from tests.builders import cart, frame, landed, product, rows_of, week
 
 LARGE_LOAD = "strata.sources.warehouse.LARGE_LOAD_BYTES"
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def noise(seed: object, length: int) -> str:
@@ -49,3 +51,21 @@ def test_a_load_passes_over_the_hidden_files_of_other_tools(warehouse, zone):
     for number, name in enumerate(["page.json", ".page.json", "_index.json"]):
         Path(zone.root, "shop/users", name).write_text(f'{{"id": {number}}}')
     assert bronze.ingest(warehouse, zone, "users") == bronze.LoadReport(1, 1, 0, 1)
+
+
+def source_folder(spark, folder: Path, **records: list[dict]) -> str:
+    for domain, rows in records.items():
+        frame(spark, f"{domain}_raw", rows).write.parquet(str(folder / f"{domain}_raw.parquet"))
+    return str(folder)
+
+
+def test_only_the_last_filled_version_of_a_cart_in_a_month_is_unnested(spark, tmp_path, settings, usage_of):
+    entries = [(n, 1) for n in range(100)]
+    carts = [cart(n, entries if day < 3 else [], week(day)) for n in range(20) for day in range(4)]
+    folder = source_folder(spark, tmp_path, products=[product(n) for n in range(100)], carts=carts)
+
+    def report() -> None:
+        assert rows_of(sales.sales_latest_in_month(spark, folder), "n_carts", "units_sold") == [(20, 2000)]
+
+    with settings(NO_BROADCASTS):
+        assert usage_of(report)["rows_shuffled"] < 3000
