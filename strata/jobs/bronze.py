@@ -115,7 +115,8 @@ def merge_delivered(warehouse: Warehouse, domain: str, raw: DataFrame) -> int:
     """Insert the unseen records of an already parsed table, and return their number."""
     table = tables.BRONZE[domain]
     snapshots = partitions_of(table, raw) if warehouse.exists(table) else None
-    return insert_missing(warehouse, table, bronze.distinct_deliveries(raw, domain), snapshots)
+    packed = {"record_hash": F.unhex("record_hash")}
+    return insert_missing(warehouse, table, bronze.distinct_deliveries(raw, domain), snapshots, packed=packed)
 
 
 def _ingest(

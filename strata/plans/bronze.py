@@ -102,9 +102,13 @@ def declared_records(
 
 
 def distinct_deliveries(raw: DataFrame, domain: str) -> DataFrame:
-    """The Bronze rows of an already parsed table: each record once per snapshot, as it was first loaded."""
-    hashed = raw.withColumn("record_hash", fingerprint(stored_record_type(domain)))
-    return earliest_per(hashed, ["record_hash", "snapshot_date"], ["loaded_at", "record_no"])
+    """The Bronze rows of an already parsed table: each record once per snapshot, as it was first loaded.
+
+    The fingerprint is shuffled as its bytes, `packed_record_hash`, and spelled out afterwards.
+    """
+    hashed = raw.withColumn("packed_record_hash", F.unhex(fingerprint(stored_record_type(domain))))
+    firsts = earliest_per(hashed, ["packed_record_hash", "snapshot_date"], ["loaded_at", "record_no"])
+    return firsts.withColumn("record_hash", F.lower(F.hex("packed_record_hash")))
 
 
 def first_deliveries(records: DataFrame, repeating: Collection, others: Collection) -> DataFrame:

@@ -7,7 +7,7 @@ Incoming rows must be unique on the table's key, and a key never changes partiti
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,20 +24,27 @@ def insert_missing(
     rows: DataFrame,
     partitions: Collection | None = None,
     near: Column | None = None,
+    packed: Mapping[str, Column] | None = None,
 ) -> int:
     """Append the rows whose key is not stored yet, and return their number. Stored rows never change.
 
     `near` is a condition that every incoming row meets, by which the scan of the stored keys can skip files.
+    `packed` gives a shorter spelling of some key columns. The rows carry it as `packed_<column>` and are matched on it,
+    but it is not stored.
     """
+    packed = packed or {}
+    key = [f"packed_{name}" if name in packed else name for name in table.key]
+    spellings = {f"packed_{name}": value for name, value in packed.items()}
     if not warehouse.exists(table):
-        return warehouse.replace(table, rows)
+        return warehouse.replace(table, rows.drop(*spellings))
     if table.partition_by and partitions is None:
         with persisted(rows):
-            return insert_missing(warehouse, table, rows, partitions_of(table, rows), near)
-    stored_keys = warehouse.read(table, partitions).where(F.lit(True) if near is None else near).select(*table.key)
+            return insert_missing(warehouse, table, rows, partitions_of(table, rows), near, packed)
+    stored = warehouse.read(table, partitions).where(F.lit(True) if near is None else near)
+    stored_keys = stored.withColumns(spellings).select(key)
     if table.nullable_key:
-        return warehouse.append(table, lookup(rows, stored_keys, table.key, "left_anti"))
-    return warehouse.append(table, rows.join(stored_keys, list(table.key), "left_anti"))
+        return warehouse.append(table, lookup(rows, stored_keys, key, "left_anti").drop(*spellings))
+    return warehouse.append(table, rows.join(stored_keys, key, "left_anti").drop(*spellings))
 
 
 def winners(rows: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -5,9 +5,12 @@ from __future__ import annotations
 from hashlib import shake_128
 from pathlib import Path
 
+from strata.functions.records import fingerprint
 from strata.jobs import bronze, silver
 from strata.queries import sales
 from strata.sources import tables
+from strata.sources.dataset import read_raw
+from strata.sources.schemas import stored_record_type
 from tests.builders import cart, frame, landed, product, rows_of, week
 
 LARGE_LOAD = "strata.sources.warehouse.LARGE_LOAD_BYTES"
@@ -69,3 +72,14 @@ def test_only_the_last_filled_version_of_a_cart_in_a_month_is_unnested(spark, tm
 
     with settings(NO_BROADCASTS):
         assert usage_of(report)["rows_shuffled"] < 3000
+
+
+def test_a_large_merge_shuffles_its_records_once(spark, warehouse, tmp_path, settings, usage_of, monkeypatch):
+    monkeypatch.setattr(LARGE_LOAD, 0, raising=False)
+    folder = source_folder(spark, tmp_path, products=[product(n, description=noise(n, 2000)) for n in range(500)])
+    records = read_raw(spark, folder, "products")["products"]
+    bronze.merge_delivered(warehouse, "products", records.where("id < 10"))
+    with settings(NO_BROADCASTS):
+        assert usage_of(lambda: bronze.merge_delivered(warehouse, "products", records))["shuffled"] < 1_300_000
+    expected = records.withColumn("record_hash", fingerprint(stored_record_type("products")))
+    assert rows_of(warehouse.read(tables.BRONZE["products"])) == rows_of(expected)
