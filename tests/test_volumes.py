@@ -5,13 +5,15 @@ from __future__ import annotations
 from hashlib import shake_128
 from pathlib import Path
 
+import pytest
+
 from strata.functions.records import fingerprint
 from strata.jobs import bronze, silver
-from strata.queries import sales
+from strata.queries import quality, sales
 from strata.sources import tables
 from strata.sources.dataset import read_raw
 from strata.sources.schemas import stored_record_type
-from tests.builders import cart, frame, landed, product, rows_of, week
+from tests.builders import cart, frame, landed, product, rows_of, user, week
 
 LARGE_LOAD = "strata.sources.warehouse.LARGE_LOAD_BYTES"
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -83,3 +85,15 @@ def test_a_large_merge_shuffles_its_records_once(spark, warehouse, tmp_path, set
         assert usage_of(lambda: bronze.merge_delivered(warehouse, "products", records))["shuffled"] < 1_300_000
     expected = records.withColumn("record_hash", fingerprint(stored_record_type("products")))
     assert rows_of(warehouse.read(tables.BRONZE["products"])) == rows_of(expected)
+
+
+@pytest.fixture
+def wordy_shop(spark, tmp_path, monkeypatch) -> str:
+    """Source tables that count as a large load, with 1 MB of product descriptions."""
+    monkeypatch.setattr(LARGE_LOAD, 0, raising=False)
+    products = [product(n, description=noise(n, 10_000)) for n in range(100)]
+    return source_folder(spark, tmp_path, products=products, users=[user(1)], carts=[cart(1, [(1, 1)])])
+
+
+def test_storing_all_layers_shuffles_a_record_once(spark, wordy_shop, usage_of):
+    assert usage_of(lambda: quality.smoke_check_tables(spark, wordy_shop))["shuffled"] < 1_300_000
