@@ -9,7 +9,7 @@ import pytest
 
 from strata.functions.records import fingerprint
 from strata.jobs import bronze, silver
-from strata.queries import quality, sales
+from strata.queries import gold, quality, sales
 from strata.sources import tables
 from strata.sources.dataset import read_raw
 from strata.sources.schemas import stored_record_type
@@ -97,3 +97,10 @@ def wordy_shop(spark, tmp_path, monkeypatch) -> str:
 
 def test_storing_all_layers_shuffles_a_record_once(spark, wordy_shop, usage_of):
     assert usage_of(lambda: quality.smoke_check_tables(spark, wordy_shop))["shuffled"] < 1_300_000
+
+
+def test_sql_reads_layers_that_were_written_without_gathering(spark, wordy_shop, usage_of):
+    def report() -> None:
+        assert rows_of(gold.adhoc_sql_over_layers(spark, wordy_shop)) == [("tools", 1, 1, 1, 10.0)]
+
+    assert usage_of(report)["shuffled"] < 1_300_000
