@@ -98,7 +98,9 @@ def unloaded_files(warehouse: Warehouse, table: Table, listing: DataFrame) -> Da
     """The listed files that no load of a Bronze table has read as they are now. No clock is trusted."""
     files = listing.withColumn("modified_us", F.unix_micros("last_modified"))
     ledger = tables.loaded_files(table)
-    return files.join(warehouse.read(ledger), list(_DELIVERY), "left_anti") if warehouse.exists(ledger) else files
+    if not warehouse.exists(ledger):
+        return files
+    return files.join(warehouse.read(ledger).hint("merge"), list(_DELIVERY), "left_anti")
 
 
 def load_objects(

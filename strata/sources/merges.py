@@ -3,6 +3,8 @@
 Each merge creates its table if it is absent, and otherwise reads only the partitions that the incoming rows fall in.
 Incoming rows must be unique on the table's key, and a key never changes partition. A caller that knows which
 `partitions` the rows fall in can name them and save a pass.
+
+Stored keys are never broadcast: they grow with the table, and fingerprints are far larger than Spark estimates.
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ def insert_missing(
         with persisted(rows):
             return insert_missing(warehouse, table, rows, partitions_of(table, rows), near, packed)
     stored = warehouse.read(table, partitions).where(F.lit(True) if near is None else near)
-    stored_keys = stored.withColumns(spellings).select(key)
+    stored_keys = stored.withColumns(spellings).select(key).hint("merge")
     if table.nullable_key:
         return warehouse.append(table, lookup(rows, stored_keys, key, "left_anti").drop(*spellings))
     return warehouse.append(table, rows.join(stored_keys, key, "left_anti").drop(*spellings))
@@ -51,7 +53,7 @@ def winners(rows: DataFrame, stored: DataFrame, key: Sequence[str], version: Seq
     """The rows that are greater in the `version` columns than any stored row of their key."""
     held = stored.select(F.struct(*key).alias("_held_key"), F.struct(*version).alias("_held_version"))
     is_outranked = (F.struct(*key) == F.col("_held_key")) & (F.struct(*version) <= F.col("_held_version"))
-    return rows.join(held, is_outranked, "left_anti")
+    return rows.join(held.hint("merge"), is_outranked, "left_anti")
 
 
 def upsert(

@@ -104,3 +104,18 @@ def test_sql_reads_layers_that_were_written_without_gathering(spark, wordy_shop,
         assert rows_of(gold.adhoc_sql_over_layers(spark, wordy_shop)) == [("tools", 1, 1, 1, 10.0)]
 
     assert usage_of(report)["shuffled"] < 1_300_000
+
+
+def put_users(zone, ids: range) -> None:
+    zone.put(frame(zone.spark, "landing_objects", [landed("users", [{"id": n} for n in ids], millis=len(ids))]))
+
+
+def test_a_later_load_keeps_the_stored_fingerprints_in_the_tasks(warehouse, zone, usage_of):
+    def load(ids: range) -> None:
+        put_users(zone, ids)
+        bronze.ingest(warehouse, zone, "users")
+        silver.catch_up(warehouse, "users")
+
+    load(range(20_000))
+    assert usage_of(lambda: load(range(19_999, 20_001)))["returned"] < 20_000 * 32
+    assert warehouse.count(tables.BRONZE["users"]) == warehouse.count(tables.USERS) == 20_001
