@@ -139,8 +139,12 @@ def region_shifts(fact: DataFrame, users: DataFrame, snapshots: Sequence[date])
 
 
 def fact_differences(main: DataFrame, branch: DataFrame) -> DataFrame:
-    """Per snapshot, the fact lines that a branch added, removed, changed or kept, with revenue on both sides."""
-    values = F.struct(*[name for name in main.columns if name not in _LINE])
+    """Per snapshot, the fact lines that a branch added, removed, changed or kept, with revenue on both sides.
+
+    A line's texts stay where they are read: it is shuffled with its revenue and 128 bits of its values' fingerprint.
+    """
+    digest = F.unhex(F.substring(fingerprint(main.drop(*_LINE).schema), 1, 32))
+    values = F.struct("line_revenue", digest.alias("digest"))
     both = main.select(*_LINE, values.alias("main")).join(branch.select(*_LINE, values.alias("branch")), _LINE, "full")
     change = (
         F.when(F.col("main").isNull(), "added")

@@ -9,6 +9,7 @@ import pytest
 
 from strata.functions.records import fingerprint
 from strata.jobs import bronze, silver
+from strata.plans.history import fact_differences
 from strata.queries import gold, quality, sales
 from strata.sources import tables
 from strata.sources.dataset import read_raw
@@ -119,3 +120,16 @@ def test_a_later_load_keeps_the_stored_fingerprints_in_the_tasks(warehouse, zone
     load(range(20_000))
     assert usage_of(lambda: load(range(19_999, 20_001)))["returned"] < 20_000 * 32
     assert warehouse.count(tables.BRONZE["users"]) == warehouse.count(tables.USERS) == 20_001
+
+
+def test_branches_are_compared_without_shuffling_their_texts(spark, usage_of):
+    line = ["id AS cart_id", "1L AS product_id", "DATE '2026-01-05' AS snapshot_date", "2D AS line_revenue"]
+    title = "array_join(transform(sequence(1, 16), n -> sha2(string(id * 16 + n), 256)), '') AS product_title"
+    main = spark.range(500).selectExpr(*line, title, "'x' AS city", "string(NULL) AS category")
+    work = spark.range(1, 502).selectExpr(*line, title, "if(id = 7, NULL, 'x') city", "if(id = 7, 'x', NULL) category")
+
+    def compare() -> None:
+        changes = dict(rows_of(fact_differences(main, work), "change_type", "n_lines"))
+        assert changes == {"added": 2, "changed": 1, "removed": 1, "same": 498}
+
+    assert usage_of(compare)["shuffled"] < 100_000
