@@ -49,6 +49,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in map(posixpath.basename, lines) if not name.startswith((".", "_")))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, where they are missing."""
+    file_system, resolved = _resolve(spark, path)
+    file_system.mkdirs(resolved)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file."""
     _create(*_resolve(spark, path), content)

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from strata.scratch import materialized_count, scratch_scope
 from strata.sources import files
 from strata.sources.schemas import SOURCE_SYSTEM
 
@@ -34,7 +35,8 @@ _JSON_FILES = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilt
 # Depth of the snapshot folders. From there on, tasks do the listing.
 _SNAPSHOT_DEPTH = 3
 # Names that other tools give to their own records and unfinished files. Spark's scans pass over the same ones.
-_HIDDEN_FILE = r"/(\.[^/]*|_[^/=]*)\z"
+_HIDDEN_NAME = r"/(\.[^/]*|_[^/=]*)"
+_HIDDEN_FILE, _HIDDEN_FOLDER = rf"{_HIDDEN_NAME}\z", f"{_HIDDEN_NAME}/"
 # The text that one task reads, what it holds at a time, and as how much text opening a file counts.
 _TASK_BYTES, _BATCH_BYTES, _OPEN_BYTES = 64 << 20, 4 << 20, 16 << 10
 _BODIES = pa.schema({"object_key": "string", "body": "binary"})
@@ -152,19 +154,26 @@ class RawZone:
         located = [re.sub(_GLOB_CHARACTER, r"\\\g<0>", f"{self.root}/{path}") for path in paths]
         return self._keyed(self.spark.read.format("text").load(located, **_JSON_FILES))
 
-    def read_listed(self, listed: DataFrame, n_files: int, n_bytes: int) -> DataFrame:
+    def read_listed(self, listed: DataFrame, n_files: int, n_bytes: int, missing_ok: bool = False) -> DataFrame:
         """Like `read`, for some rows of the `listing`. Their number and total size only decide how many tasks read.
 
         The names never leave the executors. A task gets neighbouring paths, and so files of few snapshots.
+        A file that has gone since it was listed is an error, unless `missing_ok`.
         """
         file_system, root = self._arrow_location()
 
         def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held, n_held = [], 0
             for file in (file for batch in batches for file in batch.to_pylist()):
-                with file_system.open_input_stream(f"{root}/{file['path']}", compression=None) as stream:
-                    held.append({"object_key": file["object_key"], "body": stream.read()})
-                n_held += len(held[-1]["body"])
+                try:
+                    with file_system.open_input_stream(f"{root}/{file['path']}", compression=None) as stream:
+                        body = stream.read()
+                except FileNotFoundError:
+                    if missing_ok:
+                        continue
+                    raise
+                held.append({"object_key": file["object_key"], "body": body})
+                n_held += len(body)
                 if n_held >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(held, _BODIES)
                     held, n_held = [], 0
@@ -178,13 +187,27 @@ class RawZone:
         bodies = shared_out.sortWithinPartitions("path").mapInArrow(read_files, from_arrow_schema(_BODIES))
         return bodies.withColumn("body", F.col("body").cast("string"))
 
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """Like `read`, as a stream that delivers each file once. It leaves out the `empty_objects`."""
-        reader = self.spark.readStream.format("text").options(**_JSON_FILES)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        # By default, files a week older than the newest are ignored; copied history can be that old.
-        return self._keyed(reader.option("maxFileAge", "36500d").load(f"{self._folder(None)}*"))
+    def announce(self, notices: str, max_files_per_notice: int | None = None) -> None:
+        """Add to the Parquet folder `notices` the `listing` of those JSON files that it does not name yet."""
+        files.make_folder(self.spark, notices)
+        known = self.spark.read.schema(from_arrow_schema(_LISTING)).parquet(notices)
+        is_visible = ~F.col("path").rlike(_HIDDEN_FOLDER) | (F.col("n_bytes") == 0)
+        new = self.listing().where(is_json_object() & is_visible).join(known.hint("merge"), "path", "left_anti")
+        with scratch_scope(self.spark):
+            new, n_new = materialized_count(new)
+            if n_new:
+                writer = new.orderBy("last_modified").write.option("maxRecordsPerFile", max_files_per_notice or 0)
+                writer.parquet(notices, mode="append")
+
+    def stream(self, notices: str, max_notices_per_batch: int | None = None) -> DataFrame:
+        """The `listing` as a stream that delivers each file once, when `announce` has added it to `notices`.
+
+        Spark keeps every file of a stream in one process. Here those are the few notices, not the files they name.
+        """
+        reader = self.spark.readStream.schema(from_arrow_schema(_LISTING))
+        if max_notices_per_batch:
+            reader = reader.option("maxFilesPerTrigger", max_notices_per_batch)
+        return reader.parquet(notices)
 
     def _folder(self, domain: str | None) -> str:
         return f"{self.root}/{key_prefix(domain)}"

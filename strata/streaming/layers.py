@@ -23,14 +23,14 @@ from strata.jobs.silver import upsert_records
 from strata.operators.ranking import latest_per
 from strata.plans import gold, silver
 from strata.plans.bronze import key_domain
-from strata.scratch import materialized_count, persisted, scratch_scope
+from strata.scratch import persisted
 from strata.session import run_concurrently
 from strata.sources import tables
 from strata.sources.merges import winners
-from strata.sources.raw_zone import RawZone, empty_objects, is_json_object
+from strata.sources.raw_zone import RawZone, is_json_object, listing_size
 from strata.sources.schemas import DOMAINS
 from strata.sources.warehouse import Warehouse, partitions_of
-from strata.streaming.runner import start
+from strata.streaming.runner import repeat_beside, start
 
 log = logging.getLogger(__name__)
 
@@ -44,29 +44,27 @@ def start_bronze(
 ) -> StreamingQuery:
     """Load the raw zone's JSON files into the three Bronze tables as they arrive, reading each file once.
 
-    Spark's file source passes over empty files, so each start lists the zone once and sets those aside.
+    Tasks list the zone at the start and after every `interval`, and leave notices of the new files. The stream follows
+    those notices, and a batch reads the files that they name.
     """
-
-    def store(objects: DataFrame, batch: int | str) -> None:
-        def load(domain: str) -> LoadReport:
-            return load_objects(warehouse, domain, objects.where(is_json_object(domain)), f"stream-{batch}", run_time)
-
-        with persisted(objects):
-            domains = [name for (name,) in objects.select(key_domain()).distinct().collect() if name in DOMAINS]
-            reports = run_concurrently(warehouse.spark, [partial(load, domain) for domain in domains])
-        log.info("batch %s: %s", batch, dict(zip(domains, reports)))
-
-    def set_empty_files_aside() -> None:
-        empty = empty_objects(zone.listing())
-        for table in filter(warehouse.exists, map(tables.unreadable_files, tables.BRONZE.values())):
-            empty = empty.join(warehouse.read(table), F.col("object_key") == F.col("source_file"), "left_anti")
-        with scratch_scope(warehouse.spark):
-            empty, n_empty = materialized_count(empty)
-            if n_empty:
-                store(empty, "start")
-
-    set_empty_files_aside()
-    return start(zone.stream(max_files_per_batch), store, warehouse, "bronze", interval)
+    notices = warehouse.folder("bronze_notices")
+    announce = partial(zone.announce, notices, max_files_per_batch)
+
+    def store(arrived: DataFrame, batch: int) -> None:
+        def load(domain: str, n_files: int, n_bytes: int) -> tuple[str, LoadReport]:
+            objects = zone.read_listed(arrived.where(is_json_object(domain)), n_files, n_bytes, missing_ok=True)
+            return domain, load_objects(warehouse, domain, objects, f"stream-{batch}", run_time)
+
+        with persisted(arrived):
+            sizes = arrived.where(key_domain().isin(*DOMAINS)).groupBy(key_domain()).agg(*listing_size().values())
+            reports = run_concurrently(warehouse.spark, [partial(load, *size) for size in sizes.collect()])
+        log.info("batch %s: %s", batch, dict(reports))
+
+    announce()
+    query = start(zone.stream(notices, 1 if max_files_per_batch else None), store, warehouse, "arrivals", interval)
+    if interval:
+        repeat_beside(query, announce, interval)
+    return query
 
 
 def start_cart_items(warehouse: Warehouse, carts: DataFrame, interval: timedelta | None = None) -> StreamingQuery:

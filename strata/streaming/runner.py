@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
+from threading import Thread
+from time import sleep
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.scratch import scratch_folder
 from strata.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def start(
     stream: DataFrame,
@@ -32,6 +37,21 @@ def start(
     return writer.option("checkpointLocation", warehouse.folder("checkpoints", name)).start()
 
 
+def repeat_beside(query: StreamingQuery, step: Callable[[], object], interval: timedelta) -> None:
+    """Run `step` after every `interval` for as long as the stream runs. One that fails is logged and tried again."""
+
+    def repeat() -> None:
+        sleep(interval.total_seconds())
+        while query.isActive:
+            try:
+                step()
+            except Exception:
+                log.exception("a step beside a stream failed, and is tried again in %s", interval)
+            sleep(interval.total_seconds())
+
+    Thread(target=repeat, daemon=True).start()
+
+
 def with_lateness_limit(stream: DataFrame, time: str, max_lateness: timedelta | None) -> DataFrame:
     """Let Spark forget state older than `max_lateness`, at the price of dropping rows later than that."""
     return stream if max_lateness is None else stream.withWatermark(time, _as_sql(max_lateness))

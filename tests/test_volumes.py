@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from datetime import timedelta
 from hashlib import shake_128
 from pathlib import Path
 
@@ -14,6 +16,7 @@ from strata.queries import gold, quality, sales
 from strata.sources import tables
 from strata.sources.dataset import read_raw
 from strata.sources.schemas import stored_record_type
+from strata.streaming.layers import start_bronze
 from tests.builders import cart, frame, landed, product, rows_of, user, week
 
 LARGE_LOAD = "strata.sources.warehouse.LARGE_LOAD_BYTES"
@@ -133,3 +136,27 @@ def test_branches_are_compared_without_shuffling_their_texts(spark, usage_of):
         assert changes == {"added": 2, "changed": 1, "removed": 1, "same": 498}
 
     assert usage_of(compare)["shuffled"] < 100_000
+
+
+def test_a_stream_does_not_track_each_raw_file(spark, warehouse, zone):
+    zone.put(frame(spark, "landing_objects", long_named_users(range(100))))
+    start_bronze(warehouse, zone).awaitTermination()
+    tracked = [path for path in Path(warehouse.folder("checkpoints")).rglob("*") if path.is_file()]
+    assert sum(path.stat().st_size for path in tracked) < 10_000
+    assert warehouse.count(tables.BRONZE["users"]) == 100
+
+
+def test_a_running_stream_finds_later_files_and_outlives_a_withdrawn_one(warehouse, zone):
+    put_users(zone, range(5))
+    zone.announce(warehouse.folder("bronze_notices"))
+    next(Path(zone.root).rglob("*.json")).unlink()
+    stream = start_bronze(warehouse, zone, interval=timedelta(seconds=2))
+    try:
+        put_users(zone, range(2))
+        deadline = time.monotonic() + 120
+        while stream.isActive and not warehouse.exists(tables.BRONZE["users"]) and time.monotonic() < deadline:
+            time.sleep(0.2)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert warehouse.count(tables.BRONZE["users"]) == 2
