@@ -21,6 +21,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join partition even where the next operator then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tasks are sized by compressed bytes, and cart lines take ten times that once they are sorted and grouped.
+    # These four keep a task to a few million lines, also the one that gets a best seller.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "24m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Keep small increments parallel: their cost is files written and rows exploded, not bytes read.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A task that meets few partitions in a write need not sort by them.

@@ -8,9 +8,11 @@ from hashlib import shake_128
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.functions.records import fingerprint
 from strata.jobs import bronze, silver
+from strata.operators.joins import lookup
 from strata.plans.history import fact_differences
 from strata.queries import gold, quality, sales
 from strata.sources import tables
@@ -160,3 +162,11 @@ def test_a_running_stream_finds_later_files_and_outlives_a_withdrawn_one(warehou
     finally:
         stream.stop()
     assert warehouse.count(tables.BRONZE["users"]) == 2
+
+
+def test_the_lines_of_a_best_seller_are_split_long_before_they_fill_a_task(spark, settings):
+    lines = spark.range(700_000, numPartitions=8).selectExpr("if(id % 50 = 0, id, 1) product_id", "sha2(hex(id), 0) x")
+    with settings({**NO_BROADCASTS, "spark.sql.shuffle.partitions": "8"}):
+        joined = lookup(lines, spark.range(10).selectExpr("id AS product_id", "id AS price"), ["product_id"])
+        per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("x"), F.max("x"), F.max("price"))
+        assert max(n_lines for _, n_lines, *_ in per_task.collect()) < 500_000
