@@ -40,17 +40,33 @@ class Recommender:
         self.most_popular = materialized(self._most_popular())
 
     def recommend(self) -> DataFrame:
-        """Each customer's `k` best-scoring new products, or all that remain."""
-        pulled = lookup(self._owned.toDF("user_id", "source"), self._pulls(), ["source"], "inner").drop("source")
-        evidence = union_all([pulled, self.most_popular, self._owned.withColumn("is_owned", F.lit(True))])
+        """Each customer's `k` best-scoring new products, or all that remain.
+
+        Candidates far outnumber customers and products, so what a score needs of either is added before they are
+        paired. A candidate that scores below the bare popularity of all the customer's `most_popular` is not ranked.
+        """
+        buyers = self._popular.select("product_id", "n_buyers")
+        baseline = lookup(self.most_popular, buyers, ["product_id"])
+        bars = baseline.groupBy("user_id").agg(F.min("n_buyers").alias("least_buyers"))
+        users = materialized(lookup(self._sizes, bars, ["user_id"], "inner"))
+        pulls = lookup(self._pulls(), buyers, ["product_id"])
+        sources = lookup(self._owned.toDF("user_id", "source"), users, ["user_id"], "inner")
+        pulled = lookup(sources, pulls, ["source"], "inner").drop("source")
+        owned = self._owned.withColumn("is_owned", F.lit(True))
+        evidence = union_all([pulled, lookup(baseline, users, ["user_id"]), owned])
+        carried = [F.max(name).alias(name) for name in ("n_buyers", "n_products", "least_buyers", "is_owned")]
+        score = F.col("n_buyers") / self._n_users + PULL_WEIGHT * F.col("pull_ppb") / 1e9 / F.col("n_products")
+        # A task seldom meets a candidate twice, so summing ahead of the shuffle would only fill its memory.
         candidates = (
-            evidence.groupBy("user_id", "product_id")
-            .agg(F.zeroifnull(F.sum("pull_ppb")).alias("pull_ppb"), F.count("is_owned").alias("n_owned"))
-            .where(F.col("n_owned") == 0)
+            evidence.repartition("user_id", "product_id")
+            .groupBy("user_id", "product_id")
+            .agg(F.zeroifnull(F.sum("pull_ppb")).alias("pull_ppb"), *carried)
+            .where(F.col("is_owned").isNull())
+            .withColumn("score", score)
         )
-        score = F.col("n_buyers") / self._n_users + PULL_WEIGHT * F.col("pull_ppb") / 1e9 / F.col("n_products")
-        described = lookup(lookup(candidates, self._popular, ["product_id"]), self._sizes, ["user_id"])
-        best = top_k_per(described.withColumn("score", score), ["user_id"], ["score DESC", "product_id"], self._k)
+        if self._min_pull >= 0:
+            candidates = candidates.where(F.col("score") >= F.col("least_buyers") / self._n_users)
+        best = top_k_per(candidates, ["user_id"], ["score DESC", "product_id"], self._k)
         return best.select("user_id", "row_rank", "product_id", "score")
 
     def _most_popular(self) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.records import fingerprint
 from strata.jobs import bronze, silver
+from strata.models.recommendations import Recommender
 from strata.operators.joins import lookup
 from strata.plans.history import fact_differences
 from strata.queries import gold, quality, sales
@@ -170,3 +171,16 @@ def test_the_lines_of_a_best_seller_are_split_long_before_they_fill_a_task(spark
         joined = lookup(lines, spark.range(10).selectExpr("id AS product_id", "id AS price"), ["product_id"])
         per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("x"), F.max("x"), F.max("price"))
         assert max(n_lines for _, n_lines, *_ in per_task.collect()) < 500_000
+
+
+def test_candidates_for_recommendation_are_shuffled_once(spark, settings, usage_of):
+    bundles = spark.range(303).selectExpr("id % 3 AS cart_id", "0L AS user_id", "id DIV 3 AS product_id")
+    singles = spark.range(3, 2003).selectExpr("id AS cart_id", "least(id, 203) user_id", "if(id < 203, 0L, 500L)")
+    n_candidates = 200 * 100
+
+    def offer() -> None:
+        assert rows_of(learned.recommend(), "user_id", "product_id")[1:6] == [(3, n) for n in range(1, 6)]
+
+    with settings(NO_BROADCASTS):
+        learned = Recommender(bundles.union(singles))
+        assert usage_of(offer)["rows_shuffled"] < 3 * n_candidates
