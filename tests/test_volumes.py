@@ -18,6 +18,7 @@ from strata.plans.history import fact_differences
 from strata.queries import gold, quality, sales
 from strata.sources import tables
 from strata.sources.dataset import read_raw
+from strata.sources.raw_zone import RawZone
 from strata.sources.schemas import stored_record_type
 from strata.streaming.layers import start_bronze
 from tests.builders import cart, frame, landed, product, rows_of, user, week
@@ -184,3 +185,21 @@ def test_candidates_for_recommendation_are_shuffled_once(spark, settings, usage_
     with settings(NO_BROADCASTS):
         learned = Recommender(bundles.union(singles))
         assert usage_of(offer)["rows_shuffled"] < 3 * n_candidates
+
+
+def test_a_load_that_died_between_rounds_reads_only_the_rest(spark, warehouse, zone, monkeypatch):
+    monkeypatch.setattr(bronze, "FILES_PER_ROUND", 2)
+    zone.put(frame(spark, "landing_objects", long_named_users(range(3))))
+    sizes, read_listed = [], RawZone.read_listed
+
+    def read_or_die(self, listed, n_files, n_bytes):
+        sizes.append(n_files)
+        if len(sizes) == 2:
+            raise ConnectionError
+        return read_listed(self, listed, n_files, n_bytes)
+
+    monkeypatch.setattr(RawZone, "read_listed", read_or_die)
+    with pytest.raises(ConnectionError):
+        bronze.ingest(warehouse, zone, "users")
+    assert bronze.ingest(warehouse, zone, "users") == bronze.LoadReport(1, 1, 0, 3)
+    assert sizes == [2, 1, 1]
