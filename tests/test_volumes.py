@@ -203,3 +203,9 @@ def test_a_load_that_died_between_rounds_reads_only_the_rest(spark, warehouse, z
         bronze.ingest(warehouse, zone, "users")
     assert bronze.ingest(warehouse, zone, "users") == bronze.LoadReport(1, 1, 0, 3)
     assert sizes == [2, 1, 1]
+
+
+def test_a_load_without_a_schema_keeps_the_names_of_its_files_in_the_tasks(spark, warehouse, zone, usage_of):
+    zone.put(frame(spark, "landing_objects", long_named_users(range(1500))))
+    assert usage_of(lambda: bronze.ingest_open(warehouse, zone))["returned"] < 1500 * 600
+    assert warehouse.count(tables.open_records("users")) == 1500
