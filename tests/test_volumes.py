@@ -209,3 +209,13 @@ def test_a_load_without_a_schema_keeps_the_names_of_its_files_in_the_tasks(spark
     zone.put(frame(spark, "landing_objects", long_named_users(range(1500))))
     assert usage_of(lambda: bronze.ingest_open(warehouse, zone))["returned"] < 1500 * 600
     assert warehouse.count(tables.open_records("users")) == 1500
+
+
+def test_replaced_files_are_found_and_read_in_the_tasks(spark, warehouse, zone, usage_of):
+    files = long_named_users(range(1500))
+    zone.put(frame(spark, "landing_objects", files))
+    bronze.ingest(warehouse, zone, "users")
+    corrected = [{**file, "body": file["body"].replace("}", ', "username": "new"}')} for file in files]
+    zone.put(frame(spark, "landing_objects", corrected))
+    assert usage_of(lambda: bronze.ingest(warehouse, zone, "users"))["returned"] < 1500 * 600
+    assert warehouse.count(tables.BRONZE["users"]) == 3000
