@@ -219,3 +219,11 @@ def test_replaced_files_are_found_and_read_in_the_tasks(spark, warehouse, zone,
     zone.put(frame(spark, "landing_objects", corrected))
     assert usage_of(lambda: bronze.ingest(warehouse, zone, "users"))["returned"] < 1500 * 600
     assert warehouse.count(tables.BRONZE["users"]) == 3000
+
+
+def test_a_large_fact_is_written_where_it_was_joined(spark, tmp_path, usage_of, monkeypatch):
+    monkeypatch.setattr(LARGE_LOAD, 0, raising=False)
+    products = [product(n, title=noise(n, 1000)) for n in range(100)]
+    carts = [cart(n, [(item, 1) for item in range(100)]) for n in range(50)]
+    folder = source_folder(spark, tmp_path, products=products, users=[user(1)], carts=carts)
+    assert usage_of(lambda: gold.gold_build_all(spark, folder))["rows_shuffled"] < 50 * 100
