@@ -175,16 +175,16 @@ def test_the_lines_of_a_best_seller_are_split_long_before_they_fill_a_task(spark
 
 
 def test_candidates_for_recommendation_are_shuffled_once(spark, settings, usage_of):
-    bundles = spark.range(303).selectExpr("id % 3 AS cart_id", "0L AS user_id", "id DIV 3 AS product_id")
-    singles = spark.range(3, 2003).selectExpr("id AS cart_id", "least(id, 203) user_id", "if(id < 203, 0L, 500L)")
-    n_candidates = 200 * 100
+    bundles = spark.range(30 * 41).selectExpr("id % 30 AS cart_id", "0L AS user_id", "id DIV 30 AS product_id")
+    singles = spark.range(30, 6030).selectExpr("id AS cart_id", "least(id, 2030) user_id", "if(id < 2030, 0L, 500L)")
+    n_candidates = 2000 * 40
 
     def offer() -> None:
-        assert rows_of(learned.recommend(), "user_id", "product_id")[1:6] == [(3, n) for n in range(1, 6)]
+        assert rows_of(learned.recommend(), "user_id", "product_id")[1:-1] == [(n, 1) for n in range(30, 2030)]
 
     with settings(NO_BROADCASTS):
-        learned = Recommender(bundles.union(singles))
-        assert usage_of(offer)["rows_shuffled"] < 3 * n_candidates
+        learned = Recommender(bundles.union(singles), k=1)
+        assert usage_of(offer)["rows_shuffled"] < 2 * n_candidates
 
 
 def test_a_load_that_died_between_rounds_reads_only_the_rest(spark, warehouse, zone, monkeypatch):
