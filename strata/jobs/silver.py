@@ -19,7 +19,7 @@ from strata.session import run_concurrently
 from strata.sources import tables
 from strata.sources.merges import insert_missing, upsert
 from strata.sources.tables import Table
-from strata.sources.warehouse import Warehouse, partitions_of
+from strata.sources.warehouse import Warehouse, is_large, partitions_of
 
 DOMAIN_TABLES = {"products": (tables.PRODUCTS,), "users": (tables.USERS,), "carts": (tables.CART_ITEMS, tables.CARTS)}
 # The table that holds each domain's winning versions, and what makes its rows from raw records.
@@ -51,14 +51,16 @@ def upsert_records(
     """Clean any of a domain's raw records and merge them into its Silver tables.
 
     Only snapshots in which a record wins are rewritten. A caller that knows the records' `snapshots` can save a pass,
-    and one that knows which of them are `uncontested` can save their shuffle.
+    and one that knows which of them are `uncontested` can save their shuffle. A large first load shuffles little more
+    than the records that have a rival.
     """
     table, clean = _VERSIONS[domain]
     if not _is_built(warehouse, domain):
         snapshots = None
     elif snapshots is None:
         snapshots = partitions_of(table, silver.valid_records(records, domain))
-    rows = clean(records, uncontested=uncontested).withColumn("processed_at", F.current_timestamp())
+    sieve = snapshots is None and is_large(records)
+    rows = clean(records, uncontested=uncontested, sieve=sieve).withColumn("processed_at", F.current_timestamp())
     upsert(warehouse, table, rows, silver.version_columns(records), snapshots)
     if domain == "carts":
         _unnest_carts(warehouse, snapshots)

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from strata.operators.joins import lookup
 from strata.scratch import materialized, materialized_count
 
+# The size, in 64-bit words, of the Bloom filter that marks repeated keys. It tells some ten million of them apart.
+SIEVE_WORDS = 1 << 20
+
 
 def top_k_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
     """The first `k` rows of each key in the given order, numbered from 1 in `row_rank`."""
@@ -69,6 +72,22 @@ def latest_per(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
     return top_k_per(rows, keys, [f"{name} DESC" for name in columns], 1).drop("row_rank")
 
 
+def sieved_latest_per(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """`latest_per` for wide rows that are cheap to read again. Those that are alone in their key are not shuffled.
+
+    The keys are counted first, and those that repeat are marked in a Bloom filter of fixed size. Only the rows that it
+    matches are ranked. A row that matches by chance is ranked against itself, so a full filter changes no result.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod(shiftright({digest}, 18), {SIEVE_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (0, 6, 12)))
+    repeated = rows.groupBy(*keys).agg(F.count("*").alias("_n_rows")).where("_n_rows > 1")
+    sieve = F.broadcast(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    ranked = latest_per(rows.join(sieve, is_marked, "left_semi"), keys, columns)
+    return ranked.unionByName(rows.join(sieve, is_marked, "left_anti"))
+
+
 def leaders_per(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """All rows of each key that tie for first place in the given order."""
     return rows.selectExpr("*", f"rank() OVER {_window(keys, [order])} AS _rank").where("_rank = 1").drop("_rank")

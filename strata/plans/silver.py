@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions.arrays import sum_by_key
 from strata.functions.dates import leading_day, month_of
 from strata.functions.text import capitalised, decimal_or_null, matches_whole
-from strata.operators.ranking import latest_per
+from strata.operators.ranking import latest_per, sieved_latest_per
 
 # What a record must satisfy to reach Silver, by the reason that is given when it does not.
 RECORD_RULES = {
@@ -73,22 +73,24 @@ def uncontested_snapshots(raw: DataFrame, domain: str) -> list[date]:
     return [day for day, n_records, n_entities in counts.collect() if n_records == n_entities]
 
 
-def winning_records(raw: DataFrame, domain: str, uncontested: Collection[date] = ()) -> DataFrame:
+def winning_records(raw: DataFrame, domain: str, uncontested: Collection[date] = (), sieve: bool = False) -> DataFrame:
     """The valid record that wins for each entity and snapshot, as it was delivered.
 
-    The records of any `uncontested_snapshots` that the caller names all win, and are not shuffled.
+    The records of any `uncontested_snapshots` that the caller names all win, and are not shuffled. With `sieve`, the
+    same goes for most other records that have no rival, at the price of a pass over the ids and a second one over all.
     """
     valid, key = valid_records(raw, domain), ["id", "snapshot_date"]
+    latest = sieved_latest_per if sieve else latest_per
     if not uncontested:
-        return latest_per(valid, key, version_columns(raw))
+        return latest(valid, key, version_columns(raw))
     is_alone = F.col("snapshot_date").isin(list(uncontested)).eqNullSafe(True)
-    return latest_per(valid.where(~is_alone), key, version_columns(raw)).unionByName(valid.where(is_alone))
+    return latest(valid.where(~is_alone), key, version_columns(raw)).unionByName(valid.where(is_alone))
 
 
-def products(raw: DataFrame, uncontested: Collection[date] = ()) -> DataFrame:
+def products(raw: DataFrame, uncontested: Collection[date] = (), sieve: bool = False) -> DataFrame:
     """One row per product and snapshot, with a price band."""
     bands = " ".join(f"WHEN price < {limit} THEN '{band}'" for limit, band in PRICE_BANDS.items())
-    return winning_records(raw, "products", uncontested).selectExpr(
+    return winning_records(raw, "products", uncontested, sieve).selectExpr(
         "id AS product_id",
         "snapshot_date",
         "trim(title) AS title",
@@ -103,9 +105,9 @@ def products(raw: DataFrame, uncontested: Collection[date] = ()) -> DataFrame:
     )
 
 
-def users(raw: DataFrame, uncontested: Collection[date] = ()) -> DataFrame:
+def users(raw: DataFrame, uncontested: Collection[date] = (), sieve: bool = False) -> DataFrame:
     """One row per user and snapshot, with a region. Invalid e-mail addresses are flagged, not refused."""
-    return _clean_users(winning_records(raw, "users", uncontested), version_columns(raw))
+    return _clean_users(winning_records(raw, "users", uncontested, sieve), version_columns(raw))
 
 
 def current_users(raw: DataFrame) -> DataFrame:
@@ -114,14 +116,16 @@ def current_users(raw: DataFrame) -> DataFrame:
     return _clean_users(latest_per(valid_records(raw, "users"), ["id"], ["snapshot_date", *version]), version)
 
 
-def cart_versions(raw: DataFrame, carried: Sequence[str] = (), uncontested: Collection[date] = ()) -> DataFrame:
+def cart_versions(
+    raw: DataFrame, carried: Sequence[str] = (), uncontested: Collection[date] = (), sieve: bool = False
+) -> DataFrame:
     """The winning version of each cart and snapshot, with one of its nested `lines` per product.
 
     Invalid entries are dropped, and a product listed twice is summed. A cart left without lines stays,
     because it still outranks its older versions.
     """
     entries = f"filter(coalesce(products, array()), entry -> {all_of(ENTRY_RULES)})"
-    carts = winning_records(raw, "carts", uncontested).selectExpr(
+    carts = winning_records(raw, "carts", uncontested, sieve).selectExpr(
         "id AS cart_id",
         "snapshot_date",
         "userid AS user_id",

@@ -242,6 +242,11 @@ def partitions_of(table: Table, rows: DataFrame) -> list[str]:
     return [value for (value,) in values.collect()]
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether the rows are worked out from more than `LARGE_LOAD_BYTES` of files."""
+    return files.hold_more_than(rows.sparkSession, rows.inputFiles(), LARGE_LOAD_BYTES)
+
+
 def _arranged(table: Table, rows: DataFrame, compact: bool = False) -> tuple[DataFrame, Observation]:
     """The rows gathered into few files per partition, and what writing them will observe.
 
@@ -250,7 +255,7 @@ def _arranged(table: Table, rows: DataFrame, compact: bool = False) -> tuple[Dat
     """
     gather = table.partition_by and table.rebalance
     if gather and table.bulky and not compact:
-        gather = not files.hold_more_than(rows.sparkSession, rows.inputFiles(), LARGE_LOAD_BYTES)
+        gather = not is_large(rows)
     gathered = rows.hint("rebalance", table.partition_by) if gather else rows
     partitions = f"cast(collect_set({table.partition_by or 'NULL'}) AS array<string>) AS partitions"
     written = Observation()

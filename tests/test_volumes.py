@@ -15,12 +15,15 @@ from strata.jobs import bronze, silver
 from strata.models.recommendations import Recommender
 from strata.operators.joins import lookup
 from strata.plans.history import fact_differences
+from strata.plans.layers import Layers
 from strata.queries import gold, quality, sales
+from strata.queries.common import silver_warehouse
 from strata.sources import tables
 from strata.sources.dataset import read_raw
 from strata.sources.raw_zone import RawZone
 from strata.sources.schemas import stored_record_type
 from strata.streaming.layers import start_bronze
+from tests import odd_shop
 from tests.builders import cart, frame, landed, product, rows_of, user, week
 
 LARGE_LOAD = "strata.sources.warehouse.LARGE_LOAD_BYTES"
@@ -227,3 +230,22 @@ def test_a_large_fact_is_written_where_it_was_joined(spark, tmp_path, usage_of,
     carts = [cart(n, [(item, 1) for item in range(100)]) for n in range(50)]
     folder = source_folder(spark, tmp_path, products=products, users=[user(1)], carts=carts)
     assert usage_of(lambda: gold.gold_build_all(spark, folder))["rows_shuffled"] < 50 * 100
+
+
+def test_storing_all_layers_shuffles_only_the_records_that_have_a_rival(spark, tmp_path, usage_of, monkeypatch):
+    monkeypatch.setattr(LARGE_LOAD, 0)
+    products = [product(n % 95, description=noise(n, 10_000)) for n in range(100)]
+    folder = source_folder(spark, tmp_path, products=products, users=[user(1)], carts=[cart(1, [(1, 1)])])
+    assert usage_of(lambda: quality.smoke_check_tables(spark, folder))["shuffled"] < 300_000
+
+
+@pytest.mark.parametrize("n_words", [1, 1 << 20])
+def test_a_large_load_has_the_same_winners_however_full_its_sieve_is(spark, tmp_path, monkeypatch, n_words):
+    monkeypatch.setattr(LARGE_LOAD, 0)
+    monkeypatch.setattr("strata.operators.ranking.SIEVE_WORDS", n_words)
+    odd_shop.write(spark, str(tmp_path))
+    layers = Layers(read_raw(spark, str(tmp_path)))
+    loaded = silver_warehouse(spark, layers.raw)
+    for table in (tables.PRODUCTS, tables.USERS, tables.CART_VERSIONS):
+        stored, expected = loaded.read(table).drop("processed_at"), getattr(layers, table.name)
+        assert sorted(map(repr, stored.collect())) == sorted(map(repr, expected.collect()))
