@@ -16,15 +16,21 @@ from strata.sources import tables
 from strata.sources.dataset import read_raw
 from strata.sources.warehouse import Warehouse
 
+# Entries and lines are counted per product first, so that only those counts are shuffled to find their category.
 CATEGORY_SCORECARD_SQL = """
     WITH delivered AS (
-        SELECT category, count(*) AS n_entries_delivered
-        FROM (SELECT explode(products) AS entry FROM {bronze.carts_raw})
-        LEFT JOIN {gold.dim_products} ON entry.productid = product_id
+        SELECT category, sum(n_entries) AS n_entries_delivered
+        FROM (
+            SELECT entry.productid AS product_id, count(*) AS n_entries
+            FROM (SELECT explode(products) AS entry FROM {bronze.carts_raw})
+            GROUP BY entry.productid
+        )
+        LEFT JOIN {gold.dim_products} USING (product_id)
         GROUP BY category
     ), kept AS (
-        SELECT category, count(*) AS n_lines_kept
-        FROM {silver.cart_items} LEFT JOIN {gold.dim_products} USING (product_id)
+        SELECT category, sum(n_lines) AS n_lines_kept
+        FROM (SELECT product_id, count(*) AS n_lines FROM {silver.cart_items} GROUP BY product_id)
+        LEFT JOIN {gold.dim_products} USING (product_id)
         GROUP BY category
     ), sold AS (
         SELECT category, sum(units_sold) AS units_sold, max(revenue) AS best_month_revenue

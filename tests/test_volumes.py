@@ -249,3 +249,15 @@ def test_a_large_load_has_the_same_winners_however_full_its_sieve_is(spark, tmp_
     for table in (tables.PRODUCTS, tables.USERS, tables.CART_VERSIONS):
         stored, expected = loaded.read(table).drop("processed_at"), getattr(layers, table.name)
         assert sorted(map(repr, stored.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_the_scorecard_shuffles_counts_instead_of_cart_entries(spark, tmp_path, settings, usage_of):
+    carts = [cart(n, [(item, 1) for item in range(20)]) for n in range(100)]
+    folder = source_folder(spark, tmp_path, products=[product(n) for n in range(20)], users=[user(1)], carts=carts)
+
+    def report() -> None:
+        assert rows_of(scorecard) == [("tools", 2000, 2000, 2000, 20_000.0)]
+
+    with settings(NO_BROADCASTS):
+        scorecard = gold.adhoc_sql_over_layers(spark, folder)
+        assert usage_of(report)["rows_shuffled"] < 500
