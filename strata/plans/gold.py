@@ -114,7 +114,7 @@ def mispriced_months(fact: DataFrame, prices: DataFrame) -> DataFrame:
     """The `snapshot_month` of stored lines that the `price_list` now gives another title, category or price."""
     sold = fact.select("snapshot_month", "snapshot_date", "product_id", *_SOLD_AS.values()).distinct()
     differs = " OR ".join(f"{_at_snapshot(name)} IS DISTINCT FROM {alias}" for name, alias in _SOLD_AS.items())
-    return lookup(sold, prices, ["product_id"]).where(differs).select("snapshot_month")
+    return lookup(sold, prices.hint("merge"), ["product_id"]).where(differs).select("snapshot_month")
 
 
 def misplaced_months(fact: DataFrame, user_dimension: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def misplaced_months(fact: DataFrame, user_dimension: DataFrame) -> DataFrame:
     bought = fact.select("snapshot_month", "user_id", "us_region", "city").distinct()
     places = user_dimension.selectExpr("user_id", "us_region AS region_now", "city AS city_now")
     differs = "us_region IS DISTINCT FROM region_now OR city IS DISTINCT FROM city_now"
-    return lookup(bought, places, ["user_id"]).where(differs).select("snapshot_month")
+    return lookup(bought, places.hint("merge"), ["user_id"]).where(differs).select("snapshot_month")
 
 
 def sales_by(lines: DataFrame, keys: Sequence[str], subtotals: bool = False, **other_sums: Column) -> DataFrame:

@@ -5,6 +5,7 @@ Incoming rows must be unique on the table's key, and a key never changes partiti
 `partitions` the rows fall in can name them and save a pass.
 
 Stored keys are never broadcast: they grow with the table, and fingerprints are far larger than Spark estimates.
+Nor are the keys that replace them, which grow with the load.
 """
 
 from __future__ import annotations
@@ -74,5 +75,5 @@ def upsert(
             winning, observed = materialized_with(winning, changed=F.collect_set(table.partition_by))
             if observed["changed"]:
                 stored = warehouse.read(table, observed["changed"])
-                kept = lookup(stored, winning.select(*table.key), table.key, "left_anti")
+                kept = lookup(stored, winning.select(*table.key).hint("merge"), table.key, "left_anti")
                 warehouse.overwrite_partitions(table, kept.unionByName(winning, allowMissingColumns=True))

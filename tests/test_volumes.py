@@ -14,12 +14,14 @@ from strata.functions.records import fingerprint
 from strata.jobs import bronze, silver
 from strata.models.recommendations import Recommender
 from strata.operators.joins import lookup
+from strata.plans import gold as gold_plans
 from strata.plans.history import fact_differences
 from strata.plans.layers import Layers
 from strata.queries import gold, quality, sales
 from strata.queries.common import silver_warehouse
 from strata.sources import tables
 from strata.sources.dataset import read_raw
+from strata.sources.merges import upsert
 from strata.sources.raw_zone import RawZone
 from strata.sources.schemas import stored_record_type
 from strata.streaming.layers import start_bronze
@@ -261,3 +263,26 @@ def test_the_scorecard_shuffles_counts_instead_of_cart_entries(spark, tmp_path,
     with settings(NO_BROADCASTS):
         scorecard = gold.adhoc_sql_over_layers(spark, folder)
         assert usage_of(report)["rows_shuffled"] < 500
+
+
+def test_an_upsert_keeps_the_keys_of_its_winners_in_the_tasks(spark, warehouse, usage_of):
+    def load(n_rows: int, version: int) -> None:
+        columns = ["xxhash64(id) AS user_id", f"DATE '{week(0)}' AS snapshot_date", f"{version} AS version"]
+        upsert(warehouse, tables.USERS, spark.range(n_rows).selectExpr(*columns), ["version"], [week(0)])
+
+    load(10, 1)
+    assert usage_of(lambda: load(100_000, 2))["returned"] < 100_000 * 4
+    assert rows_of(warehouse.read(tables.USERS).groupBy("version").count()) == [(2, 100_000)]
+
+
+def test_stale_months_are_found_without_collecting_prices_or_places(spark, usage_of):
+    shared = [f"DATE '{week(0)}' AS snapshot_date", "'x' AS category", "'East' AS us_region"]
+    rows = spark.range(10_000).selectExpr("id", "id AS product_id", "id AS user_id", "sha2(hex(id), 0) city", *shared)
+    prices = gold_plans.price_list(rows.selectExpr("*", "city AS title", "1D AS price"))
+    fact = rows.selectExpr("*", "string(id % 2) AS snapshot_month", "city AS product_title", "1D + id % 2 unit_price")
+
+    def look() -> None:
+        assert rows_of(gold_plans.mispriced_months(fact, prices).distinct()) == [("1",)]
+        assert rows_of(gold_plans.misplaced_months(fact, rows)) == []
+
+    assert usage_of(look)["returned"] < 10_000 * 32
