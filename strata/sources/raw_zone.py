@@ -157,7 +157,8 @@ class RawZone:
     def read_listed(self, listed: DataFrame, n_files: int, n_bytes: int, missing_ok: bool = False) -> DataFrame:
         """Like `read`, for some rows of the `listing`. Their number and total size only decide how many tasks read.
 
-        The names never leave the executors. A task gets neighbouring paths, and so files of few snapshots.
+        A task gets files of few snapshots. Spark collects a sample of whatever it cuts into ranges, so those are
+        ranges of hashes, and the names never leave the executors.
         A file that has gone since it was listed is an error, unless `missing_ok`.
         """
         file_system, root = self._arrow_location()
@@ -183,7 +184,8 @@ class RawZone:
         work = n_bytes + n_files * _OPEN_BYTES
         n_tasks = max(work // _TASK_BYTES + 1, min(work // _BATCH_BYTES, self.spark.sparkContext.defaultParallelism))
         visible = listed.where(~F.col("path").rlike(_HIDDEN_FILE) | (F.col("n_bytes") == 0))
-        shared_out = visible.select("object_key", "path").repartitionByRange(n_tasks, "path")
+        place = F.hash(F.substring_index("path", "/", _SNAPSHOT_DEPTH)), F.hash("path")
+        shared_out = visible.select("object_key", "path").repartitionByRange(n_tasks, *place)
         bodies = shared_out.sortWithinPartitions("path").mapInArrow(read_files, from_arrow_schema(_BODIES))
         return bodies.withColumn("body", F.col("body").cast("string"))
 

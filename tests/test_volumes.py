@@ -286,3 +286,13 @@ def test_stale_months_are_found_without_collecting_prices_or_places(spark, usage
         assert rows_of(gold_plans.misplaced_months(fact, rows)) == []
 
     assert usage_of(look)["returned"] < 10_000 * 32
+
+
+def test_files_are_shared_out_without_sampling_their_names(spark, zone, usage_of):
+    zone.put(frame(spark, "landing_objects", long_named_users(range(600))))
+
+    def read() -> None:
+        bodies = zone.read_listed(zone.listing(), n_files=600, n_bytes=6000)
+        assert rows_of(bodies.selectExpr("count(*)", "sum(int(get_json_object(body, '$.id')))")) == [(600, 179_700)]
+
+    assert usage_of(read)["returned"] < 600 * 200
