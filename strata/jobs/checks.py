@@ -102,16 +102,20 @@ def snapshot_totals(warehouse: Warehouse, undated: date) -> DataFrame:
 
 
 def price_corrections(warehouse: Warehouse, earlier_products: DataFrame) -> DataFrame:
-    """Each Silver product's price beside that in an earlier copy of the table, with its source, versions and sales."""
+    """Each Silver product's price beside that in an earlier copy of the table, with its source, versions and sales.
+
+    Every side has a row per product and snapshot, so none is broadcast.
+    """
     key = list(tables.PRODUCTS.key)
     delivered = warehouse.read(tables.BRONZE["products"]).withColumnRenamed("id", "product_id")
+    batches = delivered.select("record_hash", "snapshot_date", "batch_id")
     sold = warehouse.read(tables.FACT).groupBy(key).agg(money.total("line_revenue").alias("revenue"))
     return (
         warehouse.read(tables.PRODUCTS)
-        .join(delivered.select("record_hash", "snapshot_date", "batch_id"), ["record_hash", "snapshot_date"])
-        .join(delivered.groupBy(key).agg(F.count("*").alias("n_versions")), key)
-        .join(earlier_products.selectExpr(*key, "price AS previous_price"), key, "left")
-        .join(sold, key, "left")
+        .join(batches.hint("merge"), ["record_hash", "snapshot_date"])
+        .join(delivered.groupBy(key).agg(F.count("*").alias("n_versions")).hint("merge"), key)
+        .join(earlier_products.selectExpr(*key, "price AS previous_price").hint("merge"), key, "left")
+        .join(sold.hint("merge"), key, "left")
         .select(*key, "source_file", "batch_id", "previous_price", "price", "n_versions", "revenue")
         .fillna({"revenue": 0})
     )

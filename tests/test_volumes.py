@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.records import fingerprint
-from strata.jobs import bronze, silver
+from strata.jobs import bronze, checks, silver
 from strata.models.recommendations import Recommender
 from strata.operators.joins import lookup
 from strata.plans import gold as gold_plans
@@ -296,3 +296,18 @@ def test_files_are_shared_out_without_sampling_their_names(spark, zone, usage_of
         assert rows_of(bodies.selectExpr("count(*)", "sum(int(get_json_object(body, '$.id')))")) == [(600, 179_700)]
 
     assert usage_of(read)["returned"] < 600 * 200
+
+
+def test_corrected_prices_are_matched_in_the_tasks(spark, warehouse, usage_of):
+    lineage = ["sha2(hex(id), 0) AS record_hash", "'page.json' AS source_file", "'second' AS batch_id"]
+    rows = spark.range(20_000).selectExpr("id AS product_id", f"DATE '{week(0)}' snapshot_date", "2D price", *lineage)
+    warehouse.replace(tables.BRONZE["products"], rows.withColumnRenamed("product_id", "id"))
+    warehouse.replace(tables.PRODUCTS, rows.drop("batch_id"))
+    warehouse.replace(tables.FACT, rows.selectExpr(*tables.PRODUCTS.key, "'2026-01' snapshot_month", "4D line_revenue"))
+
+    def report() -> None:
+        corrections = checks.price_corrections(warehouse, rows.withColumn("price", F.lit(1.0)))
+        kinds = corrections.groupBy("batch_id", "previous_price", "price", "n_versions", "revenue").count()
+        assert rows_of(kinds) == [("second", 1.0, 2.0, 1, 4.0, 20_000)]
+
+    assert usage_of(report)["returned"] < 20_000 * 16
