@@ -18,7 +18,7 @@ from strata.scratch import materialized, scratch_scope
 from strata.session import run_concurrently
 from strata.sources import tables
 from strata.sources.tables import Table
-from strata.sources.warehouse import Warehouse, partitions_of
+from strata.sources.warehouse import Warehouse, is_large, partitions_of
 
 _SALES = {tables.CATEGORY_SALES: gold.sales_by_category_month, tables.REGION_SALES: gold.sales_by_region_month}
 _REVENUE_COLUMNS = {tables.FACT: "line_revenue", tables.CATEGORY_SALES: "revenue", tables.REGION_SALES: "revenue"}
@@ -53,7 +53,6 @@ def catch_up(warehouse: Warehouse) -> None:
 
 def rebuild(warehouse: Warehouse) -> dict[str, int]:
     """Replace all six Gold tables and return their row counts. Each keeps its old rows until the new are complete."""
-    products = warehouse.read(tables.PRODUCTS)
     counts = {}
 
     def build(table: Table, rows: DataFrame) -> None:
@@ -63,16 +62,20 @@ def rebuild(warehouse: Warehouse) -> dict[str, int]:
         with changed_partitions(warehouse, tables.FACT, table):
             build(table, _SALES[table](warehouse.read(tables.FACT)))
 
-    def build_sales() -> None:
+    def build_sales(products: DataFrame) -> None:
         build(tables.DIM_USERS, gold.dim_users(warehouse.read(tables.USERS)))
-        build(tables.FACT, _fact_of(warehouse, warehouse.read(tables.CART_ITEMS)))
+        build(tables.FACT, _fact_of(warehouse, warehouse.read(tables.CART_ITEMS), products))
         run_concurrently(warehouse.spark, [partial(build_from_fact, table) for table in _SALES])
 
-    with _silver_changes(warehouse):
+    with _silver_changes(warehouse), scratch_scope(warehouse.spark):
+        products = warehouse.read(tables.PRODUCTS)
+        if is_large(products):
+            # Stored by snapshot, they would be shuffled whole for each of the three tables that group them by product.
+            products = materialized(gold.by_product(products))
         run_concurrently(
             warehouse.spark,
             [
-                build_sales,
+                partial(build_sales, products),
                 lambda: build(tables.DIM_PRODUCTS, gold.dim_products(products)),
                 lambda: build(tables.PRICE_HISTORY, gold.product_price_history(products)),
             ],
@@ -84,7 +87,7 @@ def refresh_months(warehouse: Warehouse, months: Collection[str]) -> dict[str, i
     """Write some months of the fact and of both sales tables anew, and return the rows written to each."""
     if not all(map(warehouse.exists, tables.GOLD)):
         return rebuild(warehouse)
-    fact = _fact_of(warehouse, items_of_months(warehouse, months))
+    fact = _fact_of(warehouse, items_of_months(warehouse, months), warehouse.read(tables.PRODUCTS))
     counts = {str(tables.FACT): warehouse.overwrite_partitions(tables.FACT, fact, months) if months else 0}
     return counts | {str(table): _follow_fact(warehouse, table) for table in _SALES}
 
@@ -149,6 +152,5 @@ def _update(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
             warehouse.overwrite_partitions(table, rows.where(F.col(table.partition_by).isin(months)), months)
 
 
-def _fact_of(warehouse: Warehouse, items: DataFrame) -> DataFrame:
-    prices = gold.price_list(warehouse.read(tables.PRODUCTS))
-    return gold.fact_cart_items(items, prices, warehouse.read(tables.DIM_USERS))
+def _fact_of(warehouse: Warehouse, items: DataFrame, products: DataFrame) -> DataFrame:
+    return gold.fact_cart_items(items, gold.price_list(products), warehouse.read(tables.DIM_USERS))

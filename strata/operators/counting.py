@@ -1,7 +1,6 @@
 """Exact distinct counts of several integer id columns at once, together with some sums.
 
-Spark's own plan copies each row once per count and once more for the sums, and keeps a row per id.
-Here the sums need no copy, and an id is one bit of a 64-bit word. Ids that were handed out in sequence
+Spark's own plan keeps a row per id. Here an id is one bit of a 64-bit word. Ids that were handed out in sequence
 share their words, which leaves up to 64 times fewer rows to shuffle. A hot group's words spread over all tasks.
 """
 
@@ -41,16 +40,21 @@ def distinct_counts_cube(
 
 
 def _words(rows: DataFrame, keys: Sequence[str], ids: Mapping[str, str], sums: Mapping[str, Column]) -> DataFrame:
-    """Per key, id column (`_which`) and run of 64 ids (`_word`), the `_bits` of the ids that occur, and their sums."""
+    """Per key, id column (`_which`) and run of 64 ids (`_word`), the `_bits` of the ids that occur.
+
+    A key's sums have one row of their own. On every word, they would be the larger part of the shuffle.
+    """
+    slots = F.array(*ids.values(), F.lit(None)).alias("_ids")
+    totals = [F.expr(f"sum(if(_which = {len(ids)}, {name}, NULL)) AS {name}") for name in sums]
     return (
-        rows.select(*keys, *[value.alias(name) for name, value in sums.items()], F.array(*ids.values()).alias("_ids"))
+        rows.select(*keys, *[value.alias(name) for name, value in sums.items()], slots)
         .selectExpr(*keys, *sums, "posexplode(_ids) AS (_which, _id)")
         .groupBy(*keys, "_which", F.shiftright("_id", 6).alias("_word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(_id & 63))) AS _bits"), *[F.sum(name).alias(name) for name in sums])
+        .agg(F.expr("bit_or(shiftleft(1L, int(_id & 63))) AS _bits"), *totals)
     )
 
 
 def _counted(words: DataFrame, keys: Sequence[str], ids: Mapping[str, str], sums: Mapping[str, Column]) -> DataFrame:
     counts = [f"zeroifnull(sum(if(_which = {at}, bit_count(_bits), 0))) AS {name}" for at, name in enumerate(ids)]
-    totals = [f"sum(if(_which = 0, {name}, NULL)) AS {name}" for name in sums]
+    totals = [f"sum({name}) AS {name}" for name in sums]
     return words.groupBy(*keys).agg(*map(F.expr, counts + totals))

@@ -49,6 +49,12 @@ _PRODUCT_ATTRIBUTES = ("title", "category", "price", "price_band", "rating_rate"
 _SOLD_AS = {"title": "product_title", "category": "category", "price": "unit_price"}
 
 
+def by_product(products: DataFrame) -> DataFrame:
+    """What Gold reads of the Silver products, with all snapshots of a product side by side."""
+    narrow = products.select("product_id", "snapshot_date", *_PRODUCT_ATTRIBUTES)
+    return narrow.repartition("product_id").sortWithinPartitions("product_id", "snapshot_date")
+
+
 def dim_products(products: DataFrame) -> DataFrame:
     """Each product's newest state, when it was seen, and its mean price and rating over all snapshots."""
     return products.groupBy("product_id").agg(

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from strata.functions.records import fingerprint
 from strata.jobs import bronze, checks, silver
+from strata.jobs.gold import rebuild
 from strata.models.recommendations import Recommender
+from strata.operators.counting import distinct_counts
 from strata.operators.joins import lookup
 from strata.plans import gold as gold_plans
 from strata.plans.history import fact_differences
@@ -311,3 +313,27 @@ def test_corrected_prices_are_matched_in_the_tasks(spark, warehouse, usage_of):
         assert rows_of(kinds) == [("second", 1.0, 2.0, 1, 4.0, 20_000)]
 
     assert usage_of(report)["returned"] < 20_000 * 16
+
+
+def test_a_large_rebuild_shuffles_the_product_snapshots_once(spark, tmp_path, settings, usage_of, monkeypatch):
+    monkeypatch.setattr(LARGE_LOAD, 0)
+    titled = [product(n, title=noise(n, 2000)) for n in range(50)]
+    products = [{**record, "snapshot_date": week(day)} for day in range(10) for record in titled]
+    folder = source_folder(spark, tmp_path, products=products, users=[user(1)], carts=[cart(1, [(1, 1)])])
+    loaded = silver_warehouse(spark, read_raw(spark, folder))
+    # As in a large table, a task reads only one snapshot.
+    with settings({"spark.sql.files.maxPartitionBytes": "512k"}):
+        assert usage_of(lambda: rebuild(loaded))["shuffled"] < 1_600_000
+    assert rows_of(loaded.read(tables.DIM_PRODUCTS), "product_id", "title") == [(n, noise(n, 2000)) for n in range(50)]
+    assert rows_of(loaded.read(tables.FACT), "product_title", "line_revenue") == [(noise(1, 2000), 10.0)]
+
+
+def test_sums_do_not_travel_with_the_ids_that_are_counted(spark, usage_of):
+    rows = spark.range(20_000).selectExpr("id % 2 AS half", "id * 64 AS cart_id")
+    sums = {f"sum_{n}": F.hash("cart_id", F.lit(n)) for n in range(8)}
+    expected = rows_of(rows.groupBy("half").agg(F.count("*"), *[F.sum(sums[name]).alias(name) for name in sums]))
+
+    def count() -> None:
+        assert rows_of(distinct_counts(rows, ["half"], {"n_carts": "cart_id"}, sums)) == expected
+
+    assert usage_of(count)["shuffled"] < 20_000 * 20
