@@ -60,7 +60,7 @@ def rebuild(warehouse: Warehouse) -> dict[str, int]:
 
     def build_from_fact(table: Table) -> None:
         with changed_partitions(warehouse, tables.FACT, table):
-            build(table, _SALES[table](warehouse.read(tables.FACT)))
+            build(table, _SALES[table](warehouse.read(tables.FACT), stored=True))
 
     def build_sales(products: DataFrame) -> None:
         build(tables.DIM_USERS, gold.dim_users(warehouse.read(tables.USERS)))
@@ -135,7 +135,7 @@ def _silver_changes(warehouse: Warehouse) -> Iterator[list[list[str]]]:
 
 def _follow_fact(warehouse: Warehouse, table: Table) -> int:
     with changed_partitions(warehouse, tables.FACT, table) as months:
-        sales = _SALES[table](warehouse.read(tables.FACT, months))
+        sales = _SALES[table](warehouse.read(tables.FACT, months), stored=True)
         return warehouse.overwrite_partitions(table, sales, months) if months else 0
 
 

@@ -39,6 +39,15 @@ def distinct_counts_cube(
     return _counted(rolled_up, ["rollup_level", *keys], ids, sums)
 
 
+def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows in tasks of bounded size that each meet few keys, and so hold few words while they count.
+
+    A rebalance splits every large partition, however few there are. It goes by a hash of the keys, since Spark would
+    reuse a shuffle by the keys themselves for the grouping, and then could not split a hot group.
+    """
+    return rows.withColumn("_group", F.hash(*keys)).hint("rebalance", "_group").drop("_group")
+
+
 def _words(rows: DataFrame, keys: Sequence[str], ids: Mapping[str, str], sums: Mapping[str, Column]) -> DataFrame:
     """Per key, id column (`_which`) and run of 64 ids (`_word`), the `_bits` of the ids that occur.
 

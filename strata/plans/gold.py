@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from strata.functions import money
 from strata.functions.dates import month_of
-from strata.operators.counting import distinct_counts, distinct_counts_cube
+from strata.operators.counting import distinct_counts, distinct_counts_cube, gathered
 from strata.operators.joins import lookup
 from strata.operators.ranking import latest_per
+from strata.sources.warehouse import is_large
 
 USER_ATTRIBUTES = (
     "full_name",
@@ -131,11 +132,18 @@ def misplaced_months(fact: DataFrame, user_dimension: DataFrame) -> DataFrame:
     return lookup(bought, places.hint("merge"), ["user_id"]).where(differs).select("snapshot_month")
 
 
-def sales_by(lines: DataFrame, keys: Sequence[str], subtotals: bool = False, **other_sums: Column) -> DataFrame:
+def sales_by(
+    lines: DataFrame, keys: Sequence[str], subtotals: bool = False, stored: bool = False, **other_sums: Column
+) -> DataFrame:
     """Distinct carts and customers, units and revenue of each group of fact lines, and any further sums.
 
     With `subtotals`, the same for every subset of the keys, told apart by `rollup_level`.
+
+    A task of a large join would hold the ids of every group beside its sorted lines, so those are gathered first.
+    Lines that are read from a `stored` fact already come in bounded pieces, month by month.
     """
+    if not stored and is_large(lines):
+        lines = gathered(lines, keys)
     ids = {"n_carts": "cart_id", "n_customers": "user_id"}
     amounts = money.summands("line_revenue")
     count = distinct_counts_cube if subtotals else distinct_counts
@@ -143,16 +151,17 @@ def sales_by(lines: DataFrame, keys: Sequence[str], subtotals: bool = False, **o
     return summed.select(*summed.drop(*amounts, *other_sums).columns, money.from_sums().alias("revenue"), *other_sums)
 
 
-def sales_by_category_month(lines: DataFrame) -> DataFrame:
+def sales_by_category_month(lines: DataFrame, stored: bool = False) -> DataFrame:
     """Sales per category and month. A null category and an empty one are groups of their own."""
-    sales = sales_by(lines, ["category", "snapshot_month"], n_priced=F.expr("int(line_revenue IS NOT NULL)"))
+    is_priced = F.expr("int(line_revenue IS NOT NULL)")
+    sales = sales_by(lines, ["category", "snapshot_month"], stored=stored, n_priced=is_priced)
     means = {"avg_line_revenue": money.per("revenue", "n_priced"), "revenue_per_cart": money.per("revenue", "n_carts")}
     return sales.withColumns(means).drop("n_priced")
 
 
-def sales_by_region_month(fact: DataFrame) -> DataFrame:
+def sales_by_region_month(fact: DataFrame, stored: bool = False) -> DataFrame:
     """Sales per region and month. Unknown users (null) stay apart from unusable zipcodes ('Unknown')."""
-    return sales_by(fact, ["us_region", "snapshot_month"])
+    return sales_by(fact, ["us_region", "snapshot_month"], stored=stored)
 
 
 def product_price_history(products: DataFrame) -> DataFrame:

@@ -337,3 +337,30 @@ def test_sums_do_not_travel_with_the_ids_that_are_counted(spark, usage_of):
         assert rows_of(distinct_counts(rows, ["half"], {"n_carts": "cart_id"}, sums)) == expected
 
     assert usage_of(count)["shuffled"] < 20_000 * 20
+
+
+def test_the_sales_of_a_large_join_are_counted_in_small_tasks(spark, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr(LARGE_LOAD, 0)
+    columns = ["id AS cart_id", "id DIV 80 AS user_id", "id % 40 AS category", "2L AS quantity", "1.5D AS line_revenue"]
+    spark.range(40_000).selectExpr(*columns).write.parquet(str(tmp_path / "lines"))
+    from_one_task = spark.read.parquet(str(tmp_path / "lines")).coalesce(1).where("quantity > 0")
+    in_task = {f"in_task_{n}": (F.spark_partition_id() == n).cast("int") for n in range(8)}
+    small_tasks = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with settings(small_tasks):
+        groups = gold_plans.sales_by(from_one_task, ["category"], **in_task).collect()
+    assert [(row.n_carts, row.n_customers, row.revenue) for row in groups] == [(1000, 500, 1500.0)] * 40
+    assert max(sum(row[name] for row in groups) for name in in_task) < 20_000
+
+
+def test_the_sales_of_one_hot_category_are_counted_in_several_tasks(spark, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr(LARGE_LOAD, 0)
+    columns = ["id AS cart_id", "id AS user_id", "'tools' AS category", "1L AS quantity", "1D AS line_revenue"]
+    spark.range(40_000, numPartitions=2).selectExpr(*columns).write.parquet(str(tmp_path / "lines"))
+    lines = spark.read.parquet(str(tmp_path / "lines"))
+    with settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        [group] = gold_plans.sales_by(lines, ["category"], in_odd_task=F.spark_partition_id() % 2).collect()
+    assert (group.n_carts, group.in_odd_task) == (40_000, 20_000)
